@@ -1,4 +1,8 @@
-"""Small helpers for building column expressions."""
+"""Small helpers for building column expressions.
+
+Every ``Column`` method is several round trips to the JVM. So what is repeated for each column of a wide table
+is written as SQL text, with the names passed through ``quoted``.
+"""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -14,6 +18,24 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quoted_text(text: str) -> str:
+    """A string constant as SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def listed(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
+def struct_of(names: Iterable[str]) -> Column:
+    return F.expr(f"struct({listed(names)})")
+
+
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
@@ -30,4 +52,4 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 
 
 def row_count() -> Column:
-    return F.count(F.lit(1))
+    return F.expr("count(*)")

@@ -11,6 +11,9 @@ from civitally.functions.dates import whole_seconds
 BULK_NULL = r"\N"
 BULK_ESCAPES = {"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
+# The types that databases disagree on.
+DISPUTED_TYPES = T.BooleanType | T.BinaryType | T.TimestampNTZType | T.TimestampType
+
 _MAX_DOUBLE_DIGITS = 17
 
 
@@ -20,7 +23,7 @@ def contains_text(value: ColumnOrName, wanted: Column) -> Column:
 
 
 def canonical_value(value: Column, kind: T.DataType) -> Column:
-    """Replace the types that databases disagree on.
+    """Replace a value of one of the ``DISPUTED_TYPES``.
 
     Booleans become 1 or 0. A one-byte binary is a flag, '1' or '0'; other binaries become lower-case hex.
     Timestamps are cut to whole seconds. Everything else is unchanged.

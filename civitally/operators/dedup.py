@@ -4,12 +4,12 @@ These are aggregations, not windows: every task first reduces its own rows, so a
 sends one row per task through the shuffle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import named, row_count
+from civitally.functions.columns import listed, named, quoted, row_count
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **totals: Column) -> DataFrame:
@@ -17,12 +17,12 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **t
 
     Without an order, rows are ordered by their other columns, so the choice never depends on arrival order.
     """
-    return _keep(F.max_by, df, keys, order, totals)
+    return _keep("max_by", df, keys, order, totals)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **totals: Column) -> DataFrame:
     """As ``keep_last``, for each key's least row. Nulls sort first."""
-    return _keep(F.min_by, df, keys, order, totals)
+    return _keep("min_by", df, keys, order, totals)
 
 
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,14 +30,8 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(row_count().alias("copies")).where(F.col("copies") > 1)
 
 
-def _keep(
-    pick: Callable[[Column, Column], Column],
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: dict[str, Column],
-) -> DataFrame:
+def _keep(pick: str, df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
-    chosen = pick(F.struct(*others), F.struct(*(order or others))).alias("_row")
-    columns = [F.col(name) if name in keys else F.col("_row")[name].alias(name) for name in df.columns]
-    return df.groupBy(*keys).agg(chosen, *named(totals)).select(*columns, *totals)
+    chosen = F.expr(f"{pick}(struct({listed(others)}), struct({listed(order or others)})) AS _row")
+    columns = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns]
+    return df.groupBy(*keys).agg(chosen, *named(totals)).selectExpr(*columns, *totals)

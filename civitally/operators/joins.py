@@ -1,26 +1,65 @@
-"""Denormalising joins. The ones that spread hot keys are in ``skew``."""
+"""Denormalising joins. A side is broadcast only after its size was checked, and there is always another way."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import ColumnOrName, as_column
+from civitally.functions.columns import ColumnOrName, as_column, struct_of
 from civitally.operators.dedup import keep_last
 from civitally.operators.ordered import GroupOrder, LastKnown
+from civitally.operators.skew import join_parents
+
+MAX_BROADCAST_ROWS_SETTING = "spark.civitally.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 500_000
+
+
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """How many narrow rows (ids, or codes with their titles) may be sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether there are at most ``max_broadcast_rows``. Reading stops at the first row beyond them."""
+    return not df.select().offset(max_broadcast_rows(df.sparkSession)).take(1)
 
 
 def join_lookup(df: DataFrame, code_list: DataFrame, code: str, title: str, known_code: str | None = None) -> DataFrame:
     """Add the ``title`` of each row's ``code`` from a list of (id, title); null if the code is unknown.
 
-    ``known_code`` names a column to receive the code only where the list has it. There is no broadcast hint:
-    Spark broadcasts the list if its measured size allows, and shuffles otherwise.
+    ``known_code`` names a column to receive the code only where the list has it. A few codes hold most rows, so
+    a list too long to broadcast is joined with those codes spread.
+    """
+    coded = df.withColumn("_code", F.col(code))
+    titles = code_list.select("id", "id", "title").toDF("_code", known_code or "_known", title)
+    if fits_broadcast(titles):
+        joined = coded.join(F.broadcast(titles), "_code", "left")
+    else:
+        joined = join_parents(coded, titles, "_code")
+    return joined.drop("_code", "_known")
+
+
+def narrowed_to(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """If the parents are few, drop the other children where they are read, ahead of any shuffle.
+
+    This is only a shortcut for a later join: with many parents, every child is kept.
+    """
+    keys = parents.select(key)
+    return children.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else children
+
+
+def repeat_for_each(df: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every row once for each entry of a catalogue, such as the services on offer, with the entry's columns.
+
+    A short catalogue travels to the rows as one value. A long one is cut into pages, and the rows go to each page.
     """
-    titles = code_list.select(F.col("id").alias("_code"), F.col("title").alias(title))
-    joined = df.join(titles, F.col(code) == F.col("_code"), "left")
-    if known_code:
-        joined = joined.withColumn(known_code, F.col("_code"))
-    return joined.drop("_code")
+    if fits_broadcast(catalogue):
+        entries = catalogue.agg(F.collect_list(struct_of(catalogue.columns))).scalar()
+        return df.withColumn("_entries", entries).select(*df.columns, F.inline("_entries"))
+    pages = math.ceil(catalogue.count() / max_broadcast_rows(df.sparkSession))
+    paged = catalogue.withColumn("_page", F.pmod(F.hash(*catalogue.columns), F.lit(pages)))
+    return df.withColumn("_page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))).join(paged, "_page").drop("_page")
 
 
 def join_latest(parents: DataFrame, children: DataFrame, key: str, sequence: str, how: str = "left") -> DataFrame:
@@ -51,7 +90,7 @@ def join_as_of(
         return df.select(*keys, as_column(time).alias("_time"), F.lit(is_question).alias("_is_question"), *payload)
 
     happened = on_timeline(
-        events, happened_at, False, F.struct(*tie_break).alias("_tie"), F.struct(*event_columns).alias("_event")
+        events, happened_at, False, struct_of(tie_break).alias("_tie"), struct_of(event_columns).alias("_event")
     ).dropna(subset=[*keys, "_time"])
     # Questions asked together have no order of their own; a hash lets a crowd of them be cut into slices.
     asked = on_timeline(
@@ -59,7 +98,7 @@ def join_as_of(
         asked_at,
         True,
         F.xxhash64(*question_columns).alias("_spread"),
-        F.struct(*question_columns).alias("_question"),
+        struct_of(question_columns).alias("_question"),
     )
     timeline = happened.unionByName(asked, allowMissingColumns=True)
     order = GroupOrder(timeline, keys, ["_time", "_is_question", "_tie", "_spread"])

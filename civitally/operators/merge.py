@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import all_of
+from civitally.functions.columns import quoted, struct_of
 
 
 def join_on_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join in which null keys match each other. Only the left side's key columns are kept."""
     renamed = {key: f"_other_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in renamed.items())
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in renamed.items()))
     return df.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -41,9 +41,8 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], update: Seq
 def updating_only(target: DataFrame, delta: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
     """The delta, with its known keys' columns outside ``update`` set back to the target's values."""
     kept = [name for name in target.columns if name not in keys and name not in update]
-    stored = F.col("_stored")
-    return (
-        join_on_keys(delta, target.select(*keys, F.struct(*kept).alias("_stored")), keys, "left")
-        .withColumns({name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name]) for name in kept})
-        .drop("_stored")
-    )
+    columns = [
+        f"if(_stored IS NULL, {column}, _stored.{column}) AS {column}" if name in kept else column
+        for name, column in zip(delta.columns, map(quoted, delta.columns), strict=True)
+    ]
+    return join_on_keys(delta, target.select(*keys, struct_of(kept).alias("_stored")), keys, "left").selectExpr(*columns)

@@ -1,22 +1,26 @@
 """Row-by-row reshaping: projecting, renaming, cleaning and stacking. Nothing here shuffles."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from itertools import chain, count
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from civitally.functions.columns import ColumnOrName, as_column
-from civitally.functions.text import canonical_value, contains_text
+from civitally.functions.columns import ColumnOrName, as_column, quoted
+from civitally.functions.text import DISPUTED_TYPES, canonical_value, contains_text
 
 Layout = T.StructType | str
 
+_parsed = cache(T.StructType.fromDDL)
+
 
 def as_struct(layout: Layout) -> T.StructType:
-    return T.StructType.fromDDL(layout) if isinstance(layout, str) else layout
+    return _parsed(layout) if isinstance(layout, str) else layout
 
 
 def frame_schema(layout: Layout) -> T.StructType:
@@ -36,14 +40,17 @@ def conform(df: DataFrame, layout: Layout, sources: Mapping[str, ColumnOrName] |
     typed null. Columns outside the layout are dropped.
     """
     schema = frame_schema(layout)
-    if not sources and schema == frame_schema(df.schema):
+    if sources:
+        df = df.withColumns({name: as_column(source) for name, source in sources.items()})
+    if schema == frame_schema(df.schema):
         return df
-    available = {name: df[name] for name in df.columns} | dict(sources or {})
-    columns = [
-        as_column(available.get(field.name, F.lit(None))).cast(field.dataType).alias(field.name)
-        for field in schema
-    ]
-    return df.select(columns)
+    present = {name: quoted(name) for name in df.columns}
+    return df.selectExpr(
+        *(
+            f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+            for field in schema
+        )
+    )
 
 
 def tag_source(df: DataFrame, column: str, value: str) -> DataFrame:
@@ -72,21 +79,26 @@ def unique_column_names(df: DataFrame) -> DataFrame:
 
 def clean_nulls(df: DataFrame, defaults: Mapping[str, Any] | None = None) -> DataFrame:
     """Turn empty text and NaN into null, then fill the columns in ``defaults``. Nothing is trimmed."""
-    cleaned = {}
+    columns = []
     for field in df.schema:
-        value = df[field.name]
+        name = quoted(field.name)
         if isinstance(field.dataType, T.StringType):
-            cleaned[field.name] = F.when(value != "", value)
+            columns.append(f"if({name} = '', NULL, {name}) AS {name}")
         elif isinstance(field.dataType, T.FloatType | T.DoubleType):
-            cleaned[field.name] = F.when(~F.isnan(value), value)
-    for name, default in (defaults or {}).items():
-        cleaned[name] = F.coalesce(cleaned.get(name, df[name]), F.lit(default).cast(df.schema[name].dataType))
-    return df.withColumns(cleaned)
+            columns.append(f"if(isnan({name}), NULL, {name}) AS {name}")
+        else:
+            columns.append(name)
+    filled = {
+        name: F.coalesce(quoted(name), F.lit(default).cast(df.schema[name].dataType))
+        for name, default in (defaults or {}).items()
+    }
+    return df.selectExpr(*columns).withColumns(filled)
 
 
 def canonical_values(df: DataFrame) -> DataFrame:
-    """Apply ``canonical_value`` to every column."""
-    return df.select([canonical_value(df[field.name], field.dataType).alias(field.name) for field in df.schema])
+    """Apply ``canonical_value`` to every column whose type needs it."""
+    disputed = [field for field in df.schema if isinstance(field.dataType, DISPUTED_TYPES)]
+    return df.withColumns({field.name: canonical_value(df[quoted(field.name)], field.dataType) for field in disputed})
 
 
 def search_rows(df: DataFrame, column: str, texts: Sequence[str]) -> DataFrame:
@@ -96,8 +108,15 @@ def search_rows(df: DataFrame, column: str, texts: Sequence[str]) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], layout: Layout) -> DataFrame:
-    """A few constant rows, such as the labels a report must always show, built without starting Python workers."""
-    structs = [F.struct(*map(F.lit, row)) for row in rows]
-    array = F.array(*structs).cast(T.ArrayType(frame_schema(layout)))
-    constant = spark.range(0, 1, 1, 1).select(F.inline(array))
-    return constant if structs else constant.limit(0)
+    """A few constant rows, such as the labels a report must always show.
+
+    Sent through Arrow, they become part of the plan: Spark knows their number and starts no Python workers.
+    """
+    schema = frame_schema(layout)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """A frame that Spark knows to be empty, so that it drops out of the joins and unions it is used in."""
+    return conform(spark.range(0).limit(0).select(), layout)

@@ -5,10 +5,15 @@ whose other side is an aggregate on the same key. The operators here spread such
 steer where rows go; they never change a result.
 """
 
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import row_count
+from civitally.functions.columns import listed, named
+from civitally.operators.shaping import union_systems
 
 MIN_SLICE_ROWS_SETTING = "spark.civitally.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -39,7 +44,7 @@ def slicing_sample(df: DataFrame, rows: int | None = None) -> DataFrame | None:
 
 
 def pinned(summary: DataFrame) -> DataFrame | None:
-    """Freeze a summary of a slicing sample, so that every stage and retry sees the same one; None if it is empty.
+    """Freeze a summary of slicing samples, so that every stage and retry sees the same one; None if it is empty.
 
     It holds at most one entry per slice, which is what makes it safe to fetch and to broadcast.
     """
@@ -47,60 +52,82 @@ def pinned(summary: DataFrame) -> DataFrame | None:
     return summary.sparkSession.createDataFrame(table, summary.schema) if table.num_rows else None
 
 
-def hot_keys(df: DataFrame, key: str, rows: int | None = None) -> DataFrame | None:
-    """The values of ``key`` (null included) that fill several slices, as ``_hot_key`` and ``_slices``."""
-    sample = slicing_sample(df.select(F.col(key).alias("_hot_key")), rows)
-    if sample is None:
-        return None
-    slices = F.ceil(row_count() / SAMPLES_PER_SLICE).alias("_slices")
-    return pinned(sample.groupBy("_hot_key").agg(slices).where(F.col("_slices") > 1))
-
-
-def join_children(parents: DataFrame, children: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Inner or left join on ``key`` for a right side in which one key may be very frequent.
+@dataclass(frozen=True)
+class Side:
+    """One input of ``join_spread``, joined as ``how``: 'inner' or 'left'.
 
-    A hot key's children are dealt out over several tasks, each of which gets a copy of the parent.
+    A side isn't sampled unless it ``may_be_hot``, and isn't counted if its ``rows`` are known.
     """
-    _require_inner_or_left(how)
-    children = children.where(F.col(key).isNotNull())
-    hot = hot_keys(children, key)
-    if hot is None:
-        return parents.join(children, key, how)
-    dealt = _deal(children, key, hot).withColumn("_found", F.lit(True))
-    joined = _copy(parents, key, hot).join(dealt, [key, "_salt"], how)
-    # A hot key is known to have children, so a copy of its parent that found none isn't a childless parent.
-    return joined.where(F.col("_found") | F.col("_slices").isNull()).drop("_found", "_slices", "_salt")
 
+    frame: DataFrame
+    how: str = "inner"
+    may_be_hot: bool = True
+    rows: int | None = None
 
-def join_parents(
-    children: DataFrame, parents: DataFrame, key: str, how: str = "left", rows: int | None = None
-) -> DataFrame:
-    """Inner or left join on ``key`` for a left side in which one key, or null, may be very frequent.
+    def __post_init__(self):
+        if self.how not in ("inner", "left"):
+            raise ValueError(f"hot keys can be spread in inner and left joins, not in {self.how!r} joins")
 
-    ``rows`` is the number of children, if the caller already knows it.
-    """
-    _require_inner_or_left(how)
-    hot = hot_keys(children, key, rows)
-    if hot is None:
-        return children.join(parents, key, how)
-    return _deal(children, key, hot).join(_copy(parents, key, hot), [key, "_salt"], how).drop("_slices", "_salt")
 
+def join_spread(key: str, first: Side, *others: Side) -> DataFrame:
+    """Join the others to the first on ``key``, with one shuffle of each, however frequent a key (or null) is.
 
-def _require_inner_or_left(how: str) -> None:
-    if how not in ("inner", "left"):
-        raise ValueError(f"hot keys can be spread in inner and left joins, not in {how!r} joins")
+    A hot key gets a grid of cells, with one axis per side and as many steps on it as the side has slices of that
+    key. Each row takes one step on its own axis and is copied along the others, so any combination of rows meets
+    in exactly one cell. Every other key has a single cell.
+    """
+    sides = {f"_slices_{number}": side for number, side in enumerate([first, *others])}
+    axes = list(sides)
+    grids = _hot_key_grids(key, sides)
+    if grids is None:
+        joined = first.frame
+        for side in others:
+            joined = joined.join(side.frame, key, side.how)
+        return joined
+
+    joined = _in_cells(first.frame, key, grids, axes, axes[0])
+    for axis, side in zip(axes[1:], others, strict=True):
+        placed = _in_cells(side.frame.where(F.isnotnull(key)), key, grids, axes, axis).drop(*axes)
+        joined = joined.join(placed.withColumn("_found", F.lit(True)), [key, "_cell"], side.how)
+        # A side has rows for each of its hot keys, so a cell in which it has none isn't a missing match.
+        joined = joined.where(f"_found OR coalesce({axis}, 1) = 1").drop("_found")
+    return joined.drop("_cell", *axes)
 
 
-def _with_slices(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    return df.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+def join_parents(
+    children: DataFrame, parents: DataFrame, key: str, how: str = "left", rows: int | None = None
+) -> DataFrame:
+    """``join_spread`` for a right side with one row per key. ``rows`` is the number of children, if known."""
+    return join_spread(key, Side(children, rows=rows), Side(parents, how, may_be_hot=False))
+
+
+def _hot_key_grids(key: str, sides: Mapping[str, Side]) -> DataFrame | None:
+    """Each ``_hot_key`` that fills several slices of some side, with its number of slices on every axis."""
+    keys = {axis: side.frame.select(key).toDF("_hot_key") for axis, side in sides.items() if side.may_be_hot}
+    sizes = {axis: sides[axis].rows or 0 for axis in keys}
+    if uncounted := {axis: frame for axis, frame in keys.items() if sides[axis].rows is None}:
+        sizes |= dict(union_systems(uncounted, "axis").groupBy("axis").count().collect())
+    samples = {axis: slicing_sample(frame, sizes[axis]) for axis, frame in keys.items()}
+    samples = {axis: sample for axis, sample in samples.items() if sample is not None}
+    if not samples:
+        return None
+    slices = {axis: F.expr(f"greatest(1, ceil(count_if(axis = '{axis}') / {SAMPLES_PER_SLICE}))") for axis in sides}
+    grids = union_systems(samples, "axis").groupBy("_hot_key").agg(*named(slices))
+    return pinned(grids.where(F.greatest(*sides) > 1))
 
 
-def _deal(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def _in_cells(df: DataFrame, key: str, grids: DataFrame, axes: Sequence[str], own: str) -> DataFrame:
+    """Add the ``_cell`` of each copy of a row. Cells are numbered with the steps on the axes as their digits."""
+    sizes = [F.col(axis) for axis in axes]
+    index, one = axes.index(own), F.lit(1)
+    below, size, above = math.prod(sizes[:index], start=one), sizes[index], math.prod(sizes[index + 1 :], start=one)
     # The partition number separates exact copies. Unlike a random salt, it is the same when a task is retried.
-    salt = F.zeroifnull(F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), "_slices"))
-    return _with_slices(df, key, hot).withColumn("_salt", salt).drop("_slices")
-
-
-def _copy(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    salts = F.sequence(F.lit(0).cast("long"), F.zeroifnull(F.col("_slices") - 1))
-    return _with_slices(df, key, hot).withColumn("_salt", F.explode(salts))
+    step = F.expr(f"pmod(xxhash64(spark_partition_id(), {listed(df.columns)}), {own})")
+    copy = F.col("_copy")
+    low_digits = copy % below
+    return (
+        df.join(F.broadcast(grids), F.equal_null(key, "_hot_key"), "left")
+        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(0), below * above - 1)))
+        .withColumn("_cell", F.zeroifnull((copy - low_digits) * size + step * below + low_digits))
+        .drop("_hot_key", "_copy")
+    )

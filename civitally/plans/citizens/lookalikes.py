@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civitally.functions.identity import citizen_number, citizen_text
 from civitally.operators.near_match import one_edit_pairs
 from civitally.operators.shaping import union_all
-from civitally.operators.skew import join_children
+from civitally.operators.skew import Side, join_spread
 from civitally.sources.catalog import read_table
 from civitally.workspace import materialize
 
@@ -24,13 +24,14 @@ def lookalike_citizens(records: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    bearers = materialize(usable.withColumn("spelling_id", F.xxhash64("block", "text"))).frame
-    spellings = bearers.groupBy("spelling_id", "block", "text").count()
+    bearers = materialize(usable.withColumn("spelling_id", F.xxhash64("block", "text")))
+    spellings = bearers.frame.groupBy("spelling_id", "block", "text").count()
     shared = spellings.where(F.col("count") > 1).select("spelling_id", "spelling_id").toDF("a", "b")
     pairs = one_edit_pairs(spellings).unionByName(shared)
     for end in ("a", "b"):
         bearer = F.struct("citizen", "block", "text").alias(f"bearer_{end}")
-        pairs = join_children(pairs, bearers.select(F.col("spelling_id").alias(end), bearer), end, "inner")
+        of_end = bearers.frame.select(F.col("spelling_id").alias(end), bearer)
+        pairs = join_spread(end, Side(pairs, may_be_hot=False), Side(of_end, rows=bearers.rows))
 
     one, other = F.col("bearer_a"), F.col("bearer_b")
     distance = F.levenshtein(one["text"], other["text"], threshold=1)

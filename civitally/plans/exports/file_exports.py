@@ -9,7 +9,7 @@ from civitally.functions.columns import row_count
 from civitally.operators.incremental import high_water_marks, numeric_id
 from civitally.operators.ordered import GroupOrder, RowNumber
 from civitally.operators.shaping import tag_source, unique_column_names
-from civitally.operators.skew import join_children
+from civitally.operators.skew import Side, join_spread
 from civitally.plans.sync.driving_replica import LINEAGE_COLUMN, SOURCE_TABLE
 from civitally.plans.systems import APPLICATION, current_owners
 from civitally.sources.bulk_text import write_bulk_text
@@ -69,10 +69,10 @@ def export_in_order(rows: DataFrame, order: Sequence[str], path: str) -> DataFra
 
 def beside_current_owners(applications: DataFrame, owners: DataFrame) -> DataFrame:
     """Every column of each application, then every column of each of its vehicle's current owners, if any."""
-    paired = join_children(
-        applications.select("vehicle_id", F.struct("*").alias("application")),
-        current_owners(owners).select("vehicle_id", F.struct("*").alias("owner")),
+    paired = join_spread(
         "vehicle_id",
+        Side(applications.select("vehicle_id", F.struct("*").alias("application"))),
+        Side(current_owners(owners).select("vehicle_id", F.struct("*").alias("owner")), "left"),
     )
     return unique_column_names(paired.select("application.*", "owner.*"))
 

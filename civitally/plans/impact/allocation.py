@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import named, row_count
 from civitally.functions.dates import month_key
+from civitally.operators.joins import repeat_for_each
 from civitally.operators.skew import task_count
 from civitally.plans.impact.cube import PAID, PENDING
 from civitally.plans.systems import ARMS, FIRST_DAY, LAST_DAY, arms_district_counts
@@ -58,13 +59,7 @@ def _district_services(targets: DataFrame, arms: DataFrame, systems: Sequence[st
     districts = arms_district_counts(arms).withColumnRenamed("apps", "district_apps")
     # A few districts become very many cells, so they are spread over the tasks before they multiply.
     districts = districts.repartition(task_count(arms.sparkSession), "district")
-    return for_each_service(districts, services.where(F.col("system_apps") > 0))
-
-
-def for_each_service(districts: DataFrame, services: DataFrame) -> DataFrame:
-    """Every district once for each row of the service catalogue, a fixed list that doesn't grow with the data."""
-    catalogue = services.agg(F.collect_list(F.struct("*"))).scalar()
-    return districts.withColumn("_services", catalogue).select(*districts.columns, F.inline("_services"))
+    return repeat_for_each(districts, services.where(F.col("system_apps") > 0))
 
 
 def spread_over_months(

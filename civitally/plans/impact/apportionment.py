@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import row_count
 from civitally.functions.money import whole_quotient
+from civitally.operators.joins import repeat_for_each
 from civitally.operators.ordered import rank_rows
 from civitally.operators.raking import rake
-from civitally.plans.impact.allocation import for_each_service
 from civitally.plans.systems import arms_district_counts, or_unknown
 from civitally.sources.catalog import read_table
 from civitally.workspace import materialize
@@ -27,7 +27,7 @@ def apportion_whole(targets: DataFrame, arms: DataFrame) -> DataFrame:
     """
     services = targets.select(*SERVICE, F.greatest("target_apps", F.lit(0)).alias("total"))
     scaled_quota = F.col("total").cast("decimal(19,0)") * F.col("district_apps").cast("decimal(18,0)")
-    quotas = for_each_service(_district_shares(arms), services).select(
+    quotas = repeat_for_each(_district_shares(arms), services).select(
         *SERVICE,
         "district",
         "total",
@@ -54,7 +54,7 @@ def balance_to_targets(targets: DataFrame, arms: DataFrame, tallies: DataFrame)
     cell = F.struct("service", (F.zeroifnull("reported") + 1.0).alias("seed"))
     share = F.max(F.col("district_apps") / F.col("all_apps"))
     districts = (
-        for_each_service(_district_shares(arms), services)
+        repeat_for_each(_district_shares(arms), services)
         .join(reported, [*SERVICE, "district"], "left")
         .groupBy("system_name", "district")
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"), (share * F.sum("target_apps")).alias("row_total"))

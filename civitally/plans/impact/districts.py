@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civitally.functions.columns import row_count
 from civitally.functions.identity import FEMALE, MALE
 from civitally.functions.money import money_sum
+from civitally.operators.joins import repeat_for_each
 from civitally.operators.merge import join_on_keys
 from civitally.operators.ordered import rank_rows
 from civitally.operators.shaping import search_rows
@@ -75,7 +76,6 @@ def explore_districts(
     """
     tabs = tab_list(cube.sparkSession, filters.system) if tabs is None else tabs
     stated = on_tabs(targets).groupBy("tab").agg(F.sum("target_apps").alias("stated_apps"))
-    every_tab = join_on_keys(tabs, stated, ["tab"], "left").agg(F.collect_list(F.struct("tab", "stated_apps")))
     recorded = (
         on_tabs(slice_cube(cube, filters))
         .groupBy("tab", or_unknown("district").alias("district"))
@@ -84,12 +84,12 @@ def explore_districts(
     profile = arms_district_totals(arms)
     if filters.district != ALL:
         profile = profile.where(F.col("district") == filters.district)
-    rows = (
+    ranked = (
         rank_rows(profile, busiest_first())
         .withColumnsRenamed({"apps": "arms_apps", "revenue": "arms_revenue"})
-        .withColumns({"tabs": every_tab.scalar(), "all_arms_apps": arms.agg(row_count()).scalar()})
-        .select("*", F.inline("tabs"))
+        .withColumn("all_arms_apps", arms.agg(row_count()).scalar())
     )
+    rows = repeat_for_each(ranked, join_on_keys(tabs, stated, ["tab"], "left"))
     explored = (
         join_on_keys(rows, recorded, ["tab", "district"], "left")
         .withColumn("apps", F.coalesce("recorded_apps", _scaled_from_arms()))

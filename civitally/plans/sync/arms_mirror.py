@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.operators.incremental import id_chunks
-from civitally.operators.reconcile import IN_SYNC, plan_sync, reconcile
+from civitally.operators.reconcile import IN_SYNC, SYNC_PLAN_LAYOUT, plan_sync, reconcile
+from civitally.operators.shaping import literal_rows
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
-from civitally.sources.catalog import read_table
+from civitally.sources.catalog import read_table, table_path
 from civitally.sources.destination import Destination, MergeCounts
 from civitally.sources.parquet_table import ParquetTable
 
@@ -103,8 +104,8 @@ def application_progress(mirror: DataFrame) -> DataFrame:
 
 
 def working_mirror(spark: SparkSession, data_dir: str) -> ParquetTable:
-    """A writable copy of the folder's mirror."""
-    return ParquetTable.in_workspace(spark, "arms_mirror", read_table(spark, data_dir, "arms_mirror"))
+    """A writable table that starts with the folder's mirror, which itself stays as it is."""
+    return ParquetTable.in_workspace(spark, "arms_mirror").adopt(table_path(data_dir, "arms_mirror"))
 
 
 def arms_mirror_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +124,9 @@ def arms_mirror_incremental_sync(spark: SparkSession, data_dir: str) -> DataFram
 
 def arms_mirror_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a dry run reports: how source and mirror compare, and what a sync would move."""
-    source, mirror = read_table(spark, data_dir, "arms_applications"), read_table(spark, data_dir, "arms_mirror")
-    return plan_sync(source, mirror, "id", BATCH_SIZE)
+    source = read_table(spark, data_dir, "arms_applications")
+    report = sync_mirror(source, working_mirror(spark, data_dir), Mode.DRY_RUN)
+    return literal_rows(spark, [report.plan], SYNC_PLAN_LAYOUT)
 
 
 def arms_mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from civitally.functions.dates import age_years
 from civitally.functions.identity import decode_gender
 from civitally.operators.incremental import delta_since
-from civitally.operators.joins import join_latest, join_lookup
+from civitally.operators.joins import join_latest, join_lookup, narrowed_to
 from civitally.operators.shaping import as_struct
 from civitally.operators.validation import screen_for
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
@@ -75,15 +75,18 @@ def snapshot_rows(tables: Tables, updated_after: datetime | None = None) -> Data
     change to its application. Columns keep their source types; those without a source are typed nulls.
     """
     offered = {name: _offered_columns(tables, name) for name in LINKS}
-    rows = offered[APPLICATIONS].withColumnRenamed("id", KEY)
-    if "application_last_updated" in rows.columns:
-        rows = delta_since(rows, "application_last_updated", updated_after)
-    elif updated_after is not None:
+    applications = offered[APPLICATIONS].withColumnRenamed("id", KEY)
+    if updated_after is not None and "application_last_updated" not in applications.columns:
         log.warning("%s can't tell what changed, so this incremental run is a full load", APPLICATIONS)
-
-    for children in (offered["application_histories"], offered["vouchers"]):
-        if children is not None:
-            rows = join_latest(rows, of_system(children, HUNTING).drop("source_db"), KEY, "id")
+        updated_after = None
+    rows = applications = delta_since(applications, "application_last_updated", updated_after)
+
+    for name in ("application_histories", "vouchers"):
+        if offered[name] is not None:
+            children = of_system(offered[name], HUNTING).drop("source_db")
+            if updated_after is not None:
+                children = narrowed_to(children, applications, KEY)
+            rows = join_latest(rows, children, KEY, "id")
     if offered["lookups"] is not None and "title" in offered["lookups"].columns and "status_id" in rows.columns:
         rows = join_lookup(rows, code_list(offered["lookups"], "application_statuses"), "status_id", "status_title")
 

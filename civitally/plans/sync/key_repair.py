@@ -10,7 +10,7 @@ from civitally.functions.columns import ColumnOrName, as_column, row_count
 from civitally.functions.dates import to_day
 from civitally.operators.dedup import keep_first, repeated_keys
 from civitally.plans.systems import APPLICATION
-from civitally.sources.catalog import read_table
+from civitally.sources.catalog import table_path
 from civitally.sources.destination import Destination, DestinationError
 from civitally.sources.parquet_table import ParquetTable
 from civitally.workspace import materialize
@@ -34,5 +34,5 @@ def repair_repeated_keys(table: Destination, keys: Sequence[ColumnOrName], order
 
 def history_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the status log, repaired to the first post of each application, status and day."""
-    table = ParquetTable.in_workspace(spark, "histories", read_table(spark, data_dir, "application_histories"))
+    table = ParquetTable.in_workspace(spark, "histories").adopt(table_path(data_dir, "application_histories"))
     return repair_repeated_keys(table, [*APPLICATION, "status_id", to_day("updated_at")], ["id"])

@@ -65,8 +65,10 @@ class RunReport:
         return self.net_new < 0
 
     def as_dict(self) -> dict:
-        derived = ("skipped", "net_new", "duplicate_skips", "shrank")
-        return asdict(self) | {"mode": str(self.mode)} | {name: getattr(self, name) for name in derived}
+        """Every count, the derived ones too, as plain JSON values."""
+        derived = {name: getattr(self, name) for name in ("skipped", "net_new", "duplicate_skips", "shrank")}
+        as_text = {"mode": str(self.mode), "read_up_to": self.read_up_to and self.read_up_to.isoformat(" ")}
+        return asdict(self) | as_text | derived
 
 
 def finish_run(destination: Destination, report: RunReport) -> RunReport:

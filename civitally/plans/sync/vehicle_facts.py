@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitally.functions.columns import struct_of
 from civitally.functions.dates import age_years, days_between, to_day
 from civitally.functions.identity import decode_gender, resolve_party
 from civitally.operators.incremental import delta_by_id, high_water_marks
 from civitally.operators.joins import join_lookup
 from civitally.operators.shaping import as_struct, conform
-from civitally.operators.skew import join_children
+from civitally.operators.skew import Side, join_spread
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
 from civitally.plans.systems import REPORT_DATE, VEHICLE, code_list, current_owners, of_system, paid_vouchers
 from civitally.sources.catalog import ParquetTables, Tables
@@ -62,12 +63,10 @@ def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> D
     )
     applications = new(tables["vehicle_applications"].withColumnRenamed("id", KEY))
 
-    # History multiplies the rows most, so it joins last, and the multiplied rows are never shuffled again.
-    facts = _described_applications(applications, tables["owners"], tables["lookups"], as_of)
-    facts = join_children(facts, payments, KEY, "inner")
-    facts = join_children(facts, notes, KEY, "inner")
-    steps = join_lookup(steps, code_list(tables["lookups"], "statuses"), "status_code", "status_title", "status_id")
-    facts = join_children(facts, steps, KEY, "left")
+    # The four inputs are shuffled once each, before they multiply. The multiplied rows go straight to the writer.
+    described = _described_applications(applications, tables["owners"], tables["lookups"], as_of)
+    facts = join_spread(KEY, Side(described, may_be_hot=False), Side(payments), Side(notes), Side(steps, "left"))
+    facts = join_lookup(facts, code_list(tables["lookups"], "statuses"), "status_code", "status_title", "status_id")
     derived = {
         "application_last_updated": "status_update_date",
         "days": days_between("status_created_date", "last_moved_at"),
@@ -85,11 +84,11 @@ def _described_applications(applications: DataFrame, owners: DataFrame, lookups:
         "vehicle_id",
         F.col("district_id").alias("district_code"),
         to_day("created_at").alias("application_start_date"),
-        F.struct(*IDENTITY).alias("applicant"),
+        struct_of(IDENTITY).alias("applicant"),
     )
-    keepers = current_owners(owners).select("vehicle_id", "id", F.struct(*IDENTITY).alias("owner"))
+    keepers = current_owners(owners).select("vehicle_id", "id", struct_of(IDENTITY).alias("owner"))
     described = (
-        join_children(applications, keepers, "vehicle_id", "left")
+        join_spread("vehicle_id", Side(applications), Side(keepers, "left"))
         .withColumn("party", resolve_party("applicant", "owner"))
         .select(*applications.drop("applicant", "vehicle_id").columns, "party.*")
         .withColumns({"age": age_years("dob", F.lit(as_of)), "gender": decode_gender("gender_id")})

@@ -11,9 +11,14 @@ Tables = Mapping[str, DataFrame]
 SUFFIX = ".parquet"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """A table is stored as ``<name>.parquet``, a file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/{name}{SUFFIX}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<name>.parquet``, a file or a folder of files, with the columns found there."""
-    return spark.read.parquet(Folder(spark, data_dir).path_of(name + SUFFIX))
+    """The table with the columns found in its files."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 class ParquetTables(Tables):
@@ -24,7 +29,7 @@ class ParquetTables(Tables):
         self._opened: dict[str, DataFrame] = {}
 
     def __contains__(self, name: object) -> bool:
-        return name in self._opened or self._folder.modified_at(f"{name}{SUFFIX}") is not None
+        return name in self._opened or f"{name}{SUFFIX}" in self._folder
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from civitally.operators.merge import rows_missing_from
-from civitally.operators.shaping import Layout, literal_rows
+from civitally.operators.shaping import Layout, no_rows
 from civitally.sources.files import Folder
 from civitally.sources.ledger import Ledger, lease
 
@@ -81,7 +81,7 @@ class Destination(ABC):
         return self.append(rows_missing_from(rows, stored, keys))
 
     def read_or_empty(self, layout: Layout) -> DataFrame:
-        return self.read() if self.exists() else literal_rows(self.spark, [], layout)
+        return self.read() if self.exists() else no_rows(self.spark, layout)
 
     def exclusive(self) -> AbstractContextManager[None]:
         """Hold the table for one run. Jobs that append beyond a mark need this, or two runs would both append."""

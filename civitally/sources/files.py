@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -26,6 +28,9 @@ class Folder:
         """A subfolder whose name nothing else has used."""
         return OwnFolder(self.spark, self.path_of(f"{label}-{uuid.uuid4().hex}"))
 
+    def __contains__(self, name: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(self.path_of(name)))
+
     def names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._statuses())
 
@@ -46,7 +51,7 @@ class Folder:
     def write_json(self, name: str, value: Any) -> None:
         stream = self._file_system.create(self._hadoop_path(self.path_of(name)), True)
         try:
-            stream.write(json.dumps(value, default=str).encode())
+            stream.write(json.dumps(value).encode())
         finally:
             stream.close()
 
@@ -55,7 +60,7 @@ class Folder:
         return list(self._file_system.listStatus(path)) if self._file_system.exists(path) else []
 
     def _hadoop_path(self, path: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return getattr(self.spark._jvm, _HADOOP_PATH_CLASS)(path)
 
     @cached_property
     def _file_system(self):

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from civitally.operators.shaping import Layout, literal_rows
+from civitally.operators.shaping import Layout, no_rows
 from civitally.sources.files import Folder, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -26,28 +26,47 @@ class Ledger:
 
     def __init__(self, folder: Folder):
         self._folder = folder
+        self._last_seen: dict[str, Any] | None = None
+
+    def entry(self, number: int) -> dict[str, Any]:
+        if self._last_seen and self._last_seen["number"] == number:
+            return self._last_seen
+        return (self._folder / _name_of(number)).read_json(_ENTRY)
 
     def latest(self) -> dict[str, Any] | None:
-        numbers = [name for name in self._folder.names() if name.isdigit()]
-        return (self._folder / max(numbers)).read_json(_ENTRY) if numbers else None
+        """Numbers have no gaps, so the folder is listed only once; after that it is enough to look for the next."""
+        if self._last_seen:
+            number = self._last_seen["number"]
+            while _name_of(number + 1) in self._folder:
+                number += 1
+        else:
+            number = max((int(name) for name in self._folder.names() if name.isdigit()), default=0)
+        self._last_seen = self.entry(number) if number else None
+        return self._last_seen
 
     def append(self, entry: dict[str, Any], after: dict[str, Any] | None) -> dict[str, Any]:
         """Add the entry that follows ``after``. Fails if someone else has added it first."""
-        entry = {**entry, "number": after["number"] + 1 if after else 1}
+        number = after["number"] + 1 if after else 1
+        entry = {**entry, "number": number}
         draft = self._folder.fresh("_draft")
         draft.write_json(_ENTRY, entry)
-        if not draft.rename_to(self._folder / f"{entry['number']:012d}"):
+        if not draft.rename_to(self._folder / _name_of(number)):
             draft.remove()
-            raise ConcurrentRunError(f"another run has already written entry {entry['number']} of {self._folder.path}")
+            raise ConcurrentRunError(f"another run has already written entry {number} of {self._folder.path}")
+        self._last_seen = entry
         return entry
 
     def read(self, layout: Layout) -> DataFrame:
         spark = self._folder.spark
         if self.latest() is None:
-            return literal_rows(spark, [], layout)
+            return no_rows(spark, layout)
         return spark.read.schema(layout).options(recursiveFileLookup=True, mode="FAILFAST").json(self._folder.path)
 
 
+def _name_of(number: int) -> str:
+    return f"{number:012d}"
+
+
 @contextmanager
 def lease(folder: Folder, seconds: float = LEASE_SECONDS) -> Iterator[None]:
     """Be the only run that holds a lease in ``folder``, or fail at once.

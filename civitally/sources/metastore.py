@@ -1,9 +1,11 @@
 """Statistics of tables in Spark's catalog, where the optimizer finds them when it plans later queries."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from civitally.operators.shaping import union_systems
+from civitally.functions.columns import quoted, quoted_text
+from civitally.operators.shaping import literal_rows
 
 
 def analyze_table(spark: SparkSession, table: str) -> None:
@@ -13,15 +15,13 @@ def analyze_table(spark: SparkSession, table: str) -> None:
 
 def stored_statistics(spark: SparkSession, table: str) -> DataFrame:
     """What the catalog holds for each column: row_count, null_count and an estimated distinct_count."""
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
-    rows = F.regexp_extract("data_type", r"(\d+) rows", 1).try_cast("long")
-    table_rows = details.where(F.col("col_name") == "Statistics").agg(F.max(rows)).scalar()
-    described = {
-        name: spark.sql(f"DESCRIBE EXTENDED IDENTIFIER(:table) `{name.replace('`', '``')}`", {"table": table})
-        for name in spark.table(table).columns
-    }
-    by_column = union_systems(described, "column_name").groupBy("column_name")
-    figures = by_column.pivot("info_name", ["num_nulls", "distinct_count"]).agg(F.max(F.col("info_value").try_cast("long")))
-    return figures.select(
-        "column_name", table_rows.alias("row_count"), F.col("num_nulls").alias("null_count"), "distinct_count"
-    )
+    describe = f"DESCRIBE EXTENDED IDENTIFIER({quoted_text(table)})"
+    size = {row.col_name: row.data_type for row in spark.sql(describe).collect()}.get("Statistics", "")
+    counted = re.search(r"(\d+) rows", size)
+    if counted is None:
+        raise LookupError(f"{table} hasn't been analysed")
+    columns = []
+    for name in spark.table(table).columns:
+        figures = dict(spark.sql(f"{describe} {quoted(name)}").collect())
+        columns.append((name, int(counted[1]), int(figures["num_nulls"]), int(figures["distinct_count"])))
+    return literal_rows(spark, columns, "column_name string, row_count bigint, null_count bigint, distinct_count bigint")

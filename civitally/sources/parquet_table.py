@@ -9,14 +9,15 @@ storage's own retention rules; ``unused_files`` lists them.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civitally.operators import merge
-from civitally.operators.shaping import Layout, as_struct, conform, literal_rows
-from civitally.operators.statistics import column_statistics
+from civitally.operators.shaping import Layout, as_struct, conform, frame_schema, no_rows
+from civitally.operators.statistics import column_statistics, column_summaries, merged_summaries
 from civitally.sources.destination import Destination, DestinationError, MergeCounts
 from civitally.sources.files import Folder
 from civitally.sources.ledger import Ledger
@@ -28,12 +29,11 @@ Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class ParquetTable(Destination):
-    """An append or merge may carry a ``note``, such as a stream's position, that is published with its rows."""
+    """A write may carry a ``note``, such as a stream's position, that is published together with its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path, Folder(spark, path))
         self.versions = Ledger(self.folder / "versions")
-        self._statistics = Ledger(self.folder / "statistics")
         self._data = self.folder / "data"
         self._held: Version | None = None
 
@@ -52,32 +52,47 @@ class ParquetTable(Destination):
         if not self.exists():
             self._publish(None, as_struct(layout), [], 0, None)
 
+    def adopt(self, path: str) -> "ParquetTable":
+        """Start the table with an existing Parquet file or flat folder, which is neither copied nor ever changed."""
+        existing = self.spark.read.parquet(path)
+        files = sorted(map(unquote, existing.inputFiles()))
+        if self.exists() or any("=" in file.split("/")[-2] for file in files):
+            raise DestinationError(f"{self.name} can adopt {path} only if it is new and the files aren't partitioned")
+        self._publish(None, existing.schema, files, 0, None)
+        return self
+
     def layout(self) -> T.StructType:
-        return T.StructType.fromJson(self._current()["layout"])
+        return _layout_of(self._current())
+
+    def version(self) -> int:
+        return self._current()["number"]
 
     def read(self) -> DataFrame:
         version = self._current()
         return self._read(version, version["files"])
 
-    def appended_since(self, number: int) -> tuple[DataFrame, int]:
-        """The rows that an append-only table gained after version ``number``, and its version now."""
-        version = self._current()
-        return self._read(version, [file for file in version["files"] if _first_version(file) > number]), version["number"]
+    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
+        """The rows added after one version (0 for the start) up to another; None if any were rewritten meanwhile."""
+        before = set(self.versions.entry(earlier)["files"]) if earlier else set()
+        after = self.versions.entry(later)
+        return self._read(after, sorted(set(after["files"]) - before)) if before <= set(after["files"]) else None
 
     def note(self) -> Note:
         """The most recent note; empty if there has been none."""
         return (self._latest() or {}).get("last_note", {})
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """The table also takes on the columns of ``rows``."""
         base = self._latest()
-        written = self._write(base, rows)
-        self._publish(base, rows.schema.toNullable(), _files_of(written), written.rows, None)
+        is_same_shape = base is not None and frame_schema(_layout_of(base)) == frame_schema(rows.schema)
+        written = self._write(rows)
+        layout = _layout_of(base) if is_same_shape else frame_schema(rows.schema)
+        self._publish(base, layout, _files_of(written), written.rows, note)
         return written.rows
 
     def append(self, rows: DataFrame, note: Note | None = None) -> int:
         base, rows = self._prepare(rows)
-        written = self._write(base, rows)
+        written = self._write(rows)
         self._publish_change(base, [], [written], written.rows, note)
         return written.rows
 
@@ -95,34 +110,40 @@ class ParquetTable(Destination):
         the delta wins whole, and so is written just once.
         """
         base, rows = self._prepare(rows)
-        delta = self._write(base, rows, **_key_bounds(rows, keys))
+        delta = self._write(rows, **_key_bounds(rows, keys))
         touched, matched = self._find_matches(base, delta, keys)
-        stored = self._read(base, touched)
         if not touched:
             written = [delta]
         elif resolve is None:
-            written = [delta, self._write(base, merge.rows_missing_from(stored, delta.frame, keys), keys, touched)]
+            kept = merge.rows_missing_from(self._read(base, touched), delta.frame, keys)
+            written = [delta, self._write(_clustered(kept, keys, len(touched)))]
         else:
             with delta:
-                written = [self._write(base, conform(resolve(stored, delta.frame), rows.schema), keys, touched)]
+                resolved = conform(resolve(self._read(base, touched), delta.frame), rows.schema)
+                written = [self._write(_clustered(resolved, keys, len(touched)))]
         self._publish_change(base, touched, written, delta.rows - matched, note)
         return MergeCounts(inserted=delta.rows - matched, matched=matched)
 
     def compact(self, keys: Sequence[str]) -> None:
         """Rewrite the table in key order, which merges small files and lets later upserts touch fewer of them."""
         base = self._current()
-        written = self._write(base, self._read(base, base["files"]).orderBy(*keys))
+        written = self._write(self._read(base, base["files"]).orderBy(*keys))
         self._publish_change(base, base["files"], [written], 0, None)
 
     def refresh_statistics(self) -> None:
-        version = self._current()
-        columns = column_statistics(self._read(version, version["files"])).collect()
-        entry = {"version": version["number"], "columns": [column.asDict() for column in columns]}
-        self._statistics.append(entry, after=self._statistics.latest())
+        """Only the rows appended since the last refresh are scanned, unless older ones were rewritten."""
+        stored, version = self._summaries(), self.version()
+        described = stored.note().get("version")
+        appended = self.appended_between(described, version) if described else None
+        if appended is None:
+            summaries = column_summaries(self.appended_between(0, version))
+        else:
+            summaries = merged_summaries(stored.read().unionByName(column_summaries(appended)))
+        stored.replace(summaries, note={"version": version})
 
-    def statistics(self) -> dict[str, Any] | None:
-        """The last refreshed statistics: the ``version`` they describe, and an entry for each of its ``columns``."""
-        return self._statistics.latest()
+    def statistics(self) -> DataFrame:
+        """As of the last refresh, each column's row_count, null_count and estimated distinct_count."""
+        return column_statistics(self._summaries().read())
 
     def unused_files(self) -> list[str]:
         """Data files outside the current version. They can go once no reader or writer is at work."""
@@ -140,6 +161,9 @@ class ParquetTable(Destination):
             finally:
                 self._held = None
 
+    def _summaries(self) -> "ParquetTable":
+        return ParquetTable(self.spark, self.folder.path_of("statistics"))
+
     def _latest(self) -> Version | None:
         return self._held or self.versions.latest()
 
@@ -150,48 +174,37 @@ class ParquetTable(Destination):
         return version
 
     def _read(self, version: Version, files: Sequence[str]) -> DataFrame:
-        empty = literal_rows(self.spark, [], T.StructType.fromJson(version["layout"]))
-        return self.spark.read.schema(empty.schema).parquet(*map(self._data.path_of, files)) if files else empty
+        """Adopted files are listed by their full address, and the table's own relative to its data folder."""
+        schema = frame_schema(_layout_of(version))
+        paths = [file if ":" in file else self._data.path_of(file) for file in files]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _prepare(self, rows: DataFrame) -> tuple[Version, DataFrame]:
-        self.create(rows.schema.toNullable())
+        self.create(frame_schema(rows.schema))
         self.require_columns(rows.columns)
         base = self._current()
-        return base, conform(rows, T.StructType.fromJson(base["layout"]))
+        return base, conform(rows, _layout_of(base))
 
     def _find_matches(self, base: Version, delta: Materialized, keys: Sequence[str]) -> tuple[list[str], int]:
         """The files that hold one of the delta's keys, and how many such keys there are. Reads only key columns."""
         if not (base["files"] and delta.rows):
             return [], 0
-        stored = self._read(base, base["files"]).select(*keys, F.col("_metadata.file_name").alias("_file"))
+        stored = self._read(base, base["files"]).select(*keys, F.expr("_metadata.file_name AS _file"))
         for key in _integer_keys(stored, keys):
             least, greatest = delta.measures[f"least_{key}"], delta.measures[f"greatest_{key}"]
-            stored = stored.where(F.col(key).between(least, greatest) | F.col(key).isNull())
+            stored = stored.where(F.col(key).between(least, greatest) | F.isnull(key))
         matches = dict(merge.rows_matching(stored, delta.frame, keys).groupBy("_file").count().collect())
-        return [file for file in base["files"] if file.partition("/")[2] in matches], sum(matches.values())
-
-    def _write(
-        self,
-        base: Version | None,
-        rows: DataFrame,
-        keys: Sequence[str] = (),
-        replacing: Sequence[str] = (),
-        /,
-        **measures: Column,
-    ) -> Materialized:
-        if len(replacing) > 1:
-            # Keep neighbouring keys together, or the next small merge would have to touch every file.
-            rows = rows.orderBy(*keys)
-        number = base["number"] + 1 if base else 1
-        return materialize(rows, self._data.fresh(str(number)), **measures)
+        return [file for file in base["files"] if file.rpartition("/")[2] in matches], sum(matches.values())
+
+    def _write(self, rows: DataFrame, /, **measures: Column) -> Materialized:
+        return materialize(rows, self._data.fresh("batch"), **measures)
 
     def _publish_change(
         self, base: Version, retired: Sequence[str], written: Sequence[Materialized], inserted: int, note: Note | None
     ) -> None:
         added = [file for part in written for file in _files_of(part)]
         if added or retired or note:
-            files = sorted(set(base["files"]) - set(retired)) + added
-            self._publish(base, T.StructType.fromJson(base["layout"]), files, inserted, note)
+            self._publish(base, _layout_of(base), sorted(set(base["files"]) - set(retired)) + added, inserted, note)
 
     def _publish(
         self, base: Version | None, layout: T.StructType, files: list[str], inserted: int, note: Note | None
@@ -203,17 +216,21 @@ class ParquetTable(Destination):
             self._held = version
 
 
+def _layout_of(version: Version) -> T.StructType:
+    return T.StructType.fromJson(version["layout"])
+
+
+def _clustered(rows: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
+    """Rows of several files stay in key order, or the next small merge would have to touch every one of them."""
+    return rows.orderBy(*keys) if files > 1 else rows
+
+
 def _files_of(written: Materialized) -> list[str]:
-    """The written files, as ``<version>-<random>/<name>``. A write without rows is discarded instead."""
+    """The written files, relative to the data folder. A write without rows is discarded instead."""
     if not written.rows:
         written.discard()
         return []
-    batch = written.folder.path.rpartition("/")[2]
-    return [f"{batch}/{name}" for name in written.folder.names() if name.endswith(".parquet")]
-
-
-def _first_version(file: str) -> int:
-    return int(file.partition("-")[0])
+    return ["/".join(file.split("/")[-2:]) for file in sorted(written.frame.inputFiles())]
 
 
 def _integer_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
