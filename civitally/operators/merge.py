@@ -45,4 +45,5 @@ def updating_only(target: DataFrame, delta: DataFrame, keys: Sequence[str], upda
         f"if(_stored IS NULL, {column}, _stored.{column}) AS {column}" if name in kept else column
         for name, column in zip(delta.columns, map(quoted, delta.columns), strict=True)
     ]
-    return join_on_keys(delta, target.select(*keys, struct_of(kept).alias("_stored")), keys, "left").selectExpr(*columns)
+    stored = target.select(*keys, struct_of(kept).alias("_stored"))
+    return join_on_keys(delta, stored, keys, "left").selectExpr(*columns)

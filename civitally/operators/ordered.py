@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import ColumnOrName, as_column, named
+from civitally.functions.columns import ColumnOrName, as_column, named, struct_of
 from civitally.operators.skew import SAMPLES_PER_SLICE, pinned, slicing_sample
 from civitally.workspace import materialize
 
@@ -155,20 +155,21 @@ class GroupOrder:
             df = df.join(F.broadcast(self._cuts), self._group() == F.col("_group"), "left").drop("_group")
         else:
             df = df.withColumn("_cuts", self._cuts.select("_cuts").scalar())
-        reached = F.col(self.slice_column)
-        df = df.withColumn(self.slice_column, F.when(F.col("_cuts").isNotNull(), 0))
+        is_cut = F.isnotnull("_cuts")
+        df = df.withColumns({"_reached": F.when(is_cut, 0), "_position": F.when(is_cut, self._position())})
         # A binary search, unrolled so that it runs in generated code.
         for power in reversed(range((self.most_slices - 1).bit_length())):
-            probe = reached + 2**power
-            is_reached = F.try_element_at("_cuts", probe) <= self._position()
-            df = df.withColumn(self.slice_column, F.when(is_reached, probe).otherwise(reached))
-        return df.drop("_cuts")
+            probe = f"_reached + {2**power}"
+            step = F.expr(f"if(try_element_at(_cuts, {probe}) <= _position, {probe}, _reached)")
+            df = df.withColumn("_reached", step)
+        # Spark pushes no filter through a generator. One pushed into the search would triple in size at every step.
+        return df.withColumn(self.slice_column, F.explode(F.array("_reached"))).drop("_cuts", "_reached", "_position")
 
     def _group(self) -> Column:
-        return F.struct(*self.by) if self.by else F.lit(True)
+        return struct_of(self.by) if self.by else F.lit(True)
 
     def _position(self) -> Column:
-        return F.struct(*self.order)
+        return struct_of(self.order)
 
     def _choose_cuts(self, df: DataFrame, rows: int | None) -> DataFrame | None:
         sample = slicing_sample(df.select(self._group().alias("_group"), self._position().alias("_position")), rows)
@@ -190,7 +191,9 @@ class GroupOrder:
         return summaries.select("_group", "_slice", F.struct(*carried).alias("_carry"))
 
 
-def rank_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), name: str = "position") -> DataFrame:
+def rank_rows(
+    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
     """Number a report's rows from 1 within each group. Negate a number in ``order`` to rank by it descending."""
     sort_keys = {f"_sort_{index}": as_column(column) for index, column in enumerate(order)}
     report = materialize(df.withColumns(sort_keys))

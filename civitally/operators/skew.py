@@ -7,7 +7,7 @@ steer where rows go; they never change a result.
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,7 @@ def join_spread(key: str, first: Side, *others: Side) -> DataFrame:
     key. Each row takes one step on its own axis and is copied along the others, so any combination of rows meets
     in exactly one cell. Every other key has a single cell.
     """
+    others = [replace(side, frame=side.frame.where(F.isnotnull(key))) for side in others]
     sides = {f"_slices_{number}": side for number, side in enumerate([first, *others])}
     axes = list(sides)
     grids = _hot_key_grids(key, sides)
@@ -87,7 +88,7 @@ def join_spread(key: str, first: Side, *others: Side) -> DataFrame:
 
     joined = _in_cells(first.frame, key, grids, axes, axes[0])
     for axis, side in zip(axes[1:], others, strict=True):
-        placed = _in_cells(side.frame.where(F.isnotnull(key)), key, grids, axes, axis).drop(*axes)
+        placed = _in_cells(side.frame, key, grids, axes, axis).drop(*axes)
         joined = joined.join(placed.withColumn("_found", F.lit(True)), [key, "_cell"], side.how)
         # A side has rows for each of its hot keys, so a cell in which it has none isn't a missing match.
         joined = joined.where(f"_found OR coalesce({axis}, 1) = 1").drop("_found")

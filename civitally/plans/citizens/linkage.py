@@ -17,14 +17,14 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import all_of, named, row_count
+from civitally.functions.columns import ColumnOrName, as_column, listed, named, row_count
 from civitally.functions.dates import strict_date
 from civitally.functions.identity import citizen_number, citizen_text, phone_number
 from civitally.operators.dedup import keep_last
 from civitally.operators.graph import follow_links
 from civitally.operators.shaping import conform, union_systems
 from civitally.operators.skew import join_parents
-from civitally.plans.citizens.spelling import in_latin, learn_alphabet, plain_spelling
+from civitally.plans.citizens.spelling import learn_alphabet, plain_spelling, with_letters_replaced
 from civitally.plans.systems import latest_licenses
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.workspace import Materialized, materialize
@@ -32,6 +32,7 @@ from civitally.workspace import Materialized, materialize
 log = logging.getLogger(__name__)
 
 FIELDS = ("name", "father", "dob", "phone", "address")
+TEXT_FIELDS = ("name", "father", "address")
 RULES = [*combinations(FIELDS, 2), ("name", "father", "dob")]
 
 # Each table's column for the national id and for those of the fields that it has.
@@ -73,110 +74,129 @@ MIN_PRECISION = 0.8
 PRIOR_LINKS = 2
 
 _RAW_LAYOUT = "id bigint, national_id string, " + ", ".join(f"{field} string" for field in FIELDS)
+_SIGN_BIT = -(2**63)
 
 
 def link_records(tables: Tables) -> DataFrame:
     """One row per ``source_table`` and ``record_id``, with its ``person_id`` and that person's number of records.
 
-    A person is known by their most used national id or, if they have none, by one of their records. ``linked_by``
-    names the rule that joined the record's identity to another one, and ``confidence`` is that rule's precision;
-    both are null for the records that the person is known by.
+    A person is known by their most used ``national_id``; someone without any has a negative ``person_id``.
+    ``linked_by`` names the rule that joined the record's identity to another one, and ``confidence`` is that rule's
+    precision; both are null for the records that the person is known by.
     """
     people = materialize(person_records(tables))
-    alphabet = learn_alphabet(people.frame, "national_id", "name")
-    records = people.frame.withColumns({field: in_latin(field, alphabet) for field in ("name", "father", "address")})
+    alphabet = learn_alphabet(people.frame.where(_has_id("identity")), "identity", "name")
+    records = people.frame.withColumns({field: with_letters_replaced(field, alphabet) for field in TEXT_FIELDS})
     identities = materialize(_identities(records))
-    links = materialize(_best_links(materialize(_proposed_links(records, identities.frame)).frame)).frame
+    with materialize(_agreements(records)) as agreements, materialize(_with_anchors(agreements)) as pairs:
+        with materialize(_compared(pairs, identities.frame)) as proposed:
+            links = materialize(_best_links(proposed.frame)).frame
 
     # Links always lead to a better attested identity, so they form trees whose roots are the persons.
     roots = follow_links(links.select("identity", "linked_to", "linked_to").toDF("node", "next", "value"))
-    persons = (
+    persons = materialize(
         identities.frame.join(roots.select("node", "value").toDF("identity", "root"), "identity", "left")
         .join(links, "identity", "left")
-        .withColumn("person_id", F.coalesce("root", "identity"))
+        .select("identity", F.coalesce("root", "identity").alias("person_id"), "records", "linked_by", "confidence")
     )
-    sizes = persons.groupBy("person_id").agg(F.sum("records").alias("person_records"))
-    persons = join_parents(persons, sizes, "person_id", "inner", identities.rows)
+    sizes = persons.frame.groupBy("person_id").agg(F.sum("records").alias("person_records"))
+    sized = join_parents(persons.frame, sizes, "person_id", "inner", persons.rows)
     keys = records.select("source_table", "record_id", "identity")
-    return join_parents(keys, persons, "identity", "inner", people.rows).select(
-        "source_table", "record_id", "person_id", "person_records", "linked_by", "confidence"
+    national_id = _national_id("person_id").alias("national_id")
+    return join_parents(keys, sized, "identity", "inner", people.rows).select(
+        "source_table", "record_id", "person_id", national_id, "person_records", "linked_by", "confidence"
     )
 
 
 def person_records(tables: Tables) -> DataFrame:
-    """Every record's identifying fields in one cleaned layout. A driving application is its latest version."""
+    """Every record's identifying fields in one cleaned layout. A driving application is its latest version.
+
+    ``identity`` is the national id as a number or, without a usable one, a negative hash of the record's key.
+    """
 
     def raw(table: str, columns: dict[str, str]) -> DataFrame:
         rows = latest_licenses(tables[table], *columns.values()) if table == "driving_licenses" else tables[table]
-        return conform(rows, _RAW_LAYOUT, dict.fromkeys(FIELDS, F.lit(None)) | columns)
+        return conform(rows.select("id", *columns.values()).toDF("id", *columns), _RAW_LAYOUT)
 
     def stated(field: str) -> Column:
         return F.when(~F.col(field).isin(*PLACEHOLDERS), F.col(field))
 
     cleaned = {
         "record_id": F.col("id"),
-        "national_id": citizen_text(citizen_number("national_id")),
+        "identity": F.coalesce(citizen_number("national_id"), F.xxhash64("source_table", "id").bitwiseOR(_SIGN_BIT)),
         "dob": strict_date(stated("dob")),
         "phone": phone_number("phone"),
-        **{field: plain_spelling(stated(field)) for field in ("name", "father", "address")},
+        **{field: plain_spelling(stated(field)) for field in TEXT_FIELDS},
     }
     stacked = union_systems({table: raw(table, columns) for table, columns in SOURCE_COLUMNS.items()}, "source_table")
-    identity = F.coalesce("national_id", F.concat_ws(":", "source_table", "record_id"))
-    return stacked.select("source_table", *named(cleaned)).withColumn("identity", identity)
+    return stacked.select("source_table", *named(cleaned))
+
+
+def _has_id(identity: ColumnOrName) -> Column:
+    return as_column(identity) > 0
+
+
+def _national_id(identity: ColumnOrName) -> Column:
+    return F.when(_has_id(identity), citizen_text(identity))
 
 
 def _identities(records: DataFrame) -> DataFrame:
-    """Each identity's national id, most used name and number of records."""
-    spellings = records.groupBy("identity", "national_id", "name").count()
-    preference = F.struct(F.col("name").isNotNull(), "count", "name")
-    return spellings.groupBy("identity", "national_id").agg(
-        F.max_by("name", preference).alias("name"), F.sum("count").alias("records")
-    )
+    """Each identity's most used name and number of records."""
+    spellings = records.groupBy("identity", "name").count()
+    preference = F.struct(F.isnotnull("name"), "count", "name")
+    return spellings.groupBy("identity").agg(F.max(preference)["name"].alias("name"), F.sum("count").alias("records"))
 
 
-def _agreements(records: DataFrame) -> Materialized:
-    """For every rule and set of values (a ``block``), how many records of each identity have them."""
+def _agreements(records: DataFrame) -> DataFrame:
+    """For every rule and set of values (a ``block``), how many records of each identity have them.
 
-    def block(number: int, fields: tuple[str, ...]) -> Column:
-        # The digest is narrower to shuffle than the values, and long enough never to collide.
-        digest = F.unhex(F.md5(F.concat_ws("|", *fields)))
-        is_complete = all_of(F.col(field).isNotNull() for field in fields)
-        return F.when(is_complete, F.struct(F.lit(number).alias("rule"), digest.alias("digest")))
+    A block is a 64-bit hash, so the largest shuffles of this job carry only numbers.
+    """
+    blocks = []
+    for number, fields in enumerate(RULES):
+        is_complete = " AND ".join(f"{field} IS NOT NULL" for field in fields)
+        blocks.append(F.expr(f"if({is_complete}, xxhash64({number}, {listed(fields)}), NULL)"))
+    filed = records.select("identity", F.posexplode(F.array(*blocks)).alias("rule", "block"))
+    return filed.where(F.isnotnull("block")).groupBy("block", "rule", "identity").count()
 
-    blocks = F.explode(F.array(*(block(number, fields) for number, fields in enumerate(RULES)))).alias("block")
-    filed = records.select(blocks, "identity", F.col("national_id").isNotNull().alias("has_id"))
-    return materialize(filed.where(F.col("block").isNotNull()).groupBy("block", "identity", "has_id").count())
 
+def _with_anchors(agreements: Materialized) -> DataFrame:
+    """Each ``identity`` with the ``anchor`` that it agrees with under a ``rule``.
 
-def _proposed_links(records: DataFrame, identities: DataFrame) -> DataFrame:
-    """Each rule's links from the less attested ``identity`` to the better attested, and how their ends compare."""
-    agreements = _agreements(records)
+    A block's anchor is the identity with most records in it, of those with a national id if there are any.
+    """
+    tie_break = F.xxhash64("identity") / 2.0**65
+    standing = F.when(_has_id("identity"), F.col("count")).otherwise(0) + tie_break
     anchors = (
         agreements.frame.groupBy("block")
-        .agg(F.max(F.struct("has_id", "count", "identity"))["identity"].alias("anchor"), row_count().alias("members"))
+        .agg(F.max_by("identity", standing).alias("anchor"), row_count().alias("members"))
         .where(F.col("members") > 1)
     )
-    pairs = materialize(
-        join_parents(agreements.frame, anchors, "block", "inner", agreements.rows)
+    return (
+        join_parents(agreements.frame.drop("count"), anchors, "block", "inner", agreements.rows)
         .where(F.col("identity") != F.col("anchor"))
-        .select("block.rule", "identity", "anchor")
+        .select("rule", "identity", "anchor")
         .distinct()
     )
-    standing = F.struct(F.col("national_id").isNotNull().alias("has_id"), "records", "identity", "national_id", "name")
+
+
+def _compared(pairs: Materialized, identities: DataFrame) -> DataFrame:
+    """Each pair as a link from the less attested ``identity`` to the better attested, and how its ends compare."""
+    standing = F.struct(_has_id("identity").alias("has_id"), "records", "identity", "name")
     compared = pairs.frame
     for end in ("anchor", "identity"):
         described = identities.select(F.col("identity").alias(end), standing.alias(f"of_{end}"))
         compared = join_parents(compared, described, end, "inner", pairs.rows)
 
-    def is_slip(field: str) -> Column:
-        return F.levenshtein(F.col("of_anchor")[field], F.col("of_identity")[field], SLIP_EDITS) >= 0
+    def is_slip(one: ColumnOrName, other: ColumnOrName) -> Column:
+        return F.levenshtein(one, other, SLIP_EDITS) >= 0
 
     return compared.select(
         "rule",
         F.least("of_anchor", "of_identity")["identity"].alias("identity"),
         F.greatest("of_anchor", "of_identity")["identity"].alias("linked_to"),
-        is_slip("national_id").alias("ids_agree"),
-        is_slip("name").alias("names_agree"),
+        is_slip(_national_id("anchor"), _national_id("identity")).alias("ids_agree"),
+        is_slip("of_anchor.name", "of_identity.name").alias("names_agree"),
     )
 
 

@@ -1,11 +1,12 @@
 """Bringing names and addresses to one spelling, whatever their case, accents or script."""
 
 import unicodedata
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import ColumnOrName
+from civitally.functions.columns import ColumnOrName, as_column, named
 
 # The accented letters of the Latin-1 and Latin Extended blocks, each with its base letter.
 _BASE_LETTERS = {
@@ -18,10 +19,16 @@ _OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}]]"
 
 
 def plain_spelling(text: ColumnOrName) -> Column:
-    """Lower-case letters and digits without accents, in words one space apart; null if there are none."""
-    unaccented = F.translate(F.lower(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    words = F.regexp_replace(F.regexp_replace(unaccented, r"\p{M}+", ""), r"[^\p{L}\p{N}]+", " ")
-    return F.nullif(F.trim(words), F.lit(""))
+    """Only the letters and digits, in lower case and without accents; null if there are none."""
+    letters = F.regexp_replace(with_letters_replaced(F.lower(text), _BASE_LETTERS), r"[^\p{L}\p{N}]+", "")
+    return F.nullif(letters, F.lit(""))
+
+
+def with_letters_replaced(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
+    """Replace letters from outside ASCII. Most texts have none, and skip the slow translation."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    translated = F.translate(text, "".join(replacements), "".join(replacements.values()))
+    return F.when(is_ascii, as_column(text)).otherwise(translated)
 
 
 def learn_alphabet(records: DataFrame, person: str, name: str) -> dict[str, str]:
@@ -30,16 +37,9 @@ def learn_alphabet(records: DataFrame, person: str, name: str) -> dict[str, str]
     Names of equal length are laid side by side, and each foreign letter takes the Latin one it faces most often.
     """
     is_foreign = F.col(name).rlike(_OTHER_SCRIPT)
-    both_ways = (
-        records.where(F.col(person).isNotNull())
-        .groupBy(person)
-        .agg(F.min(F.when(is_foreign, F.col(name))).alias("foreign"), F.min(F.when(~is_foreign, F.col(name))).alias("latin"))
-        .where(F.length("foreign") == F.length("latin"))
-    )
-    facing = both_ways.select(F.inline(F.arrays_zip(F.split("foreign", ""), F.split("latin", ""))).alias("foreign", "latin"))
+    spellings = {"foreign": F.min(F.when(is_foreign, F.col(name))), "latin": F.min(F.when(~is_foreign, F.col(name)))}
+    both_ways = records.groupBy(person).agg(*named(spellings)).where(F.length("foreign") == F.length("latin"))
+    letters = F.arrays_zip(F.split("foreign", ""), F.split("latin", ""))
+    facing = both_ways.select(F.inline(letters).alias("foreign", "latin"))
     votes = facing.where(F.col("foreign").rlike(_OTHER_SCRIPT)).groupBy("foreign", "latin").count()
     return dict(votes.groupBy("foreign").agg(F.max_by("latin", F.struct("count", "latin"))).collect())
-
-
-def in_latin(text: ColumnOrName, alphabet: dict[str, str]) -> Column:
-    return F.translate(text, "".join(alphabet), "".join(alphabet.values()))

@@ -43,9 +43,8 @@ def renewal_chains(extracts: DataFrame) -> DataFrame:
     A chain's ``ending`` is 'complete', 'broken' if it points at an unknown id, or 'circular' if it has no root.
     """
     ending = F.when(F.col("previous_id").isNull(), "complete").otherwise("broken").alias("ending")
-    links = latest_licenses(extracts, "previous_id", "applied_date").select(
-        F.col("id").alias("node"), F.col("previous_id").alias("next"), F.struct("id", "applied_date", ending).alias("value")
-    )
+    licenses = latest_licenses(extracts, "previous_id", "applied_date")
+    links = licenses.select("id", "previous_id", F.struct("id", "applied_date", ending)).toDF("node", "next", "value")
     return follow_links(links).select(
         F.col("node").alias("id"),
         F.col("value.id").alias("root_id"),

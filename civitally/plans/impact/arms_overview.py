@@ -1,13 +1,15 @@
-"""Who applies for arms licences, and how many of them were checked."""
+"""The arms system at a glance: what is applied for and when, by whom, and how many were checked."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.columns import named, row_count
 from civitally.functions.identity import FEMALE, MALE
+from civitally.functions.money import money_sum
 from civitally.plans.impact.measures import DEFAULT_RATES, ImpactRates
+from civitally.plans.systems import arms_is_paid, arms_revenue, or_unknown
 from civitally.sources.catalog import read_table
 
 # Identity checked, police checked, card printed, government employee, and member of a uniformed service.
@@ -33,6 +35,37 @@ def flag_coverage(applications: DataFrame, flags: Sequence[str]) -> DataFrame:
     )
 
 
+def volume_and_revenue(arms: DataFrame, by: Column) -> DataFrame:
+    """Each group's applications and revenue, with the weights that a top-down allocation would otherwise assume.
+
+    ``share`` is the group's part of all applications, ``paid_share`` the part of its own that are paid, and
+    ``mean_fee`` its revenue per application, paid or not.
+    """
+    revenue = money_sum(arms_revenue())
+    return (
+        arms.groupBy(by)
+        .agg(
+            row_count().alias("apps"),
+            revenue.alias("revenue"),
+            (F.count_if(arms_is_paid()) / row_count()).alias("paid_share"),
+            (revenue.cast("double") / row_count()).alias("mean_fee"),
+        )
+        .withColumn("share", F.col("apps") / arms.agg(row_count()).scalar())
+    )
+
+
+def arms_service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arms applications and revenue by service category."""
+    service = or_unknown("application_type_title").alias("service")
+    return volume_and_revenue(read_table(spark, data_dir, "arms_applications"), service)
+
+
+def arms_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arms applications and revenue by year of applying; undated ones have a null year."""
+    year = F.year("application_created_at").alias("year")
+    return volume_and_revenue(read_table(spark, data_dir, "arms_applications"), year)
+
+
 def arms_gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arms applications by the applicant's gender."""
     return gender_distribution(read_table(spark, data_dir, "arms_applications"), "applicant_gender_id")

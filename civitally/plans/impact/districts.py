@@ -32,8 +32,8 @@ EXPLORER_MEASURES = ["out_of_pocket", "visits", "hours_saved", "water_saved", "c
 SEARCH_TEXTS = ("AR", "(n", "%", "r t", "")
 
 
-def busiest_first() -> list[Column]:
-    return [-F.col("apps"), F.col("district")]
+def busiest_first(measure: str = "apps") -> list[Column]:
+    return [-F.col(measure), F.col("district")]
 
 
 def arms_district_totals(arms: DataFrame) -> DataFrame:
@@ -46,15 +46,17 @@ def arms_district_totals(arms: DataFrame) -> DataFrame:
     )
 
 
-def district_profile(arms: DataFrame, rates: ImpactRates = DEFAULT_RATES) -> DataFrame:
-    """The arms system's districts, busiest first, with their totals and the nine measures."""
-    ranked = with_impact(rank_rows(arms_district_totals(arms), busiest_first()), rates)
+def district_profile(arms: DataFrame, rates: ImpactRates = DEFAULT_RATES, rank_by: str = "apps") -> DataFrame:
+    """The arms system's districts with their totals and the nine measures, ranked by any one of those."""
+    ranked = rank_rows(with_impact(arms_district_totals(arms), rates), busiest_first(rank_by))
     return ranked.withColumns({name: rounded_measure(name, places, rates) for name, places in PUBLISHED_PLACES.items()})
 
 
-def publish_district_profile(arms: DataFrame, output_dir: str, rates: ImpactRates = DEFAULT_RATES) -> DataFrame:
+def publish_district_profile(
+    arms: DataFrame, output_dir: str, rates: ImpactRates = DEFAULT_RATES, rank_by: str = "apps"
+) -> DataFrame:
     """Write ``districts`` and ``top_districts`` as JSON records in position order, and read the former back."""
-    output, profile = Folder(arms.sparkSession, output_dir), district_profile(arms, rates)
+    output, profile = Folder(arms.sparkSession, output_dir), district_profile(arms, rates, rank_by)
     write_json_lines(profile.orderBy("position"), output.path_of("districts"))
     write_json_lines(profile.orderBy("position").limit(TOP_DISTRICTS), output.path_of("top_districts"))
     return read_json_lines(output.spark, output.path_of("districts"), profile.schema)

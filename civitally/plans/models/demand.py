@@ -58,7 +58,8 @@ def forecast_demand(
         totals[month] = apps
     curve = common_curve(totals, horizon)
     recency = 0.5 ** (np.arange(history)[::-1] / LEVEL_HALF_LIFE_MONTHS)
-    level = F.try_divide(F.sum(F.col("apps") * F.get(F.lit(recency.tolist()), offset)), F.lit(recency @ curve[:history]))
+    recent_apps = F.sum(F.col("apps") * F.get(F.lit(recency.tolist()), offset))
+    level = F.try_divide(recent_apps, F.lit(recency @ curve[:history]))
 
     months = [
         F.struct(

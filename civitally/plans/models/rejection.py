@@ -45,7 +45,8 @@ def was_rejected() -> Column:
 
 def train_rejection_model(arms: DataFrame, model_path: str) -> None:
     learner = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, maxIter=50, tol=1e-4)
-    fit_and_store(arms.where(was_rejected().isNotNull()), form_inputs(), was_rejected(), learner, (0.0, 1.0), model_path)
+    decided = arms.where(was_rejected().isNotNull())
+    fit_and_store(decided, form_inputs(), was_rejected(), learner, (0.0, 1.0), model_path)
 
 
 def score_rejections(arms: DataFrame, model_path: str) -> DataFrame:

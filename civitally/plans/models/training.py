@@ -18,6 +18,8 @@ HOLDOUT_FROM = date(2026, 1, 1)
 # Hashing needs no vocabulary, so the model's size is fixed and unseen values need no special case.
 HASHED_FEATURES = 2**13
 
+PRIOR_WEIGHT = 0.01
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -41,7 +43,8 @@ def fit_and_store(
     so that a model exists even when there are no examples yet, or only one outcome.
     """
     weighted = examples.groupBy(*named(inputs), label.cast("double").alias("label")).agg(row_count().alias("weight"))
-    prior = literal_rows(examples.sparkSession, [(value, 0.01) for value in prior_labels], "label double, weight double")
+    faint = [(value, PRIOR_WEIGHT) for value in prior_labels]
+    prior = literal_rows(examples.sparkSession, faint, "label double, weight double")
     hasher = FeatureHasher(
         inputCols=list(inputs), categoricalCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
     )

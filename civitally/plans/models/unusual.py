@@ -25,6 +25,7 @@ NOTABLE_SCORE = 4.0
 MIN_SPREAD = 0.1
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 _KEY = "application_id"
+_MOVE = ["status_id", "next_status_id"]
 
 
 def score_applications(tables: Tables) -> DataFrame:
@@ -34,9 +35,9 @@ def score_applications(tables: Tables) -> DataFrame:
     Path: the rarest move between statuses, and the number of steps. Timing: each wait, among those for that move.
     """
     applications = tables["vehicle_applications"].select(F.col("id").alias(_KEY), "service_id", "service_type_id")
-    steps = materialize(steps_with_successor(of_system(tables["application_histories"], VEHICLE)))
-    measurements = union_all([*_fee_measurements(applications, tables["vouchers"]), *_step_measurements(steps.frame)])
-    departures = _deviations(materialize(measurements)).unionByName(_rare_moves(steps))
+    moves = materialize(_moves_made(of_system(tables["application_histories"], VEHICLE)))
+    measurements = union_all([*_fee_measurements(applications, tables["vouchers"]), *_step_measurements(moves.frame)])
+    departures = _deviations(materialize(measurements)).unionByName(_rare_moves(moves))
 
     worst = {f"{aspect}_score": F.max(F.when(F.col("aspect") == aspect, F.col("score"))) for aspect in ASPECTS}
     scored = applications.select(_KEY).join(departures.groupBy(_KEY).agg(*named(worst)), _KEY, "left").fillna(0.0)
@@ -67,12 +68,15 @@ def _fee_measurements(applications: DataFrame, vouchers: DataFrame) -> list[Data
     return [_measured(bills, "fee", "billed", tariff, "total_amount"), _measured(paid, "fee", "paid", tariff, "paid")]
 
 
-def _step_measurements(steps: DataFrame) -> list[DataFrame]:
-    move = ["status_id", "next_status_id"]
-    # One figure per application and move, so that a runaway application can't define what is usual.
-    waits = steps.where("has_next").groupBy(_KEY, *move).agg(F.max("wait_hours").alias("hours"))
-    lengths = steps.groupBy(_KEY).agg(row_count().alias("steps"))
-    return [_measured(waits, "timing", "wait", move, "hours"), _measured(lengths, "path", "length", [], "steps")]
+def _moves_made(histories: DataFrame) -> DataFrame:
+    """One row per application and kind of move, so that a runaway application can't define what is usual."""
+    per_move = steps_with_successor(histories).groupBy(_KEY, *_MOVE, "has_next")
+    return per_move.agg(row_count().alias("steps"), F.max("wait_hours").alias("hours"))
+
+
+def _step_measurements(moves: DataFrame) -> list[DataFrame]:
+    waits, lengths = moves.where("has_next"), moves.groupBy(_KEY).agg(F.sum("steps").alias("steps"))
+    return [_measured(waits, "timing", "wait", _MOVE, "hours"), _measured(lengths, "path", "length", [], "steps")]
 
 
 def _deviations(measurements: Materialized) -> DataFrame:
@@ -86,12 +90,12 @@ def _deviations(measurements: Materialized) -> DataFrame:
     return compared.select(_KEY, "aspect", score.alias("score"))
 
 
-def _rare_moves(steps: Materialized) -> DataFrame:
-    made = steps.frame.where("has_next").select(_KEY, F.struct("status_id", "next_status_id").alias("move")).distinct()
+def _rare_moves(moves: Materialized) -> DataFrame:
+    made = moves.frame.where("has_next").select(_KEY, F.struct(*_MOVE).alias("move"))
     counts = made.groupBy("move").count().withColumn("origin", F.struct("move.status_id"))
     departures = counts.groupBy("origin").agg(F.sum("count").alias("departures"))
     rarity = counts.join(departures, "origin").select("move", _as_deviations(F.col("count") / F.col("departures")))
-    return join_parents(made, rarity, "move", "inner", steps.rows).select(_KEY, F.lit("path").alias("aspect"), "score")
+    return join_parents(made, rarity, "move", "inner", moves.rows).select(_KEY, F.lit("path").alias("aspect"), "score")
 
 
 def _as_deviations(share: Column) -> Column:

@@ -4,6 +4,7 @@ The source is already one row per application, so the mirror copies whatever col
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -31,6 +32,9 @@ PROGRESS_COLUMNS = """
     applicant_contact_no
 """.split()
 
+# How the applicant was named and reached.
+PERSONAL_COLUMNS = ("applicant_name", "applicant_father_name", "applicant_contact_no")
+
 
 @dataclass(frozen=True)
 class MirrorReport:
@@ -84,9 +88,15 @@ def sync_mirror(
     return MirrorReport(plan, finish_run(destination, run), check)
 
 
-def refresh_mirror(source: DataFrame, destination: Destination, key: str = "id") -> MergeCounts:
-    """Upsert the whole source, which also corrects the stale rows below the mark. Nothing is deleted."""
-    counts = destination.upsert(source, [key])
+def refresh_mirror(
+    source: DataFrame, destination: Destination, key: str = "id", keep: Sequence[str] = ()
+) -> MergeCounts:
+    """Upsert the whole source, which also corrects the stale rows below the mark. Nothing is deleted.
+
+    Rows that are already stored hold on to their values in the columns named by ``keep``.
+    """
+    update = source.drop(key, *keep).columns if keep else None
+    counts = destination.upsert(source, [key], update)
     log.info("%s: %d ids inserted, %d matched", destination.name, counts.inserted, counts.matched)
     return counts
 
@@ -136,6 +146,13 @@ def arms_mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return application_progress(mirror.read())
 
 
+def arms_mirror_stage_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirror after a merge that brings every stage up to date but keeps names and phones as first stored."""
+    mirror = working_mirror(spark, data_dir)
+    refresh_mirror(read_table(spark, data_dir, "arms_applications"), mirror, keep=PERSONAL_COLUMNS)
+    return application_progress(mirror.read())
+
+
 def arms_mirror_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mirror after its gaps and its missing tail were filled."""
     mirror = working_mirror(spark, data_dir)

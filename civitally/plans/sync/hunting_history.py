@@ -35,7 +35,8 @@ def paid_applications(applications: DataFrame, vouchers: DataFrame) -> DataFrame
     payments = paid_vouchers(vouchers, HUNTING).select(
         "application_id", "id", "total_amount", "payment_date", "voucher_payment_status"
     )
-    return join_latest(applications.withColumnRenamed("id", "application_id"), payments, "application_id", "id", "inner")
+    keyed = applications.withColumnRenamed("id", "application_id")
+    return join_latest(keyed, payments, "application_id", "id", "inner")
 
 
 def daily_statuses(histories: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def sync_hunting_history(
         extracted = loaded = destination.upsert(delta.repartitionByRange("application_id"), KEY).total
         rows_after = destination.read().count()
     mode = Mode.of_flags(force_full, dry_run)
-    return finish_run(destination, RunReport(mode, marks.row_count, rows_after, extracted, loaded, mark_id=marks.max_id))
+    report = RunReport(mode, marks.row_count, rows_after, extracted, loaded, mark_id=marks.max_id)
+    return finish_run(destination, report)
 
 
 def hunting_history_full_load(spark: SparkSession, data_dir: str) -> DataFrame:

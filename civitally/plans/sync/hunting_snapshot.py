@@ -16,7 +16,7 @@ from civitally.operators.joins import join_latest, join_lookup, narrowed_to
 from civitally.operators.shaping import as_struct
 from civitally.operators.validation import screen_for
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
-from civitally.plans.systems import HUNTING, code_list, of_system
+from civitally.plans.systems import HUNTING, REPORT_DATE, code_list, of_system
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
@@ -179,3 +179,8 @@ def hunting_snapshot_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     destination = ParquetTable.in_workspace(spark, "hunting_snapshot")
     sync_hunting_snapshot(ParquetTables(spark, data_dir), destination)
     return destination.read()
+
+
+def hunting_snapshot_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot for analysts: ages in years on the report date, and genders as titles."""
+    return decoded(snapshot_rows(ParquetTables(spark, data_dir)), REPORT_DATE)

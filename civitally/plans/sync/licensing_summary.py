@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +40,6 @@ class SummaryReport:
     staged_at: str
     groups: MergeCounts
 
-    def as_dict(self) -> dict:
-        return asdict(self)
-
 
 class SummaryNotLoadedError(RuntimeError):
     """The summary was staged but not loaded. The files at ``staged_at`` can be handed over instead."""
@@ -69,10 +66,13 @@ def summarize_licenses(licenses: DataFrame, report_date: date) -> DataFrame:
 
 
 def export_licensing_summary(
-    tables: Tables, destination: Destination, staging_dir: str, report_date: date, default_table: str = DEFAULT_TABLE
+    tables: Tables, destination: Destination, staging_dir: str, report_date: date, table: str | None = None
 ) -> SummaryReport:
-    """Summarise the source's licence table, stage that as CSV under ``staging_dir`` and upsert it from there."""
-    table = choose_license_table(tables, default_table)
+    """Summarise a licence table, stage that as CSV under ``staging_dir`` and upsert it from there.
+
+    Unless a ``table`` is named, it is chosen from those that the source lists.
+    """
+    table = table or choose_license_table(tables)
     summary = summarize_licenses(tables[table], report_date)
     is_fallback = "avg_processing_days" not in summary.columns
     if is_fallback:

@@ -94,8 +94,8 @@ def _described_applications(applications: DataFrame, owners: DataFrame, lookups:
         .withColumns({"age": age_years("dob", F.lit(as_of)), "gender": decode_gender("gender_id")})
         .withColumnRenamed("contact", "applicant_contact")
     )
-    described = join_lookup(described, code_list(lookups, "services"), "service_id", "service_name", "service_master_id")
-    return join_lookup(described, code_list(lookups, "districts"), "district_code", "district_title", "district_id")
+    titled = join_lookup(described, code_list(lookups, "services"), "service_id", "service_name", "service_master_id")
+    return join_lookup(titled, code_list(lookups, "districts"), "district_code", "district_title", "district_id")
 
 
 def sync_vehicle_facts(tables: Tables, destination: Destination, as_of: date) -> RunReport:

@@ -71,7 +71,8 @@ def statuses_when_paid(vouchers: DataFrame, histories: DataFrame) -> DataFrame:
     payments = paid_vouchers(vouchers).select(F.col("id").alias("voucher_id"), *APPLICATION, "payment_date")
     step = ["history_id", "status_id", "to_department_id"]
     steps = histories.withColumnRenamed("id", "history_id").select(*APPLICATION, "created_at", *step)
-    matched = join_as_of(payments, steps, APPLICATION, "payment_date", to_day("created_at"), ["created_at", "history_id"])
+    within_day = ["created_at", "history_id"]
+    matched = join_as_of(payments, steps, APPLICATION, "payment_date", to_day("created_at"), within_day)
     return matched.select(*payments.columns, *step)
 
 
@@ -88,9 +89,8 @@ def outcome_odds(histories: DataFrame, lookups: DataFrame) -> DataFrame:
         F.col("title").eqNullSafe(DELIVERED).alias("is_success"),
         "count",
     )
-    return absorption(moves).select(
-        "state.*", F.col("visits").alias("history_rows"), F.col("success_chance").alias("delivered_chance"), "steps_left"
-    )
+    outlook = absorption(moves).select("state.*", "visits", "success_chance", "steps_left")
+    return outlook.withColumnsRenamed({"visits": "history_rows", "success_chance": "delivered_chance"})
 
 
 def status_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Flat JSON records in two layouts: one record per line, or one array per file as a browser loads it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,7 +14,7 @@ from civitally.operators.shaping import Layout, as_struct
 RECORDS_PER_ARRAY = 100_000
 
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
-_ROW_OFFSET_BITS = 33
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -23,17 +27,15 @@ def read_json_lines(spark: SparkSession, path: str | list[str], layout: Layout)
 
 
 def write_json_arrays(df: DataFrame, path: str, records_per_file: int = RECORDS_PER_ARRAY) -> None:
-    """Write files that each hold one array, a record to a line, without shuffling or gathering the records."""
-    records = df.select(F.to_json(F.struct("*"), _TIME_FORMAT).alias("record"), _offset_in_task().alias("from_end"))
-    # Reversing a task's rows numbers them from both ends, which tells each whether it opens or closes a file.
-    numbered = records.sortWithinPartitions(F.desc("from_end")).withColumn("place", _offset_in_task() % records_per_file)
-    opening = F.when(F.col("place") == 0, "[\n").otherwise("")
-    closing = F.when((F.col("from_end") == 0) | (F.col("place") == records_per_file - 1), "\n]").otherwise(",")
-    numbered.select(F.concat(opening, "record", closing)).write.option("maxRecordsPerFile", records_per_file).text(path)
+    """Write files that each hold one array, a record to a line. Every task bundles its own records."""
 
+    def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in batch.column(0).to_pylist())
+        while bundle := list(islice(records, records_per_file)):
+            yield pa.record_batch({"value": ["[\n" + ",\n".join(bundle) + "\n]"]})
 
-def _offset_in_task() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND(2**_ROW_OFFSET_BITS - 1)
+    arrays = df.select(F.to_json(F.struct("*"), _TIME_FORMAT).alias("record")).mapInArrow(bundled, "value string")
+    arrays.write.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_json_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -55,7 +57,7 @@ def read_json_records(spark: SparkSession, path: str, layout: Layout) -> DataFra
 def _array_records(files: DataFrame, record: T.StructType) -> DataFrame:
     # Spark's own multi-line reader stops at the closing bracket and would drop whatever follows it without a
     # word. Inside an object, anything after the array is a syntax error.
-    content = F.ltrim("value", F.lit("﻿"))
+    content = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
     wrapped = F.concat(F.lit('{"records":'), content, F.lit(',"complete":true}'))
     envelope = T.StructType().add("records", T.ArrayType(record)).add("complete", "boolean").add("damaged", "string")
     parsed = F.from_json(wrapped, envelope, {**_TIME_FORMAT, "columnNameOfCorruptRecord": "damaged"})

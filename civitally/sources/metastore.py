@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from civitally.functions.columns import quoted, quoted_text
 from civitally.operators.shaping import literal_rows
 
+_STATISTICS_LAYOUT = "column_name string, row_count bigint, null_count bigint, distinct_count bigint"
+
 
 def analyze_table(spark: SparkSession, table: str) -> None:
     """Recompute the table's size, row count and column statistics in one scan."""
@@ -24,4 +26,4 @@ def stored_statistics(spark: SparkSession, table: str) -> DataFrame:
     for name in spark.table(table).columns:
         figures = dict(spark.sql(f"{describe} {quoted(name)}").collect())
         columns.append((name, int(counted[1]), int(figures["num_nulls"]), int(figures["distinct_count"])))
-    return literal_rows(spark, columns, "column_name string, row_count bigint, null_count bigint, distinct_count bigint")
+    return literal_rows(spark, columns, _STATISTICS_LAYOUT)

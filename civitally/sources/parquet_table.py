@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civitally.operators import merge
+from civitally.operators.joins import max_broadcast_rows
 from civitally.operators.shaping import Layout, as_struct, conform, frame_schema, no_rows
 from civitally.operators.statistics import column_statistics, column_summaries, merged_summaries
 from civitally.sources.destination import Destination, DestinationError, MergeCounts
@@ -106,21 +107,18 @@ class ParquetTable(Destination):
     ) -> MergeCounts:
         """Merge ``rows``, one per key, rewriting only the files that hold one of their keys.
 
-        ``resolve(stored, delta)`` gives the rows that take the place of those files and of the delta. Without it
-        the delta wins whole, and so is written just once.
+        ``resolve(stored, delta)`` gives the row to keep for every key of either. Without it the delta wins whole,
+        and so is written just once.
         """
         base, rows = self._prepare(rows)
         delta = self._write(rows, **_key_bounds(rows, keys))
         touched, matched = self._find_matches(base, delta, keys)
-        if not touched:
-            written = [delta]
-        elif resolve is None:
-            kept = merge.rows_missing_from(self._read(base, touched), delta.frame, keys)
-            written = [delta, self._write(_clustered(kept, keys, len(touched)))]
-        else:
-            with delta:
-                resolved = conform(resolve(self._read(base, touched), delta.frame), rows.schema)
-                written = [self._write(_clustered(resolved, keys, len(touched)))]
+        written = [delta]
+        if touched:
+            rewritten = conform(_rewritten(self._read(base, touched), delta, keys, resolve), rows.schema)
+            written.append(self._write(rewritten))
+            if resolve is not None:
+                written.pop(0).discard()
         self._publish_change(base, touched, written, delta.rows - matched, note)
         return MergeCounts(inserted=delta.rows - matched, matched=matched)
 
@@ -220,9 +218,15 @@ def _layout_of(version: Version) -> T.StructType:
     return T.StructType.fromJson(version["layout"])
 
 
-def _clustered(rows: DataFrame, keys: Sequence[str], files: int) -> DataFrame:
-    """Rows of several files stay in key order, or the next small merge would have to touch every one of them."""
-    return rows.orderBy(*keys) if files > 1 else rows
+def _rewritten(stored: DataFrame, delta: Materialized, keys: Sequence[str], resolve: Resolve | None) -> DataFrame:
+    """The stored rows that the delta doesn't concern and, with ``resolve``, what becomes of the others."""
+    if delta.rows > max_broadcast_rows(stored.sparkSession):
+        rows = resolve(stored, delta.frame) if resolve else merge.rows_missing_from(stored, delta.frame, keys)
+        # The shuffle has scattered neighbouring keys. Left so, the next small merge would touch every file.
+        return rows.orderBy(*keys)
+    changed = F.broadcast(delta.frame.select(*keys))
+    kept = merge.rows_missing_from(stored, changed, keys)
+    return kept.unionByName(resolve(merge.rows_matching(stored, changed, keys), delta.frame)) if resolve else kept
 
 
 def _files_of(written: Materialized) -> list[str]:

@@ -4,7 +4,8 @@ Spark hands a batch to the sink at least once. Every sink in this package is wri
 again changes nothing. None uses an event-time watermark: offices post months late, and no row may be dropped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,21 +42,26 @@ def catch_up(
 
     For an aggregating stream, batches hold the groups that changed, and ``state_partitions`` sizes its state.
     """
-    settings = stream.sparkSession.conf
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True).outputMode("update")
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    # A query copies the session's settings as it starts, and there is no other way to give it its own.
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
-    try:
+    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
         query = writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A query copies the session's settings as it starts, and there is no other way to give it its own."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The identity of the query that uses a checkpoint. Batch numbers only mean something together with it."""
     return Folder(spark, checkpoint).read_json("metadata")["id"]

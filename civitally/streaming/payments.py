@@ -58,9 +58,8 @@ def _match(batch: DataFrame, known: ParquetTable, waiting: ParquetTable, matches
     payments = conform(batch.where(is_payment), _PAYMENT_LAYOUT).unionByName(waiting.read())
     span = high_water_marks(payments, "application_id")
     candidates = known.read().where(F.col("application_id").between(span.min_id, span.max_id))
-    tried = join_parents(
-        keep_first(payments, ["voucher_id"]), candidates.withColumn("found", F.lit(True)), "application_id", rows=span.row_count
-    )
+    each_once = keep_first(payments, ["voucher_id"])
+    tried = join_parents(each_once, candidates.withColumn("found", F.lit(True)), "application_id", rows=span.row_count)
     with materialize(tried, first=F.min("voucher_id"), last=F.max("voucher_id")) as outcome:
         days_to_pay = days_between("applied_on", "payment_date")
         found = conform(outcome.frame.where("found"), MATCH_LAYOUT, {"days_to_pay": days_to_pay})

@@ -50,7 +50,8 @@ def stream_latest_status(inbox: Inbox, destination: ParquetTable, checkpoint: st
     destination notes, with every change, the journal version that it has counted up to.
     """
     destination.create(CURRENT_STATUS_LAYOUT)
-    posts = conform(inbox.stream(APPLICATION_HISTORIES), CURRENT_STATUS_LAYOUT, {"history_id": "id"}).drop("history_rows")
+    arriving = inbox.stream(APPLICATION_HISTORIES).where(F.isnotnull("application_id"))
+    posts = conform(arriving, CURRENT_STATUS_LAYOUT, {"history_id": "id"}).drop("history_rows")
     journal = ParquetTable(destination.spark, destination.folder.path_of("journal"))
     journal.create(posts.schema)
 
@@ -59,10 +60,11 @@ def stream_latest_status(inbox: Inbox, destination: ParquetTable, checkpoint: st
 
     def count(batch: DataFrame, _: int) -> None:
         journal.append(unseen_rows(journal, batch, ["history_id"])[0])
-        uncounted, version = journal.appended_since(destination.note().get("journal_version", 0))
+        version = journal.version()
+        uncounted = journal.appended_between(destination.note().get("journal_version", 0), version)
         destination.merge(_latest_post(uncounted, row_count()), APPLICATION, add_to, note={"journal_version": version})
 
-    catch_up(posts.where(F.col("application_id").isNotNull()), checkpoint, count)
+    catch_up(posts, checkpoint, count)
 
 
 def _latest_post(rows: DataFrame, count: Column) -> DataFrame:
