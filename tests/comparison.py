@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -17,9 +16,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The same column names and types, and the same rows as often, in any order. Doubles may differ in the last digits."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str | Path) -> None:
+    """The same columns and types, and the same rows as often, in any order. Doubles may differ in the last digits."""
+    expected = run_sql(sql, data_dir)
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
