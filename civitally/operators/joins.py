@@ -20,9 +20,10 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether there are at most ``max_broadcast_rows``. Reading stops at the first row beyond them."""
-    return not df.select().offset(max_broadcast_rows(df.sparkSession)).take(1)
+def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
+    """Whether there are at most ``max_broadcast_rows``. If ``rows`` isn't known, no more than that are read."""
+    limit = max_broadcast_rows(df.sparkSession)
+    return not df.select().offset(limit).take(1) if rows is None else rows <= limit
 
 
 def join_lookup(df: DataFrame, code_list: DataFrame, code: str, title: str, known_code: str | None = None) -> DataFrame:
@@ -40,13 +41,13 @@ def join_lookup(df: DataFrame, code_list: DataFrame, code: str, title: str, know
     return joined.drop("_code", "_known")
 
 
-def narrowed_to(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def narrowed_to(children: DataFrame, parents: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     """If the parents are few, drop the other children where they are read, ahead of any shuffle.
 
-    This is only a shortcut for a later join: with many parents, every child is kept.
+    This is only a shortcut for a later join: with many parents (``rows``, if known), every child is kept.
     """
     keys = parents.select(key)
-    return children.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else children
+    return children.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys, rows) else children
 
 
 def repeat_for_each(df: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -102,6 +102,11 @@ def join_parents(
     return join_spread(key, Side(children, rows=rows), Side(parents, how, may_be_hot=False))
 
 
+def has_hot_key(df: DataFrame, key: str) -> bool:
+    """Whether some value of ``key``, other than null, is frequent enough to be spread."""
+    return _hot_key_grids(key, {"_slices": Side(df.where(F.isnotnull(key)))}) is not None
+
+
 def _hot_key_grids(key: str, sides: Mapping[str, Side]) -> DataFrame | None:
     """Each ``_hot_key`` that fills several slices of some side, with its number of slices on every axis."""
     keys = {axis: side.frame.select(key).toDF("_hot_key") for axis, side in sides.items() if side.may_be_hot}
@@ -114,7 +119,7 @@ def _hot_key_grids(key: str, sides: Mapping[str, Side]) -> DataFrame | None:
         return None
     slices = {axis: F.expr(f"greatest(1, ceil(count_if(axis = '{axis}') / {SAMPLES_PER_SLICE}))") for axis in sides}
     grids = union_systems(samples, "axis").groupBy("_hot_key").agg(*named(slices))
-    return pinned(grids.where(F.greatest(*sides) > 1))
+    return pinned(grids.where(F.array_max(F.array(*sides)) > 1))
 
 
 def _in_cells(df: DataFrame, key: str, grids: DataFrame, axes: Sequence[str], own: str) -> DataFrame:

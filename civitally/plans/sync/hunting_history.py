@@ -31,12 +31,11 @@ LAYOUT = """
 
 
 def paid_applications(applications: DataFrame, vouchers: DataFrame) -> DataFrame:
-    """The hunting applications that have a paid voucher, each with the one that has the highest id."""
+    """Those applications (by ``application_id``) that have a paid voucher, each with its highest-id one."""
     payments = paid_vouchers(vouchers, HUNTING).select(
         "application_id", "id", "total_amount", "payment_date", "voucher_payment_status"
     )
-    keyed = applications.withColumnRenamed("id", "application_id")
-    return join_latest(keyed, payments, "application_id", "id", "inner")
+    return join_latest(applications, payments, "application_id", "id", "inner")
 
 
 def daily_statuses(histories: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -61,7 +60,8 @@ def paid_history(tables: Tables, as_of: date, marks: Marks | None = None, reread
     histories = delta_by_day_or_id(
         tables["application_histories"], "application_id", "updated_at", marks, reread_mark_day
     )
-    joined = paid_applications(tables["hunting_applications"], tables["vouchers"]).join(
+    applications = tables["hunting_applications"].withColumnRenamed("id", "application_id")
+    joined = paid_applications(applications, tables["vouchers"]).join(
         daily_statuses(histories, tables["lookups"]), "application_id", "left"
     )
     # Older applications with no recent post now look as if they had no history; the marks drop them again.

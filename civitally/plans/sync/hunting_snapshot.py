@@ -134,7 +134,7 @@ def sync_hunting_snapshot(
     """
     started = now or datetime.now(UTC).replace(tzinfo=None)
     rows_before = destination.read().count() if destination.exists() else 0
-    mark = (since or (_stored_mark(destination) if rows_before else None)) if incremental else None
+    mark = (since or _stored_mark(destination, rows_before)) if incremental else None
     rows = snapshot_rows(tables, mark)
     if dry_run:
         return finish_run(destination, RunReport(Mode.DRY_RUN, rows_before, rows_before, rows.count()))
@@ -169,9 +169,12 @@ def quarantine(destination: Destination) -> ParquetTable:
     return ParquetTable(destination.spark, destination.folder.path_of("quarantine"))
 
 
-def _stored_mark(destination: Destination) -> datetime | None:
-    mark = (destination.run_log.latest() or {}).get("read_up_to")
-    return datetime.fromisoformat(mark) if mark else None
+def _stored_mark(destination: Destination, rows: int) -> datetime | None:
+    """When the last successful run began. A table that has lost rows since then needs a full load instead."""
+    last_run = destination.run_log.latest()
+    if last_run is None or last_run["read_up_to"] is None or rows < last_run["rows_after"]:
+        return None
+    return datetime.fromisoformat(last_run["read_up_to"])
 
 
 def hunting_snapshot_full_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from civitally.functions.identity import decode_gender, resolve_party
 from civitally.operators.incremental import delta_by_id, high_water_marks
 from civitally.operators.joins import join_lookup
 from civitally.operators.shaping import as_struct, conform
-from civitally.operators.skew import Side, join_spread
+from civitally.operators.skew import Side, has_hot_key, join_spread
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
 from civitally.plans.systems import REPORT_DATE, VEHICLE, code_list, current_owners, of_system, paid_vouchers
 from civitally.sources.catalog import ParquetTables, Tables
@@ -63,9 +63,13 @@ def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> D
     )
     applications = new(tables["vehicle_applications"].withColumnRenamed("id", KEY))
 
+    described = Side(
+        _described_applications(applications, tables["owners"], tables["lookups"], as_of),
+        # Sampling a join is dear, and only a vehicle with a crowd of current owners can make it worthwhile.
+        may_be_hot=has_hot_key(current_owners(tables["owners"]), "vehicle_id"),
+    )
     # The four inputs are shuffled once each, before they multiply. The multiplied rows go straight to the writer.
-    described = _described_applications(applications, tables["owners"], tables["lookups"], as_of)
-    facts = join_spread(KEY, Side(described, may_be_hot=False), Side(payments), Side(notes), Side(steps, "left"))
+    facts = join_spread(KEY, described, Side(payments), Side(notes), Side(steps, "left"))
     facts = join_lookup(facts, code_list(tables["lookups"], "statuses"), "status_code", "status_title", "status_id")
     derived = {
         "application_last_updated": "status_update_date",

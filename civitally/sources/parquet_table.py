@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civitally.operators import merge
-from civitally.operators.joins import max_broadcast_rows
+from civitally.operators.joins import fits_broadcast
 from civitally.operators.shaping import Layout, as_struct, conform, frame_schema, no_rows
 from civitally.operators.statistics import column_statistics, column_summaries, merged_summaries
 from civitally.sources.destination import Destination, DestinationError, MergeCounts
@@ -220,7 +220,7 @@ def _layout_of(version: Version) -> T.StructType:
 
 def _rewritten(stored: DataFrame, delta: Materialized, keys: Sequence[str], resolve: Resolve | None) -> DataFrame:
     """The stored rows that the delta doesn't concern and, with ``resolve``, what becomes of the others."""
-    if delta.rows > max_broadcast_rows(stored.sparkSession):
+    if not fits_broadcast(delta.frame, delta.rows):
         rows = resolve(stored, delta.frame) if resolve else merge.rows_missing_from(stored, delta.frame, keys)
         # The shuffle has scattered neighbouring keys. Left so, the next small merge would touch every file.
         return rows.orderBy(*keys)

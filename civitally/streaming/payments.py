@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.dates import days_between, to_day
-from civitally.operators.dedup import keep_first
-from civitally.operators.incremental import high_water_marks
 from civitally.operators.shaping import conform
 from civitally.operators.skew import join_parents
 from civitally.plans.systems import VEHICLE, paid_vouchers
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import VEHICLE_APPLICATIONS, VOUCHERS
+from civitally.streaming.batches import Batch
 from civitally.streaming.inbox import Inbox, catch_up
-from civitally.streaming.replicas import unseen_rows
 from civitally.workspace import materialize
 
 MATCH_LAYOUT = """
@@ -53,16 +51,14 @@ def waiting_payments(matches: ParquetTable) -> ParquetTable:
 def _match(batch: DataFrame, known: ParquetTable, waiting: ParquetTable, matches: ParquetTable) -> None:
     """Each of the three writes can be repeated, and a voucher stops waiting only once its match is stored."""
     is_payment = F.col("voucher_id").isNotNull()
-    known.append(unseen_rows(known, conform(batch.where(~is_payment), _APPLICATION_LAYOUT), ["application_id"])[0])
+    filed = Batch(conform(batch.where(~is_payment), _APPLICATION_LAYOUT), "application_id")
+    known.append(filed.unseen_in(known.read()))
 
-    payments = conform(batch.where(is_payment), _PAYMENT_LAYOUT).unionByName(waiting.read())
-    span = high_water_marks(payments, "application_id")
-    candidates = known.read().where(F.col("application_id").between(span.min_id, span.max_id))
-    each_once = keep_first(payments, ["voucher_id"])
-    tried = join_parents(each_once, candidates.withColumn("found", F.lit(True)), "application_id", rows=span.row_count)
-    with materialize(tried, first=F.min("voucher_id"), last=F.max("voucher_id")) as outcome:
+    offered = conform(batch.where(is_payment), _PAYMENT_LAYOUT).unionByName(waiting.read())
+    payments = Batch(offered, "application_id")
+    candidates = payments.related(known.read()).withColumn("found", F.lit(True))
+    unmatched = payments.unseen_in(matches.read(), "voucher_id")
+    with materialize(join_parents(unmatched, candidates, "application_id", rows=payments.size)) as tried:
         days_to_pay = days_between("applied_on", "payment_date")
-        found = conform(outcome.frame.where("found"), MATCH_LAYOUT, {"days_to_pay": days_to_pay})
-        in_range = F.col("voucher_id").between(outcome.measures["first"], outcome.measures["last"])
-        matches.insert_missing(found, ["voucher_id"], within=in_range)
-        waiting.replace(conform(outcome.frame.where(F.col("found").isNull()), _PAYMENT_LAYOUT))
+        matches.append(conform(tried.frame.where("found"), MATCH_LAYOUT, {"days_to_pay": days_to_pay}))
+        waiting.replace(conform(tried.frame.where(F.isnull("found")), _PAYMENT_LAYOUT))

@@ -1,36 +1,18 @@
 """The wide tables' syncs as streams."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators.dedup import keep_first, keep_last
-from civitally.operators.incremental import high_water_marks
-from civitally.operators.merge import rows_missing_from
+from civitally.operators.dedup import keep_last
 from civitally.operators.shaping import Layout, frame_schema, tag_source
 from civitally.plans.sync.driving_replica import LINEAGE_COLUMN, SOURCE_TABLE
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import DRIVING_LICENSES
+from civitally.streaming.batches import Batch, merge_latest
 from civitally.streaming.inbox import Inbox, catch_up, stream_id
 
 
-def merge_latest(table: ParquetTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Upsert ``rows`` (one per key), except where the stored row is later by ``order``."""
-    table.merge(rows, keys, lambda stored, delta: keep_last(stored.unionByName(delta), keys, order))
-
-
-def unseen_rows(table: ParquetTable, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The batch's rows whose key the table lacks, each once, and the size of the whole batch.
-
-    The first key must be a numeric id. Only the stored rows in the batch's id range are read.
-    """
-    span = high_water_marks(batch, keys[0])
-    stored = table.read().where(F.col(keys[0]).between(span.min_id, span.max_id))
-    return rows_missing_from(keep_first(batch, keys, keys), stored, keys), span.row_count
-
-
 def stream_mirror(inbox: Inbox, destination: Destination, checkpoint: str, key: str = "id") -> None:
     """Upsert arriving rows by id, read with the destination's declared columns. The latest file to hold an id wins."""
     arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
@@ -68,11 +50,11 @@ def stream_version_archive(
     rows = tag_source(inbox.stream(layout), LINEAGE_COLUMN, source_name)
     archive.create(rows.schema)
 
-    def append(batch: DataFrame, number: int) -> None:
+    def append(arrived: DataFrame, number: int) -> None:
         position = {"stream": stream_id(archive.spark, checkpoint), "batch": number}
         if not position.items() <= archive.note().items():
-            unseen, received = unseen_rows(archive, batch, ["id", "updated_at"])
-            archive.append(unseen, note=position | {"received": received})
+            batch = Batch(arrived, "id")
+            archive.append(batch.unseen_in(archive.read(), "updated_at"), note=position | {"received": batch.size})
 
     catch_up(rows, checkpoint, append)
 

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import row_count
 from civitally.operators.dedup import keep_last
-from civitally.operators.incremental import high_water_marks
 from civitally.operators.shaping import clean_nulls, conform
 from civitally.plans.sync.hunting_history import KEY, daily_statuses, paid_applications
 from civitally.plans.systems import APPLICATION, HUNTING, of_system
 from civitally.sources.catalog import Tables
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import APPLICATION_HISTORIES
+from civitally.streaming.batches import Batch, merge_latest
 from civitally.streaming.inbox import Inbox, catch_up
-from civitally.streaming.replicas import merge_latest, unseen_rows
 
 PAID_HISTORY_LAYOUT = """
     application_id bigint, status_id bigint, status_update_date date, history_id bigint, status_title string,
@@ -34,10 +33,10 @@ def stream_paid_history(inbox: Inbox, tables: Tables, destination: ParquetTable,
     destination.create(PAID_HISTORY_LAYOUT)
 
     def merge(posts: DataFrame, _: int) -> None:
-        span = high_water_marks(posts, "application_id")
-        applications = paid_applications(tables["hunting_applications"], tables["vouchers"])
-        concerned = applications.where(F.col("application_id").between(span.min_id, span.max_id))
-        rows = daily_statuses(posts, tables["lookups"]).join(concerned, "application_id")
+        batch = Batch(posts, "application_id")
+        applications = batch.related(tables["hunting_applications"].withColumnRenamed("id", "application_id"))
+        paid = paid_applications(applications, batch.related(tables["vouchers"]))
+        rows = daily_statuses(posts, tables["lookups"]).join(paid, "application_id")
         merge_latest(destination, clean_nulls(conform(rows, PAID_HISTORY_LAYOUT)), KEY, ["history_id"])
 
     catch_up(of_system(inbox.stream(APPLICATION_HISTORIES), HUNTING), checkpoint, merge)
@@ -58,8 +57,8 @@ def stream_latest_status(inbox: Inbox, destination: ParquetTable, checkpoint: st
     def add_to(stored: DataFrame, delta: DataFrame) -> DataFrame:
         return _latest_post(stored.unionByName(delta), F.sum("history_rows"))
 
-    def count(batch: DataFrame, _: int) -> None:
-        journal.append(unseen_rows(journal, batch, ["history_id"])[0])
+    def count(arrived: DataFrame, _: int) -> None:
+        journal.append(Batch(arrived, "history_id").unseen_in(journal.read()))
         version = journal.version()
         uncounted = journal.appended_between(destination.note().get("journal_version", 0), version)
         destination.merge(_latest_post(uncounted, row_count()), APPLICATION, add_to, note={"journal_version": version})

@@ -23,6 +23,16 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
 }
 
+# Tests run very many tiny jobs, for which a JVM that starts quickly beats one that optimises well.
+SHORT_RUN_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xms2g",
+)
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -37,6 +47,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM_OPTIONS),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",

@@ -107,6 +107,9 @@ def test_the_snapshots_mark_moves_only_after_a_successful_load(spark, destinatio
     assert (report.extracted, report.rows_after) == (1, 2)
     assert_rows(destination.read().select("application_id", "total_amount"), [(1, 1), (2, None)])
 
+    destination.replace(destination.read().limit(0))
+    assert sync_hunting_snapshot(later, destination, incremental=True, now=january(6)).loaded == 2
+
 
 def test_rows_that_the_snapshot_table_refuses_go_to_quarantine(spark, destination):
     destination.create(hunting_snapshot.LAYOUT.replace("permanent_address string", "permanent_address varchar(5)"))
