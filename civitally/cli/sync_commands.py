@@ -7,8 +7,9 @@ from civitally.cli.options import Run, add_job, destination_options, parquet_des
 from civitally.plans.exports.typed_load import driving_screen, load_screened
 from civitally.plans.sync import arms_mirror, driving_replica, vehicle_facts
 from civitally.plans.sync.hunting_history import sync_hunting_history
-from civitally.plans.sync.hunting_snapshot import quarantine, sync_hunting_snapshot
+from civitally.plans.sync.hunting_snapshot import sync_hunting_snapshot
 from civitally.plans.sync.licensing_summary import export_licensing_summary
+from civitally.plans.sync.runs import quarantine
 
 _CHUNK_SIZE = {"type": int, "help": "commit every so many ids, so that a stop loses less work"}
 _DRY_RUN = {"action": "store_true", "help": "only report what would be loaded"}

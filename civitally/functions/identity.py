@@ -38,7 +38,7 @@ def phone_number(contact: ColumnOrName) -> Column:
 def _number_of_length(text: ColumnOrName, length: int) -> Column:
     """Punctuation is ignored. Too few or too many digits, and the all-zero placeholder, give null."""
     digits = F.regexp_replace(text, "[^0-9]+", "")
-    return F.regexp_substr(digits, F.lit(f"^(?!0+$)[0-9]{{{length}}}$")).cast("long")
+    return F.when((F.length(digits) == length) & (digits != "0" * length), digits.cast("long"))
 
 
 def resolve_party(applicant: ColumnOrName, owner: ColumnOrName, national_id: str = "cnic") -> Column:

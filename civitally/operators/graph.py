@@ -23,12 +23,12 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     Every node jumps to where its target has already got, so the distance covered at least doubles per pass.
     """
-    paths = _store_paths(links.select("node", "next", F.lit(0).cast("long").alias("hops"), "value"))
+    paths = _store_paths(links.selectExpr("node", "next", "bigint(0) AS hops", "value"))
     is_finished = F.col("next").isNull()
     finished: list[DataFrame] = []
     while unfinished := paths.measures["unfinished"]:
         known = union_all([*finished, paths.frame])
-        targets = known.select(F.col("node").alias("next"), F.struct("next", "hops", "value").alias("target"))
+        targets = known.selectExpr("node AS next", "struct(next, hops, value) AS target")
         moving = paths.frame.where(~is_finished)
         for _ in range(_JUMPS_IN_A_SMALL_PASS if unfinished <= min_slice_rows(links.sparkSession) else 1):
             moving = _jump(moving, targets, unfinished)
@@ -46,12 +46,12 @@ def _store_paths(paths: DataFrame) -> Materialized:
 
 
 def _jump(paths: DataFrame, targets: DataFrame, rows: int) -> DataFrame:
-    target = F.col("target")
-    return join_parents(paths, targets, "next", rows=rows).select(
+    """A path whose ``next`` names no node ends where it is."""
+    return join_parents(paths, targets, "next", rows=rows).selectExpr(
         "node",
-        target["next"].alias("next"),
-        (F.col("hops") + F.coalesce(target["hops"] + 1, F.lit(0))).alias("hops"),
-        F.when(target.isNull(), F.col("value")).otherwise(target["value"]).alias("value"),
+        "target.next AS next",
+        "hops + coalesce(target.hops + 1, 0) AS hops",
+        "if(target IS NULL, value, target.value) AS value",
     )
 
 
@@ -73,13 +73,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
     """Each edge once, with the greater end first."""
-    real = edges.where(F.col("a") != F.col("b"))
-    return real.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
 def _roots(parents: DataFrame) -> DataFrame:
-    links = parents.select("node", F.col("root").alias("next"), F.col("root").alias("value"))
-    return follow_links(links).select("node", F.col("value").alias("root"))
+    return follow_links(parents.selectExpr("node", "root AS next", "root AS value")).selectExpr("node", "value AS root")
 
 
 def _relabelled(edges: Materialized, roots: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Raking: scaling a table's rows and columns until both add up to given totals."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOLERANCE = 1e-12
@@ -26,30 +27,27 @@ def rake(rows: DataFrame, group: str, column_totals: Mapping[str, Sequence[float
     """
     searches = {name: _Search(np.array(totals, dtype=float)) for name, totals in column_totals.items()}
     for _ in range(MAX_PASSES):
-        fitted = _scaled(rows, group, {name: np.exp(search.trial) for name, search in searches.items()})
+        fitted = _scaled(rows, group, {name: np.exp(search.trial).tolist() for name, search in searches.items()})
         done = [searches[name].advance(sums) for name, sums in _sums_by_group(fitted, group).items()]
         if all(done):
-            return fitted.drop("_weighted", "_row_sum")
+            return fitted.drop("_factors", "_weighted", "_row_sum")
     raise ArithmeticError(f"raking didn't converge in {MAX_PASSES} passes; do the row and column totals agree?")
 
 
-def _scaled(rows: DataFrame, group: str, factors: Mapping[str, np.ndarray]) -> DataFrame:
-    own = [F.when(F.col(group) == name, F.lit(values.tolist())) for name, values in factors.items()]
+def _scaled(rows: DataFrame, group: str, factors: dict[str, list[float]]) -> DataFrame:
+    of_group = F.from_json(F.lit(json.dumps(factors)), "map<string, array<double>>")[F.col(group)]
     return (
-        rows.withColumn("_weighted", F.zip_with("seeds", F.coalesce(*own, "seeds"), lambda seed, factor: seed * factor))
-        .withColumn("_row_sum", F.aggregate("_weighted", F.lit(0.0), lambda total, cell: total + cell))
-        .withColumn("fitted", F.transform("_weighted", lambda cell: cell * F.col("row_total") / F.col("_row_sum")))
+        rows.withColumn("_factors", of_group)
+        .withColumn("_weighted", F.expr("zip_with(seeds, _factors, (seed, factor) -> seed * factor)"))
+        .withColumn("_row_sum", F.expr("aggregate(_weighted, double(0), (total, cell) -> total + cell)"))
+        .withColumn("fitted", F.expr("transform(_weighted, cell -> cell * row_total / _row_sum)"))
     )
 
 
 def _sums_by_group(fitted: DataFrame, group: str) -> dict[str, np.ndarray]:
     """Per group: the rows' part of the objective, the column sums, and the products that give the curvature."""
-
-    def with_every_cell(cell: Column) -> Column:
-        return F.transform("fitted", lambda other: cell * other / F.col("row_total"))
-
-    objective = F.array(F.col("row_total") * F.log("_row_sum"))
-    terms = F.concat(objective, "fitted", F.flatten(F.transform("fitted", with_every_cell)))
+    products = "flatten(transform(fitted, cell -> transform(fitted, other -> cell * other / row_total)))"
+    terms = F.expr(f"concat(array(row_total * ln(_row_sum)), fitted, {products})")
     sums: dict[str, list[float]] = {}
     for name, _, value in sorted(fitted.select(group, F.posexplode(terms)).groupBy(group, "pos").sum("col").collect()):
         sums.setdefault(name, []).append(value)

@@ -37,17 +37,18 @@ def contact_groups(tables: Tables) -> DataFrame:
     edges = join_parents(with_phone, shared, "phone", "inner", uses.rows).select("citizen", "lowest").toDF("a", "b")
 
     followers = connected_components(edges).toDF("citizen", "group_id")
-    sizes = followers.groupBy("group_id").agg(row_count().alias("followers"))
-    members = (
-        uses.frame.select("citizen", F.col("citizen").alias("group_id"))
-        .unionByName(followers)
+    groups = followers.groupBy("group_id").agg((row_count() + 1).alias("group_size"))
+    # Everyone is first placed in a group of their own, which gives way to any larger group that they belong to.
+    placements = [
+        uses.frame.selectExpr("citizen", "citizen AS group_id", "1 AS group_size"),
+        groups.withColumn("citizen", F.col("group_id")),
+        join_parents(followers, groups, "group_id", "inner", uses.rows),
+    ]
+    return (
+        union_all(placements)
         .groupBy("citizen")
-        .agg(F.min("group_id").alias("group_id"))
-    )
-    return join_parents(members, sizes, "group_id", rows=uses.rows).select(
-        citizen_text("citizen").alias("citizen"),
-        citizen_text("group_id").alias("group_id"),
-        (F.zeroifnull("followers") + 1).alias("group_size"),
+        .agg(citizen_text(F.min("group_id")).alias("group_id"), F.max("group_size").alias("group_size"))
+        .withColumn("citizen", citizen_text("citizen"))
     )
 
 

@@ -5,7 +5,7 @@ itself. A *rule* is a set of other fields, and proposes to link the identities t
 
 Nobody has labelled any links, but the national ids can judge a rule: where both ends of a proposed link have one,
 the link is right if the two ids are a typing slip apart. The share of such links is the rule's learned precision.
-Relatives share a phone and an address, so that rule scores low; a name with a birth date scores high, until a
+Where relatives share a phone and an address, that rule scores low; a name with a birth date scores high, until a
 population grows so large that it doesn't. Only precise rules may link identities that lack an id.
 
 All who agree under a rule are compared with one anchor among them, so the work is linear in the records.

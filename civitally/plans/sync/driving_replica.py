@@ -55,6 +55,8 @@ def sync_insert_only(
             extracted=offered.row_count,
             loaded=loaded,
             mark_id=stored.max_id,
+            first_id=offered.min_id,
+            last_id=offered.max_id,
         )
         return finish_run(destination, report)
 

@@ -9,13 +9,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitally.functions.columns import struct_of
 from civitally.functions.dates import age_years
 from civitally.functions.identity import decode_gender
 from civitally.operators.incremental import delta_since
 from civitally.operators.joins import join_latest, join_lookup, narrowed_to
 from civitally.operators.shaping import as_struct
 from civitally.operators.validation import screen_for
-from civitally.plans.sync.runs import Mode, RunReport, finish_run
+from civitally.plans.sync.runs import Mode, RunReport, finish_run, quarantine
 from civitally.plans.systems import HUNTING, REPORT_DATE, code_list, of_system
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.sources.destination import Destination
@@ -144,13 +145,7 @@ def sync_hunting_snapshot(
     screen = screen_for(rows.schema, destination.layout(), [KEY])
     with materialize(rows, failed=F.count(screen.reason)) as extract:
         if failed := extract.measures["failed"]:
-            refused = screen.rejected(extract.frame)
-            quarantine(destination).append(
-                refused.select(
-                    F.lit(str(started)).alias("run"), "reason", F.to_json(F.struct(*rows.columns)).alias("record")
-                )
-            )
-            log.warning("%s refused %d rows; see %s", destination.name, failed, quarantine(destination).name)
+            _set_aside(screen.rejected(extract.frame), destination, started)
         loaded = destination.upsert(screen.accepted(extract.frame).repartitionByRange(KEY), [KEY]).total
     report = RunReport(
         mode=Mode.INCREMENTAL if incremental else Mode.FULL,
@@ -164,9 +159,12 @@ def sync_hunting_snapshot(
     return finish_run(destination, report)
 
 
-def quarantine(destination: Destination) -> ParquetTable:
-    """The rows that the destination refused: the ``run``, the ``reason`` and the raw ``record`` as JSON."""
-    return ParquetTable(destination.spark, destination.folder.path_of("quarantine"))
+def _set_aside(refused: DataFrame, destination: Destination, started: datetime) -> None:
+    """The source's types may change between runs, so the quarantine keeps each raw ``record`` as JSON."""
+    record = F.to_json(struct_of(refused.drop("reason").columns))
+    table = quarantine(destination)
+    rows = table.append(refused.select(F.lit(str(started)).alias("run"), "reason", record.alias("record")))
+    log.warning("%s refused %d rows; see %s", destination.name, rows, table.name)
 
 
 def _stored_mark(destination: Destination, rows: int) -> datetime | None:

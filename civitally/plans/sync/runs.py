@@ -1,4 +1,4 @@
-"""What every sync run reports, and the lasting log of those reports beside each destination."""
+"""What every sync run reports, and what runs leave beside their destination: a log and a quarantine."""
 
 import logging
 from dataclasses import asdict, dataclass
@@ -8,12 +8,14 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from civitally.sources.destination import Destination
+from civitally.sources.parquet_table import ParquetTable
 
 log = logging.getLogger(__name__)
 
 _LOG_LAYOUT = """
-    number int, mode string, mark_id bigint, rows_before bigint, extracted bigint, loaded bigint, failed bigint,
-    skipped bigint, rows_after bigint, net_new bigint, duplicate_skips bigint, shrank boolean, read_up_to string
+    number int, mode string, mark_id bigint, first_id bigint, last_id bigint, rows_before bigint, extracted bigint,
+    loaded bigint, failed bigint, skipped bigint, rows_after bigint, net_new bigint, duplicate_skips bigint,
+    shrank boolean, read_up_to string
 """
 
 
@@ -35,8 +37,10 @@ class RunReport:
     """The counts of one run.
 
     ``rows_before`` and ``rows_after`` are counted in the destination itself. ``extracted`` rows were taken from
-    the source, ``loaded`` ones were written, and ``failed`` ones were refused. ``mark_id`` is the id the run
-    resumed from, and ``read_up_to`` the time from which the next run resumes, for jobs that use them.
+    the source, ``loaded`` ones were written, and ``failed`` ones were refused.
+
+    Jobs that use them also give the ``mark_id`` they resumed from, the ``first_id`` and ``last_id`` they set out
+    to read, and the time that they ``read_up_to``, from which the next run resumes.
     """
 
     mode: Mode
@@ -46,6 +50,8 @@ class RunReport:
     loaded: int = 0
     failed: int = 0
     mark_id: int | None = None
+    first_id: int | None = None
+    last_id: int | None = None
     read_up_to: datetime | None = None
 
     @property
@@ -84,3 +90,8 @@ def finish_run(destination: Destination, report: RunReport) -> RunReport:
 def past_runs(destination: Destination) -> DataFrame:
     """One row per completed run, numbered in ``run_no``."""
     return destination.run_log.read(_LOG_LAYOUT).withColumnRenamed("number", "run_no")
+
+
+def quarantine(destination: Destination) -> ParquetTable:
+    """Where jobs keep the rows that the destination refused, each with a ``reason``."""
+    return ParquetTable(destination.spark, destination.folder.path_of("quarantine"))

@@ -1,7 +1,6 @@
 """Every ready-made report on delivered, hostile and empty tables, against the SQL file beside it if it has one."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,7 +8,7 @@ import pytest
 import civitally
 from civitally.plans.listing import folder_reports
 from tests.comparison import assert_matches_sql
-from tests.frames import plan_of
+from tests.concurrent_runs import run_selected
 
 REPORTS = folder_reports()
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -21,16 +20,7 @@ def sql_file(name: str) -> Path:
 
 @pytest.fixture(scope="module")
 def results(request, dataset):
-    """The selected reports' rows and plans. On small tables a report mostly waits, so several run at once."""
-
-    def run(name):
-        result = REPORTS[name](dataset.spark, dataset.path)
-        return result.toArrow(), plan_of(result)
-
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_report"]
-    with ThreadPoolExecutor(4) as pool:
-        yield {case["name"]: pool.submit(run, case["name"]) for case in cases if case["dataset"] == dataset.name}
-        pool.shutdown(cancel_futures=True)
+    yield from run_selected(request, dataset, REPORTS)
 
 
 @pytest.mark.parametrize("name", REPORTS)

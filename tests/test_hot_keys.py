@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from civitally.operators.joins import join_as_of, join_lookup, narrowed_to, repeat_for_each
 from civitally.operators.ordered import GroupOrder, LastKnown, Next, Previous, RowNumber, RunningTotal, rank_rows
 from civitally.operators.skew import MIN_SLICE_ROWS_SETTING, Side, join_spread
+from civitally.plans.sync.vehicle_facts import vehicle_facts
+from civitally.plans.systems import REPORT_DATE
 from tests.conftest import LARGE_DATA_SETTINGS
 from tests.frames import assert_rows, frame, plan_of, rows_of
+from tests.sample_sources import january, payment, post, sources
 
 
 def skewed_keys(dice, count, *hot):
@@ -46,6 +49,20 @@ def test_a_hot_keys_rows_are_joined_in_many_tasks(spark):
     assert max(sizes) < 20_000 / 4
 
 
+def test_vehicle_facts_with_crowds_of_owners_vouchers_notes_and_posts(spark_at_scale):
+    crowd, applications = range(100, 200), (1, 2, 3, 4)
+    tables = sources(
+        spark_at_scale,
+        vehicle_applications=[{"id": number, "vehicle_id": number} for number in applications],
+        owners=[{"id": number, "vehicle_id": 1, "is_current": 2} for number in crowd],
+        vouchers=[payment(n, n if n in applications else 2, n, "vehicle") for n in [*applications, *crowd]],
+        application_history_latest=[{"application_id": number} for number in [*applications, *[3] * len(crowd)]],
+        application_histories=[post(number, 4, 1, january(1), "vehicle") for number in crowd],
+    )
+    counts = vehicle_facts(tables, REPORT_DATE).groupBy("application_id").count()
+    assert_rows(counts, [(1, 100), (2, 101), (3, 101), (4, 100)])
+
+
 def test_only_inner_and_left_joins_can_be_spread(spark):
     with pytest.raises(ValueError, match="inner and left"):
         Side(spark.range(1), "full")

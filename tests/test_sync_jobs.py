@@ -11,7 +11,7 @@ from civitally.plans.sync.driving_replica import replica_rows, sync_insert_only
 from civitally.plans.sync.hunting_history import sync_hunting_history
 from civitally.plans.sync.hunting_snapshot import MissingSourceError, sync_hunting_snapshot
 from civitally.plans.sync.licensing_summary import SummaryNotLoadedError, export_licensing_summary
-from civitally.plans.sync.runs import past_runs
+from civitally.plans.sync.runs import past_runs, quarantine
 from civitally.plans.systems import REPORT_DATE
 from civitally.sources.destination import DestinationError
 from civitally.sources.ledger import ConcurrentRunError
@@ -61,7 +61,8 @@ def test_only_a_forced_replica_run_finds_late_ids(spark, destination):
         sync_insert_only(early, destination)
 
     sync_insert_only(early, destination)
-    assert sync_insert_only(whole, destination, dry_run=True).extracted == 2
+    pending = sync_insert_only(whole, destination, dry_run=True)
+    assert (pending.extracted, pending.first_id, pending.last_id, pending.loaded) == (2, 6, 6, 0)
     sync_insert_only(whole, destination)
     sync_insert_only(whole, destination, force_full=True, chunk_size=2)
     assert_rows(destination.read().select("id", "status"), [(3, "day 8"), (5, "day 1"), (6, "day 9")])
@@ -116,7 +117,7 @@ def test_rows_that_the_snapshot_table_refuses_go_to_quarantine(spark, destinatio
     applications = [{"id": 1, "permanent_address": "short"}, {"id": 2, "permanent_address": "too long"}]
     report = sync_hunting_snapshot(sources(spark, hunting_applications=applications), destination)
     assert (report.extracted, report.loaded, report.failed, report.skipped) == (2, 1, 1, 0)
-    refused = hunting_snapshot.quarantine(destination).read().first()
+    refused = quarantine(destination).read().first()
     assert (refused.reason, "too long" in refused.record) == ("permanent_address_too_long", True)
 
 
