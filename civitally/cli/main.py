@@ -9,8 +9,8 @@ import civitally
 from civitally.cli import report_commands, stream_commands, sync_commands
 from civitally.cli.options import Run, UsageError
 from civitally.plans.impact.cube import TotalsMismatchError
-from civitally.plans.sync.hunting_snapshot import MissingSourceError
 from civitally.plans.sync.licensing_summary import SummaryNotLoadedError
+from civitally.sources.catalog import MissingSourceError
 from civitally.sources.destination import DestinationError
 from civitally.sources.ledger import ConcurrentRunError
 

@@ -18,7 +18,7 @@ from civitally.operators.shaping import as_struct
 from civitally.operators.validation import screen_for
 from civitally.plans.sync.runs import Mode, RunReport, finish_run, quarantine
 from civitally.plans.systems import HUNTING, REPORT_DATE, code_list, of_system
-from civitally.sources.catalog import ParquetTables, Tables
+from civitally.sources.catalog import MissingSourceError, ParquetTables, Tables
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
 from civitally.workspace import materialize
@@ -65,10 +65,6 @@ FILLS = {
 }
 
 
-class MissingSourceError(LookupError):
-    """The source lacks something that the snapshot can't be built without."""
-
-
 def snapshot_rows(tables: Tables, updated_after: datetime | None = None) -> DataFrame:
     """The snapshot of every application, or of those whose own row changed after a time.
 

@@ -13,7 +13,7 @@ from civitally.functions.dates import days_between
 from civitally.functions.money import money_sum, rounded_ratio
 from civitally.operators.shaping import conform
 from civitally.plans.systems import REPORT_DATE
-from civitally.sources.catalog import Tables, read_table
+from civitally.sources.catalog import MissingSourceError, Tables, read_table
 from civitally.sources.csv_staging import read_csv, write_csv
 from civitally.sources.destination import Destination, MergeCounts
 from civitally.sources.files import Folder
@@ -44,8 +44,8 @@ class SummaryReport:
 class SummaryNotLoadedError(RuntimeError):
     """The summary was staged but not loaded. The files at ``staged_at`` can be handed over instead."""
 
-    def __init__(self, destination: str, staged_at: str):
-        super().__init__(f"could not load {destination}; the summary is staged at {staged_at}")
+    def __init__(self, staged_at: str, cause: Exception):
+        super().__init__(f"the summary is staged at {staged_at}, but couldn't be loaded: {cause}")
         self.staged_at = staged_at
 
 
@@ -56,7 +56,7 @@ def choose_license_table(names: Iterable[str], default: str = DEFAULT_TABLE) ->
 def summarize_licenses(licenses: DataFrame, report_date: date) -> DataFrame:
     """The summary of every row, repeats too. A table without both dates gives only the counts and fees."""
     if absent := [name for name in [*GROUP, "licensing_fee"] if name not in licenses.columns]:
-        raise ValueError(f"the licence table can't be summarised without {absent}")
+        raise MissingSourceError(f"the licence table can't be summarised without {absent}")
     measures = [row_count().alias("total_licenses"), money_sum("licensing_fee").alias("total_fees_collected")]
     if set(DATES) <= set(licenses.columns):
         wait = days_between(*DATES)
@@ -84,7 +84,7 @@ def export_licensing_summary(
     try:
         groups = destination.upsert(conform(staged, LAYOUT).fillna({"avg_processing_days": 0}), GROUP)
     except Exception as error:
-        raise SummaryNotLoadedError(destination.name, staged_at) from error
+        raise SummaryNotLoadedError(staged_at, error) from error
     log.info("%s: %d groups inserted, %d updated", destination.name, groups.inserted, groups.matched)
     return SummaryReport(table, is_fallback, staged_at, groups)
 

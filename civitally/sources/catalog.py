@@ -11,6 +11,13 @@ Tables = Mapping[str, DataFrame]
 SUFFIX = ".parquet"
 
 
+class MissingSourceError(KeyError):
+    """The source lacks a table or column that the job can't do without."""
+
+    def __str__(self) -> str:
+        return self.args[0]
+
+
 def table_path(data_dir: str, name: str) -> str:
     """A table is stored as ``<name>.parquet``, a file or a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}{SUFFIX}"
@@ -33,7 +40,7 @@ class ParquetTables(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"{self._folder.path} has no table {name}")
+            raise MissingSourceError(f"{self._folder.path} has no table {name}")
         if name not in self._opened:
             self._opened[name] = read_table(self._folder.spark, self._folder.path, name)
         return self._opened[name]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import row_count
 from civitally.functions.dates import to_day
+from civitally.operators.skew import task_count
 from civitally.plans.impact.cube import cube_totals, male_apps
 from civitally.plans.impact.measures import DEFAULT_RATES, ImpactRates, with_impact
 from civitally.plans.impact.refresh import HEADLINE_MEASURES
@@ -15,13 +16,13 @@ from civitally.sources.destination import Destination
 from civitally.sources.schemas import APPLICATION_HISTORIES, CUBE_RECORDS
 from civitally.streaming.inbox import Inbox, catch_up
 
-# Rows are summed where they are read, at full width; only the few groups go to this many state stores.
-STATE_PARTITIONS = 4
+# Rows are summed where they are read, at full width. Only the few groups reach the state stores, each of which
+# writes files in every batch, so there are far fewer of those than there are tasks.
+TASKS_PER_STATE_STORE = 64
+MIN_STATE_STORES = 4
 
 
-def stream_status_counts(
-    inbox: Inbox, destination: Destination, checkpoint: str, state_partitions: int = STATE_PARTITIONS
-) -> None:
+def stream_status_counts(inbox: Inbox, destination: Destination, checkpoint: str) -> None:
     """Count status changes per system, status and the day they happened. A late post corrects its own day."""
     group = ["source_db", "day", "status_id"]
     counts = (
@@ -31,26 +32,21 @@ def stream_status_counts(
         .groupBy(*group)
         .agg(row_count().alias("changes"), F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
     )
-    _keep_current(counts, group, destination, checkpoint, state_partitions)
+    _keep_current(counts, group, destination, checkpoint)
 
 
 def stream_district_totals(
-    inbox: Inbox,
-    destination: Destination,
-    checkpoint: str,
-    rates: ImpactRates = DEFAULT_RATES,
-    state_partitions: int = STATE_PARTITIONS,
+    inbox: Inbox, destination: Destination, checkpoint: str, rates: ImpactRates = DEFAULT_RATES
 ) -> None:
     """Sum the offices' arriving records per system and district, with the headline savings."""
     group = ["system_name", "district"]
     records = inbox.stream(CUBE_RECORDS).withColumn("district", or_unknown("district"))
     totals = with_impact(records.groupBy(*group).agg(*cube_totals(), male_apps()), rates)
     shown = totals.select(*group, "apps", "rev", *HEADLINE_MEASURES)
-    _keep_current(shown, group, destination, checkpoint, state_partitions)
+    _keep_current(shown, group, destination, checkpoint)
 
 
-def _keep_current(
-    totals: DataFrame, group: Sequence[str], destination: Destination, checkpoint: str, state_partitions: int
-) -> None:
+def _keep_current(totals: DataFrame, group: Sequence[str], destination: Destination, checkpoint: str) -> None:
+    state_partitions = max(MIN_STATE_STORES, task_count(totals.sparkSession) // TASKS_PER_STATE_STORE)
     destination.create(totals.schema.toNullable())
     catch_up(totals, checkpoint, lambda changed, _: destination.upsert(changed, group), state_partitions)

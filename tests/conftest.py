@@ -15,12 +15,15 @@ from tests.hard_tables import write_empty_tables, write_hostile_tables
 
 pytest.register_assert_rewrite("tests.comparison", "tests.frames")
 
-# These make small tables take the paths that large ones do, in a time zone with daylight saving.
+# No result may depend on a time zone, so the tests run in one that skips and repeats an hour.
+DAYLIGHT_SAVING_ZONE = "America/New_York"
+
+# These make small tables take the paths that large ones do.
 LARGE_DATA_SETTINGS = {
     MIN_SLICE_ROWS_SETTING: "20",
     MAX_BROADCAST_ROWS_SETTING: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.session.timeZone": DAYLIGHT_SAVING_ZONE,
 }
 
 # Tests run very many tiny jobs, for which a JVM that starts quickly beats one that optimises well.
@@ -47,7 +50,7 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM_OPTIONS),
+        "spark.driver.extraJavaOptions": " ".join([f"-Duser.timezone={DAYLIGHT_SAVING_ZONE}", *SHORT_RUN_JVM_OPTIONS]),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -16,7 +16,7 @@ from civitally.sources.json_records import read_json_records, write_json_arrays,
 from tests.frames import assert_rows, frame
 from tests.hard_tables import ODD_TEXTS
 
-TEXTS = [None, *ODD_TEXTS, "\r", '"', '""', "#note", "x" * 100_000]
+TEXTS = [None, *ODD_TEXTS, "\r", '"', '""', "#note", "\x00", "a\x00b", "\ufeff", "\x85\u2028", "x" * 100_000]
 LAYOUT = "id int, text string, at timestamp_ntz, amount decimal(15,2)"
 ROWS = [(n, text, datetime(2025, 3, 9, 2, 30, 0, n), Decimal("9999999999999.99")) for n, text in enumerate(TEXTS)]
 

@@ -27,7 +27,7 @@ def results(request, dataset):
 def test_report(dataset, results, name):
     if dataset.name == "hostile" and name.startswith("database_"):
         # These tables hold days that Derby's calendar lacks. The database tests load all their other rows.
-        assert "calendar can't hold" in str(results[name].exception())
+        assert "that begins 1582-10-10" in str(results[name].exception())
         return
     rows, plan = results[name].result()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

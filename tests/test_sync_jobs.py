@@ -9,10 +9,11 @@ from civitally.plans.sync import hunting_snapshot, licensing_summary, vehicle_fa
 from civitally.plans.sync.arms_mirror import sync_mirror
 from civitally.plans.sync.driving_replica import replica_rows, sync_insert_only
 from civitally.plans.sync.hunting_history import sync_hunting_history
-from civitally.plans.sync.hunting_snapshot import MissingSourceError, sync_hunting_snapshot
+from civitally.plans.sync.hunting_snapshot import sync_hunting_snapshot
 from civitally.plans.sync.licensing_summary import SummaryNotLoadedError, export_licensing_summary
 from civitally.plans.sync.runs import past_runs, quarantine
 from civitally.plans.systems import REPORT_DATE
+from civitally.sources.catalog import MissingSourceError
 from civitally.sources.destination import DestinationError
 from civitally.sources.ledger import ConcurrentRunError
 from civitally.sources.parquet_table import ParquetTable
@@ -166,7 +167,7 @@ def test_the_summary_keeps_other_groups_and_falls_back_without_dates(spark, dest
     assert len(spark.read.csv(report.staged_at, header=True).columns) == 5
     groups = [(None, None, "issued", 1, 0, 1827, REPORT_DATE), (None, None, None, 1, 5, 0, None)]
     assert_rows(destination.read(), groups)
-    with pytest.raises(ValueError, match="licensing_fee"):
+    with pytest.raises(MissingSourceError, match="licensing_fee"):
         licensing_summary.summarize_licenses(licenses.drop("licensing_fee"), REPORT_DATE)
 
 
