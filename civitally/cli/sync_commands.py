@@ -1,7 +1,8 @@
 """The subcommands that fill and look after destinations."""
 
 from dataclasses import asdict
-from datetime import date
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 from civitally.cli.options import Run, add_job, destination_options, parquet_destination_option, source_option
 from civitally.plans.exports.typed_load import driving_screen, load_screened
@@ -41,10 +42,12 @@ def add_to(commands) -> None:
 
     parser = add_job(commands, "hunting-snapshot", hunting_snapshot, *both_ends)
     parser.add_argument("--incremental", action="store_true", help="only applications updated since the last run")
+    parser.add_argument("--source-time-zone", type=ZoneInfo, default=UTC, help="of the source's times; default: UTC")
     parser.add_argument("--dry-run", **_DRY_RUN)
 
     parser = add_job(commands, "vehicle-facts", vehicle, *both_ends)
     parser.add_argument("--as-of", **_AS_OF)
+    parser.add_argument("--force-full", **_FORCE_FULL)
     parser.add_argument("--create", **_CREATE)
 
     parser = add_job(commands, "licensing-summary", summary, *both_ends)
@@ -98,14 +101,17 @@ def hunting_history(run: Run) -> dict:
 
 def hunting_snapshot(run: Run) -> dict:
     """Store one row per hunting application, with its latest post and voucher."""
-    return sync_hunting_snapshot(run.source, run.destination, run.options.incremental, run.options.dry_run).as_dict()
+    options = run.options
+    now = datetime.now(options.source_time_zone).replace(tzinfo=None)
+    return sync_hunting_snapshot(run.source, run.destination, options.incremental, options.dry_run, now=now).as_dict()
 
 
 def vehicle(run: Run) -> dict:
-    """Append the fact rows of new vehicle applications."""
-    if run.options.create:
+    """Append the fact rows of new vehicle applications, or rebuild them all."""
+    options = run.options
+    if options.create:
         run.destination.create(vehicle_facts.LAYOUT)
-    return vehicle_facts.sync_vehicle_facts(run.source, run.destination, run.options.as_of).as_dict()
+    return vehicle_facts.sync_vehicle_facts(run.source, run.destination, options.as_of, options.force_full).as_dict()
 
 
 def summary(run: Run) -> dict:

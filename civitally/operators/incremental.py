@@ -25,6 +25,9 @@ class Marks:
     max_day: date | None
 
 
+NO_MARKS = Marks(0, None, None, None)
+
+
 def numeric_id(key: str) -> Column:
     """Some tables store ids as text, where '9' would sort after '10'."""
     return F.col(key).cast("long")

@@ -26,19 +26,23 @@ def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
     return not df.select().offset(limit).take(1) if rows is None else rows <= limit
 
 
+def join_dimension(df: DataFrame, dimension: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+    """Left join to a table of one narrow row per key, whose number of ``rows`` may already be known.
+
+    A few keys hold most rows, so a table too long to broadcast is joined with those keys spread.
+    """
+    if fits_broadcast(dimension, rows):
+        return df.join(F.broadcast(dimension), key, "left")
+    return join_parents(df, dimension, key)
+
+
 def join_lookup(df: DataFrame, code_list: DataFrame, code: str, title: str, known_code: str | None = None) -> DataFrame:
     """Add the ``title`` of each row's ``code`` from a list of (id, title); null if the code is unknown.
 
-    ``known_code`` names a column to receive the code only where the list has it. A few codes hold most rows, so
-    a list too long to broadcast is joined with those codes spread.
+    ``known_code`` names a column to receive the code only where the list has it.
     """
-    coded = df.withColumn("_code", F.col(code))
     titles = code_list.select("id", "id", "title").toDF("_code", known_code or "_known", title)
-    if fits_broadcast(titles):
-        joined = coded.join(F.broadcast(titles), "_code", "left")
-    else:
-        joined = join_parents(coded, titles, "_code")
-    return joined.drop("_code", "_known")
+    return join_dimension(df.withColumn("_code", F.col(code)), titles, "_code").drop("_code", "_known")
 
 
 def narrowed_to(children: DataFrame, parents: DataFrame, key: str, rows: int | None = None) -> DataFrame:

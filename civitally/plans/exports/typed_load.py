@@ -31,7 +31,7 @@ def driving_screen() -> Screen:
 
 def load_screened(rows: DataFrame, screen: Screen, destination: Destination, quarantine: Destination) -> RunReport:
     """Replace the destination with the rows that pass, cleaned and typed, and the quarantine with the rest, raw."""
-    rows_before = destination.read().count() if destination.exists() else 0
+    rows_before = destination.count()
     failed = quarantine.replace(screen.rejected(rows))
     loaded = destination.replace(clean_nulls(screen.accepted(rows)))
     report = RunReport(Mode.FULL, rows_before, loaded, extracted=rows.count(), loaded=loaded, failed=failed)

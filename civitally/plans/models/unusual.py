@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import ColumnOrName, as_column, first_label, named, row_count
 from civitally.functions.money import is_paid
+from civitally.operators.joins import join_dimension
 from civitally.operators.shaping import union_all
 from civitally.operators.skew import join_parents
 from civitally.plans.systems import VEHICLE, of_system
 from civitally.plans.workflow.status_log import steps_with_successor
 from civitally.sources.catalog import ParquetTables, Tables
-from civitally.workspace import Materialized, materialize
+from civitally.workspace import materialize
 
 ASPECTS = ("fee", "path", "timing")
 
@@ -23,6 +24,10 @@ NOTABLE_SCORE = 4.0
 
 # Fixed tariffs have no spread at all. Values are compared as logarithms, so this floor makes a tenth one deviation.
 MIN_SPREAD = 0.1
+
+# An estimated quartile's rank is off by at most one in this many.
+QUARTILE_ACCURACY = 1000
+
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 _KEY = "application_id"
 _MOVE = ["status_id", "next_status_id"]
@@ -35,9 +40,9 @@ def score_applications(tables: Tables) -> DataFrame:
     Path: the rarest move between statuses, and the number of steps. Timing: each wait, among those for that move.
     """
     applications = tables["vehicle_applications"].select(F.col("id").alias(_KEY), "service_id", "service_type_id")
-    moves = materialize(_moves_made(of_system(tables["application_histories"], VEHICLE)))
-    measurements = union_all([*_fee_measurements(applications, tables["vouchers"]), *_step_measurements(moves.frame)])
-    departures = _deviations(materialize(measurements)).unionByName(_rare_moves(moves))
+    moves = materialize(_moves_made(of_system(tables["application_histories"], VEHICLE))).frame
+    measurements = union_all([*_fee_measurements(applications, tables["vouchers"]), *_step_measurements(moves)])
+    departures = _deviations(materialize(measurements).frame).unionByName(_rare_moves(moves))
 
     worst = {f"{aspect}_score": F.max(F.when(F.col("aspect") == aspect, F.col("score"))) for aspect in ASPECTS}
     scored = applications.select(_KEY).join(departures.groupBy(_KEY).agg(*named(worst)), _KEY, "left").fillna(0.0)
@@ -79,23 +84,25 @@ def _step_measurements(moves: DataFrame) -> list[DataFrame]:
     return [_measured(waits, "timing", "wait", _MOVE, "hours"), _measured(lengths, "path", "length", [], "steps")]
 
 
-def _deviations(measurements: Materialized) -> DataFrame:
-    norms = measurements.frame.groupBy("peers").agg(F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"))
+def _deviations(measurements: DataFrame) -> DataFrame:
+    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+    norms = materialize(measurements.groupBy("peers").agg(quartiles.alias("quartiles")))
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(MIN_SPREAD))
     deviation = (F.col("value") - median) / spread
     # A short path only means that the application is still young.
     score = F.when(F.col("aspect") == "path", F.greatest(deviation, F.lit(0.0))).otherwise(F.abs(deviation))
-    compared = join_parents(measurements.frame, norms, "peers", "inner", measurements.rows)
+    compared = join_dimension(measurements, norms.frame, "peers", norms.rows)
     return compared.select(_KEY, "aspect", score.alias("score"))
 
 
-def _rare_moves(moves: Materialized) -> DataFrame:
-    made = moves.frame.where("has_next").select(_KEY, F.struct(*_MOVE).alias("move"))
+def _rare_moves(moves: DataFrame) -> DataFrame:
+    made = moves.where("has_next").select(_KEY, F.struct(*_MOVE).alias("move"))
     counts = made.groupBy("move").count().withColumn("origin", F.struct("move.status_id"))
     departures = counts.groupBy("origin").agg(F.sum("count").alias("departures"))
-    rarity = counts.join(departures, "origin").select("move", _as_deviations(F.col("count") / F.col("departures")))
-    return join_parents(made, rarity, "move", "inner", moves.rows).select(_KEY, F.lit("path").alias("aspect"), "score")
+    share = F.col("count") / F.col("departures")
+    rarity = materialize(counts.join(departures, "origin").select("move", _as_deviations(share)))
+    return join_dimension(made, rarity.frame, "move", rarity.rows).select(_KEY, F.lit("path").alias("aspect"), "score")
 
 
 def _as_deviations(share: Column) -> Column:

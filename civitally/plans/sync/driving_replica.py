@@ -39,7 +39,7 @@ def sync_insert_only(
     """
     destination.require_columns([*source.columns, LINEAGE_COLUMN])
     with nullcontext() if dry_run else destination.exclusive():
-        stored = high_water_marks(destination.read(), key)
+        stored = destination.marks(key)
         offered = high_water_marks(delta_by_id(source, key, None if force_full else stored.max_id), key)
         loaded = 0
         if offered.max_id is not None and not dry_run:
@@ -51,7 +51,7 @@ def sync_insert_only(
         report = RunReport(
             mode=Mode.of_flags(force_full, dry_run),
             rows_before=stored.row_count,
-            rows_after=destination.read().count() if loaded else stored.row_count,
+            rows_after=destination.count() if loaded else stored.row_count,
             extracted=offered.row_count,
             loaded=loaded,
             mark_id=stored.max_id,

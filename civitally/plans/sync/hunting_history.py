@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from civitally.functions.dates import age_years, to_day
 from civitally.functions.identity import decode_gender
 from civitally.operators.dedup import keep_last, repeated_keys
-from civitally.operators.incremental import Marks, delta_by_day_or_id, high_water_marks
-from civitally.operators.joins import join_latest, join_lookup
+from civitally.operators.incremental import Marks, delta_by_day_or_id, delta_by_id
+from civitally.operators.joins import join_latest, join_lookup, narrowed_to
 from civitally.operators.shaping import clean_nulls, conform
 from civitally.plans.sync.key_repair import repair_repeated_keys
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
@@ -18,7 +18,8 @@ from civitally.sources.catalog import ParquetTables, Tables
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
 
-KEY = ["application_id", "status_id", "status_update_date"]
+ID = "application_id"
+KEY = [ID, "status_id", "status_update_date"]
 
 # The reporting table's columns. The district, citizen, profession and qualification ones are placeholders.
 LAYOUT = """
@@ -32,16 +33,14 @@ LAYOUT = """
 
 def paid_applications(applications: DataFrame, vouchers: DataFrame) -> DataFrame:
     """Those applications (by ``application_id``) that have a paid voucher, each with its highest-id one."""
-    payments = paid_vouchers(vouchers, HUNTING).select(
-        "application_id", "id", "total_amount", "payment_date", "voucher_payment_status"
-    )
-    return join_latest(applications, payments, "application_id", "id", "inner")
+    paid = paid_vouchers(vouchers, HUNTING).select(ID, "id", "total_amount", "payment_date", "voucher_payment_status")
+    return join_latest(applications, paid, ID, "id", "inner")
 
 
 def daily_statuses(histories: DataFrame, lookups: DataFrame) -> DataFrame:
     """The last post for each application, known status and day. Unknown statuses share the null status."""
     posts = of_system(histories, HUNTING).select(
-        "application_id",
+        ID,
         F.col("id").alias("history_id"),
         F.col("status_id").alias("status_code"),
         to_day("created_at").alias("status_created_date"),
@@ -57,15 +56,16 @@ def paid_history(tables: Tables, as_of: date, marks: Marks | None = None, reread
     Vouchers and posts are each reduced to the rows that would win before they meet. Their product is never built,
     and the calendar bounds how many rows the busiest application brings to the join.
     """
-    histories = delta_by_day_or_id(
-        tables["application_histories"], "application_id", "updated_at", marks, reread_mark_day
-    )
-    applications = tables["hunting_applications"].withColumnRenamed("id", "application_id")
-    joined = paid_applications(applications, tables["vouchers"]).join(
-        daily_statuses(histories, tables["lookups"]), "application_id", "left"
-    )
+    posts = of_system(tables["application_histories"], HUNTING)
+    posts = delta_by_day_or_id(posts, ID, "updated_at", marks, reread_mark_day)
+    applications, vouchers = tables["hunting_applications"].withColumnRenamed("id", ID), tables["vouchers"]
+    if marks is not None and marks.max_day is not None:
+        concerned = posts.select(ID).union(delta_by_id(applications, ID, marks.max_id).select(ID))
+        count = concerned.count()
+        applications, vouchers = (narrowed_to(rows, concerned, ID, count) for rows in (applications, vouchers))
+    joined = paid_applications(applications, vouchers).join(daily_statuses(posts, tables["lookups"]), ID, "left")
     # Older applications with no recent post now look as if they had no history; the marks drop them again.
-    recent = delta_by_day_or_id(joined, "application_id", "status_update_date", marks, reread_mark_day)
+    recent = delta_by_day_or_id(joined, ID, "status_update_date", marks, reread_mark_day)
     derived = {
         "age": age_years("applicant_dob", F.lit(as_of)),
         "gender": decode_gender("applicant_gender_id"),
@@ -89,16 +89,15 @@ def sync_hunting_history(
     Ages are taken at ``as_of``. Use ``reread_mark_day`` if runs happen during working hours: without it, posts
     made later on the day of the last run are missed. A destination that holds a key twice is repaired first.
     """
-    stored = destination.read_or_empty(LAYOUT)
-    marks = high_water_marks(stored, "application_id", "status_update_date")
+    marks = destination.marks(ID, "status_update_date")
     delta = paid_history(tables, as_of, None if force_full else marks, reread_mark_day)
     if dry_run:
         extracted, loaded, rows_after = delta.count(), 0, marks.row_count
     else:
-        if marks.row_count and not repeated_keys(stored, KEY).isEmpty():
+        if marks.row_count and not repeated_keys(destination.read(), KEY).isEmpty():
             repair_repeated_keys(destination, KEY)
-        extracted = loaded = destination.upsert(delta.repartitionByRange("application_id"), KEY).total
-        rows_after = destination.read().count()
+        extracted = loaded = destination.upsert(delta.repartitionByRange(*KEY), KEY).total
+        rows_after = destination.count()
     mode = Mode.of_flags(force_full, dry_run)
     report = RunReport(mode, marks.row_count, rows_after, extracted, loaded, mark_id=marks.max_id)
     return finish_run(destination, report)

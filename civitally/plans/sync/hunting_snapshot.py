@@ -130,7 +130,7 @@ def sync_hunting_snapshot(
     in UTC. Rows that the destination's columns refuse go to its ``quarantine``, and the rest are loaded.
     """
     started = now or datetime.now(UTC).replace(tzinfo=None)
-    rows_before = destination.read().count() if destination.exists() else 0
+    rows_before = destination.count()
     mark = (since or _stored_mark(destination, rows_before)) if incremental else None
     rows = snapshot_rows(tables, mark)
     if dry_run:
@@ -146,7 +146,7 @@ def sync_hunting_snapshot(
     report = RunReport(
         mode=Mode.INCREMENTAL if incremental else Mode.FULL,
         rows_before=rows_before,
-        rows_after=destination.read().count(),
+        rows_after=destination.count(),
         extracted=extract.rows,
         loaded=loaded,
         failed=failed,

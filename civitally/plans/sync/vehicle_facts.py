@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from civitally.functions.columns import struct_of
 from civitally.functions.dates import age_years, days_between, to_day
 from civitally.functions.identity import decode_gender, resolve_party
-from civitally.operators.incremental import delta_by_id, high_water_marks
-from civitally.operators.joins import join_lookup
+from civitally.operators.incremental import delta_by_id
+from civitally.operators.joins import join_lookup, narrowed_to
 from civitally.operators.shaping import as_struct, conform
 from civitally.operators.skew import Side, has_hot_key, join_spread
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
@@ -62,11 +62,14 @@ def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> D
         "to_department_title",
     )
     applications = new(tables["vehicle_applications"].withColumnRenamed("id", KEY))
+    owners = current_owners(tables["owners"])
+    if after_id is not None:
+        owners = narrowed_to(owners, applications, "vehicle_id")
 
     described = Side(
-        _described_applications(applications, tables["owners"], tables["lookups"], as_of),
+        _described_applications(applications, owners, tables["lookups"], as_of),
         # Sampling a join is dear, and only a vehicle with a crowd of current owners can make it worthwhile.
-        may_be_hot=has_hot_key(current_owners(tables["owners"]), "vehicle_id"),
+        may_be_hot=has_hot_key(owners, "vehicle_id"),
     )
     # The four inputs are shuffled once each, before they multiply. The multiplied rows go straight to the writer.
     facts = join_spread(KEY, described, Side(payments), Side(notes), Side(steps, "left"))
@@ -79,7 +82,7 @@ def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> D
 
 
 def _described_applications(applications: DataFrame, owners: DataFrame, lookups: DataFrame, as_of: date) -> DataFrame:
-    """Each application once per current owner, with the person it is for and its service and district titles."""
+    """Each application once per owner, with the person it is for and its service and district titles."""
     applications = applications.select(
         KEY,
         "user_id",
@@ -90,7 +93,7 @@ def _described_applications(applications: DataFrame, owners: DataFrame, lookups:
         to_day("created_at").alias("application_start_date"),
         struct_of(IDENTITY).alias("applicant"),
     )
-    keepers = current_owners(owners).select("vehicle_id", "id", struct_of(IDENTITY).alias("owner"))
+    keepers = owners.select("vehicle_id", "id", struct_of(IDENTITY).alias("owner"))
     described = (
         join_spread("vehicle_id", Side(applications), Side(keepers, "left"))
         .withColumn("party", resolve_party("applicant", "owner"))
@@ -102,19 +105,23 @@ def _described_applications(applications: DataFrame, owners: DataFrame, lookups:
     return join_lookup(titled, code_list(lookups, "districts"), "district_code", "district_title", "district_id")
 
 
-def sync_vehicle_facts(tables: Tables, destination: Destination, as_of: date) -> RunReport:
+def sync_vehicle_facts(tables: Tables, destination: Destination, as_of: date, force_full: bool = False) -> RunReport:
     """Append the facts of the applications above the destination's greatest id, all in one commit.
 
-    Later payments and history of lower ids never load; ``audits.vehicle_sync`` lists the payments.
+    Later payments and history of lower ids load only with ``force_full``, which rebuilds the table.
+    ``audits.vehicle_sync`` lists the payments that are waiting for that.
     """
     destination.require_columns(as_struct(LAYOUT).fieldNames())
     with destination.exclusive():
-        marks = high_water_marks(destination.read(), KEY)
-        loaded = destination.append(vehicle_facts(tables, as_of, marks.max_id))
+        marks = destination.marks(KEY)
+        if force_full:
+            loaded = destination.replace(vehicle_facts(tables, as_of))
+        else:
+            loaded = destination.append(vehicle_facts(tables, as_of, marks.max_id))
         report = RunReport(
-            mode=Mode.FULL if marks.max_id is None else Mode.INCREMENTAL,
+            mode=Mode.FULL if force_full or marks.max_id is None else Mode.INCREMENTAL,
             rows_before=marks.row_count,
-            rows_after=destination.read().count() if loaded else marks.row_count,
+            rows_after=destination.count(),
             extracted=loaded,
             loaded=loaded,
             mark_id=marks.max_id,

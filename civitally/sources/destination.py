@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
+from civitally.operators.incremental import NO_MARKS, Marks, high_water_marks
 from civitally.operators.merge import rows_missing_from
 from civitally.operators.shaping import Layout, no_rows
 from civitally.sources.files import Folder
@@ -71,6 +72,14 @@ class Destination(ABC):
     @abstractmethod
     def refresh_statistics(self) -> None: ...
 
+    def count(self) -> int:
+        """The number of stored rows; 0 if the table is absent."""
+        return self.read().count() if self.exists() else 0
+
+    def marks(self, key: str, changed_at: str | None = None) -> Marks:
+        """How far the stored rows reach. An absent table reaches as far as an empty one."""
+        return high_water_marks(self.read(), key, changed_at) if self.exists() else NO_MARKS
+
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> int:
         """Append those of ``rows`` (one per key) whose key isn't stored yet, and count them.
 

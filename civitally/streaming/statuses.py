@@ -61,7 +61,12 @@ def stream_latest_status(inbox: Inbox, destination: ParquetTable, checkpoint: st
         journal.append(Batch(arrived, "history_id").unseen_in(journal.read()))
         version = journal.version()
         uncounted = journal.appended_between(destination.note().get("journal_version", 0), version)
-        destination.merge(_latest_post(uncounted, row_count()), APPLICATION, add_to, note={"journal_version": version})
+        note = {"journal_version": version}
+        if uncounted is None:
+            # The journal was compacted, so its new posts can't be told from the others.
+            destination.replace(_latest_post(journal.read(), row_count()), note)
+        else:
+            destination.merge(_latest_post(uncounted, row_count()), APPLICATION, add_to, note)
 
     catch_up(posts, checkpoint, count)
 

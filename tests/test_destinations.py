@@ -2,11 +2,13 @@
 
 import os
 import time
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from civitally.operators.incremental import NO_MARKS, Marks
 from civitally.operators.shaping import as_struct
 from civitally.sources.database import private_database
 from civitally.sources.database_table import DatabaseTable
@@ -45,6 +47,14 @@ def test_append_creates_and_replace_may_read_the_table_itself(spark, destination
     assert_rows(destination.read(), [])
 
 
+def test_marks_compare_text_ids_as_numbers(spark, destination):
+    assert (destination.count(), destination.marks("id")) == (0, NO_MARKS)
+    rows = [("9", datetime(2025, 3, 9, 23, 30)), ("10", None)]
+    destination.append(frame(spark, "id string, changed timestamp_ntz", *rows))
+    assert destination.marks("id", "changed") == Marks(2, 9, 10, date(2025, 3, 9))
+    assert (destination.count(), destination.marks("id").max_day) == (2, None)
+
+
 def test_upsert_matches_null_keys_and_writes_nulls(spark, destination):
     destination.append(frame(spark, LAYOUT, *START, (None, "nobody", 0)))
     delta = [(2, None, 21), (3, "", 30), (None, " ", None)]

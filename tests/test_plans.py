@@ -18,8 +18,10 @@ def pushed_filters(df) -> list[str]:
 
 
 def test_the_id_mark_reaches_all_four_vehicle_tables(spark, small_dir):
-    facts = vehicle_facts(ParquetTables(spark, small_dir), REPORT_DATE, after_id=123)
-    assert sum("id,123)" in pushed for pushed in pushed_filters(facts)) == 4
+    plan = plan_of(vehicle_facts(ParquetTables(spark, small_dir), REPORT_DATE, after_id=123))
+    scans = re.findall(r"(\w+)\.parquet\]\nPushedFilters: (.*)", plan)
+    assert len({table for table, pushed in scans if "id,123)" in pushed}) == 4
+    assert {table for table, pushed in scans if "id,123)" not in pushed} == {"owners", "lookups"}
 
 
 def test_dashboard_filters_reach_the_files(spark, small_dir):

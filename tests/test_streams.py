@@ -91,6 +91,11 @@ def test_a_post_delivered_twice_counts_once(spark, inbox, destination, run_and_r
         run_and_replay(statuses.stream_latest_status, inbox)
     assert_rows(destination.read().select("application_id", "history_id", "status_id", "history_rows"), [(1, 9, 4, 2)])
 
+    ParquetTable(spark, destination.folder.path_of("journal")).compact(["history_id"])
+    deliver(inbox, posts(spark, post(3, 1, 3, january(8))))
+    run_and_replay(statuses.stream_latest_status, inbox)
+    assert_rows(destination.read().select("history_id", "history_rows"), [(9, 3)])
+
 
 def test_a_late_post_corrects_its_own_day(spark, inbox, destination, run_and_replay):
     for delivery in ([post(1, 1, None, january(1)), post(2, 1, 2, january(30))], [post(3, 2, None, january(1, 7))]):

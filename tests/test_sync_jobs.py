@@ -150,6 +150,8 @@ def test_vehicle_facts_append_whole_applications_above_the_mark(spark, destinati
     runs = [source(2), source(1, 2, 3), source(1, 2, 3)]
     assert [vehicle_facts.sync_vehicle_facts(seen, destination, REPORT_DATE).loaded for seen in runs] == [1, 2, 0]
     assert_rows(destination.read().select("application_id"), zip([2, 3, 3]))
+    vehicle_facts.sync_vehicle_facts(source(1, 2, 3), destination, REPORT_DATE, force_full=True)
+    assert_rows(destination.read().select("application_id"), zip([1, 2, 3, 3]))
 
 
 def test_the_licence_table_is_the_first_that_matches_by_name():
