@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 import civitally
 from civitally.cli import report_commands, stream_commands, sync_commands
@@ -35,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        outcome = options.job(Run(options))
+        with ExitStack() as on_exit:
+            outcome = options.job(Run(options, on_exit))
     except UsageError as error:
         parser.error(str(error))
     except REFUSALS as error:

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,6 +16,7 @@ from civitally.sources.database import Database
 from civitally.sources.database_table import DatabaseTable
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
+from civitally.workspace import temporary_workspace
 
 _JDBC = "jdbc:"
 
@@ -28,10 +30,13 @@ class Run:
     """One invocation. Spark starts, and a source or destination is opened, only when the job asks for it."""
 
     options: argparse.Namespace
+    on_exit: ExitStack
 
     @cached_property
     def spark(self) -> SparkSession:
-        return build_session()
+        spark = build_session()
+        self.on_exit.enter_context(temporary_workspace(spark))
+        return spark
 
     @cached_property
     def source(self) -> Tables:

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,9 @@ from civitally.plans.impact.filters import ALL, Filters
 from civitally.plans.impact.measures import ImpactRates
 from civitally.plans.impact.refresh import refresh_impact
 from civitally.plans.listing import folder_reports
+from civitally.plans.models.license_wait import predict_waits
+from civitally.plans.models.rejection import predict_rejections
+from civitally.plans.models.training import HOLDOUT_FROM
 from civitally.sources.bulk_text import write_bulk_text
 from civitally.sources.csv_staging import write_csv
 from civitally.sources.json_records import write_json_arrays, write_json_lines
@@ -31,6 +35,8 @@ WRITERS = {
     "csv": write_csv,
     "bulk-text": write_bulk_text,
 }
+# Each model's job, and the table that it learns from.
+MODELS = {"rejections": (predict_rejections, "arms_applications"), "waits": (predict_waits, "driving_licenses")}
 FILTER_NAMES = [field.name for field in fields(Filters)]
 RATE_NAMES = [field.name for field in fields(ImpactRates)]
 
@@ -62,6 +68,10 @@ def add_to(commands) -> None:
     parser.add_argument("--table", required=True)
     parser.add_argument("--format", required=True, choices=WRITERS)
 
+    parser = add_job(commands, "predict", predict, source_option, output_option)
+    parser.add_argument("outcome", choices=MODELS)
+    parser.add_argument("--holdout-from", type=date.fromisoformat, default=HOLDOUT_FROM, help="default: %(default)s")
+
     parser = add_job(commands, "report", report)
     parser.add_argument("name", choices=folder_reports(), metavar="NAME", help="one of those that 'reports' lists")
     parser.add_argument("--source", required=True, help="a folder of <table>.parquet")
@@ -122,6 +132,14 @@ def export(run: Run) -> None:
     WRITERS[run.options.format](run.source[run.options.table], run.options.output)
 
 
+def predict(run: Run) -> dict:
+    """Learn arms rejections or driving waits from earlier applications into model/, and score later ones in rows/."""
+    options, (job, table) = run.options, MODELS[run.options.outcome]
+    predictions = job(run.source[table], f"{options.output}/model", options.holdout_from)
+    _write_parquet(predictions.rows, f"{options.output}/rows")
+    return predictions.quality
+
+
 def report(run: Run) -> None:
     """Run one of the ready-made reports, audits or models on a folder of tables."""
     rows = folder_reports()[run.options.name](run.spark, run.options.source)

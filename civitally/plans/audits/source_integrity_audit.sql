@@ -18,7 +18,8 @@ WITH a AS (
            EXISTS (FROM vouchers v WHERE a.source_db = v.source_db AND a.application_id = v.application_id)
     FROM a
     UNION ALL
-    SELECT source_db, 'history_unknown_status', EXISTS (FROM lookups s WHERE list_name = 'statuses' AND s.id = status_id)
+    SELECT source_db, 'history_unknown_status',
+           EXISTS (FROM lookups s WHERE list_name = 'statuses' AND s.id = status_id)
     FROM application_histories
     UNION ALL
     SELECT source_db, 'paid_without_date',

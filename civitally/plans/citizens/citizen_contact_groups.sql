@@ -1,5 +1,6 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT regexp_replace(cnic, '[^0-9]', '', 'g') AS citizen, regexp_replace(contact, '[^0-9]', '', 'g') AS phone
+    SELECT DISTINCT regexp_replace(cnic, '[^0-9]', '', 'g') AS citizen,
+           regexp_replace(contact, '[^0-9]', '', 'g') AS phone
     FROM (
         SELECT cnic, contact FROM vehicle_applications
         UNION ALL SELECT cnic, contact FROM owners

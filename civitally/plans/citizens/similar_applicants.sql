@@ -1,6 +1,9 @@
 WITH records AS (
     SELECT DISTINCT regexp_replace(cnic, '[^0-9]', '', 'g') AS citizen, dob, lower(trim(applicant_name, ' ')) AS name
-    FROM (SELECT cnic, dob, applicant_name FROM vehicle_applications UNION ALL SELECT cnic, dob, applicant_name FROM owners)
+    FROM (
+        SELECT cnic, dob, applicant_name FROM vehicle_applications
+        UNION ALL SELECT cnic, dob, applicant_name FROM owners
+    )
     WHERE length(citizen) = 13 AND citizen <> '0000000000000' AND name <> ''
 )
 SELECT a.citizen AS citizen_a, b.citizen AS citizen_b, min((a.name <> b.name)::INT) AS name_distance

@@ -4,7 +4,8 @@ WITH districts AS (
     FROM arms_applications
     GROUP BY 1
 ), months AS (
-    SELECT strftime(month, '%Y-%m') AS ym, year(month) AS year, count(*) OVER (PARTITION BY year(month)) AS months_in_year
+    SELECT strftime(month, '%Y-%m') AS ym, year(month) AS year,
+           count(*) OVER (PARTITION BY year(month)) AS months_in_year
     FROM generate_series(DATE '2023-10-01', DATE '2026-08-01', INTERVAL 1 MONTH) calendar(month)
 ), years AS (
     SELECT year(application_created_at) AS year, count(*) AS year_apps FROM arms_applications GROUP BY ALL

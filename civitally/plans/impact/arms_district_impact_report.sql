@@ -1,6 +1,6 @@
 WITH totals AS (
     SELECT coalesce(district_id_applied_from_title, 'Unknown') AS district, count(*) AS apps,
-           sum(CASE WHEN is_payment_done = 1 AND isfinite(total_amount) THEN total_amount::DOUBLE::DECIMAL(25,2) ELSE 0 END)
+           sum(if(is_payment_done = 1 AND isfinite(total_amount), total_amount::DOUBLE, 0)::DECIMAL(25,2))
                ::DECIMAL(25,2) AS revenue,
            count(*) FILTER (applicant_gender_id = 1) AS male_apps,
            count(*) FILTER (applicant_gender_id = 2) AS female_apps

@@ -1,6 +1,6 @@
 WITH profile AS (
     SELECT coalesce(district_id_applied_from_title, 'Unknown') AS district, count(*) AS arms_apps,
-           sum(CASE WHEN is_payment_done = 1 AND isfinite(total_amount) THEN total_amount::DOUBLE::DECIMAL(25,2) ELSE 0 END)
+           sum(if(is_payment_done = 1 AND isfinite(total_amount), total_amount::DOUBLE, 0)::DECIMAL(25,2))
                ::DOUBLE AS arms_revenue
     FROM arms_applications
     GROUP BY ALL

@@ -16,7 +16,8 @@ WITH records AS (
     UNION ALL
     SELECT tab, 'district', coalesce(district, 'Unknown'), sum(apps), sum(rev) FROM records GROUP BY ALL
 ), top_bars AS (
-    SELECT tab, section, row_number() OVER (PARTITION BY tab, section ORDER BY apps DESC, label) AS place, label, apps, rev
+    SELECT tab, section, row_number() OVER (PARTITION BY tab, section ORDER BY apps DESC, label) AS place,
+           label, apps, rev
     FROM candidates
     QUALIFY place <= if(section = 'service', 8, 6)
 )

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT strftime(application_created_at, '%Y-%m') AS ym, coalesce(district_id_applied_from_title, 'Unknown') AS district,
+    SELECT strftime(application_created_at, '%Y-%m') AS ym,
+           coalesce(district_id_applied_from_title, 'Unknown') AS district,
            application_type_title AS service, if(is_payment_done = 1, 'Paid', 'Pending') AS payment, side,
            CASE WHEN is_payment_done = 1 AND isfinite(total_amount) THEN total_amount::DOUBLE::DECIMAL(25,2) ELSE 0 END
                AS amount

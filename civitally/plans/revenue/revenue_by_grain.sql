@@ -9,6 +9,7 @@ WITH paid AS (
     GROUP BY ALL
 )
 SELECT service_id, count(*) AS paid_vouchers, coalesce(sum(total_amount), 0)::DECIMAL(25,2) AS true_revenue,
-       sum(appearances)::BIGINT AS fact_rows, coalesce(sum(total_amount * appearances), 0)::DECIMAL(38,2) AS fact_revenue
+       sum(appearances)::BIGINT AS fact_rows,
+       coalesce(sum(total_amount * appearances), 0)::DECIMAL(38,2) AS fact_revenue
 FROM paid
 GROUP BY service_id

@@ -1,6 +1,7 @@
 WITH steps AS (
     SELECT *, row_number() OVER (PARTITION BY source_db, application_id ORDER BY created_at, id) AS step_no,
-           step_no - row_number() OVER (PARTITION BY source_db, application_id, status_id ORDER BY created_at, id) AS stay
+           step_no - row_number() OVER (PARTITION BY source_db, application_id, status_id ORDER BY created_at, id)
+               AS stay
     FROM application_histories WHERE application_id IS NOT NULL AND created_at IS NOT NULL
 ), stays AS (
     SELECT source_db, application_id, status_id, min(step_no) AS first_step, min(created_at) AS valid_from,

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,11 +13,27 @@ from civitally.session import is_local
 from civitally.sources.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.civitally.runFolder"
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused folder under the one that ``spark.checkpoint.dir`` names."""
-    return Folder(spark, _shared_root(spark)).fresh(label)
+    return Folder(spark, spark.conf.get(_RUN_FOLDER_SETTING, "") or _shared_root(spark)).fresh(label)
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's intermediate results in one new folder, and remove that at its end.
+
+    Frames that jobs return may read from it, so write out what you want to keep inside the block.
+    """
+    outer, folder = spark.conf.get(_RUN_FOLDER_SETTING, ""), new_folder(spark, "run")
+    spark.conf.set(_RUN_FOLDER_SETTING, folder.path)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RUN_FOLDER_SETTING, outer)
+        folder.remove()
 
 
 def _shared_root(spark: SparkSession) -> str:

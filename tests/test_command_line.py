@@ -56,6 +56,7 @@ def test_a_summary_goes_into_a_database_and_out_again(spark, civitally, tmp_path
         "report unpaid_voucher_ageing --format csv",
         "district-profile --hours 8 --rank-by revenue",
         "allocate --systems hunting --year-weight 2024 1 --paid-share 0.5",
+        "predict waits --holdout-from 2025-06-01",
         "extract --table vouchers --width 100",
     ],
 )

@@ -16,7 +16,7 @@ from civitally.sources.destination import DestinationError, MergeCounts
 from civitally.sources.files import Folder
 from civitally.sources.ledger import ConcurrentRunError, Ledger, lease
 from civitally.sources.parquet_table import ParquetTable
-from civitally.workspace import SHARED_FOLDER_SETTING, materialize
+from civitally.workspace import SHARED_FOLDER_SETTING, materialize, temporary_workspace
 from tests.frames import FAILURE, assert_rows, failing, frame
 
 LAYOUT = "id bigint, name string, fee int"
@@ -186,3 +186,11 @@ def test_intermediate_results_live_in_the_shared_folder(spark):
         assert step.folder.path.startswith(shared)
         assert (step.rows, step.measures) == (5, {"greatest": 4})
     assert not Path(step.folder.path.removeprefix("file:")).exists()
+
+
+def test_a_temporary_workspace_removes_only_what_was_made_inside_it(spark):
+    before = materialize(spark.range(1))
+    with temporary_workspace(spark):
+        inside = materialize(spark.range(1))
+    after = materialize(spark.range(1))
+    assert [bool(step.folder.names()) for step in (before, inside, after)] == [True, False, True]
