@@ -12,7 +12,7 @@ from civitally.operators.incremental import table_profile
 from civitally.operators.shaping import union_systems
 from civitally.plans.systems import HUNTING, VEHICLE, of_system
 from civitally.sources.catalog import Tables, read_table
-from civitally.sources.metastore import analyze_table, stored_statistics
+from civitally.sources.metastore import store_table, stored_statistics
 from civitally.workspace import new_folder
 
 SYNCED_TABLES = """
@@ -60,9 +60,7 @@ def source_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics that the catalog holds after the driving extracts were stored there and analysed."""
     table = f"driving_licenses_{uuid.uuid4().hex}"
-    licenses = read_table(spark, data_dir, "driving_licenses")
-    licenses.write.saveAsTable(table, format="parquet", path=new_folder(spark, "driving_licenses").path)
-    analyze_table(spark, table)
+    store_table(read_table(spark, data_dir, "driving_licenses"), table, new_folder(spark, "driving_licenses").path)
     return stored_statistics(spark, table)
 
 

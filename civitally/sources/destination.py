@@ -34,6 +34,7 @@ class MergeCounts:
 class Destination(ABC):
     """A table whose every write is all or nothing. Writing to an absent table creates it.
 
+    An append or upsert counts its rows as it stages them, and leaves the table untouched if there are none.
     ``folder``, on storage that outlives the job, holds the table's run log and leases.
     """
 

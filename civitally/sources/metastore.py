@@ -1,5 +1,6 @@
 """Statistics of tables in Spark's catalog, where the optimizer finds them when it plans later queries."""
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from civitally.functions.columns import quoted, quoted_text
 from civitally.operators.shaping import literal_rows
 
+log = logging.getLogger(__name__)
+
 _STATISTICS_LAYOUT = "column_name string, row_count bigint, null_count bigint, distinct_count bigint"
 
 
@@ -15,6 +18,13 @@ def analyze_table(spark: SparkSession, table: str) -> None:
     spark.sql("ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS FOR ALL COLUMNS", {"table": table})
 
 
+def store_table(df: DataFrame, table: str, path: str) -> None:
+    """Write a new catalog table whose Parquet files lie at ``path``, and analyse it."""
+    df.write.saveAsTable(table, format="parquet", path=path)
+    analyze_table(df.sparkSession, table)
+    log.info("stored and analysed the table %s at %s", table, path)
+
+
 def stored_statistics(spark: SparkSession, table: str) -> DataFrame:
     """What the catalog holds for each column: row_count, null_count and an estimated distinct_count."""
     describe = f"DESCRIBE EXTENDED IDENTIFIER({quoted_text(table)})"

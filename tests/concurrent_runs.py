@@ -21,6 +21,6 @@ def run_selected(
 
     items = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {case["name"]: pool.submit(run, case["name"]) for case in cases if case["dataset"] == dataset.name}
         pool.shutdown(cancel_futures=True)

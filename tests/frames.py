@@ -1,7 +1,5 @@
 """Building small frames, and looking at results and plans."""
 
-import contextlib
-import io
 from collections import Counter
 from collections.abc import Iterable
 
@@ -45,6 +43,5 @@ def failing(df: DataFrame, column: str, where: str) -> DataFrame:
 
 
 def plan_of(df: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` would print. Capturing standard output instead isn't safe while other threads run."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

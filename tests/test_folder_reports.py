@@ -30,6 +30,7 @@ def test_report(dataset, results, name):
         assert "that begins 1582-10-10" in str(results[name].exception())
         return
     rows, plan = results[name].result()
+    assert "Physical Plan" in plan
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     if dataset.name == "delivered":
         assert rows.num_rows > 0
