@@ -1,4 +1,4 @@
-"""Values as text that any database's bulk loader reads the same way."""
+"""Comparing text regardless of case, and values as text that any database's bulk loader reads the same way."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +17,14 @@ DISPUTED_TYPES = T.BooleanType | T.BinaryType | T.TimestampNTZType | T.Timestamp
 _MAX_DOUBLE_DIGITS = 17
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Lower-case letter by letter. Spark's ``lower`` turns İ into two code points, and Σ into one of two letters."""
+    return F.lower(F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ")))
+
+
 def contains_text(value: ColumnOrName, wanted: Column) -> Column:
     """Literal substring test that ignores case. Empty text is contained in everything."""
-    return F.contains(F.lower(value), F.lower(wanted))
+    return F.contains(lower_case(value), lower_case(wanted))
 
 
 def canonical_value(value: Column, kind: T.DataType) -> Column:

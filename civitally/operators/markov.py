@@ -1,16 +1,23 @@
-"""Where an absorbing Markov chain ends, and how long it takes to get there."""
+"""Where an absorbing Markov chain ends, and how long it takes to get there.
+
+Each unknown obeys one linear equation per state: its departures times its value equal what the state contributes
+at once, plus the values of the states moved to, weighted by the counts of those moves.
+"""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.operators.shaping import literal_rows
 from civitally.operators.skew import join_parents
 from civitally.workspace import materialize
 
-# Up to this many states, the equations are solved directly, as a matrix of at most 8 MB.
+# The equations of up to this many states are solved directly, as a matrix of at most 8 MB.
 MAX_DENSE_STATES = 1000
-TOLERANCE = 1e-12
+TOLERANCE = 1e-13
+
+# The chance of having ended at all is 1 once the others have converged.
+_UNKNOWNS = ["ended", "success_chance", "steps_left"]
 
 
 def absorption(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
@@ -20,54 +27,69 @@ def absorption(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> Da
     Each ``state`` gets its ``visits``, its ``success_chance`` and the expected ``steps_left`` to further states.
     """
     moves = materialize(moves).frame
-    count, ends = F.col("count"), F.col("next").isNull()
+    count, ends = F.col("count"), F.isnull("next")
     leaves = ends | (F.col("next") != F.col("state"))
-    # Moves from a state to itself are summed in closed form, so even a very sticky state slows nothing down.
+    at_once = dict(zip(_UNKNOWNS, [ends, ends & F.col("is_success"), ~ends], strict=True))
     states = moves.groupBy("state").agg(
         F.sum(count).alias("visits"),
         F.sum(F.when(leaves, count)).alias("departures"),
-        F.sum(F.when(ends, count).otherwise(0)).alias("endings"),
-        F.sum(F.when(ends & F.col("is_success"), count).otherwise(0)).alias("successes"),
+        *(F.sum(F.when(applies, count).otherwise(0)).cast("double").alias(name) for name, applies in at_once.items()),
     )
     onward = moves.where(leaves & ~ends).select("state", "next", "count")
-    few_states = states.limit(max_dense_states + 1).toArrow()
-    if few_states.num_rows <= max_dense_states:
-        return _solve_directly(states, few_states, onward)
-    return _solve_by_iteration(materialize(states).frame, onward)
-
-
-def _solve_directly(states: DataFrame, table: pa.Table, onward: DataFrame) -> DataFrame:
-    index = {repr(state): number for number, state in enumerate(table["state"].to_pylist())}
-    equations = np.diag(table["departures"].to_numpy().astype(float))
-    for move in onward.toArrow().to_pylist():
-        equations[index[repr(move["state"])], index[repr(move["next"])]] -= move["count"]
-    continuing = table["visits"].to_numpy() - table["endings"].to_numpy()
-    chances, steps = np.linalg.solve(equations, np.column_stack([table["successes"].to_numpy(), continuing])).T
-    solved = table.select(["state", "visits"])
-    solved = solved.append_column("success_chance", pa.array(chances.clip(0, 1) + 0.0))
-    solved = solved.append_column("steps_left", pa.array(steps.clip(0) + 0.0))
-    layout = states.select("state", "visits", F.lit(0.0).alias("success_chance"), F.lit(0.0).alias("steps_left"))
-    return states.sparkSession.createDataFrame(solved, layout.schema)
-
-
-def _solve_by_iteration(states: DataFrame, onward: DataFrame) -> DataFrame:
-    """Take in paths one move longer in every pass, until almost none are still under way."""
-    at_once = {
-        "ended": F.col("endings"),
-        "success_chance": F.col("successes"),
-        "steps_left": F.col("visits") - F.col("endings"),
-    }
-    moves = onward.count()
-    values = materialize(states.select("state", *(F.lit(0.0).alias(name) for name in at_once)), ended=F.min("ended"))
-    while values.measures["ended"] < 1 - TOLERANCE:
+    busiest = states.orderBy(F.desc("visits"), "state").take(max_dense_states + 1)
+    busy = literal_rows(moves.sparkSession, busiest[:max_dense_states], states.schema)
+    if len(busiest) <= max_dense_states:
+        return _DenseEquations(busy, onward).solve(busy).drop("ended")
+    return _solve_by_iteration(materialize(states).frame, onward, busy).drop("ended")
+
+
+class _DenseEquations:
+    """The equations of a bounded number of states, with the moves among them."""
+
+    def __init__(self, states: DataFrame, moves: DataFrame):
+        departures = dict(states.select("state", "departures").collect())
+        self._index = {state: number for number, state in enumerate(departures)}
+        self._matrix = np.diag(np.array(list(departures.values()), dtype=float))
+        for state, following, count in moves.collect():
+            self._matrix[self._index[state], self._index[following]] -= count
+
+    def solve(self, contributions: DataFrame) -> DataFrame:
+        """The states' unknowns, given what each gets from anything other than those moves."""
+        contributions = contributions.select("state", "visits", *_UNKNOWNS)
+        rows = sorted(contributions.collect(), key=lambda row: self._index[row.state])
+        values = np.linalg.solve(self._matrix, np.reshape([row[2:] for row in rows], (-1, len(_UNKNOWNS))))
+        in_range = np.abs(values.clip(0, [1, 1, np.inf])).tolist()
+        solved = [(row.state, row.visits, *unknowns) for row, unknowns in zip(rows, in_range, strict=True)]
+        return literal_rows(contributions.sparkSession, solved, contributions.schema)
+
+
+def _solve_by_iteration(states: DataFrame, onward: DataFrame, busy: DataFrame) -> DataFrame:
+    """Every pass takes in one more move to or from a rare state, and any number of moves among the busy ones.
+
+    So a runaway path that circles millions of times through a few states needs no more passes than any other.
+    """
+    is_inner = F.lit(True)
+    for end in ("state", "next"):
+        onward = onward.join(F.broadcast(busy.selectExpr(f"state AS {end}", f"true AS busy_{end}")), end, "left")
+        is_inner &= F.isnotnull(f"busy_{end}")
+    equations = _DenseEquations(busy, onward.where(is_inner).select("state", "next", "count"))
+    outer = materialize(onward.where(~is_inner).select("state", "next", "count"))
+    busy_states = F.broadcast(busy.select("state"))
+
+    contributions, previously_ended = materialize(states), -1.0
+    while True:
+        rare = contributions.frame.join(busy_states, "state", "left_anti")
+        rare = rare.selectExpr("state", "visits", *(f"{name} / departures AS {name}" for name in _UNKNOWNS))
+        with contributions:
+            solved = equations.solve(contributions.frame.join(busy_states, "state", "left_semi"))
+            values = materialize(rare.unionByName(solved), ended=F.sum("ended"))
+        if values.measures["ended"] <= previously_ended * (1 + TOLERANCE):
+            return values.frame
+        previously_ended = values.measures["ended"]
         later = (
-            join_parents(onward, values.frame.withColumnRenamed("state", "next"), "next", "inner", moves)
-            .groupBy("state")
-            .agg(*(F.sum(F.col("count") * F.col(name)).alias(name) for name in at_once))
+            join_parents(outer.frame, values.frame.withColumnRenamed("state", "next"), "next", "inner", outer.rows)
+            .selectExpr("state", *(f"count * {name} AS {name}" for name in _UNKNOWNS))
+            .unionByName(states, allowMissingColumns=True)
         )
-        updated = [((now + F.zeroifnull(name)) / F.col("departures")).alias(name) for name, now in at_once.items()]
         with values:
-            values = materialize(
-                states.join(later, "state", "left").select("state", "visits", *updated), ended=F.min("ended")
-            )
-    return values.frame.drop("ended")
+            contributions = materialize(later.groupBy("state").sum(*states.columns[1:]).toDF(*states.columns))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.identity import citizen_number, citizen_text
+from civitally.functions.text import lower_case
 from civitally.operators.near_match import one_edit_pairs
 from civitally.operators.shaping import union_all
 from civitally.operators.skew import Side, join_spread
@@ -17,7 +18,7 @@ def lookalike_citizens(records: DataFrame) -> DataFrame:
     ``records`` has cnic, dob and applicant_name. Names are matched as distinct spellings, and citizens are only
     attached to spellings that match. So the work follows the number of matches, not the crowd on 1 January.
     """
-    name = F.lower(F.trim("applicant_name"))
+    name = lower_case(F.trim("applicant_name"))
     usable = (
         records.select(citizen_number("cnic").alias("citizen"), F.col("dob").alias("block"), name.alias("text"))
         .where(F.col("text") != "")

@@ -56,12 +56,13 @@ def score_applications(tables: Tables) -> DataFrame:
 
 
 def _measured(rows: DataFrame, aspect: str, what: str, peers: list[str], value: ColumnOrName) -> DataFrame:
-    # asinh is a logarithm that also takes zero and negative amounts.
+    # asinh is a logarithm that also takes zero. Spark's is infinite for large negative numbers, hence the sign.
+    number = as_column(value).cast("double")
     return rows.select(
         _KEY,
         F.lit(aspect).alias("aspect"),
         F.xxhash64(F.lit(what), *(part for name in peers for part in (name, F.isnull(name)))).alias("peers"),
-        F.asinh(as_column(value).cast("double")).alias("value"),
+        (F.signum(number) * F.asinh(F.abs(number))).alias("value"),
     ).where(F.col("value").isNotNull())
 
 

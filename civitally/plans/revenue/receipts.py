@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from civitally.functions.columns import row_count
 from civitally.functions.dates import month_key
 from civitally.functions.money import money_sum
+from civitally.functions.text import lower_case
 from civitally.operators.skew import join_parents
 from civitally.plans.systems import VEHICLE, current_owners, of_system, paid_vouchers
 from civitally.sources.catalog import ParquetTables, Tables, read_table
@@ -19,7 +20,7 @@ def receipts_by_mode(vouchers: DataFrame) -> DataFrame:
         .groupBy("source_db", "payment_date", "payment_mode")
         .agg(row_count().alias("paid_vouchers"), money_sum("total_amount").alias("revenue"))
     )
-    mode = F.when(F.col("payment_mode") != "", F.lower("payment_mode")).otherwise("unknown")
+    mode = F.when(F.col("payment_mode") != "", lower_case("payment_mode")).otherwise("unknown")
     modes = days.groupBy("source_db", month_key("payment_date").alias("ym"), mode.alias("payment_mode")).agg(
         F.sum("paid_vouchers").alias("paid_vouchers"), money_sum("revenue").alias("revenue")
     )

@@ -27,6 +27,7 @@ GUARANTEES = {
 ODD_TEXTS = [
     *("", " ", "ALL", "Unknown", "NULL", "\\N", "a\tb\r\nc\\", '"q", \'r\'', "[\n", "Ünï😀", "é", "%_", "male"),
     *("PAID", " paid", "2025", "2025-13", "2024-02\n", "0000-01-01", "2001-02-29", "12\n", "٣", "0000000000000"),
+    *("İZ ΟΔΟΣ", "9999-12", "0001-01-01"),
 ]
 ODD_VALUES = {
     pa.string(): ODD_TEXTS,

@@ -140,8 +140,10 @@ def test_outcome_odds_equal_those_of_stepping_through_the_chain(spark):
     assert {row.status_id: tuple(row[2:]) for row in odds} == expected
 
 
-def test_a_chain_too_large_for_a_matrix_gives_the_same_answer(spark):
-    counts = [(1, 1, False, 500), (1, 2, False, 3), (1, None, False, 1), (2, 1, False, 1), (2, None, True, 9999)]
-    moves = frame(spark, "state int, next int, is_success boolean, count bigint", *counts)
-    direct, iterated = (sorted(absorption(moves, max_dense_states=limit).collect()) for limit in (2, 1))
+def test_a_chain_too_large_for_a_matrix_is_solved_despite_a_runaway_loop(spark):
+    loop = [(1, 2, False, 10**6), (2, 1, False, 10**6), (2, None, True, 990), (1, 3, False, 10)]
+    rare = [(3, 3, False, 50), (3, 4, False, 99), (3, 1, False, 1), (4, None, False, 99), (5, 1, False, 7)]
+    moves = frame(spark, "state int, next int, is_success boolean, count bigint", *loop, *rare)
+    direct, iterated = (sorted(absorption(moves, max_dense_states=limit).collect()) for limit in (5, 2))
     assert np.array(iterated) == pytest.approx(np.array(direct), rel=1e-9)
+    assert direct[0].steps_left > 1000

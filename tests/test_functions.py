@@ -94,6 +94,11 @@ def test_labels_choose_their_unit_before_rounding(spark):
     assert_maps(spark, "bigint", labels.quantity_label(F.col("x"), "KM"), distances)
 
 
+def test_search_is_literal_and_finds_a_letter_wherever_it_stands(spark):
+    hits = {"Σ": True, "σ": True, "is": True, "(N": True, "": True, "%": False, ".": False}
+    assert_maps(spark, "string", text.contains_text(F.lit("İS ΟΔΟΣ (north)"), F.col("x")), hits)
+
+
 def test_binaries_become_flags_or_hex(spark):
     binaries = {b"\x00": "0", b"\x07": "1", b"": "", b"\x00\x00": "0000", b"\xab\x01": "ab01", None: None}
     assert_maps(spark, "binary", text.canonical_value(F.col("x"), T.BinaryType()), binaries)

@@ -108,10 +108,12 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reason(spark):
             at += timedelta(hours=dice.uniform(20, 28) * (300 if application == 1 else 1))
         vouchers.append(payment(application, application, 50_000 if application == 0 else 500, "vehicle"))
     vouchers += [payment(900, 3, 500, "vehicle"), payment(901, 4, 10**6), payment(902, 999, -1, "vehicle")]
+    vouchers.append(payment(903, 0, -(10**12), "vehicle"))
     applications = [{"id": number} for number in range(301)]
     tables = sources(spark, vehicle_applications=applications, application_histories=posts, vouchers=vouchers)
     scored = sorted(score_applications(tables).collect(), key=lambda row: -row.score)
     assert {row.application_id: row.reason for row in scored[:4]} == {0: "fee", 1: "timing", 2: "path", 3: "fee"}
+    assert all(math.isfinite(row.score) for row in scored)
     assert (len(scored), {row.reason for row in scored[4:]}, scored[-1].score) == (301, {None}, 0)
 
 
