@@ -24,6 +24,14 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that it means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path(self.path))
+
     def fresh(self, label: str) -> "OwnFolder":
         """A subfolder whose name nothing else has used."""
         return OwnFolder(self.spark, self.path_of(f"{label}-{uuid.uuid4().hex}"))
