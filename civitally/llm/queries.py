@@ -5,12 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitally.llm.decontamination import find_contamination
+from civitally.llm.licenses import scan_licenses
 from civitally.llm.merge_dropout import encode_pieces
+from civitally.llm.pivot_search import build_pivot_index, quantize
 from civitally.llm.repeated_spans import find_repeated_spans
+from civitally.llm.simhash import near_duplicate_groups
 from civitally.llm.suffix_tree_model import fit_suffix_tree
+from civitally.llm.token_store import read_token_store, write_token_store
+from civitally.llm.toxicity import ToxicityModel, fit_toxicity
 from civitally.sources.catalog import read_table
+from civitally.workspace import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,3 +55,54 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in 13 consecutive words of a benchmark item, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to a scratch store, and give their place and checksum as read back."""
+    path = new_folder(spark, "tokens").path
+    write_token_store(read_table(spark, data_dir, "documents"), path, tokenizer_file(BYTE_LEVEL_TOKENIZER), end_id=2)
+    return read_token_store(spark, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with which it has the greatest inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return build_pivot_index(vectors).top_k(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and the first document that it reaches by steps of up to three bits."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """Learnt from four fifths of the folder's labels, so that the rest can measure it."""
+    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~in_fold(0, 5)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity_model(spark, docs, data_dir).score(docs)
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", predicted)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
