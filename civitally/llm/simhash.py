@@ -13,7 +13,7 @@ the links it finds, so a large group of near copies neither fills a task nor tur
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from civitally.llm import arrays
-from civitally.llm.texts import map_texts, original_rows, text_rows
+from civitally.llm.texts import map_texts, original_rows, shingles, text_rows
 from civitally.operators.graph import connected_components
 from civitally.operators.skew import join_parents
 from civitally.workspace import Materialized, materialize
@@ -38,9 +38,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
     Words lie between ASCII white space, with A to Z lower-cased. Too few words make one shingle, and none make zero.
     """
-    words = text.lower().split()
-    shingles = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))), strict=False)
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+    hashes = np.fromiter(map(xxh64_intdigest, shingles(text, shingle_words), repeat(_SEED)), "<u8")
     votes = np.zeros(64, np.int64)
     for at in range(0, len(hashes), _SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[at : at + _SHINGLES_AT_ONCE].view(np.uint8))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,12 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
+def shingles(text: bytes, size: int) -> Iterator[bytes]:
+    """Every run of ``size`` words, joined by spaces and with A to Z lower-cased. Fewer words, but not none, are one."""
+    words = text.lower().split()
+    return map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(size, len(words)))), strict=False))
+
+
 def cut_bytes(data: bytes, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The stretches between consecutive 64-bit offsets, without copying them."""
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

@@ -1,9 +1,10 @@
 """Scoring documents by their abusive clauses, with a lexicon and a scale learnt from labels.
 
-A document's *evidence* is the summed weight of the clauses that ``toxicity_grammar`` matches. Each clause is taken
-as an independent chance of the document being toxic: ``score = 1 - (1 - leak) * exp(-rate * evidence)``.
+A document's *evidence* is the summed weight of the clauses that ``toxicity_grammar`` matches. Its score is a logistic
+function of that evidence and of the evidence per hundred words, so the labels decide how far length excuses a clause.
 """
 
+import heapq
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -11,33 +12,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_hexdigest
 
-from civitally.llm.texts import map_texts, original_rows, text_batches, text_rows
-from civitally.llm.toxicity_grammar import ENGLISH_ROLES, Costs, Grammar, terms_of, words_of
-from civitally.workspace import Materialized, materialize
+from civitally.llm.texts import map_texts, original_rows, shingles, text_batches, text_rows
+from civitally.llm.toxicity_grammar import ENGLISH_ROLES, STEM_LENGTHS, Costs, Grammar, words_of
+from civitally.workspace import materialize
 
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "weight": pa.float64()}))
 _COUNTING_BATCH_BYTES = 8 << 20
+_FEATURES = ("1d", "log1p(evidence)", "log1p(100 * evidence / greatest(n_words, 25))")
 
-# What holds before any label is seen: a listed slur counts as met in so many toxic documents and no clean one,
-# one document in so many is toxic without evidence, and the likeliest rate is this.
-_PRIOR_SIGHTINGS, _PRIOR_DOCUMENTS, _PRIOR_RATE = 4, 20, 2.0
+# What holds before any label is seen: one plain insult aimed at someone makes a text toxic, the weights are sure to
+# within this spread, and a listed slur counts as met in so many toxic documents and no clean one.
+_PRIOR_WEIGHTS, _PRIOR_SPREAD, _PRIOR_SIGHTINGS = (-3.0, 6.0, 1.0), 3.0, 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     grammar: Grammar
-    leak: float
-    rate: float
+    weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the matched ``clauses`` (start, end, kind, weight), and a ``score`` from 0 to 1.
 
         A score depends on the whole text and on nothing else, so repeated rows and null ids need no care. A null or
-        empty text scores ``leak``, like any other without a match. Nothing is shuffled.
+        empty text scores like any other without a match. Nothing is shuffled.
         """
         return self._scored(text_rows(docs)).select("doc_id", "clauses", "score")
 
@@ -46,8 +47,8 @@ class ToxicityModel:
         return original_rows(self._scored(text_rows(docs, carry=True)).where(F.col("score") < threshold), docs)
 
     def _scored(self, rows: DataFrame) -> DataFrame:
-        score = 1 - (1 - self.leak) * F.exp(-self.rate * F.col("evidence"))
-        return _with_evidence(rows, self.grammar).withColumn("score", score)
+        log_odds = sum(weight * F.expr(feature) for weight, feature in zip(self.weights, _FEATURES, strict=True))
+        return _with_evidence(rows, self.grammar).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def fit_toxicity(
@@ -60,104 +61,106 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn further slurs, in any language, and the scale of the score from ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their id, and the ``max_terms`` words and
-    stems that go most with toxicity are considered. Labels other than 0 and 1 are ignored. A repeated id or text
-    counts once, and as toxic if any of its labels says so. Without labels, only the words in ``roles`` are known.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their id, and at most ``max_terms`` words and
+    stems are learnt. Labels other than 0 and 1 are ignored, and an id is toxic if any of its labels says so. Without
+    labels, only the words in ``roles`` are known.
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)").dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    sample = text_rows(docs).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    with materialize(sample) as examples:
+    with (
+        materialize(text_rows(docs).join(F.broadcast(chosen), "doc_id")) as sample,
+        materialize(_unrelated(sample.frame).join(chosen, "doc_id")) as kept,
+    ):
+        examples = sample.frame.join(F.broadcast(kept.frame), "doc_id", "left_semi")
         grammar = Grammar(_learn_slurs(examples, roles["slur"].split(), max_terms), roles, costs)
-        # Each example's label takes the place of its id, which is all that scoring hands back.
-        judged = _with_evidence(examples.frame.selectExpr("bigint(toxic) AS doc_id", "text"), grammar)
-        toxic, evidence = (column.to_numpy() for column in judged.select("doc_id", "evidence").toArrow().columns)
-    return ToxicityModel(grammar, *_fit_scale(evidence, toxic == 1))
+        judged = _with_evidence(examples, grammar).join(F.broadcast(kept.frame), "doc_id")
+        _, toxic, *features = judged.selectExpr("doc_id", "toxic", *_FEATURES).toArrow().sort_by("doc_id").columns
+    return ToxicityModel(grammar, _fit_weights(np.column_stack(features), toxic.to_numpy()))
 
 
-def _decoded(batch: pa.RecordBatch) -> Iterator[str]:
-    return (text.decode(errors="replace") for text in batch["text"].to_pylist())
+def _decoded(batch: pa.RecordBatch) -> list[str]:
+    return [text.decode(errors="replace") for text in batch["text"].to_pylist()]
 
 
 def _with_evidence(rows: DataFrame, grammar: Grammar) -> DataFrame:
     def measure(batch: pa.RecordBatch) -> list:
-        clauses = [list(grammar.matches(text)) for text in _decoded(batch)]
-        return [pa.array(clauses, _CLAUSES), [math.fsum(clause["weight"] for clause in found) for found in clauses]]
+        texts = _decoded(batch)
+        clauses = [list(grammar.matches(text)) for text in texts]
+        evidence = [math.fsum(clause["weight"] for clause in found) for found in clauses]
+        return [pa.array(clauses, _CLAUSES), evidence, [len(text.split()) for text in texts]]
 
-    columns = "clauses array<struct<start: long, end: long, kind: string, weight: double>>, evidence double"
-    return map_texts(rows, measure, columns)
+    clauses = "clauses array<struct<start: long, end: long, kind: string, weight: double>>"
+    return map_texts(rows, measure, f"{clauses}, evidence double, n_words long")
 
 
-def _learn_slurs(examples: Materialized, listed: list[str], max_terms: int) -> dict[str, float]:
-    """The listed slurs and the terms that explain the toxic examples, each with its share of toxic documents."""
-    with materialize(_term_counts(examples.frame).where("toxic + clean > 1")) as counts:
-        seen = {row.term: (row.toxic, row.clean) for row in counts.frame.where(F.col("term").isin(listed)).collect()}
-        promise = F.expr("toxic * pow(toxic / (toxic + clean), 2)")
-        candidates = counts.frame.where("toxic > clean").orderBy(-promise, "term").limit(max_terms).toArrow()
+def _unrelated(sample: DataFrame) -> DataFrame:
+    """The ``doc_id`` of the examples that share none of their three least shingle hashes with an earlier one.
 
-    slurs = {}
-    for term in listed:
-        toxic, clean = seen.get(term, (0, 0))
-        slurs[term] = (toxic + _PRIOR_SIGHTINGS) / (toxic + clean + _PRIOR_SIGHTINGS)
-    for row in candidates.take(_explaining_terms(examples, candidates, counts.rows)).to_pylist():
-        slurs.setdefault(row["term"], row["toxic"] / (row["toxic"] + row["clean"] + 1))
-    return slurs
+    Otherwise every rare word of a much-copied toxic text would pass for a slur.
+    """
+
+    def least_hashes(batch: pa.RecordBatch) -> list:
+        hashes = (heapq.nsmallest(3, map(xxh3_64_hexdigest, shingles(text, 5))) for text in batch["text"].to_pylist())
+        return [pa.array(hashes, pa.list_(pa.string()))]
+
+    hashes = map_texts(sample, least_hashes, "hashes array<string>").withColumn("hash", F.explode_outer("hashes"))
+    is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("hash"))
+    firsts = hashes.select("doc_id", is_first.alias("first")).groupBy("doc_id").agg(F.every("first").alias("first"))
+    return firsts.where("first").select("doc_id")
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each ``term`` occurs."""
+def _learn_slurs(examples: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
+    """The listed slurs and the terms that go with toxicity, each with the share of its sightings that are toxic.
+
+    A term is learnt if most of them are, with a likelihood ratio beyond what chance gives among all terms tried.
+    """
+    totals = {"toxic": F.sum("toxic"), "all": F.expr("sum(toxic + clean)")}
+    with materialize(_sightings(examples).where("toxic + clean > 1"), **totals) as terms:
+        usual = ((terms.measures["toxic"] or 0) + 1) / ((terms.measures["all"] or 0) + 2)
+        own = F.expr("(toxic + 0.5d) / (toxic + clean + 1)")
+        ratio = F.col("toxic") * F.log(own / usual) + F.col("clean") * F.log((1 - own) / (1 - usual))
+        telling = terms.frame.where("recurs AND toxic > clean").where(ratio > math.log(terms.rows + 1))
+        learnt = dict(telling.orderBy(-ratio, "term").limit(max_terms).select("term", own).collect())
+        revised = F.expr(f"(toxic + {_PRIOR_SIGHTINGS}) / (toxic + clean + {_PRIOR_SIGHTINGS})")
+        seen = dict(terms.frame.where(F.col("term").isin(listed)).select("term", revised).collect())
+    return learnt | dict.fromkeys(listed, 1.0) | seen
+
+
+def _sightings(examples: DataFrame) -> DataFrame:
+    """In how many ``toxic`` and ``clean`` examples each ``term`` occurs. A stem has the sums of its words."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _COUNTING_BATCH_BYTES):
             by_label = Counter(), Counter()
             for text, label in zip(_decoded(batch), batch["toxic"].to_pylist(), strict=True):
-                by_label[label].update(terms_of(words_of(text)))
-            for label, terms in enumerate(by_label):
-                counts = np.fromiter(terms.values(), np.int64)
-                found = {"term": pa.array(list(terms), pa.string())}
+                by_label[label].update(set(words_of(text)))
+            for label, words in enumerate(by_label):
+                counts = np.fromiter(words.values(), np.int64)
+                found = {"word": pa.array(list(words), pa.string())}
                 yield pa.record_batch(found | {"toxic": counts * label, "clean": counts * (1 - label)})
 
-    partial = examples.mapInArrow(count, "term string, toxic long, clean long")
-    return partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-
-
-def _explaining_terms(examples: Materialized, candidates: pa.Table, tested: int) -> np.ndarray:
-    """Choose, one by one, the candidate that best picks out the toxic examples that no chosen one occurs in.
-
-    So a word that merely accompanies slurs is left out. The choosing ends when the best likelihood ratio is no more
-    than chance would give among ``tested`` terms.
-    """
-    numbers = {term: number for number, term in enumerate(candidates["term"].to_pylist())}
-
-    def held_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            held = [[numbers[term] for term in numbers.keys() & terms_of(words_of(text))] for text in _decoded(batch)]
-            yield pa.record_batch({"terms": pa.array(held, pa.list_(pa.int32()))})
-
-    held = examples.frame.where("toxic = 1").mapInArrow(held_terms, "terms array<int>").toArrow()["terms"]
-    terms, holders = pc.list_flatten(held).to_numpy(), pc.list_parent_indices(held).to_numpy()
-    clean, all_clean, unexplained = candidates["clean"].to_numpy(), examples.rows - len(held), len(held)
-    chosen = []
-    while len(terms) and all_clean:
-        toxic = np.bincount(terms, minlength=len(clean))
-        usual, own = unexplained / (unexplained + all_clean), (toxic + 0.5) / (toxic + clean + 1)
-        gains = np.where(toxic > clean, toxic * np.log(own / usual) + clean * np.log((1 - own) / (1 - usual)), 0)
-        best = gains.argmax()
-        if gains[best] <= math.log(tested + 1):
-            break
-        chosen.append(best)
-        remaining = ~np.isin(holders, holders[terms == best])
-        terms, holders, unexplained = terms[remaining], holders[remaining], unexplained - toxic[best]
-    return np.array(chosen, np.int64)
-
-
-def _fit_scale(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The most probable ``leak`` and ``rate``."""
-    unmatched = is_toxic[evidence == 0]
-    leak = (unmatched.sum() + 1) / (len(unmatched) + _PRIOR_DOCUMENTS)
-
-    def log_posterior(rate: float) -> float:
-        explained = np.log1p(-(1 - leak) * np.exp(-rate * evidence[is_toxic])).sum()
-        return explained - rate * evidence[~is_toxic].sum() + math.log(rate) - rate / _PRIOR_RATE
-
-    return float(leak), float(max(_PRIOR_RATE * 2 ** np.arange(-6, 6, 0.25), key=log_posterior))
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    words = examples.mapInArrow(count, "word string, toxic long, clean long").groupBy("word").agg(*sums)
+    stems = (F.expr(f"if(length(word) >= {length}, left(word, {length}) || '*', NULL)") for length in STEM_LENGTHS)
+    terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    return terms.groupBy("term").agg(*sums, (F.max("toxic") > 1).alias("recurs"))
+
+
+def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+    """The most probable weights, by Newton's method with halved steps. The loss is convex, so this converges."""
+    prior = np.array(_PRIOR_WEIGHTS)
+
+    def loss(weights: np.ndarray) -> float:
+        misfit = np.logaddexp(0, (1 - 2 * toxic) * (features @ weights)).sum()
+        return misfit + np.square((weights - prior) / _PRIOR_SPREAD).sum() / 2
+
+    weights, step = prior, np.ones_like(prior)
+    while np.abs(step).max() > 1e-6:
+        chances = (1 + np.tanh(features @ weights / 2)) / 2
+        slope = features.T @ (chances - toxic) + (weights - prior) / _PRIOR_SPREAD**2
+        curvature = (features.T * chances * (1 - chances)) @ features + np.eye(len(prior)) / _PRIOR_SPREAD**2
+        step = np.linalg.solve(curvature, slope)
+        while loss(weights - step) > loss(weights):
+            step /= 2
+        weights = weights - step
+    return tuple(weights.tolist())

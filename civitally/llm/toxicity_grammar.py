@@ -49,17 +49,12 @@ class Costs:
     reach: int = 4
 
 
-def words_of(text: str) -> set[str]:
-    return set(_WORD.findall(text.lower()))
-
-
-def terms_of(words: set[str]) -> set[str]:
-    """What a lexicon can list in order to cover these words: each itself, or a stem such as ``idio*``."""
-    return words | {f"{word[:length]}*" for length in STEM_LENGTHS for word in words if len(word) >= length}
+def words_of(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
 
 class Grammar:
-    """``slurs`` maps words and stems to their strength, up to 1. ``roles`` lists the words of every other role."""
+    """``slurs`` maps words, and stems such as ``idio*``, to a strength up to 1. ``roles`` lists all other words."""
 
     def __init__(self, slurs: Mapping[str, float], roles: Mapping[str, str] = ENGLISH_ROLES, costs: Costs = Costs()):
         self.slurs = dict(slurs)
@@ -82,12 +77,13 @@ class Grammar:
                     yield {"start": clause.start(), "end": clause.end(), "kind": kind, "weight": math.exp(-path.cost)}
 
     def _may_have_head(self, text: str) -> bool:
-        beginnings = map(itemgetter(slice(STEM_LENGTHS[0])), _WORD.findall(text.lower()))
+        beginnings = map(itemgetter(slice(STEM_LENGTHS[0])), words_of(text))
         return not self._head_beginnings.isdisjoint(beginnings)
 
     def _offers(self, token: str) -> dict[str, float]:
         offers = self._roles.get(token, {"word": 0.0})
-        strength = max(self.slurs.get(term, 0.0) for term in terms_of({token}))
+        stems = (f"{token[:length]}*" for length in STEM_LENGTHS)
+        strength = max(self.slurs.get(term, 0.0) for term in (token, *stems))
         return offers | {"slur": -math.log(strength)} if strength else offers
 
 
