@@ -4,7 +4,6 @@ A mark is read once and used as a literal, so the filter reaches the Parquet sca
 No mark always means every row: zero and negative ids load like any other.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from civitally.functions.columns import row_count
 from civitally.functions.dates import to_day
 
+WINDOW_WIDTH = 50_000
+
 
 @dataclass(frozen=True)
 class Marks:
@@ -76,22 +77,13 @@ def delta_since(source: DataFrame, changed_at: str, mark: datetime | None) -> Da
     return source.where(F.col(changed_at) > F.lit(mark.isoformat(" ")).cast(source.schema[changed_at].dataType))
 
 
-def id_chunks(source: DataFrame, key: str, first: int, last: int, width: int | None = None) -> Iterator[Column]:
-    """Conditions that cover the ids from ``first`` to ``last`` in ascending chunks of ``width`` ids.
-
-    A sync that commits chunk by chunk resumes after the last complete one. Each chunk is still a parallel job;
-    without a width there is just one. Stretches without ids are skipped.
-    """
-    start: int | None = first
-    while start is not None:
-        end = last if width is None else min(last, start + _positive(width) - 1)
-        yield numeric_id(key).between(start, end)
-        if end == last:
-            return
-        start = high_water_marks(source.where(numeric_id(key).between(end + 1, last)), key).min_id
+def window_start(key: str, first: int | None, width: int) -> Column:
+    """The first id of each row's window, where windows of ``width`` ids begin at ``first``."""
+    require_width(width)
+    into_window = F.pmod(F.pmod(numeric_id(key), F.lit(width)) - (first or 0) % width, F.lit(width))
+    return (numeric_id(key) - into_window).alias("window_start")
 
 
-def _positive(width: int) -> int:
+def require_width(width: int) -> None:
     if width < 1:
-        raise ValueError(f"a chunk must be at least one id wide, not {width}")
-    return width
+        raise ValueError(f"a range must be at least one id wide, not {width}")

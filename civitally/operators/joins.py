@@ -36,13 +36,16 @@ def join_dimension(df: DataFrame, dimension: DataFrame, key: str, rows: int | No
     return join_parents(df, dimension, key)
 
 
-def join_lookup(df: DataFrame, code_list: DataFrame, code: str, title: str, known_code: str | None = None) -> DataFrame:
+def join_lookup(
+    df: DataFrame, code_list: DataFrame, code: str, title: str, known_code: str | None = None, rows: int | None = None
+) -> DataFrame:
     """Add the ``title`` of each row's ``code`` from a list of (id, title); null if the code is unknown.
 
-    ``known_code`` names a column to receive the code only where the list has it.
+    ``known_code`` names a column to receive the code only where the list has it. ``rows`` is a known upper bound on
+    the list's length.
     """
     titles = code_list.select("id", "id", "title").toDF("_code", known_code or "_known", title)
-    return join_dimension(df.withColumn("_code", F.col(code)), titles, "_code").drop("_code", "_known")
+    return join_dimension(df.withColumn("_code", F.col(code)), titles, "_code", rows).drop("_code", "_known")
 
 
 def narrowed_to(children: DataFrame, parents: DataFrame, key: str, rows: int | None = None) -> DataFrame:

@@ -119,4 +119,4 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], layout: Lay
 
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """A frame that Spark knows to be empty, so that it drops out of the joins and unions it is used in."""
-    return conform(spark.range(0).limit(0).select(), layout)
+    return literal_rows(spark, [], layout).limit(0)

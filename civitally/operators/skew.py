@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.columns import listed, named
-from civitally.operators.shaping import union_systems
+from civitally.operators.shaping import literal_rows, union_systems
+from civitally.workspace import counted
 
 MIN_SLICE_ROWS_SETTING = "spark.civitally.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 50
 
+# A key multiplies if it makes over so many times the rows that it brings.
+_MULTIPLYING_FACTOR = 10
+
 
 def task_count(spark: SparkSession) -> int:
     """How many pieces a hot key can usefully be cut into."""
@@ -37,7 +41,7 @@ def slicing_sample(df: DataFrame, rows: int | None = None) -> DataFrame | None:
     """
     spark = df.sparkSession
     rows = df.count() if rows is None else rows
-    slice_rows = max(min_slice_rows(spark), rows // (4 * task_count(spark)))
+    slice_rows = max(min_slice_rows(spark), rows // _slice_count(spark))
     if rows <= slice_rows:
         return None
     return df.sample(fraction=min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
@@ -56,7 +60,7 @@ def pinned(summary: DataFrame) -> DataFrame | None:
 class Side:
     """One input of ``join_spread``, joined as ``how``: 'inner' or 'left'.
 
-    A side isn't sampled unless it ``may_be_hot``, and isn't counted if its ``rows`` are known.
+    A side isn't measured unless it ``may_be_hot``. ``rows`` is its size, if that is already known.
     """
 
     frame: DataFrame
@@ -69,30 +73,77 @@ class Side:
             raise ValueError(f"hot keys can be spread in inner and left joins, not in {self.how!r} joins")
 
 
-def join_spread(key: str, first: Side, *others: Side) -> DataFrame:
-    """Join the others to the first on ``key``, with one shuffle of each, however frequent a key (or null) is.
+class SpreadJoin:
+    """Joins the others to the first on ``key``, with one shuffle of each, however frequent a key (or null) is.
+
+    A key is hot if it brings many rows to the join, or if its rows on several sides multiply to many. It gets a
+    grid of cells with one axis per side. Each row takes one step on its own axis and is copied along the others,
+    so any combination of rows meets in exactly one cell. Every other key has a single cell.
 
-    A hot key gets a grid of cells, with one axis per side and as many steps on it as the side has slices of that
-    key. Each row takes one step on its own axis and is copied along the others, so any combination of rows meets
-    in exactly one cell. Every other key has a single cell.
+    Where several sides may be hot, their keys are counted, and ``largest_groups`` has each side's greatest count.
     """
-    others = [replace(side, frame=side.frame.where(F.isnotnull(key))) for side in others]
-    sides = {f"_slices_{number}": side for number, side in enumerate([first, *others])}
-    axes = list(sides)
-    grids = _hot_key_grids(key, sides)
-    if grids is None:
-        joined = first.frame
-        for side in others:
-            joined = joined.join(side.frame, key, side.how)
-        return joined
-
-    joined = _in_cells(first.frame, key, grids, axes, axes[0])
-    for axis, side in zip(axes[1:], others, strict=True):
-        placed = _in_cells(side.frame, key, grids, axes, axis).drop(*axes)
-        joined = joined.join(placed.withColumn("_found", F.lit(True)), [key, "_cell"], side.how)
-        # A side has rows for each of its hot keys, so a cell in which it has none isn't a missing match.
-        joined = joined.where(f"_found OR coalesce({axis}, 1) = 1").drop("_found")
-    return joined.drop("_cell", *axes)
+
+    def __init__(self, key: str, first: Side, *others: Side):
+        others = [replace(side, frame=side.frame.where(F.isnotnull(key))) for side in others]
+        self._key, self._spark = key, first.frame.sparkSession
+        self._sides = {f"_slices_{number}": side for number, side in enumerate([first, *others])}
+        self.largest_groups, self._multiplies = [1] * len(self._sides), False
+        keys = {axis: side.frame.select(key).toDF("_hot_key") for axis, side in self._sides.items() if side.may_be_hot}
+        self._grids = self._counted_grids(keys) if len(keys) > 1 else self._sampled_grids(keys)
+
+    def rows(self) -> DataFrame:
+        (first_axis, first), *others = self._sides.items()
+        if self._grids is None:
+            joined = first.frame
+            for _, side in others:
+                joined = joined.join(side.frame, self._key, side.how)
+            return joined
+
+        joined = self._placed(first_axis)
+        for axis, side in others:
+            placed = self._placed(axis).drop(*self._sides).withColumn("_found", F.lit(True))
+            joined = joined.join(placed, [self._key, "_cell"], side.how)
+            # A side has rows for any key that is cut on its axis, so a cell without them isn't a missing match.
+            joined = joined.where(f"_found OR coalesce({axis}, 1) = 1").drop("_found")
+        return joined.drop("_cell", *self._sides)
+
+    def _placed(self, axis: str) -> DataFrame:
+        placed = _in_cells(self._sides[axis].frame, self._key, self._grids, list(self._sides), axis)
+        # Adaptive execution sees only a join's input, and would merge small cells whatever they multiply to.
+        return placed.repartition(_slice_count(self._spark), self._key, "_cell") if self._multiplies else placed
+
+    def _sampled_grids(self, keys: Mapping[str, DataFrame]) -> DataFrame | None:
+        """Each ``_hot_key`` that fills several slices of the only side that can have any, with its steps per axis."""
+        for axis, frame in keys.items():
+            if (sample := slicing_sample(frame, self._sides[axis].rows)) is not None:
+                steps = dict.fromkeys(self._sides, F.expr("1L")) | {axis: F.ceil(F.count("*") / SAMPLES_PER_SLICE)}
+                return pinned(sample.groupBy("_hot_key").agg(*named(steps)).where(F.col(axis) > 1))
+        return None
+
+    def _counted_grids(self, keys: Mapping[str, DataFrame]) -> DataFrame | None:
+        """The same from one narrow count, since a sample misses keys whose few hundred rows a side make millions."""
+        axes, slices, least = list(self._sides), _slice_count(self._spark), min_slice_rows(self._spark)
+        sizes = {axis: F.greatest(F.count_if(F.col("axis") == axis), F.lit(1)) for axis in axes}
+        groups = union_systems(keys, "axis").groupBy("_hot_key").agg(*named(sizes))
+        weighed, seen = counted(
+            groups.withColumn("made", math.prod(map(F.col, axes), start=F.lit(1.0))),
+            made=F.sum("made"),
+            **{axis: F.max(axis) for axis in axes},
+        )
+        busiest = weighed.orderBy(F.desc("made")).take(slices)
+        if not busiest:
+            return None
+        totals = seen.get
+        self.largest_groups, slice_rows = [totals[axis] for axis in axes], max(least, totals["made"] / slices)
+        hot = [(key, counts, made) for key, *counts, made in busiest if made > slice_rows]
+        self._multiplies = any(made > _MULTIPLYING_FACTOR * sum(counts) for _, counts, made in hot)
+        grids = [(key, *_grid_steps(counts, made / slice_rows)) for key, counts, made in hot]
+        return literal_rows(self._spark, grids, groups.schema) if grids else None
+
+
+def join_spread(key: str, first: Side, *others: Side) -> DataFrame:
+    """The rows of a ``SpreadJoin``."""
+    return SpreadJoin(key, first, *others).rows()
 
 
 def join_parents(
@@ -102,24 +153,16 @@ def join_parents(
     return join_spread(key, Side(children, rows=rows), Side(parents, how, may_be_hot=False))
 
 
-def has_hot_key(df: DataFrame, key: str) -> bool:
-    """Whether some value of ``key``, other than null, is frequent enough to be spread."""
-    return _hot_key_grids(key, {"_slices": Side(df.where(F.isnotnull(key)))}) is not None
+def _slice_count(spark: SparkSession) -> int:
+    return 4 * task_count(spark)
 
 
-def _hot_key_grids(key: str, sides: Mapping[str, Side]) -> DataFrame | None:
-    """Each ``_hot_key`` that fills several slices of some side, with its number of slices on every axis."""
-    keys = {axis: side.frame.select(key).toDF("_hot_key") for axis, side in sides.items() if side.may_be_hot}
-    sizes = {axis: sides[axis].rows or 0 for axis in keys}
-    if uncounted := {axis: frame for axis, frame in keys.items() if sides[axis].rows is None}:
-        sizes |= dict(union_systems(uncounted, "axis").groupBy("axis").count().collect())
-    samples = {axis: slicing_sample(frame, sizes[axis]) for axis, frame in keys.items()}
-    samples = {axis: sample for axis, sample in samples.items() if sample is not None}
-    if not samples:
-        return None
-    slices = {axis: F.expr(f"greatest(1, ceil(count_if(axis = '{axis}') / {SAMPLES_PER_SLICE}))") for axis in sides}
-    grids = union_systems(samples, "axis").groupBy("_hot_key").agg(*named(slices))
-    return pinned(grids.where(F.array_max(F.array(*sides)) > 1))
+def _grid_steps(counts: Sequence[int], cells: float) -> list[int]:
+    """Steps per axis that make at least so many cells. Cutting the side with most rows per step copies the fewest."""
+    steps = [1] * len(counts)
+    while math.prod(steps) < cells:
+        steps[max(range(len(counts)), key=lambda axis: counts[axis] / steps[axis])] += 1
+    return steps
 
 
 def _in_cells(df: DataFrame, key: str, grids: DataFrame, axes: Sequence[str], own: str) -> DataFrame:

@@ -28,16 +28,18 @@ def lookalike_citizens(records: DataFrame) -> DataFrame:
     bearers = materialize(usable.withColumn("spelling_id", F.xxhash64("block", "text")))
     spellings = bearers.frame.groupBy("spelling_id", "block", "text").count()
     shared = spellings.where(F.col("count") > 1).select("spelling_id", "spelling_id").toDF("a", "b")
-    pairs = one_edit_pairs(spellings).unionByName(shared)
+    pairs = materialize(one_edit_pairs(spellings).unionByName(shared)).frame
     for end in ("a", "b"):
         bearer = F.struct("citizen", "block", "text").alias(f"bearer_{end}")
         of_end = bearers.frame.select(F.col("spelling_id").alias(end), bearer)
-        pairs = join_spread(end, Side(pairs, may_be_hot=False), Side(of_end, rows=bearers.rows))
+        pairs = join_spread(end, Side(pairs), Side(of_end))
 
     one, other = F.col("bearer_a"), F.col("bearer_b")
     distance = F.levenshtein(one["text"], other["text"], threshold=1)
+    # Two bearers of one spelling meet in both orders, of which the join lets only one out.
+    is_pair = F.expr("if(a = b, bearer_a.citizen < bearer_b.citizen, bearer_a.citizen != bearer_b.citizen)")
     return (
-        pairs.where((one["citizen"] != other["citizen"]) & (one["block"] == other["block"]) & (distance >= 0))
+        pairs.where(is_pair & (one["block"] == other["block"]) & (distance >= 0))
         .groupBy(
             citizen_text(F.least(one["citizen"], other["citizen"])).alias("citizen_a"),
             citizen_text(F.greatest(one["citizen"], other["citizen"])).alias("citizen_b"),

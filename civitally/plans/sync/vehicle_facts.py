@@ -4,23 +4,26 @@ A voucher's amount is repeated on each of its application's rows, so don't sum r
 from ``impact.facts``, which has one row per application.
 """
 
+from contextlib import nullcontext
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import struct_of
+from civitally.functions.columns import row_count, struct_of
 from civitally.functions.dates import age_years, days_between, to_day
 from civitally.functions.identity import decode_gender, resolve_party
-from civitally.operators.incremental import delta_by_id
 from civitally.operators.joins import join_lookup, narrowed_to
-from civitally.operators.shaping import as_struct, conform
-from civitally.operators.skew import Side, has_hot_key, join_spread
+from civitally.operators.shaping import as_struct, conform, union_systems
+from civitally.operators.skew import Side, SpreadJoin, join_parents, join_spread
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
 from civitally.plans.systems import REPORT_DATE, VEHICLE, code_list, current_owners, of_system, paid_vouchers
+from civitally.session import run_together
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
+from civitally.sources.source import source_of
 
 KEY = "application_id"
 
@@ -40,19 +43,22 @@ LAYOUT = """
 IDENTITY = "applicant_name father_name cnic contact gender_id current_address dob permanent_address".split()
 PAYMENT = "total_amount payment_date voucher_payment_status payment_mode payment_nature".split()
 
+_FEW_OWNERS = 10
 
-def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> DataFrame:
-    """The fact rows of all applications, or of those above ``after_id``. Ages are taken at ``as_of``.
 
-    An application needs a paid voucher and a latest-history note to appear; history and owners are optional.
-    """
+class _Inputs(NamedTuple):
+    applications: DataFrame
+    owners: DataFrame
+    payments: DataFrame
+    notes: DataFrame
+    steps: DataFrame
 
-    def new(children: DataFrame) -> DataFrame:
-        return delta_by_id(children, KEY, after_id)
 
-    payments = new(paid_vouchers(tables["vouchers"], VEHICLE)).select(KEY, *PAYMENT)
-    notes = new(tables["application_history_latest"]).select(KEY, F.col("updated_at").alias("last_moved_at"))
-    steps = new(of_system(tables["application_histories"], VEHICLE)).select(
+def _inputs(tables: Tables, after_id: int | None) -> _Inputs:
+    def new(name: str, key: str = KEY) -> DataFrame:
+        return source_of(tables, name).above(key, after_id)
+
+    steps = of_system(new("application_histories"), VEHICLE).select(
         KEY,
         F.col("id").alias("history_id"),
         F.col("status_id").alias("status_code"),
@@ -61,30 +67,8 @@ def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> D
         "to_department_id",
         "to_department_title",
     )
-    applications = new(tables["vehicle_applications"].withColumnRenamed("id", KEY))
-    owners = current_owners(tables["owners"])
-    if after_id is not None:
-        owners = narrowed_to(owners, applications, "vehicle_id")
-
-    described = Side(
-        _described_applications(applications, owners, tables["lookups"], as_of),
-        # Sampling a join is dear, and only a vehicle with a crowd of current owners can make it worthwhile.
-        may_be_hot=has_hot_key(owners, "vehicle_id"),
-    )
-    # The four inputs are shuffled once each, before they multiply. The multiplied rows go straight to the writer.
-    facts = join_spread(KEY, described, Side(payments), Side(notes), Side(steps, "left"))
-    facts = join_lookup(facts, code_list(tables["lookups"], "statuses"), "status_code", "status_title", "status_id")
-    derived = {
-        "application_last_updated": "status_update_date",
-        "days": days_between("status_created_date", "last_moved_at"),
-    }
-    return conform(facts, LAYOUT, derived)
-
-
-def _described_applications(applications: DataFrame, owners: DataFrame, lookups: DataFrame, as_of: date) -> DataFrame:
-    """Each application once per owner, with the person it is for and its service and district titles."""
-    applications = applications.select(
-        KEY,
+    applications = new("vehicle_applications", "id").select(
+        F.col("id").alias(KEY),
         "user_id",
         "service_id",
         "service_type_id",
@@ -93,36 +77,85 @@ def _described_applications(applications: DataFrame, owners: DataFrame, lookups:
         to_day("created_at").alias("application_start_date"),
         struct_of(IDENTITY).alias("applicant"),
     )
-    keepers = owners.select("vehicle_id", "id", struct_of(IDENTITY).alias("owner"))
+    owners = current_owners(tables["owners"]).select("vehicle_id", "id", struct_of(IDENTITY).alias("owner"))
+    return _Inputs(
+        applications,
+        owners if after_id is None else narrowed_to(owners, applications, "vehicle_id"),
+        paid_vouchers(new("vouchers"), VEHICLE).select(KEY, *PAYMENT),
+        new("application_history_latest").select(KEY, F.col("updated_at").alias("last_moved_at")),
+        steps,
+    )
+
+
+def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> DataFrame:
+    """The fact rows of all applications, or of those above ``after_id``. Ages are taken at ``as_of``.
+
+    An application needs a paid voucher and a latest-history note to appear; history and owners are optional.
+    """
+    applications, owners, payments, notes, steps = _inputs(tables, after_id)
+    owned, codes = run_together(
+        owners.sparkSession,
+        lambda: SpreadJoin("vehicle_id", Side(applications), Side(owners, "left")),
+        tables["lookups"].count,
+    )
+
+    def titled(rows: DataFrame, list_name: str, *names: str) -> DataFrame:
+        return join_lookup(rows, code_list(tables["lookups"], list_name), *names, rows=codes)
+
     described = (
-        join_spread("vehicle_id", Side(applications), Side(keepers, "left"))
+        owned.rows()
         .withColumn("party", resolve_party("applicant", "owner"))
         .select(*applications.drop("applicant", "vehicle_id").columns, "party.*")
         .withColumns({"age": age_years("dob", F.lit(as_of)), "gender": decode_gender("gender_id")})
         .withColumnRenamed("contact", "applicant_contact")
     )
-    titled = join_lookup(described, code_list(lookups, "services"), "service_id", "service_name", "service_master_id")
-    return join_lookup(titled, code_list(lookups, "districts"), "district_code", "district_title", "district_id")
+    described = titled(described, "services", "service_id", "service_name", "service_master_id")
+    described = titled(described, "districts", "district_code", "district_title", "district_id")
+    # Measuring a join is dear, and only a vehicle with a crowd of current owners can make it worthwhile.
+    parties = Side(described, may_be_hot=owned.largest_groups[1] > _FEW_OWNERS)
+    # The four inputs are shuffled once each, before they multiply. The multiplied rows go straight to the writer.
+    facts = join_spread(KEY, parties, Side(payments), Side(notes), Side(steps, "left"))
+    derived = {
+        "application_last_updated": "status_update_date",
+        "days": days_between("status_created_date", "last_moved_at"),
+    }
+    return conform(titled(facts, "statuses", "status_code", "status_title", "status_id"), LAYOUT, derived)
+
+
+def count_vehicle_facts(tables: Tables, after_id: int | None = None) -> int:
+    """How many rows ``vehicle_facts`` would give, from each input's rows per key. No fact is built."""
+    inputs = _inputs(tables, after_id)
+    owners = inputs.owners.groupBy("vehicle_id").agg(row_count().alias("rows"))
+    parties = join_parents(inputs.applications.select(KEY, "vehicle_id"), owners, "vehicle_id")
+    children = {name: getattr(inputs, name).selectExpr(KEY, "1L AS rows") for name in ("payments", "notes", "steps")}
+    sides = union_systems(children | {"parties": parties.selectExpr(KEY, "coalesce(rows, 1) AS rows")}, "side")
+    sizes = sides.groupBy(KEY).pivot("side", ["parties", *children]).sum("rows")
+    return sizes.selectExpr("zeroifnull(sum(parties * payments * notes * coalesce(steps, 1)))").first()[0]
 
 
-def sync_vehicle_facts(tables: Tables, destination: Destination, as_of: date, force_full: bool = False) -> RunReport:
+def sync_vehicle_facts(
+    tables: Tables, destination: Destination, as_of: date, force_full: bool = False, dry_run: bool = False
+) -> RunReport:
     """Append the facts of the applications above the destination's greatest id, all in one commit.
 
-    Later payments and history of lower ids load only with ``force_full``, which rebuilds the table.
-    ``audits.vehicle_sync`` lists the payments that are waiting for that.
+    Rows above a mark are counted first, which is all that a dry run does. Later payments and history of lower ids
+    load with ``vehicle_backfill``, or with ``force_full``, which rebuilds the table.
     """
     destination.require_columns(as_struct(LAYOUT).fieldNames())
-    with destination.exclusive():
+    with nullcontext() if dry_run else destination.exclusive():
         marks = destination.marks(KEY)
-        if force_full:
-            loaded = destination.replace(vehicle_facts(tables, as_of))
-        else:
-            loaded = destination.append(vehicle_facts(tables, as_of, marks.max_id))
+        after_id, found, loaded = None if force_full else marks.max_id, None, 0
+        if dry_run or after_id is not None:
+            found = count_vehicle_facts(tables, after_id)
+        if found != 0 and not dry_run:
+            write = destination.replace if force_full else destination.append
+            loaded = write(vehicle_facts(tables, as_of, after_id))
+        written_as = Mode.FULL if after_id is None else Mode.INCREMENTAL
         report = RunReport(
-            mode=Mode.FULL if force_full or marks.max_id is None else Mode.INCREMENTAL,
+            mode=Mode.DRY_RUN if dry_run else written_as,
             rows_before=marks.row_count,
             rows_after=destination.count(),
-            extracted=loaded,
+            extracted=loaded if found is None else found,
             loaded=loaded,
             mark_id=marks.max_id,
         )

@@ -1,6 +1,7 @@
 """The operators that spread hot keys give the results of the plain ones, and really do spread them."""
 
 import random
+from datetime import date
 from itertools import product
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from civitally.operators.joins import join_as_of, join_lookup, narrowed_to, repeat_for_each
 from civitally.operators.ordered import GroupOrder, LastKnown, Next, Previous, RowNumber, RunningTotal, rank_rows
 from civitally.operators.skew import MIN_SLICE_ROWS_SETTING, Side, join_spread
-from civitally.plans.sync.vehicle_facts import vehicle_facts
+from civitally.plans.citizens import lookalikes
+from civitally.plans.exports.file_exports import beside_current_owners
+from civitally.plans.sync.vehicle_facts import count_vehicle_facts, vehicle_facts
 from civitally.plans.systems import REPORT_DATE
 from tests.conftest import LARGE_DATA_SETTINGS
 from tests.frames import assert_rows, frame, plan_of, rows_of
@@ -61,6 +64,7 @@ def test_vehicle_facts_with_crowds_of_owners_vouchers_notes_and_posts(spark_at_s
     )
     counts = vehicle_facts(tables, REPORT_DATE).groupBy("application_id").count()
     assert_rows(counts, [(1, 100), (2, 101), (3, 101), (4, 100)])
+    assert (count_vehicle_facts(tables), count_vehicle_facts(tables, after_id=2)) == (402, 201)
 
 
 def test_only_inner_and_left_joins_can_be_spread(spark):
@@ -143,3 +147,33 @@ def test_children_are_narrowed_only_to_few_parents(spark_at_scale):
     children = spark_at_scale.range(100)
     assert narrowed_to(children, spark_at_scale.range(5), "id").count() == 5
     assert narrowed_to(children, spark_at_scale.range(6), "id").count() == 100
+
+
+def rows_per_task(df):
+    return [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_namesakes_with_one_birth_date_are_paired_once_and_in_many_tasks(spark, monkeypatch):
+    joins = []
+    monkeypatch.setattr(lookalikes, "join_spread", lambda *given: joins.append(join_spread(*given)) or joins[-1])
+    crowd = [(f"{number:013d}", date(1990, 1, 1), "a name") for number in range(1, 1501)]
+    pairs = lookalikes.lookalike_citizens(frame(spark, "cnic string, dob date, applicant_name string", *crowd))
+    assert pairs.where("citizen_a < citizen_b AND name_distance = 0").count() == 1500 * 1499 // 2
+    assert any("citizen <" in line for line in plan_of(pairs).splitlines() if line.startswith("Join condition"))
+    sizes = rows_per_task(joins[-1])
+    assert max(sizes) <= sum(sizes) / 4
+
+
+def test_many_applications_meet_many_owners_of_one_vehicle_in_many_tasks(spark):
+    crowd = range(1000)
+    tables = sources(
+        spark,
+        vehicle_applications=[{"id": number, "vehicle_id": 7} for number in crowd],
+        owners=[{"id": number, "vehicle_id": 7, "is_current": 2} for number in crowd],
+        vouchers=[payment(0, 0, system="vehicle")],
+        application_history_latest=[{"application_id": 0}],
+        application_histories=[post(number, 0, 1, january(1), "vehicle") for number in crowd],
+    )
+    exported = beside_current_owners(tables["vehicle_applications"], tables["owners"])
+    for sizes in map(rows_per_task, (exported, vehicle_facts(tables, REPORT_DATE))):
+        assert sum(sizes) == 1000**2 and max(sizes) <= sum(sizes) / 4
