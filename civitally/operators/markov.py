@@ -1,7 +1,9 @@
-"""Where an absorbing Markov chain ends, and how long it takes to get there.
+"""Where an absorbing Markov chain ends, and how long it takes to get there, by eliminating states.
 
-Each unknown obeys one linear equation per state: its departures times its value equal what the state contributes
-at once, plus the values of the states moved to, weighted by the counts of those moves.
+A state's equation is a set of *terms*: a ``weight`` for each ``next`` state, and one with a null ``next`` that has
+the weight of ending and what the state contributes to each unknown at once. Eliminating a state substitutes its
+terms wherever it is the next one. A move back to the same state is simply dropped, which accounts for any number of
+rounds of a loop. So the result is exact, and the work depends on the chain's shape and never on its counts.
 """
 
 import numpy as np
@@ -9,15 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.operators.shaping import literal_rows
-from civitally.operators.skew import join_parents
-from civitally.workspace import materialize
+from civitally.operators.skew import Side, join_parents, join_spread
+from civitally.workspace import Materialized, materialize
 
-# The equations of up to this many states are solved directly, as a matrix of at most 8 MB.
+# The last so many states are eliminated in a matrix of at most 8 MB.
 MAX_DENSE_STATES = 1000
-TOLERANCE = 1e-13
 
-# The chance of having ended at all is 1 once the others have converged.
-_UNKNOWNS = ["ended", "success_chance", "steps_left"]
+_UNKNOWNS = ["success_chance", "steps_left"]
+_AMOUNTS = ["weight", *_UNKNOWNS]
 
 
 def absorption(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
@@ -27,69 +28,78 @@ def absorption(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> Da
     Each ``state`` gets its ``visits``, its ``success_chance`` and the expected ``steps_left`` to further states.
     """
     moves = materialize(moves).frame
-    count, ends = F.col("count"), F.isnull("next")
-    leaves = ends | (F.col("next") != F.col("state"))
-    at_once = dict(zip(_UNKNOWNS, [ends, ends & F.col("is_success"), ~ends], strict=True))
-    states = moves.groupBy("state").agg(
-        F.sum(count).alias("visits"),
-        F.sum(F.when(leaves, count)).alias("departures"),
-        *(F.sum(F.when(applies, count).otherwise(0)).cast("double").alias(name) for name, applies in at_once.items()),
+    onward = moves.where("next != state").selectExpr("state", "next", "double(count)", "0d", "0d")
+    at_once = moves.selectExpr(
+        "state",
+        "NULL",
+        "if(next IS NULL, count, 0d)",
+        "if(next IS NULL AND is_success, count, 0d)",
+        "if(next IS NULL, 0d, count)",
     )
-    onward = moves.where(leaves & ~ends).select("state", "next", "count")
-    busiest = states.orderBy(F.desc("visits"), "state").take(max_dense_states + 1)
-    busy = literal_rows(moves.sparkSession, busiest[:max_dense_states], states.schema)
-    if len(busiest) <= max_dense_states:
-        return _DenseEquations(busy, onward).solve(busy).drop("ended")
-    return _solve_by_iteration(materialize(states).frame, onward, busy).drop("ended")
-
-
-class _DenseEquations:
-    """The equations of a bounded number of states, with the moves among them."""
-
-    def __init__(self, states: DataFrame, moves: DataFrame):
-        departures = dict(states.select("state", "departures").collect())
-        self._index = {state: number for number, state in enumerate(departures)}
-        self._matrix = np.diag(np.array(list(departures.values()), dtype=float))
-        for state, following, count in moves.collect():
-            self._matrix[self._index[state], self._index[following]] -= count
-
-    def solve(self, contributions: DataFrame) -> DataFrame:
-        """The states' unknowns, given what each gets from anything other than those moves."""
-        contributions = contributions.select("state", "visits", *_UNKNOWNS)
-        rows = sorted(contributions.collect(), key=lambda row: self._index[row.state])
-        values = np.linalg.solve(self._matrix, np.reshape([row[2:] for row in rows], (-1, len(_UNKNOWNS))))
-        in_range = np.abs(values.clip(0, [1, 1, np.inf])).tolist()
-        solved = [(row.state, row.visits, *unknowns) for row, unknowns in zip(rows, in_range, strict=True)]
-        return literal_rows(contributions.sparkSession, solved, contributions.schema)
-
-
-def _solve_by_iteration(states: DataFrame, onward: DataFrame, busy: DataFrame) -> DataFrame:
-    """Every pass takes in one more move to or from a rare state, and any number of moves among the busy ones.
-
-    So a runaway path that circles millions of times through a few states needs no more passes than any other.
+    terms, eliminated = _collected(onward.union(at_once).toDF("state", "next", *_AMOUNTS)), []
+    while terms.measures["states"] > max_dense_states:
+        with terms:
+            eliminated.append(materialize(_independent_equations(terms)))
+            terms = _collected(_substituted(terms, eliminated[-1]))
+
+    values = _solve_dense(terms.frame)
+    for equations in reversed(eliminated):
+        with equations:
+            values = values.unionByName(materialize(_evaluated(equations, values)).frame)
+    visits = moves.groupBy("state").agg(F.sum("count").alias("visits"))
+    return visits.join(values, "state").withColumn("success_chance", F.least("success_chance", F.lit(1.0)))
+
+
+def _collected(terms: DataFrame) -> Materialized:
+    summed = terms.groupBy("state", "next").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+    return materialize(summed, states=F.count_if(F.isnull("next")))
+
+
+def _independent_equations(terms: Materialized) -> DataFrame:
+    """The terms, scaled to a total weight of 1, of each state that has fewer links than all its neighbours.
+
+    No two such states are linked, so they can be eliminated together, and their few links make few new ones.
     """
-    is_inner = F.lit(True)
+    links = terms.frame.where("next IS NOT NULL").select("state", "next")
+    ends = terms.frame.select("state", "weight").union(links.selectExpr("next", "0d"))
+    standing = F.struct(F.count("*"), F.xxhash64("state"), "state")
+    with materialize(ends.groupBy("state").agg(standing.alias("standing"), F.sum("weight").alias("total"))) as states:
+        for end in ("state", "next"):
+            of_end = states.frame.select("state", "standing").toDF(end, f"of_{end}")
+            links = join_parents(links, of_end, end, "inner", terms.rows)
+        outdone = links.select(F.greatest("of_state", "of_next")["state"].alias("state")).distinct()
+        chosen = materialize(states.frame.join(outdone, "state", "left_anti").select("state", "total")).frame
+    scaled = (f"{name} / total AS {name}" for name in _AMOUNTS)
+    return join_parents(terms.frame, chosen, "state", "inner", terms.rows).selectExpr("state", "next", *scaled)
+
+
+def _substituted(terms: Materialized, equations: Materialized) -> DataFrame:
+    gone = equations.frame.where("next IS NULL").select("state", F.lit(True))
+    flagged = terms.frame
     for end in ("state", "next"):
-        onward = onward.join(F.broadcast(busy.selectExpr(f"state AS {end}", f"true AS busy_{end}")), end, "left")
-        is_inner &= F.isnotnull(f"busy_{end}")
-    equations = _DenseEquations(busy, onward.where(is_inner).select("state", "next", "count"))
-    outer = materialize(onward.where(~is_inner).select("state", "next", "count"))
-    busy_states = F.broadcast(busy.select("state"))
-
-    contributions, previously_ended = materialize(states), -1.0
-    while True:
-        rare = contributions.frame.join(busy_states, "state", "left_anti")
-        rare = rare.selectExpr("state", "visits", *(f"{name} / departures AS {name}" for name in _UNKNOWNS))
-        with contributions:
-            solved = equations.solve(contributions.frame.join(busy_states, "state", "left_semi"))
-            values = materialize(rare.unionByName(solved), ended=F.sum("ended"))
-        if values.measures["ended"] <= previously_ended * (1 + TOLERANCE):
-            return values.frame
-        previously_ended = values.measures["ended"]
-        later = (
-            join_parents(outer.frame, values.frame.withColumnRenamed("state", "next"), "next", "inner", outer.rows)
-            .selectExpr("state", *(f"count * {name} AS {name}" for name in _UNKNOWNS))
-            .unionByName(states, allowMissingColumns=True)
-        )
-        with values:
-            contributions = materialize(later.groupBy("state").sum(*states.columns[1:]).toDF(*states.columns))
+        flagged = join_parents(flagged, gone.toDF(end, f"{end}_is_gone"), end, rows=terms.rows)
+    entries = flagged.where("next_is_gone").selectExpr("state", "next AS via", "weight AS entering")
+    through = join_spread("via", Side(entries), Side(equations.frame.withColumnRenamed("state", "via")))
+    scaled = (f"entering * {name} AS {name}" for name in _AMOUNTS)
+    untouched = flagged.where("state_is_gone IS NULL AND next_is_gone IS NULL").select(terms.frame.columns)
+    return untouched.unionByName(through.where("NOT state <=> next").selectExpr("state", "next", *scaled))
+
+
+def _evaluated(equations: Materialized, values: DataFrame) -> DataFrame:
+    later = values.select(F.col("state").alias("next"), F.struct(*_UNKNOWNS).alias("later"))
+    sums = (F.expr(f"sum({name} + weight * zeroifnull(later.{name})) AS {name}") for name in _UNKNOWNS)
+    return join_parents(equations.frame, later, "next", rows=equations.rows).groupBy("state").agg(*sums)
+
+
+def _solve_dense(terms: DataFrame) -> DataFrame:
+    rows = terms.collect()
+    endings = [row for row in rows if row.next is None]
+    index = {row.state: number for number, row in enumerate(endings)}
+    matrix = np.zeros((len(index), len(index)))
+    for row in rows:
+        matrix[index[row.state], index[row.state]] += row.weight
+        if row.next is not None:
+            matrix[index[row.state], index[row.next]] -= row.weight
+    at_once = np.reshape([[row[name] for name in _UNKNOWNS] for row in endings], (-1, len(_UNKNOWNS)))
+    solved = zip(index, *np.abs(np.linalg.solve(matrix, at_once)).T.tolist(), strict=True)
+    return literal_rows(terms.sparkSession, solved, terms.select("state", *_UNKNOWNS).schema)

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
+from civitally.operators import markov
 from civitally.operators.markov import absorption
 from civitally.plans.audits.sampling import sample_per_district
 from civitally.plans.audits.table_health import busiest_keys, refresh_column_statistics
@@ -144,6 +145,18 @@ def test_a_chain_too_large_for_a_matrix_is_solved_despite_a_runaway_loop(spark):
     loop = [(1, 2, False, 10**6), (2, 1, False, 10**6), (2, None, True, 990), (1, 3, False, 10)]
     rare = [(3, 3, False, 50), (3, 4, False, 99), (3, 1, False, 1), (4, None, False, 99), (5, 1, False, 7)]
     moves = frame(spark, "state int, next int, is_success boolean, count bigint", *loop, *rare)
-    direct, iterated = (sorted(absorption(moves, max_dense_states=limit).collect()) for limit in (5, 2))
-    assert np.array(iterated) == pytest.approx(np.array(direct), rel=1e-9)
+    direct, eliminated = (sorted(absorption(moves, max_dense_states=limit).collect()) for limit in (5, 2))
+    assert np.array(eliminated) == pytest.approx(np.array(direct), rel=1e-9)
     assert direct[0].steps_left > 1000
+
+
+@pytest.mark.parametrize("states", [1002, 2500])
+def test_a_long_loop_among_rare_states_costs_no_extra_pass(spark, monkeypatch, states):
+    rare_loop = [(0, 1, False, 500), (1, 0, False, 499), (1, 2, False, 1), (2, 0, False, 1)]
+    onward = [(state, state + 1, False, 900) for state in range(2, states - 1)]
+    endings = [(state, None, state % 3 == 0, 700) for state in range(2, states)]
+    moves = frame(spark, "state int, next int, is_success boolean, count bigint", *rare_loop, *onward, *endings)
+    direct, passes, substituted = sorted(absorption(moves, max_dense_states=states).collect()), [], markov._substituted
+    monkeypatch.setattr(markov, "_substituted", lambda *given: passes.append(1) or substituted(*given))
+    assert np.array(sorted(absorption(moves).collect())) == pytest.approx(np.array(direct), rel=1e-9)
+    assert 1 <= len(passes) <= 4 and direct[0].steps_left > 999
