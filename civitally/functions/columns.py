@@ -53,3 +53,8 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 
 def row_count() -> Column:
     return F.expr("count(*)")
+
+
+def row_digest(names: Iterable[str]) -> Column:
+    """A 64-bit hash that is equal for equal rows. Spark's hash passes over nulls, so it is also told where they are."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(quoted, names))})")

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from civitally.functions.columns import listed, named, quoted, row_count
 
 
+class RepeatedKeyError(ValueError):
+    """Rows that should have one key each don't, and nothing says which of them counts."""
+
+
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Each key's greatest row by ``order``, taken whole, with any ``totals`` aggregated over the key's rows.
 
@@ -30,6 +34,11 @@ def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(row_count().alias("copies")).where(F.col("copies") > 1)
 
 
+def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
+    if example := repeated_keys(df, keys).first():
+        raise RepeatedKeyError(f"the source holds a key more than once: {example.asDict()}")
+
+
 def _keep(pick: str, df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
     chosen = F.expr(f"{pick}(struct({listed(others)}), struct({listed(order or others)})) AS _row")

@@ -1,41 +1,11 @@
-"""Column statistics and exact quantiles."""
+"""Exact quantiles of whole days."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import named, quoted, quoted_text, row_count
-
-
-def column_summaries(df: DataFrame) -> DataFrame:
-    """One row per column, from a single scan: row_count, null_count and a ``sketch`` of its distinct values."""
-
-    def summary(name: str) -> str:
-        column = quoted(name)
-        # The sketch takes few types, so it is given each value's hash.
-        return f"""struct(
-            {quoted_text(name)} AS column_name,
-            count(*) AS row_count,
-            count(*) - count({column}) AS null_count,
-            hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column}))) AS sketch
-        )"""
-
-    return df.selectExpr(f"array({', '.join(map(summary, df.columns))}) AS columns").select(F.inline("columns"))
-
-
-def merged_summaries(summaries: DataFrame) -> DataFrame:
-    """The summaries of a whole table, from those of its parts."""
-    return summaries.groupBy("column_name").agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("null_count").alias("null_count"),
-        F.hll_union_agg("sketch").alias("sketch"),
-    )
-
-
-def column_statistics(summaries: DataFrame) -> DataFrame:
-    """Summaries with an estimated ``distinct_count`` (standard error 1.6%) in place of the sketch."""
-    return summaries.withColumn("distinct_count", F.hll_sketch_estimate("sketch")).drop("sketch")
+from civitally.functions.columns import named, row_count
 
 
 def exact_day_quantiles(df: DataFrame, by: Sequence[str], days: str, percents: Mapping[str, int]) -> DataFrame:

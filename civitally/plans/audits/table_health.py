@@ -1,7 +1,6 @@
 """How large the synced tables are, how far they reach, and which keys dominate them."""
 
 import math
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +11,7 @@ from civitally.operators.incremental import table_profile
 from civitally.operators.shaping import union_systems
 from civitally.plans.systems import HUNTING, VEHICLE, of_system
 from civitally.sources.catalog import Tables, read_table
-from civitally.sources.metastore import store_table, stored_statistics
-from civitally.workspace import new_folder
+from civitally.sources.parquet_table import ParquetTable
 
 SYNCED_TABLES = """
     arms_applications arms_mirror driving_licenses vehicle_applications hunting_applications application_histories
@@ -58,10 +56,10 @@ def source_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics that the catalog holds after the driving extracts were stored there and analysed."""
-    table = f"driving_licenses_{uuid.uuid4().hex}"
-    store_table(read_table(spark, data_dir, "driving_licenses"), table, new_folder(spark, "driving_licenses").path)
-    return stored_statistics(spark, table)
+    """The statistics of the driving extracts, once they are stored and analysed as ``stored_driving_licenses``."""
+    table = ParquetTable.in_workspace(spark, "driving_licenses", read_table(spark, data_dir, "driving_licenses"))
+    table.refresh_statistics("stored_driving_licenses")
+    return table.statistics()
 
 
 def approx_busiest_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from civitally.sources.destination import Destination
 from civitally.sources.json_records import read_json_records
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import CUBE_RECORDS
-from civitally.workspace import materialize
+from civitally.workspace import counted, materialize
 
 # The cube's labels for an application whose fee is in, and for one whose fee isn't.
 PAID = {"payment": "Paid", "status": "Completed"}
@@ -66,11 +66,15 @@ def build_cube(facts: DataFrame) -> DataFrame:
 
 def publish_cube(cube: DataFrame, expected: DataFrame, destination: Destination) -> None:
     """Replace the stored cube, but only if it adds up to the one row of ``expected``: apps, rev or both."""
-    with materialize(cube) as built:
-        found, wanted = built.frame.agg(*cube_totals()).select(expected.columns).first(), expected.first()
+    observed, totals = counted(cube, **dict(zip(("apps", "rev"), cube_totals(), strict=True)))
+
+    def check_totals() -> None:
+        wanted = expected.first().asDict()
+        found = {name: totals.get[name] for name in wanted}
         if found != wanted:
             raise TotalsMismatchError(f"the cube for {destination.name} has {found}, but its input has {wanted}")
-        destination.replace(built.frame)
+
+    destination.replace(observed, approve=check_totals)
 
 
 def count_applications(tables: Tables) -> DataFrame:

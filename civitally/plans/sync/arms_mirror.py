@@ -5,18 +5,24 @@ The source is already one row per application, so the mirror copies whatever col
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.operators.incremental import id_chunks
-from civitally.operators.reconcile import IN_SYNC, SYNC_PLAN_LAYOUT, plan_sync, reconcile
+from civitally.operators.dedup import keep_last, require_unique
+from civitally.operators.incremental import Marks
+from civitally.operators.merge import rows_missing_from
+from civitally.operators.reconcile import IN_SYNC, SYNC_PLAN_LAYOUT, Reconciliation, SyncPlan, plan_sync, reconcile
 from civitally.operators.shaping import literal_rows
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
+from civitally.session import run_together
 from civitally.sources.catalog import read_table, table_path
 from civitally.sources.destination import Destination, MergeCounts
 from civitally.sources.parquet_table import ParquetTable
+from civitally.sources.source import Source, as_source
+from civitally.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,23 +44,37 @@ PERSONAL_COLUMNS = ("applicant_name", "applicant_father_name", "applicant_contac
 
 @dataclass(frozen=True)
 class MirrorReport:
-    """``plan`` is the row of ``plan_sync`` before the run, and ``check`` the row of ``reconcile`` after it."""
+    """How the two sides compared before the run, what it did, and how they compare after it."""
 
-    plan: Row
+    plan: SyncPlan
     run: RunReport
-    check: Row
+    check: Reconciliation
 
     def as_dict(self) -> dict:
-        return {"plan": self.plan.asDict(), "run": self.run.as_dict(), "check": self.check.asDict()}
+        return {"plan": asdict(self.plan), "run": self.run.as_dict(), "check": asdict(self.check)}
+
+
+@dataclass(frozen=True)
+class DeletionReport:
+    """``obsolete`` rows were found, and ``removed`` unless it was a dry run."""
+
+    run: RunReport
+    obsolete: int
+    removed: int
+    check: Reconciliation
+
+    def as_dict(self) -> dict:
+        return asdict(self) | {"run": self.run.as_dict()}
 
 
 def sync_mirror(
-    source: DataFrame,
+    source: DataFrame | Source,
     destination: Destination,
     mode: Mode | str,
     key: str = "id",
     batch_size: int = BATCH_SIZE,
     chunk_size: int | None = None,
+    version: str | None = None,
 ) -> MirrorReport:
     """Run the mirror in one mode, and then compare it with its source.
 
@@ -63,19 +83,20 @@ def sync_mirror(
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {', '.join(MODES)}, not {mode!r}")
-    plan = plan_sync(source, destination.read_or_empty(source.schema), key, batch_size).first()
+    source = as_source(source)
+    offered, stored = _marks(source, destination, key)
+    pending = offered if stored.max_id is None else source.marks(key, above=stored.max_id)
+    plan = plan_sync(offered, stored, pending, batch_size)
     log.info("%s holds %d rows and its source %d", destination.name, plan.target_rows, plan.source_rows)
 
-    loaded, check = 0, plan
+    loaded = 0
     if mode == Mode.FULL:
-        loaded = destination.replace(source)
-    elif mode == Mode.INCREMENTAL and plan.pending_rows:
-        for chunk in id_chunks(source, key, plan.first_pending_id, plan.last_pending_id, chunk_size):
-            loaded += destination.upsert(source.where(chunk), [key]).total
-    if mode == Mode.FULL or loaded:
-        check = reconcile(source, destination.read(), key).first()
-    level = logging.INFO if check.verdict == IN_SYNC else logging.WARNING
-    log.log(level, "%s against its source: %s (%+d rows)", destination.name, check.verdict, -check.row_difference)
+        loaded = destination.replace(one_row_per_id(source.rows, key, version))
+    elif mode == Mode.INCREMENTAL and pending.max_id is not None:
+        for chunk in source.chunks(key, pending.min_id, pending.max_id, chunk_size):
+            loaded += destination.upsert(one_row_per_id(source.between(key, *chunk), key, version), [key]).total
+    has_written = mode == Mode.FULL or loaded
+    check = _compared(destination, *(_marks(source, destination, key) if has_written else (offered, stored)))
 
     run = RunReport(
         mode=Mode(mode),
@@ -83,32 +104,69 @@ def sync_mirror(
         rows_after=check.target_rows,
         extracted=plan.source_rows if mode == Mode.FULL else plan.pending_rows,
         loaded=loaded,
-        mark_id=plan.target_max_id if plan.target_rows else None,
+        mark_id=stored.max_id,
     )
     return MirrorReport(plan, finish_run(destination, run), check)
 
 
+def one_row_per_id(rows: DataFrame, key: str, version: str | None) -> DataFrame:
+    """A mirror holds each id once, in its greatest ``version``. Without such a column, repeats are refused."""
+    if version is not None:
+        return keep_last(rows, [key], [version])
+    require_unique(rows, [key])
+    return rows
+
+
 def refresh_mirror(
-    source: DataFrame, destination: Destination, key: str = "id", keep: Sequence[str] = ()
+    source: DataFrame, destination: Destination, key: str = "id", keep: Sequence[str] = (), version: str | None = None
 ) -> MergeCounts:
     """Upsert the whole source, which also corrects the stale rows below the mark. Nothing is deleted.
 
     Rows that are already stored hold on to their values in the columns named by ``keep``.
     """
     update = source.drop(key, *keep).columns if keep else None
-    counts = destination.upsert(source, [key], update)
+    counts = destination.upsert(one_row_per_id(source, key, version), [key], update)
     log.info("%s: %d ids inserted, %d matched", destination.name, counts.inserted, counts.matched)
     return counts
 
 
-def fill_mirror_gaps(source: DataFrame, destination: Destination, key: str = "id") -> MergeCounts:
+def fill_mirror_gaps(
+    source: DataFrame, destination: Destination, key: str = "id", version: str | None = None
+) -> MergeCounts:
     """Insert the ids that the destination lacks, wherever they lie. Matched ids are skipped."""
-    inserted = destination.insert_missing(source, [key])
-    counts = MergeCounts(inserted=inserted, matched=source.count() - inserted)
+    rows = one_row_per_id(source, key, version)
+    inserted = destination.insert_missing(rows, [key])
+    counts = MergeCounts(inserted=inserted, matched=rows.count() - inserted)
     log.info("%s: %d rows inserted, %d skipped", destination.name, counts.inserted, counts.matched)
     return counts
 
 
+def remove_deleted(
+    source: DataFrame | Source, destination: Destination, key: str = "id", dry_run: bool = False
+) -> DeletionReport:
+    """Remove the stored rows whose id the source no longer has. Nothing else changes, and only ids are compared."""
+    source = as_source(source)
+    destination.require_exists()
+    with nullcontext() if dry_run else destination.exclusive():
+        before = destination.count()
+        with materialize(rows_missing_from(destination.read().select(key), source.rows, [key])) as obsolete:
+            removed = destination.swap(obsolete.frame).removed if obsolete.rows and not dry_run else 0
+        check = _compared(destination, *_marks(source, destination, key))
+        run = RunReport(Mode.DRY_RUN if dry_run else Mode.DELETE, before, check.target_rows, extracted=0)
+        return DeletionReport(finish_run(destination, run), obsolete.rows, removed, check)
+
+
+def _marks(source: Source, destination: Destination, key: str) -> list[Marks]:
+    return run_together(destination.spark, lambda: source.marks(key), lambda: destination.marks(key))
+
+
+def _compared(destination: Destination, offered: Marks, stored: Marks) -> Reconciliation:
+    check = reconcile(offered, stored)
+    level = logging.INFO if check.verdict == IN_SYNC else logging.WARNING
+    log.log(level, "%s against its source: %s (%+d rows)", destination.name, check.verdict, -check.row_difference)
+    return check
+
+
 def application_progress(mirror: DataFrame) -> DataFrame:
     return mirror.select(PROGRESS_COLUMNS).withColumn("total_amount", F.col("total_amount").cast("double"))
 
@@ -136,7 +194,7 @@ def arms_mirror_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a dry run reports: how source and mirror compare, and what a sync would move."""
     source = read_table(spark, data_dir, "arms_applications")
     report = sync_mirror(source, working_mirror(spark, data_dir), Mode.DRY_RUN)
-    return literal_rows(spark, [report.plan], SYNC_PLAN_LAYOUT)
+    return literal_rows(spark, [asdict(report.plan).values()], SYNC_PLAN_LAYOUT)
 
 
 def arms_mirror_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,3 +216,10 @@ def arms_mirror_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror = working_mirror(spark, data_dir)
     fill_mirror_gaps(read_table(spark, data_dir, "arms_applications"), mirror)
     return application_progress(mirror.read())
+
+
+def arms_mirror_delete_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mirror without the rows that were deleted at the source."""
+    mirror = working_mirror(spark, data_dir)
+    remove_deleted(read_table(spark, data_dir, "arms_applications"), mirror)
+    return application_progress(mirror.read())

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import row_count
 from civitally.operators.dedup import keep_first, keep_last
-from civitally.operators.incremental import delta_by_id, high_water_marks, id_chunks
+from civitally.operators.incremental import numeric_id
 from civitally.operators.shaping import canonical_values, tag_source
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
 from civitally.sources.catalog import read_table
 from civitally.sources.destination import Destination
+from civitally.sources.source import Source, as_source
 
 SOURCE_TABLE = "driving_licenses"
 LINEAGE_COLUMN = "source_table"
@@ -23,7 +24,7 @@ def replica_rows(source: DataFrame, source_name: str = SOURCE_TABLE) -> DataFram
 
 
 def sync_insert_only(
-    source: DataFrame,
+    source: DataFrame | Source,
     destination: Destination,
     source_name: str = SOURCE_TABLE,
     key: str = "id",
@@ -37,15 +38,17 @@ def sync_insert_only(
     Ids that surface late, below the mark, are missed until a run with ``force_full`` offers every row again.
     With ``chunk_size``, every so many ids are committed on their own, so a stop loses at most one chunk's work.
     """
-    destination.require_columns([*source.columns, LINEAGE_COLUMN])
+    source = as_source(source)
+    destination.require_columns([*source.rows.columns, LINEAGE_COLUMN])
+    order = [version] if version in source.rows.columns else [key]
     with nullcontext() if dry_run else destination.exclusive():
         stored = destination.marks(key)
-        offered = high_water_marks(delta_by_id(source, key, None if force_full else stored.max_id), key)
+        offered = source.marks(key, above=None if force_full else stored.max_id)
         loaded = 0
         if offered.max_id is not None and not dry_run:
-            for chunk in id_chunks(source, key, offered.min_id, offered.max_id, chunk_size):
-                earliest = keep_first(source.where(chunk), [key], [version] if version in source.columns else [key])
-                loaded += destination.insert_missing(replica_rows(earliest, source_name), [key], within=chunk)
+            for chunk in source.chunks(key, offered.min_id, offered.max_id, chunk_size):
+                earliest = replica_rows(keep_first(source.between(key, *chunk), [key], order), source_name)
+                loaded += destination.insert_missing(earliest, [key], within=numeric_id(key).between(*chunk))
         if loaded:
             destination.refresh_statistics()
         report = RunReport(

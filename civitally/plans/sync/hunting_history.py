@@ -17,6 +17,7 @@ from civitally.plans.systems import HUNTING, REPORT_DATE, code_list, of_system,
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
+from civitally.workspace import materialize
 
 ID = "application_id"
 KEY = [ID, "status_id", "status_update_date"]
@@ -58,12 +59,14 @@ def paid_history(tables: Tables, as_of: date, marks: Marks | None = None, reread
     """
     posts = of_system(tables["application_histories"], HUNTING)
     posts = delta_by_day_or_id(posts, ID, "updated_at", marks, reread_mark_day)
+    statuses = daily_statuses(posts, tables["lookups"])
     applications, vouchers = tables["hunting_applications"].withColumnRenamed("id", ID), tables["vouchers"]
     if marks is not None and marks.max_day is not None:
-        concerned = posts.select(ID).union(delta_by_id(applications, ID, marks.max_id).select(ID))
+        statuses = materialize(statuses).frame
+        concerned = statuses.select(ID).union(delta_by_id(applications, ID, marks.max_id).select(ID))
         count = concerned.count()
         applications, vouchers = (narrowed_to(rows, concerned, ID, count) for rows in (applications, vouchers))
-    joined = paid_applications(applications, vouchers).join(daily_statuses(posts, tables["lookups"]), ID, "left")
+    joined = paid_applications(applications, vouchers).join(statuses, ID, "left")
     # Older applications with no recent post now look as if they had no history; the marks drop them again.
     recent = delta_by_day_or_id(joined, ID, "status_update_date", marks, reread_mark_day)
     derived = {
@@ -96,7 +99,7 @@ def sync_hunting_history(
     else:
         if marks.row_count and not repeated_keys(destination.read(), KEY).isEmpty():
             repair_repeated_keys(destination, KEY)
-        extracted = loaded = destination.upsert(delta.repartitionByRange(*KEY), KEY).total
+        extracted = loaded = destination.upsert(delta, KEY).total
         rows_after = destination.count()
     mode = Mode.of_flags(force_full, dry_run)
     report = RunReport(mode, marks.row_count, rows_after, extracted, loaded, mark_id=marks.max_id)

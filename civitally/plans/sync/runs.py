@@ -23,6 +23,8 @@ class Mode(StrEnum):
     FULL = "full"
     FORCE_FULL = "force_full"
     INCREMENTAL = "incremental"
+    BACKFILL = "backfill"
+    DELETE = "delete"
     DRY_RUN = "dry_run"
 
     @classmethod

@@ -1,7 +1,7 @@
 """What a sync job needs of the table it writes to, whether that is Parquet files or a relational database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -31,6 +31,12 @@ class MergeCounts:
         return self.inserted + self.matched
 
 
+@dataclass(frozen=True)
+class SwapCounts:
+    removed: int
+    added: int
+
+
 class Destination(ABC):
     """A table whose every write is all or nothing. Writing to an absent table creates it.
 
@@ -59,19 +65,27 @@ class Destination(ABC):
     def read(self) -> DataFrame: ...
 
     @abstractmethod
-    def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the table's whole contents, and count them. They may be derived from the table itself."""
+    def replace(self, rows: DataFrame, approve: Callable[[], None] | None = None) -> int:
+        """Make ``rows`` the table's whole contents, and count them. They may be derived from the table itself.
+
+        ``approve`` is called once they are staged, and leaves the table as it was if it raises.
+        """
+
+    @abstractmethod
+    def append(self, rows: DataFrame, keys: Sequence[str] = ()) -> int:
+        """Add ``rows`` and count them. ``keys`` are the columns by which they will be looked up."""
 
     @abstractmethod
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` and count them."""
+    def swap(self, keys: DataFrame, rows: DataFrame | None = None) -> SwapCounts:
+        """Remove every stored row that agrees with a row of ``keys``, and add ``rows``, as one change."""
 
     @abstractmethod
     def upsert(self, rows: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None) -> MergeCounts:
         """Merge ``rows``, one per key, as ``operators.merge.upsert`` describes."""
 
     @abstractmethod
-    def refresh_statistics(self) -> None: ...
+    def refresh_statistics(self) -> None:
+        """Have the engine that plans queries on this table measure it anew."""
 
     def count(self) -> int:
         """The number of stored rows; 0 if the table is absent."""
@@ -88,7 +102,7 @@ class Destination(ABC):
         """
         self.require_columns(rows.columns)
         stored = self.read() if within is None else self.read().where(within)
-        return self.append(rows_missing_from(rows, stored, keys))
+        return self.append(rows_missing_from(rows, stored, keys), keys)
 
     def read_or_empty(self, layout: Layout) -> DataFrame:
         return self.read() if self.exists() else no_rows(self.spark, layout)

@@ -1,39 +1,45 @@
 """Statistics of tables in Spark's catalog, where the optimizer finds them when it plans later queries."""
 
-import logging
 import re
-
-from pyspark.sql import DataFrame, SparkSession
-
-from civitally.functions.columns import quoted, quoted_text
-from civitally.operators.shaping import literal_rows
-
-log = logging.getLogger(__name__)
-
-_STATISTICS_LAYOUT = "column_name string, row_count bigint, null_count bigint, distinct_count bigint"
-
-
-def analyze_table(spark: SparkSession, table: str) -> None:
-    """Recompute the table's size, row count and column statistics in one scan."""
-    spark.sql("ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS FOR ALL COLUMNS", {"table": table})
-
-
-def store_table(df: DataFrame, table: str, path: str) -> None:
-    """Write a new catalog table whose Parquet files lie at ``path``, and analyse it."""
-    df.write.saveAsTable(table, format="parquet", path=path)
-    analyze_table(df.sparkSession, table)
-    log.info("stored and analysed the table %s at %s", table, path)
-
-
-def stored_statistics(spark: SparkSession, table: str) -> DataFrame:
-    """What the catalog holds for each column: row_count, null_count and an estimated distinct_count."""
-    describe = f"DESCRIBE EXTENDED IDENTIFIER({quoted_text(table)})"
-    size = {row.col_name: row.data_type for row in spark.sql(describe).collect()}.get("Statistics", "")
-    counted = re.search(r"(\d+) rows", size)
-    if counted is None:
-        raise LookupError(f"{table} hasn't been analysed")
-    columns = []
-    for name in spark.table(table).columns:
-        figures = dict(spark.sql(f"{describe} {quoted(name)}").collect())
-        columns.append((name, int(counted[1]), int(figures["num_nulls"]), int(figures["distinct_count"])))
-    return literal_rows(spark, columns, _STATISTICS_LAYOUT)
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+
+from civitally.functions.columns import listed, quoted, quoted_text
+from civitally.sources.files import Folder
+
+STATISTICS_LAYOUT = "column_name string, row_count bigint, null_count bigint, distinct_count bigint"
+
+_PARTITION = "_batch"
+_MARK = "registered by civitally"
+
+
+def register_table(name: str, schema: T.StructType, root: Folder, batches: Sequence[str]) -> None:
+    """Make ``name`` an external table with a partition for each of these folders of Parquet files under ``root``.
+
+    An earlier registration is replaced, which touches no files. Any other table of that name is refused.
+    """
+    spark, table = root.spark, f"IDENTIFIER({quoted_text(name)})"
+    if spark.catalog.tableExists(name):
+        found = spark.catalog.getTable(name)
+        if (found.tableType, found.description) != ("EXTERNAL", _MARK):
+            raise ValueError(f"the catalog already has another table named {name}")
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(
+        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY ({_PARTITION} string)"
+        f" COMMENT '{_MARK}' LOCATION {quoted_text(root.uri)}"
+    )
+    places = {quoted_text(batch): quoted_text((root / batch).uri) for batch in batches}
+    if partitions := [f"PARTITION ({_PARTITION} = {batch}) LOCATION {place}" for batch, place in places.items()]:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+
+
+def analyze_table(spark: SparkSession, name: str, columns: Sequence[str]) -> list[tuple[str, int, int, int]]:
+    """Have Spark recompute a table's statistics in one scan, and give the columns' rows of ``STATISTICS_LAYOUT``."""
+    table = f"IDENTIFIER({quoted_text(name)})"
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {listed(columns)}")
+    size = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}["Statistics"]
+    rows = int(re.search(r"(\d+) rows", size)[1])
+    figures = {column: dict(spark.sql(f"DESCRIBE EXTENDED {table} {quoted(column)}").collect()) for column in columns}
+    return [(column, rows, int(own["num_nulls"]), int(own["distinct_count"])) for column, own in figures.items()]

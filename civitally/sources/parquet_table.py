@@ -6,8 +6,11 @@ does, readers see the previous version, and a failed write changes nothing. Supe
 storage's own retention rules; ``unused_files`` lists them.
 """
 
+import re
+import zlib
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -15,13 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civitally.functions.columns import struct_of
 from civitally.operators import merge
 from civitally.operators.joins import fits_broadcast
-from civitally.operators.shaping import Layout, as_struct, conform, frame_schema, no_rows
-from civitally.operators.statistics import column_statistics, column_summaries, merged_summaries
-from civitally.sources.destination import Destination, DestinationError, MergeCounts
+from civitally.operators.shaping import Layout, as_struct, conform, frame_schema, literal_rows, no_rows
+from civitally.session import run_together
+from civitally.sources.destination import Destination, DestinationError, MergeCounts, SwapCounts
 from civitally.sources.files import Folder
 from civitally.sources.ledger import Ledger
+from civitally.sources.metastore import STATISTICS_LAYOUT, analyze_table, register_table
 from civitally.workspace import Materialized, materialize, new_folder
 
 Version = dict[str, Any]
@@ -35,6 +40,7 @@ class ParquetTable(Destination):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path, Folder(spark, path))
         self.versions = Ledger(self.folder / "versions")
+        self._statistics = Ledger(self.folder / "analyses")
         self._data = self.folder / "data"
         self._held: Version | None = None
 
@@ -82,21 +88,38 @@ class ParquetTable(Destination):
         """The most recent note; empty if there has been none."""
         return (self._latest() or {}).get("last_note", {})
 
-    def replace(self, rows: DataFrame, note: Note | None = None) -> int:
+    def replace(self, rows: DataFrame, approve: Callable[[], None] | None = None, note: Note | None = None) -> int:
         """The table also takes on the columns of ``rows``."""
         base = self._latest()
         is_same_shape = base is not None and frame_schema(_layout_of(base)) == frame_schema(rows.schema)
         written = self._write(rows)
+        if approve:
+            with ExitStack() as unless_approved:
+                unless_approved.callback(written.discard)
+                approve()
+                unless_approved.pop_all()
         layout = _layout_of(base) if is_same_shape else frame_schema(rows.schema)
         self._publish(base, layout, _files_of(written), written.rows, note)
         return written.rows
 
-    def append(self, rows: DataFrame, note: Note | None = None) -> int:
+    def append(self, rows: DataFrame, keys: Sequence[str] = (), note: Note | None = None) -> int:
         base, rows = self._prepare(rows)
-        written = self._write(rows)
+        written = self._write(rows, keys)
         self._publish_change(base, [], [written], written.rows, note)
         return written.rows
 
+    def swap(self, keys: DataFrame, rows: DataFrame | None = None) -> SwapCounts:
+        """Only the files that hold one of the keys are rewritten."""
+        base, names = self._current(), keys.columns
+        written = [] if rows is None else [self._write(self._prepare(rows)[1], names)]
+        added = sum(part.rows for part in written)
+        with materialize(keys.distinct(), **_key_bounds(keys, names)) as removed:
+            touched, matched = self._find_matches(base, removed, names)
+            if touched:
+                written.append(self._write(_unconcerned(self._read(base, touched), removed, names)))
+        self._publish_change(base, touched, written, added, None)
+        return SwapCounts(removed=matched, added=added)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None) -> MergeCounts:
         if update is None:
             return self.merge(rows, keys)
@@ -111,14 +134,19 @@ class ParquetTable(Destination):
         and so is written just once.
         """
         base, rows = self._prepare(rows)
-        delta = self._write(rows, **_key_bounds(rows, keys))
+        delta = self._write(rows, keys)
         touched, matched = self._find_matches(base, delta, keys)
-        written = [delta]
-        if touched:
-            rewritten = conform(_rewritten(self._read(base, touched), delta, keys, resolve), rows.schema)
-            written.append(self._write(rewritten))
-            if resolve is not None:
-                written.pop(0).discard()
+        stored, written = self._read(base, touched), [delta]
+        if touched and resolve is None:
+            written.append(self._write(_unconcerned(stored, delta, keys)))
+        elif touched:
+            resolved = resolve(merge.rows_matching(stored, _probe(delta, keys), keys), delta.frame)
+            with delta:
+                written = run_together(
+                    self.spark,
+                    lambda: self._write(conform(resolved, rows.schema), keys),
+                    lambda: self._write(_unconcerned(stored, delta, keys)),
+                )
         self._publish_change(base, touched, written, delta.rows - matched, note)
         return MergeCounts(inserted=delta.rows - matched, matched=matched)
 
@@ -128,20 +156,24 @@ class ParquetTable(Destination):
         written = self._write(self._read(base, base["files"]).orderBy(*keys))
         self._publish_change(base, base["files"], [written], 0, None)
 
-    def refresh_statistics(self) -> None:
-        """Only the rows appended since the last refresh are scanned, unless older ones were rewritten."""
-        stored, version = self._summaries(), self.version()
-        described = stored.note().get("version")
-        appended = self.appended_between(described, version) if described else None
-        if appended is None:
-            summaries = column_summaries(self.appended_between(0, version))
-        else:
-            summaries = merged_summaries(stored.read().unionByName(column_summaries(appended)))
-        stored.replace(summaries, note={"version": version})
+    def refresh_statistics(self, catalog_name: str | None = None) -> None:
+        """Register the current version in Spark's catalog, analyse it there, and keep the figures beside the table.
+
+        The name is remembered from one refresh to the next. At first it is made from the table's path.
+        """
+        stored, layout = self._statistics.latest(), frame_schema(self.layout())
+        name = catalog_name or (stored["catalog_name"] if stored else _catalog_name(self.folder.uri))
+        register_table(name, layout, self._data, self._whole_batches())
+        figures = analyze_table(self.spark, name, layout.names)
+        self._statistics.append({"catalog_name": name, "version": self.version(), "columns": figures}, after=stored)
 
     def statistics(self) -> DataFrame:
         """As of the last refresh, each column's row_count, null_count and estimated distinct_count."""
-        return column_statistics(self._summaries().read())
+        return literal_rows(self.spark, self._last_refresh()["columns"], STATISTICS_LAYOUT)
+
+    def catalog_name(self) -> str:
+        """The name under which the last refresh registered the table."""
+        return self._last_refresh()["catalog_name"]
 
     def unused_files(self) -> list[str]:
         """Data files outside the current version. They can go once no reader or writer is at work."""
@@ -159,8 +191,17 @@ class ParquetTable(Destination):
             finally:
                 self._held = None
 
-    def _summaries(self) -> "ParquetTable":
-        return ParquetTable(self.spark, self.folder.path_of("statistics"))
+    def _last_refresh(self) -> dict[str, Any]:
+        if (entry := self._statistics.latest()) is None:
+            raise DestinationError(f"{self.name} hasn't been analysed")
+        return entry
+
+    def _whole_batches(self) -> list[str]:
+        """The data folders that make up the table. A catalog can't list single files, so stray ones are rewritten."""
+        base, outdated = self._current(), {file.split("/")[-2] for file in self.unused_files()}
+        if strays := [file for file in base["files"] if ":" in file or file.partition("/")[0] in outdated]:
+            self._publish_change(base, strays, [self._write(self._read(base, strays))], 0, None)
+        return sorted({file.partition("/")[0] for file in self._current()["files"]})
 
     def _latest(self) -> Version | None:
         return self._held or self.versions.latest()
@@ -184,7 +225,7 @@ class ParquetTable(Destination):
         return base, conform(rows, _layout_of(base))
 
     def _find_matches(self, base: Version, delta: Materialized, keys: Sequence[str]) -> tuple[list[str], int]:
-        """The files that hold one of the delta's keys, and how many such keys there are. Reads only key columns."""
+        """The files that hold one of the delta's keys, and how many such rows there are. Reads only key columns."""
         if not (base["files"] and delta.rows):
             return [], 0
         stored = self._read(base, base["files"]).select(*keys, F.expr("_metadata.file_name AS _file"))
@@ -194,8 +235,13 @@ class ParquetTable(Destination):
         matches = dict(merge.rows_matching(stored, delta.frame, keys).groupBy("_file").count().collect())
         return [file for file in base["files"] if file.rpartition("/")[2] in matches], sum(matches.values())
 
-    def _write(self, rows: DataFrame, /, **measures: Column) -> Materialized:
-        return materialize(rows, self._data.fresh("batch"), **measures)
+    def _write(self, rows: DataFrame, keys: Sequence[str] = ()) -> Materialized:
+        """Store rows with neighbouring ``keys`` in the same files, so that a later change to a few touches few."""
+        written = materialize(rows, self._data.fresh("batch"), **_key_bounds(rows, keys))
+        if not (keys and _is_scattered(written.frame, keys)):
+            return written
+        with written:
+            return replace(self._write(written.frame.orderBy(*keys)), measures=written.measures)
 
     def _publish_change(
         self, base: Version, retired: Sequence[str], written: Sequence[Materialized], inserted: int, note: Note | None
@@ -218,15 +264,30 @@ def _layout_of(version: Version) -> T.StructType:
     return T.StructType.fromJson(version["layout"])
 
 
-def _rewritten(stored: DataFrame, delta: Materialized, keys: Sequence[str], resolve: Resolve | None) -> DataFrame:
-    """The stored rows that the delta doesn't concern and, with ``resolve``, what becomes of the others."""
-    if not fits_broadcast(delta.frame, delta.rows):
-        rows = resolve(stored, delta.frame) if resolve else merge.rows_missing_from(stored, delta.frame, keys)
-        # The shuffle has scattered neighbouring keys. Left so, the next small merge would touch every file.
-        return rows.orderBy(*keys)
-    changed = F.broadcast(delta.frame.select(*keys))
-    kept = merge.rows_missing_from(stored, changed, keys)
-    return kept.unionByName(resolve(merge.rows_matching(stored, changed, keys), delta.frame)) if resolve else kept
+def _probe(delta: Materialized, keys: Sequence[str]) -> DataFrame:
+    """The delta's keys, to be broadcast if they are few."""
+    changed = delta.frame.select(*keys)
+    return F.broadcast(changed) if fits_broadcast(changed, delta.rows) else changed
+
+
+def _unconcerned(stored: DataFrame, delta: Materialized, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key isn't in the delta. If finding them takes a shuffle, their order is restored."""
+    kept = merge.rows_missing_from(stored, _probe(delta, keys), keys)
+    return kept if fits_broadcast(delta.frame, delta.rows) else kept.orderBy(*keys)
+
+
+def _is_scattered(files: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some file's range of keys reaches past that of its next neighbour."""
+    if len(files.inputFiles()) < 3:
+        return False
+    span = F.struct(F.min(struct_of(keys)).alias("least"), F.max(struct_of(keys)).alias("greatest")).alias("span")
+    in_order = files.groupBy("_metadata.file_name").agg(span).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    overlaps = "transform(spans, (span, place) -> span.greatest > get(spans, place + 2).least)"
+    return bool(in_order.selectExpr(f"array_contains({overlaps}, true)").first()[0])
+
+
+def _catalog_name(uri: str) -> str:
+    return f"{re.sub('[^a-z0-9]+', '_', uri.rpartition('/')[2].lower())}_{zlib.crc32(uri.encode()):08x}"
 
 
 def _files_of(written: Materialized) -> list[str]:

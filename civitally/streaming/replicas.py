@@ -54,7 +54,8 @@ def stream_version_archive(
         position = {"stream": stream_id(archive.spark, checkpoint), "batch": number}
         if not position.items() <= archive.note().items():
             batch = Batch(arrived, "id")
-            archive.append(batch.unseen_in(archive.read(), "updated_at"), note=position | {"received": batch.size})
+            unseen = batch.unseen_in(archive.read(), "updated_at")
+            archive.append(unseen, ["id"], note=position | {"received": batch.size})
 
     catch_up(rows, checkpoint, append)
 

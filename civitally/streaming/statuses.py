@@ -58,13 +58,13 @@ def stream_latest_status(inbox: Inbox, destination: ParquetTable, checkpoint: st
         return _latest_post(stored.unionByName(delta), F.sum("history_rows"))
 
     def count(arrived: DataFrame, _: int) -> None:
-        journal.append(Batch(arrived, "history_id").unseen_in(journal.read()))
+        journal.append(Batch(arrived, "history_id").unseen_in(journal.read()), ["history_id"])
         version = journal.version()
         uncounted = journal.appended_between(destination.note().get("journal_version", 0), version)
         note = {"journal_version": version}
         if uncounted is None:
             # The journal was compacted, so its new posts can't be told from the others.
-            destination.replace(_latest_post(journal.read(), row_count()), note)
+            destination.replace(_latest_post(journal.read(), row_count()), note=note)
         else:
             destination.merge(_latest_post(uncounted, row_count()), APPLICATION, add_to, note)
 

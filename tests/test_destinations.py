@@ -12,7 +12,7 @@ from civitally.operators.incremental import NO_MARKS, Marks
 from civitally.operators.shaping import as_struct
 from civitally.sources.database import private_database
 from civitally.sources.database_table import DatabaseTable
-from civitally.sources.destination import DestinationError, MergeCounts
+from civitally.sources.destination import DestinationError, MergeCounts, SwapCounts
 from civitally.sources.files import Folder
 from civitally.sources.ledger import ConcurrentRunError, Ledger, lease
 from civitally.sources.parquet_table import ParquetTable
@@ -82,10 +82,19 @@ def test_insert_missing_checks_the_columns_and_keeps_stored_rows(spark, destinat
     assert_rows(destination.read(), [*START, (3, "three", 30)])
 
 
+def test_a_swap_removes_every_row_of_its_keys_and_adds_others(spark, destination):
+    destination.append(frame(spark, LAYOUT, *START, (2, "again", 0), (None, "nobody", 0)))
+    keys, added = frame(spark, "id bigint", (2,), (2,), (None,), (9,)), [(2, "new", 1), (7, "other", 1)]
+    assert destination.swap(keys, frame(spark, LAYOUT, *added)) == SwapCounts(removed=3, added=2)
+    assert destination.swap(frame(spark, "name string", ("one",))) == SwapCounts(removed=1, added=0)
+    assert_rows(destination.read(), added)
+
+
 def test_a_failed_write_changes_nothing(spark, destination):
     destination.append(frame(spark, LAYOUT, *START))
     broken = failing(frame(spark, LAYOUT, (1, "new", 0), (5, "new", 0), (6, "new", 0)), "name", "id = 6")
-    for write in (destination.replace, destination.append, lambda rows: destination.upsert(rows, ["id"])):
+    keyed = (lambda rows: destination.upsert(rows, ["id"]), lambda rows: destination.swap(rows.select("id"), rows))
+    for write in (destination.replace, destination.append, *keyed):
         with pytest.raises(Exception, match=FAILURE):
             write(broken)
     assert_rows(destination.read(), START)
@@ -149,6 +158,23 @@ def test_statistics_follow_appends_and_rewrites(spark, table):
     assert of_names() == (5, 2, 2)
 
 
+def test_a_later_reader_and_the_optimizer_find_the_statistics(spark, table, tmp_path):
+    table.append(frame(spark, LAYOUT, *START))
+    table.upsert(frame(spark, LAYOUT, (1, None, 0), (3, None, 0)), ["id"])
+    table.refresh_statistics("fees_due")
+    later = ParquetTable(spark.newSession(), table.name)
+    assert_rows(later.statistics(), [("id", 3, 0, 3), ("name", 3, 2, 1), ("fee", 3, 0, 2)])
+    later.spark.conf.set("spark.sql.cbo.enabled", "true")
+    registered = later.spark.table(later.catalog_name())
+    assert_rows(registered.select("id"), zip([1, 2, 3]))
+    assert "rowCount=3" in registered._jdf.queryExecution().optimizedPlan().stats().toString()
+
+    spark.range(1).write.saveAsTable("someone_elses")
+    with pytest.raises(ValueError, match="another table"):
+        table.refresh_statistics("someone_elses")
+    assert spark.table("someone_elses").count() == 1
+
+
 def test_a_run_that_was_overtaken_cannot_publish(spark, table):
     table.create(LAYOUT)
     with table.exclusive():

@@ -11,6 +11,7 @@ from civitally.operators.dedup import keep_first, keep_last
 from civitally.operators.incremental import Marks
 from civitally.operators.reconcile import lost_id_ranges, plan_sync, row_diff
 from civitally.operators.validation import screen_for
+from civitally.sources.source import Source
 from tests.frames import assert_rows, frame, rows_of
 
 
@@ -75,19 +76,19 @@ def test_time_marks_are_strict_and_have_no_zone(spark_at_scale):
 
 
 def test_chunks_cover_every_id_once_and_skip_gaps(spark):
-    source = ids(spark, -2, 0, 1, 10**12, 10**12 + 1)
-    chunks = incremental.id_chunks(source, "id", -2, 10**12 + 1, width=3)
-    taken = [sorted(row.id for row in source.where(chunk).collect()) for chunk in chunks]
+    source = Source(ids(spark, -2, 0, 1, 10**12, 10**12 + 1, 10**13))
+    chunks = source.chunks("id", -2, 10**12 + 5, width=3)
+    taken = [sorted(row.id for row in source.between("id", *chunk).collect()) for chunk in chunks]
     assert taken == [[-2, 0], [1], [10**12, 10**12 + 1]]
     with pytest.raises(ValueError, match="at least one id"):
-        list(incremental.id_chunks(source, "id", 0, 5, width=0))
+        list(source.chunks("id", 0, 5, width=0))
 
 
 def test_equal_counts_are_in_sync_though_rows_differ(spark):
     layout = "id bigint, text string, score double"
     source = frame(spark, layout, (1, None, float("nan")), (2, "", 1.0), (4, "new", 1.0))
     target = frame(spark, layout, (1, None, float("nan")), (2, None, 2.0), (3, "gone", 1.0))
-    plan = plan_sync(source, target, "id", batch_size=2).first()
+    plan = plan_sync(Source(source).marks("id"), Source(target).marks("id"), Source(source).marks("id", above=3), 2)
     assert (plan.verdict, plan.pending_rows, plan.incremental_batches, plan.full_batches) == ("in sync", 1, 1, 2)
     differences = [(2, "changed", "text,score"), (3, "extra", None), (4, "missing", None)]
     assert_rows(row_diff(source, target, "id"), differences)
@@ -105,3 +106,10 @@ def test_a_screen_follows_the_destinations_columns(spark):
     assert_rows(screen.accepted(rows), [(1, "ab", date(2000, 1, 1))])
     reasons = [(None, "missing_id"), (3, "code_too_long"), (4, "bad_born")]
     assert_rows(screen.rejected(rows).select("id", "reason"), reasons)
+
+
+def test_a_value_that_moves_to_the_next_column_is_a_change_and_the_sign_of_zero_is_not(either_spark):
+    layout = "id bigint, a string, b string, score double"
+    source = frame(either_spark, layout, *((n, "x", None, 0.0) for n in range(9)))
+    target = frame(either_spark, layout, (0, "x", None, -0.0), *((n, None, "x", 0.0) for n in range(1, 9)))
+    assert_rows(row_diff(source, target, "id"), [(n, "changed", "a,b") for n in range(1, 9)])
