@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.dates import days_between, to_day
+from civitally.operators.merge import rows_matching, rows_missing_from
 from civitally.operators.shaping import conform
 from civitally.operators.skew import join_parents
 from civitally.plans.systems import VEHICLE, paid_vouchers
@@ -49,16 +50,20 @@ def waiting_payments(matches: ParquetTable) -> ParquetTable:
 
 
 def _match(batch: DataFrame, known: ParquetTable, waiting: ParquetTable, matches: ParquetTable) -> None:
-    """Each of the three writes can be repeated, and a voucher stops waiting only once its match is stored."""
-    is_payment = F.col("voucher_id").isNotNull()
-    filed = Batch(conform(batch.where(~is_payment), _APPLICATION_LAYOUT), "application_id")
-    known.append(filed.unseen_in(known.read()))
+    """Each of the three writes can be repeated, and a voucher stops waiting only once its match is stored.
 
-    offered = conform(batch.where(is_payment), _PAYMENT_LAYOUT).unionByName(waiting.read())
-    payments = Batch(offered, "application_id")
+    Waiting vouchers are only looked up by the batch's own applications, so old orphans add nothing to its cost.
+    """
+    is_payment, key = F.col("voucher_id").isNotNull(), "application_id"
+    filed = Batch(conform(batch.where(~is_payment), _APPLICATION_LAYOUT), key)
+    known.append(filed.unseen_in(known.read()), [key])
+
+    woken = rows_matching(filed.related(waiting.read()), filed.rows, [key])
+    payments = Batch(conform(batch.where(is_payment), _PAYMENT_LAYOUT).unionByName(woken), key)
     candidates = payments.related(known.read()).withColumn("found", F.lit(True))
     unmatched = payments.unseen_in(matches.read(), "voucher_id")
-    with materialize(join_parents(unmatched, candidates, "application_id", rows=payments.size)) as tried:
+    with materialize(join_parents(unmatched, candidates, key, rows=payments.size)) as tried:
         days_to_pay = days_between("applied_on", "payment_date")
-        matches.append(conform(tried.frame.where("found"), MATCH_LAYOUT, {"days_to_pay": days_to_pay}))
-        waiting.replace(conform(tried.frame.where(F.isnull("found")), _PAYMENT_LAYOUT))
+        matches.append(conform(tried.frame.where("found"), MATCH_LAYOUT, {"days_to_pay": days_to_pay}), [key])
+        orphans = conform(tried.frame.where(F.isnull("found")), _PAYMENT_LAYOUT)
+        waiting.swap(woken.select(key), rows_missing_from(orphans, payments.related(waiting.read()), ["voucher_id"]))

@@ -4,9 +4,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from civitally.operators.shaping import conform
 from civitally.sources.parquet_table import ParquetTable
-from civitally.sources.schemas import CUBE_RECORDS
+from civitally.sources.schemas import CUBE_RECORDS, DRIVING_LICENSES
 from civitally.streaming import payments, replicas, statuses, totals
 from civitally.streaming.inbox import Inbox
 from tests.frames import assert_rows, frame, sparse_frame
@@ -124,3 +126,26 @@ def test_a_payment_matches_whichever_side_comes_first(spark, inbox, destination,
         run_and_replay(payments.stream_payment_matches, inbox, voucher_inbox)
     assert_rows(destination.read().select("voucher_id", "application_id", "days_to_pay"), [(11, 1, 4), (12, 2, 4)])
     assert_rows(payments.waiting_payments(destination).read().select("voucher_id"), [(13,)])
+
+    waiting = payments.waiting_payments(destination)
+    untouched = waiting.version(), waiting.read().inputFiles()
+    deliver(inbox, source_table(spark, "vehicle_applications", {"id": 4}, {"id": 0}))
+    deliver(voucher_inbox, source_table(spark, "vouchers", payment(14, 4, system="vehicle")))
+    run_and_replay(payments.stream_payment_matches, inbox, voucher_inbox)
+    assert destination.count() == 3 and (waiting.version(), waiting.read().inputFiles()) == untouched
+
+
+def test_a_few_neighbouring_updates_rewrite_few_files_of_a_shuffled_load(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    inbox, table = Inbox(session, str(tmp_path / "inbox")), ParquetTable(session, str(tmp_path / "table"))
+
+    def load(ids, day):
+        shuffled = ids.orderBy(F.xxhash64("id"))
+        deliver(inbox, conform(shuffled, DRIVING_LICENSES, {"updated_at": F.lit(f"2026-01-0{day}")}))
+        replicas.stream_latest_versions(inbox, table, str(tmp_path / "checkpoint"))
+        return set(table.read().inputFiles())
+
+    before, after = load(session.range(13_000), 1), load(session.range(6000, 6050), 2)
+    assert len(before) >= 8 and 1 <= len(before - after) <= 2
+    assert_rows(table.read().groupBy(F.day("updated_at")).count(), [(1, 12_950), (2, 50)])
