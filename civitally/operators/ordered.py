@@ -124,8 +124,8 @@ class GroupOrder:
         if self._cuts is not None:
             self.most_slices += max(size for (size,) in self._cuts.select(F.size("_cuts")).collect())
 
-    def scan(self, df: DataFrame, partition_per_slice: bool = False, **scans: Scan) -> DataFrame:
-        """Add a column for each scan. With ``partition_per_slice``, partition n holds the n-th slices.
+    def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
+        """Add a column for each scan.
 
         The result may also carry ``slice_column``. Leave it in for a further scan, which then needs no shuffle.
         """
@@ -136,8 +136,7 @@ class GroupOrder:
             )
         sliced = self.with_slices(df)
         rows = Window.partitionBy(*self.by, self.slice_column).orderBy(*self.order)
-        placed = sliced.repartitionById(self.most_slices, self.slice_column) if partition_per_slice else sliced
-        local = placed.withColumns({name: scan.within_slice(rows) for name, scan in scans.items()})
+        local = sliced.withColumns({name: scan.within_slice(rows) for name, scan in scans.items()})
         same_slice = (self._group() == F.col("_group")) & (F.col(self.slice_column) == F.col("_slice"))
         return (
             local.join(F.broadcast(self._carries(sliced, scans)), same_slice, "left")

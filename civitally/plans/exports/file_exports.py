@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.columns import row_count
-from civitally.operators.incremental import high_water_marks, numeric_id
+from civitally.operators.incremental import WINDOW_WIDTH, numeric_id, window_start
 from civitally.operators.ordered import GroupOrder, RowNumber
 from civitally.operators.shaping import tag_source, unique_column_names
 from civitally.operators.skew import Side, join_spread
@@ -15,16 +15,12 @@ from civitally.plans.systems import APPLICATION, current_owners
 from civitally.sources.bulk_text import write_bulk_text
 from civitally.sources.catalog import read_table
 from civitally.sources.csv_staging import read_csv, write_csv
+from civitally.sources.source import Source, as_source
 from civitally.workspace import materialize, new_folder
 
-WINDOW_WIDTH = 50_000
-
-# Spark numbers part files with five digits, so names sort correctly only up to this many.
-MAX_ORDERED_FILES = 100_000
-
 
 def extract_id_windows(
-    source: DataFrame,
+    source: DataFrame | Source,
     landing_dir: str,
     key: str = "id",
     width: int = WINDOW_WIDTH,
@@ -35,18 +31,16 @@ def extract_id_windows(
 
     Bounds that aren't given are fixed before reading, so rows that arrive meanwhile wait for the next extract.
     """
-    if width < 1:
-        raise ValueError(f"a window must be at least one id wide, not {width}")
+    source = as_source(source)
     if first is None or last is None:
-        marks = high_water_marks(source, key)
+        marks = source.marks(key)
         first = marks.min_id if first is None else first
         last = marks.max_id if last is None else last
-    source.where(numeric_id(key).between(first, last)).write.parquet(landing_dir)
+    start, rows = window_start(key, first, width), source.between(key, first, last, width)
+    rows.write.parquet(landing_dir)
 
-    landed = source.sparkSession.read.schema(source.schema).parquet(landing_dir).select(numeric_id(key).alias("id"))
-    into_window = F.pmod(F.pmod("id", F.lit(width)) - (first or 0) % width, F.lit(width))
-    start = F.col("id") - into_window
-    return landed.groupBy(start.alias("window_start"), (start + (width - 1)).alias("window_end")).agg(
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(landing_dir).select(start, numeric_id(key).alias("id"))
+    return landed.groupBy("window_start", (F.col("window_start") + (width - 1)).alias("window_end")).agg(
         row_count().alias("row_count"),
         F.count_distinct("id").alias("distinct_ids"),
         F.min("id").alias("first_id"),
@@ -55,16 +49,17 @@ def extract_id_windows(
 
 
 def export_in_order(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
-    """Write Parquet files that give the rows in ``order`` when read by name, numbered in ``position``.
+    """Write Parquet files that give the rows in ``order`` when read by path, numbered in ``position``.
 
-    One shuffle both sorts and numbers the rows. Returns them as read back.
+    One shuffle both sorts and numbers the rows. Each slice is one file in a folder with its zero-padded number,
+    because Spark's own file numbers sort correctly only up to five digits. Returns the rows as read back.
     """
     ordering = GroupOrder(rows, [], order)
-    if ordering.most_slices > MAX_ORDERED_FILES:
-        raise ValueError(f"{ordering.most_slices} files wouldn't sort by name; use fewer shuffle partitions")
-    numbered = ordering.scan(rows, partition_per_slice=True, position=RowNumber()).select("position", *rows.columns)
-    numbered.sortWithinPartitions("position").write.option("maxRecordsPerFile", 0).parquet(path)
-    return rows.sparkSession.read.schema(numbered.schema).parquet(path)
+    numbered = ordering.scan(ordering.with_slices(rows), position=RowNumber())
+    part = F.format_string("%010d", F.zeroifnull(ordering.slice_column)).alias("part")
+    parts = numbered.select(part, "position", *rows.columns).sortWithinPartitions("part", "position")
+    parts.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy="part")
+    return rows.sparkSession.read.schema(parts.drop("part").schema).parquet(path, recursiveFileLookup=True)
 
 
 def beside_current_owners(applications: DataFrame, owners: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civitally.operators.joins import join_dimension
 from civitally.operators.shaping import Layout, as_struct
+from civitally.workspace import materialize
 
 # An array is parsed in one piece, by us and by its other readers, so it has to stay small.
 RECORDS_PER_ARRAY = 100_000
@@ -39,30 +41,41 @@ def write_json_arrays(df: DataFrame, path: str, records_per_file: int = RECORDS_
 
 
 def read_json_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read every file under ``path``, whichever layout each has. A malformed file is an error that names it."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    opens_array = F.col("value").rlike(r"(?s)\A\x{FEFF}?\s*\[(?!.*\]\s*\z)")
-    openings = lines.where((F.col("_metadata.file_block_start") == 0) & opens_array)
-    array_files = [file for (file,) in openings.select("_metadata.file_path").distinct().collect()]
-    is_array_file = F.col("_metadata.file_path").isin(array_files)
-
-    # Conditions on the path choose among the files; the others are never opened.
-    by_line = spark.read.schema(layout).options(**_TIME_FORMAT, mode="FAILFAST", recursiveFileLookup=True).json(path)
-    if not array_files:
-        return by_line
-    whole_files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).where(is_array_file)
-    return by_line.where(~is_array_file).unionByName(_array_records(whole_files, as_struct(layout)))
-
-
-def _array_records(files: DataFrame, record: T.StructType) -> DataFrame:
+    """Read every file under ``path``, whichever layout each has. A malformed file is an error that names it.
+
+    A file whose array spans several lines is parsed whole, and any other line by line. Which is which is a table
+    that the tasks join, so the files may be of any number.
+    """
+
+    def texts(whole_files: bool) -> DataFrame:
+        read = spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True)
+        content = F.ltrim("value", F.lit(f"{_BYTE_ORDER_MARK} \t\r\n")).alias("content")
+        return read.select(content, "_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start")
+
+    lines = texts(whole_files=False).where("content != ''")
+    openings = lines.where("file_block_start = 0").where(F.col("content").rlike(r"(?s)\A\[(?!.*\]\s*\z)"))
+    spanning = materialize(openings.select("file_path", "file_size").distinct(), largest=F.max("file_size"))
+    if not spanning.rows:
+        return _records(lines, as_struct(layout))
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        return join_dimension(rows, spanning.frame.selectExpr("file_path", "true AS spans"), "file_path", spanning.rows)
+
+    # The condition on the size chooses among the files, so a larger one, of lines, is never read in one piece.
+    whole = flagged(texts(whole_files=True).where(F.col("file_size") <= spanning.measures["largest"])).where("spans")
+    return _records(flagged(lines).where("spans IS NULL").unionByName(whole), as_struct(layout))
+
+
+def _records(texts: DataFrame, record: T.StructType) -> DataFrame:
+    """The records in each ``content``, which is one record or an array of them."""
     # Spark's own multi-line reader stops at the closing bracket and would drop whatever follows it without a
     # word. Inside an object, anything after the array is a syntax error.
-    content = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
-    wrapped = F.concat(F.lit('{"records":'), content, F.lit(',"complete":true}'))
+    array = F.expr("if(startswith(content, '['), content, '[' || content || ']')")
+    wrapped = F.concat(F.lit('{"records":'), array, F.lit(',"complete":true}'))
     envelope = T.StructType().add("records", T.ArrayType(record)).add("complete", "boolean").add("damaged", "string")
     parsed = F.from_json(wrapped, envelope, {**_TIME_FORMAT, "columnNameOfCorruptRecord": "damaged"})
-    file = F.col("file")
-    error = F.raise_error(F.concat(F.lit("malformed JSON array in "), "path"))
-    return files.select(parsed.alias("file"), F.col("_metadata.file_path").alias("path")).select(
-        F.inline(F.when(file["complete"] & file["damaged"].isNull(), file["records"]).otherwise(error))
+    text = F.col("text")
+    error = F.raise_error(F.concat(F.lit("malformed JSON in "), "file_path"))
+    return texts.select(parsed.alias("text"), "file_path").select(
+        F.inline(F.when(text["complete"] & text["damaged"].isNull(), text["records"]).otherwise(error))
     )

@@ -65,8 +65,8 @@ def test_bulk_text_can_be_split_and_unescaped(spark, tmp_path):
 def test_ordered_files_read_by_name_give_the_positions_in_order(spark_at_scale, tmp_path):
     rows = spark_at_scale.range(900).selectExpr("if(id % 3 = 0, 5, nullif(id % 11, 0)) AS key", "id")
     export_in_order(rows, ["key", "id"], str(tmp_path / "export"))
-    files = sorted(tmp_path.glob("export/*.parquet"))
-    written = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+    files = sorted(tmp_path.glob("export/*/*.parquet"))
+    written = [tuple(row.values()) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert len(files) > 10
     assert written == [(position, *row) for position, row in enumerate(rows.orderBy("key", "id").collect(), start=1)]
 
