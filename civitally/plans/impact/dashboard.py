@@ -12,7 +12,7 @@ from civitally.operators.ordered import top_rows
 from civitally.operators.shaping import literal_rows
 from civitally.plans.impact.cube import cube_records, cube_totals
 from civitally.plans.impact.districts import explore_districts
-from civitally.plans.impact.filters import ALL, NO_FILTERS, Filters, on_tabs, slice_cube, tab_list
+from civitally.plans.impact.filters import ALL, NO_FILTERS, Filters, on_tabs, slice_as_shown, tab_list
 from civitally.plans.impact.kpis import kpi_labels, kpi_totals
 from civitally.plans.impact.measures import DEFAULT_RATES, ImpactRates
 from civitally.plans.systems import or_unknown
@@ -101,7 +101,7 @@ def publish_dashboard(
     if filters.system == ALL:
         tabs = tabs.union(cube.select("system_name")).distinct()
     # The records are reduced to cells once; all four tables are drawn from those.
-    sliced = slice_cube(cube, filters).groupBy(*cube.drop("status", "apps", "rev").columns).agg(*cube_totals())
+    sliced = slice_as_shown(cube, filters).groupBy(*cube.drop("status", "apps", "rev").columns).agg(*cube_totals())
     with materialize(sliced) as cells, materialize(tabs) as shown:
         sections = chart_sections(cells.frame, shown.frame)
         run_together(

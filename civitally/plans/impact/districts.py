@@ -12,7 +12,7 @@ from civitally.operators.joins import repeat_for_each
 from civitally.operators.merge import join_on_keys
 from civitally.operators.ordered import rank_rows
 from civitally.operators.shaping import search_rows
-from civitally.plans.impact.filters import ALL, Filters, on_tabs, slice_cube, tab_list
+from civitally.plans.impact.filters import ALL, Filters, on_tabs, slice_as_shown, tab_list
 from civitally.plans.impact.measures import DEFAULT_RATES, ImpactRates, rounded_measure, with_impact
 from civitally.plans.systems import HUNTING, arms_district, arms_revenue, or_unknown
 from civitally.sources.catalog import read_table
@@ -78,11 +78,8 @@ def explore_districts(
     """
     tabs = tab_list(cube.sparkSession, filters.system) if tabs is None else tabs
     stated = on_tabs(targets).groupBy("tab").agg(F.sum("target_apps").alias("stated_apps"))
-    recorded = (
-        on_tabs(slice_cube(cube, filters))
-        .groupBy("tab", or_unknown("district").alias("district"))
-        .agg(F.sum("apps").alias("recorded_apps"))
-    )
+    shown = on_tabs(slice_as_shown(cube, filters))
+    recorded = shown.groupBy("tab", "district").agg(F.sum("apps").alias("recorded_apps"))
     profile = arms_district_totals(arms)
     if filters.district != ALL:
         profile = profile.where(F.col("district") == filters.district)

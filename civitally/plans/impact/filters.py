@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import all_of
 from civitally.operators.shaping import literal_rows
-from civitally.plans.systems import VEHICLE
+from civitally.plans.systems import VEHICLE, or_unknown
 from civitally.sources.catalog import read_table
 
 ALL = "ALL"
@@ -45,6 +45,11 @@ def slice_cube(cube: DataFrame, filters: Filters) -> DataFrame:
     return cube.where(filters.condition())
 
 
+def slice_as_shown(cube: DataFrame, filters: Filters) -> DataFrame:
+    """For reports that show a null district as 'Unknown': choosing that district then takes those rows too."""
+    return slice_cube(cube.withColumn("district", or_unknown("district")), filters)
+
+
 def on_tabs(cube: DataFrame) -> DataFrame:
     """Each row twice: with its system as ``tab``, and with a null ``tab``, which stands for all systems."""
     return cube.withColumn("tab", F.explode(F.array("system_name", F.lit(None))))

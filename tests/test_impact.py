@@ -112,3 +112,16 @@ def test_the_whole_chain_can_simply_be_started_again(spark, tmp_path):
     impact = refresh_impact(spark, tables, str(tmp_path))
     assert_rows(impact.select("system_name", "district", "apps", "revenue"), [("hunting", "Unknown", 1, 42)])
     assert ParquetTable(spark, str(tmp_path / "copies" / "hunting_applications")).read().count() == 1
+
+
+@pytest.mark.parametrize("district", ["north", "Unknown"])
+def test_a_chosen_district_shows_what_the_whole_table_shows_for_it(spark, arms, tmp_path, district):
+    tallies = (("north", 1), (None, 20), ("Unknown", 300))
+    records = [{"system_name": "arms", "ym": "2025-01", "district": name, "apps": apps} for name, apps in tallies]
+    cube, targets = sparse_frame(spark, CUBE_RECORDS, *records), frame(spark, TARGETS)
+    chosen = Filters(district=district)
+    whole = explore_districts(cube, arms, targets, Filters()).where(f"district = '{district}'").drop("position")
+    assert rows_of(explore_districts(cube, arms, targets, chosen).drop("position")) == rows_of(whole)
+    sections = publish_dashboard(cube, arms, targets, str(tmp_path), chosen).where("section = 'total'")
+    written = {row["apps"] for row in [*json_records(tmp_path / "districts"), *sections.collect()]}
+    assert written == {whole.first().apps} == {1 if district == "north" else 320}
