@@ -4,11 +4,15 @@ Records with the same usable national id start out as one *identity*; a record w
 itself. A *rule* is a set of other fields, and proposes to link the identities that agree on all of them.
 
 Nobody has labelled any links, but the national ids can judge a rule: where both ends of a proposed link have one,
-the link is right if the two ids are a typing slip apart. The share of such links is the rule's learned precision.
+the link is right if typing slips explain all that differs. The share of such links is the rule's learned precision.
 Where relatives share a phone and an address, that rule scores low; a name with a birth date scores high, until a
 population grows so large that it doesn't. Only precise rules may link identities that lack an id.
 
-All who agree under a rule are compared with one anchor among them, so the work is linear in the records.
+Disagreement counts as well. The slips that it would take to explain two identities' ids, names and birth dates are
+added up, and no rule links them beyond ``MAX_SLIPS``. That keeps apart siblings with like names and adjacent ids.
+
+All who agree under a rule are compared with one anchor among them, so the work is linear in the records. Some rules
+ask for a like id as well, so that two spellings of one id meet even where a busier relative is the anchor.
 """
 
 import logging
@@ -19,13 +23,12 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import ColumnOrName, as_column, listed, named, row_count
 from civitally.functions.dates import strict_date
-from civitally.functions.identity import citizen_number, citizen_text, phone_number
+from civitally.functions.identity import NATIONAL_ID_DIGITS, citizen_number, citizen_text, phone_number
 from civitally.operators.dedup import keep_last
 from civitally.operators.graph import follow_links
-from civitally.operators.shaping import conform, union_systems
-from civitally.operators.skew import join_parents
+from civitally.operators.skew import Side, join_parents, join_spread
+from civitally.plans.citizens.registers import credible_birth_date, register_records
 from civitally.plans.citizens.spelling import learn_alphabet, plain_spelling, with_letters_replaced
-from civitally.plans.systems import latest_licenses
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.workspace import Materialized, materialize
 
@@ -33,47 +36,18 @@ log = logging.getLogger(__name__)
 
 FIELDS = ("name", "father", "dob", "phone", "address")
 TEXT_FIELDS = ("name", "father", "address")
-RULES = [*combinations(FIELDS, 2), ("name", "father", "dob")]
-
-# Each table's column for the national id and for those of the fields that it has.
-_VEHICLE_COLUMNS = {
-    "national_id": "cnic",
-    "name": "applicant_name",
-    "father": "father_name",
-    "dob": "dob",
-    "phone": "contact",
-    "address": "permanent_address",
-}
-SOURCE_COLUMNS = {
-    "vehicle_applications": _VEHICLE_COLUMNS,
-    "owners": _VEHICLE_COLUMNS,
-    "arms_applications": {
-        "national_id": "applicant_cnic",
-        "name": "applicant_name",
-        "father": "applicant_father_name",
-        "dob": "applicant_dob",
-        "phone": "applicant_contact_no",
-    },
-    "driving_licenses": {
-        "national_id": "cnic",
-        "name": "applicant_name",
-        "dob": "dob",
-        "phone": "contact",
-        "address": "address",
-    },
-    "hunting_applications": {"national_id": "applicant_cnic", "dob": "applicant_dob", "address": "permanent_address"},
-}
-
-# What clerks and exports put in a field that they have no value for.
-PLACEHOLDERS = ("1900-01-01", "NULL", r"\N")
-
-# Two ids, or two names, that are at most this many edits apart count as the same one mistyped.
-SLIP_EDITS = 2
+RULES = [*combinations(FIELDS, 2), ("name", "father", "dob"), *(("like_id", f) for f in ("name", "phone", "address"))]
+
+# What exports put in a field that they have no value for.
+PLACEHOLDERS = ("NULL", r"\N")
+
+MAX_SLIPS = 2
 MIN_PRECISION = 0.8
 # A rule is credited in advance with this many links at MIN_PRECISION, so that a few judged links can't swing it.
 PRIOR_LINKS = 2
+# An id that was cut short says something about its owner if it has at least this many digits.
+MIN_ID_DIGITS = 8
 
-_RAW_LAYOUT = "id bigint, national_id string, " + ", ".join(f"{field} string" for field in FIELDS)
 _SIGN_BIT = -(2**63)
 
 
@@ -88,9 +62,12 @@ def link_records(tables: Tables) -> DataFrame:
     alphabet = learn_alphabet(people.frame.where(_has_id("identity")), "identity", "name")
     records = people.frame.withColumns({field: with_letters_replaced(field, alphabet) for field in TEXT_FIELDS})
     identities = materialize(_identities(records))
-    with materialize(_agreements(records)) as agreements, materialize(_with_anchors(agreements)) as pairs:
-        with materialize(_compared(pairs, identities.frame)) as proposed:
-            links = materialize(_best_links(proposed.frame)).frame
+    with (
+        materialize(_agreements(records, identities.frame)) as agreements,
+        materialize(_with_anchors(agreements)) as pairs,
+        materialize(_compared(pairs, identities.frame)) as proposed,
+    ):
+        links = materialize(_best_links(proposed.frame)).frame
 
     # Links always lead to a better attested identity, so they form trees whose roots are the persons.
     roots = follow_links(links.select("identity", "linked_to", "linked_to").toDF("node", "next", "value"))
@@ -109,27 +86,20 @@ def link_records(tables: Tables) -> DataFrame:
 
 
 def person_records(tables: Tables) -> DataFrame:
-    """Every record's identifying fields in one cleaned layout. A driving application is its latest version.
+    """Every record's identifying fields in one cleaned layout, with the ``digits`` of even a cut national id.
 
     ``identity`` is the national id as a number or, without a usable one, a negative hash of the record's key.
     """
-
-    def raw(table: str, columns: dict[str, str]) -> DataFrame:
-        rows = latest_licenses(tables[table], *columns.values()) if table == "driving_licenses" else tables[table]
-        return conform(rows.select("id", *columns.values()).toDF("id", *columns), _RAW_LAYOUT)
-
-    def stated(field: str) -> Column:
-        return F.when(~F.col(field).isin(*PLACEHOLDERS), F.col(field))
-
+    digits = F.regexp_replace("national_id", "[^0-9]+", "")
+    stand_in = F.xxhash64("source_table", "record_id").bitwiseOR(_SIGN_BIT)
     cleaned = {
-        "record_id": F.col("id"),
-        "identity": F.coalesce(citizen_number("national_id"), F.xxhash64("source_table", "id").bitwiseOR(_SIGN_BIT)),
-        "dob": strict_date(stated("dob")),
+        "identity": F.coalesce(citizen_number("national_id"), stand_in),
+        "digits": F.when(F.length(digits).between(MIN_ID_DIGITS, NATIONAL_ID_DIGITS) & digits.rlike("[1-9]"), digits),
+        "dob": credible_birth_date(strict_date("dob")),
         "phone": phone_number("phone"),
-        **{field: plain_spelling(stated(field)) for field in TEXT_FIELDS},
+        **{field: plain_spelling(F.when(~F.col(field).isin(*PLACEHOLDERS), F.col(field))) for field in TEXT_FIELDS},
     }
-    stacked = union_systems({table: raw(table, columns) for table, columns in SOURCE_COLUMNS.items()}, "source_table")
-    return stacked.select("source_table", *named(cleaned))
+    return register_records(tables, ["national_id", *FIELDS]).select("source_table", "record_id", *named(cleaned))
 
 
 def _has_id(identity: ColumnOrName) -> Column:
@@ -141,23 +111,39 @@ def _national_id(identity: ColumnOrName) -> Column:
 
 
 def _identities(records: DataFrame) -> DataFrame:
-    """Each identity's most used name and number of records."""
-    spellings = records.groupBy("identity", "name").count()
-    preference = F.struct(F.isnotnull("name"), "count", "name")
-    return spellings.groupBy("identity").agg(F.max(preference)["name"].alias("name"), F.sum("count").alias("records"))
+    """Each identity's digits, its most used name and birth date, and its number of records."""
+    own = ["identity", "digits"]
+    votes = records.groupingSets([[*own, "name"], [*own, "dob"]], *own, "name", "dob").count()
+    usual = {field: F.max(F.struct(F.isnotnull(field), "count", field))[field] for field in ("name", "dob")}
+    return votes.groupBy(*own).agg(*named(usual), F.expr("sum(count) div 2 AS records"))
+
+
+def _like_ids(identities: DataFrame) -> DataFrame:
+    """Each ``identity`` with every ``like_id`` that it shares with another: its first digits, or all but one."""
+    without_one = f"transform(sequence(1, {NATIONAL_ID_DIGITS}), place -> overlay(digits, '', place, 1))"
+    variants = f"array_distinct(array_append({without_one}, left(digits, {MIN_ID_DIGITS})))"
+    filed = identities.where("digits IS NOT NULL").selectExpr("identity", f"explode({variants}) AS like_id")
+    shared = filed.groupBy("like_id").count().where("count > 1").select("like_id")
+    return materialize(join_parents(filed, shared, "like_id", "inner")).frame
 
 
-def _agreements(records: DataFrame) -> DataFrame:
+def _agreements(records: DataFrame, identities: DataFrame) -> DataFrame:
     """For every rule and set of values (a ``block``), how many records of each identity have them.
 
     A block is a 64-bit hash, so the largest shuffles of this job carry only numbers.
     """
-    blocks = []
-    for number, fields in enumerate(RULES):
-        is_complete = " AND ".join(f"{field} IS NOT NULL" for field in fields)
-        blocks.append(F.expr(f"if({is_complete}, xxhash64({number}, {listed(fields)}), NULL)"))
-    filed = records.select("identity", F.posexplode(F.array(*blocks)).alias("rule", "block"))
-    return filed.where(F.isnotnull("block")).groupBy("block", "rule", "identity").count()
+
+    def filed(rows: DataFrame, by_like_id: bool) -> DataFrame:
+        blocks = []
+        for number, fields in enumerate(RULES):
+            applies = " AND ".join(f"{field} IS NOT NULL" for field in fields)
+            block = f"if({applies}, xxhash64({number}, {listed(fields)}), NULL)"
+            blocks.append(F.expr(block if ("like_id" in fields) == by_like_id else "NULL"))
+        return rows.select("identity", F.posexplode(F.array(*blocks)).alias("rule", "block"))
+
+    with_like_ids = join_spread("identity", Side(records), Side(_like_ids(identities)))
+    blocks = filed(records, False).unionByName(filed(with_like_ids, True))
+    return blocks.where(F.isnotnull("block")).groupBy("block", "rule", "identity").count()
 
 
 def _with_anchors(agreements: Materialized) -> DataFrame:
@@ -182,27 +168,43 @@ def _with_anchors(agreements: Materialized) -> DataFrame:
 
 def _compared(pairs: Materialized, identities: DataFrame) -> DataFrame:
     """Each pair as a link from the less attested ``identity`` to the better attested, and how its ends compare."""
-    standing = F.struct(_has_id("identity").alias("has_id"), "records", "identity", "name")
+    standing = F.struct(_has_id("identity").alias("has_id"), "records", "identity", "digits", "name", "dob")
     compared = pairs.frame
     for end in ("anchor", "identity"):
         described = identities.select(F.col("identity").alias(end), standing.alias(f"of_{end}"))
         compared = join_parents(compared, described, end, "inner", pairs.rows)
 
-    def is_slip(one: ColumnOrName, other: ColumnOrName) -> Column:
-        return F.levenshtein(one, other, SLIP_EDITS) >= 0
-
+    lesser, greater = F.least("of_anchor", "of_identity"), F.greatest("of_anchor", "of_identity")
+    known_digits = F.least(*(F.zeroifnull(F.length(end["digits"])) for end in (lesser, greater)))
     return compared.select(
         "rule",
-        F.least("of_anchor", "of_identity")["identity"].alias("identity"),
-        F.greatest("of_anchor", "of_identity")["identity"].alias("linked_to"),
-        is_slip(_national_id("anchor"), _national_id("identity")).alias("ids_agree"),
-        is_slip("of_anchor.name", "of_identity.name").alias("names_agree"),
+        lesser["identity"].alias("identity"),
+        greater["identity"].alias("linked_to"),
+        (known_digits >= NATIONAL_ID_DIGITS - 1).alias("is_judged"),
+        (_slips(F.col("of_anchor"), F.col("of_identity")) <= MAX_SLIPS).alias("is_plausible"),
     )
 
 
+def _slips(one: Column, other: Column) -> Column:
+    """How many typing slips would make one identity of the other. What either lacks needs none."""
+
+    def edits(a: Column, b: Column) -> Column:
+        distance = F.levenshtein(a, b, MAX_SLIPS)
+        return F.zeroifnull(F.when(distance < 0, MAX_SLIPS + 1).otherwise(distance))
+
+    is_cut = one["digits"].startswith(other["digits"]) | other["digits"].startswith(one["digits"])
+    in_id = F.when(is_cut, 0).otherwise(edits(one["digits"], other["digits"]))
+    # Clerks put 1 January for a day that isn't known. A wrong year is never just one slip, since siblings differ so.
+    same_year = F.year(one["dob"]) == F.year(other["dob"])
+    is_heaped = F.dayofyear(F.least(one["dob"], other["dob"])) == 1
+    in_dob = edits(one["dob"].cast("string"), other["dob"].cast("string"))
+    in_dob = F.when(same_year & is_heaped, 0).when(~same_year, in_dob + 1).otherwise(in_dob)
+    return in_id + edits(one["name"], other["name"]) + in_dob
+
+
 def _best_links(proposed: DataFrame) -> DataFrame:
     """Each identity's most trusted link. With only one each, a vague record can't bridge two people."""
-    right, judged = F.count_if("ids_agree"), F.count("ids_agree")
+    right, judged = F.count_if(F.col("is_judged") & F.col("is_plausible")), F.count_if("is_judged")
     learned = proposed.groupBy("rule").agg((right + PRIOR_LINKS * MIN_PRECISION) / (judged + PRIOR_LINKS)).collect()
     precisions = {"+".join(fields): dict(learned).get(number, MIN_PRECISION) for number, fields in enumerate(RULES)}
     log.info("learned precision of the linking rules: %s", precisions)
@@ -211,8 +213,7 @@ def _best_links(proposed: DataFrame) -> DataFrame:
     scored = proposed.withColumns(
         {"linked_by": F.get(F.lit(list(precisions)), rule), "confidence": F.get(F.lit(list(precisions.values())), rule)}
     )
-    is_supported = F.coalesce("ids_agree", F.col("confidence") >= MIN_PRECISION)
-    accepted = scored.where(is_supported & F.coalesce("names_agree", F.lit(True)))
+    accepted = scored.where(f"is_plausible AND (is_judged OR confidence >= {MIN_PRECISION})")
     order = ["confidence", "linked_by", "linked_to"]
     return keep_last(accepted.select("identity", *order), ["identity"], order)
 

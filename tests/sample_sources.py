@@ -30,7 +30,7 @@ LAYOUTS = {
         id bigint, applicant_cnic string, applicant_name string, applicant_father_name string, applicant_dob date,
         applicant_contact_no string, applicant_gender_id smallint, application_type_title string,
         district_id_applied_from_title string, is_payment_done smallint, total_amount float,
-        application_created_at timestamp_ntz
+        application_created_at timestamp_ntz, profession_id int
     """,
 }
 
