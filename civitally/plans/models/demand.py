@@ -1,6 +1,6 @@
 """Monthly demand per system and district, forecast to plan staff and expected revenue.
 
-Most districts report too little to show a trend or a season of their own. So one curve, a linear trend times a
+Most districts report too little to show a trend or a season of their own. So one curve, a smooth trend times a
 factor per calendar month, is fitted to all of them together, and each series contributes only its level.
 """
 
@@ -21,24 +21,35 @@ HORIZON_MONTHS = 6
 # A month counts half as much towards a series' level as the month this many later, so levels follow slow drift.
 LEVEL_HALF_LIFE_MONTHS = 24
 
-_FITTING_PASSES = 20
+# The trends that are tried: their power from 1 (a straight line) to nearly 0 (a constant rate of growth), and the
+# logarithm of their growth over the whole history, in steps that are finest around none.
+_POWERS = (1.0, 0.75, 0.5, 0.25, 0.001)
+_LOG_GROWTHS = np.sinh(np.linspace(-3.5, 3.5, 1401))
+
+# Each calendar month is credited with this share of an average month without season, and growth costs a trifle.
+# That decides what a short history can't, and hardly matters to a long one.
+_SEASON_PRIOR, _GROWTH_COST = 0.05, 1e-4
 
 
 def common_curve(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """Fit trend times season to consecutive monthly totals, and continue it for ``horizon`` months.
+    """Fit trend times season to consecutive monthly totals by Poisson likelihood, and continue it ``horizon`` months.
 
-    A season can only be told from the trend with two years of history; with less, there is just the trend.
+    A trend runs between two positive levels, so it can't vanish in any month of the history.
     """
-    months = np.arange(len(totals) + horizon)
-    past = months[: len(totals)]
-    line = np.column_stack([np.ones(len(months)), months])
-    season = np.ones(12)
-    for _ in range(_FITTING_PASSES):
-        trend = line @ np.linalg.lstsq(line[past] * season[past % 12, None], totals)[0]
-        if len(totals) < 24 or trend[past].min() <= 0:
-            break
-        season = np.bincount(past % 12, totals) / np.bincount(past % 12, trend[past])
-    return np.maximum(trend * season[months % 12], 0)
+    months, known = np.arange(len(totals) + horizon), len(totals)
+    if not (totals > 0).any():
+        return np.zeros(len(months))
+    seen = np.maximum(totals, 0) / np.maximum(totals, 0).mean()
+    power, log_growth = (grid.reshape(-1, 1) for grid in np.meshgrid(_POWERS, _LOG_GROWTHS))
+    trends = np.maximum(1 + np.expm1(power * log_growth) * (months + 0.5) / known, 0) ** (1 / power)
+    trends /= trends[:, :known].mean(axis=1, keepdims=True)
+
+    calendar = np.eye(12)[months[:known] % 12]
+    seasons = (seen @ calendar + _SEASON_PRIOR) / (trends[:, :known] @ calendar + _SEASON_PRIOR)
+    curves = trends * seasons[:, months % 12]
+    fit = (seen * np.log(curves[:, :known]) - curves[:, :known]).sum(axis=1)
+    prior = _SEASON_PRIOR * (np.log(seasons) - seasons).sum(axis=1) - _GROWTH_COST * (log_growth**2 - power).ravel()
+    return curves[np.argmax(fit + prior)] * np.maximum(totals, 0).mean()
 
 
 def forecast_demand(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import named
 from civitally.functions.dates import days_between
-from civitally.plans.models.training import HOLDOUT_FROM, Predictions, fit_and_store
+from civitally.plans.models.training import HOLDOUT_FROM, MAX_ITERATIONS, Predictions, fit_and_store
 from civitally.plans.systems import latest_licenses
 from civitally.sources.catalog import read_table
 from civitally.workspace import materialize, new_folder
@@ -38,7 +38,7 @@ def known_wait() -> Column:
 
 
 def train_wait_model(licenses: DataFrame, model_path: str) -> None:
-    learner = LinearRegression(weightCol="weight", regParam=0.001, maxIter=50, tol=1e-4, solver="l-bfgs")
+    learner = LinearRegression(weightCol="weight", regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-4, solver="l-bfgs")
     issued = licenses.where(known_wait().isNotNull())
     fit_and_store(issued, form_inputs(), F.log1p(known_wait()), learner, (0.0, 1.0), model_path)
 

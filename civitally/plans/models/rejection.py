@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import named
 from civitally.functions.dates import age_years, to_day
-from civitally.plans.models.training import HOLDOUT_FROM, Predictions, fit_and_store
+from civitally.plans.models.training import HOLDOUT_FROM, MAX_ITERATIONS, Predictions, fit_and_store
 from civitally.sources.catalog import read_table
 from civitally.workspace import materialize, new_folder
 
@@ -44,7 +44,9 @@ def was_rejected() -> Column:
 
 
 def train_rejection_model(arms: DataFrame, model_path: str) -> None:
-    learner = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=0.001, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
     decided = arms.where(was_rejected().isNotNull())
     fit_and_store(decided, form_inputs(), was_rejected(), learner, (0.0, 1.0), model_path)
 

@@ -20,6 +20,13 @@ HASHED_FEATURES = 2**13
 
 PRIOR_WEIGHT = 0.01
 
+# A fit ends when it has converged. This only keeps one that never does from running for ever.
+MAX_ITERATIONS = 10_000
+
+
+class NotConvergedError(RuntimeError):
+    """A fit used up its iterations, so its model wasn't stored."""
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -49,4 +56,7 @@ def fit_and_store(
         inputCols=list(inputs), categoricalCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES
     )
     with materialize(weighted.unionByName(prior, allowMissingColumns=True)) as training:
-        Pipeline(stages=[hasher, learner]).fit(training.frame).save(model_path)
+        model = Pipeline(stages=[hasher, learner]).fit(training.frame)
+    if model.stages[-1].summary.totalIterations >= learner.getMaxIter():
+        raise NotConvergedError(f"the fit for {model_path} hadn't converged after {learner.getMaxIter()} iterations")
+    model.save(model_path)

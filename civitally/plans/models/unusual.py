@@ -12,7 +12,7 @@ from civitally.functions.money import is_paid
 from civitally.operators.joins import join_dimension
 from civitally.operators.shaping import union_all
 from civitally.operators.skew import join_parents
-from civitally.plans.systems import VEHICLE, of_system
+from civitally.plans.systems import STEP_ORDER, VEHICLE, of_system
 from civitally.plans.workflow.status_log import steps_with_successor
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.workspace import materialize
@@ -37,7 +37,7 @@ def score_applications(tables: Tables) -> DataFrame:
     """One row per vehicle application: a score per aspect, their combined ``score``, and the main ``reason``, if any.
 
     Fees: each bill, and the total paid for each kind of fee, among those of the same service, speed and kind.
-    Path: the rarest move between statuses, and the number of steps. Timing: each wait, among those for that move.
+    Path: the first status, the rarest move and the number of steps. Timing: each wait, among those for that move.
     """
     applications = tables["vehicle_applications"].select(F.col("id").alias(_KEY), "service_id", "service_type_id")
     moves = materialize(_moves_made(of_system(tables["application_histories"], VEHICLE))).frame
@@ -77,11 +77,14 @@ def _fee_measurements(applications: DataFrame, vouchers: DataFrame) -> list[Data
 def _moves_made(histories: DataFrame) -> DataFrame:
     """One row per application and kind of move, so that a runaway application can't define what is usual."""
     per_move = steps_with_successor(histories).groupBy(_KEY, *_MOVE, "has_next")
-    return per_move.agg(row_count().alias("steps"), F.max("wait_hours").alias("hours"))
+    figures = {"steps": row_count(), "shortest": F.min("wait_hours"), "longest": F.max("wait_hours")}
+    return per_move.agg(*named(figures), F.min(F.struct(*STEP_ORDER)).alias("first_made"))
 
 
 def _step_measurements(moves: DataFrame) -> list[DataFrame]:
-    waits, lengths = moves.where("has_next"), moves.groupBy(_KEY).agg(F.sum("steps").alias("steps"))
+    """Of an application's waits for one move, only the shortest or the longest can be the most unusual."""
+    waits = moves.where("has_next").withColumn("hours", F.explode(F.array_distinct(F.array("shortest", "longest"))))
+    lengths = moves.groupBy(_KEY).agg(F.sum("steps").alias("steps"))
     return [_measured(waits, "timing", "wait", _MOVE, "hours"), _measured(lengths, "path", "length", [], "steps")]
 
 
@@ -98,8 +101,15 @@ def _deviations(measurements: DataFrame) -> DataFrame:
 
 
 def _rare_moves(moves: DataFrame) -> DataFrame:
-    made = moves.where("has_next").select(_KEY, F.struct(*_MOVE).alias("move"))
-    counts = made.groupBy("move").count().withColumn("origin", F.struct("move.status_id"))
+    """Reaching the first status counts as a move too, from an origin of its own."""
+
+    def move(is_start: bool, origin: Column, to: Column) -> Column:
+        start = F.struct(F.lit(is_start).alias("is_start"), origin.cast("long").alias("status_id"))
+        return F.struct(start.alias("origin"), to.alias("to")).alias("move")
+
+    starts = moves.groupBy(_KEY).agg(move(True, F.lit(None), F.min_by("status_id", "first_made")))
+    made = moves.where("has_next").select(_KEY, move(False, *map(F.col, _MOVE))).unionByName(starts)
+    counts = made.groupBy("move").count().withColumn("origin", F.col("move.origin"))
     departures = counts.groupBy("origin").agg(F.sum("count").alias("departures"))
     share = F.col("count") / F.col("departures")
     rarity = materialize(counts.join(departures, "origin").select("move", _as_deviations(share)))

@@ -22,6 +22,7 @@ def steps_with_successor(histories: DataFrame) -> DataFrame:
     steps, order = _timelines(histories)
     return order.scan(steps, next=Next(F.struct("status_id", "created_at"))).select(
         *APPLICATION,
+        *STEP_ORDER,
         "status_id",
         F.col("next").isNotNull().alias("has_next"),
         F.col("next.status_id").alias("next_status_id"),

@@ -5,19 +5,24 @@ import random
 import string
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from civitally.plans.citizens.linkage import link_records
-from civitally.plans.models.demand import forecast_demand, service_demand_forecast
+from civitally.plans.citizens.master import publish_citizens, record_citizens
+from civitally.plans.models import license_wait
+from civitally.plans.models.demand import common_curve, forecast_demand, service_demand_forecast
 from civitally.plans.models.license_wait import predict_waits, score_waits
 from civitally.plans.models.rejection import FORM_CODES, predict_rejections
+from civitally.plans.models.training import NotConvergedError
 from civitally.plans.models.unusual import score_applications
 from civitally.sources.catalog import read_table
+from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import CUBE_RECORDS
-from tests.frames import rows_of, sparse_frame
+from tests.frames import assert_rows, rows_of, sparse_frame
 from tests.sample_sources import january, payment, post, source_table, sources
 
 ARMS_FORM = ", ".join(f"{code} int" for code in [*FORM_CODES, "permanent_district_id"]) + (
@@ -146,3 +151,78 @@ def test_records_are_linked_across_slips_scripts_and_missing_ids_but_not_across_
     found = Counter((row.record_id // 10, row.person_id, row.person_records) for row in linked.collect())
     assert len(found) == len({person_id for _, person_id, _ in found}) == 123
     assert all(records == counted for (_, _, records), counted in found.items())
+
+
+@pytest.mark.parametrize(("history", "growth"), [(29, 1.1), (18, 1.1), (29, 0.9), (20, 1.0)])
+def test_fast_growth_and_short_histories_keep_their_season(history, growth):
+    months = np.arange(history + 6)
+    demand = 1000 * growth**months * (1 + 0.4 * np.sin(months * np.pi / 6))
+    assert common_curve(demand[:history], 6)[history:] == pytest.approx(demand[history:], rel=0.08)
+
+
+@pytest.mark.parametrize("totals", [[], [0, 0, 0], [7], [0] * 28 + [5], [9] + [0] * 28, [3, -4, 5]])
+def test_any_history_gives_a_finite_forecast(totals):
+    curve = common_curve(np.array(totals, float), 6)
+    assert len(curve) == len(totals) + 6 and np.isfinite(curve).all() and (curve >= 0).all()
+
+
+def test_a_fit_that_has_not_converged_is_not_stored(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(license_wait, "MAX_ITERATIONS", 1)
+    with pytest.raises(NotConvergedError):
+        predict_waits(read_table(spark, small_dir, "driving_licenses"), str(tmp_path / "model"))
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_skipped_start_and_a_hurried_repeat_are_flagged(spark):
+    dice, posts = random.Random(12), []
+    for application in range(4000):
+        at = january(1)
+        for step, status in enumerate([3] if application == 0 else [1, 2, 1, 2, 3]):
+            posts.append(post(len(posts), application, status, at, "vehicle"))
+            at += timedelta(hours=0.01 if (application, step) == (1, 2) else dice.uniform(20, 28))
+    tables = sources(spark, vehicle_applications=[{"id": n} for n in range(4000)], application_histories=posts)
+    flagged = score_applications(tables).where("reason IS NOT NULL").select("application_id", "reason")
+    assert_rows(flagged, [(0, "path"), (1, "timing")])
+
+
+def test_siblings_with_like_names_and_ids_stay_apart_while_their_slips_are_linked(spark):
+    dice, records = random.Random(13), []
+
+    def text(count, alphabet=string.ascii_lowercase):
+        return "".join(dice.choices(alphabet, k=count))
+
+    for family in range(60):
+        home = {"contact": "03" + text(9, string.digits), "permanent_address": text(20)}
+        father, surname, stem, born = text(9), text(7), text(12, "123456789"), date(1960, 3, 1) + timedelta(family)
+        for place, first_name in enumerate(["asad", "amar", "abal"]):
+            name, cnic = f"{first_name} {surname}", f"{stem}{place + 1}"
+            whole = home | {"applicant_name": name, "father_name": father, "dob": born.replace(1960 + 6 * place)}
+            variants = [
+                *[whole | {"cnic": cnic}] * (4 - place),
+                whole | {"cnic": None},
+                whole | {"cnic": cnic[:8]},
+                home | {"cnic": cnic[:9] + "0" + cnic[10:]},
+                {"applicant_name": name, "cnic": cnic[:12]},
+            ]
+            records += [variant | {"id": (3 * family + place) * 10 + number} for number, variant in enumerate(variants)]
+    found = dict(link_records(sources(spark, vehicle_applications=records)).select("record_id", "person_id").collect())
+
+    verdicts = Counter((a // 10 == b // 10, found[a] == found[b]) for a, b in combinations(found, 2))
+    right = verdicts[True, True]
+    assert right / (right + verdicts[False, True]) >= 0.99, "precision"
+    assert right / (right + verdicts[True, False]) >= 0.99, "recall"
+
+
+def test_a_citizens_records_vote_and_can_be_traced_to_the_agreed_one(spark, tmp_path):
+    dashed, plain = "01234-5678901-2", "0123456789012"
+    tables = sources(
+        spark,
+        vehicle_applications=[{"id": 1, "cnic": dashed, "applicant_name": " Zed ", "gender_id": 2}, {"id": 2}],
+        owners=[{"id": 1, "cnic": plain, "applicant_name": "Zed", "gender_id": 1, "contact": "0300-0000001"}],
+        arms_applications=[{"id": 7, "applicant_cnic": plain, "applicant_name": "Abe", "profession_id": 4}],
+    )
+    master = ParquetTable(spark, str(tmp_path))
+    assert +Counter(publish_citizens(tables, master)) == {"vehicle_applications": 1}
+    assert_rows(master.read(), [(plain, "Zed", None, 1, "03000000001", 4, 3, 2)])
+    records = [("vehicle_applications", 1, plain), ("owners", 1, plain), ("arms_applications", 7, plain)]
+    assert_rows(record_citizens(master).read(), records)
