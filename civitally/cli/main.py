@@ -9,7 +9,9 @@ from contextlib import ExitStack
 import civitally
 from civitally.cli import report_commands, stream_commands, sync_commands
 from civitally.cli.options import Run, UsageError
+from civitally.operators.dedup import RepeatedKeyError
 from civitally.plans.impact.cube import TotalsMismatchError
+from civitally.plans.models.training import NotConvergedError
 from civitally.plans.sync.licensing_summary import SummaryNotLoadedError
 from civitally.sources.catalog import MissingSourceError
 from civitally.sources.destination import DestinationError
@@ -18,7 +20,15 @@ from civitally.sources.ledger import ConcurrentRunError
 log = logging.getLogger("civitally")
 
 # A job that stops for one of these reasons has said why, so a traceback would add nothing.
-REFUSALS = (ConcurrentRunError, DestinationError, MissingSourceError, SummaryNotLoadedError, TotalsMismatchError)
+REFUSALS = (
+    ConcurrentRunError,
+    DestinationError,
+    MissingSourceError,
+    NotConvergedError,
+    RepeatedKeyError,
+    SummaryNotLoadedError,
+    TotalsMismatchError,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:

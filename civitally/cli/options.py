@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 
 from civitally.session import build_session
 from civitally.sources.catalog import ParquetTables, Tables
-from civitally.sources.database import Database
-from civitally.sources.database_table import DatabaseTable
+from civitally.sources.database import DEFAULT_CONNECTIONS, FETCH_ROWS, Database
+from civitally.sources.database_table import BATCH_ROWS, DatabaseTable
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
+from civitally.sources.source import Source, source_of
 from civitally.workspace import temporary_workspace
 
 _JDBC = "jdbc:"
@@ -43,6 +44,11 @@ class Run:
         address = self.options.source
         return self._database(address, "SOURCE") if address.startswith(_JDBC) else ParquetTables(self.spark, address)
 
+    @cached_property
+    def table(self) -> Source:
+        """The source table that ``--table`` names."""
+        return source_of(self.source, self.options.table)
+
     @cached_property
     def destination(self) -> Destination:
         options = self.options
@@ -51,13 +57,14 @@ class Run:
         if not (options.destination_table and options.state):
             raise UsageError("a database destination needs --destination-table and --state")
         database = self._database(options.destination, "DESTINATION")
-        return DatabaseTable(database, options.destination_table, options.state, options.primary_key)
+        batch_rows = options.batch_size or BATCH_ROWS
+        return DatabaseTable(database, options.destination_table, options.state, options.primary_key, batch_rows)
 
     def _database(self, url: str, role: str) -> Database:
         """Credentials come from the environment, so that they show in neither shell history nor process list."""
         variables = {name: f"CIVITALLY_{role}_{name.upper()}" for name in ("user", "password")}
         given = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
-        return Database(self.spark, url, given)
+        return Database(self.spark, url, given, self.options.connections, self.options.batch_size or FETCH_ROWS)
 
 
 Job = Callable[[Run], dict | None]
@@ -75,6 +82,9 @@ def add_job(commands, name: str, job: Job, *shared: Callable[[argparse.ArgumentP
 
 def source_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="a folder of <table>.parquet, or a JDBC URL")
+    jdbc = parser.add_argument_group("with a JDBC source or destination")
+    jdbc.add_argument("--connections", type=positive, default=DEFAULT_CONNECTIONS, help="tasks per database at once")
+    jdbc.add_argument("--batch-size", type=positive, help="rows per fetch or insert")
 
 
 def destination_options(parser: argparse.ArgumentParser) -> None:
@@ -93,6 +103,12 @@ def output_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="a folder that doesn't exist yet")
 
 
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _folder(address: str) -> str:
     if address.startswith(_JDBC):
         raise argparse.ArgumentTypeError("this job can't write to a database")

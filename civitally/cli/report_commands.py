@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from civitally.cli.options import Run, add_job, output_option, source_option
-from civitally.plans.exports.file_exports import WINDOW_WIDTH, extract_id_windows
+from civitally.operators.incremental import WINDOW_WIDTH
+from civitally.plans.exports.file_exports import extract_id_windows
 from civitally.plans.impact import allocation
 from civitally.plans.impact.dashboard import publish_dashboard
 from civitally.plans.impact.districts import publish_district_profile
@@ -122,7 +123,7 @@ def allocate(run: Run) -> dict:
 
 def extract(run: Run) -> None:
     """Land a range of a table's ids as Parquet in rows/, and list what each id window held in windows/."""
-    options, table = run.options, run.source[run.options.table]
+    options, table = run.options, run.table
     windows = extract_id_windows(table, f"{options.output}/rows", "id", options.width, options.first, options.last)
     write_json_lines(windows, f"{options.output}/windows")
 

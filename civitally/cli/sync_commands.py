@@ -4,15 +4,28 @@ from dataclasses import asdict
 from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
 
-from civitally.cli.options import Run, add_job, destination_options, parquet_destination_option, source_option
+from civitally.cli.options import (
+    Run,
+    add_job,
+    destination_options,
+    output_option,
+    parquet_destination_option,
+    positive,
+    source_option,
+)
+from civitally.operators.incremental import WINDOW_WIDTH
+from civitally.plans.citizens.master import publish_citizens
 from civitally.plans.exports.typed_load import driving_screen, load_screened
 from civitally.plans.sync import arms_mirror, driving_replica, vehicle_facts
+from civitally.plans.sync.database_replica import catch_up_replica
 from civitally.plans.sync.hunting_history import sync_hunting_history
 from civitally.plans.sync.hunting_snapshot import sync_hunting_snapshot
 from civitally.plans.sync.licensing_summary import export_licensing_summary
 from civitally.plans.sync.runs import quarantine
+from civitally.plans.sync.vehicle_backfill import backfill_vehicle_facts
+from civitally.plans.sync.version_archive import archive_snapshot, table_as_of
 
-_CHUNK_SIZE = {"type": int, "help": "commit every so many ids, so that a stop loses less work"}
+_CHUNK_SIZE = {"type": positive, "help": "commit every so many ids, so that a stop loses less work"}
 _DRY_RUN = {"action": "store_true", "help": "only report what would be loaded"}
 _FORCE_FULL = {"action": "store_true", "help": "ignore the marks and offer every row"}
 _CREATE = {"action": "store_true", "help": "create the destination if it is absent, instead of refusing to run"}
@@ -26,6 +39,23 @@ def add_to(commands) -> None:
     parser.add_argument("--table", default="arms_applications")
     parser.add_argument("--mode", required=True, choices=[*map(str, arms_mirror.MODES), "upsert", "insert_missing"])
     parser.add_argument("--chunk-size", **_CHUNK_SIZE)
+    parser.add_argument("--version-column", help="of an id's rows, take the greatest by this; else repeats are refused")
+
+    parser = add_job(commands, "mirror-deletes", mirror_deletes, *both_ends)
+    parser.add_argument("--table", default="arms_applications")
+    parser.add_argument("--dry-run", action="store_true", help="only count the rows that would be removed")
+
+    parser = add_job(commands, "archive", archive, source_option, parquet_destination_option)
+    parser.add_argument("--table", default="arms_applications")
+
+    parser = add_job(commands, "restore", restore, parquet_destination_option, output_option)
+    parser.add_argument("--load", required=True, type=positive, help="the number that the archive job reported")
+
+    parser = add_job(commands, "catch-up", catch_up, *both_ends)
+    parser.add_argument("--table", default=driving_replica.SOURCE_TABLE)
+    parser.add_argument("--width", type=positive, default=WINDOW_WIDTH, help="ids per window; default: %(default)s")
+    parser.add_argument("--dry-run", **_DRY_RUN)
+    parser.add_argument("--create", **_CREATE)
 
     parser = add_job(commands, "replicate", replicate, *both_ends)
     parser.add_argument("--table", default=driving_replica.SOURCE_TABLE)
@@ -48,8 +78,15 @@ def add_to(commands) -> None:
     parser = add_job(commands, "vehicle-facts", vehicle, *both_ends)
     parser.add_argument("--as-of", **_AS_OF)
     parser.add_argument("--force-full", **_FORCE_FULL)
+    parser.add_argument("--dry-run", **_DRY_RUN)
     parser.add_argument("--create", **_CREATE)
 
+    parser = add_job(commands, "vehicle-backfill", vehicle_backfill, *both_ends)
+    parser.add_argument("--as-of", **_AS_OF)
+    parser.add_argument("--dry-run", **_DRY_RUN)
+
+    add_job(commands, "citizens", citizens, source_option, parquet_destination_option)
+
     parser = add_job(commands, "licensing-summary", summary, *both_ends)
     parser.add_argument("--table", help="by default, the first whose name contains 'license' or 'arms'")
     parser.add_argument("--staging", required=True, help="the folder under which the CSV files are staged")
@@ -63,6 +100,9 @@ def add_to(commands) -> None:
     parser = add_job(commands, "compact", compact, parquet_destination_option)
     parser.add_argument("--key", required=True, nargs="+")
 
+    parser = add_job(commands, "analyze", analyze, parquet_destination_option)
+    parser.add_argument("--name", help="the table's name in Spark's catalog; by default the last one used")
+
 
 def mirror(run: Run) -> dict:
     """Keep the reporting copy of a wide table in step with its source.
@@ -70,18 +110,42 @@ def mirror(run: Run) -> dict:
     'full' replaces the copy and 'incremental' adds the ids above its greatest; both then compare the two sides,
     which is all that 'dry_run' does. 'upsert' also corrects stale rows, and 'insert_missing' fills gaps.
     """
-    source, mode = run.source[run.options.table], run.options.mode
+    options, mode, version = run.options, run.options.mode, run.options.version_column
     merges = {"upsert": arms_mirror.refresh_mirror, "insert_missing": arms_mirror.fill_mirror_gaps}
     if mode in merges:
-        return asdict(merges[mode](source, run.destination))
-    return arms_mirror.sync_mirror(source, run.destination, mode, chunk_size=run.options.chunk_size).as_dict()
+        return asdict(merges[mode](run.table.rows, run.destination, version=version))
+    sizes = {"batch_size": options.batch_size or arms_mirror.BATCH_SIZE, "chunk_size": options.chunk_size}
+    return arms_mirror.sync_mirror(run.table, run.destination, mode, **sizes, version=version).as_dict()
+
+
+def mirror_deletes(run: Run) -> dict:
+    """Remove from a mirror the rows whose id its source no longer has."""
+    return arms_mirror.remove_deleted(run.table, run.destination, dry_run=run.options.dry_run).as_dict()
+
+
+def archive(run: Run) -> dict:
+    """Add a table's present state to an archive of all the versions that its rows have had."""
+    return asdict(archive_snapshot(run.table.rows, run.destination))
+
+
+def restore(run: Run) -> None:
+    """Write an archived table as Parquet, as it was at one of its loads."""
+    table_as_of(run.destination.read(), run.options.load).write.parquet(run.options.output)
+
+
+def catch_up(run: Run) -> dict:
+    """Copy a database table's new ids unchanged, fetching only their windows."""
+    options = run.options
+    if options.create and not options.dry_run:
+        run.destination.create(run.table.rows.schema.toNullable())
+    return catch_up_replica(run.table, run.destination, width=options.width, dry_run=options.dry_run).as_dict()
 
 
 def replicate(run: Run) -> dict:
     """Add a table's new ids to an insert-only replica that records where each row came from."""
-    options, source = run.options, run.source[run.options.table]
+    options, source = run.options, run.table
     if options.create and not options.dry_run:
-        run.destination.create(driving_replica.replica_rows(source).schema.toNullable())
+        run.destination.create(driving_replica.replica_rows(source.rows).schema.toNullable())
     return driving_replica.sync_insert_only(
         source,
         run.destination,
@@ -109,9 +173,20 @@ def hunting_snapshot(run: Run) -> dict:
 def vehicle(run: Run) -> dict:
     """Append the fact rows of new vehicle applications, or rebuild them all."""
     options = run.options
-    if options.create:
+    if options.create and not options.dry_run:
         run.destination.create(vehicle_facts.LAYOUT)
-    return vehicle_facts.sync_vehicle_facts(run.source, run.destination, options.as_of, options.force_full).as_dict()
+    flags = (options.force_full, options.dry_run)
+    return vehicle_facts.sync_vehicle_facts(run.source, run.destination, options.as_of, *flags).as_dict()
+
+
+def vehicle_backfill(run: Run) -> dict:
+    """Append the new vehicle applications, and reload those whose stored facts are out of date."""
+    return backfill_vehicle_facts(run.source, run.destination, run.options.as_of, run.options.dry_run).as_dict()
+
+
+def citizens(run: Run) -> dict:
+    """Build one agreed record per citizen from all five registers."""
+    return {"records_without_citizen": publish_citizens(run.source, run.destination), "rows": run.destination.count()}
 
 
 def summary(run: Run) -> dict:
@@ -135,3 +210,10 @@ def compact(run: Run) -> dict:
     """Rewrite a destination in key order, and list the files that it no longer uses."""
     run.destination.compact(run.options.key)
     return {"unused_files": run.destination.unused_files()}
+
+
+def analyze(run: Run) -> dict:
+    """Register a destination in Spark's catalog with fresh statistics, and print them."""
+    run.destination.refresh_statistics(run.options.name)
+    columns = [row.asDict() for row in run.destination.statistics().collect()]
+    return {"name": run.destination.catalog_name(), "columns": columns}

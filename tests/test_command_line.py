@@ -88,3 +88,19 @@ def test_reports_are_listed_with_what_they_do(civitally):
 def test_wrong_usage_is_explained(civitally, command):
     with pytest.raises(SystemExit, match="2"):
         civitally(command)
+
+
+def test_the_upkeep_jobs(spark, civitally, small_dir, tmp_path):
+    def report(command):
+        return json.loads(civitally(command)[1])
+
+    civitally("adopt --files SOURCE/arms_mirror.parquet --destination WORK/mirror")
+    assert report("mirror-deletes --source SOURCE --destination WORK/mirror")["run"]["mode"] == "delete"
+    assert civitally("mirror --source SOURCE --table driving_licenses --destination WORK/twice --mode full") == (1, "")
+    loaded = report("catch-up --source SOURCE --destination WORK/replica --create --width 50 --connections 2")["run"]
+    assert report("analyze --destination WORK/replica")["columns"][0]["row_count"] == loaded["rows_after"] > 0
+    assert report("citizens --source SOURCE --destination WORK/citizens")["rows"] > 0
+    assert civitally("vehicle-backfill --source SOURCE --destination WORK/absent --dry-run") == (1, "")
+    archived = report("archive --source SOURCE --table owners --destination WORK/archive")
+    civitally("restore --destination WORK/archive --load 1 --output WORK/out")
+    assert spark.read.parquet(str(tmp_path / "out")).count() == archived["new"] > 0

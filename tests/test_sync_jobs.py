@@ -2,22 +2,28 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from civitally.plans.sync import hunting_snapshot, licensing_summary, vehicle_facts
-from civitally.plans.sync.arms_mirror import sync_mirror
+from civitally.operators.dedup import RepeatedKeyError
+from civitally.plans.exports.typed_load import driving_screen, load_screened
+from civitally.plans.sync import arms_mirror, hunting_snapshot, licensing_summary, vehicle_facts
+from civitally.plans.sync.arms_mirror import fill_mirror_gaps, refresh_mirror, remove_deleted, sync_mirror
 from civitally.plans.sync.driving_replica import replica_rows, sync_insert_only
 from civitally.plans.sync.hunting_history import sync_hunting_history
 from civitally.plans.sync.hunting_snapshot import sync_hunting_snapshot
 from civitally.plans.sync.licensing_summary import SummaryNotLoadedError, export_licensing_summary
 from civitally.plans.sync.runs import past_runs, quarantine
+from civitally.plans.sync.vehicle_backfill import backfill_vehicle_facts
+from civitally.plans.sync.version_archive import LoadReport, archive_snapshot, table_as_of
 from civitally.plans.systems import REPORT_DATE
-from civitally.sources.catalog import MissingSourceError
-from civitally.sources.destination import DestinationError
+from civitally.sources.catalog import MissingSourceError, read_table
+from civitally.sources.destination import DestinationError, SwapCounts
 from civitally.sources.ledger import ConcurrentRunError
 from civitally.sources.parquet_table import ParquetTable
-from tests.frames import FAILURE, assert_rows, failing, frame
+from tests.comparison import assert_matches_sql
+from tests.frames import FAILURE, assert_rows, failing, frame, rows_of
 from tests.sample_sources import january, payment, post, source_table, sources
 
 
@@ -147,6 +153,8 @@ def test_vehicle_facts_append_whole_applications_above_the_mark(spark, destinati
     with pytest.raises(DestinationError, match="doesn't exist"):
         vehicle_facts.sync_vehicle_facts(source(2), destination, REPORT_DATE)
     destination.create(vehicle_facts.LAYOUT)
+    planned = vehicle_facts.sync_vehicle_facts(source(1, 3), destination, REPORT_DATE, dry_run=True)
+    assert (planned.extracted, planned.loaded, destination.count()) == (3, 0, 0)
     runs = [source(2), source(1, 2, 3), source(1, 2, 3)]
     assert [vehicle_facts.sync_vehicle_facts(seen, destination, REPORT_DATE).loaded for seen in runs] == [1, 2, 0]
     assert_rows(destination.read().select("application_id"), zip([2, 3, 3]))
@@ -179,3 +187,97 @@ def test_a_summary_that_cannot_be_loaded_stays_staged(spark, destination, tmp_pa
     with pytest.raises(SummaryNotLoadedError) as refusal:
         export_licensing_summary(tables, destination, str(tmp_path), REPORT_DATE)
     assert spark.read.csv(refusal.value.staged_at, header=True).first().status == "issued"
+
+
+def mirror_rows(from_source: str, from_mirror: str) -> str:
+    return f"FROM arms_applications WHERE {from_source} UNION ALL FROM arms_mirror WHERE {from_mirror}"
+
+
+MIRROR_JOBS = {
+    "full": (partial(sync_mirror, mode="full"), mirror_rows("true", "false")),
+    "tail": (partial(sync_mirror, mode="incremental"), mirror_rows("id > (SELECT max(id) FROM arms_mirror)", "true")),
+    "dry run": (partial(sync_mirror, mode="dry_run"), mirror_rows("false", "true")),
+    "upsert": (refresh_mirror, mirror_rows("true", "id NOT IN (SELECT id FROM arms_applications)")),
+    "gaps": (fill_mirror_gaps, mirror_rows("id NOT IN (SELECT id FROM arms_mirror)", "true")),
+    "deletes": (remove_deleted, mirror_rows("false", "id IN (SELECT id FROM arms_applications)")),
+}
+
+
+@pytest.mark.parametrize("name", MIRROR_JOBS)
+def test_a_mirror_stores_all_columns_with_the_sources_names_order_and_types(spark, small_dir, name):
+    (job, sql), mirror = MIRROR_JOBS[name], arms_mirror.working_mirror(spark, small_dir)
+    job(read_table(spark, small_dir, "arms_applications"), mirror)
+    assert len(mirror.layout()) == 86
+    assert_matches_sql(spark.read.parquet(*mirror.read().inputFiles()).toArrow(), sql, small_dir)
+
+
+@pytest.mark.parametrize("name", ["full", "tail", "upsert", "gaps"])
+def test_a_mirror_never_stores_an_id_twice(spark, destination, name):
+    (job, _), source = MIRROR_JOBS[name], frame(spark, "id bigint, name string", (1, "a"), (1, "b"), (2, "a"))
+    destination.create(source.schema)
+    with pytest.raises(RepeatedKeyError, match="'id': 1"):
+        job(source, destination)
+    job(source, destination, version="name")
+    assert_rows(destination.read(), [(1, "b"), (2, "a")])
+
+
+def test_deleted_ids_are_removed_even_if_the_counts_agree(spark, destination):
+    source = named_ids(spark, "new", 1, 2, 3, 4)
+    with pytest.raises(DestinationError, match="doesn't exist"):
+        remove_deleted(source, destination)
+    destination.append(named_ids(spark, "stale", -1, 0, 1, 9))
+    with pytest.raises(Exception, match=FAILURE):
+        remove_deleted(failing(source, "id", "name = 'new'"), destination)
+    planned = remove_deleted(source, destination, dry_run=True)
+    assert (planned.obsolete, planned.removed, planned.check.verdict) == (3, 0, "in sync")
+    report, version = remove_deleted(source, destination), destination.version()
+    assert (report.run.rows_before, report.removed, report.run.rows_after, report.check.verdict) == (4, 3, 1, "missing")
+    assert_rows(destination.read(), [(1, "stale")])
+    assert (remove_deleted(source, destination).removed, destination.version()) == (0, version)
+
+
+def test_a_backfill_equals_a_rebuild_and_reloads_only_what_differs(either_spark, tmp_path):
+    def source(*paid):
+        return sources(
+            either_spark,
+            vehicle_applications=[{"id": number} for number in range(12)],
+            application_history_latest=[{"application_id": number} for number in range(12)],
+            vouchers=[payment(number, application, system="vehicle") for number, application in enumerate(paid)],
+        )
+
+    destination, later = ParquetTable(either_spark, str(tmp_path)), source(0, 1, 2, 2, 4, 5, 6, 9, 11)
+    with pytest.raises(DestinationError, match="doesn't exist"):
+        backfill_vehicle_facts(later, destination, REPORT_DATE)
+    destination.append(vehicle_facts.vehicle_facts(source(2, 3, 4, 9), REPORT_DATE))
+    planned = backfill_vehicle_facts(later, destination, REPORT_DATE, dry_run=True)
+    assert (planned.new_rows, planned.rows_to_reload, planned.applications_reloaded) == (1, 6, 6)
+    assert destination.count() == 4
+
+    report, version = backfill_vehicle_facts(later, destination, REPORT_DATE), destination.version()
+    assert_rows(report.reloaded, zip([0, 1, 2, 3, 5, 6]))
+    assert report.swapped == SwapCounts(removed=2, added=7)
+    assert rows_of(destination.read()) == rows_of(vehicle_facts.vehicle_facts(later, REPORT_DATE))
+    again = backfill_vehicle_facts(later, destination, REPORT_DATE)
+    assert (again.applications_reloaded, destination.version()) == (0, version)
+
+
+def test_an_archive_gives_back_every_snapshot(spark, destination):
+    layout = "id bigint, name string"
+    snapshots = [[], [(1, "a"), (2, None), (3, "c")], [(1, "a"), (2, "")], [(1, "a"), (2, "")], [(2, None), (3, "c")]]
+    reports = [archive_snapshot(frame(spark, layout, *rows), destination) for rows in snapshots]
+    with pytest.raises(Exception, match=FAILURE):
+        archive_snapshot(failing(named_ids(spark, "x", 1, 2), "name", "id = 2"), destination)
+    assert reports[2:] == [LoadReport(3, 0, 1, 1, 1), LoadReport(4, 0, 0, 0, 2), LoadReport(5, 1, 1, 1, 0)]
+    assert (destination.count(), destination.note()["load"]) == (6, 5)
+    for load, rows in enumerate(snapshots, start=1):
+        assert_rows(table_as_of(destination.read(), load), rows)
+
+
+def test_a_screened_load_keeps_refused_rows_raw_and_counts_both_kinds(spark, destination):
+    good, bad = {"id": 1, "cnic": "1", "dob": "2000-02-29", "remarks": ""}, {"id": 2, "cnic": "1", "dob": "0000-00-00"}
+    rows = source_table(spark, "driving_licenses", good, bad | {"remarks": ""}, {"id": 3, "validity_years": "5 yrs"})
+    report = load_screened(rows, driving_screen(), destination, quarantine(destination))
+    assert (report.extracted, report.loaded, report.failed, report.skipped) == (3, 1, 2, 0)
+    assert_rows(destination.read().select("dob", "remarks"), [(date(2000, 2, 29), None)])
+    assert rows_of(quarantine(destination).read().select(rows.columns)) == rows_of(rows.where("id > 1"))
+    assert_rows(quarantine(destination).read().select("id", "reason"), [(2, "bad_dob"), (3, "missing_cnic")])
