@@ -7,20 +7,31 @@ import pytest
 
 from civitally.plans.listing import Report
 from tests.conftest import Dataset
-from tests.frames import plan_of
+from tests.frames import plan_of, watching_writes
+
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+
+def assert_scalable(plan: str) -> None:
+    assert "Physical Plan" in plan
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
 
 
 def run_selected(
     request: pytest.FixtureRequest, dataset: Dataset, reports: Mapping[str, Report]
 ) -> Iterator[dict[str, Future]]:
-    """A module's fixture: the future rows and plan of each report that a selected test names for this dataset."""
+    """A module's fixture: the future rows of each report that a selected test names for this dataset.
+
+    A report fails if anything that it writes or returns has a plan that wouldn't scale.
+    """
 
     def run(name):
         result = reports[name](dataset.spark, dataset.path)
-        return result.toArrow(), plan_of(result)
+        assert_scalable(plan_of(result))
+        return result.toArrow()
 
     items = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(6) as pool:
+    with watching_writes(dataset.spark, assert_scalable), ThreadPoolExecutor(6) as pool:
         yield {case["name"]: pool.submit(run, case["name"]) for case in cases if case["dataset"] == dataset.name}
         pool.shutdown(cancel_futures=True)

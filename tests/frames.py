@@ -1,7 +1,9 @@
 """Building small frames, and looking at results and plans."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from unittest import mock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,3 +47,12 @@ def failing(df: DataFrame, column: str, where: str) -> DataFrame:
 def plan_of(df: DataFrame) -> str:
     """What ``explain`` would print. Capturing standard output instead isn't safe while other threads run."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def watching_writes(spark: SparkSession, watch: Callable[[str], None]) -> Iterator[None]:
+    """Show ``watch`` the plan of every frame that is written, by any thread. A job's result is often a bare scan."""
+    frame_class = type(spark.range(0))
+    write = frame_class.write.fget
+    with mock.patch.object(frame_class, "write", property(lambda df: watch(plan_of(df)) or write(df))):
+        yield

@@ -7,10 +7,12 @@ from civitally.operators.ordered import keyset_page
 from civitally.plans.audits.sampling import district_audit_sample
 from civitally.plans.impact.districts import arms_district_totals
 from civitally.plans.impact.filters import tally_slice
+from civitally.plans.sync.hunting_history import sync_hunting_history
 from civitally.plans.sync.vehicle_facts import vehicle_facts
 from civitally.plans.systems import REPORT_DATE
 from civitally.sources.catalog import ParquetTables, read_table
-from tests.frames import plan_of
+from civitally.sources.parquet_table import ParquetTable
+from tests.frames import plan_of, watching_writes
 
 
 def pushed_filters(df) -> list[str]:
@@ -47,3 +49,11 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, small_dir):
 
 def test_a_sample_is_limited_before_the_shuffle(spark, small_dir):
     assert re.search(r"row_number\(\), 20, Partial", plan_of(district_audit_sample(spark, small_dir)))
+
+
+def test_an_incremental_hunting_run_scans_the_history_once(spark, small_dir, tmp_path):
+    tables, destination, plans = ParquetTables(spark, small_dir), ParquetTable(spark, str(tmp_path)), []
+    sync_hunting_history(tables, destination, REPORT_DATE)
+    with watching_writes(spark, plans.append):
+        assert sync_hunting_history(tables, destination, REPORT_DATE, reread_mark_day=True).loaded
+    assert "".join(plans).count("application_histories.parquet") == 1
