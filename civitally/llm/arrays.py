@@ -8,10 +8,10 @@ import pyarrow as pa
 SPANS = "array<struct<start: long, end: long>>"
 
 
-def mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray | int) -> np.ndarray | int:
     """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64. Zero stays zero."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9 & 2**64 - 1
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB & 2**64 - 1
     return values ^ (values >> 31)
 
 

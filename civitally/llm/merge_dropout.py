@@ -24,6 +24,7 @@ from civitally.llm import arrays
 from civitally.llm.texts import map_texts, text_rows
 
 _SPACE_MARK = "▁"
+_PROBE = "  Internationalization of ﬁle names,\ttokenised twice"
 _BATCH_BYTES = 512 << 10
 
 # Words of up to these lengths share a table of agendas; a longer one gets a heap.
@@ -99,6 +100,17 @@ class PieceModel:
         self.merged = np.array([*merges.values(), self.gone])
         _, ranks = np.unique(-np.array(model.get_score(list(ids))), return_inverse=True)
         self.priorities = np.append(ranks << _OFFSET_BITS, [_NO_MERGE, _NO_MERGE]).astype(np.int32)[self.merged]
+        self._rules: dict[int, tuple[int, int]] = {}
+        if self.encode([_PROBE.encode()], np.zeros(1, int), 0, 0).to_pylist() != model.encode([_PROBE]):
+            raise ValueError(f"{model_file} isn't a BPE model that prefixes a space and leaves the text as it is")
+
+    @property
+    def rules(self) -> dict[int, tuple[int, int]]:
+        """The priority and piece of each pair that merges, for looking up one at a time."""
+        if not self._rules:
+            merges = zip(self.pairs.tolist(), self.priorities.tolist(), self.merged.tolist(), strict=False)
+            self._rules = {pair: (priority, piece) for pair, priority, piece in merges if piece != self.gone}
+        return self._rules
 
     def find_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Where adjacent symbols stand in ``merged`` and ``priorities``; -1, the entry for no merge, if nowhere."""
@@ -163,16 +175,9 @@ class _Merging:
         for word in np.flatnonzero(lengths > _AGENDA_WIDTHS[-1]):
             self._merge_with_heap(int(starts[word]), int(ends[word]))
 
-    def _is_taken(self, positions: np.ndarray | slice, pieces: np.ndarray) -> np.ndarray:
-        return arrays.mix(self.keys[positions] + pieces.view(np.uint64)) >> 11 >= self.skip_below
-
-    def _merge(self, left, piece):
-        """Join symbols with their successors. Returns the position before them, the one absorbed, and the one after."""
-        right = self.following[left]
-        after = self.following[right]
-        self.symbols[left], self.symbols[right] = piece, self.model.gone
-        self.following[left], self.preceding[after] = after, left
-        return self.preceding[left], right, after
+    def _is_taken(self, keys: np.ndarray | int) -> np.ndarray | bool:
+        """A merge's key is that of its position plus the id of its piece."""
+        return arrays.mix(keys) >> 11 >= self.skip_below
 
     def _merge_side_by_side(self, starts: np.ndarray, lengths: np.ndarray, width: int) -> None:
         """Each column of the agenda is a word, with the priority and offset of the merge at each of its offsets."""
@@ -190,29 +195,37 @@ class _Merging:
             entries[offset * count + words] = _NO_MERGE
             left = starts[words] + offset
             pieces = model.merged[self.pair_at[left]]
-            taken = np.flatnonzero(self._is_taken(left, pieces))
+            taken = np.flatnonzero(self._is_taken(self.keys[left] + pieces.view(np.uint64)))
             words, offset, left = words[taken], offset[taken], left[taken]
 
-            before, right, after = self._merge(left, pieces[taken])
+            before, right = self.preceding[left], self.following[left]
+            after = self.following[right]
+            self.symbols[left], self.symbols[right] = pieces[taken], model.gone
+            self.following[left], self.preceding[after] = after, left
             entries[(offset + right - left) * count + words] = _NO_MERGE
             propose(words, offset, left, after)
             inner = np.flatnonzero(offset)
             propose(words[inner], (offset + before - left)[inner], before[inner], left[inner])
 
     def _merge_with_heap(self, start: int, end: int) -> None:
-        model, pairs = self.model, self.pair_at[start:end]
-        agenda = list(zip(model.priorities[pairs].tolist(), range(start, end), pairs.tolist(), strict=True))
-        heapq.heapify(agenda)
+        """The word is followed by a ``gone`` symbol, which position -1 before it also finds."""
+        rules, radix, gone = self.model.rules, self.model.radix, self.model.gone
+        symbols, agenda = [*self.symbols[start:end].tolist(), gone], []
+        following, preceding = list(range(1, len(symbols))), list(range(-1, len(symbols)))
 
         def propose(left: int, right: int) -> None:
-            key = self.symbols[left] * model.radix + self.symbols[right]
-            self.pair_at[left] = pair = model.pairs.get_loc(key) if key in model.pairs else -1
-            heapq.heappush(agenda, (int(model.priorities[pair]), int(left), pair))
+            if (pair := symbols[left] * radix + symbols[right]) in rules:
+                heapq.heappush(agenda, (rules[pair][0], left, pair))
 
-        while agenda[0][0] != _NO_MERGE:
+        for left, right in enumerate(following):
+            propose(left, right)
+        while agenda:
             _, left, pair = heapq.heappop(agenda)
-            if self.pair_at[left] == pair and self._is_taken(slice(left, left + 1), model.merged[pair]):
-                before, right, after = self._merge(left, model.merged[pair])
-                self.pair_at[right] = -1
+            right, piece = following[left], rules[pair][1]
+            is_current = symbols[left] * radix + symbols[right] == pair
+            if is_current and self._is_taken((self.keys.item(start + left) + piece) % 2**64):
+                after = following[right]
+                symbols[left], symbols[right], following[left], preceding[after] = piece, gone, after, left
+                propose(preceding[left], left)
                 propose(left, after)
-                propose(before, left)
+        self.symbols[start:end] = symbols[:-1]
