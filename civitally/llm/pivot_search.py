@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.llm import arrays
 from civitally.llm.storage import share
 from civitally.operators.ordered import top_rows
 from civitally.operators.skew import task_count

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from civitally.llm import queries
+from civitally.llm.__main__ import main
 from civitally.llm.merge_dropout import decode_pieces
 from civitally.sources.catalog import read_table, table_path
 from tests.comparison import assert_matches_sql
@@ -35,13 +36,18 @@ def test_stored_token_ids_are_the_tokenizers(spark, small_dir):
 
 def test_held_out_documents_are_judged_well(spark, data_root):
     folder = str(data_root / "sf0.01")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
-    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    judged = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    flagged = dict(judged.where("held_out").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] >= 0.8 and flagged[0] <= 0.02
     likelihoods = queries.text_likelihoods(spark, folder).where("held_out")
     assert likelihoods.selectExpr("sum(score) > sum(base_score)").first()[0]
 
 
+def test_the_command_line_writes_a_querys_result(spark, small_dir, tmp_path):
+    main(["document_licenses", "--source", small_dir, "--output", str(tmp_path / "licenses")])
+    assert spark.read.parquet(str(tmp_path / "licenses")).count() == read_table(spark, small_dir, "documents").count()
+
+
 def decoded_pipeline(spark, folder, rows, benchmark):
     extras = {"n_chars": F.length("text").cast("long"), "score": F.lit(None).cast("int"), "row": F.lit("clash")}
     tables = {
