@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.operators.shaping import union_all
-from civitally.operators.skew import join_parents, min_slice_rows
+from civitally.operators.skew import join_parents, min_slice_rows, sized_for
 from civitally.workspace import Materialized, materialize
 
 # A pass over few rows costs mostly overhead, so it takes several jumps. A large pass takes one, and can
@@ -15,16 +15,17 @@ from civitally.workspace import Materialized, materialize
 _JUMPS_IN_A_SMALL_PASS = 3
 
 
-def follow_links(links: DataFrame) -> DataFrame:
+def follow_links(links: DataFrame, rows: int | None = None) -> DataFrame:
     """Follow ``next`` from every ``node`` until it is null or names no node.
 
     ``links`` has one row per node, with a ``value``. Each node gets the ``value`` of the last node on its path,
     and the number of ``hops`` to it; both are null if the path runs into a circle.
 
     Every node jumps to where its target has already got, so the distance covered at least doubles per pass.
+    ``rows`` is a bound on the number of links, if one is known.
     """
-    paths = _store_paths(links.selectExpr("node", "next", "bigint(0) AS hops", "value"))
-    is_finished = F.col("next").isNull()
+    paths = _store_paths(links.selectExpr("node", "next", "bigint(0) AS hops", "value"), rows)
+    nodes, is_finished = paths.rows, F.col("next").isNull()
     finished: list[DataFrame] = []
     while unfinished := paths.measures["unfinished"]:
         known = union_all([*finished, paths.frame])
@@ -33,7 +34,7 @@ def follow_links(links: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_IN_A_SMALL_PASS if unfinished <= min_slice_rows(links.sparkSession) else 1):
             moving = _jump(moving, targets, unfinished)
         finished.append(paths.frame.where(is_finished))
-        paths = _store_paths(moving)
+        paths = _store_paths(moving, nodes)
         # Of the paths that have an end, the shortest finishes in every pass. If none did, only circles remain.
         if paths.measures["unfinished"] == unfinished:
             break
@@ -41,8 +42,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     return union_all([*finished, paths.frame]).select("node", *outcome)
 
 
-def _store_paths(paths: DataFrame) -> Materialized:
-    return materialize(paths, unfinished=F.count("next"))
+def _store_paths(paths: DataFrame, rows: int | None) -> Materialized:
+    return materialize(sized_for(paths, rows), unfinished=F.count("next"))
 
 
 def _jump(paths: DataFrame, targets: DataFrame, rows: int) -> DataFrame:
@@ -55,20 +56,21 @@ def _jump(paths: DataFrame, targets: DataFrame, rows: int) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows: int | None = None) -> DataFrame:
     """For undirected edges (``a``, ``b``): each ``node`` that isn't the least of its ``component``, with that least.
 
     In a pass, every node hooks onto its least neighbour, the resulting trees collapse into their roots, and only
     the edges between different trees remain. Neighbourhoods are only ever aggregated, never gathered.
+    ``rows`` is the number of edges, if it is known.
     """
-    remaining = materialize(_between_different_nodes(edges))
-    merges = [remaining.frame.toDF("node", "root").limit(0)]
+    remaining = materialize(sized_for(_between_different_nodes(edges), rows))
+    rows, merges = remaining.rows, [remaining.frame.toDF("node", "root").limit(0)]
     while remaining.rows:
-        roots = _roots(remaining.frame.groupBy("a").agg(F.min("b")).toDF("node", "root"))
+        roots = _roots(remaining.frame.groupBy("a").agg(F.min("b")).toDF("node", "root"), remaining.rows)
         merges.append(roots)
         with remaining:
-            remaining = materialize(_between_different_nodes(_relabelled(remaining, roots)))
-    return _roots(union_all(merges)).toDF("node", "component")
+            remaining = materialize(sized_for(_between_different_nodes(_relabelled(remaining, roots)), remaining.rows))
+    return _roots(union_all(merges), rows).toDF("node", "component")
 
 
 def _between_different_nodes(edges: DataFrame) -> DataFrame:
@@ -76,8 +78,9 @@ def _between_different_nodes(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
-def _roots(parents: DataFrame) -> DataFrame:
-    return follow_links(parents.selectExpr("node", "root AS next", "root AS value")).selectExpr("node", "value AS root")
+def _roots(parents: DataFrame, rows: int) -> DataFrame:
+    links = parents.selectExpr("node", "root AS next", "root AS value")
+    return follow_links(links, rows).selectExpr("node", "value AS root")
 
 
 def _relabelled(edges: Materialized, roots: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def sized_for(df: DataFrame, rows: int | None) -> DataFrame:
+    """The frame in no more partitions than about so many ``rows`` are worth, which spares tasks and tiny files."""
+    return df if rows is None else df.coalesce(rows // min_slice_rows(df.sparkSession) + 1)
+
+
 def slicing_sample(df: DataFrame, rows: int | None = None) -> DataFrame | None:
     """A sample in which every ``SAMPLES_PER_SLICE`` rows stand for a slice: a quarter of a task's fair share.
 
