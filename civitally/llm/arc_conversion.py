@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.llm.arc import ArcRecord, open_archive, read_arc
-from civitally.llm.exchange import grouped
 from civitally.llm.storage import create_file
 from civitally.llm.warc import (
     HTTP_RESPONSE,
@@ -27,13 +26,14 @@ from civitally.llm.warc import (
     scan_archives,
     split_http,
 )
-from civitally.operators.skew import join_parents
+from civitally.operators.skew import join_parents, task_count
 from civitally.sources.files import Folder
 from civitally.workspace import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _CAPTURES = "path string, offset long, record_id string, url string, date string, http_head string, digest binary"
+_REPORT = "source string, warc string, records long, revisits long"
 
 
 def convert_arc(
@@ -77,8 +77,9 @@ def convert_arc(
         payloads = listed.frame.groupBy("digest").agg(original.alias("original"), F.count("*").alias("copies"))
         copies = join_parents(listed.frame, payloads.where("copies > 1"), "digest", "inner", listed.rows)
         revisits = copies.where("record_id != original.record_id").select("path", "offset", "original")
-        work = grouped(revisits.unionByName(files, allowMissingColumns=True), "path")
-        return materialize(work.applyInArrow(convert, "source string, warc string, records long, revisits long")).frame
+        # These few rows stand for whole files, so adaptive execution mustn't merge their partitions.
+        work = revisits.unionByName(files, allowMissingColumns=True).repartition(task_count(spark), "path")
+        return materialize(work.groupBy("path").applyInArrow(convert, _REPORT)).frame
 
 
 def _convert_file(path: str, name: str, folder: str, originals: dict[int, dict], gzip_level: int) -> dict:

@@ -24,7 +24,7 @@ from civitally.llm.arrays import differs_from_previous, offsets_of
 from civitally.llm.texts import total_bytes
 from civitally.operators.skew import task_count
 
-MESSAGES = "sender long, receiver long, payload binary"
+MESSAGES = "sender int, receiver int, payload binary"
 _SMALLEST_USEFUL_PART_BYTES = 128 << 10
 
 
@@ -33,9 +33,12 @@ def part_count(spark: SparkSession, size: int, part_bytes: int) -> int:
     return max(1, math.ceil(size / part_bytes), min(task_count(spark), size // _SMALLEST_USEFUL_PART_BYTES))
 
 
-def grouped(df: DataFrame, key: str) -> GroupedData:
-    """Group over all shuffle partitions. Adaptive execution would merge them, taking few bytes for little work."""
-    return df.repartition(task_count(df.sparkSession), key).groupBy(key)
+def grouped(df: DataFrame, number: str) -> GroupedData:
+    """Deal numbered groups to the tasks in turn.
+
+    Hashing would give some tasks several times their share, and adaptive execution takes few bytes for little work.
+    """
+    return df.repartitionById(task_count(df.sparkSession), number).groupBy(number)
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class Blocks:
     @classmethod
     def of(cls, rows: DataFrame, block_bytes: int) -> "Blocks":
         count = part_count(rows.sparkSession, total_bytes(rows), block_bytes)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(grouped(rows.withColumn("block", block), "block"), count)
 
     def ask(self, step: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
@@ -82,8 +85,8 @@ def post(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
         compress(b"".join(cells[start:stop, field].tobytes(order) for field, order in layout))
         for start, stop in pairwise([*firsts.tolist(), len(records)])
     ]
-    senders = np.full(len(firsts), sender, np.int64)
-    columns = [senders, receivers[firsts].astype(np.int64), pa.array(payloads, pa.binary())]
+    senders = np.full(len(firsts), sender, np.int32)
+    columns = [senders, receivers[firsts].astype(np.int32), pa.array(payloads, pa.binary())]
     return pa.table(columns, ["sender", "receiver", "payload"])
 
 
