@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from civitally.llm import arrays
 from civitally.llm.texts import map_texts, original_rows, shingles, text_rows
 from civitally.operators.graph import connected_components
-from civitally.operators.skew import join_parents
+from civitally.operators.skew import join_parents, sized_for
 from civitally.workspace import Materialized, materialize
 
 # This is also the seed of Spark's xxhash64, so either side can compute a text's digest.
@@ -78,8 +78,10 @@ def group_fingerprints(
     the result.
     """
     grids, stored = _Grids(max_distance, segment_bits), materialize(prints)
-    distinct = materialize(stored.frame.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(_links(distinct, grids, tile_rows)).toDF("fingerprint", "root")
+    firsts = stored.frame.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = materialize(sized_for(firsts, stored.rows))
+    with _links(distinct, grids, tile_rows) as links:
+        roots = connected_components(links.frame, links.rows).toDF("fingerprint", "root")
     members = distinct.frame.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
     leaders = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
     labels = join_parents(members, leaders, "group", rows=distinct.rows).select("fingerprint", "group", "component_id")
@@ -149,7 +151,7 @@ class _Grids:
                 yield _spanning_forest(a[verified].view(np.int64), b[verified].view(np.int64))
 
 
-def _links(distinct: Materialized, grids: _Grids, tile_rows: int) -> DataFrame:
+def _links(distinct: Materialized, grids: _Grids, tile_rows: int) -> Materialized:
     """Edges (``a``, ``b``) that connect exactly the fingerprints that chains of links connect."""
     visits = distinct.frame.mapInArrow(grids.visits, "cell long, fingerprint long, resides boolean")
     stored = materialize(visits)
@@ -167,8 +169,8 @@ def _links(distinct: Materialized, grids: _Grids, tile_rows: int) -> DataFrame:
         .select("tile", "fingerprint", "resides")
     )
     with stored:
-        ordered = tiled.repartition("tile").sortWithinPartitions("tile")
-        return materialize(ordered.mapInArrow(grids.link, "a long, b long")).frame
+        ordered = sized_for(tiled.repartition("tile"), stored.rows).sortWithinPartitions("tile")
+        return materialize(ordered.mapInArrow(grids.link, "a long, b long"))
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
