@@ -64,7 +64,7 @@ def map_texts(
 
     The text is handed back only if the rows carry the caller's columns.
     """
-    kept = rows.columns if "row" in rows.columns else ["doc_id"]
+    kept = [name for name in rows.columns if name != "text" or "row" in rows.columns]
     schema = StructType([*rows.select(kept).schema, *StructType.fromDDL(columns)])
     names = schema.names
 

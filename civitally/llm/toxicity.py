@@ -18,10 +18,12 @@ from xxhash import xxh3_64_hexdigest
 
 from civitally.llm.texts import map_texts, original_rows, shingles, text_batches, text_rows
 from civitally.llm.toxicity_grammar import ENGLISH_ROLES, STEM_LENGTHS, Costs, Grammar, words_of
+from civitally.operators.skew import sized_for
 from civitally.workspace import materialize
 
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "weight": pa.float64()}))
 _COUNTING_BATCH_BYTES = 8 << 20
+_NEW_TERMS_PER_EXAMPLE = 50
 _FEATURES = ("1d", "log1p(evidence)", "log1p(100 * evidence / greatest(n_words, 25))")
 
 # What holds before any label is seen: one plain insult aimed at someone makes a text toxic, the weights are sure to
@@ -69,12 +71,13 @@ def fit_toxicity(
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
     with (
         materialize(text_rows(docs).join(F.broadcast(chosen), "doc_id")) as sample,
-        materialize(_unrelated(sample.frame).join(chosen, "doc_id")) as kept,
+        materialize(sized_for(_unrelated(sample.frame), sample.rows)) as kept,
     ):
         examples = sample.frame.join(F.broadcast(kept.frame), "doc_id", "left_semi")
-        grammar = Grammar(_learn_slurs(examples, roles["slur"].split(), max_terms), roles, costs)
-        judged = _with_evidence(examples, grammar).join(F.broadcast(kept.frame), "doc_id")
-        _, toxic, *features = judged.selectExpr("doc_id", "toxic", *_FEATURES).toArrow().sort_by("doc_id").columns
+        sightings = sized_for(_sightings(examples), kept.rows * _NEW_TERMS_PER_EXAMPLE)
+        grammar = Grammar(_learn_slurs(sightings, roles["slur"].split(), max_terms), roles, costs)
+        judged = _with_evidence(examples, grammar).selectExpr("doc_id", "toxic", *_FEATURES)
+        _, toxic, *features = judged.toArrow().sort_by("doc_id").columns
     return ToxicityModel(grammar, _fit_weights(np.column_stack(features), toxic.to_numpy()))
 
 
@@ -100,22 +103,21 @@ def _unrelated(sample: DataFrame) -> DataFrame:
     """
 
     def least_hashes(batch: pa.RecordBatch) -> list:
-        hashes = (heapq.nsmallest(3, map(xxh3_64_hexdigest, shingles(text, 5))) for text in batch["text"].to_pylist())
-        return [pa.array(hashes, pa.list_(pa.string()))]
+        hashes = (set(map(xxh3_64_hexdigest, shingles(text, 5))) or {""} for text in batch["text"].to_pylist())
+        return [[heapq.nsmallest(3, own) for own in hashes]]
 
-    hashes = map_texts(sample, least_hashes, "hashes array<string>").withColumn("hash", F.explode_outer("hashes"))
-    is_first = F.col("doc_id") == F.min("doc_id").over(Window.partitionBy("hash"))
-    firsts = hashes.select("doc_id", is_first.alias("first")).groupBy("doc_id").agg(F.every("first").alias("first"))
-    return firsts.where("first").select("doc_id")
+    hashes = map_texts(sample, least_hashes, "hashes array<string>").withColumn("hash", F.explode("hashes"))
+    firsts = hashes.groupBy("hash").agg(F.expr("min(doc_id) AS doc_id"), F.expr("min_by(size(hashes), doc_id) AS own"))
+    return firsts.groupBy("doc_id", "own").count().where("count >= own").select("doc_id")
 
 
-def _learn_slurs(examples: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
+def _learn_slurs(sightings: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
     """The listed slurs and the terms that go with toxicity, each with the share of its sightings that are toxic.
 
     A term is learnt if most of them are, with a likelihood ratio beyond what chance gives among all terms tried.
     """
     totals = {"toxic": F.sum("toxic"), "all": F.expr("sum(toxic + clean)")}
-    with materialize(_sightings(examples).where("toxic + clean > 1"), **totals) as terms:
+    with materialize(sightings.where("toxic + clean > 1"), **totals) as terms:
         usual = ((terms.measures["toxic"] or 0) + 1) / ((terms.measures["all"] or 0) + 2)
         own = F.expr("(toxic + 0.5d) / (toxic + clean + 1)")
         ratio = F.col("toxic") * F.log(own / usual) + F.col("clean") * F.log((1 - own) / (1 - usual))
