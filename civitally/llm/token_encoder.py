@@ -1,8 +1,9 @@
 """Encoding texts with the ``tokenizers`` library, which is asked only once about each distinct word."""
 
 import json
+import re
+import struct
 from collections.abc import Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,14 @@ from tokenizers import Tokenizer
 from civitally.llm.arrays import lists_of, offsets_of
 from civitally.llm.texts import cut_bytes
 
-_CACHED_WORDS, _CACHED_WORD_BYTES = 1 << 20, 32
-_WORDS_PER_CALL = 4096
+_CACHED_WORDS, _CACHED_WORD_BYTES = 500_000, 32
+
+# A space and letters of ASCII or Latin-1, which a byte-level pre-tokenizer never splits.
+_ONE_PRETOKEN = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+# Byte-level vocabularies write each byte that isn't a visible Latin-1 character as the next one from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
 
 
 class TokenEncoder:
@@ -27,6 +34,7 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
         self._word_enders = _word_enders(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
@@ -54,15 +62,18 @@ class TokenEncoder:
         return np.flatnonzero(is_cut)
 
     def _ids_of(self, words: np.ndarray) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        for places in batched((place for place, found in enumerate(ids) if found is None), _WORDS_PER_CALL):
-            unknown = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                ids[place] = np.array(encoding.ids, self.dtype).tobytes()
-                if len(self._known) < _CACHED_WORDS and len(words[place]) <= _CACHED_WORD_BYTES:
-                    self._known[words[place]] = ids[place]
-        return ids
+        return [self._known.get(word) or self._learn(word) for word in words]
+
+    def _learn(self, word: bytes) -> bytes:
+        if self._word_enders and _ONE_PRETOKEN.fullmatch(word):
+            # Going straight to the model takes less than half the time of the library's whole pipeline.
+            ids = [token.id for token in self._model.tokenize(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        else:
+            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
+        if len(self._known) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+            self._known[word] = packed
+        return packed
 
 
 def _word_enders(definition: dict) -> set[int]:

@@ -9,7 +9,7 @@ manifest is complete.
 import math
 import struct
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -53,10 +53,9 @@ def write_token_store(
     uri, rows = folder.uri, text_rows(docs)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = text_batches(batches)
-        if (first := next(batches, None)) is not None:
-            name = f"tokens-{TaskContext.get().partitionId():010d}.zst"
-            yield _write_file(uri, name, chain([first], batches), TokenEncoder(definition), end_id, level)
+        # A partition is one group of batches, or none if it is empty.
+        for number, own in groupby(text_batches(batches), lambda _: TaskContext.get().partitionId()):
+            yield _write_file(uri, f"tokens-{number:010d}.zst", own, TokenEncoder(definition), end_id, level)
 
     ranges = rows.repartitionByRange(max(1, math.ceil(total_bytes(rows) / file_bytes)), "doc_id")
     with materialize(ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write, _MANIFEST_COLUMNS)) as files:
