@@ -214,6 +214,6 @@ def compact(run: Run) -> dict:
 
 def analyze(run: Run) -> dict:
     """Register a destination in Spark's catalog with fresh statistics, and print them."""
-    run.destination.refresh_statistics(run.options.name)
+    run.destination.refresh_statistics(catalog_name=run.options.name)
     columns = [row.asDict() for row in run.destination.statistics().collect()]
     return {"name": run.destination.catalog_name(), "columns": columns}

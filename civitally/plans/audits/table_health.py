@@ -58,7 +58,7 @@ def source_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of the driving extracts, once they are stored and analysed as ``stored_driving_licenses``."""
     table = ParquetTable.in_workspace(spark, "driving_licenses", read_table(spark, data_dir, "driving_licenses"))
-    table.refresh_statistics("stored_driving_licenses")
+    table.refresh_statistics(catalog_name="stored_driving_licenses")
     return table.statistics()
 
 

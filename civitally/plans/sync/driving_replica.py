@@ -50,7 +50,8 @@ def sync_insert_only(
                 earliest = replica_rows(keep_first(source.between(key, *chunk), [key], order), source_name)
                 loaded += destination.insert_missing(earliest, [key], within=numeric_id(key).between(*chunk))
         if loaded:
-            destination.refresh_statistics()
+            # Every analysed column is read in full, so a load asks only for those by which the replica is joined.
+            destination.refresh_statistics([key, *order])
         report = RunReport(
             mode=Mode.of_flags(force_full, dry_run),
             rows_before=stored.row_count,

@@ -84,8 +84,8 @@ class Destination(ABC):
         """Merge ``rows``, one per key, as ``operators.merge.upsert`` describes."""
 
     @abstractmethod
-    def refresh_statistics(self) -> None:
-        """Have the engine that plans queries on this table measure it anew."""
+    def refresh_statistics(self, columns: Sequence[str] | None = None) -> None:
+        """Have the engine that plans queries on this table measure it anew: all its columns, or at least these."""
 
     def count(self) -> int:
         """The number of stored rows; 0 if the table is absent."""

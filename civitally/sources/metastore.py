@@ -2,11 +2,13 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from civitally.functions.columns import listed, quoted, quoted_text
+from civitally.session import run_together
 from civitally.sources.files import Folder
 
 STATISTICS_LAYOUT = "column_name string, row_count bigint, null_count bigint, distinct_count bigint"
@@ -39,7 +41,10 @@ def analyze_table(spark: SparkSession, name: str, columns: Sequence[str]) -> lis
     """Have Spark recompute a table's statistics in one scan, and give the columns' rows of ``STATISTICS_LAYOUT``."""
     table = f"IDENTIFIER({quoted_text(name)})"
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {listed(columns)}")
-    size = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}["Statistics"]
-    rows = int(re.search(r"(\d+) rows", size)[1])
-    figures = {column: dict(spark.sql(f"DESCRIBE EXTENDED {table} {quoted(column)}").collect()) for column in columns}
-    return [(column, rows, int(own["num_nulls"]), int(own["distinct_count"])) for column, own in figures.items()]
+
+    def described(column: str = "") -> dict[str, str]:
+        return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table} {column}").collect()}
+
+    whole, *figures = run_together(spark, described, *(partial(described, quoted(column)) for column in columns))
+    rows = int(re.search(r"(\d+) rows", whole["Statistics"])[1])
+    return [(own["col_name"], rows, int(own["num_nulls"]), int(own["distinct_count"])) for own in figures]

@@ -156,15 +156,17 @@ class ParquetTable(Destination):
         written = self._write(self._read(base, base["files"]).orderBy(*keys))
         self._publish_change(base, base["files"], [written], 0, None)
 
-    def refresh_statistics(self, catalog_name: str | None = None) -> None:
+    def refresh_statistics(self, columns: Sequence[str] | None = None, catalog_name: str | None = None) -> None:
         """Register the current version in Spark's catalog, analyse it there, and keep the figures beside the table.
 
-        The name is remembered from one refresh to the next. At first it is made from the table's path.
+        A column that has figures always gets new ones, so none go stale. The name is remembered from one refresh to
+        the next; at first it is made from the table's path.
         """
         stored, layout = self._statistics.latest(), frame_schema(self.layout())
         name = catalog_name or (stored["catalog_name"] if stored else _catalog_name(self.folder.uri))
         register_table(name, layout, self._data, self._whole_batches())
-        figures = analyze_table(self.spark, name, layout.names)
+        wanted = {*(columns or layout.names), *(column for column, *_ in (stored or {}).get("columns", []))}
+        figures = analyze_table(self.spark, name, [column for column in layout.names if column in wanted])
         self._statistics.append({"catalog_name": name, "version": self.version(), "columns": figures}, after=stored)
 
     def statistics(self) -> DataFrame:

@@ -160,8 +160,9 @@ def test_statistics_follow_appends_and_rewrites(spark, table):
 
 def test_a_later_reader_and_the_optimizer_find_the_statistics(spark, table, tmp_path):
     table.append(frame(spark, LAYOUT, *START))
+    table.refresh_statistics(catalog_name="fees_due")
     table.upsert(frame(spark, LAYOUT, (1, None, 0), (3, None, 0)), ["id"])
-    table.refresh_statistics("fees_due")
+    table.refresh_statistics(["id"])
     later = ParquetTable(spark.newSession(), table.name)
     assert_rows(later.statistics(), [("id", 3, 0, 3), ("name", 3, 2, 1), ("fee", 3, 0, 2)])
     later.spark.conf.set("spark.sql.cbo.enabled", "true")
@@ -171,7 +172,7 @@ def test_a_later_reader_and_the_optimizer_find_the_statistics(spark, table, tmp_
 
     spark.range(1).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="another table"):
-        table.refresh_statistics("someone_elses")
+        table.refresh_statistics(catalog_name="someone_elses")
     assert spark.table("someone_elses").count() == 1
 
 

@@ -110,6 +110,6 @@ def test_a_screen_follows_the_destinations_columns(spark):
 
 def test_a_value_that_moves_to_the_next_column_is_a_change_and_the_sign_of_zero_is_not(either_spark):
     layout = "id bigint, a string, b string, score double"
-    source = frame(either_spark, layout, *((n, "x", None, 0.0) for n in range(9)))
-    target = frame(either_spark, layout, (0, "x", None, -0.0), *((n, None, "x", 0.0) for n in range(1, 9)))
-    assert_rows(row_diff(source, target, "id"), [(n, "changed", "a,b") for n in range(1, 9)])
+    source = frame(either_spark, layout, *((n, "x", None, 0.0) for n in range(30)))
+    target = frame(either_spark, layout, (0, "x", None, -0.0), *((n, None, "x", 0.0) for n in range(1, 30)))
+    assert_rows(row_diff(source, target, "id"), [(n, "changed", "a,b") for n in range(1, 30)])
