@@ -15,12 +15,15 @@ from civitally.llm.texts import cut_bytes
 
 _CACHED_WORDS, _CACHED_WORD_BYTES = 500_000, 32
 
-# A space and letters of ASCII or Latin-1, which a byte-level pre-tokenizer never splits.
-_ONE_PRETOKEN = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# In UTF-8, the letters of Latin-1 are this byte and one of these.
+_LATIN_LEAD, _LATIN_TAILS = 0xC3, bytes(tail for tail in range(0x80, 0xC0) if chr(tail + 0x40).isalpha())
+
+# A space and letters, which a byte-level pre-tokenizer never splits.
+_ONE_PRETOKEN = re.compile(b" ?(?:[A-Za-z]++|%c[%b])++" % (_LATIN_LEAD, _LATIN_TAILS))
 
 # Byte-level vocabularies write each byte that isn't a visible Latin-1 character as the next one from U+0100.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 class TokenEncoder:
@@ -51,13 +54,15 @@ class TokenEncoder:
         def among(members) -> np.ndarray:
             return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
 
-        alphanumeric = among([byte for byte in range(128) if chr(byte).isalnum()])
-        visible = among(range(0x21, 0x7F)).copy()
-        # No character from U+00C0 to U+07FF, whose first bytes these are, is white space.
-        visible[1:] |= among(range(0xC3, 0xE0))[:-1] & among(range(0x80, 0xC0))[1:]
+        ends_word = among([byte for byte in range(128) if chr(byte).isalnum()]).copy()
+        begins_word = ends_word | among([_LATIN_LEAD])
+        ends_word[1:] |= among([_LATIN_LEAD])[:-1] & among(_LATIN_TAILS)[1:]
+        ends_visibly = ends_word | among(range(0x21, 0x7F))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = alphanumeric[:-1] & among(self._word_enders)[1:]
-        is_cut[1:-1] |= visible[:-1] & among(self._word_enders & set(b" \n"))[1:]
+        is_cut[1:-1] = ends_word[:-1] & among(self._word_enders)[1:]
+        is_cut[1:-1] |= ends_visibly[:-1] & among(self._word_enders & set(b" \n"))[1:]
+        # Unlike a space, a single line break doesn't join the word after it.
+        is_cut[2:-1] |= ends_visibly[:-2] & among(self._word_enders & set(b"\n"))[1:-1] & begins_word[2:]
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
