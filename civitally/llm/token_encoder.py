@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from civitally.llm.arrays import lists_of, offsets_of
 from civitally.llm.texts import cut_bytes
 
-_CACHED_WORDS, _CACHED_WORD_BYTES = 500_000, 32
+_CACHED_WORDS, _CACHED_WORD_BYTES = 350_000, 32
 
 # In UTF-8, the letters of Latin-1 are this byte and one of these.
 _LATIN_LEAD, _LATIN_TAILS = 0xC3, bytes(tail for tail in range(0x80, 0xC0) if chr(tail + 0x40).isalpha())

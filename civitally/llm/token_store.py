@@ -38,7 +38,7 @@ _READ_BYTES = 4 << 20
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_bytes: int = 128 << 20, level: int = 1
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, file_bytes: int = 64 << 20, level: int = 1
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and write a new store at ``path``. Returns its manifest.
 
