@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
 from civitally.llm.texts import map_texts, original_rows, shingles, text_batches, text_rows
-from civitally.llm.toxicity_grammar import ENGLISH_ROLES, STEM_LENGTHS, Costs, Grammar, words_of
+from civitally.llm.toxicity_grammar import ENGLISH_ROLES, STEM_LENGTHS, Costs, Grammar, stems_of, words_of
 from civitally.operators.skew import sized_for
 from civitally.workspace import materialize
 
@@ -122,12 +122,24 @@ def _learn_slurs(sightings: DataFrame, listed: list[str], max_terms: int) -> dic
         own = F.expr("(toxic + 0.5d) / (toxic + clean + 1)")
         ratio = F.col("toxic") * F.log(own / usual) + F.col("clean") * F.log((1 - own) / (1 - usual))
         telling = terms.frame.where("recurs AND toxic > clean").where(ratio > math.log(terms.rows + 1))
-        learnt = dict(telling.orderBy(-ratio, "term").limit(max_terms).select("term", own).collect())
+        best = telling.orderBy(-ratio, "term").limit(max_terms).select("term", "toxic", "clean", own).collect()
         revised = F.expr(f"(toxic + {_PRIOR_SIGHTINGS}) / (toxic + clean + {_PRIOR_SIGHTINGS})")
         seen = dict(terms.frame.where(F.col("term").isin(listed)).select("term", revised).collect())
+    too_wide = _too_wide_stems({term: toxic - clean for term, toxic, clean, _ in best})
+    learnt = {term: share for term, _, _, share in best if term not in too_wide}
     return learnt | dict.fromkeys(listed, 1.0) | seen
 
 
+def _too_wide_stems(surplus: Mapping[str, int]) -> set[str]:
+    """The stems that owe their whole surplus of toxic sightings to one longer term, as ``path*`` does to "pathetic"."""
+    return {
+        stem
+        for term in surplus
+        for stem in stems_of(term.removesuffix("*"))
+        if stem != term and stem in surplus and surplus[stem] <= surplus[term]
+    }
+
+
 def _sightings(examples: DataFrame) -> DataFrame:
     """In how many ``toxic`` and ``clean`` examples each ``term`` occurs. A stem has the sums of its words."""
 

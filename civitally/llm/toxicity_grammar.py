@@ -2,7 +2,8 @@
 
 A lexicon offers roles for each word. The first two transducers may read a word as the clause's *head*, an insult or
 a threat. The third demands exactly one head and looks for its target. The last two charge for a head that is negated
-or only reported. A clause's weight is ``exp(-cost)`` of its cheapest reading.
+or only reported. Each possible head weighs ``exp(-cost)`` of its cheapest reading, and a clause weighs their sum, so
+a tirade counts as much without full stops as with them.
 """
 
 import math
@@ -53,6 +54,10 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def stems_of(word: str) -> list[str]:
+    return [f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word)]
+
+
 class Grammar:
     """``slurs`` maps words, and stems such as ``idio*``, to a strength up to 1. ``roles`` lists all other words."""
 
@@ -68,13 +73,14 @@ class Grammar:
         self._transducer = reduce(Transducer.compose, (stage(costs) for stage in stages))
 
     def matches(self, text: str) -> Iterator[dict]:
-        """The abusive clauses of a text: ``start`` and ``end`` in characters, ``kind`` of head, and ``weight``."""
+        """A text's abusive clauses: ``start`` and ``end`` in characters, ``kind`` of the main head, ``weight``."""
         for clause in _CLAUSE.finditer(text) if self._may_have_head(text) else []:
             if self._may_have_head(clause[0]):
-                path = self._transducer.best_path(map(self._offers, _TOKEN.findall(clause[0].lower())))
-                if path:
-                    kind = INSULT if INSULT in path.outputs else THREAT
-                    yield {"start": clause.start(), "end": clause.end(), "kind": kind, "weight": math.exp(-path.cost)}
+                heads = self._transducer.best_costs(map(self._offers, _TOKEN.findall(clause[0].lower())), HEADS)
+                if heads:
+                    _, kind = min(heads, key=heads.get)
+                    weight = math.fsum(math.exp(-cost) for cost in heads.values())
+                    yield {"start": clause.start(), "end": clause.end(), "kind": kind, "weight": weight}
 
     def _may_have_head(self, text: str) -> bool:
         beginnings = map(itemgetter(slice(STEM_LENGTHS[0])), words_of(text))
@@ -82,8 +88,7 @@ class Grammar:
 
     def _offers(self, token: str) -> dict[str, float]:
         offers = self._roles.get(token, {"word": 0.0})
-        stems = (f"{token[:length]}*" for length in STEM_LENGTHS)
-        strength = max(self.slurs.get(term, 0.0) for term in (token, *stems))
+        strength = max(self.slurs.get(term, 0.0) for term in (token, *stems_of(token)))
         return offers | {"slur": -math.log(strength)} if strength else offers
 
 

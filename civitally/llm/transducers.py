@@ -1,7 +1,7 @@
 """Weighted finite-state transducers that write one symbol for each that they read. Costs add up; the least wins."""
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,11 +12,6 @@ class Arc(NamedTuple):
     target: Hashable
 
 
-class Path(NamedTuple):
-    cost: float
-    outputs: list[str]
-
-
 @dataclass(frozen=True)
 class Transducer:
     """States are numbered from the start state 0. ``final_costs`` is infinite for one in which no path may end."""
@@ -58,21 +53,31 @@ class Transducer:
 
         return Transducer.build(list(self.arcs[0]), (0, 0), step, final_cost)
 
-    def best_path(self, lattice: Iterable[Mapping[str, float]]) -> Path | None:
-        """The cheapest accepted path, if any. Each position of the input offers symbols, each at a cost."""
-        reached: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
+    def best_costs(
+        self, lattice: Iterable[Mapping[str, float]], wanted: Container[str]
+    ) -> dict[tuple[int, str], float]:
+        """For each position and ``wanted`` output, the cost of the cheapest accepted path that writes it there.
+
+        Each position of the input offers symbols, each at a cost. One pass finds the cheapest way to every state,
+        and one back the cheapest way on from it, so the time is linear however many outputs there are.
+        """
+        reached, steps = {0: 0.0}, []
         for offers in lattice:
+            steps.append((reached, offers))
             previous, reached = reached, {}
-            for state, (cost, trail) in previous.items():
+            for state, before in previous.items():
+                for symbol, price in offers.items():
+                    for _, toll, target in self.arcs[state][symbol]:
+                        reached[target] = min(before + price + toll, reached.get(target, math.inf))
+
+        best, to_end = {}, {state: self.final_costs[state] for state in reached}
+        while steps:
+            (reached, offers), following, to_end = steps.pop(), to_end, {}
+            for state, before in reached.items():
                 for symbol, price in offers.items():
                     for output, toll, target in self.arcs[state][symbol]:
-                        total = cost + price + toll
-                        if target not in reached or total < reached[target][0]:
-                            reached[target] = (total, (output, trail))
-        ends = ((cost + self.final_costs[state], trail) for state, (cost, trail) in reached.items())
-        cost, trail = min(ends, key=lambda end: end[0], default=(math.inf, ()))
-        outputs = []
-        while trail:
-            output, trail = trail
-            outputs.append(output)
-        return Path(cost, outputs[::-1]) if cost < math.inf else None
+                        rest = price + toll + following.get(target, math.inf)
+                        to_end[state] = min(rest, to_end.get(state, math.inf))
+                        if output in wanted and before + rest < best.get((len(steps), output), math.inf):
+                            best[len(steps), output] = before + rest
+        return best

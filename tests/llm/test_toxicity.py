@@ -34,9 +34,9 @@ def test_a_composition_is_one_transducer_after_the_other(seed):
     first, second = (Transducer.build("ab", 0, step, lambda _: draw.choice([0, 1, math.inf])) for _ in range(2))
     for symbols in product("ab", repeat=4):
         chained = [(a + b, output) for a, middle in paths(first, symbols) for b, output in paths(second, middle)]
-        best = first.compose(second).best_path({symbol: 0.0} for symbol in symbols)
-        assert (best.cost if best else math.inf) == pytest.approx(min(chained, default=[math.inf])[0])
-        assert not best or (pytest.approx(best.cost), "".join(best.outputs)) in chained
+        expected = {written: cost for cost, output in sorted(chained, reverse=True) for written in enumerate(output)}
+        best = first.compose(second).best_costs([{symbol: 0.0} for symbol in symbols], "ab")
+        assert best == pytest.approx({written: cost for written, cost in expected.items() if cost < math.inf})
 
 
 @pytest.mark.parametrize(
@@ -64,6 +64,25 @@ def test_clauses_are_read_as_a_whole(text, readings):
     assert found == [(kind, pytest.approx(cost)) for kind, cost in readings]
 
 
+@pytest.mark.parametrize(
+    ("text", "kind", "costs"),
+    [
+        ("idiot after idiot after idiot", "insult", [1.3, 1.3, 1.3]),
+        ("I will kill you, idiot", "threat", [0, 0.3]),
+        ("You are not an idiot, nor a zorgling", "insult", [4, 4.3 + math.log(2)]),
+        ('You idiot, he only said "idiot"', "insult", [0.3, 3.3]),
+    ],
+)
+def test_every_head_of_a_clause_adds_its_own_weight(text, kind, costs):
+    (clause,) = GRAMMAR.matches(text)
+    assert (clause["kind"], clause["weight"]) == (kind, pytest.approx(sum(math.exp(-cost) for cost in costs)))
+
+
+def test_leaving_out_the_full_stops_hides_nothing():
+    weights = [sum(clause["weight"] for clause in GRAMMAR.matches(f"you are an idiot{end}" * 500)) for end in ". "]
+    assert weights == [500, 500]
+
+
 def test_without_labels_only_meant_abuse_is_dropped(spark):
     clean = [*odd_rows(), (1, "You are not an idiot."), (2, 'The troll wrote "I will kill you" and was banned.')]
     abusive = [(3, "Fine weather. You are an idiot."), (None, f"{prose(0, 5000)}. I will kill you")]
@@ -91,6 +110,13 @@ def test_slurs_of_an_unknown_language_are_learnt_but_not_the_words_of_a_much_cop
     assert {term[:4] for term, strength in model.grammar.slurs.items() if strength < 1} == {"grox", "vurd"}
 
 
+def test_a_slur_does_not_taint_words_that_only_begin_like_it(spark):
+    rows = [(n, f"{prose(n, 40)} {'worthless pathetic trash' * (n % 5 == 0)}") for n in range(200)]
+    model = fit_toxicity(documents(spark, rows), frame(spark, LABELS, *((n, int(n % 5 == 0)) for n, _ in rows)))
+    assert list(model.grammar.matches("You are trash"))
+    assert not list(model.grammar.matches("You are worthy of this path, and your pathology course is worth it"))
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert fit_toxicity(docs, frame(spark, LABELS, (1, 1))).score(docs).collect() == []
