@@ -4,6 +4,9 @@ Documents are dealt into blocks of a few megabytes. A block reduces its keys to
 shard of the key space one compressed message. A shard answers in the order in which it was asked, so answers need
 no keys. However frequent a key is, its shard hears of it once per block.
 
+With thousands of blocks and shards, a message from each to each would hold only a few records. They then travel by
+way of relays, so that nobody sends or receives more messages than the square root of that number.
+
 A block is defined by its rows' contents and is read in their order, so a task that is run again asks the same
 questions as the one it replaces.
 """
@@ -15,16 +18,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civitally.llm.arrays import differs_from_previous, offsets_of
+from civitally.llm.arrays import differs_from_previous, offsets_of, sort_order
 from civitally.llm.texts import total_bytes
 from civitally.operators.skew import task_count
 
 MESSAGES = "sender int, receiver int, payload binary"
+MAX_DIRECT_PARTS_SETTING = "spark.civitally.maxDirectParts"
+DEFAULT_MAX_DIRECT_PARTS = 4096
 _SMALLEST_USEFUL_PART_BYTES = 128 << 10
 
 
@@ -61,8 +67,9 @@ class Blocks:
     def hear(
         self, answers: DataFrame, step: Callable[[int, pa.Table, pa.Table], pa.Table], columns: str | StructType
     ) -> DataFrame:
-        """The ``columns`` that ``step`` makes of each block's number, its rows and the answers sent to it."""
-        return self.groups.cogroup(grouped(answers, "receiver")).applyInArrow(
+        """The ``columns`` that ``step`` makes of each block's number, its rows, and its answers and notes."""
+        addressed = answers.withColumn("block", F.expr("greatest(receiver, ~receiver)"))
+        return self.groups.cogroup(grouped(addressed, "block")).applyInArrow(
             lambda key, rows, received: step(key[0].as_py(), _in_block_order(rows), received), columns
         )
 
@@ -72,8 +79,77 @@ def _in_block_order(block: pa.Table) -> pa.Table:
 
 
 def at_shards(messages: DataFrame, step: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """The messages that ``step`` makes of each shard's number and the messages sent to it."""
-    return grouped(messages, "receiver").applyInArrow(lambda key, received: step(key[0].as_py(), received), MESSAGES)
+    """The messages that ``step`` makes of each shard's number and the messages sent to it. Notes pass by."""
+
+    def answer(key: tuple, received: pa.Table) -> pa.Table:
+        return step(shard, received) if (shard := key[0].as_py()) >= 0 else received
+
+    return grouped(messages, "receiver").applyInArrow(answer, MESSAGES)
+
+
+def post_note(records: np.ndarray, block: int) -> pa.Table:
+    """A message that a block finds among its next answers. Its receiver is negative, and so is no shard."""
+    return post(records, np.full(len(records), ~block), block)
+
+
+def receive_note(messages: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, pa.Table]:
+    """The records of a block's note, and its other messages."""
+    is_note = pc.less(messages["receiver"], 0)
+    return receive(messages.filter(is_note), dtype)[0], messages.filter(pc.invert(is_note))
+
+
+@dataclass(frozen=True)
+class Route:
+    """How records reach their receivers: directly, or through a square of relays whose ``side`` isn't 0.
+
+    A relay serves one row of senders and one column of receivers, so it handles about as much as one of either.
+    On each leg, a record also carries the number of the party at the far end of the other leg. What ``receive``
+    returns is the same on every route.
+    """
+
+    side: int = 0
+
+    @classmethod
+    def among(cls, spark: SparkSession, parts: int) -> "Route":
+        """For receivers numbered below ``parts``, and senders that together send no more than so many blocks."""
+        is_direct = parts <= int(spark.conf.get(MAX_DIRECT_PARTS_SETTING, str(DEFAULT_MAX_DIRECT_PARTS)))
+        return cls(0 if is_direct else math.isqrt(parts - 1) + 1)
+
+    def post(self, records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
+        """The messages of the first leg. The records are ordered by receiver."""
+        if not self.side:
+            return post(records, receivers, sender)
+        return post(_with_party(records, receivers), sender % self.side * self.side + receivers // self.side, sender)
+
+    def carry(self, messages: DataFrame, dtype: np.dtype) -> DataFrame:
+        """Posted messages as they reach their receivers."""
+        return at_shards(messages, lambda relay, posted: self.forward(relay, posted, dtype)) if self.side else messages
+
+    def forward(self, relay: int, messages: pa.Table, dtype: np.dtype) -> pa.Table:
+        """The messages of the second leg."""
+        records, senders = receive(messages, _with_party_type(dtype))
+        order = sort_order(records["party"])
+        forwarded, receivers = records.take(order), records["party"][order]
+        forwarded["party"] = senders[order]
+        return post(forwarded, receivers, relay)
+
+    def receive(self, messages: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """One receiver's records and the sender of each: by sender, and then in the order in which they were posted."""
+        if not self.side:
+            return receive(messages, dtype)
+        records, _ = receive(messages, _with_party_type(dtype))
+        records = records.take(sort_order(records["party"]))
+        return records[list(dtype.names)].astype(dtype), records["party"].copy()
+
+
+def _with_party_type(dtype: np.dtype) -> np.dtype:
+    return np.dtype([*dtype.descr, ("party", "i4")])
+
+
+def _with_party(records: np.ndarray, parties: np.ndarray) -> np.ndarray:
+    extended = np.empty(len(records), _with_party_type(records.dtype))
+    extended[list(records.dtype.names)], extended["party"] = records, parties
+    return extended
 
 
 def post(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:

@@ -18,12 +18,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from civitally.llm import arrays
-from civitally.llm.exchange import MESSAGES, Blocks, at_shards, grouped, part_count, post, receive
+from civitally.llm.exchange import MESSAGES, Blocks, Route, at_shards, grouped, part_count, post, receive
 from civitally.llm.texts import Words, text_batches, text_rows, total_bytes
 from civitally.workspace import materialize
 
@@ -167,23 +168,25 @@ class SuffixTreeModel:
 
         Both scores are log10 probabilities of the whole text: from the empty context alone, and from the tree.
         A null or empty text is just its end. Every row is scored, whatever its length or ``doc_id``, and other
-        columns are ignored.
+        columns are ignored. A corpus many times the size of the training texts asks as many copies of each shard.
         """
         tree, blocks = self.tree, Blocks.of(text_rows(docs), self.block_bytes)
+        copies = max(1, blocks.count // tree.contexts.shards)
+        route = Route.among(docs.sparkSession, max(blocks.count, tree.contexts.shards))
 
         def ask(block: int, rows: pa.Table) -> pa.Table:
             events, shards, _ = tree.events(_Tokens.of(rows))
             events["count"] = 0
-            return post(events, shards, block)
+            return route.post(events, shards * copies + block % copies, block)
 
         def predict(number: tuple, messages: pa.Table, stored: pa.Table) -> pa.Table:
-            asked, senders = receive(messages, _EVENT)
+            asked, senders = route.receive(messages, _EVENT)
             shard, tokens = _Shard(tree, receive(stored, _EVENT)[0]), np.ascontiguousarray(asked["token"])
             columns = [np.log10(shard.probabilities(tokens, asked["node"].astype(int))), shard.token_counts(tokens)]
-            return post(np.rec.fromarrays(columns, _PREDICTION), senders, number[0].as_py())
+            return route.post(np.rec.fromarrays(columns, _PREDICTION), senders, number[0].as_py())
 
         def add_up(_block: int, rows: pa.Table, messages: pa.Table) -> pa.Table:
-            tokens, (answers, _) = _Tokens.of(rows), receive(messages, _PREDICTION)
+            tokens, (answers, _) = _Tokens.of(rows), route.receive(messages, _PREDICTION)
             _, _, event_at = tree.events(tokens)
             terms = {
                 "n_known": np.sign(answers["count"]),
@@ -193,10 +196,12 @@ class SuffixTreeModel:
             sums = {name: np.add.reduceat(term[event_at], tokens.offsets[:-1]) for name, term in terms.items()}
             return pa.table({"doc_id": rows["doc_id"], "n_tokens": np.diff(tokens.offsets), **sums})
 
-        questions = grouped(blocks.ask(ask), "receiver")
-        predictions = questions.cogroup(grouped(self.counts, "receiver")).applyInArrow(predict, MESSAGES)
+        questions = grouped(route.carry(blocks.ask(ask), _EVENT), "receiver")
+        first_copy = F.col("receiver") * copies
+        counts = self.counts.withColumn("receiver", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+        predictions = questions.cogroup(grouped(counts, "receiver")).applyInArrow(predict, MESSAGES)
         columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return blocks.hear(predictions, add_up, columns)
+        return blocks.hear(route.carry(predictions, _PREDICTION), add_up, columns)
 
 
 def fit_suffix_tree(
@@ -265,21 +270,22 @@ def _candidate_contexts(rows: DataFrame, max_length: int, min_share: float, bloc
 
 def _count_events(rows: DataFrame, contexts: _Contexts, block_bytes: int) -> DataFrame:
     """Count each token after its longest context. The shards then credit that context's suffixes."""
+    route = Route.among(rows.sparkSession, contexts.shards)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in map(_Tokens.of, text_batches(batches, block_bytes)):
             events, shards, _ = contexts.events(tokens, contexts.longest(tokens))
-            yield from post(events, shards, 0).to_batches()
+            yield from route.post(events, shards, TaskContext.get().partitionId()).to_batches()
 
     def gather(shard: int, messages: pa.Table) -> pa.Table:
-        levels = [_summed(receive(messages, _EVENT)[0])]
+        levels = [_summed(route.receive(messages, _EVENT)[0])]
         while len(shortened := levels[-1][levels[-1]["node"] != _ROOT]):
             shortened["node"] = contexts.parents[shortened["node"]]
             levels.append(shortened)
         events = _summed(np.concatenate(levels))
         return post(events, np.full(len(events), shard), 0)
 
-    return materialize(at_shards(rows.mapInArrow(count, MESSAGES), gather)).frame
+    return materialize(at_shards(route.carry(rows.mapInArrow(count, MESSAGES), _EVENT), gather)).frame
 
 
 def _unpruned_tree(contexts: _Contexts, counts: DataFrame) -> _Tree:

@@ -1,0 +1,12 @@
+"""A session in which small corpora take the routes that large ones do."""
+
+import pytest
+
+from civitally.llm.exchange import MAX_DIRECT_PARTS_SETTING
+
+
+@pytest.fixture(scope="session")
+def spark_with_relays(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_DIRECT_PARTS_SETTING, "1")
+    return session

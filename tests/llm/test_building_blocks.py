@@ -3,12 +3,14 @@
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from civitally.llm import arrays
 from civitally.llm.difference_cover import suffix_array
-from civitally.llm.exchange import post, receive
+from civitally.llm.exchange import Route, post, receive
 from civitally.llm.storage import create_file, share
 from civitally.llm.texts import Words
 
@@ -54,6 +56,26 @@ def test_messages_carry_their_records_unchanged():
     assert received.tobytes() == records.tobytes() and senders.tolist() == [3, 3, 3]
 
 
+def test_relays_deliver_the_same_records_in_fewer_messages():
+    layout, draw, parts = np.dtype([("count", "i8"), ("text", "u1", (3,))]), np.random.default_rng(0), 60
+    sent = [(np.frombuffer(draw.bytes(2200), layout), np.sort(draw.integers(parts, size=200))) for _ in range(parts)]
+    direct, relayed = Route(), Route(side=8)
+
+    def posted(route):
+        return pa.concat_tables(route.post(*own, sender) for sender, own in enumerate(sent))
+
+    def sent_to(receiver, messages):
+        return messages.filter(pc.equal(messages["receiver"], receiver))
+
+    only_leg, first_leg = posted(direct), posted(relayed)
+    second_leg = pa.concat_tables(relayed.forward(relay, sent_to(relay, first_leg), layout) for relay in range(64))
+    assert len(first_leg) + len(second_leg) <= 2 * 8 * parts < len(only_leg) / 3
+    for receiver in range(parts + 1):
+        expected, expected_senders = direct.receive(sent_to(receiver, only_leg), layout)
+        records, senders = relayed.receive(sent_to(receiver, second_leg), layout)
+        assert records.tobytes() == expected.tobytes() and senders.tolist() == expected_senders.tolist()
+
+
 def test_a_file_appears_only_when_it_is_complete(tmp_path):
     target = tmp_path / "new folder" / "100%.bin"
     with create_file(f"file:{target}") as out:

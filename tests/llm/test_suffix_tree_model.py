@@ -82,6 +82,15 @@ def test_scores_are_those_of_the_plain_tree(spark, block_bytes):
     assert all(row.score > 0.7 * row.base_score for row in found if row.doc_id in range(100, 110))
 
 
+def test_a_small_model_scores_a_larger_corpus_through_relays(spark_with_relays):
+    training, scored = [(n, phrases(n)) for n in range(40)], [*odd_rows(300), *((n, phrases(n)) for n in range(200))]
+    settings = {"max_length": 3, "min_share": 0.002, "min_count": 5, "min_divergence": 0.05}
+    plain = PlainTree([text for _, text in training], **settings)
+    model = fit_suffix_tree(documents(spark_with_relays, training), **settings, block_bytes=4000)
+    found = model.score(documents(spark_with_relays, scored)).collect()
+    assert in_order(found) == pytest.approx(in_order((doc_id, *plain.score(text)) for doc_id, text in scored), rel=1e-6)
+
+
 def test_an_empty_table_teaches_nothing_and_scores_nothing(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.train_tokens == 0 and model.score(documents(spark, [])).collect() == []
