@@ -7,13 +7,18 @@ The axes are shared out among ``max_distance // 2 + 1`` unit grids. Two points i
 apart in at least one grid, and meet if every point calls on its own cell and on the cells one step below. The pairs
 that meet are screened by their whole Manhattan distance, and the rest are verified bit for bit.
 
+Among billions of fingerprints, too many would share those cells by chance. The grids are then *refined*: the axes
+outside a share are dealt into groups, and there is a grid for every way to leave out ``max_distance - 1`` of them.
+Some grid leaves out all steps but one, so no link is lost, and a few more visits spare most of the comparisons.
+
 Equal fingerprints are joined as one. A crowded cell is cut into tiles, and a task reports only a spanning forest of
 the links it finds, so a large group of near copies neither fills a task nor turns into all of its pairs.
 """
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from dataclasses import dataclass, replace
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,9 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
 _PAIRS_AT_ONCE = 1 << 20
 
+# Storing and shuffling a visit takes about as long as comparing so many pairs.
+_PAIRS_PER_VISIT = 30
+
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     """The bits that are set in over half the XXH64 hashes of a text's shingles, repeats included.
@@ -70,17 +78,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = 3, segment_bits: int = 2, tile_rows: int = 512
+    prints: DataFrame, max_distance: int = 3, segment_bits: int = 2, tile_rows: int = 512, refinement: int | None = None
 ) -> DataFrame:
     """Add to rows of ``doc_id`` and ``fingerprint`` their ``group`` (its least fingerprint) and ``component_id``.
 
-    Narrower segments make a finer grid. A tile compares about ``tile_rows`` points with as many. Neither affects
-    the result.
+    Narrower segments make a finer grid, as does a greater ``refinement``, which by default suits the number of
+    fingerprints. A tile compares about ``tile_rows`` points with as many. None of the three affects the result.
     """
-    grids, stored = _Grids(max_distance, segment_bits), materialize(prints)
+    grids, stored = _Grids(max_distance, segment_bits, refinement or 0), materialize(prints)
     firsts = stored.frame.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = materialize(sized_for(firsts, stored.rows))
-    with _links(distinct, grids, tile_rows) as links:
+    with _links(distinct, grids.suiting(distinct.rows) if refinement is None else grids, tile_rows) as links:
         roots = connected_components(links.frame, links.rows).toDF("fingerprint", "root")
     members = distinct.frame.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
     leaders = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
@@ -102,13 +110,39 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 @dataclass(frozen=True)
 class _Grids:
+    """Each grid has one share of the axes, and ``refinement`` groups of the others."""
+
     max_distance: int
     segment_bits: int
+    refinement: int = 0
 
     def __post_init__(self):
         if self.segment_bits not in (2, 4, 8) or not 0 <= self.max_distance // 2 < 64 // self.segment_bits:
             raise ValueError("segments have 2, 4 or 8 bits, and there must be more than max_distance / 2 of them")
 
+    def axes(self) -> Iterator[list[int]]:
+        """For each grid, the bit masks of its segments."""
+        masks = [(1 << self.segment_bits) - 1 << shift for shift in range(0, 64, self.segment_bits)]
+        shares, groups = self.max_distance // 2 + 1, max(self.max_distance - 1, 0) + self.refinement
+        for own in (masks[share::shares] for share in range(shares)):
+            others = [mask for mask in masks if mask not in own]
+            for added in combinations((others[group::groups] for group in range(groups)), self.refinement):
+                yield list(chain(own, *added))
+
+    def suiting(self, prints: int) -> "_Grids":
+        """These grids, refined for as long as that lessens the work on so many fingerprints."""
+        finer = replace(self, refinement=self.refinement + 1)
+        return finer.suiting(prints) if finer.work(prints) < self.work(prints) else self
+
+    def work(self, prints: int) -> float:
+        """What the visits and chance meetings of one among so many random fingerprints cost, in compared pairs."""
+        bits = self.segment_bits
+        level, one_below = (math.comb(2 * bits, bits + step) / 4**bits for step in (0, 1))
+        return sum(
+            _PAIRS_PER_VISIT * (2 + size * (1 - 2**-bits)) + prints * level ** (size - 1) * (level + size * one_below)
+            for size in map(len, self.axes())
+        )
+
     def points(self, prints: np.ndarray) -> np.ndarray:
         """Each segment's bit count, in unary and in the segment's place. Manhattan distance is then differing bits."""
         points = np.zeros_like(prints)
@@ -119,8 +153,6 @@ class _Grids:
 
     def visits(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each fingerprint as a resident of its cell in every grid, and as a caller there and one step below."""
-        grids = self.max_distance // 2 + 1
-        axes = [(1 << self.segment_bits) - 1 << shift for shift in range(0, 64, self.segment_bits)]
 
         def rows(grid: int, cells: np.ndarray, prints: np.ndarray, resides: bool) -> pa.RecordBatch:
             keys = (arrays.mix(cells) + grid).view(np.int64)
@@ -129,10 +161,10 @@ class _Grids:
         for batch in batches:
             prints = batch["fingerprint"].to_numpy()
             points = self.points(prints.view(np.uint64))
-            for grid in range(grids):
-                cells = points & sum(axes[grid::grids])
+            for grid, axes in enumerate(self.axes()):
+                cells = points & sum(axes)
                 yield from (rows(grid, cells, prints, resides) for resides in (True, False))
-                for axis in axes[grid::grids] if self.max_distance else []:
+                for axis in axes if self.max_distance else []:
                     below = cells ^ (cells & axis) | (cells & axis) >> 1 & axis
                     yield rows(grid, below, prints, False).filter(below != cells)
 

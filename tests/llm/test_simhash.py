@@ -3,11 +3,13 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from civitally.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from civitally.llm.simhash import _Grids, drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.frames import assert_rows, frame
 from tests.llm.corpus import documents, odd_rows, prose, surviving_rows, with_clashing_columns
 
@@ -43,8 +45,10 @@ def test_near_copies_and_odd_rows(spark):
     assert {(7, 6), (3, 2), (902, 900)} <= {(doc_id, least) for doc_id, _, least in expected}
 
 
-@pytest.mark.parametrize(("max_distance", "segment_bits"), [(3, 2), (4, 8), (0, 4)])
-def test_the_grids_lose_no_link_even_in_crowded_cells(spark_at_scale, max_distance, segment_bits):
+@pytest.mark.parametrize(
+    ("max_distance", "segment_bits", "refinement"), [(3, 2, None), (4, 8, None), (0, 4, None), (3, 2, 1)]
+)
+def test_the_grids_lose_no_link_even_in_crowded_cells(spark_at_scale, max_distance, segment_bits, refinement):
     draw = random.Random(max_distance)
 
     def moved(value, bits):
@@ -55,10 +59,24 @@ def test_the_grids_lose_no_link_even_in_crowded_cells(spark_at_scale, max_distan
     values += [moved(values[5], draw.randrange(max_distance + 3)) for _ in range(150)]
     rows = list(enumerate(draw.sample(values, len(values))))
     prints = frame(spark_at_scale, "doc_id long, fingerprint long", *((n, signed(value)) for n, value in rows))
-    found = group_fingerprints(prints, max_distance, segment_bits, tile_rows=8)
+    found = group_fingerprints(prints, max_distance, segment_bits, tile_rows=8, refinement=refinement)
     assert_rows(found.select("doc_id", "fingerprint", "component_id"), plain_groups(rows, max_distance))
 
 
+@pytest.mark.parametrize("refinement", range(4))
+@pytest.mark.parametrize(("max_distance", "segment_bits"), [(1, 2), (2, 4), (3, 2), (3, 8), (4, 2)])
+def test_whichever_bits_differ_some_grid_sees_at_most_one(max_distance, segment_bits, refinement):
+    flips = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], max_distance)), np.uint64)
+    seen = [np.bitwise_count(flips & sum(axes)) for axes in _Grids(max_distance, segment_bits, refinement).axes()]
+    assert np.min(seen, axis=0).max() <= 1
+
+
+def test_grids_are_refined_only_where_that_pays():
+    coarse, very_many = _Grids(3, 2), 30 * 10**9
+    assert coarse.suiting(10**8) == coarse
+    assert coarse.suiting(very_many).work(very_many) < coarse.work(very_many) / 15
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [*odd_rows(100), (None, prose(3, 40))]
     kept = surviving_rows(drop_near_duplicates(with_clashing_columns(documents(spark, rows))))
