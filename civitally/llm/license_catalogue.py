@@ -6,7 +6,7 @@ from typing import NamedTuple
 CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
 
 # A sentence without any of these says nothing about licensing. Every known sentence holds one.
-CUES = "licen[cs]|copyright|permission|redistribut|warrant|liable|rights|domain|under"
+CUES = "licen[cs]|copyright|permission|distribut|warrant|liable|rights|domain|under|advertis|misrepresent|evil"
 
 UNKNOWN = "UNKNOWN"
 
@@ -33,17 +33,29 @@ SENTENCES = {
     "MIT_NOTICE": rf"{_GRANT} mit\b",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_CONDITION": "the above copyright notice and this permission notice.{0,40} shall be included",
+    "JSON_CONDITION": "the software shall be used for good not evil",
+    "ISC_NOTICE": rf"{_GRANT} isc\b",
     "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
+    "ISC_CONDITION": "provided that the above copyright notice and this permission notice appear in all copies",
     "BSD2_NOTICE": rf"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD3_NOTICE": rf"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd)",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD_SOURCE": "redistributions of source code must retain the above copyright notice",
     "BSD_BINARY": "redistributions in binary form must reproduce the above copyright notice",
+    "BSD_ADVERTISING": "all advertising materials mentioning features or use of this software must display",
     "BSD_ENDORSEMENT": "be used to endorse or promote products derived from .{1,60} written permission",
+    "ZLIB_NOTICE": rf"{_GRANT} zlib\b",
+    "ZLIB_GRANT": "permission is granted to anyone to use this software for any purpose including commercial",
+    "ZLIB_ORIGIN": "the origin of this software must not be misrepresented",
+    "ZLIB_ALTERED": "altered source versions must be plainly marked as such and must not be misrepresented",
+    "ZLIB_KEEP": "this notice may not be removed or altered from any source distribution",
+    "BOOST_NOTICE": rf"{_GRANT} (?:boost software license|bsl 1\.0)",
     "APACHE2_NOTICE": rf"{_GRANT} apache (?:software )?(?:license )?(?:version )?2\b",
     "APACHE_COPY": "you may obtain a copy of the license at",
     "APACHE_TERMS": "see the license for the specific language governing permissions",
     "MPL2_NOTICE": rf"(?:{_GRANT}|subject to the terms of the) (?:mozilla public license|mpl) (?:version )?2\b",
+    "EPL1_NOTICE": rf"{_GRANT} (?:eclipse public license|epl) (?:version )?1\b",
+    "EPL2_NOTICE": rf"{_GRANT} (?:eclipse public license|epl) (?:version )?2\b",
     "AGPL_NOTICE": rf"{_GRANT} (?:gnu )?(?:agpl|affero general public license)",
     "LGPL_NOTICE": rf"{_GRANT} (?:gnu )?(?:lgpl|(?:lesser|library) general public license)",
     "GPL_NOTICE": rf"{_GRANT} (?:gnu )?(?:gpl|general public license)",
@@ -62,6 +74,7 @@ SENTENCES = {
     "CC_V4": rf"{_COMMONS}.{{0,40}} 4\.0",
     "CC0_NOTICE": rf"{_GRANT} (?:cc0|creative commons zero)",
     "UNLICENSE": "this is free and unencumbered software released into the public domain",
+    "NO_SELLING": "the license does not grant to you the right to sell the software",
     "NO_WARRANTY": "as is.{0,40} (?:without|express or implied) warrant|without any warranty|disclaims all warranties",
     "NO_LIABILITY": "in no event shall .{1,80} be liable",
     "COPYRIGHT": r"\bcopyright (?:c )?\d{4}",
@@ -88,16 +101,25 @@ def _commons_rules(name: str, category: str) -> list[Rule]:
 
 # Licences by their SPDX names. A rule uses up the sentences that it matches, so the more demanding rules come first.
 RULES = [
+    Rule("JSON", "restricted", "MIT_GRANT MIT_CONDITION JSON_CONDITION "),
     Rule("MIT", "permissive", "MIT_GRANT MIT_CONDITION "),
     Rule("MIT", "permissive", "MIT_NOTICE "),
     Rule("MIT-0", "permissive", "MIT_GRANT NO_WARRANTY "),
-    Rule("ISC", "permissive", "ISC_GRANT NO_WARRANTY "),
+    Rule("ISC", "permissive", "ISC_GRANT ISC_CONDITION "),
+    Rule("ISC", "permissive", "ISC_NOTICE "),
+    Rule("0BSD", "permissive", "ISC_GRANT NO_WARRANTY "),
+    Rule("BSD-4-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT "),
     Rule("BSD-3-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT "),
     Rule("BSD-3-Clause", "permissive", "BSD3_NOTICE "),
     Rule("BSD-2-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY "),
     Rule("BSD-2-Clause", "permissive", "BSD2_NOTICE "),
+    Rule("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED ZLIB_KEEP "),
+    Rule("Zlib", "permissive", "ZLIB_NOTICE "),
+    Rule("BSL-1.0", "permissive", "BOOST_NOTICE "),
     Rule("Apache-2.0", "permissive", "APACHE2_NOTICE "),
     Rule("MPL-2.0", "weak-copyleft", "MPL2_NOTICE "),
+    Rule("EPL-1.0", "weak-copyleft", "EPL1_NOTICE "),
+    Rule("EPL-2.0", "weak-copyleft", "EPL2_NOTICE "),
     *_gnu_rules("AGPL", "copyleft", {"3.0": "GNU_V3"}),
     *_gnu_rules("LGPL", "weak-copyleft", {"2.0": "GNU_V2", "2.1": "GNU_V21", "3.0": "GNU_V3"}),
     *_gnu_rules("GPL", "copyleft", {"2.0": "GNU_V2", "3.0": "GNU_V3"}),
@@ -109,6 +131,7 @@ RULES = [
     *_commons_rules("CC-BY", "permissive"),
     Rule("CC0-1.0", "public-domain", "CC0_NOTICE "),
     Rule("Unlicense", "public-domain", "UNLICENSE "),
+    Rule("Commons-Clause", "restricted", "NO_SELLING "),
     Rule("All-Rights-Reserved", "proprietary", "RIGHTS_RESERVED "),
 ]
 

@@ -28,14 +28,30 @@ GPL = (
     " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any"
     " later version."
 )
+ADVERTISING = "3. All advertising materials mentioning features or use of this software must display a credit.\n"
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
+ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications:
+  1. The origin of this software must not be misrepresented. An acknowledgment would be appreciated.
+  2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original.
+  3. This notice may not be removed or altered from any source distribution."""
+NO_SELLING = "The grant will not include, and the License does not grant to you, the right to Sell the Software."
 
 NOTICES = [
     (BSD.format(inserted="", third=ENDORSEMENT), ["BSD-3-Clause"], "permissive"),
+    (BSD.format(inserted="", third=ADVERTISING + ENDORSEMENT), ["BSD-4-Clause"], "permissive"),
     (BSD.format(inserted="", third=""), ["BSD-2-Clause"], "permissive"),
     (BSD.format(inserted="Armies may not redistribute it.", third=""), ["All-Rights-Reserved"], "proprietary"),
     (MIT_GRANT + MIT_CONDITION + NO_WARRANTY, ["MIT"], "permissive"),
     (MIT_GRANT + NO_WARRANTY, ["MIT-0"], "permissive"),
     (MIT_CONDITION + MIT_GRANT, [], "unknown"),
+    (f"{MIT_GRANT}{MIT_CONDITION}The Software shall be used for Good, not Evil.", ["JSON"], "restricted"),
+    (f"{ISC_GRANT}hereby granted{ISC_CONDITION}. {NO_WARRANTY}", ["ISC"], "permissive"),
+    (f"{ISC_GRANT}hereby granted. {NO_WARRANTY}", ["0BSD"], "permissive"),
+    (ZLIB, ["Zlib"], "permissive"),
+    (f"Licensed under the Apache License 2.0. {NO_SELLING}", ["Apache-2.0", "Commons-Clause"], "restricted"),
+    ("// Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("are made available under the terms of the Eclipse Public License v2.0", ["EPL-2.0"], "weak-copyleft"),
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("Released under the GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
