@@ -7,30 +7,39 @@ The tree keeps a context if it is frequent, and if its next tokens diverge from
 without its oldest token. Each token is predicted from the longest suffix of its history that the tree holds. The
 empty context is smoothed by adding one, and every other is interpolated with its suffix (Witten and Bell, 1991).
 
-Only the contexts are sent to every task, and at most ``2 / min_share`` of each length can be frequent. The counts of
-next tokens, which grow with the corpus, stay in shards. A shard has all counts of a rare token, and all counts of a
-frequent one after one same token, so that no shard is hot and each can work out whole probabilities by itself.
+Only the *hot* contexts are sent to every task, at most ``2 / min_share`` of each length. The counts of their next
+tokens stay in shards. A shard has all counts of a rare token, and all counts of a frequent one after one same token,
+so that no shard is hot and each can work out whole probabilities by itself. All other contexts, however many, stay in
+shards of ``Branches``, where each history is sent to find its longest one.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from civitally.llm import arrays
 from civitally.llm.exchange import MESSAGES, Blocks, Route, at_shards, grouped, part_count, post, receive
+from civitally.llm.suffix_tree_branches import REFINEMENT, Branches, history_type, pair_keys
 from civitally.llm.texts import Words, text_batches, text_rows, total_bytes
+from civitally.operators.skew import task_count
 from civitally.workspace import materialize
 
 _EVENT = np.dtype([("token", "u8"), ("node", "i4"), ("count", "i8")])
 _PREDICTION = np.dtype([("log10", "f4"), ("count", "i8")])
+_CHANCE = np.dtype([("chance", "f8")])
 _ROOT = 0
+_ABBREVIATED_TOKENS = 1 << 19
+_MAX_WAVES = 3
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -42,10 +51,12 @@ class _Tokens:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, docs: pa.Table | pa.RecordBatch) -> "_Tokens":
+    def of(cls, docs: pa.Table | pa.RecordBatch, common: pd.Index) -> "_Tokens":
+        """A ``common`` token's rank from 1 stands in for its hash, since small numbers compress better."""
         words = Words.split(docs["text"].to_pylist()).terminated()
         hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
-        return cls(hashes, words.ids, words.offsets)
+        ranks = (common.get_indexer(hashes) + 1).astype(np.uint64)
+        return cls(np.where(ranks > 0, ranks, hashes), words.ids, words.offsets)
 
     def lengthen(self, positions: np.ndarray, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The keys of the contexts of ``length`` tokens, from those of one token less, and whether they can grow on.
@@ -58,16 +69,18 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class _Contexts:
-    """Numbered contexts, shortest first. ``suffixes[k][node]`` is the node's suffix of ``k`` tokens, or -1."""
+    """Numbered hot contexts, shortest first. ``suffixes[k][node]`` is the node's suffix of ``k`` tokens, or -1."""
 
     keys: pd.Index
     parents: np.ndarray
     lengths: np.ndarray
     suffixes: np.ndarray
     shards: int
+    max_length: int
+    common: pd.Index
 
     @classmethod
-    def of(cls, found: pa.Table, shards: int) -> "_Contexts":
+    def of(cls, found: pa.Table, shards: int, max_length: int, common: pd.Index) -> "_Contexts":
         found = found.sort_by([("length", "ascending"), ("key", "ascending")])
         keys, parent_keys, lengths = (np.append(0, found[name].to_numpy()) for name in ("key", "parent", "length"))
         index = pd.Index(keys.view(np.uint64))
@@ -77,7 +90,7 @@ class _Contexts:
         for _ in suffixes:
             suffixes[lengths[ancestors], nodes] = ancestors
             ancestors = parents[ancestors]
-        return cls(index, parents, lengths, suffixes, shards)
+        return cls(index, parents, lengths, suffixes, shards, max_length, common)
 
     def longest(self, tokens: _Tokens) -> np.ndarray:
         """The longest of these contexts before each position."""
@@ -92,19 +105,42 @@ class _Contexts:
             positions, keys = positions[growing], keys[growing]
         return nodes
 
-    def events(self, tokens: _Tokens, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def events(self, vocabulary: np.ndarray, ids: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The distinct (token, node) with their counts, their shards in ascending order, and each position's event."""
-        is_frequent = (self.keys.get_indexer(tokens.hashes) >= 0)[tokens.ids]
-        hashes = tokens.hashes[tokens.ids]
+        is_frequent = (self.keys.get_indexer(vocabulary) >= 0)[ids]
+        hashes = vocabulary[ids]
         spread = (self.suffixes[1][nodes] * is_frequent).view(np.uint64)
         shards = ((hashes + spread) % self.shards).view(np.int64)
-        firsts, ranks = arrays.dense_ranks((shards * len(tokens.hashes) + tokens.ids) * len(self.keys) + nodes)
+        firsts, ranks = arrays.dense_ranks((shards * len(vocabulary) + ids) * len(self.keys) + nodes)
         return np.rec.fromarrays([hashes[firsts], nodes[firsts], np.bincount(ranks)], _EVENT), shards[firsts], ranks
 
+    def branching(self, tokens: _Tokens, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions whose history is longer than their node, by how much, and their shards in ascending order."""
+        reach = arrays.expand(np.ones(len(tokens.offsets) - 1, int), np.diff(tokens.offsets))
+        beyond = np.minimum(reach, self.max_length) - self.lengths[nodes]
+        positions = np.flatnonzero(beyond)
+        stems = nodes[positions]
+        oldest = tokens.ids[positions - self.lengths[stems] - 1]
+        shards = (pair_keys(tokens.hashes[oldest], stems) % self.shards).view(np.int64)
+        order = arrays.sort_order((shards * len(self.keys) + stems) * len(tokens.hashes) + oldest)
+        positions = positions[order]
+        return positions, beyond[positions], shards[order]
+
+    def histories(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The histories of the ``branching`` positions, and their shards."""
+        nodes, hashes = self.longest(tokens), tokens.hashes[tokens.ids].view(np.int64)
+        positions, beyond, shards = self.branching(tokens, nodes)
+        histories, stems = np.empty(len(positions), history_type(self.max_length)), nodes[positions]
+        histories["token"], histories["stem"] = hashes[positions], stems
+        newest = positions - self.lengths[stems] - 1
+        for depth in range(self.max_length):
+            histories["older"][:, depth] = hashes.take(newest - depth, mode="wrap") * (depth < beyond)
+        return histories, shards
+
 
 @dataclass(frozen=True)
 class _Tree:
-    """Per context: how often it occurs, how many different tokens follow it, and its longest retained suffix."""
+    """Per hot context: how often it occurs, how many different tokens follow it, and its longest retained suffix."""
 
     contexts: _Contexts
     totals: np.ndarray
@@ -114,8 +150,8 @@ class _Tree:
     def base_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
         return (counts - left_out + 1) / (self.totals[_ROOT] - left_out + self.varieties[_ROOT] + 1)
 
-    def events(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self.contexts.events(tokens, self.states[self.contexts.longest(tokens)])
+    def events(self, tokens: _Tokens, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        return self.contexts.events(tokens.hashes, tokens.ids, self.states[nodes])
 
 
 class _Shard:
@@ -123,7 +159,7 @@ class _Shard:
 
     def __init__(self, tree: _Tree, events: np.ndarray):
         self.tree = tree
-        self._index = pd.Index(_event_keys(events["token"], events["node"]))
+        self._index = pd.Index(pair_keys(events["token"], events["node"]))
         self._counts = np.append(events["count"], 0)
 
     def token_counts(self, tokens: np.ndarray) -> np.ndarray:
@@ -143,15 +179,16 @@ class _Shard:
         return chances
 
     def _count(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return self._counts[self._index.get_indexer(_event_keys(tokens, nodes))]
+        return self._counts[self._index.get_indexer(pair_keys(tokens, nodes))]
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree, with its ``counts`` as one stored row per shard."""
+    """A fitted tree, with the ``counts`` after its hot contexts and its ``branches`` stored by shard."""
 
     tree: _Tree
     counts: DataFrame
+    branches: DataFrame
     block_bytes: int
 
     @property
@@ -161,7 +198,9 @@ class SuffixTreeModel:
     @property
     def contexts_by_length(self) -> list[int]:
         """How many contexts of 0, 1, 2 ... tokens were retained."""
-        return np.bincount(self.tree.contexts.lengths[np.unique(self.tree.states)]).tolist()
+        contexts, (stems, depths, sizes) = self.tree.contexts, _branch_sizes(self.branches)
+        hot = np.bincount(contexts.lengths[np.unique(self.tree.states)], minlength=contexts.max_length + 1)
+        return np.trim_zeros(hot + arrays.sums_by(contexts.lengths[stems] + depths + 1, sizes, len(hot))).tolist()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
@@ -169,39 +208,72 @@ class SuffixTreeModel:
         Both scores are log10 probabilities of the whole text: from the empty context alone, and from the tree.
         A null or empty text is just its end. Every row is scored, whatever its length or ``doc_id``, and other
         columns are ignored. A corpus many times the size of the training texts asks as many copies of each shard.
-        """
-        tree, blocks = self.tree, Blocks.of(text_rows(docs), self.block_bytes)
-        copies = max(1, blocks.count // tree.contexts.shards)
-        route = Route.among(docs.sparkSession, max(blocks.count, tree.contexts.shards))
 
-        def ask(block: int, rows: pa.Table) -> pa.Table:
-            events, shards, _ = tree.events(_Tokens.of(rows))
+        Questions take several times the room of their texts. So a corpus with enough blocks to occupy every task
+        more than once is scored at this call, in waves that each store their scores and free their shuffles.
+        """
+        rows, spark = text_rows(docs), docs.sparkSession
+        waves = min(_MAX_WAVES, total_bytes(rows) // (self.block_bytes * task_count(spark)))
+        if waves < 2:
+            return self._scores(rows)
+        wave = F.pmod(F.hash("doc_id", "text"), F.lit(waves))
+        with _short_lived_shuffles(spark):
+            scores = [materialize(self._scores(rows.where(wave == number))).frame for number in range(waves)]
+        return reduce(DataFrame.unionByName, scores)
+
+    def _scores(self, texts: DataFrame) -> DataFrame:
+        tree, blocks = self.tree, Blocks.of(texts, self.block_bytes)
+        contexts, history = tree.contexts, history_type(tree.contexts.max_length)
+        copies = max(1, blocks.count // contexts.shards)
+        route = Route.among(texts.sparkSession, max(blocks.count, contexts.shards))
+
+        def ask_counts(block: int, rows: pa.Table) -> pa.Table:
+            tokens = _Tokens.of(rows, contexts.common)
+            events, shards, _ = tree.events(tokens, contexts.longest(tokens))
             events["count"] = 0
             return route.post(events, shards * copies + block % copies, block)
 
+        def ask_branches(block: int, rows: pa.Table) -> pa.Table:
+            histories, shards = contexts.histories(_Tokens.of(rows, contexts.common))
+            return route.post(histories, shards * copies + block % copies, block)
+
         def predict(number: tuple, messages: pa.Table, stored: pa.Table) -> pa.Table:
             asked, senders = route.receive(messages, _EVENT)
             shard, tokens = _Shard(tree, receive(stored, _EVENT)[0]), np.ascontiguousarray(asked["token"])
             columns = [np.log10(shard.probabilities(tokens, asked["node"].astype(int))), shard.token_counts(tokens)]
             return route.post(np.rec.fromarrays(columns, _PREDICTION), senders, number[0].as_py())
 
+        def refine(number: tuple, messages: pa.Table, stored: pa.Table) -> pa.Table:
+            asked, senders = route.receive(messages, history)
+            return route.post(Branches.load(stored).refinements(asked), senders, number[0].as_py())
+
         def add_up(_block: int, rows: pa.Table, messages: pa.Table) -> pa.Table:
-            tokens, (answers, _) = _Tokens.of(rows), route.receive(messages, _PREDICTION)
-            _, _, event_at = tree.events(tokens)
+            tokens, refines = _Tokens.of(rows, contexts.common), messages["refines"].to_numpy()
+            answers, _ = route.receive(messages.filter(~refines), _PREDICTION)
+            refinements, _ = route.receive(messages.filter(refines), REFINEMENT)
+            nodes = contexts.longest(tokens)
+            (_, _, event_at), (refined, _, _) = tree.events(tokens, nodes), contexts.branching(tokens, nodes)
+            scores = answers["log10"].astype(float)[event_at]
+            own, inherited = refinements["own"].astype(float), refinements["weight"] + scores[refined]
+            scores[refined] = np.logaddexp(own * np.log(10), inherited * np.log(10)) / np.log(10)
             terms = {
-                "n_known": np.sign(answers["count"]),
-                "base_score": np.log10(tree.base_probability(answers["count"])),
-                "score": answers["log10"].astype(float),
+                "n_known": np.sign(answers["count"])[event_at],
+                "base_score": np.log10(tree.base_probability(answers["count"]))[event_at],
+                "score": scores,
             }
-            sums = {name: np.add.reduceat(term[event_at], tokens.offsets[:-1]) for name, term in terms.items()}
+            sums = {name: np.add.reduceat(term, tokens.offsets[:-1]) for name, term in terms.items()}
             return pa.table({"doc_id": rows["doc_id"], "n_tokens": np.diff(tokens.offsets), **sums})
 
-        questions = grouped(route.carry(blocks.ask(ask), _EVENT), "receiver")
-        first_copy = F.col("receiver") * copies
-        counts = self.counts.withColumn("receiver", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
-        predictions = questions.cogroup(grouped(counts, "receiver")).applyInArrow(predict, MESSAGES)
-        columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return blocks.hear(route.carry(predictions, _PREDICTION), add_up, columns)
+        def answered(questions: DataFrame, stored: DataFrame, answer: Callable) -> DataFrame:
+            first_copy = F.col("receiver") * copies
+            copied = stored.withColumn("receiver", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
+            return _by_receiver(questions, copied, answer)
+
+        predicted = answered(route.carry(blocks.ask(ask_counts), _EVENT), self.counts, predict)
+        refined = answered(route.carry(blocks.ask(ask_branches), history), self.branches, refine)
+        answers = route.carry(predicted, _PREDICTION).withColumn("refines", F.lit(False))
+        answers = answers.unionByName(route.carry(refined, REFINEMENT).withColumn("refines", F.lit(True)))
+        return blocks.hear(answers, add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def fit_suffix_tree(
@@ -215,17 +287,24 @@ def fit_suffix_tree(
     """Learn from every token of every row, repeated rows included. Without rows, every text has probability 1.
 
     A context of up to ``max_length`` tokens is retained, with its suffixes, if it precedes at least ``min_count``
-    and ``min_share`` of all tokens, and diverges from its suffix by at least ``min_divergence`` nats. That
-    Kullback-Leibler divergence is estimated leaving one out, since among many rare words the plain estimate takes
-    sampling noise for divergence. ``block_bytes`` bounds a task's memory, and doesn't affect the model.
+    tokens and diverges from its suffix by at least ``min_divergence`` nats. That Kullback-Leibler divergence is
+    estimated leaving one out, since among many rare words the plain estimate takes sampling noise for divergence.
+
+    ``min_share`` and ``block_bytes`` don't affect the model. Contexts with ``min_share`` of all tokens are hot, so no
+    branch gathers more than that share in one task. ``block_bytes`` is the text that makes one block or shard.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     rows = text_rows(docs).select("text")
     shards = part_count(docs.sparkSession, total_bytes(rows), block_bytes)
-    contexts = _Contexts.of(_candidate_contexts(rows, max_length, min_share, block_bytes), shards)
-    counts = _count_events(rows, contexts, block_bytes)
-    tree = _unpruned_tree(contexts, counts)
+    with _short_lived_shuffles(docs.sparkSession):
+        common = _common_tokens(rows, block_bytes)
+        hot = _hot_contexts(rows, common, max_length, min_share, block_bytes)
+        contexts = _Contexts.of(hot, shards, max_length, common)
+        with materialize(_grow(rows, contexts, min_count, block_bytes)) as grown:
+            counts = _count_events(rows, contexts, block_bytes)
+            tree = _unpruned_tree(contexts, counts)
+            branches = materialize(_prune(grown.frame, tree, counts, min_divergence)).frame
 
     def gains(events: np.ndarray) -> dict[str, np.ndarray]:
         shard, tokens, nodes = _Shard(tree, events), np.ascontiguousarray(events["token"]), events["node"].astype(int)
@@ -233,20 +312,51 @@ def fit_suffix_tree(
         return {"gain": events["count"] * np.log(ratios)}
 
     (gain,) = _sums_per_context(counts, contexts, gains, "gain double")
-    is_frequent = tree.totals >= max(min_count, min_share * tree.totals[_ROOT])
-    passed = contexts.suffixes[:, is_frequent & (gain >= min_divergence * tree.totals)]
-    states = np.where(np.isin(contexts.suffixes, passed), contexts.suffixes, _ROOT).max(axis=0)
-    return SuffixTreeModel(replace(tree, states=states), counts, block_bytes)
+    is_kept = (tree.totals >= min_count) & (gain >= min_divergence * tree.totals)
+    stems, _, _ = _branch_sizes(branches)
+    is_kept[stems] = True
+    states = np.where(np.isin(contexts.suffixes, contexts.suffixes[:, is_kept]), contexts.suffixes, _ROOT).max(axis=0)
+    return SuffixTreeModel(replace(tree, states=states), counts, branches, block_bytes)
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffles as soon as its result is stored, and not at some later garbage collection."""
+    outer = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, outer)
 
 
-def _candidate_contexts(rows: DataFrame, max_length: int, min_share: float, block_bytes: int) -> pa.Table:
+def _by_receiver(left: DataFrame, right: DataFrame, step: Callable[[tuple, pa.Table, pa.Table], pa.Table]) -> DataFrame:
+    return grouped(left, "receiver").cogroup(grouped(right, "receiver")).applyInArrow(step, MESSAGES)
+
+
+def _common_tokens(rows: DataFrame, block_bytes: int) -> pd.Index:
+    """The hashes that are most worth abbreviating, the commonest first. All other tokens travel as whole hashes."""
+
+    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, block_bytes):
+            tokens = _Tokens.of(batch, pd.Index([], np.uint64))
+            seen = np.bincount(tokens.ids)
+            yield pa.record_batch({"token": tokens.hashes.view(np.int64), "seen": seen}).filter(seen > 1)
+
+    summed = rows.mapInArrow(report, "token long, seen long").groupBy("token").agg(F.sum("seen").alias("seen"))
+    commonest = summed.orderBy(F.desc("seen"), "token").limit(_ABBREVIATED_TOKENS).toArrow()
+    return pd.Index(commonest["token"].to_numpy().view(np.uint64))
+
+
+def _hot_contexts(rows: DataFrame, common: pd.Index, max_length: int, min_share: float, block_bytes: int) -> pa.Table:
     """Every context with ``min_share`` of the tokens, and none with less than half of that, in one pass.
 
     A batch reports what has half that share within it, so less than the other half can go unreported.
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in map(_Tokens.of, text_batches(batches, block_bytes)):
+        for batch in text_batches(batches, block_bytes):
+            tokens = _Tokens.of(batch, common)
             size = len(tokens.ids)
             yield pa.record_batch({"key": [0], "parent": [0], "length": [0], "seen": [size]})
             positions, parents = np.arange(size), np.zeros(size, np.uint64)
@@ -273,8 +383,9 @@ def _count_events(rows: DataFrame, contexts: _Contexts, block_bytes: int) -> Dat
     route = Route.among(rows.sparkSession, contexts.shards)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in map(_Tokens.of, text_batches(batches, block_bytes)):
-            events, shards, _ = contexts.events(tokens, contexts.longest(tokens))
+        for batch in text_batches(batches, block_bytes):
+            tokens = _Tokens.of(batch, contexts.common)
+            events, shards, _ = contexts.events(tokens.hashes, tokens.ids, contexts.longest(tokens))
             yield from route.post(events, shards, TaskContext.get().partitionId()).to_batches()
 
     def gather(shard: int, messages: pa.Table) -> pa.Table:
@@ -288,6 +399,61 @@ def _count_events(rows: DataFrame, contexts: _Contexts, block_bytes: int) -> Dat
     return materialize(at_shards(route.carry(rows.mapInArrow(count, MESSAGES), _EVENT), gather)).frame
 
 
+def _grow(rows: DataFrame, contexts: _Contexts, min_count: int, block_bytes: int) -> DataFrame:
+    """The stored ``Branches`` of all contexts that occur ``min_count`` times and aren't hot."""
+    route, history = Route.among(rows.sparkSession, contexts.shards), history_type(contexts.max_length)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, block_bytes):
+            histories, shards = contexts.histories(_Tokens.of(batch, contexts.common))
+            yield from route.post(histories, shards, TaskContext.get().partitionId()).to_batches()
+
+    def gather(shard: int, messages: pa.Table) -> pa.Table:
+        return Branches.grow(route.receive(messages, history)[0], min_count).stored(shard)
+
+    return at_shards(route.carry(rows.mapInArrow(send, MESSAGES), history), gather)
+
+
+def _prune(grown: DataFrame, tree: _Tree, counts: DataFrame, min_divergence: float) -> DataFrame:
+    """The stored ``Branches`` that diverge. They learn their stems' probabilities from the shards of ``counts``."""
+    route = Route.among(grown.sparkSession, tree.contexts.shards)
+
+    def events_of(branches: Branches) -> tuple[np.ndarray, ...]:
+        tokens, stems = branches.questions()
+        ids, vocabulary = pd.factorize(tokens)
+        return tree.contexts.events(vocabulary, ids, stems)
+
+    def ask(shard: int, stored: pa.Table) -> pa.Table:
+        events, shards, _ = events_of(Branches.load(stored))
+        return route.post(events, shards, shard)
+
+    def predict(number: tuple, messages: pa.Table, stored: pa.Table) -> pa.Table:
+        asked, senders = route.receive(messages, _EVENT)
+        shard, tokens = _Shard(tree, receive(stored, _EVENT)[0]), np.ascontiguousarray(asked["token"])
+        chances = shard.probabilities(tokens, asked["node"].astype(int), 1)
+        return route.post(np.rec.fromarrays([chances], _CHANCE), senders, number[0].as_py())
+
+    def cut(number: tuple, stored: pa.Table, messages: pa.Table) -> pa.Table:
+        branches, (answers, _) = Branches.load(stored), route.receive(messages, _CHANCE)
+        _, _, event_at = events_of(branches)
+        return branches.pruned(answers["chance"][event_at], min_divergence).stored(number[0].as_py())
+
+    predicted = _by_receiver(route.carry(at_shards(grown, ask), _EVENT), counts, predict)
+    return _by_receiver(grown, route.carry(predicted, _CHANCE), cut)
+
+
+def _branch_sizes(branches: DataFrame) -> list[np.ndarray]:
+    """The stems and depths at which there are contexts, and how many."""
+
+    def listed(stored: pa.Table) -> pa.Table:
+        shard = Branches.load(stored)
+        places = pa.table({"stem": shard.stems(), "depth": shard.contexts["depth"].astype(int)})
+        return places.group_by(["stem", "depth"], use_threads=False).aggregate([([], "count_all")])
+
+    sizes = grouped(branches, "receiver").applyInArrow(listed, "stem long, depth long, count_all long")
+    return [column.to_numpy() for column in sizes.groupBy("stem", "depth").sum("count_all").toArrow().columns]
+
+
 def _unpruned_tree(contexts: _Contexts, counts: DataFrame) -> _Tree:
     def sizes(events: np.ndarray) -> dict[str, np.ndarray]:
         is_spread = (events["node"] == _ROOT) & (contexts.keys.get_indexer(np.ascontiguousarray(events["token"])) >= 0)
@@ -315,10 +481,6 @@ def _sums_per_context(
     return [arrays.sums_by(nodes.to_numpy(), values.to_numpy(), size) for values in sums]
 
 
-def _event_keys(tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return tokens + arrays.mix(nodes.astype(np.uint64))
-
-
 def _summed(events: np.ndarray) -> np.ndarray:
     """One event per token and node, with those of one token next to each other, where they compress best."""
     tokens, _ = pd.factorize(np.ascontiguousarray(events["token"]))

@@ -13,13 +13,13 @@ END = b""
 
 
 class PlainTree:
-    def __init__(self, texts, max_length, min_share, min_count, min_divergence):
+    def __init__(self, texts, max_length, min_count, min_divergence):
         self.max_length, self.counts = max_length, defaultdict(Counter)
         for history, token in (event for text in texts for event in self.events(text)):
             for start in range(len(history) + 1):
                 self.counts[history[start:]][token] += 1
         self.totals = {context: following.total() for context, following in self.counts.items()}
-        frequent = [c for c, total in self.totals.items() if total >= max(min_count, min_share * self.totals[()])]
+        frequent = [c for c, total in self.totals.items() if total >= min_count]
         passed = [context for context in frequent if self.divergence(context) >= min_divergence]
         self.retained = {(), *(context[start:] for context in passed for start in range(len(context)))}
 
@@ -69,10 +69,11 @@ def in_order(rows):
 def test_scores_are_those_of_the_plain_tree(spark, block_bytes):
     training = [*odd_rows(3000), *((n, phrases(n)) for n in range(80))]
     scored = [*training, *((n, phrases(n)) for n in range(100, 110)), (111, "never SEEN before")]
-    settings = {"max_length": 3, "min_share": 0.002, "min_count": 5, "min_divergence": 0.05}
+    settings = {"max_length": 3, "min_count": 5, "min_divergence": 0.05}
     plain = PlainTree([text for _, text in training], **settings)
 
-    model = fit_suffix_tree(with_clashing_columns(documents(spark, training)), **settings, block_bytes=block_bytes)
+    docs = with_clashing_columns(documents(spark, training))
+    model = fit_suffix_tree(docs, **settings, min_share=0.002, block_bytes=block_bytes)
     found = model.score(with_clashing_columns(documents(spark, scored))).collect()
 
     assert model.train_tokens == plain.totals[()]
@@ -84,13 +85,40 @@ def test_scores_are_those_of_the_plain_tree(spark, block_bytes):
 
 def test_a_small_model_scores_a_larger_corpus_through_relays(spark_with_relays):
     training, scored = [(n, phrases(n)) for n in range(40)], [*odd_rows(300), *((n, phrases(n)) for n in range(200))]
-    settings = {"max_length": 3, "min_share": 0.002, "min_count": 5, "min_divergence": 0.05}
+    settings = {"max_length": 3, "min_count": 5, "min_divergence": 0.05}
     plain = PlainTree([text for _, text in training], **settings)
-    model = fit_suffix_tree(documents(spark_with_relays, training), **settings, block_bytes=4000)
+    model = fit_suffix_tree(documents(spark_with_relays, training), **settings, min_share=0.002, block_bytes=4000)
     found = model.score(documents(spark_with_relays, scored)).collect()
     assert in_order(found) == pytest.approx(in_order((doc_id, *plain.score(text)) for doc_id, text in scored), rel=1e-6)
 
 
+@pytest.mark.parametrize("hot", [{}, {"min_share": 0.05}, {"min_share": 1}])
+def test_a_context_is_retained_however_small_its_share(spark, hot):
+    # Made-up texts: six of over 100,000 tokens follow each rare phrase.
+    rare = ["bolt of lightning", "amber zebra runs", "violet zebra sleeps"] * 6
+    training = list(enumerate([*rare, *map(phrases, range(2200))]))
+    scored = [*training[:40], (-1, "violet zebra runs"), (-2, "never SEEN bolt of tea"), (-3, None)]
+    plain = PlainTree([text for _, text in training], max_length=4, min_count=5, min_divergence=0.05)
+    assert {(b"bolt", b"of"), (b"amber", b"zebra")} <= plain.retained and 6 / plain.totals[()] < 0.5e-4
+
+    model = fit_suffix_tree(documents(spark, training), **hot)
+    found = model.score(documents(spark, scored)).collect()
+
+    assert dict(enumerate(model.contexts_by_length)) == Counter(map(len, plain.retained))
+    assert in_order(found) == pytest.approx(in_order((doc_id, *plain.score(text)) for doc_id, text in scored), rel=1e-6)
+
+
+def test_scoring_in_waves_keeps_every_row_and_the_sessions_settings(spark):
+    rows = [*odd_rows(300), *((n % 50, phrases(n % 70)) for n in range(120))]
+    plain = PlainTree([text for _, text in rows], max_length=4, min_count=5, min_divergence=0.05)
+    settings = spark.conf.getAll
+    found = fit_suffix_tree(documents(spark, rows), min_share=0.02, block_bytes=1000).score(documents(spark, rows))
+    expected = in_order((doc_id, *plain.score(text)) for doc_id, text in rows)
+    assert in_order(found.collect()) == pytest.approx(expected, rel=1e-6)
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 3
+    assert "true" not in dict(spark.conf.getAll.items() - settings.items()).values()
+
+
 def test_an_empty_table_teaches_nothing_and_scores_nothing(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.train_tokens == 0 and model.score(documents(spark, [])).collect() == []
