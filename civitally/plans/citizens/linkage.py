@@ -11,11 +11,13 @@ population grows so large that it doesn't. Only precise rules may link identitie
 Disagreement counts as well. The slips that it would take to explain two identities' ids, names and birth dates are
 added up, and no rule links them beyond ``MAX_SLIPS``. That keeps apart siblings with like names and adjacent ids.
 
-All who agree under a rule are compared with one anchor among them, so the work is linear in the records. Some rules
-ask for a like id as well, so that two spellings of one id meet even where a busier relative is the anchor.
+All who agree under a rule are compared with one anchor among them, and those pairs judge the rule. The ones that the
+anchor rejects get an anchor of their own, and so on until no two are left, so a busier relative or namesake hides
+nobody. That work is quadratic in the different people who agree. Some rules ask for a like id as well.
 """
 
 import logging
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,9 +67,10 @@ def link_records(tables: Tables) -> DataFrame:
     with (
         materialize(_agreements(records, identities.frame)) as agreements,
         materialize(_with_anchors(agreements)) as pairs,
-        materialize(_compared(pairs, identities.frame)) as proposed,
+        materialize(_compared(pairs, identities.frame)) as compared,
     ):
-        links = materialize(_best_links(proposed.frame)).frame
+        proposed = compared.frame.drop("block", "rejected").distinct().drop("anchor")
+        links = materialize(_best_links(proposed, _later_links(compared.frame))).frame
 
     # Links always lead to a better attested identity, so they form trees whose roots are the persons.
     roots = follow_links(links.select("identity", "linked_to", "linked_to").toDF("node", "next", "value"))
@@ -147,7 +150,7 @@ def _agreements(records: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def _with_anchors(agreements: Materialized) -> DataFrame:
-    """Each ``identity`` with the ``anchor`` that it agrees with under a ``rule``.
+    """Each ``identity`` with the ``anchor`` that it agrees with under a ``rule``, and its ``rank`` in their block.
 
     A block's anchor is the identity with most records in it, of those with a national id if there are any.
     """
@@ -159,30 +162,68 @@ def _with_anchors(agreements: Materialized) -> DataFrame:
         .where(F.col("members") > 1)
     )
     return (
-        join_parents(agreements.frame.drop("count"), anchors, "block", "inner", agreements.rows)
+        join_parents(agreements.frame, anchors, "block", "inner", agreements.rows)
         .where(F.col("identity") != F.col("anchor"))
-        .select("rule", "identity", "anchor")
-        .distinct()
+        .select("block", "rule", "identity", "anchor", standing.alias("rank"))
     )
 
 
 def _compared(pairs: Materialized, identities: DataFrame) -> DataFrame:
-    """Each pair as a link from the less attested ``identity`` to the better attested, and how its ends compare."""
+    """Each pair as a link, with the member described as ``rejected`` if slips don't explain it."""
     standing = F.struct(_has_id("identity").alias("has_id"), "records", "identity", "digits", "name", "dob")
     compared = pairs.frame
     for end in ("anchor", "identity"):
         described = identities.select(F.col("identity").alias(end), standing.alias(f"of_{end}"))
         compared = join_parents(compared, described, end, "inner", pairs.rows)
 
+    rejected = F.when(~F.col("is_plausible"), F.struct("rank", F.col("of_identity").alias("of")))
+    linked = compared.select("block", "anchor", "rank", "of_identity", *_link())
+    return linked.withColumn("rejected", rejected).drop("rank", "of_identity")
+
+
+def _link() -> list[Column]:
+    """A pair as a link from the less attested ``identity`` to the better attested, and how its ends compare."""
     lesser, greater = F.least("of_anchor", "of_identity"), F.greatest("of_anchor", "of_identity")
     known_digits = F.least(*(F.zeroifnull(F.length(end["digits"])) for end in (lesser, greater)))
-    return compared.select(
-        "rule",
+    return [
+        F.col("rule"),
         lesser["identity"].alias("identity"),
         greater["identity"].alias("linked_to"),
         (known_digits >= NATIONAL_ID_DIGITS - 1).alias("is_judged"),
         (_slips(F.col("of_anchor"), F.col("of_identity")) <= MAX_SLIPS).alias("is_plausible"),
-    )
+    ]
+
+
+def _later_links(compared: DataFrame) -> DataFrame:
+    """The links of the members that their block's first anchor rejected, with the anchors among themselves.
+
+    Whoever fits no higher ranked member that is left is an anchor. All of those are settled in one pass, so the
+    passes grow with the longest chain of slips and not with the people in a block.
+    """
+    fitting, settled = _fitting_pairs(compared), []
+    while fitting.rows or not settled:
+        with fitting:
+            pairs = fitting.frame
+            anchored = pairs.join(pairs.selectExpr("block", "member AS anchor"), ["block", "anchor"], "left_anti")
+            taken = materialize(anchored.groupBy("block", "rule", "member").agg(F.max("anchor").alias("anchor"))).frame
+            for end in ("member", "anchor"):
+                pairs = pairs.join(taken.select("block", F.col("member").alias(end)), ["block", end], "left_anti")
+            fitting = materialize(pairs)
+        settled.append(taken.selectExpr("rule", "member.of AS of_identity", "anchor.of AS of_anchor"))
+    return reduce(DataFrame.unionByName, settled).select(*_link())
+
+
+def _fitting_pairs(compared: DataFrame) -> Materialized:
+    """Each rejected ``member`` with every higher ranked one of its block that slips explain, as a possible ``anchor``.
+
+    Of members that are described alike, only the highest ranked can become an anchor.
+    """
+    members = compared.where("rejected IS NOT NULL").selectExpr("block", "rule", "rejected AS member")
+    alike = members.groupBy("block", "member.of.digits", "member.of.name", "member.of.dob")
+    with materialize(alike.agg(F.max("member").alias("anchor")).select("block", "anchor")) as anchors:
+        pairs = join_spread("block", Side(members), Side(anchors.frame, rows=anchors.rows))
+        fits = _slips(F.col("anchor.of"), F.col("member.of")) <= MAX_SLIPS
+        return materialize(pairs.where((F.col("member") < F.col("anchor")) & fits))
 
 
 def _slips(one: Column, other: Column) -> Column:
@@ -202,7 +243,7 @@ def _slips(one: Column, other: Column) -> Column:
     return in_id + edits(one["name"], other["name"]) + in_dob
 
 
-def _best_links(proposed: DataFrame) -> DataFrame:
+def _best_links(proposed: DataFrame, later: DataFrame) -> DataFrame:
     """Each identity's most trusted link. With only one each, a vague record can't bridge two people."""
     right, judged = F.count_if(F.col("is_judged") & F.col("is_plausible")), F.count_if("is_judged")
     learned = proposed.groupBy("rule").agg((right + PRIOR_LINKS * MIN_PRECISION) / (judged + PRIOR_LINKS)).collect()
@@ -210,7 +251,7 @@ def _best_links(proposed: DataFrame) -> DataFrame:
     log.info("learned precision of the linking rules: %s", precisions)
 
     rule = F.col("rule")
-    scored = proposed.withColumns(
+    scored = proposed.unionByName(later).withColumns(
         {"linked_by": F.get(F.lit(list(precisions)), rule), "confidence": F.get(F.lit(list(precisions.values())), rule)}
     )
     accepted = scored.where(f"is_plausible AND (is_judged OR confidence >= {MIN_PRECISION})")

@@ -213,6 +213,23 @@ def test_siblings_with_like_names_and_ids_stay_apart_while_their_slips_are_linke
     assert right / (right + verdicts[True, False]) >= 0.99, "recall"
 
 
+def test_a_record_without_an_id_finds_its_owner_behind_busier_namesakes(spark):
+    # All people and national ids are made up. The first forty mistype theirs, which makes name+father a precise rule.
+    dice, records = random.Random(14), []
+    for person in range(44):
+        cnic, born = "".join(dice.choices("123456789", k=13)), date(1950 + person, 2 + person % 8, 10 + person % 8)
+        own = {"applicant_name": "".join(dice.choices(string.ascii_lowercase, k=9)), "father_name": "omar", "dob": born}
+        variants = [{"cnic": cnic}, {"cnic": cnic[:5] + "0" + cnic[6:]}]
+        if person >= 40:
+            own["applicant_name"] = "asad khan"
+            variants = [*[{"cnic": cnic}] * (45 - person), {"cnic": None, "dob": born + timedelta(10)}]
+        records += [own | variant | {"id": person * 10 + number} for number, variant in enumerate(variants)]
+    linked = link_records(sources(spark, vehicle_applications=records)).collect()
+
+    found = {(row.record_id // 10, row.person_id) for row in linked}
+    assert len(linked) == len(records) and len(found) == len({person_id for _, person_id in found}) == 44
+
+
 def test_a_citizens_records_vote_and_can_be_traced_to_the_agreed_one(spark, tmp_path):
     dashed, plain = "01234-5678901-2", "0123456789012"
     tables = sources(
