@@ -57,6 +57,18 @@ def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
             yield batch[rows]
 
 
+def text_shards(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
+    """As ``text_batches``, but small batches are also gathered. Their other columns count towards the size."""
+    gathered: list[pa.RecordBatch] = []
+    for batch in text_batches(batches, max(max_bytes // 8, 1)):
+        if gathered and sum(held.nbytes for held in gathered) + batch.nbytes > max_bytes:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+        gathered.append(batch)
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def map_texts(
     rows: DataFrame, measure: Callable[[pa.RecordBatch], Sequence], columns: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
