@@ -5,12 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitally.llm.conversation_repair import repair_conversations, repaired_turns
 from civitally.llm.decontamination import find_contamination
 from civitally.llm.licenses import scan_licenses
 from civitally.llm.merge_dropout import encode_pieces
 from civitally.llm.pivot_search import build_pivot_index, quantize
 from civitally.llm.repeated_spans import find_repeated_spans
 from civitally.llm.simhash import near_duplicate_groups
+from civitally.llm.source_divergence import audit_sources
+from civitally.llm.source_mixing import cyclic_weights, plan_mix
 from civitally.llm.suffix_tree_model import fit_suffix_tree
 from civitally.llm.token_store import read_token_store, write_token_store
 from civitally.llm.toxicity import ToxicityModel, fit_toxicity
@@ -106,3 +109,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest repair of its structure."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document goes into a mix of one and a half times the corpus, with sources weighing 3, 1, 2."""
+    docs = read_table(spark, data_dir, "documents")
+    return plan_mix(docs, cyclic_weights(docs, [3, 1, 2]), budgets=[1.5], max_epochs=2).takings()
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source's words lie from each other source's of its language, and its 200 most telling ones."""
+    return audit_sources(read_table(spark, data_dir, "documents"))

@@ -19,7 +19,9 @@ from tests.frames import assert_rows, frame
 from tests.llm.corpus import documents, prose
 
 
-@pytest.mark.parametrize("query", [queries.repeated_bytes, queries.benchmark_overlap, queries.nearest_embeddings])
+@pytest.mark.parametrize(
+    "query", [queries.repeated_bytes, queries.benchmark_overlap, queries.nearest_embeddings, queries.source_divergences]
+)
 def test_a_query_matches_its_sql(spark, small_dir, query):
     sql = Path(queries.__file__).with_name(f"{query.__name__}.sql").read_text(encoding="utf-8")
     assert_matches_sql(query(spark, small_dir).toArrow(), sql, small_dir)
