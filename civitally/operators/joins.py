@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitally.functions.columns import ColumnOrName, as_column, struct_of
+from civitally.operators.bloom import KeyFilter
 from civitally.operators.dedup import keep_last
 from civitally.operators.ordered import GroupOrder, LastKnown
 from civitally.operators.skew import join_parents
@@ -49,12 +50,15 @@ def join_lookup(
 
 
 def narrowed_to(children: DataFrame, parents: DataFrame, key: str, rows: int | None = None) -> DataFrame:
-    """If the parents are few, drop the other children where they are read, ahead of any shuffle.
+    """Drop the children of other parents where they are read, ahead of any shuffle. ``rows`` counts the parents.
 
-    This is only a shortcut for a later join: with many parents (``rows``, if known), every child is kept.
+    This is only a shortcut for a later join: parents too many to broadcast become a Bloom filter, which keeps a few
+    other children too.
     """
     keys = parents.select(key)
-    return children.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys, rows) else children
+    if fits_broadcast(keys, rows):
+        return children.join(F.broadcast(keys), key, "left_semi")
+    return KeyFilter(keys, keys.count() if rows is None else rows).candidates(children, key)
 
 
 def repeat_for_each(df: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -143,10 +143,9 @@ def test_rows_repeat_for_a_catalogue_of_any_length(spark_at_scale, entries):
     assert_rows(repeated, product(range(4), range(entries)))
 
 
-def test_children_are_narrowed_only_to_few_parents(spark_at_scale):
-    children = spark_at_scale.range(100)
-    assert narrowed_to(children, spark_at_scale.range(5), "id").count() == 5
-    assert narrowed_to(children, spark_at_scale.range(6), "id").count() == 100
+@pytest.mark.parametrize("parents", [5, 6])
+def test_children_are_narrowed_to_few_parents_and_to_many(spark_at_scale, parents):
+    assert narrowed_to(spark_at_scale.range(100), spark_at_scale.range(parents), "id").count() == parents
 
 
 def rows_per_task(df):
