@@ -49,7 +49,7 @@ def plain_shares(counts, kept):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(0)
-    texts = [*odd_rows(), *((n, prose(n, 40)) for n in range(60)), *((n, "abcdefgh" * 90 + "X@[`{9z") for n in range(9))]
+    texts = [*odd_rows(), *((n, prose(n, 40)) for n in range(60)), *((n, "abcdefgh" * 90 + "X@[`{z") for n in range(9))]
     labelled = [(*row, draw.choice(["en", "en", None, ""]), draw.choice([*"aaaabé😀", None, ""])) for row in texts]
     return [*labelled, (1, "12 34", "en", "digits"), (2, "once", "xx", "a"), (3, None, "xx", "b"), (4, "a", "yy", "a")]
 
