@@ -90,6 +90,7 @@ def sync_mirror(
     log.info("%s holds %d rows and its source %d", destination.name, plan.target_rows, plan.source_rows)
 
     loaded = 0
+    destination.expect_ids(key, offered)
     if mode == Mode.FULL:
         loaded = destination.replace(one_row_per_id(source.rows, key, version))
     elif mode == Mode.INCREMENTAL and pending.max_id is not None:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from civitally.functions.columns import row_count
 from civitally.operators.dedup import keep_first, keep_last
-from civitally.operators.incremental import numeric_id
 from civitally.operators.shaping import canonical_values, tag_source
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
 from civitally.sources.catalog import read_table
@@ -46,9 +45,10 @@ def sync_insert_only(
         offered = source.marks(key, above=None if force_full else stored.max_id)
         loaded = 0
         if offered.max_id is not None and not dry_run:
+            destination.expect_ids(key, offered)
             for chunk in source.chunks(key, offered.min_id, offered.max_id, chunk_size):
                 earliest = replica_rows(keep_first(source.between(key, *chunk), [key], order), source_name)
-                loaded += destination.insert_missing(earliest, [key], within=numeric_id(key).between(*chunk))
+                loaded += destination.insert_missing(earliest, [key], within=chunk)
         if loaded:
             # Every analysed column is read in full, so a load asks only for those by which the replica is joined.
             destination.refresh_statistics([key, *order])

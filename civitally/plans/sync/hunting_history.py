@@ -17,6 +17,7 @@ from civitally.plans.systems import HUNTING, REPORT_DATE, code_list, of_system,
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
+from civitally.sources.source import source_of
 from civitally.workspace import materialize
 
 ID = "application_id"
@@ -99,6 +100,8 @@ def sync_hunting_history(
     else:
         if marks.row_count and not repeated_keys(destination.read(), KEY).isEmpty():
             repair_repeated_keys(destination, KEY)
+        if not marks.row_count:
+            destination.expect_ids(ID, source_of(tables, "hunting_applications").marks("id"))
         extracted = loaded = destination.upsert(delta, KEY).total
         rows_after = destination.count()
     mode = Mode.of_flags(force_full, dry_run)

@@ -4,6 +4,7 @@ A voucher's amount is repeated on each of its application's rows, so don't sum r
 from ``impact.facts``, which has one row per application.
 """
 
+from collections.abc import Callable
 from contextlib import nullcontext
 from datetime import date
 from typing import NamedTuple
@@ -54,20 +55,8 @@ class _Inputs(NamedTuple):
     steps: DataFrame
 
 
-def _inputs(tables: Tables, after_id: int | None) -> _Inputs:
-    def new(name: str, key: str = KEY) -> DataFrame:
-        return source_of(tables, name).above(key, after_id)
-
-    steps = of_system(new("application_histories"), VEHICLE).select(
-        KEY,
-        F.col("id").alias("history_id"),
-        F.col("status_id").alias("status_code"),
-        to_day("created_at").alias("status_created_date"),
-        to_day("updated_at").alias("status_update_date"),
-        "to_department_id",
-        "to_department_title",
-    )
-    applications = new("vehicle_applications", "id").select(
+def _applications(applications: DataFrame) -> DataFrame:
+    return applications.select(
         F.col("id").alias(KEY),
         "user_id",
         "service_id",
@@ -77,20 +66,48 @@ def _inputs(tables: Tables, after_id: int | None) -> _Inputs:
         to_day("created_at").alias("application_start_date"),
         struct_of(IDENTITY).alias("applicant"),
     )
-    owners = current_owners(tables["owners"]).select("vehicle_id", "id", struct_of(IDENTITY).alias("owner"))
-    return _Inputs(
-        applications,
-        owners if after_id is None else narrowed_to(owners, applications, "vehicle_id"),
-        paid_vouchers(new("vouchers"), VEHICLE).select(KEY, *PAYMENT),
-        new("application_history_latest").select(KEY, F.col("updated_at").alias("last_moved_at")),
-        steps,
+
+
+def _steps(histories: DataFrame) -> DataFrame:
+    return of_system(histories, VEHICLE).select(
+        KEY,
+        F.col("id").alias("history_id"),
+        F.col("status_id").alias("status_code"),
+        to_day("created_at").alias("status_created_date"),
+        to_day("updated_at").alias("status_update_date"),
+        "to_department_id",
+        "to_department_title",
     )
 
 
-def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> DataFrame:
+# The rows and columns that the facts take of each source table, in the order of ``_Inputs``.
+INPUT_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "vehicle_applications": _applications,
+    "owners": lambda owners: current_owners(owners).select("vehicle_id", "id", struct_of(IDENTITY).alias("owner")),
+    "vouchers": lambda vouchers: paid_vouchers(vouchers, VEHICLE).select(KEY, *PAYMENT),
+    "application_history_latest": lambda notes: notes.select(KEY, F.col("updated_at").alias("last_moved_at")),
+    "application_histories": _steps,
+}
+
+
+def _inputs(tables: Tables, after_id: int | None) -> _Inputs:
+    def new(name: str) -> DataFrame:
+        key = "id" if name == "vehicle_applications" else KEY
+        return tables[name] if name == "owners" else source_of(tables, name).above(key, after_id)
+
+    inputs = _Inputs(*(view(new(name)) for name, view in INPUT_VIEWS.items()))
+    if after_id is None:
+        return inputs
+    return inputs._replace(owners=narrowed_to(inputs.owners, inputs.applications, "vehicle_id"))
+
+
+def vehicle_facts(
+    tables: Tables, as_of: date, after_id: int | None = None, enrich: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """The fact rows of all applications, or of those above ``after_id``. Ages are taken at ``as_of``.
 
     An application needs a paid voucher and a latest-history note to appear; history and owners are optional.
+    ``enrich`` may fill placeholder columns while there is still one row per application and owner.
     """
     applications, owners, payments, notes, steps = _inputs(tables, after_id)
     owned, codes = run_together(
@@ -112,7 +129,7 @@ def vehicle_facts(tables: Tables, as_of: date, after_id: int | None = None) -> D
     described = titled(described, "services", "service_id", "service_name", "service_master_id")
     described = titled(described, "districts", "district_code", "district_title", "district_id")
     # Measuring a join is dear, and only a vehicle with a crowd of current owners can make it worthwhile.
-    parties = Side(described, may_be_hot=owned.largest_groups[1] > _FEW_OWNERS)
+    parties = Side(enrich(described) if enrich else described, may_be_hot=owned.largest_groups[1] > _FEW_OWNERS)
     # The four inputs are shuffled once each, before they multiply. The multiplied rows go straight to the writer.
     facts = join_spread(KEY, parties, Side(payments), Side(notes), Side(steps, "left"))
     derived = {
@@ -139,7 +156,8 @@ def sync_vehicle_facts(
     """Append the facts of the applications above the destination's greatest id, all in one commit.
 
     Rows above a mark are counted first, which is all that a dry run does. Later payments and history of lower ids
-    load with ``vehicle_backfill``, or with ``force_full``, which rebuilds the table.
+    load with ``vehicle_backfill``, or with ``force_full``, which rebuilds the table. Facts are stored in application
+    order, so that mending a few applications rewrites only their neighbours.
     """
     destination.require_columns(as_struct(LAYOUT).fieldNames())
     with nullcontext() if dry_run else destination.exclusive():
@@ -148,8 +166,10 @@ def sync_vehicle_facts(
         if dry_run or after_id is not None:
             found = count_vehicle_facts(tables, after_id)
         if found != 0 and not dry_run:
-            write = destination.replace if force_full else destination.append
-            loaded = write(vehicle_facts(tables, as_of, after_id))
+            if after_id is None:
+                destination.expect_ids(KEY, source_of(tables, "vehicle_applications").marks("id"))
+            facts = vehicle_facts(tables, as_of, after_id)
+            loaded = destination.replace(facts) if force_full else destination.append(facts, [KEY])
         written_as = Mode.FULL if after_id is None else Mode.INCREMENTAL
         report = RunReport(
             mode=Mode.DRY_RUN if dry_run else written_as,

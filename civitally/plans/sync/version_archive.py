@@ -10,6 +10,7 @@ from civitally.operators.dedup import require_unique
 from civitally.operators.reconcile import CHANGED, EXTRA, MISSING, differing_keys
 from civitally.operators.shaping import conform, frame_schema
 from civitally.sources.catalog import read_table
+from civitally.sources.destination import DestinationError
 from civitally.sources.parquet_table import ParquetTable
 from civitally.workspace import materialize
 
@@ -35,12 +36,17 @@ class LoadReport:
     unchanged: int
 
 
-def archive_snapshot(snapshot: DataFrame, archive: ParquetTable, key: str = "id") -> LoadReport:
+def archive_snapshot(
+    snapshot: DataFrame, archive: ParquetTable, key: str = "id", number: int | None = None
+) -> LoadReport:
     """Take a whole copy of the table as the archive's next load, in one commit.
 
     An open version is closed as 'deleted' if the snapshot lacks its id, and as 'changed' if any column differs. Every
     row without an open version then opens one. Unchanged rows are only hashed, and neither shuffled nor rewritten
-    unless they share a file with a closed one.
+    unless they share a range of ids with a closed one.
+
+    Repeating the latest load changes nothing. A snapshot that equals it is taken for such a repeat, unless its
+    ``number`` says that it is the next.
     """
     require_unique(snapshot, [key])
     layout = frame_schema(snapshot.schema)
@@ -49,16 +55,21 @@ def archive_snapshot(snapshot: DataFrame, archive: ParquetTable, key: str = "id"
     with archive.exclusive():
         if archive.exists():
             archive.require_columns(layout.names)
-        load, current = archive.note().get("load", 0) + 1, archive.read_or_empty(layout).where("closed_by IS NULL")
+        latest, current = archive.note(), archive.read_or_empty(layout).where("closed_by IS NULL")
+        load = latest.get("load", 0) + 1
         kinds = {"new": MISSING, "changed": CHANGED, "deleted": EXTRA}
         counts = {name: F.count_if(F.col("kind") == kind) for name, kind in kinds.items()}
         with materialize(differing_keys(snapshot, current.select(snapshot.columns), key), **counts) as changes:
+            if latest and not changes.rows and number in (None, load - 1):
+                return LoadReport(**latest)
+            if number not in (None, load):
+                raise DestinationError(f"this snapshot would be load {load} of {archive.name}, not load {number}")
             found = changes.measures
             report = LoadReport(load, **found, unchanged=snapshot.count() - found["new"] - found["changed"])
             reasons = changes.frame.selectExpr(key, f"if(kind = '{EXTRA}', 'deleted', 'changed') AS closed_as")
             closed = conform(current.drop("closed_as").join(reasons, key), layout, {"closed_by": F.lit(load)})
             opened = conform(snapshot.join(reasons, key, "left_semi"), layout, {"opened_by": F.lit(load)})
-            archive.merge(closed.unionByName(opened), [key, "opened_by"], note=asdict(report))
+            archive.upsert(closed.unionByName(opened), [key, "opened_by"], note=asdict(report))
     log.info("%s: %s", archive.name, report)
     return report
 

@@ -1,14 +1,14 @@
 """What a sync job needs of the table it writes to, whether that is Parquet files or a relational database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from civitally.operators.incremental import NO_MARKS, Marks, high_water_marks
+from civitally.operators.incremental import NO_MARKS, Marks, high_water_marks, numeric_id
 from civitally.operators.merge import rows_missing_from
 from civitally.operators.shaping import Layout, no_rows
 from civitally.sources.files import Folder
@@ -65,11 +65,8 @@ class Destination(ABC):
     def read(self) -> DataFrame: ...
 
     @abstractmethod
-    def replace(self, rows: DataFrame, approve: Callable[[], None] | None = None) -> int:
-        """Make ``rows`` the table's whole contents, and count them. They may be derived from the table itself.
-
-        ``approve`` is called once they are staged, and leaves the table as it was if it raises.
-        """
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the table's whole contents, and count them. They may be derived from the table itself."""
 
     @abstractmethod
     def append(self, rows: DataFrame, keys: Sequence[str] = ()) -> int:
@@ -95,13 +92,20 @@ class Destination(ABC):
         """How far the stored rows reach. An absent table reaches as far as an empty one."""
         return high_water_marks(self.read(), key, changed_at) if self.exists() else NO_MARKS
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> int:
+    def expect_ids(self, key: str, ids: Marks) -> None:
+        """Say how far the ids of the next write reach. A table that is arranged by id then needn't measure them."""
+
+    def between(self, key: str, first: int, last: int) -> DataFrame:
+        """The rows in a closed range of ids."""
+        return self.read().where(numeric_id(key).between(first, last))
+
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], within: tuple[int, int] | None = None) -> int:
         """Append those of ``rows`` (one per key) whose key isn't stored yet, and count them.
 
-        ``within`` is a condition on the key that all of ``rows`` meet. It spares reading the rest of the table.
+        ``within`` is a closed range that holds the first key of all ``rows``. It spares reading the rest of the table.
         """
         self.require_columns(rows.columns)
-        stored = self.read() if within is None else self.read().where(within)
+        stored = self.read() if within is None else self.between(keys[0], *within)
         return self.append(rows_missing_from(rows, stored, keys), keys)
 
     def read_or_empty(self, layout: Layout) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -24,6 +26,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def uri(self) -> str:
         """The path with its file system spelled out, so that it means the same on every machine."""
@@ -39,6 +45,9 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(self.path_of(name)))
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path(self.path))
+
     def names(self) -> list[str]:
         return sorted(status.getPath().getName() for status in self._statuses())
 
@@ -81,6 +90,14 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path(self.path), True)
 
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except Exception:
+            self.remove()
+            raise
+
     def rename_to(self, target: Folder) -> bool:
         """Give this folder the target's name in one step. False if that name was already taken."""
         source, destination = self._hadoop_path(self.path), self._hadoop_path(target.path)

@@ -1,50 +1,83 @@
-"""Statistics of tables in Spark's catalog, where the optimizer finds them when it plans later queries."""
+"""Stored tables in Spark's catalog, where the optimizer finds their buckets and statistics.
+
+Each version of a table is an external catalog table of its own, with a partition for each of its folders. Creating or
+dropping one touches no files. A lasting name is a view, which moves from one version to the next in one step.
+"""
 
 import re
+import zlib
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from civitally.functions.columns import listed, quoted, quoted_text
+from civitally.operators.shaping import literal_rows
 from civitally.session import run_together
 from civitally.sources.files import Folder
 
 STATISTICS_LAYOUT = "column_name string, row_count bigint, null_count bigint, distinct_count bigint"
 
-_PARTITION = "_batch"
+_PARTITION = "_folder"
 _MARK = "registered by civitally"
 
 
-def register_table(name: str, schema: T.StructType, root: Folder, batches: Sequence[str]) -> None:
-    """Make ``name`` an external table with a partition for each of these folders of Parquet files under ``root``.
+def name_for(root: Folder) -> str:
+    """A catalog name that is this folder's alone."""
+    uri = root.uri
+    return f"{re.sub('[^a-z0-9]+', '_', uri.rpartition('/')[2].lower())}_{zlib.crc32(uri.encode()):08x}"
+
+
+def version_name(root: Folder, version: int) -> str:
+    return f"{name_for(root)}_v{version}"
 
-    An earlier registration is replaced, which touches no files. Any other table of that name is refused.
+
+def register_version(
+    root: Folder, version: int, schema: T.StructType, folders: Sequence[str], buckets: str = ""
+) -> str:
+    """Make sure that the catalog has this version of the table at ``root``, and give its name there.
+
+    ``buckets`` is the clause that says how the files are bucketed. The version before stays for its readers.
     """
-    spark, table = root.spark, f"IDENTIFIER({quoted_text(name)})"
-    if spark.catalog.tableExists(name):
-        found = spark.catalog.getTable(name)
-        if (found.tableType, found.description) != ("EXTERNAL", _MARK):
-            raise ValueError(f"the catalog already has another table named {name}")
-        spark.sql(f"DROP TABLE {table}")
+    spark, name = root.spark, version_name(root, version)
     spark.sql(
-        f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet PARTITIONED BY ({_PARTITION} string)"
-        f" COMMENT '{_MARK}' LOCATION {quoted_text(root.uri)}"
+        f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({schema.toDDL()}) USING parquet"
+        f" PARTITIONED BY ({_PARTITION} int) {buckets} COMMENT '{_MARK}' LOCATION {quoted_text(root.uri)}"
     )
-    places = {quoted_text(batch): quoted_text((root / batch).uri) for batch in batches}
-    if partitions := [f"PARTITION ({_PARTITION} = {batch}) LOCATION {place}" for batch, place in places.items()]:
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+    places = (quoted_text(Folder(spark, folder).uri) for folder in folders)
+    if partitions := [f"PARTITION ({_PARTITION} = {number}) LOCATION {place}" for number, place in enumerate(places)]:
+        spark.sql(f"ALTER TABLE {quoted(name)} ADD IF NOT EXISTS {' '.join(partitions)}")
+    if version > 2:
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(version_name(root, version - 2))}")
+    return name
+
+
+def require_own_name(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != _MARK:
+        raise ValueError(f"the catalog already has another table named {name}")
+
+
+def point_view(spark: SparkSession, name: str, table: str, columns: Sequence[str]) -> None:
+    """Make ``name`` show these columns of a table. A name that something else already has is refused."""
+    require_own_name(spark, name)
+    view = f"IDENTIFIER({quoted_text(name)})"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{_MARK}' AS SELECT {listed(columns)} FROM {quoted(table)}")
+
+
+def analyze_table(spark: SparkSession, table: str, columns: Sequence[str]) -> None:
+    """Have Spark recompute the statistics of a table and of these columns, in one scan."""
+    spark.sql(f"ANALYZE TABLE {quoted(table)} COMPUTE STATISTICS FOR COLUMNS {listed(columns)}")
 
 
-def analyze_table(spark: SparkSession, name: str, columns: Sequence[str]) -> list[tuple[str, int, int, int]]:
-    """Have Spark recompute a table's statistics in one scan, and give the columns' rows of ``STATISTICS_LAYOUT``."""
-    table = f"IDENTIFIER({quoted_text(name)})"
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {listed(columns)}")
+def column_statistics(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame | None:
+    """The columns' rows of ``STATISTICS_LAYOUT``; None if the catalog has no figures for the table."""
 
     def described(column: str = "") -> dict[str, str]:
-        return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table} {column}").collect()}
+        return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {quoted(table)} {column}").collect()}
 
-    whole, *figures = run_together(spark, described, *(partial(described, quoted(column)) for column in columns))
-    rows = int(re.search(r"(\d+) rows", whole["Statistics"])[1])
-    return [(own["col_name"], rows, int(own["num_nulls"]), int(own["distinct_count"])) for own in figures]
+    if not (spark.catalog.tableExists(table) and (rows := re.search(r"(\d+) rows", described().get("Statistics", "")))):
+        return None
+    figures = run_together(spark, *(partial(described, quoted(column)) for column in columns))
+    counts = [(own["col_name"], int(rows[1]), int(own["num_nulls"]), int(own["distinct_count"])) for own in figures]
+    return literal_rows(spark, counts, STATISTICS_LAYOUT)

@@ -1,37 +1,44 @@
-"""A destination made of plain Parquet files.
+"""A destination made of plain Parquet folders, partitioned by ranges of ids.
 
-Spark can neither merge into a Parquet folder nor safely overwrite one that is being read. So every write goes to
-a new folder, and then publishes a version: a ledger entry listing the files that now make up the table. Until it
-does, readers see the previous version, and a failed write changes nothing. Superseded files are left for the
-storage's own retention rules; ``unused_files`` lists them.
+Spark can neither merge into a Parquet folder nor safely overwrite one that is being read. So every write goes to a new
+folder, and then moves a pointer: a ledger entry that names the current folders of each range. Until it does, readers
+see the previous version, and a failed write changes nothing. A merge is an anti-join and a union over the ranges that
+hold one of its keys. Superseded folders are left for the storage's own retention rules.
+
+The pointer names no files. Its ranges and their folders are both bounded, and a change lists only its own ranges.
 """
 
-import re
-import zlib
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import replace
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civitally.functions.columns import struct_of
 from civitally.operators import merge
+from civitally.operators.incremental import Marks, high_water_marks
 from civitally.operators.joins import fits_broadcast
-from civitally.operators.shaping import Layout, as_struct, conform, frame_schema, literal_rows, no_rows
-from civitally.session import run_together
+from civitally.operators.shaping import Layout, as_struct, conform, frame_schema, no_rows
+from civitally.operators.skew import task_count
+from civitally.sources import metastore
 from civitally.sources.destination import Destination, DestinationError, MergeCounts, SwapCounts
 from civitally.sources.files import Folder
 from civitally.sources.ledger import Ledger
-from civitally.sources.metastore import STATISTICS_LAYOUT, analyze_table, register_table
-from civitally.workspace import Materialized, materialize, new_folder
+from civitally.sources.partitions import IdRanges, Written, address_of, read_partitions, write_partitions
+from civitally.workspace import materialize, new_folder
 
 Version = dict[str, Any]
 Note = dict[str, Any]
-Resolve = Callable[[DataFrame, DataFrame], DataFrame]
+Parts = dict[str, list[str]]
+
+# The part for rows that were adopted, or written before the table had an integer key. It may hold any id.
+UNRANGED = ""
+# A range with so many folders is rewritten as one when it is next added to.
+MAX_FOLDERS_PER_RANGE = 8
+
+_NEW_TABLE = {"parts": {}, "ranges": None, "catalog": None, "last_note": {}}
 
 
 class ParquetTable(Destination):
@@ -40,9 +47,9 @@ class ParquetTable(Destination):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path, Folder(spark, path))
         self.versions = Ledger(self.folder / "versions")
-        self._statistics = Ledger(self.folder / "analyses")
         self._data = self.folder / "data"
         self._held: Version | None = None
+        self._expected: IdRanges | None = None
 
     @classmethod
     def in_workspace(cls, spark: SparkSession, label: str, rows: DataFrame | None = None) -> "ParquetTable":
@@ -57,131 +64,124 @@ class ParquetTable(Destination):
 
     def create(self, layout: Layout) -> None:
         if not self.exists():
-            self._publish(None, as_struct(layout), [], 0, None)
+            self._publish(None, layout=as_struct(layout).jsonValue())
 
     def adopt(self, path: str) -> "ParquetTable":
-        """Start the table with an existing Parquet file or flat folder, which is neither copied nor ever changed."""
-        existing = self.spark.read.parquet(path)
-        files = sorted(map(unquote, existing.inputFiles()))
-        if self.exists() or any("=" in file.split("/")[-2] for file in files):
+        """Start the table with an existing Parquet file or flat folder, which is not copied and must not change."""
+        existing = Folder(self.spark, path)
+        if self.exists() or any("=" in name for name in existing.names()):
             raise DestinationError(f"{self.name} can adopt {path} only if it is new and the files aren't partitioned")
-        self._publish(None, existing.schema, files, 0, None)
+        self._publish(None, layout=self.spark.read.parquet(path).schema.jsonValue(), parts={UNRANGED: [existing.uri]})
         return self
 
+    def expect_ids(self, key: str, ids: Marks) -> None:
+        self._expected = IdRanges.covering(key, ids, task_count(self.spark)) if ids.row_count else None
+
     def layout(self) -> T.StructType:
-        return _layout_of(self._current())
+        return T.StructType.fromJson(self._current()["layout"])
 
     def version(self) -> int:
         return self._current()["number"]
 
+    def note(self) -> Note:
+        """The most recent note; empty if there has been none."""
+        return (self._latest() or _NEW_TABLE)["last_note"]
+
     def read(self) -> DataFrame:
         version = self._current()
-        return self._read(version, version["files"])
-
-    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
-        """The rows added after one version (0 for the start) up to another; None if any were rewritten meanwhile."""
-        before = set(self.versions.entry(earlier)["files"]) if earlier else set()
-        after = self.versions.entry(later)
-        return self._read(after, sorted(set(after["files"]) - before)) if before <= set(after["files"]) else None
+        return self._read(version, version["parts"])
 
-    def note(self) -> Note:
-        """The most recent note; empty if there has been none."""
-        return (self._latest() or {}).get("last_note", {})
+    def between(self, key: str, first: int, last: int) -> DataFrame:
+        version = self._current()
+        if (ranges := _ranges_of(version)) is None or ranges.key != key:
+            return super().between(key, first, last)
+        nearby = self._read(version, [UNRANGED, *map(str, ranges.numbers_between(first, last))])
+        return nearby.where(F.col(key).between(first, last))
 
-    def replace(self, rows: DataFrame, approve: Callable[[], None] | None = None, note: Note | None = None) -> int:
+    def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """The table also takes on the columns of ``rows``."""
-        base = self._latest()
-        is_same_shape = base is not None and frame_schema(_layout_of(base)) == frame_schema(rows.schema)
-        written = self._write(rows)
-        if approve:
-            with ExitStack() as unless_approved:
-                unless_approved.callback(written.discard)
-                approve()
-                unless_approved.pop_all()
-        layout = _layout_of(base) if is_same_shape else frame_schema(rows.schema)
-        self._publish(base, layout, _files_of(written), written.rows, note)
+        base, layout = self._latest(), frame_schema(rows.schema)
+        ranges = _fitting(self._expected or _ranges_of(base or _NEW_TABLE), rows)
+        written = self._write(rows, ranges)
+        if base is not None and frame_schema(self.layout()) == layout:
+            layout = self.layout()
+        self._commit(base, layout, ranges, _with_added({}, written), inserted=written.rows, note=note)
         return written.rows
 
-    def append(self, rows: DataFrame, keys: Sequence[str] = (), note: Note | None = None) -> int:
-        base, rows = self._prepare(rows)
-        written = self._write(rows, keys)
-        self._publish_change(base, [], [written], written.rows, note)
-        return written.rows
+    def append(
+        self, rows: DataFrame, keys: Sequence[str] = (), note: Note | None = None, new_columns: bool = False
+    ) -> int:
+        """With ``new_columns``, the rows may have further columns after the table's, which are null in stored rows."""
+        base, rows = self._prepare(rows, new_columns)
+        ranges = self._ranges_for(base, rows, keys)
+        added = self._write(rows, ranges)
+        self._apply(base, ranges, added, note=note)
+        return added.rows
 
     def swap(self, keys: DataFrame, rows: DataFrame | None = None) -> SwapCounts:
-        """Only the files that hold one of the keys are rewritten."""
-        base, names = self._current(), keys.columns
-        written = [] if rows is None else [self._write(self._prepare(rows)[1], names)]
-        added = sum(part.rows for part in written)
-        with materialize(keys.distinct(), **_key_bounds(keys, names)) as removed:
-            touched, matched = self._find_matches(base, removed, names)
-            if touched:
-                written.append(self._write(_unconcerned(self._read(base, touched), removed, names)))
-        self._publish_change(base, touched, written, added, None)
-        return SwapCounts(removed=matched, added=added)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None) -> MergeCounts:
-        if update is None:
-            return self.merge(rows, keys)
-        return self.merge(rows, keys, lambda stored, delta: merge.upsert(stored, delta, keys, update))
-
-    def merge(
-        self, rows: DataFrame, keys: Sequence[str], resolve: Resolve | None = None, note: Note | None = None
+        layout = self.layout()
+        base, rows = self._prepare(no_rows(self.spark, layout) if rows is None else rows)
+        ranges = self._ranges_for(base, keys, keys.columns)
+        reached = {"parts": F.collect_set(ranges.number().cast("string"))} if _fitting(ranges, keys) else {}
+        with materialize(keys.distinct(), **reached) as outdated:
+            added, within = self._write(rows, ranges), outdated.measures.get("parts", base["parts"])
+            removed = self._apply(base, ranges, added, _probe(outdated.frame, outdated.rows), within)
+        return SwapCounts(removed=removed, added=added.rows)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], update: Sequence[str] | None = None, note: Note | None = None
     ) -> MergeCounts:
-        """Merge ``rows``, one per key, rewriting only the files that hold one of their keys.
-
-        ``resolve(stored, delta)`` gives the row to keep for every key of either. Without it the delta wins whole,
-        and so is written just once.
-        """
+        """The rows are computed and written once. Their keys are then read back to find what they supersede."""
         base, rows = self._prepare(rows)
-        delta = self._write(rows, keys)
-        touched, matched = self._find_matches(base, delta, keys)
-        stored, written = self._read(base, touched), [delta]
-        if touched and resolve is None:
-            written.append(self._write(_unconcerned(stored, delta, keys)))
-        elif touched:
-            resolved = resolve(merge.rows_matching(stored, _probe(delta, keys), keys), delta.frame)
-            with delta:
-                written = run_together(
-                    self.spark,
-                    lambda: self._write(conform(resolved, rows.schema), keys),
-                    lambda: self._write(_unconcerned(stored, delta, keys)),
-                )
-        self._publish_change(base, touched, written, delta.rows - matched, note)
-        return MergeCounts(inserted=delta.rows - matched, matched=matched)
+        ranges = self._ranges_for(base, rows, keys)
+        added = self._write(rows if update is None else merge.updating_only(self.read(), rows, keys, update), ranges)
+        outdated = read_partitions(added.parts.values(), self._data, frame_schema(rows.schema)).select(*keys)
+        within = added.parts if ranges and ranges.key in keys else base["parts"]
+        matched = self._apply(base, ranges, added, _probe(outdated, added.rows), within, note)
+        return MergeCounts(inserted=added.rows - matched, matched=matched)
 
     def compact(self, keys: Sequence[str]) -> None:
-        """Rewrite the table in key order, which merges small files and lets later upserts touch fewer of them."""
-        base = self._current()
-        written = self._write(self._read(base, base["files"]).orderBy(*keys))
-        self._publish_change(base, base["files"], [written], 0, None)
+        """Rewrite the table with one folder per range, in new ranges of the first integer among the ``keys``."""
+        base, rows = self._current(), self.read()
+        ranges = _measured_ranges(rows, keys)
+        self._commit(base, self.layout(), ranges, _with_added({}, self._write(rows, ranges)))
 
     def refresh_statistics(self, columns: Sequence[str] | None = None, catalog_name: str | None = None) -> None:
-        """Register the current version in Spark's catalog, analyse it there, and keep the figures beside the table.
+        """Give the table a name in Spark's catalog, which then follows every commit, and have Spark analyse it there.
 
-        A column that has figures always gets new ones, so none go stale. The name is remembered from one refresh to
-        the next; at first it is made from the table's path.
+        The name and the analysed columns are remembered for the next refresh. At first the name is made from the path.
         """
-        stored, layout = self._statistics.latest(), frame_schema(self.layout())
-        name = catalog_name or (stored["catalog_name"] if stored else _catalog_name(self.folder.uri))
-        register_table(name, layout, self._data, self._whole_batches())
-        wanted = {*(columns or layout.names), *(column for column, *_ in (stored or {}).get("columns", []))}
-        figures = analyze_table(self.spark, name, [column for column in layout.names if column in wanted])
-        self._statistics.append({"catalog_name": name, "version": self.version(), "columns": figures}, after=stored)
+        unranged = self._current()["parts"].get(UNRANGED, [])
+        if any(Folder(self.spark, address_of(part, self._data)).is_file() for part in unranged[:1]):
+            # The catalog knows only folders, so an adopted single file is copied into one.
+            self.replace(self.read())
+        base = self._current()
+        known = base["catalog"] or {"name": metastore.name_for(self.folder), "columns": []}
+        wanted = [name for name in self.layout().names if not columns or name in (*columns, *known["columns"])]
+        entry = {"name": catalog_name or known["name"], "columns": wanted}
+        metastore.require_own_name(self.spark, entry["name"])
+        if entry == base["catalog"]:
+            self._show_in_catalog(base)
+        else:
+            self._publish(base, catalog=entry)
+        metastore.analyze_table(self.spark, metastore.version_name(self.folder, self.version()), wanted)
 
     def statistics(self) -> DataFrame:
-        """As of the last refresh, each column's row_count, null_count and estimated distinct_count."""
-        return literal_rows(self.spark, self._last_refresh()["columns"], STATISTICS_LAYOUT)
+        """Each analysed column's row_count, null_count and estimated distinct_count, as Spark's catalog has them."""
+        table = metastore.version_name(self.folder, self.version())
+        if (figures := metastore.column_statistics(self.spark, table, self._catalog_entry()["columns"])) is None:
+            raise DestinationError(f"{self.name} hasn't been analysed since it last changed")
+        return figures
 
     def catalog_name(self) -> str:
-        """The name under which the last refresh registered the table."""
-        return self._last_refresh()["catalog_name"]
+        return self._catalog_entry()["name"]
 
-    def unused_files(self) -> list[str]:
-        """Data files outside the current version. They can go once no reader or writer is at work."""
-        used = set(self._current()["files"])
-        found = (f"{batch}/{name}" for batch in self._data.names() for name in (self._data / batch).names())
-        return [self._data.path_of(file) for file in found if file.endswith(".parquet") and file not in used]
+    def unused_folders(self) -> list[str]:
+        """Data folders outside the current version. They can go once no reader or writer is at work."""
+        used, found = {folder for folders in self._current()["parts"].values() for folder in folders}, []
+        for batch in self._data.names():
+            found += [f"{batch}/{name}" for name in (self._data / batch).names() if "=" in name] or [batch]
+        return [self._data.path_of(folder) for folder in found if folder not in used]
 
     @contextmanager
     def exclusive(self) -> Iterator[None]:
@@ -193,119 +193,124 @@ class ParquetTable(Destination):
             finally:
                 self._held = None
 
-    def _last_refresh(self) -> dict[str, Any]:
-        if (entry := self._statistics.latest()) is None:
-            raise DestinationError(f"{self.name} hasn't been analysed")
-        return entry
-
-    def _whole_batches(self) -> list[str]:
-        """The data folders that make up the table. A catalog can't list single files, so stray ones are rewritten."""
-        base, outdated = self._current(), {file.split("/")[-2] for file in self.unused_files()}
-        if strays := [file for file in base["files"] if ":" in file or file.partition("/")[0] in outdated]:
-            self._publish_change(base, strays, [self._write(self._read(base, strays))], 0, None)
-        return sorted({file.partition("/")[0] for file in self._current()["files"]})
-
     def _latest(self) -> Version | None:
         return self._held or self.versions.latest()
 
     def _current(self) -> Version:
-        version = self._latest()
-        if version is None:
+        if (version := self._latest()) is None:
             raise DestinationError(f"{self.name} doesn't exist")
         return version
 
-    def _read(self, version: Version, files: Sequence[str]) -> DataFrame:
-        """Adopted files are listed by their full address, and the table's own relative to its data folder."""
-        schema = frame_schema(_layout_of(version))
-        paths = [file if ":" in file else self._data.path_of(file) for file in files]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
-
-    def _prepare(self, rows: DataFrame) -> tuple[Version, DataFrame]:
-        self.create(frame_schema(rows.schema))
-        self.require_columns(rows.columns)
-        base = self._current()
-        return base, conform(rows, _layout_of(base))
-
-    def _find_matches(self, base: Version, delta: Materialized, keys: Sequence[str]) -> tuple[list[str], int]:
-        """The files that hold one of the delta's keys, and how many such rows there are. Reads only key columns."""
-        if not (base["files"] and delta.rows):
-            return [], 0
-        stored = self._read(base, base["files"]).select(*keys, F.expr("_metadata.file_name AS _file"))
-        for key in _integer_keys(stored, keys):
-            least, greatest = delta.measures[f"least_{key}"], delta.measures[f"greatest_{key}"]
-            stored = stored.where(F.col(key).between(least, greatest) | F.isnull(key))
-        matches = dict(merge.rows_matching(stored, delta.frame, keys).groupBy("_file").count().collect())
-        return [file for file in base["files"] if file.rpartition("/")[2] in matches], sum(matches.values())
-
-    def _write(self, rows: DataFrame, keys: Sequence[str] = ()) -> Materialized:
-        """Store rows with neighbouring ``keys`` in the same files, so that a later change to a few touches few."""
-        written = materialize(rows, self._data.fresh("batch"), **_key_bounds(rows, keys))
-        if not (keys and _is_scattered(written.frame, keys)):
-            return written
-        with written:
-            return replace(self._write(written.frame.orderBy(*keys)), measures=written.measures)
-
-    def _publish_change(
-        self, base: Version, retired: Sequence[str], written: Sequence[Materialized], inserted: int, note: Note | None
-    ) -> None:
-        added = [file for part in written for file in _files_of(part)]
-        if added or retired or note:
-            self._publish(base, _layout_of(base), sorted(set(base["files"]) - set(retired)) + added, inserted, note)
+    def _catalog_entry(self) -> dict[str, Any]:
+        if (entry := self._current()["catalog"]) is None:
+            raise DestinationError(f"{self.name} hasn't been analysed")
+        return entry
 
-    def _publish(
-        self, base: Version | None, layout: T.StructType, files: list[str], inserted: int, note: Note | None
+    def _read(self, version: Version, parts: Iterable[str]) -> DataFrame:
+        folders = (folder for part in parts for folder in version["parts"].get(part, []))
+        return read_partitions(folders, self._data, frame_schema(T.StructType.fromJson(version["layout"])))
+
+    def _prepare(self, rows: DataFrame, new_columns: bool = False) -> tuple[Version, DataFrame]:
+        offered = frame_schema(rows.schema)
+        self.create(offered)
+        stored = self.layout()
+        self.require_columns(offered.names[: len(stored) if new_columns else None])
+        layout = T.StructType([*stored, *offered[len(stored) :]])
+        return self._current() | {"layout": layout.jsonValue()}, conform(rows, layout)
+
+    def _ranges_for(self, base: Version, rows: DataFrame, keys: Sequence[str]) -> IdRanges | None:
+        known = _ranges_of(base) or _fitting(self._expected, rows)
+        return known or _measured_ranges(self.read().select(*keys).unionByName(rows.select(*keys)), keys)
+
+    def _write(self, rows: DataFrame, ranges: IdRanges | None) -> Written:
+        if ranges is None:
+            return write_partitions(rows, self._data, {})
+        return write_partitions(rows, self._data, {"_range": ranges.number()}, [ranges.key])
+
+    def _apply(
+        self,
+        base: Version,
+        ranges: IdRanges | None,
+        added: Written,
+        outdated: DataFrame | None = None,
+        within: Collection[str] = (),
+        note: Note | None = None,
+    ) -> int:
+        """Publish ``added`` in place of the rows with an ``outdated`` key ``within`` some parts, and count those."""
+        matches = {} if outdated is None else self._count_matches(base, outdated, within)
+        crowded = (part for part in added.parts if len(base["parts"].get(part, [])) >= MAX_FOLDERS_PER_RANGE)
+        rewritten = {*matches, *(part for part in crowded if part != UNRANGED)}
+        parts = {part: folders for part, folders in base["parts"].items() if part not in rewritten}
+        if rewritten:
+            stored = self._read(base, sorted(rewritten))
+            kept = merge.rows_missing_from(stored, outdated, outdated.columns) if matches else stored
+            parts = _with_added(parts, self._write(kept, ranges))
+        removed, layout = sum(matches.values()), T.StructType.fromJson(base["layout"])
+        if added.rows or removed or note:
+            self._commit(base, layout, ranges, _with_added(parts, added), inserted=added.rows - removed, note=note)
+        return removed
+
+    def _count_matches(self, base: Version, outdated: DataFrame, within: Collection[str]) -> dict[str, int]:
+        """How many rows with an ``outdated`` key each part holds, if any. Reads only key columns."""
+        keys, ranged = outdated.columns, [part for part in within if part != UNRANGED and part in base["parts"]]
+        stored = self._read(base, [UNRANGED]).select(*keys, F.lit(UNRANGED).alias("_part"))
+        if ranged:
+            stored = stored.union(self._read(base, ranged).select(*keys, _ranges_of(base).number().cast("string")))
+        elif UNRANGED not in base["parts"]:
+            return {}
+        return dict(merge.rows_matching(stored, outdated, keys).groupBy("_part").count().collect())
+
+    def _commit(
+        self, base: Version | None, layout: T.StructType, ranges: IdRanges | None, parts: Parts, **rest: Any
     ) -> None:
-        entry = {"layout": layout.jsonValue(), "files": files, "inserted": inserted, "note": note}
-        entry["last_note"] = note or (base or {}).get("last_note", {})
-        version = self.versions.append(entry, after=base)
+        """Ids that have outgrown their ranges get wider ones. That takes a span four times as wide, so it is rare."""
+        if ranges and not parts.keys().isdisjoint([str(ranges.low), str(ranges.high)]):
+            rows = self._read({"layout": layout.jsonValue(), "parts": parts}, parts)
+            ranges = _measured_ranges(rows, [ranges.key])
+            parts = _with_added({}, self._write(rows, ranges))
+        self._publish(base, layout=layout.jsonValue(), ranges=ranges and asdict(ranges), parts=parts, **rest)
+        self._expected = None
+
+    def _publish(self, base: Version | None, inserted: int = 0, note: Note | None = None, **changed: Any) -> None:
+        entry = (base or _NEW_TABLE) | changed | {"inserted": inserted, "note": note}
+        version = self.versions.append(entry | {"last_note": note or entry["last_note"]}, after=base)
         if self._held:
             self._held = version
+        if version["catalog"]:
+            self._show_in_catalog(version)
 
-
-def _layout_of(version: Version) -> T.StructType:
-    return T.StructType.fromJson(version["layout"])
-
-
-def _probe(delta: Materialized, keys: Sequence[str]) -> DataFrame:
-    """The delta's keys, to be broadcast if they are few."""
-    changed = delta.frame.select(*keys)
-    return F.broadcast(changed) if fits_broadcast(changed, delta.rows) else changed
+    def _show_in_catalog(self, version: Version) -> None:
+        schema = frame_schema(T.StructType.fromJson(version["layout"]))
+        folders = [address_of(folder, self._data) for folders in version["parts"].values() for folder in folders]
+        table = metastore.register_version(self.folder, version["number"], schema, folders)
+        metastore.point_view(self.spark, version["catalog"]["name"], table, schema.names)
 
 
-def _unconcerned(stored: DataFrame, delta: Materialized, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key isn't in the delta. If finding them takes a shuffle, their order is restored."""
-    kept = merge.rows_missing_from(stored, _probe(delta, keys), keys)
-    return kept if fits_broadcast(delta.frame, delta.rows) else kept.orderBy(*keys)
+def _ranges_of(version: Version) -> IdRanges | None:
+    return version["ranges"] and IdRanges(**version["ranges"])
 
 
-def _is_scattered(files: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some file's range of keys reaches past that of its next neighbour."""
-    if len(files.inputFiles()) < 3:
-        return False
-    span = F.struct(F.min(struct_of(keys)).alias("least"), F.max(struct_of(keys)).alias("greatest")).alias("span")
-    in_order = files.groupBy("_metadata.file_name").agg(span).agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    overlaps = "transform(spans, (span, place) -> span.greatest > get(spans, place + 2).least)"
-    return bool(in_order.selectExpr(f"array_contains({overlaps}, true)").first()[0])
+def _is_integer(rows: DataFrame, key: str) -> bool:
+    return key in rows.columns and isinstance(rows.schema[key].dataType, T.IntegralType)
 
 
-def _catalog_name(uri: str) -> str:
-    return f"{re.sub('[^a-z0-9]+', '_', uri.rpartition('/')[2].lower())}_{zlib.crc32(uri.encode()):08x}"
+def _fitting(ranges: IdRanges | None, rows: DataFrame) -> IdRanges | None:
+    return ranges if ranges and _is_integer(rows, ranges.key) else None
 
 
-def _files_of(written: Materialized) -> list[str]:
-    """The written files, relative to the data folder. A write without rows is discarded instead."""
-    if not written.rows:
-        written.discard()
-        return []
-    return ["/".join(file.split("/")[-2:]) for file in sorted(written.frame.inputFiles())]
+def _measured_ranges(rows: DataFrame, keys: Sequence[str]) -> IdRanges | None:
+    key = next((key for key in keys if _is_integer(rows, key)), None)
+    if key is None or not (ids := high_water_marks(rows, key)).row_count:
+        return None
+    return IdRanges.covering(key, ids, task_count(rows.sparkSession))
 
 
-def _integer_keys(df: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [key for key in keys if isinstance(df.schema[key].dataType, T.IntegralType)]
+def _with_added(parts: Parts, written: Written) -> Parts:
+    return parts | {part: [*parts.get(part, []), folder] for part, folder in written.parts.items()}
 
 
-def _key_bounds(df: DataFrame, keys: Sequence[str]) -> dict[str, Column]:
-    bounds = {}
-    for key in _integer_keys(df, keys):
-        bounds |= {f"least_{key}": F.min(key), f"greatest_{key}": F.max(key)}
-    return bounds
+def _probe(keys: DataFrame, rows: int) -> DataFrame | None:
+    """The keys, to be broadcast if they are few; None if there are none."""
+    if not rows:
+        return None
+    return F.broadcast(keys) if fits_broadcast(keys, rows) else keys

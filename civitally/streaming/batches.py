@@ -5,32 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators.dedup import keep_first, keep_last
+from civitally.functions.columns import struct_of
+from civitally.operators.dedup import keep_first
 from civitally.operators.incremental import high_water_marks
 from civitally.operators.joins import narrowed_to
-from civitally.operators.merge import rows_missing_from
-from civitally.sources.parquet_table import ParquetTable
+from civitally.operators.merge import join_on_keys, rows_missing_from
+from civitally.sources.destination import Destination
 
 
 class Batch:
-    """Arrived rows, with their ``size`` and the range of their numeric ``key``."""
+    """Arrived rows, with their ``size`` and the ``span`` of their numeric ``key``."""
 
     def __init__(self, rows: DataFrame, key: str):
         self.rows, self.key = rows, key
-        self._span = high_water_marks(rows, key)
-        self.size = self._span.row_count
-
-    def related(self, table: DataFrame) -> DataFrame:
-        """The part of a table that can match the batch. The range skips files; a small batch also spares a shuffle."""
-        in_range = table.where(F.col(self.key).between(self._span.min_id, self._span.max_id))
+        self.span = high_water_marks(rows, key)
+        self.size = self.span.row_count
+
+    def related(self, table: DataFrame | Destination) -> DataFrame:
+        """The part of a table that can match the batch. Of a destination, only the span's folders are listed."""
+        first, last = self.span.min_id or 0, self.span.max_id or 0
+        if isinstance(table, Destination):
+            in_range = table.between(self.key, first, last)
+        else:
+            in_range = table.where(F.col(self.key).between(first, last))
         return narrowed_to(in_range, self.rows, self.key, self.size)
 
-    def unseen_in(self, table: DataFrame, *more_keys: str) -> DataFrame:
+    def unseen_in(self, table: DataFrame | Destination, *more_keys: str) -> DataFrame:
         """The rows whose key, together with any ``more_keys``, the table lacks; each of them once."""
         keys = [self.key, *more_keys]
         return rows_missing_from(keep_first(self.rows, keys, keys), self.related(table), keys)
 
-
-def merge_latest(table: ParquetTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Upsert ``rows`` (one per key), except where the stored row is later by ``order``."""
-    table.merge(rows, keys, lambda stored, delta: keep_last(stored.unionByName(delta), keys, order))
+    def merge_latest(self, table: Destination, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        """Upsert those of the ``rows`` made of this batch (one per key) that are new, or later by ``order``."""
+        stored = self.related(table).select(*keys, struct_of(order).alias("_stored"))
+        is_later = F.isnull("_stored") | (struct_of(order) > F.col("_stored"))
+        table.expect_ids(self.key, self.span)
+        table.upsert(join_on_keys(rows, stored, keys, "left").where(is_later).drop("_stored"), keys)

@@ -1,7 +1,7 @@
 """Streams over arriving Parquet files, run until they have caught up.
 
 Spark hands a batch to the sink at least once. Every sink in this package is written so that applying a batch
-again changes nothing. None uses an event-time watermark: offices post months late, and no row may be dropped.
+again changes nothing. No row passes an event-time watermark on its way to a table: offices post months late.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,22 +14,27 @@ from civitally.operators.shaping import Layout
 from civitally.sources.files import Folder
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FOREVER_DAYS = 36_500
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder into which files arrive. ``files_per_batch`` keeps a large backlog from becoming one huge batch."""
+    """A folder into which files arrive. ``files_per_batch`` keeps a large backlog from becoming one huge batch.
+
+    A stream remembers the name of every file that it has taken, unless ``memory_days`` bounds that. It then ignores a
+    file whose modification time is so much older than the newest's, so set it only if files arrive freshly written.
+    """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    memory_days: int | None = None
 
     def stream(self, layout: Layout) -> DataFrame:
         reader = self.spark.readStream.schema(layout).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default, Spark ignores a file whose modification time is a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(self.path)
+        return reader.option("maxFileAge", f"{self.memory_days or _FOREVER_DAYS}d").parquet(self.path)
 
 
 def catch_up(

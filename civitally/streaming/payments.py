@@ -56,14 +56,14 @@ def _match(batch: DataFrame, known: ParquetTable, waiting: ParquetTable, matches
     """
     is_payment, key = F.col("voucher_id").isNotNull(), "application_id"
     filed = Batch(conform(batch.where(~is_payment), _APPLICATION_LAYOUT), key)
-    known.append(filed.unseen_in(known.read()), [key])
+    known.append(filed.unseen_in(known), [key])
 
-    woken = rows_matching(filed.related(waiting.read()), filed.rows, [key])
+    woken = rows_matching(filed.related(waiting), filed.rows, [key])
     payments = Batch(conform(batch.where(is_payment), _PAYMENT_LAYOUT).unionByName(woken), key)
-    candidates = payments.related(known.read()).withColumn("found", F.lit(True))
-    unmatched = payments.unseen_in(matches.read(), "voucher_id")
+    candidates = payments.related(known).withColumn("found", F.lit(True))
+    unmatched = payments.unseen_in(matches, "voucher_id")
     with materialize(join_parents(unmatched, candidates, key, rows=payments.size)) as tried:
         days_to_pay = days_between("applied_on", "payment_date")
         matches.append(conform(tried.frame.where("found"), MATCH_LAYOUT, {"days_to_pay": days_to_pay}), [key])
         orphans = conform(tried.frame.where(F.isnull("found")), _PAYMENT_LAYOUT)
-        waiting.swap(woken.select(key), rows_missing_from(orphans, payments.related(waiting.read()), ["voucher_id"]))
+        waiting.swap(woken.select(key), rows_missing_from(orphans, payments.related(waiting), ["voucher_id"]))

@@ -9,7 +9,7 @@ from civitally.plans.sync.driving_replica import LINEAGE_COLUMN, SOURCE_TABLE
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import DRIVING_LICENSES
-from civitally.streaming.batches import Batch, merge_latest
+from civitally.streaming.batches import Batch
 from civitally.streaming.inbox import Inbox, catch_up, stream_id
 
 
@@ -29,11 +29,12 @@ def stream_latest_versions(
 ) -> None:
     """Keep each id's version with the latest ``updated_at``, in whatever order the versions arrive."""
     destination.create(layout)
+    catch_up(inbox.stream(layout), checkpoint, lambda batch, _: merge_versions(destination, batch))
 
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_latest(destination, keep_last(batch, ["id"], ["updated_at"]), ["id"], ["updated_at"])
 
-    catch_up(inbox.stream(layout), checkpoint, merge)
+def merge_versions(destination: Destination, versions: DataFrame) -> None:
+    """Store each id's latest of some versions, unless a later or the same one is stored."""
+    Batch(versions, "id").merge_latest(destination, keep_last(versions, ["id"], ["updated_at"]), ["id"], ["updated_at"])
 
 
 def stream_version_archive(
@@ -54,8 +55,8 @@ def stream_version_archive(
         position = {"stream": stream_id(archive.spark, checkpoint), "batch": number}
         if not position.items() <= archive.note().items():
             batch = Batch(arrived, "id")
-            unseen = batch.unseen_in(archive.read(), "updated_at")
-            archive.append(unseen, ["id"], note=position | {"received": batch.size})
+            archive.expect_ids("id", batch.span)
+            archive.append(batch.unseen_in(archive, "updated_at"), ["id"], note=position | {"received": batch.size})
 
     catch_up(rows, checkpoint, append)
 

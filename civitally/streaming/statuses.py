@@ -1,17 +1,17 @@
 """Tables kept current from the stream of status changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import row_count
 from civitally.operators.dedup import keep_last
+from civitally.operators.merge import rows_matching
 from civitally.operators.shaping import clean_nulls, conform
 from civitally.plans.sync.hunting_history import KEY, daily_statuses, paid_applications
 from civitally.plans.systems import APPLICATION, HUNTING, of_system
 from civitally.sources.catalog import Tables
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import APPLICATION_HISTORIES
-from civitally.streaming.batches import Batch, merge_latest
+from civitally.streaming.batches import Batch
 from civitally.streaming.inbox import Inbox, catch_up
 
 PAID_HISTORY_LAYOUT = """
@@ -37,7 +37,7 @@ def stream_paid_history(inbox: Inbox, tables: Tables, destination: ParquetTable,
         applications = batch.related(tables["hunting_applications"].withColumnRenamed("id", "application_id"))
         paid = paid_applications(applications, batch.related(tables["vouchers"]))
         rows = daily_statuses(posts, tables["lookups"]).join(paid, "application_id")
-        merge_latest(destination, clean_nulls(conform(rows, PAID_HISTORY_LAYOUT)), KEY, ["history_id"])
+        batch.merge_latest(destination, clean_nulls(conform(rows, PAID_HISTORY_LAYOUT)), KEY, ["history_id"])
 
     catch_up(of_system(inbox.stream(APPLICATION_HISTORIES), HUNTING), checkpoint, merge)
 
@@ -45,32 +45,34 @@ def stream_paid_history(inbox: Inbox, tables: Tables, destination: ParquetTable,
 def stream_latest_status(inbox: Inbox, destination: ParquetTable, checkpoint: str) -> None:
     """Keep each application's post with the highest id, and its number of posts.
 
-    A count can't simply be applied twice. So posts first go to a journal that takes each id once, and the
-    destination notes, with every change, the journal version that it has counted up to.
+    A count can't simply be applied twice. So posts first go to a journal that takes each id once, in numbered entries,
+    and the destination notes, with every change, the last entry that it has counted.
     """
     destination.create(CURRENT_STATUS_LAYOUT)
     arriving = inbox.stream(APPLICATION_HISTORIES).where(F.isnotnull("application_id"))
     posts = conform(arriving, CURRENT_STATUS_LAYOUT, {"history_id": "id"}).drop("history_rows")
     journal = ParquetTable(destination.spark, destination.folder.path_of("journal"))
-    journal.create(posts.schema)
+    journal.create(posts.schema.toNullable().add("entry", "long"))
 
-    def add_to(stored: DataFrame, delta: DataFrame) -> DataFrame:
-        return _latest_post(stored.unionByName(delta), F.sum("history_rows"))
+    def count_last_entry() -> int:
+        last = journal.note() or {"entry": 0}
+        if last["entry"] > destination.note().get("entry", 0):
+            entered = journal.between("history_id", *last["ids"]).where(F.col("entry") == last["entry"]).drop("entry")
+            stored = rows_matching(Batch(entered, "application_id").related(destination), entered, APPLICATION)
+            counted = _latest_post(entered.withColumn("history_rows", F.lit(1)).unionByName(stored))
+            destination.upsert(counted, APPLICATION, note={"entry": last["entry"]})
+        return last["entry"]
 
     def count(arrived: DataFrame, _: int) -> None:
-        journal.append(Batch(arrived, "history_id").unseen_in(journal.read()), ["history_id"])
-        version = journal.version()
-        uncounted = journal.appended_between(destination.note().get("journal_version", 0), version)
-        note = {"journal_version": version}
-        if uncounted is None:
-            # The journal was compacted, so its new posts can't be told from the others.
-            destination.replace(_latest_post(journal.read(), row_count()), note=note)
-        else:
-            destination.merge(_latest_post(uncounted, row_count()), APPLICATION, add_to, note)
+        batch, entry = Batch(arrived, "history_id"), count_last_entry() + 1
+        note = {"entry": entry, "ids": [batch.span.min_id or 0, batch.span.max_id or 0]}
+        journal.expect_ids("history_id", batch.span)
+        journal.append(batch.unseen_in(journal).withColumn("entry", F.lit(entry)), ["history_id"], note)
+        count_last_entry()
 
     catch_up(posts, checkpoint, count)
 
 
-def _latest_post(rows: DataFrame, count: Column) -> DataFrame:
-    latest = keep_last(rows, APPLICATION, ["history_id"], counted=count)
+def _latest_post(rows: DataFrame) -> DataFrame:
+    latest = keep_last(rows, APPLICATION, ["history_id"], counted=F.sum("history_rows"))
     return latest.drop("history_rows").withColumnRenamed("counted", "history_rows")

@@ -84,10 +84,7 @@ def materialize(df: DataFrame, folder: OwnFolder | None = None, /, **measures: C
     spark = df.sparkSession
     folder = folder or new_folder(spark, "step")
     observed, observation = counted(df, **measures)
-    try:
+    with folder.removed_on_failure():
         observed.write.parquet(folder.path)
-    except Exception:
-        folder.remove()
-        raise
     taken = dict(observation.get)
     return Materialized(spark.read.schema(df.schema).parquet(folder.path), taken.pop("rows"), taken, folder)

@@ -3,21 +3,25 @@
 import os
 import time
 from datetime import date, datetime
+from itertools import chain
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from civitally.operators.incremental import NO_MARKS, Marks
 from civitally.operators.shaping import as_struct
+from civitally.operators.skew import task_count
 from civitally.sources.database import private_database
 from civitally.sources.database_table import DatabaseTable
 from civitally.sources.destination import DestinationError, MergeCounts, SwapCounts
 from civitally.sources.files import Folder
 from civitally.sources.ledger import ConcurrentRunError, Ledger, lease
-from civitally.sources.parquet_table import ParquetTable
+from civitally.sources.parquet_table import MAX_FOLDERS_PER_RANGE, ParquetTable
+from civitally.streaming.batches import Batch
 from civitally.workspace import SHARED_FOLDER_SETTING, materialize, temporary_workspace
-from tests.frames import FAILURE, assert_rows, failing, frame
+from tests.frames import FAILURE, assert_rows, failing, frame, watching_writes
 
 LAYOUT = "id bigint, name string, fee int"
 START = [(1, "one", 10), (2, "two", 20)]
@@ -107,15 +111,47 @@ def test_declared_constraints_outlive_a_replace(spark, destination):
     assert destination.layout() == declared
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(either_spark, tmp_path):
-    table = ParquetTable(either_spark, str(tmp_path))
-    table.append(either_spark.range(0, 400, 1, 4).withColumn("value", F.lit("old")))
+def valued(ids, value):
+    return ids.withColumn("value", F.lit(value))
+
+
+def test_an_upsert_writes_its_delta_once_and_rewrites_only_its_range(either_spark, tmp_path):
+    table, evaluated = ParquetTable(either_spark, str(tmp_path)), []
+    table.append(valued(either_spark.range(800).orderBy(F.xxhash64("id")), "old"), ["id"])
     before = table.read()
-    table.upsert(either_spark.range(110, 120).withColumn("value", F.lit("new")), ["id"])
-    assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 3
-    assert_rows(table.read().groupBy("value").count(), [("old", 390), ("new", 10)])
-    assert_rows(before.groupBy("value").count(), [("old", 400)])
-    assert len(table.unused_files()) == 1
+    with watching_writes(either_spark, evaluated.append):
+        table.upsert(valued(either_spark.range(110, 120), "new"), ["id"])
+    assert ["Range (110, 120" in plan for plan in evaluated] == [True, False]
+    assert len(before.inputFiles()) >= 8 and len(set(before.inputFiles()) - set(table.read().inputFiles())) == 1
+    assert_rows(table.read().groupBy("value").count(), [("old", 790), ("new", 10)])
+    assert_rows(before.groupBy("value").count(), [("old", 800)])
+    assert len(table.unused_folders()) == 1
+
+
+def test_a_change_neither_names_files_nor_looks_into_other_ranges(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "20")
+    table = ParquetTable(session, str(tmp_path))
+    table.append(valued(session.range(800), "old"), ["id"])
+    files, nearby = table.read().inputFiles(), table.between("id", 5, 9).inputFiles()
+    assert len(files) >= 40 >= 5 * len(nearby) and ".parquet" not in str(table.versions.latest())
+    # The other ranges' files are ruined for the test, so that opening any of them would fail.
+    for file in set(files) - set(nearby):
+        Path(unquote(file.removeprefix("file://"))).write_bytes(b"ruined")
+    arrived = valued(session.range(5, 10), "recent")
+    Batch(arrived, "id").merge_latest(table, arrived, ["id"], ["value"])
+    assert_rows(table.between("id", 4, 5), [(4, "old"), (5, "recent")])
+
+
+def test_ranges_and_their_folders_stay_few_however_the_ids_grow(spark, table):
+    loads = [range(1000), *[[7]] * MAX_FOLDERS_PER_RANGE, range(1000, 10**6, 999), [None, -(2**63), 2**63 - 1]]
+    for ids in loads:
+        table.append(frame(spark, "id bigint", *zip(ids)), ["id"])
+        parts = table.versions.latest()["parts"]
+        assert len(parts) <= 2 * task_count(spark) and max(map(len, parts.values())) <= MAX_FOLDERS_PER_RANGE
+    assert_rows(table.read(), zip(chain(*loads)))
+    assert table.swap(frame(spark, "id bigint", (7,), (None,), (2**63 - 1,))).removed == MAX_FOLDERS_PER_RANGE + 3
+    assert_rows(table.between("id", -(2**63), 1), zip([-(2**63), 0, 1]))
 
 
 def test_an_empty_delta_publishes_no_version(spark, table):
@@ -123,7 +159,7 @@ def test_an_empty_delta_publishes_no_version(spark, table):
     version = table.version()
     table.append(frame(spark, LAYOUT))
     table.upsert(frame(spark, LAYOUT), ["id"])
-    assert (table.version(), table.unused_files()) == (version, [])
+    assert (table.version(), table.unused_folders()) == (version, [])
 
 
 def test_adopted_files_are_never_changed(spark, table, tmp_path):
@@ -176,6 +212,18 @@ def test_a_later_reader_and_the_optimizer_find_the_statistics(spark, table, tmp_
     assert spark.table("someone_elses").count() == 1
 
 
+def test_the_catalog_name_follows_every_commit(spark, table, tmp_path):
+    valued(spark.range(100), "old").coalesce(1).write.parquet(str(tmp_path / "old"))
+    table.adopt(str(next((tmp_path / "old").glob("*.parquet")))).refresh_statistics()
+    assert_rows(table.statistics().select("row_count"), [(100,), (100,)])
+    ParquetTable(spark, table.name).swap(spark.range(40))
+    assert_rows(spark.table(table.catalog_name()), ((number, "old") for number in range(40, 100)))
+    with pytest.raises(DestinationError, match="since it last changed"):
+        table.statistics()
+    table.replace(frame(spark, LAYOUT, *START))
+    assert_rows(spark.table(table.catalog_name()), START)
+
+
 def test_a_run_that_was_overtaken_cannot_publish(spark, table):
     table.create(LAYOUT)
     with table.exclusive():

@@ -264,7 +264,13 @@ def test_a_backfill_equals_a_rebuild_and_reloads_only_what_differs(either_spark,
 def test_an_archive_gives_back_every_snapshot(spark, destination):
     layout = "id bigint, name string"
     snapshots = [[], [(1, "a"), (2, None), (3, "c")], [(1, "a"), (2, "")], [(1, "a"), (2, "")], [(2, None), (3, "c")]]
-    reports = [archive_snapshot(frame(spark, layout, *rows), destination) for rows in snapshots]
+    loads = {number: frame(spark, layout, *rows) for number, rows in enumerate(snapshots, start=1)}
+    reports = [archive_snapshot(rows, destination, number=number) for number, rows in loads.items()]
+    version = destination.version()
+    assert archive_snapshot(loads[5], destination, number=5) == archive_snapshot(loads[5], destination) == reports[-1]
+    with pytest.raises(DestinationError, match="would be load 6"):
+        archive_snapshot(loads[4], destination, number=5)
+    assert destination.version() == version
     with pytest.raises(Exception, match=FAILURE):
         archive_snapshot(failing(named_ids(spark, "x", 1, 2), "name", "id = 2"), destination)
     assert reports[2:] == [LoadReport(3, 0, 1, 1, 1), LoadReport(4, 0, 0, 0, 2), LoadReport(5, 1, 1, 1, 0)]
