@@ -1,14 +1,21 @@
 """Looking into the arms mirror beyond its row count."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitally.operators.checksums import RangeReconciliation, reconcile_ranges
 from civitally.operators.incremental import high_water_marks
 from civitally.operators.ordered import keyset_page
 from civitally.operators.reconcile import lost_id_ranges, row_diff
 from civitally.plans.sync.arms_mirror import BATCH_SIZE
 from civitally.sources.catalog import read_table
 
+log = logging.getLogger(__name__)
+
+RANGE_WIDTHS = (5_000_000, 50_000, 500, 1)
 PREVIEW_ROWS = 10
 BROWSE_COLUMNS = """
     id arms_license_id applicant_cnic applicant_name applicant_father_name weapon_type_title bore_type_title
@@ -21,6 +28,20 @@ def mirror_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_diff(read_table(spark, data_dir, "arms_applications"), read_table(spark, data_dir, "arms_mirror"), "id")
 
 
+def reconcile_mirror(source: DataFrame, mirror: DataFrame, widths: Sequence[int] = RANGE_WIDTHS) -> RangeReconciliation:
+    """Narrow down, by ranges of ids, where a mirror differs from its source. Neither table is changed."""
+    found = reconcile_ranges(source, mirror, "id", widths)
+    for level in found.levels:
+        log.info("ranges of %d ids: %d compared, %d differ", level.width, level.compared, level.differing)
+    return RangeReconciliation(found.ranges.withColumnRenamed("target_rows", "mirror_rows"), found.levels)
+
+
+def mirror_range_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id ranges, from millions wide down to single ids, in which the mirror differs from the source."""
+    source, mirror = read_table(spark, data_dir, "arms_applications"), read_table(spark, data_dir, "arms_mirror")
+    return reconcile_mirror(source, mirror).ranges
+
+
 def mirror_lost_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id ranges below the mirror's mark that no incremental run will ever load."""
     source, mirror = read_table(spark, data_dir, "arms_applications"), read_table(spark, data_dir, "arms_mirror")

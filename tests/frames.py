@@ -56,3 +56,19 @@ def watching_writes(spark: SparkSession, watch: Callable[[str], None]) -> Iterat
     write = frame_class.write.fget
     with mock.patch.object(frame_class, "write", property(lambda df: watch(plan_of(df)) or write(df))):
         yield
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run the frame, and add up the rows that all its exchanges wrote."""
+
+    def written_under(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written_under(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written_under(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written_under(node.children().apply(index)) for index in range(node.children().size()))
+
+    df.collect()
+    return written_under(df._jdf.queryExecution().executedPlan())
