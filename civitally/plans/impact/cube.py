@@ -10,13 +10,15 @@ from civitally.functions.dates import month_key, year_of_month_key
 from civitally.functions.money import money_sum
 from civitally.operators.shaping import conform, union_all
 from civitally.plans import systems
+from civitally.plans.impact.cube_store import StoredCube
 from civitally.plans.impact.facts import build_facts
+from civitally.session import run_together
 from civitally.sources.catalog import ParquetTables, Tables, read_table
 from civitally.sources.destination import Destination
 from civitally.sources.json_records import read_json_records
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import CUBE_RECORDS
-from civitally.workspace import counted, materialize
+from civitally.workspace import materialize
 
 # The cube's labels for an application whose fee is in, and for one whose fee isn't.
 PAID = {"payment": "Paid", "status": "Completed"}
@@ -64,17 +66,16 @@ def build_cube(facts: DataFrame) -> DataFrame:
     ).agg(row_count().alias("apps"), money_sum("amount").alias("rev"))
 
 
-def publish_cube(cube: DataFrame, expected: DataFrame, destination: Destination) -> None:
+def publish_cube(cube: DataFrame, expected: DataFrame, destination: StoredCube) -> None:
     """Replace the stored cube, but only if it adds up to the one row of ``expected``: apps, rev or both."""
-    observed, totals = counted(cube, **dict(zip(("apps", "rev"), cube_totals(), strict=True)))
 
-    def check_totals() -> None:
-        wanted = expected.first().asDict()
-        found = {name: totals.get[name] for name in wanted}
+    def check_totals(written: DataFrame) -> None:
+        totals = written.agg(*cube_totals()).select(expected.columns)
+        found, wanted = (row.asDict() for row in run_together(cube.sparkSession, totals.first, expected.first))
         if found != wanted:
             raise TotalsMismatchError(f"the cube for {destination.name} has {found}, but its input has {wanted}")
 
-    destination.replace(observed, approve=check_totals)
+    destination.replace(cube, approve=check_totals)
 
 
 def count_applications(tables: Tables) -> DataFrame:
@@ -125,9 +126,9 @@ def filter_totals(cube: DataFrame) -> DataFrame:
 
 def measured_cube_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube of the four systems' real applications, checked against their number, stored and read back."""
-    tables, destination = ParquetTables(spark, data_dir), ParquetTable.in_workspace(spark, "cube")
+    tables, destination = ParquetTables(spark, data_dir), StoredCube.in_workspace(spark)
     publish_cube(build_cube(build_facts(tables)), count_applications(tables), destination)
-    return destination.read()
+    return destination.read().drop("restated")
 
 
 def incremental_cube_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

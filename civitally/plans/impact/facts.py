@@ -1,5 +1,7 @@
 """One row per application of any system: the grain at which revenue can safely be summed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from civitally.sources.parquet_table import ParquetTable
 SOURCE_TABLES = "arms_applications driving_licenses vehicle_applications hunting_applications vouchers lookups".split()
 
 
-def build_facts(tables: Tables) -> DataFrame:
-    """The four systems stacked: when, where and by whom each application was made, for what, and what it earned."""
+def build_facts(tables: Tables, of_systems: Sequence[str] = systems.SYSTEMS) -> DataFrame:
+    """The systems stacked: when, where and by whom each application was made, for what, and what it earned."""
     shapers = {ARMS: _arms_facts, DRIVING: _driving_facts, VEHICLE: _vehicle_facts, HUNTING: _hunting_facts}
-    return union_systems({system: shape(tables) for system, shape in shapers.items()})
+    return union_systems({system: shapers[system](tables) for system in of_systems})
 
 
 def _arms_facts(tables: Tables) -> DataFrame:

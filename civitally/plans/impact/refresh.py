@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civitally.functions.columns import row_count
 from civitally.functions.money import money_sum
 from civitally.plans.impact.cube import build_cube, male_apps, publish_cube
+from civitally.plans.impact.cube_store import StoredCube
 from civitally.plans.impact.facts import SOURCE_TABLES, build_facts
 from civitally.plans.impact.measures import DEFAULT_RATES, ImpactRates, with_impact
 from civitally.session import run_together
@@ -44,7 +45,8 @@ def refresh_impact(
         return copy.read()
 
     copies = run_together(spark, *(partial(replicate, name) for name in SOURCE_TABLES))
-    facts, cube, impact = table("facts"), table("cube"), table("district_impact")
+    facts, impact = table("facts"), table("district_impact")
+    cube = StoredCube(spark, Folder(spark, warehouse_dir).path_of("cube"))
     facts.replace(build_facts(dict(zip(SOURCE_TABLES, copies, strict=True))))
     fact_totals = facts.read().agg(row_count().alias("apps"), money_sum("amount").alias("rev"))
     publish_cube(build_cube(facts.read()), fact_totals, cube)

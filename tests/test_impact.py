@@ -7,6 +7,7 @@ import pytest
 
 from civitally.plans.impact import allocation
 from civitally.plans.impact.cube import TotalsMismatchError, publish_cube, refresh_cube
+from civitally.plans.impact.cube_store import StoredCube
 from civitally.plans.impact.dashboard import publish_dashboard
 from civitally.plans.impact.districts import explore_districts, publish_district_profile
 from civitally.plans.impact.filters import Filters
@@ -89,7 +90,7 @@ def test_allocation_truncates_in_doubles_and_keeps_every_cell(spark, arms):
 
 
 def test_a_cube_that_does_not_add_up_is_not_published(spark, tmp_path):
-    stored = ParquetTable(spark, str(tmp_path))
+    stored = StoredCube(spark, str(tmp_path))
     with pytest.raises(TotalsMismatchError):
         publish_cube(frame(spark, CELLS, ("a", 1, Decimal(0))), frame(spark, "apps bigint", (2,)), stored)
     assert not stored.exists()
