@@ -4,6 +4,7 @@ The source has changed shape over time, so this job loads whatever is still ther
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from civitally.functions.columns import struct_of
 from civitally.functions.dates import age_years
 from civitally.functions.identity import decode_gender
+from civitally.operators.bloom import KeyFilter
+from civitally.operators.changes import Changes
 from civitally.operators.incremental import delta_since
 from civitally.operators.joins import join_latest, join_lookup, narrowed_to
-from civitally.operators.shaping import as_struct
+from civitally.operators.shaping import as_struct, union_all
 from civitally.operators.validation import screen_for
 from civitally.plans.sync.runs import Mode, RunReport, finish_run, quarantine
 from civitally.plans.systems import HUNTING, REPORT_DATE, code_list, of_system
@@ -27,6 +30,7 @@ log = logging.getLogger(__name__)
 
 KEY = "application_id"
 APPLICATIONS = "hunting_applications"
+CHILDREN = ("application_histories", "vouchers")
 
 # The reporting table's columns. Its readers expect the birth date in age and the raw code in gender.
 LAYOUT = """
@@ -65,20 +69,26 @@ FILLS = {
 }
 
 
-def snapshot_rows(tables: Tables, updated_after: datetime | None = None) -> DataFrame:
-    """The snapshot of every application, or of those whose own row changed after a time.
+def snapshot_rows(
+    tables: Tables, updated_after: datetime | None = None, changes: Mapping[str, Changes] | None = None
+) -> DataFrame:
+    """The snapshot of every application, or of those whose own row changed after a time or that ``changes`` touch.
 
-    "Latest" means the highest id, not the newest time. A change to a post or voucher alone doesn't count as a
-    change to its application. Columns keep their source types; those without a source are typed nulls.
+    "Latest" means the highest id, not the newest time. A post or voucher doesn't move its application's time, so only
+    its table's ``changes`` reveal it. Columns keep their source types; those without a source are typed nulls.
     """
     offered = {name: _offered_columns(tables, name) for name in LINKS}
     applications = offered[APPLICATIONS].withColumnRenamed("id", KEY)
     if updated_after is not None and "application_last_updated" not in applications.columns:
         log.warning("%s can't tell what changed, so this incremental run is a full load", APPLICATIONS)
         updated_after = None
-    rows = applications = delta_since(applications, "application_last_updated", updated_after)
+    updated = delta_since(applications, "application_last_updated", updated_after)
+    if updated_after is not None and changes:
+        touched = materialize(union_all([updated.select(KEY), *map(_touched_by, changes, changes.values())]).distinct())
+        updated = KeyFilter(touched.frame, touched.rows).matches(applications, KEY)
+    rows = applications = updated
 
-    for name in ("application_histories", "vouchers"):
+    for name in CHILDREN:
         if offered[name] is not None:
             children = of_system(offered[name], HUNTING).drop("source_db")
             if updated_after is not None:
@@ -116,6 +126,16 @@ def _offered_columns(tables: Tables, name: str) -> DataFrame | None:
     return table.select(*LINKS[name], *filled)
 
 
+def _touched_by(name: str, changed: Changes) -> DataFrame:
+    """The applications for which a source table changed in a column that the snapshot takes of it."""
+    if name not in (APPLICATIONS, *CHILDREN):
+        raise ValueError(f"changes to {name} can't be traced to applications; run a full load instead")
+    seen = changed.through(lambda rows: _offered_columns({name: rows}, name))
+    if name == APPLICATIONS:
+        return seen.keys("id").toDF(KEY)
+    return seen.through(lambda rows: of_system(rows, HUNTING)).keys(KEY)
+
+
 def sync_hunting_snapshot(
     tables: Tables,
     destination: Destination,
@@ -123,16 +143,18 @@ def sync_hunting_snapshot(
     dry_run: bool = False,
     since: datetime | None = None,
     now: datetime | None = None,
+    changes: Mapping[str, Changes] | None = None,
 ) -> RunReport:
     """Upsert every application or, if ``incremental``, those updated since the last successful run began.
 
-    ``since`` overrides the stored mark. ``now`` is the source's wall-clock time as this run begins, by default
-    in UTC. Rows that the destination's columns refuse go to its ``quarantine``, and the rest are loaded.
+    An incremental run also takes those touched by the source tables' ``changes``. ``since`` overrides the stored mark.
+    ``now`` is the source's wall-clock time as this run begins, by default in UTC. Rows that the destination's columns
+    refuse go to its ``quarantine``, and the rest are loaded.
     """
     started = now or datetime.now(UTC).replace(tzinfo=None)
     rows_before = destination.count()
     mark = (since or _stored_mark(destination, rows_before)) if incremental else None
-    rows = snapshot_rows(tables, mark)
+    rows = snapshot_rows(tables, mark, changes)
     if dry_run:
         return finish_run(destination, RunReport(Mode.DRY_RUN, rows_before, rows_before, rows.count()))
 
@@ -142,7 +164,7 @@ def sync_hunting_snapshot(
     with materialize(rows, failed=F.count(screen.reason)) as extract:
         if failed := extract.measures["failed"]:
             _set_aside(screen.rejected(extract.frame), destination, started)
-        loaded = destination.upsert(screen.accepted(extract.frame).repartitionByRange(KEY), [KEY]).total
+        loaded = destination.upsert(screen.accepted(extract.frame), [KEY]).total
     report = RunReport(
         mode=Mode.INCREMENTAL if incremental else Mode.FULL,
         rows_before=rows_before,

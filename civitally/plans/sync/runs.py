@@ -24,6 +24,7 @@ class Mode(StrEnum):
     FORCE_FULL = "force_full"
     INCREMENTAL = "incremental"
     BACKFILL = "backfill"
+    CHANGES = "changes"
     DELETE = "delete"
     DRY_RUN = "dry_run"
 

@@ -1,40 +1,27 @@
 """Mending the vehicle fact table where its id mark missed late payments, history or owners."""
 
-from collections import ChainMap
 from contextlib import nullcontext
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.functions.columns import row_count, row_digest
-from civitally.operators.joins import narrowed_to
+from civitally.operators.checksums import differing_groups
 from civitally.operators.shaping import as_struct
+from civitally.plans.sync.reloading import ReloadReport, only_applications
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
 from civitally.plans.sync.vehicle_facts import KEY, LAYOUT, vehicle_facts
+from civitally.plans.systems import VEHICLE
 from civitally.sources.catalog import Tables
 from civitally.sources.destination import Destination, SwapCounts
-from civitally.workspace import Materialized, materialize
+from civitally.workspace import materialize
 
 
 @dataclass(frozen=True)
-class BackfillReport:
-    """``new_rows`` lie above the mark. They and ``rows_to_reload`` are counted before anything is written.
+class BackfillReport(ReloadReport):
+    """``new_rows`` lie above the mark, and don't count as reloaded."""
 
-    ``reloaded`` has the ``application_id`` of each of the ``applications_reloaded``.
-    """
-
-    run: RunReport
     new_rows: int
-    rows_to_reload: int
-    applications_reloaded: int
-    swapped: SwapCounts
-    reloaded: DataFrame
-
-    def as_dict(self) -> dict:
-        counts = {name: getattr(self, name) for name in ("new_rows", "rows_to_reload", "applications_reloaded")}
-        return self.run.as_dict() | counts | asdict(self.swapped)
 
 
 def backfill_vehicle_facts(
@@ -50,14 +37,15 @@ def backfill_vehicle_facts(
         marks = destination.marks(KEY)
         is_old = F.coalesce(F.col(KEY) <= marks.max_id, F.lit(False))
         differing = materialize(
-            differing_applications(vehicle_facts(tables, as_of), destination.read()),
-            new_rows=F.zeroifnull(F.sum(F.when(~is_old, F.col("rows_wanted")))),
-            rows_to_reload=F.zeroifnull(F.sum(F.when(is_old, F.col("rows_wanted")))),
+            differing_groups(vehicle_facts(tables, as_of), destination.read(), KEY),
+            new_rows=F.zeroifnull(F.sum(F.when(~is_old, F.col("source_rows")))),
+            rows_to_reload=F.zeroifnull(F.sum(F.when(is_old, F.col("source_rows")))),
             applications_reloaded=F.count_if(is_old),
         )
         swapped, counts = SwapCounts(0, 0), differing.measures
         if differing.rows and not dry_run:
-            swapped = destination.swap(differing.frame.select(KEY), vehicle_facts(_only(differing, tables), as_of))
+            facts = vehicle_facts(only_applications(tables, VEHICLE, differing), as_of)
+            swapped = destination.swap(differing.frame.select(KEY), facts)
         run = RunReport(
             mode=Mode.DRY_RUN if dry_run else Mode.BACKFILL,
             rows_before=marks.row_count,
@@ -68,24 +56,3 @@ def backfill_vehicle_facts(
         )
         reloaded = differing.frame.where(is_old).select(KEY)
         return BackfillReport(finish_run(destination, run), **counts, swapped=swapped, reloaded=reloaded)
-
-
-def differing_applications(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The applications whose rows differ between the two, repeats included, each with its number of ``rows_wanted``.
-
-    Both sides are reduced where they are made to a count and a sum of row digests, so no fact row is shuffled.
-    """
-
-    def summary(facts: DataFrame, name: str) -> DataFrame:
-        digests = F.sum(row_digest(facts.columns).cast("decimal(38,0)"))
-        return facts.groupBy(KEY).agg(F.struct(row_count().alias("rows"), digests.alias("digests")).alias(name))
-
-    both = summary(wanted, "wanted").join(summary(stored, "stored"), KEY, "full")
-    return both.where("NOT wanted <=> stored").selectExpr(KEY, "zeroifnull(wanted.rows) AS rows_wanted")
-
-
-def _only(applications: Materialized, tables: Tables) -> Tables:
-    children = ("vouchers", "application_history_latest", "application_histories")
-    narrowed = {name: narrowed_to(tables[name], applications.frame, KEY, applications.rows) for name in children}
-    chosen = tables["vehicle_applications"].join(applications.frame.select(F.col(KEY).alias("id")), "id", "left_semi")
-    return ChainMap(narrowed | {"vehicle_applications": chosen}, tables)
