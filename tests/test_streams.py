@@ -1,7 +1,11 @@
 """Every stream is stopped between deliveries, and made to apply each batch twice."""
 
+import random
 from datetime import date
 from decimal import Decimal
+from functools import partial
+from itertools import groupby
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +13,9 @@ from pyspark.sql import functions as F
 from civitally.operators.shaping import conform
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.schemas import CUBE_RECORDS, DRIVING_LICENSES
-from civitally.streaming import payments, replicas, statuses, totals
+from civitally.streaming import gaps, payments, replicas, statuses, totals
 from civitally.streaming.inbox import Inbox
-from tests.frames import assert_rows, frame, sparse_frame
+from tests.frames import FAILURE, assert_rows, frame, sparse_frame
 from tests.sample_sources import january, payment, post, source_table, sources
 
 
@@ -149,3 +153,44 @@ def test_a_few_neighbouring_updates_rewrite_few_files_of_a_shuffled_load(spark,
     before, after = load(session.range(13_000), 1), load(session.range(6000, 6050), 2)
     assert len(before) >= 8 and 1 <= len(before - after) <= 2
     assert_rows(table.read().groupBy(F.day("updated_at")).count(), [(1, 12_950), (2, 50)])
+
+
+def plain_alerts(arrivals, delay):
+    """By the definition, number by number, from (id, day of January)."""
+    first_seen, today = dict(sorted(arrivals, reverse=True)), max(day for _, day in arrivals)
+
+    def overdue_since(number):
+        lower, higher = ([day for other, day in arrivals if side * (other - number) > 0] for side in (-1, 1))
+        expected = max(min(lower), min(higher))
+        return expected if min(today, first_seen.get(number, today)) > expected + delay else None
+
+    runs = ((day, list(run)) for day, run in groupby(range(min(first_seen) + 1, max(first_seen)), overdue_since) if day)
+    return [(run[0], run[-1], date(2026, 1, day), len(first_seen.keys() & run)) for day, run in runs]
+
+
+def test_a_gap_is_reported_once_as_its_last_day_passes(spark, inbox, destination, run_and_replay):
+    draw, edge = random.Random(1), 1 << 16
+    arrivals = [(edge + draw.randint(-2 * day, 3 * day), day) for day in [*range(1, 14), 20, 21, 23] for _ in range(9)]
+    for start, end in ((0, 40), (40, 41), (41, 100), (100, len(arrivals))):
+        deliver(inbox, versions(spark, *arrivals[start:end]))
+        run_and_replay(partial(gaps.stream_gap_alerts, delay_days=2), inbox)
+        alerts = gaps.with_late_ids(gaps.gap_alerts(destination).read(), destination.read())
+        assert_rows(alerts, plain_alerts(arrivals[:end], 2))
+    assert alerts.where("late_ids > 0").count() and destination.count() == len(dict(arrivals))
+
+
+def test_an_open_gap_survives_a_failure_and_no_late_row_is_lost(spark, inbox, destination, tmp_path):
+    def run(*arrivals):
+        deliver(inbox, versions(spark, *arrivals))
+        gaps.stream_gap_alerts(inbox, destination, str(tmp_path / "checkpoint"))
+        return gaps.gap_alerts(destination).read()
+
+    assert run((-(2**63), 2), (0, 2), (2**63 - 1, 3), (1, 9)).isEmpty()
+    unwritable = mock.patch.object(ParquetTable, "append", side_effect=OSError(FAILURE))
+    with unwritable, pytest.raises(Exception, match=FAILURE):
+        run((2, 10))
+    gaps.stream_gap_alerts(inbox, destination, str(tmp_path / "checkpoint"))
+    first = (1 - 2**63, -1, date(2026, 1, 2))
+    assert_rows(gaps.gap_alerts(destination).read(), [first])
+    assert_rows(run((-5, 1), (3, 1), (9, 11)), [first, (4, 2**63 - 2, date(2026, 1, 3))])
+    assert_rows(destination.read().select("id"), zip([-(2**63), -5, 0, 1, 2, 3, 9, 2**63 - 1]))
