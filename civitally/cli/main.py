@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 
 import civitally
-from civitally.cli import report_commands, stream_commands, sync_commands
+from civitally.cli import cube_commands, report_commands, stream_commands, sync_commands
 from civitally.cli.options import Run, UsageError
 from civitally.operators.dedup import RepeatedKeyError
 from civitally.plans.impact.cube import TotalsMismatchError
@@ -34,7 +34,7 @@ REFUSALS = (
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="civitally", description=civitally.__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for group in (sync_commands, stream_commands, report_commands):
+    for group in (sync_commands, stream_commands, cube_commands, report_commands):
         group.add_to(commands)
     return parser
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from civitally.cli.options import Run, add_job, output_option, source_option
 from civitally.operators.incremental import WINDOW_WIDTH
+from civitally.plans.citizens.watchlist import search_names
 from civitally.plans.exports.file_exports import extract_id_windows
 from civitally.plans.impact import allocation
 from civitally.plans.impact.dashboard import publish_dashboard
@@ -46,10 +47,8 @@ def add_to(commands) -> None:
     parser = add_job(commands, "refresh-impact", refresh, source_option, _rate_options)
     parser.add_argument("--warehouse", required=True, help="the folder that holds the chain's tables")
 
-    parser = add_job(commands, "dashboard", dashboard, source_option, output_option, _rate_options)
+    parser = add_job(commands, "dashboard", dashboard, source_option, output_option, filter_options, _rate_options)
     parser.add_argument("--records", help="JSON files of cube records, instead of the source's office_tallies")
-    for name in FILTER_NAMES:
-        parser.add_argument(f"--{name}", default=ALL)
 
     parser = add_job(commands, "district-profile", district_profile, source_option, output_option, _rate_options)
     parser.add_argument("--rank-by", default="apps", help="any of the profile's totals or measures")
@@ -69,6 +68,9 @@ def add_to(commands) -> None:
     parser.add_argument("--table", required=True)
     parser.add_argument("--format", required=True, choices=WRITERS)
 
+    parser = add_job(commands, "search-names", search, source_option, output_option)
+    parser.add_argument("--texts", required=True, help="text files with one search text per line")
+
     parser = add_job(commands, "predict", predict, source_option, output_option)
     parser.add_argument("outcome", choices=MODELS)
     parser.add_argument("--holdout-from", type=date.fromisoformat, default=HOLDOUT_FROM, help="default: %(default)s")
@@ -82,6 +84,15 @@ def add_to(commands) -> None:
     add_job(commands, "reports", reports)
 
 
+def filter_options(parser: argparse.ArgumentParser) -> None:
+    for name in FILTER_NAMES:
+        parser.add_argument(f"--{name}", default=ALL)
+
+
+def chosen_filters(run: Run) -> Filters:
+    return Filters(**{name: getattr(run.options, name) for name in FILTER_NAMES})
+
+
 def _rate_options(parser: argparse.ArgumentParser) -> None:
     rates = parser.add_argument_group("savings rates")
     for field in fields(ImpactRates):
@@ -101,9 +112,8 @@ def refresh(run: Run) -> dict:
 def dashboard(run: Run) -> None:
     """Write the dashboard's charts, headline figures and district tables as JSON, under the six filters."""
     source, options = run.source, run.options
-    filters = Filters(**{name: getattr(options, name) for name in FILTER_NAMES})
     records, arms = options.records or source["office_tallies"], source["arms_applications"]
-    publish_dashboard(records, arms, source["service_targets"], options.output, filters, _rates(run))
+    publish_dashboard(records, arms, source["service_targets"], options.output, chosen_filters(run), _rates(run))
 
 
 def district_profile(run: Run) -> None:
@@ -133,6 +143,11 @@ def export(run: Run) -> None:
     WRITERS[run.options.format](run.source[run.options.table], run.options.output)
 
 
+def search(run: Run) -> None:
+    """Write, as Parquet, every name in the vehicle, owner and driving registers that contains one of many texts."""
+    _write_parquet(search_names(run.source, run.spark.read.text(run.options.texts)), run.options.output)
+
+
 def predict(run: Run) -> dict:
     """Learn arms rejections or driving waits from earlier applications into model/, and score later ones in rows/."""
     options, (job, table) = run.options, MODELS[run.options.outcome]

@@ -2,8 +2,8 @@
 
 import argparse
 
-from civitally.cli.options import Run, add_job, destination_options, parquet_destination_option, source_option
-from civitally.streaming import payments, replicas, statuses, totals
+from civitally.cli.options import Run, add_job, destination_options, parquet_destination_option, positive, source_option
+from civitally.streaming import gaps, payments, replicas, statuses, totals
 from civitally.streaming.inbox import Inbox
 
 
@@ -18,16 +18,19 @@ def add_to(commands) -> None:
     add_job(commands, "stream-district-totals", district_totals, *to_anywhere)
     parser = add_job(commands, "stream-payment-matches", payment_matches, *to_parquet)
     parser.add_argument("--voucher-inbox", required=True, help="where vouchers arrive; --inbox has the applications")
+    parser = add_job(commands, "stream-gap-alerts", gap_alerts, *to_parquet)
+    parser.add_argument("--delay-days", type=int, default=7, help="how long an id may be missing; default: %(default)s")
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--inbox", required=True, help="the folder into which Parquet files arrive")
     parser.add_argument("--checkpoint", required=True, help="a lasting folder for the stream's progress")
     parser.add_argument("--files-per-batch", type=int, help="by default, all waiting files are one batch")
+    parser.add_argument("--memory-days", type=positive, help="forget, and ignore, files so much older than the newest")
 
 
 def _inbox(run: Run, path: str | None = None) -> Inbox:
-    return Inbox(run.spark, path or run.options.inbox, run.options.files_per_batch)
+    return Inbox(run.spark, path or run.options.inbox, run.options.files_per_batch, run.options.memory_days)
 
 
 def mirror(run: Run) -> None:
@@ -69,3 +72,9 @@ def payment_matches(run: Run) -> None:
     """Record each paid vehicle voucher once its application has arrived too."""
     vouchers = _inbox(run, run.options.voucher_inbox)
     payments.stream_payment_matches(_inbox(run), vouchers, run.destination, run.options.checkpoint)
+
+
+def gap_alerts(run: Run) -> dict:
+    """Keep each driving application's latest version, and record the runs of ids that stay missing in gap_alerts/."""
+    gaps.stream_gap_alerts(_inbox(run), run.destination, run.options.checkpoint, run.options.delay_days)
+    return {"alerts": gaps.gap_alerts(run.destination).count()}

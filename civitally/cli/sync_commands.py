@@ -13,23 +13,34 @@ from civitally.cli.options import (
     positive,
     source_option,
 )
+from civitally.operators.changes import Changes
 from civitally.operators.incremental import WINDOW_WIDTH
+from civitally.plans.audits.mirror import RANGE_WIDTHS, reconcile_mirror
+from civitally.plans.citizens.enriched_facts import publish_enriched_facts
 from civitally.plans.citizens.master import publish_citizens
+from civitally.plans.exports.drifting_load import load_extracts
 from civitally.plans.exports.typed_load import driving_screen, load_screened
 from civitally.plans.sync import arms_mirror, driving_replica, vehicle_facts
 from civitally.plans.sync.database_replica import catch_up_replica
+from civitally.plans.sync.hunting_backfill import backfill_hunting_history
 from civitally.plans.sync.hunting_history import sync_hunting_history
 from civitally.plans.sync.hunting_snapshot import sync_hunting_snapshot
+from civitally.plans.sync.hunting_tables import build_hunting_tables, copy_hunting_sources
 from civitally.plans.sync.licensing_summary import export_licensing_summary
 from civitally.plans.sync.runs import quarantine
 from civitally.plans.sync.vehicle_backfill import backfill_vehicle_facts
+from civitally.plans.sync.vehicle_changes import sync_vehicle_changes
 from civitally.plans.sync.version_archive import archive_snapshot, table_as_of
+from civitally.sources.bucketed import BucketedCopy
+from civitally.sources.catalog import ParquetTables
+from civitally.sources.parquet_table import ParquetTable
 
 _CHUNK_SIZE = {"type": positive, "help": "commit every so many ids, so that a stop loses less work"}
 _DRY_RUN = {"action": "store_true", "help": "only report what would be loaded"}
 _FORCE_FULL = {"action": "store_true", "help": "ignore the marks and offer every row"}
 _CREATE = {"action": "store_true", "help": "create the destination if it is absent, instead of refusing to run"}
 _AS_OF = {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD, by default today"}
+_CHANGES_HELP = "a folder of <table>.parquet whose column 'change' is insert, delete, update_before or update_after"
 
 
 def add_to(commands) -> None:
@@ -45,8 +56,13 @@ def add_to(commands) -> None:
     parser.add_argument("--table", default="arms_applications")
     parser.add_argument("--dry-run", action="store_true", help="only count the rows that would be removed")
 
+    parser = add_job(commands, "reconcile", reconcile, *both_ends, output_option)
+    parser.add_argument("--table", default="arms_applications")
+    parser.add_argument("--widths", nargs="+", type=positive, default=RANGE_WIDTHS, help="default: %(default)s")
+
     parser = add_job(commands, "archive", archive, source_option, parquet_destination_option)
     parser.add_argument("--table", default="arms_applications")
+    parser.add_argument("--load", type=positive, help="this load's number, which makes a retry safe")
 
     parser = add_job(commands, "restore", restore, parquet_destination_option, output_option)
     parser.add_argument("--load", required=True, type=positive, help="the number that the archive job reported")
@@ -73,8 +89,18 @@ def add_to(commands) -> None:
     parser = add_job(commands, "hunting-snapshot", hunting_snapshot, *both_ends)
     parser.add_argument("--incremental", action="store_true", help="only applications updated since the last run")
     parser.add_argument("--source-time-zone", type=ZoneInfo, default=UTC, help="of the source's times; default: UTC")
+    parser.add_argument("--changes", help=f"with --incremental: {_CHANGES_HELP}")
     parser.add_argument("--dry-run", **_DRY_RUN)
 
+    parser = add_job(commands, "hunting-backfill", hunting_backfill, *both_ends)
+    parser.add_argument("--as-of", **_AS_OF)
+    parser.add_argument("--dry-run", **_DRY_RUN)
+
+    parser = add_job(commands, "hunting-tables", hunting_tables, source_option)
+    parser.add_argument("--warehouse", required=True, help="the folder for sources/, history/, snapshot/, crosscheck/")
+    parser.add_argument("--as-of", **_AS_OF)
+    parser.add_argument("--force-full", action="store_true", help="copy the sources anew, with edits and deletions")
+
     parser = add_job(commands, "vehicle-facts", vehicle, *both_ends)
     parser.add_argument("--as-of", **_AS_OF)
     parser.add_argument("--force-full", **_FORCE_FULL)
@@ -85,8 +111,16 @@ def add_to(commands) -> None:
     parser.add_argument("--as-of", **_AS_OF)
     parser.add_argument("--dry-run", **_DRY_RUN)
 
+    parser = add_job(commands, "vehicle-changes", vehicle_changes, *both_ends)
+    parser.add_argument("--changes", required=True, help=_CHANGES_HELP)
+    parser.add_argument("--as-of", **_AS_OF)
+
     add_job(commands, "citizens", citizens, source_option, parquet_destination_option)
 
+    parser = add_job(commands, "enriched-facts", enriched_facts, *both_ends)
+    parser.add_argument("--citizens", required=True, help="the destination of the citizens job")
+    parser.add_argument("--as-of", **_AS_OF)
+
     parser = add_job(commands, "licensing-summary", summary, *both_ends)
     parser.add_argument("--table", help="by default, the first whose name contains 'license' or 'arms'")
     parser.add_argument("--staging", required=True, help="the folder under which the CSV files are staged")
@@ -94,6 +128,9 @@ def add_to(commands) -> None:
 
     add_job(commands, "typed-load", typed_load, *both_ends)
 
+    parser = add_job(commands, "load-extracts", extracts, parquet_destination_option)
+    parser.add_argument("extracts", nargs="+", metavar="EXTRACT", help="Parquet files or folders, the oldest first")
+
     parser = add_job(commands, "adopt", adopt, parquet_destination_option)
     parser.add_argument("--files", required=True, help="a Parquet file, or a folder of them")
 
@@ -123,9 +160,16 @@ def mirror_deletes(run: Run) -> dict:
     return arms_mirror.remove_deleted(run.table, run.destination, dry_run=run.options.dry_run).as_dict()
 
 
+def reconcile(run: Run) -> dict:
+    """Narrow down by id ranges where a mirror differs from its source, and write those ranges as Parquet."""
+    found = reconcile_mirror(run.table.rows, run.destination.read(), run.options.widths)
+    found.ranges.write.parquet(run.options.output)
+    return {"levels": list(map(asdict, found.levels))}
+
+
 def archive(run: Run) -> dict:
     """Add a table's present state to an archive of all the versions that its rows have had."""
-    return asdict(archive_snapshot(run.table.rows, run.destination))
+    return asdict(archive_snapshot(run.table.rows, run.destination, number=run.options.load))
 
 
 def restore(run: Run) -> None:
@@ -167,7 +211,25 @@ def hunting_snapshot(run: Run) -> dict:
     """Store one row per hunting application, with its latest post and voucher."""
     options = run.options
     now = datetime.now(options.source_time_zone).replace(tzinfo=None)
-    return sync_hunting_snapshot(run.source, run.destination, options.incremental, options.dry_run, now=now).as_dict()
+    flags = (options.incremental, options.dry_run)
+    return sync_hunting_snapshot(run.source, run.destination, *flags, now=now, changes=_changes(run)).as_dict()
+
+
+def hunting_backfill(run: Run) -> dict:
+    """Reload the hunting applications whose stored history differs from what a fresh load would give."""
+    return backfill_hunting_history(run.source, run.destination, run.options.as_of, run.options.dry_run).as_dict()
+
+
+def hunting_tables(run: Run) -> dict:
+    """Add new hunting rows to a bucketed copy, rebuild history and snapshot from it, and compare the two."""
+    options = run.options
+    copy = BucketedCopy(run.spark, f"{options.warehouse}/sources")
+    names = ("history", "snapshot", "crosscheck")
+    *built, checks = (ParquetTable(run.spark, f"{options.warehouse}/{name}") for name in names)
+    copy_hunting_sources(run.source, copy, options.force_full)
+    checked = build_hunting_tables(copy, run.source["lookups"], *built, options.as_of)
+    checks.replace(checked.frame)
+    return checked.measures
 
 
 def vehicle(run: Run) -> dict:
@@ -184,11 +246,27 @@ def vehicle_backfill(run: Run) -> dict:
     return backfill_vehicle_facts(run.source, run.destination, run.options.as_of, run.options.dry_run).as_dict()
 
 
+def vehicle_changes(run: Run) -> dict:
+    """Apply a feed of changed vouchers, posts, owners, notes and applications to the vehicle facts."""
+    return sync_vehicle_changes(run.source, _changes(run), run.destination, run.options.as_of).as_dict()
+
+
+def _changes(run: Run) -> dict[str, Changes]:
+    feeds = ParquetTables(run.spark, run.options.changes) if run.options.changes else {}
+    return {name: Changes.from_feed(feed) for name, feed in feeds.items()}
+
+
 def citizens(run: Run) -> dict:
     """Build one agreed record per citizen from all five registers."""
     return {"records_without_citizen": publish_citizens(run.source, run.destination), "rows": run.destination.count()}
 
 
+def enriched_facts(run: Run) -> dict:
+    """Rebuild the vehicle facts with each owner's citizen id and profession."""
+    master = ParquetTable(run.spark, run.options.citizens).read()
+    return publish_enriched_facts(run.source, master, run.destination, run.options.as_of)
+
+
 def summary(run: Run) -> dict:
     """Summarise the source's licence table by district, type and status, stage that as CSV and upsert it."""
     options = run.options
@@ -201,15 +279,20 @@ def typed_load(run: Run) -> dict:
     return load_screened(rows, driving_screen(), run.destination, quarantine(run.destination)).as_dict()
 
 
+def extracts(run: Run) -> dict:
+    """Load extracts whose columns changed over time, with a report in drift/. A lossy one is refused."""
+    return asdict(load_extracts(run.options.extracts, run.destination))
+
+
 def adopt(run: Run) -> dict:
     """Start a destination from existing Parquet files, without copying them."""
     return {"rows": run.destination.adopt(run.options.files).read().count()}
 
 
 def compact(run: Run) -> dict:
-    """Rewrite a destination in key order, and list the files that it no longer uses."""
+    """Rewrite a destination in key order, and list the folders that it no longer uses."""
     run.destination.compact(run.options.key)
-    return {"unused_files": run.destination.unused_files()}
+    return {"unused_folders": run.destination.unused_folders()}
 
 
 def analyze(run: Run) -> dict:

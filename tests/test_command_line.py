@@ -26,7 +26,7 @@ def test_an_adopted_mirror_is_synced_and_compacted(civitally):
     stored = json.loads(civitally("adopt --files SOURCE/arms_mirror.parquet --destination WORK/mirror")[1])["rows"]
     report = json.loads(civitally("mirror --source SOURCE --destination WORK/mirror --mode incremental")[1])
     assert report["run"]["rows_after"] == stored + report["plan"]["pending_rows"] > stored
-    assert json.loads(civitally("compact --destination WORK/mirror --key id")[1])["unused_files"]
+    assert json.loads(civitally("compact --destination WORK/mirror --key id")[1])["unused_folders"]
 
 
 @pytest.mark.parametrize("job", ["replicate", "vehicle-facts"])
@@ -104,3 +104,30 @@ def test_the_upkeep_jobs(spark, civitally, small_dir, tmp_path):
     archived = report("archive --source SOURCE --table owners --destination WORK/archive")
     civitally("restore --destination WORK/archive --load 1 --output WORK/out")
     assert spark.read.parquet(str(tmp_path / "out")).count() == archived["new"] > 0
+
+
+def test_the_cube_is_loaded_restated_and_sliced(spark, civitally, tmp_path):
+    assert json.loads(civitally("cube-load --cube WORK/cube --source SOURCE")[1])["cells"] > 0
+    _, output = civitally("cube-restate --cube WORK/cube --source SOURCE --measured-from 2026-07 --systems arms")
+    assert {month["ym"] for month in json.loads(output)["restated"]} == {"2026-07", "2026-08"}
+    civitally("cube-slice --cube WORK/cube --system arms --period 2026-08 --output WORK/out")
+    assert spark.read.json(str(tmp_path / "out")).select("ym", "restated").distinct().collect() == [("2026-08", True)]
+
+
+def test_the_jobs_that_follow_changes(spark, civitally, small_dir, tmp_path):
+    def report(command):
+        return json.loads(civitally(command)[1])
+
+    assert report("hunting-tables --source SOURCE --warehouse WORK/hunting")["agree"] > 0
+    assert report("hunting-backfill --source SOURCE --destination WORK/hunting/history")["applications_reloaded"] == 0
+    civitally("citizens --source SOURCE --destination WORK/citizens")
+    assert report("enriched-facts --source SOURCE --citizens WORK/citizens --destination WORK/facts")["with_citizen"]
+    feed = read_table(spark, small_dir, "vouchers").selectExpr("*", "'insert' AS change")
+    feed.write.parquet(str(tmp_path / "feed" / "vouchers.parquet"))
+    assert report("vehicle-changes --source SOURCE --changes WORK/feed --destination WORK/facts")["added"] > 0
+    assert report("load-extracts --destination WORK/mirror SOURCE/arms_mirror.parquet")["loaded"] == [1]
+    levels = report("reconcile --source SOURCE --destination WORK/mirror --widths 10 1 --output WORK/ranges")["levels"]
+    assert sum(level["differing"] for level in levels) == spark.read.parquet(str(tmp_path / "ranges")).count() > 0
+    (tmp_path / "texts").write_text("A\nno such name\n")
+    civitally("search-names --source SOURCE --texts WORK/texts --output WORK/hits")
+    assert spark.read.parquet(str(tmp_path / "hits")).where("records = 0").count() == 1
