@@ -61,6 +61,15 @@ def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_first], ranks
 
 
+def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each ``wanted`` key stands among ascending ``keys``, or -1. Searching in order spares the cache."""
+    order, places = sort_order(wanted), np.empty(len(wanted), np.int64)
+    wanted = wanted[order]
+    found = np.searchsorted(keys, wanted)
+    places[order] = np.where(keys.take(found, mode="clip") == wanted, found, -1) if len(keys) else -1
+    return places
+
+
 def sums_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """The sum of the values in each of ``size`` numbered groups, in the type of the values."""
     sums = np.zeros(size, values.dtype)

@@ -1,37 +1,38 @@
 """Corpus-wide lookups for keys too numerous to be Spark rows, such as one for every few bytes of text.
 
-Documents are dealt into blocks of a few megabytes. A block reduces its keys to the distinct ones, and sends each
-shard of the key space one compressed message. A shard answers in the order in which it was asked, so answers need
-no keys. However frequent a key is, its shard hears of it once per block.
+Documents are cut into blocks of a few megabytes, and the key space into as many shards. A block reduces its keys, and
+gives each shard its share as one compressed row, a *message*. Spark groups the messages by receiver, into as many
+partitions as there are tasks, and a task works through its receivers in turn. A shard answers in the order in which it
+was asked, so answers need no keys. The larger the corpus, the fewer records a message holds, down to one row each.
 
-With thousands of blocks and shards, a message from each to each would hold only a few records. They then travel by
-way of relays, so that nobody sends or receives more messages than the square root of that number.
-
-A block is defined by its rows' contents and is read in their order, so a task that is run again asks the same
-questions as the one it replaces.
+A block is either stored, or defined by its rows' contents and read in their order. So a task that is run again asks
+the same questions as the one it replaces.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitally.llm.arrays import differs_from_previous, offsets_of, sort_order
 from civitally.llm.texts import total_bytes
+from civitally.operators.shaping import no_rows
 from civitally.operators.skew import task_count
+from civitally.workspace import Materialized, materialize, new_folder
+
+MESSAGES = "sender int, receiver int, kind string, payload binary"
 
-MESSAGES = "sender int, receiver int, payload binary"
-MAX_DIRECT_PARTS_SETTING = "spark.civitally.maxDirectParts"
-DEFAULT_MAX_DIRECT_PARTS = 4096
 _SMALLEST_USEFUL_PART_BYTES = 128 << 10
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Step = Callable[[int, pa.Table], pa.Table]
 
 
 def part_count(spark: SparkSession, size: int, part_bytes: int) -> int:
@@ -60,7 +61,7 @@ class Blocks:
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
         return cls(grouped(rows.withColumn("block", block), "block"), count)
 
-    def ask(self, step: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
+    def ask(self, step: Step) -> DataFrame:
         """The messages that ``step`` makes of each block's number and rows."""
         return self.groups.applyInArrow(lambda key, rows: step(key[0].as_py(), _in_block_order(rows)), MESSAGES)
 
@@ -78,112 +79,111 @@ def _in_block_order(block: pa.Table) -> pa.Table:
     return block.drop_columns("block").sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def at_shards(messages: DataFrame, step: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """The messages that ``step`` makes of each shard's number and the messages sent to it. Notes pass by."""
+def at_receivers(messages: DataFrame, step: Step, columns: str = MESSAGES) -> DataFrame:
+    """The ``columns`` that ``step`` makes of each receiver's number and all its messages. Notes pass by."""
 
     def answer(key: tuple, received: pa.Table) -> pa.Table:
-        return step(shard, received) if (shard := key[0].as_py()) >= 0 else received
+        return step(number, received) if (number := key[0].as_py()) >= 0 else received
 
-    return grouped(messages, "receiver").applyInArrow(answer, MESSAGES)
+    return grouped(messages, "receiver").applyInArrow(answer, columns)
 
 
-def post_note(records: np.ndarray, block: int) -> pa.Table:
-    """A message that a block finds among its next answers. Its receiver is negative, and so is no shard."""
-    return post(records, np.full(len(records), ~block), block)
+def at_each(messages: DataFrame, kind: str, step: Step, columns: str = MESSAGES) -> DataFrame:
+    """The same without a shuffle, for a ``kind`` of which every receiver has one message."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for message in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            yield from step(message["receiver"][0].as_py(), pa.table(message)).to_batches()
 
-def receive_note(messages: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, pa.Table]:
-    """The records of a block's note, and its other messages."""
-    is_note = pc.less(messages["receiver"], 0)
-    return receive(messages.filter(is_note), dtype)[0], messages.filter(pc.invert(is_note))
+    return of_kinds(messages, kind).mapInArrow(run, columns)
 
 
-@dataclass(frozen=True)
-class Route:
-    """How records reach their receivers: directly, or through a square of relays whose ``side`` isn't 0.
+def of_kinds(messages: DataFrame, *kinds: str) -> DataFrame:
+    return messages.where(F.col("kind").isin(*kinds))
 
-    A relay serves one row of senders and one column of receivers, so it handles about as much as one of either.
-    On each leg, a record also carries the number of the party at the far end of the other leg. What ``receive``
-    returns is the same on every route.
-    """
 
-    side: int = 0
+def copied(shards: DataFrame, copies: int) -> DataFrame:
+    """Each stored shard so many times, for more blocks than it was made for. Block ``b`` asks copy ``b % copies``."""
+    first = F.col("receiver") * copies
+    return shards.withColumn("receiver", F.explode(F.sequence(first, first + copies - 1)))
 
-    @classmethod
-    def among(cls, spark: SparkSession, parts: int) -> "Route":
-        """For receivers numbered below ``parts``, and senders that together send no more than so many blocks."""
-        is_direct = parts <= int(spark.conf.get(MAX_DIRECT_PARTS_SETTING, str(DEFAULT_MAX_DIRECT_PARTS)))
-        return cls(0 if is_direct else math.isqrt(parts - 1) + 1)
-
-    def post(self, records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-        """The messages of the first leg. The records are ordered by receiver."""
-        if not self.side:
-            return post(records, receivers, sender)
-        return post(_with_party(records, receivers), sender % self.side * self.side + receivers // self.side, sender)
-
-    def carry(self, messages: DataFrame, dtype: np.dtype) -> DataFrame:
-        """Posted messages as they reach their receivers."""
-        return at_shards(messages, lambda relay, posted: self.forward(relay, posted, dtype)) if self.side else messages
 
-    def forward(self, relay: int, messages: pa.Table, dtype: np.dtype) -> pa.Table:
-        """The messages of the second leg."""
-        records, senders = receive(messages, _with_party_type(dtype))
-        order = sort_order(records["party"])
-        forwarded, receivers = records.take(order), records["party"][order]
-        forwarded["party"] = senders[order]
-        return post(forwarded, receivers, relay)
+def store(df: DataFrame, **measures: Column) -> Materialized:
+    """``materialize``, and free the query's shuffles at once and not at some later garbage collection.
 
-    def receive(self, messages: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-        """One receiver's records and the sender of each: by sender, and then in the order in which they were posted."""
-        if not self.side:
-            return receive(messages, dtype)
-        records, _ = receive(messages, _with_party_type(dtype))
-        records = records.take(sort_order(records["party"]))
-        return records[list(dtype.names)].astype(dtype), records["party"].copy()
+    Spark has only a session's setting for that, so the query runs in a copy of its session, and no other is affected.
+    """
+    spark, twin = df.sparkSession, df.sparkSession.newSession()
+    for setting, value in (spark.conf.getAll | {_SHUFFLE_CLEANUP_SETTING: "true"}).items():
+        if twin.conf.isModifiable(setting):
+            twin.conf.set(setting, value)
+    stored = materialize(no_rows(twin, df.schema).union(df), new_folder(spark, "step"), **measures)
+    return replace(stored, frame=spark.read.schema(df.schema).parquet(stored.folder.path))
 
 
-def _with_party_type(dtype: np.dtype) -> np.dtype:
-    return np.dtype([*dtype.descr, ("party", "i4")])
+def post_note(records: np.ndarray, block: int) -> pa.Table:
+    """A 'note' that a block finds among its next answers. Its receiver is negative, and so is no shard."""
+    return keep(records, ~block, "note")
 
 
-def _with_party(records: np.ndarray, parties: np.ndarray) -> np.ndarray:
-    extended = np.empty(len(records), _with_party_type(records.dtype))
-    extended[list(records.dtype.names)], extended["party"] = records, parties
-    return extended
+def keep(records: np.ndarray, holder: int, kind: str) -> pa.Table:
+    """The message in which a block or shard stores records of its own."""
+    return post(records, np.full(len(records), holder, np.int32), 0, kind)
 
 
-def post(records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
+def post(records: np.ndarray, receivers: np.ndarray, sender: int, kind: str = "") -> pa.Table:
     """``MESSAGES`` that take each NumPy record to its receiver. The records are ordered by receiver."""
     firsts = np.flatnonzero(differs_from_previous(receivers))
-    cells, layout = records.view(np.uint8).reshape(len(records), records.itemsize), _layout(records.dtype)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    payloads = [
-        compress(b"".join(cells[start:stop, field].tobytes(order) for field, order in layout))
-        for start, stop in pairwise([*firsts.tolist(), len(records)])
-    ]
-    senders = np.full(len(firsts), sender, np.int32)
-    columns = [senders, receivers[firsts].astype(np.int32), pa.array(payloads, pa.binary())]
-    return pa.table(columns, ["sender", "receiver", "payload"])
-
-
-def receive(messages: pa.Table | pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records in some ``MESSAGES`` and the sender of each, ordered by sender."""
-    messages = messages.sort_by("sender")
-    payloads = list(map(zstandard.ZstdDecompressor().decompress, messages["payload"].to_pylist()))
-    counts = [len(payload) // dtype.itemsize for payload in payloads]
-    cells, layout = np.empty((sum(counts), dtype.itemsize), np.uint8), _layout(dtype)
-    for payload, start, count in zip(payloads, offsets_of(counts).tolist(), counts, strict=False):
-        for field, order in layout:
-            shape = (count, field.stop - field.start)
-            cells[start : start + count, field] = np.ndarray(shape, np.uint8, payload, count * field.start, order=order)
-    return cells.view(dtype).ravel(), np.repeat(messages["sender"].to_numpy(), counts)
-
-
-def _layout(dtype: np.dtype) -> list[tuple[slice, str]]:
-    """Each field's bytes within a record, and the order in which a message stores them.
-
-    Quantities (signed or floating) are stored by byte position, which puts their alike high bytes together.
-    Hashes and text (unsigned) are stored value by value, which lets the compressor find their repeats.
+    compress, payloads = zstandard.ZstdCompressor(level=1).compress, np.empty(len(firsts), object)
+    for count, alike in _by_size(np.diff(firsts, append=len(records))):
+        rows = records.take(firsts[alike, None] + np.arange(count))
+        cells, packed = rows.view(np.uint8).reshape(len(alike), count, -1), np.empty(rows.nbytes, np.uint8)
+        for as_records, as_packed in _fields(cells, packed, records.dtype):
+            as_packed[:] = as_records
+        payloads[alike] = np.fromiter(map(compress, packed.reshape(len(alike), -1)), object)
+    columns = {
+        "sender": np.full(len(firsts), sender, np.int32),
+        "receiver": receivers[firsts].astype(np.int32),
+        "kind": pa.repeat(kind, len(firsts)),
+        "payload": pa.array(payloads, pa.binary()),
+    }
+    return pa.table(columns)
+
+
+def receive(messages: pa.Table, dtype: np.dtype, kind: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """The records in the ``MESSAGES`` of one kind and the sender of each, ordered by sender."""
+    chosen = np.flatnonzero(pc.equal(messages["kind"], kind))
+    chosen = chosen[np.argsort(messages["sender"].to_numpy()[chosen])]
+    compressed = messages["payload"].take(chosen).to_numpy()
+    payloads = np.fromiter(map(zstandard.ZstdDecompressor().decompress, compressed), object)
+    counts = np.fromiter(map(len, payloads), np.int64) // dtype.itemsize
+    offsets, records = offsets_of(counts), np.empty(counts.sum(), f"V{dtype.itemsize}")
+    for count, alike in _by_size(counts):
+        cells = np.empty((len(alike), count, dtype.itemsize), np.uint8)
+        for as_records, as_packed in _fields(cells, np.frombuffer(b"".join(payloads[alike]), np.uint8), dtype):
+            as_records[:] = as_packed
+        records.put(offsets[alike, None] + np.arange(count), cells.view(records.dtype))
+    return records.view(dtype), np.repeat(messages["sender"].to_numpy()[chosen], counts)
+
+
+def _by_size(counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Messages with equally many records are packed together, so very many small ones take only a few steps."""
+    order = sort_order(counts)
+    groups = np.split(order, np.flatnonzero(differs_from_previous(counts[order])))[1:]
+    return ((int(counts[alike[0]]), alike) for alike in groups)
+
+
+def _fields(cells: np.ndarray, packed: np.ndarray, dtype: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Two views of each field's bytes, by message, record and byte: in the records, and in the packed messages.
+
+    Quantities (signed or floating) are packed by byte position, which puts their alike high bytes together.
+    Hashes and text (unsigned) are packed value by value, which lets the compressor find their repeats.
     """
-    fields = dtype.fields.values()
-    return [(slice(at, at + kind.itemsize), "C" if kind.base.kind == "u" else "F") for kind, at in fields]
+    messages, count, _ = cells.shape
+    for kind, at in dtype.fields.values():
+        own = packed.reshape(messages, -1)[:, count * at : count * (at + kind.itemsize)]
+        if kind.base.kind == "u":
+            yield cells[:, :, at : at + kind.itemsize], own.reshape(messages, count, -1)
+        else:
+            planes = own.reshape(messages, -1, count)
+            yield from ((cells[:, :, at + byte], planes[:, byte]) for byte in range(kind.itemsize))

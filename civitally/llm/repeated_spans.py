@@ -29,7 +29,7 @@ from xxhash import xxh3_64_intdigest
 
 from civitally.llm import arrays
 from civitally.llm.difference_cover import suffix_array
-from civitally.llm.exchange import MESSAGES, Blocks, Route, at_shards, post_note, receive_note
+from civitally.llm.exchange import MESSAGES, Blocks, at_receivers, post, post_note, receive
 from civitally.llm.texts import original_rows, text_rows
 
 _ANCHOR = np.dtype([("tag", "u4"), ("occurrences", "i4")])
@@ -72,12 +72,9 @@ def _search(rows: DataFrame, window: int, block_bytes: int, frequent_anchor: int
     if window < 1:
         raise ValueError("min_bytes must be at least 1")
     blocks = Blocks.of(rows, block_bytes)
-    route = Route.among(rows.sparkSession, blocks.count)
-    steps = _Steps(window, blocks.count, frequent_anchor, whole_characters, route)
-    anchors = route.carry(blocks.ask(steps.send_anchors), _ANCHOR)
-    verdicts = route.carry(at_shards(anchors, steps.count_anchors), _VERDICT)
-    pieces = route.carry(blocks.hear(verdicts, steps.send_pieces, MESSAGES), steps.piece_type)
-    repeats = route.carry(at_shards(pieces, steps.sort_suffixes), steps.repeats_type)
+    steps = _Steps(window, blocks.count, frequent_anchor, whole_characters)
+    verdicts = at_receivers(blocks.ask(steps.send_anchors), steps.count_anchors)
+    repeats = at_receivers(blocks.hear(verdicts, steps.send_pieces, MESSAGES), steps.sort_suffixes)
     schema = StructType([*rows.schema, *StructType.fromDDL(f"n_bytes long, spans {arrays.SPANS}")])
     return blocks.hear(repeats, steps.cut_texts, schema)
 
@@ -94,7 +91,6 @@ class _Steps:
     shards: int
     frequent_anchor: int
     whole_characters: bool
-    route: Route = Route()
 
     @property
     def anchor_bytes(self) -> int:
@@ -123,18 +119,18 @@ class _Steps:
     def send_anchors(self, block: int, docs: pa.Table) -> pa.Table:
         _, _, addresses = self._anchored_runs(*self._concatenate(docs))
         distinct, occurrences = np.unique(addresses, return_counts=True)
-        return self.route.post(np.rec.fromarrays([distinct, occurrences], _ANCHOR), distinct >> 32, block)
+        return post(np.rec.fromarrays([distinct, occurrences], _ANCHOR), distinct >> 32, block)
 
     def count_anchors(self, shard: int, messages: pa.Table) -> pa.Table:
-        anchors, blocks = self.route.receive(messages, _ANCHOR)
+        anchors, blocks = receive(messages, _ANCHOR)
         firsts, ranks = arrays.dense_ranks(anchors["tag"])
         totals = arrays.sums_by(ranks, anchors["occurrences"].astype(np.int64), len(firsts))
         verdicts = np.select([totals == 1, totals < self.frequent_anchor], [_SINGLE, _SHARED], _FREQUENT)
-        return self.route.post(np.rec.fromarrays([verdicts[ranks]], _VERDICT), blocks, shard)
+        return post(np.rec.fromarrays([verdicts[ranks]], _VERDICT), blocks, shard)
 
     def send_pieces(self, block: int, docs: pa.Table, messages: pa.Table) -> pa.Table:
         data, offsets = self._concatenate(docs)
-        verdicts, _ = self.route.receive(messages, _VERDICT)
+        verdicts, _ = receive(messages, _VERDICT)
         starts, windows, addresses = self._runs_to_sort(data, offsets, verdicts["verdict"])
         holders = docs["doc_id"].fill_null(0).to_numpy()[np.searchsorted(offsets, starts, "right") - 1]
 
@@ -145,11 +141,11 @@ class _Steps:
         distinct, firsts, copies = _distinct_pieces(pieces)
 
         note = np.rec.fromarrays([starts, windows, copies, holders == distinct["owner"][copies]], self.note_type)
-        return pa.concat_tables([self.route.post(distinct, addresses[firsts] >> 32, block), post_note(note, block)])
+        return pa.concat_tables([post(distinct, addresses[firsts] >> 32, block), post_note(note, block)])
 
     def sort_suffixes(self, shard: int, messages: pa.Table) -> pa.Table:
         """Tell every block which windows of its pieces occur in a document before the piece's owner in that block."""
-        asked, blocks = self.route.receive(messages, self.piece_type)
+        asked, blocks = receive(messages, self.piece_type)
         by_tag = arrays.sort_order(asked["tag"])
         pieces, _, copies = _distinct_pieces(asked[by_tag])
 
@@ -162,11 +158,10 @@ class _Steps:
 
         repeats = np.empty(len(asked), self.repeats_type)
         repeats["bits"][by_tag] = np.packbits(owners[copies] < asked["owner"][by_tag, None], axis=1)
-        return self.route.post(repeats, blocks, shard)
+        return post(repeats, blocks, shard)
 
     def cut_texts(self, _block: int, docs: pa.Table, messages: pa.Table) -> pa.Table:
-        note, answers = receive_note(messages, self.note_type)
-        repeats, _ = self.route.receive(answers, self.repeats_type)
+        (note, _), (repeats, _) = receive(messages, self.note_type, "note"), receive(messages, self.repeats_type)
         is_repeat = np.unpackbits(repeats["bits"][note["piece"]], axis=1, count=self.piece_windows).view(bool)
         is_repeat |= ~note["is_owner"][:, None] & (np.arange(self.piece_windows) < note["windows"][:, None])
         runs, steps = np.nonzero(is_repeat)

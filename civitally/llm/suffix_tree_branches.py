@@ -5,128 +5,124 @@ A shard sees every occurrence of its branches, so it counts, prunes and searches
 from elsewhere is the probability of a token after a stem.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from civitally.llm import arrays
-from civitally.llm.exchange import post, receive
+from civitally.llm.exchange import keep, receive
+from civitally.llm.suffix_tree_stems import Stems
+from civitally.llm.token_blocks import UNKNOWN
 
-# A token's probability is 10**own + 10**weight * (its probability after the stem).
+# A token's probability is exp(own) + exp(weight) * (its probability after the stem).
 REFINEMENT = np.dtype([("own", "f4"), ("weight", "f4")])
 _CONTEXT = np.dtype([("oldest", "i8"), ("parent", "i4"), ("depth", "i4")])
-_FOLLOWER = np.dtype([("token", "i8"), ("node", "i4"), ("count", "i8")])
-
-
-def history_type(max_length: int) -> np.dtype:
-    """A token, its stem, and the tokens before that from the newest on, with 0 where the history has ended."""
-    return np.dtype([("token", "i8"), ("stem", "i4"), ("older", "i8", (max(max_length, 1),))])
-
-
-def pair_keys(tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return tokens.view(np.uint64) + arrays.mix(nodes.astype(np.uint64))
 
 
 @dataclass(frozen=True)
 class Branches:
-    """Numbered ``contexts`` and the counts of their ``followers``. At depth 0, a context's parent is ``~stem``."""
+    """Numbered ``contexts`` in order of parent and oldest token, and their ``followers`` in order of node and token.
+
+    At depth 0, a context's parent is its stem's number less the number of stems, and so negative.
+    """
 
+    stems: Stems
     contexts: np.ndarray
     followers: np.ndarray
 
     @classmethod
-    def grow(cls, histories: np.ndarray, min_count: int) -> "Branches":
-        """Every context that ``min_count`` of the histories end in."""
-        ids, tokens = pd.factorize(np.ascontiguousarray(histories["token"]))
-        rows, nodes = np.arange(len(histories)), ~histories["stem"].astype(int)
+    def grow(cls, stems: Stems, histories: np.ndarray, min_count: int) -> "Branches":
+        """Every context that ``min_count`` of the histories end in. Each level grows only under those of the last."""
+        rows, nodes = np.arange(len(histories)), histories["stem"].astype(int) - len(stems.keys)
         contexts, followers = [], []
         for depth, older in enumerate(histories["older"].T):
             oldest = older[rows]
-            ranks, distinct = pd.factorize(pair_keys(oldest, nodes))
-            members = np.empty(len(distinct), int)
-            members[ranks] = np.arange(len(ranks))
-            is_frequent = (np.bincount(ranks) >= min_count) & (oldest[members] != 0)
+            members, ranks = arrays.dense_ranks((nodes + len(stems.keys)) * stems.width + oldest)
+            is_frequent = (np.bincount(ranks) >= min_count) & (oldest[members] != UNKNOWN)
             members, numbers = members[is_frequent], sum(map(len, contexts)) + np.cumsum(is_frequent) - 1
             depths = np.full(len(members), depth)
             contexts.append(np.rec.fromarrays([oldest[members], nodes[members], depths], _CONTEXT))
             growing = np.flatnonzero(is_frequent[ranks])
             rows, nodes = rows[growing], numbers[ranks[growing]]
-            pairs, counts = np.unique(nodes * len(tokens) + ids[rows], return_counts=True)
-            followers.append(np.rec.fromarrays([tokens[pairs % len(tokens)], pairs // len(tokens), counts], _FOLLOWER))
-        return cls(np.concatenate(contexts), np.concatenate(followers))
+            pairs, counts = np.unique(nodes * stems.width + histories["token"][rows], return_counts=True)
+            followers.append(np.rec.fromarrays([*np.divmod(pairs, stems.width)[::-1], counts], stems.count_type))
+        return cls(stems, np.concatenate(contexts), np.concatenate(followers))
 
     @classmethod
-    def load(cls, stored: pa.Table) -> "Branches":
-        parts = enumerate((_CONTEXT, _FOLLOWER))
-        return cls(*(receive(stored.filter(pc.equal(stored["sender"], part)), dtype)[0] for part, dtype in parts))
+    def load(cls, stems: Stems, stored: pa.Table) -> "Branches":
+        return cls(stems, receive(stored, _CONTEXT, "contexts")[0], receive(stored, stems.count_type, "followers")[0])
 
-    def stored(self, shard: int) -> pa.Table:
-        parts = enumerate((self.contexts, self.followers))
-        return pa.concat_tables(post(records, np.full(len(records), shard), part) for part, records in parts)
+    def stored(self, shard: int) -> list[pa.Table]:
+        return [keep(self.contexts, shard, "contexts"), keep(self.followers, shard, "followers")]
 
-    def stems(self) -> np.ndarray:
+    def stem_numbers(self) -> np.ndarray:
         """The stem of each context."""
         ancestors = self.contexts["parent"].astype(int)
         while len(inner := np.flatnonzero(ancestors >= 0)):
             ancestors[inner] = ancestors[ancestors[inner]]
-        return ~ancestors
+        return ancestors + len(self.stems.keys)
 
     def questions(self) -> tuple[np.ndarray, np.ndarray]:
         """The tokens and stems whose probabilities ``pruned`` needs. For a token seen just once, that cancels out."""
-        repeated = self.followers[self.followers["count"] > 1]
+        repeated = self._repeated()
         parents = self.contexts["parent"][repeated["node"]].astype(int)
-        return repeated["token"][parents < 0].view(np.uint64), ~parents[parents < 0]
+        return repeated["token"][parents < 0], parents[parents < 0] + len(self.stems.keys)
 
     def pruned(self, after_stems: np.ndarray, min_divergence: float) -> "Branches":
         """The contexts that diverge, and their suffixes. ``after_stems`` answers ``questions``, leaving one out."""
-        parents, (totals, _) = self.contexts["parent"], self._sizes()
-        is_kept = self._gains(after_stems) >= min_divergence * totals
+        parents, (totals, varieties) = self.contexts["parent"], self._sizes()
+        is_kept = self._gains(totals, varieties, after_stems) >= min_divergence * totals
         for depth in range(self.contexts["depth"].max(initial=0), 0, -1):
             is_kept[parents[is_kept & (self.contexts["depth"] == depth)]] = True
         numbers = np.cumsum(is_kept) - 1
-        contexts, followers = self.contexts[is_kept], self.followers[is_kept[self.followers["node"]]]
+        contexts, followers = self.contexts.compress(is_kept), self.followers.compress(is_kept[self.followers["node"]])
         is_inner = contexts["depth"] > 0
         contexts["parent"][is_inner] = numbers[contexts["parent"][is_inner]]
         followers["node"] = numbers[followers["node"]]
-        return Branches(contexts, followers)
+        return replace(self, contexts=contexts, followers=followers)
 
     def refinements(self, histories: np.ndarray) -> np.ndarray:
         """The ``REFINEMENT`` that the longest context of each history makes. Without any, it changes nothing."""
-        contexts = pd.Index(pair_keys(self.contexts["oldest"], self.contexts["parent"]))
-        followers = pd.Index(pair_keys(self.followers["token"], self.followers["node"]))
+        contexts = self._keys(self.contexts["parent"], self.contexts["oldest"])
+        followers = self._keys(self.followers["node"], self.followers["token"])
         counts, (totals, varieties) = np.append(self.followers["count"], 0), self._sizes()
         own, weight = np.zeros(len(histories)), np.ones(len(histories))
-        rows, nodes = np.arange(len(histories)), ~histories["stem"].astype(int)
+        rows, nodes = np.arange(len(histories)), histories["stem"] - len(self.stems.keys)
         for older in histories["older"].T:
-            found = contexts.get_indexer(pair_keys(older[rows], nodes))
-            rows, nodes = rows[found >= 0], found[found >= 0]
-            seen = counts[followers.get_indexer(pair_keys(histories["token"][rows], nodes))]
-            total, variety = totals[nodes], varieties[nodes]
-            own[rows] = (seen + variety * own[rows]) / (total + variety)
-            weight[rows] *= variety / (total + variety)
-        with np.errstate(divide="ignore"):
-            return np.rec.fromarrays([np.log10(own), np.log10(weight)], REFINEMENT)
+            found = arrays.places_in(contexts, self._keys(nodes, older[rows]))
+            known = np.flatnonzero(found >= 0)
+            rows, nodes = rows[known], found[known]
+            seen = counts[arrays.places_in(followers, self._keys(nodes, histories["token"][rows]))]
+            variety, mass = varieties[nodes], (totals + varieties)[nodes]
+            own[rows] = (seen + variety * own[rows]) / mass
+            weight[rows] *= variety / mass
+        logs = np.full(len(own), -np.inf)
+        logs[own > 0] = np.log(own[own > 0])
+        return np.rec.fromarrays([logs, np.log(weight)], REFINEMENT)
+
+    def _keys(self, nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return (nodes.astype(int) + len(self.stems.keys)) * self.stems.width + tokens
+
+    def _repeated(self) -> np.ndarray:
+        return self.followers.compress(self.followers["count"] > 1)
 
     def _sizes(self) -> tuple[np.ndarray, np.ndarray]:
         """How often each context occurs, and how many different tokens follow it."""
-        nodes, size = self.followers["node"].astype(int), len(self.contexts)
-        return arrays.sums_by(nodes, self.followers["count"], size), np.bincount(nodes, minlength=size)
+        bounds = np.searchsorted(self.followers["node"], np.arange(len(self.contexts) + 1, dtype=np.int32))
+        return np.diff(arrays.offsets_of(self.followers["count"])[bounds]), np.diff(bounds)
 
-    def _gains(self, after_stems: np.ndarray) -> np.ndarray:
+    def _gains(self, totals: np.ndarray, varieties: np.ndarray, after_stems: np.ndarray) -> np.ndarray:
         """Each context's divergence from its suffix, times its occurrences."""
-        totals, varieties = self._sizes()
-        repeated = self.followers[self.followers["count"] > 1]
+        repeated = self._repeated()
         tokens, nodes, counts = repeated["token"], repeated["node"].astype(int), repeated["count"]
-        index, depths = pd.Index(pair_keys(tokens, nodes)), self.contexts["depth"][nodes]
+        keys, depths = self._keys(nodes, tokens), self.contexts["depth"][nodes]
         shorter, chances = np.empty(len(nodes)), np.empty(len(nodes))
         for depth in range(depths.max(initial=0) + 1):
             rows = np.flatnonzero(depths == depth)
             at = nodes[rows]
-            suffixes = pair_keys(tokens[rows], self.contexts["parent"][at])
-            shorter[rows] = chances[index.get_indexer(suffixes)] if depth else after_stems
+            suffixes = self._keys(self.contexts["parent"][at], tokens[rows])
+            shorter[rows] = chances[arrays.places_in(keys, suffixes)] if depth else after_stems
             chances[rows] = (counts[rows] - 1 + varieties[at] * shorter[rows]) / (totals[at] - 1 + varieties[at])
         singles = varieties - np.bincount(nodes, minlength=len(totals))
         of_singles = singles * np.log(varieties / (totals - 1 + varieties))

@@ -1,279 +1,111 @@
 """Scoring texts with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. They are told apart
-by 64-bit hashes. A *context* is a run of tokens before a position; before a text's first token stands an end.
+Tokens are those of ``token_blocks``. A *context* is a run of tokens before a position; before a text's first token
+stands an end.
 
 The tree keeps a context if it is frequent, and if its next tokens diverge from those of its own suffix, the context
 without its oldest token. Each token is predicted from the longest suffix of its history that the tree holds. The
 empty context is smoothed by adding one, and every other is interpolated with its suffix (Witten and Bell, 1991).
 
-Only the *hot* contexts are sent to every task, at most ``2 / min_share`` of each length. The counts of their next
-tokens stay in shards. A shard has all counts of a rare token, and all counts of a frequent one after one same token,
-so that no shard is hot and each can work out whole probabilities by itself. All other contexts, however many, stay in
-shards of ``Branches``, where each history is sent to find its longest one.
+Only the *hot* contexts, whose number is bounded, are sent to every task as ``Stems``. The counts of their next tokens
+stay in shards. So do all other contexts, however many, as ``Branches``, where each history is sent to find its longest.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from functools import reduce
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from civitally.llm import arrays
-from civitally.llm.exchange import MESSAGES, Blocks, Route, at_shards, grouped, part_count, post, receive
-from civitally.llm.suffix_tree_branches import REFINEMENT, Branches, history_type, pair_keys
-from civitally.llm.texts import Words, text_batches, text_rows, total_bytes
-from civitally.operators.skew import task_count
-from civitally.workspace import materialize
-
-_EVENT = np.dtype([("token", "u8"), ("node", "i4"), ("count", "i8")])
-_PREDICTION = np.dtype([("log10", "f4"), ("count", "i8")])
-_CHANCE = np.dtype([("chance", "f8")])
-_ROOT = 0
-_ABBREVIATED_TOKENS = 1 << 19
-_MAX_WAVES = 3
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@dataclass(frozen=True)
-class _Tokens:
-    """The tokens of a batch: position ``i`` holds ``hashes[ids[i]]``, and texts begin at ``offsets``."""
-
-    hashes: np.ndarray
-    ids: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, docs: pa.Table | pa.RecordBatch, common: pd.Index) -> "_Tokens":
-        """A ``common`` token's rank from 1 stands in for its hash, since small numbers compress better."""
-        words = Words.split(docs["text"].to_pylist()).terminated()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
-        ranks = (common.get_indexer(hashes) + 1).astype(np.uint64)
-        return cls(np.where(ranks > 0, ranks, hashes), words.ids, words.offsets)
-
-    def lengthen(self, positions: np.ndarray, keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the contexts of ``length`` tokens, from those of one token less, and whether they can grow on.
-
-        The empty context's key is 0, and a single token's is its hash.
-        """
-        oldest = self.ids[positions - length]
-        return arrays.mix(keys) + self.hashes[oldest], oldest != len(self.hashes) - 1
-
-
-@dataclass(frozen=True)
-class _Contexts:
-    """Numbered hot contexts, shortest first. ``suffixes[k][node]`` is the node's suffix of ``k`` tokens, or -1."""
-
-    keys: pd.Index
-    parents: np.ndarray
-    lengths: np.ndarray
-    suffixes: np.ndarray
-    shards: int
-    max_length: int
-    common: pd.Index
-
-    @classmethod
-    def of(cls, found: pa.Table, shards: int, max_length: int, common: pd.Index) -> "_Contexts":
-        found = found.sort_by([("length", "ascending"), ("key", "ascending")])
-        keys, parent_keys, lengths = (np.append(0, found[name].to_numpy()) for name in ("key", "parent", "length"))
-        index = pd.Index(keys.view(np.uint64))
-        parents = index.get_indexer(parent_keys.view(np.uint64))
-        nodes = ancestors = np.arange(len(keys))
-        suffixes = np.full((lengths.max() + 2, len(keys)), -1)
-        for _ in suffixes:
-            suffixes[lengths[ancestors], nodes] = ancestors
-            ancestors = parents[ancestors]
-        return cls(index, parents, lengths, suffixes, shards, max_length, common)
-
-    def longest(self, tokens: _Tokens) -> np.ndarray:
-        """The longest of these contexts before each position."""
-        nodes = np.full(len(tokens.ids), _ROOT)
-        positions, keys = np.arange(len(nodes)), np.zeros(len(nodes), np.uint64)
-        for length in range(1, self.lengths.max() + 1):
-            keys, can_grow = tokens.lengthen(positions, keys, length)
-            found = self.keys.get_indexer(keys)
-            known = np.flatnonzero(found >= 0)
-            nodes[positions[known]] = found[known]
-            growing = known[can_grow[known]]
-            positions, keys = positions[growing], keys[growing]
-        return nodes
-
-    def events(self, vocabulary: np.ndarray, ids: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The distinct (token, node) with their counts, their shards in ascending order, and each position's event."""
-        is_frequent = (self.keys.get_indexer(vocabulary) >= 0)[ids]
-        hashes = vocabulary[ids]
-        spread = (self.suffixes[1][nodes] * is_frequent).view(np.uint64)
-        shards = ((hashes + spread) % self.shards).view(np.int64)
-        firsts, ranks = arrays.dense_ranks((shards * len(vocabulary) + ids) * len(self.keys) + nodes)
-        return np.rec.fromarrays([hashes[firsts], nodes[firsts], np.bincount(ranks)], _EVENT), shards[firsts], ranks
-
-    def branching(self, tokens: _Tokens, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions whose history is longer than their node, by how much, and their shards in ascending order."""
-        reach = arrays.expand(np.ones(len(tokens.offsets) - 1, int), np.diff(tokens.offsets))
-        beyond = np.minimum(reach, self.max_length) - self.lengths[nodes]
-        positions = np.flatnonzero(beyond)
-        stems = nodes[positions]
-        oldest = tokens.ids[positions - self.lengths[stems] - 1]
-        shards = (pair_keys(tokens.hashes[oldest], stems) % self.shards).view(np.int64)
-        order = arrays.sort_order((shards * len(self.keys) + stems) * len(tokens.hashes) + oldest)
-        positions = positions[order]
-        return positions, beyond[positions], shards[order]
-
-    def histories(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The histories of the ``branching`` positions, and their shards."""
-        nodes, hashes = self.longest(tokens), tokens.hashes[tokens.ids].view(np.int64)
-        positions, beyond, shards = self.branching(tokens, nodes)
-        histories, stems = np.empty(len(positions), history_type(self.max_length)), nodes[positions]
-        histories["token"], histories["stem"] = hashes[positions], stems
-        newest = positions - self.lengths[stems] - 1
-        for depth in range(self.max_length):
-            histories["older"][:, depth] = hashes.take(newest - depth, mode="wrap") * (depth < beyond)
-        return histories, shards
-
-
-@dataclass(frozen=True)
-class _Tree:
-    """Per hot context: how often it occurs, how many different tokens follow it, and its longest retained suffix."""
-
-    contexts: _Contexts
-    totals: np.ndarray
-    varieties: np.ndarray
-    states: np.ndarray
-
-    def base_probability(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        return (counts - left_out + 1) / (self.totals[_ROOT] - left_out + self.varieties[_ROOT] + 1)
-
-    def events(self, tokens: _Tokens, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-        return self.contexts.events(tokens.hashes, tokens.ids, self.states[nodes])
+from civitally.llm.exchange import at_each, at_receivers, copied, keep, of_kinds, post, receive, store
+from civitally.llm.suffix_tree_branches import REFINEMENT, Branches
+from civitally.llm.suffix_tree_stems import ROOT, Stems, StemShard, StemSizes, reach_of
+from civitally.llm.token_blocks import END, TokenBlocks, Vocabulary, doc_ids_in, split_blocks, tokens_in
+from civitally.operators.shaping import union_all
 
+# At most about so many contexts of each length are hot.
+MAX_STEMS = 2_000_000
 
-class _Shard:
-    """The probabilities that follow from one shard's counts."""
-
-    def __init__(self, tree: _Tree, events: np.ndarray):
-        self.tree = tree
-        self._index = pd.Index(pair_keys(events["token"], events["node"]))
-        self._counts = np.append(events["count"], 0)
-
-    def token_counts(self, tokens: np.ndarray) -> np.ndarray:
-        # A frequent token's count is spread over the shards, but the token is a context exactly as often.
-        as_context = self.tree.contexts.keys.get_indexer(tokens)
-        return np.where(as_context > _ROOT, self.tree.totals[as_context], self._count(tokens, np.array([_ROOT])))
-
-    def probabilities(self, tokens: np.ndarray, nodes: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """Of each token after its context, as if that had been seen ``left_out`` times less."""
-        tree = self.tree
-        chances = tree.base_probability(self.token_counts(tokens), left_out)
-        for suffixes in tree.contexts.suffixes[1:]:
-            rows = np.flatnonzero(suffixes[nodes] >= 0)
-            suffix = suffixes[nodes[rows]]
-            seen, variety = self._count(tokens[rows], suffix) - left_out, tree.varieties[suffix]
-            chances[rows] = (seen + variety * chances[rows]) / (tree.totals[suffix] - left_out + variety)
-        return chances
-
-    def _count(self, tokens: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return self._counts[self._index.get_indexer(pair_keys(tokens, nodes))]
+_PREDICTION = np.dtype([("log", "f4"), ("count", "i8")])
+_CHANCE = np.dtype([("chance", "f8")])
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SAMPLES_PER_STEM = 32
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree, with the ``counts`` after its hot contexts and its ``branches`` stored by shard."""
+    """A fitted tree. ``states`` has each stem's longest retained suffix, and ``shards`` the counts and branches."""
 
-    tree: _Tree
-    counts: DataFrame
-    branches: DataFrame
+    vocabulary: Vocabulary
+    sizes: StemSizes
+    states: np.ndarray
+    shards: DataFrame
+    contexts_by_length: list[int]
     block_bytes: int
 
     @property
     def train_tokens(self) -> int:
-        return int(self.tree.totals[_ROOT])
-
-    @property
-    def contexts_by_length(self) -> list[int]:
-        """How many contexts of 0, 1, 2 ... tokens were retained."""
-        contexts, (stems, depths, sizes) = self.tree.contexts, _branch_sizes(self.branches)
-        hot = np.bincount(contexts.lengths[np.unique(self.tree.states)], minlength=contexts.max_length + 1)
-        return np.trim_zeros(hot + arrays.sums_by(contexts.lengths[stems] + depths + 1, sizes, len(hot))).tolist()
+        return int(self.sizes.totals[ROOT])
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
         Both scores are log10 probabilities of the whole text: from the empty context alone, and from the tree.
         A null or empty text is just its end. Every row is scored, whatever its length or ``doc_id``, and other
         columns are ignored. A corpus many times the size of the training texts asks as many copies of each shard.
 
-        Questions take several times the room of their texts. So a corpus with enough blocks to occupy every task
-        more than once is scored at this call, in waves that each store their scores and free their shuffles.
+        The scores are stored at this call. Questions take several times the room of their texts, so the blocks ask
+        them in so many ``waves``, each of which frees its shuffles. That doesn't affect the result.
         """
-        rows, spark = text_rows(docs), docs.sparkSession
-        waves = min(_MAX_WAVES, total_bytes(rows) // (self.block_bytes * task_count(spark)))
-        if waves < 2:
-            return self._scores(rows)
-        wave = F.pmod(F.hash("doc_id", "text"), F.lit(waves))
-        with _short_lived_shuffles(spark):
-            scores = [materialize(self._scores(rows.where(wave == number))).frame for number in range(waves)]
-        return reduce(DataFrame.unionByName, scores)
-
-    def _scores(self, texts: DataFrame) -> DataFrame:
-        tree, blocks = self.tree, Blocks.of(texts, self.block_bytes)
-        contexts, history = tree.contexts, history_type(tree.contexts.max_length)
-        copies = max(1, blocks.count // contexts.shards)
-        route = Route.among(texts.sparkSession, max(blocks.count, contexts.shards))
-
-        def ask_counts(block: int, rows: pa.Table) -> pa.Table:
-            tokens = _Tokens.of(rows, contexts.common)
-            events, shards, _ = tree.events(tokens, contexts.longest(tokens))
-            events["count"] = 0
-            return route.post(events, shards * copies + block % copies, block)
-
-        def ask_branches(block: int, rows: pa.Table) -> pa.Table:
-            histories, shards = contexts.histories(_Tokens.of(rows, contexts.common))
-            return route.post(histories, shards * copies + block % copies, block)
-
-        def predict(number: tuple, messages: pa.Table, stored: pa.Table) -> pa.Table:
-            asked, senders = route.receive(messages, _EVENT)
-            shard, tokens = _Shard(tree, receive(stored, _EVENT)[0]), np.ascontiguousarray(asked["token"])
-            columns = [np.log10(shard.probabilities(tokens, asked["node"].astype(int))), shard.token_counts(tokens)]
-            return route.post(np.rec.fromarrays(columns, _PREDICTION), senders, number[0].as_py())
-
-        def refine(number: tuple, messages: pa.Table, stored: pa.Table) -> pa.Table:
-            asked, senders = route.receive(messages, history)
-            return route.post(Branches.load(stored).refinements(asked), senders, number[0].as_py())
-
-        def add_up(_block: int, rows: pa.Table, messages: pa.Table) -> pa.Table:
-            tokens, refines = _Tokens.of(rows, contexts.common), messages["refines"].to_numpy()
-            answers, _ = route.receive(messages.filter(~refines), _PREDICTION)
-            refinements, _ = route.receive(messages.filter(refines), REFINEMENT)
-            nodes = contexts.longest(tokens)
-            (_, _, event_at), (refined, _, _) = tree.events(tokens, nodes), contexts.branching(tokens, nodes)
-            scores = answers["log10"].astype(float)[event_at]
-            own, inherited = refinements["own"].astype(float), refinements["weight"] + scores[refined]
-            scores[refined] = np.logaddexp(own * np.log(10), inherited * np.log(10)) / np.log(10)
+        blocks = self.vocabulary.number(split_blocks(docs, self.block_bytes))
+        copies, wave = max(1, blocks.parts // self.vocabulary.shards), F.col("receiver") % waves
+        with blocks.stored as stored:
+            return union_all([store(self._scores(stored.frame.where(wave == n), copies)).frame for n in range(waves)])
+
+    def _scores(self, blocks: DataFrame, copies: int) -> DataFrame:
+        sizes, stems, states = self.sizes, self.sizes.stems, self.states
+
+        def ask(block: int, own: pa.Table) -> pa.Table:
+            tokens = tokens_in(own, stems.width)
+            nodes = stems.longest(tokens)
+            questions = {"events": stems.events(tokens, states[nodes]), "histories": stems.histories(tokens, nodes)}
+            return pa.concat_tables(
+                post(records, shards * copies + block % copies, block, kind)
+                for kind, (records, shards, *_) in questions.items()
+            )
+
+        def answer(copy: int, messages: pa.Table) -> pa.Table:
+            shard = StemShard(sizes, receive(messages, stems.count_type, "counts")[0])
+            events, senders = receive(messages, stems.event_type, "events")
+            known = [np.log(shard.probabilities(events["token"], events["node"])), shard.token_counts(events["token"])]
+            predicted = post(np.rec.fromarrays(known, _PREDICTION), senders, copy, "events")
+            histories, senders = receive(messages, stems.history_type, "histories")
+            refined = post(Branches.load(stems, messages).refinements(histories), senders, copy, "histories")
+            return pa.concat_tables([predicted, refined])
+
+        def add_up(_block: int, messages: pa.Table) -> pa.Table:
+            tokens = tokens_in(messages, stems.width)
+            nodes, sizes_of_texts = stems.longest(tokens), np.diff(np.flatnonzero(tokens == END), prepend=-1)
+            (_, _, event_at), (refined, _, _) = stems.events(tokens, states[nodes]), stems.branching(tokens, nodes)
+            predictions, _ = receive(messages, _PREDICTION, "events")
+            refinements, _ = receive(messages, REFINEMENT, "histories")
+            chances = np.exp(predictions["log"], dtype=float)[event_at]
+            own, weight = (np.exp(refinements[name], dtype=float) for name in REFINEMENT.names)
+            chances[refined] = own + weight * chances[refined]
             terms = {
-                "n_known": np.sign(answers["count"])[event_at],
-                "base_score": np.log10(tree.base_probability(answers["count"]))[event_at],
-                "score": scores,
+                "n_known": np.sign(predictions["count"])[event_at],
+                "base_score": np.log10(sizes.base_probability(predictions["count"]))[event_at],
+                "score": np.log10(chances),
             }
-            sums = {name: np.add.reduceat(term, tokens.offsets[:-1]) for name, term in terms.items()}
-            return pa.table({"doc_id": rows["doc_id"], "n_tokens": np.diff(tokens.offsets), **sums})
+            sums = {name: np.add.reduceat(term, arrays.offsets_of(sizes_of_texts)[:-1]) for name, term in terms.items()}
+            return pa.table({"doc_id": doc_ids_in(messages), "n_tokens": sizes_of_texts, **sums})
 
-        def answered(questions: DataFrame, stored: DataFrame, answer: Callable) -> DataFrame:
-            first_copy = F.col("receiver") * copies
-            copied = stored.withColumn("receiver", F.explode(F.sequence(first_copy, first_copy + copies - 1)))
-            return _by_receiver(questions, copied, answer)
-
-        predicted = answered(route.carry(blocks.ask(ask_counts), _EVENT), self.counts, predict)
-        refined = answered(route.carry(blocks.ask(ask_branches), history), self.branches, refine)
-        answers = route.carry(predicted, _PREDICTION).withColumn("refines", F.lit(False))
-        answers = answers.unionByName(route.carry(refined, REFINEMENT).withColumn("refines", F.lit(True)))
-        return blocks.hear(answers, add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        answers = at_receivers(at_each(blocks, "tokens", ask).union(copied(self.shards, copies)), answer)
+        return at_receivers(answers.union(blocks), add_up, _SCORES)
 
 
 def fit_suffix_tree(
@@ -290,201 +122,135 @@ def fit_suffix_tree(
     tokens and diverges from its suffix by at least ``min_divergence`` nats. That Kullback-Leibler divergence is
     estimated leaving one out, since among many rare words the plain estimate takes sampling noise for divergence.
 
-    ``min_share`` and ``block_bytes`` don't affect the model. Contexts with ``min_share`` of all tokens are hot, so no
-    branch gathers more than that share in one task. ``block_bytes`` is the text that makes one block or shard.
+    ``min_share`` and ``block_bytes`` don't affect the model. ``block_bytes`` is the text that makes one block or shard.
+    A context is hot if it has ``min_share`` of all tokens or a shard's worth of them, so no branch outweighs a shard
+    until there are more shards than ``MAX_STEMS``.
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
-    rows = text_rows(docs).select("text")
-    shards = part_count(docs.sparkSession, total_bytes(rows), block_bytes)
-    with _short_lived_shuffles(docs.sparkSession):
-        common = _common_tokens(rows, block_bytes)
-        hot = _hot_contexts(rows, common, max_length, min_share, block_bytes)
-        contexts = _Contexts.of(hot, shards, max_length, common)
-        with materialize(_grow(rows, contexts, min_count, block_bytes)) as grown:
-            counts = _count_events(rows, contexts, block_bytes)
-            tree = _unpruned_tree(contexts, counts)
-            branches = materialize(_prune(grown.frame, tree, counts, min_divergence)).frame
-
-    def gains(events: np.ndarray) -> dict[str, np.ndarray]:
-        shard, tokens, nodes = _Shard(tree, events), np.ascontiguousarray(events["token"]), events["node"].astype(int)
-        ratios = shard.probabilities(tokens, nodes, 1) / shard.probabilities(tokens, contexts.parents[nodes], 1)
-        return {"gain": events["count"] * np.log(ratios)}
-
-    (gain,) = _sums_per_context(counts, contexts, gains, "gain double")
-    is_kept = (tree.totals >= min_count) & (gain >= min_divergence * tree.totals)
-    stems, _, _ = _branch_sizes(branches)
-    is_kept[stems] = True
-    states = np.where(np.isin(contexts.suffixes, contexts.suffixes[:, is_kept]), contexts.suffixes, _ROOT).max(axis=0)
-    return SuffixTreeModel(replace(tree, states=states), counts, branches, block_bytes)
-
-
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffles as soon as its result is stored, and not at some later garbage collection."""
-    outer = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, outer)
-
-
-def _by_receiver(left: DataFrame, right: DataFrame, step: Callable[[tuple, pa.Table, pa.Table], pa.Table]) -> DataFrame:
-    return grouped(left, "receiver").cogroup(grouped(right, "receiver")).applyInArrow(step, MESSAGES)
-
-
-def _common_tokens(rows: DataFrame, block_bytes: int) -> pd.Index:
-    """The hashes that are most worth abbreviating, the commonest first. All other tokens travel as whole hashes."""
-
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, block_bytes):
-            tokens = _Tokens.of(batch, pd.Index([], np.uint64))
-            seen = np.bincount(tokens.ids)
-            yield pa.record_batch({"token": tokens.hashes.view(np.int64), "seen": seen}).filter(seen > 1)
-
-    summed = rows.mapInArrow(report, "token long, seen long").groupBy("token").agg(F.sum("seen").alias("seen"))
-    commonest = summed.orderBy(F.desc("seen"), "token").limit(_ABBREVIATED_TOKENS).toArrow()
-    return pd.Index(commonest["token"].to_numpy().view(np.uint64))
-
-
-def _hot_contexts(rows: DataFrame, common: pd.Index, max_length: int, min_share: float, block_bytes: int) -> pa.Table:
-    """Every context with ``min_share`` of the tokens, and none with less than half of that, in one pass.
-
-    A batch reports what has half that share within it, so less than the other half can go unreported.
+    split = split_blocks(docs, block_bytes)
+    vocabulary = Vocabulary.learn(split)
+    blocks, width = vocabulary.number(split), vocabulary.width
+    with blocks.stored:
+        share = max(min(min_share, 1 / blocks.parts), 1 / MAX_STEMS)
+        stems = Stems.of(_hot_contexts(blocks, width, max_length, share), width, blocks.parts, max_length)
+        grown = store(_grow(blocks.stored.frame, stems, min_count))
+    with grown:
+        sizes = _stem_sizes(stems, grown.frame)
+        shards = store(_prune(grown.frame, sizes, min_divergence)).frame
+
+    forked, depths, branch_contexts = _branch_sizes(stems, shards)
+    is_kept = (sizes.totals >= min_count) & (_stem_gains(sizes, shards) >= min_divergence * sizes.totals)
+    is_kept[forked] = True
+    states = np.where(np.isin(stems.suffixes, stems.suffixes[:, is_kept]), stems.suffixes, ROOT).max(axis=0).astype(int)
+    by_length = np.bincount(stems.lengths[np.unique(states)], minlength=max_length + 1)
+    by_length += arrays.sums_by(stems.lengths[forked] + depths + 1, branch_contexts, len(by_length))
+    return SuffixTreeModel(vocabulary, sizes, states, shards, np.trim_zeros(by_length).tolist(), block_bytes)
+
+
+def _hot_contexts(blocks: TokenBlocks, width: int, max_length: int, share: float) -> Iterator[np.ndarray]:
+    """For each length, the contexts that have this share of a sample of the positions.
+
+    The sample only chooses where a context is counted. A context's suffixes are hot if it is.
     """
+    rate = min(1.0, _SAMPLES_PER_STEM / share / max(blocks.tokens, 1))
 
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, block_bytes):
-            tokens = _Tokens.of(batch, common)
-            size = len(tokens.ids)
-            yield pa.record_batch({"key": [0], "parent": [0], "length": [0], "seen": [size]})
-            positions, parents = np.arange(size), np.zeros(size, np.uint64)
-            for length in range(1, max_length + 1):
-                keys, can_grow = tokens.lengthen(positions, parents, length)
-                ranks, distinct = pd.factorize(keys)
-                seen, parent = np.bincount(ranks), np.empty_like(distinct)
-                parent[ranks] = parents
-                is_common = seen >= size * min_share / 2
-                found = {"key": distinct.view(np.int64), "parent": parent.view(np.int64)}
-                yield pa.record_batch(found | {"length": np.full(len(seen), length), "seen": seen}).filter(is_common)
-                growing = np.flatnonzero(is_common[ranks] & can_grow)
-                positions, parents = positions[growing], keys[growing]
-
-    reported = rows.mapInArrow(report, "key long, parent long, length long, seen long")
-    summed = reported.groupBy("key", "parent", "length").agg(F.sum("seen").alias("seen"))
-    with materialize(summed, tokens=F.max("seen")) as stored:
-        least = (stored.measures["tokens"] or 0) * min_share / 2
-        return stored.frame.where((F.col("length") > 0) & (F.col("seen") >= least)).toArrow()
-
-
-def _count_events(rows: DataFrame, contexts: _Contexts, block_bytes: int) -> DataFrame:
-    """Count each token after its longest context. The shards then credit that context's suffixes."""
-    route = Route.among(rows.sparkSession, contexts.shards)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, block_bytes):
-            tokens = _Tokens.of(batch, contexts.common)
-            events, shards, _ = contexts.events(tokens.hashes, tokens.ids, contexts.longest(tokens))
-            yield from route.post(events, shards, TaskContext.get().partitionId()).to_batches()
+    def sample(block: int, own: pa.Table) -> pa.Table:
+        tokens = tokens_in(own, width)
+        positions = np.flatnonzero(np.random.default_rng(block).random(len(tokens)) < rate)
+        sizes = np.minimum(reach_of(tokens)[positions], max_length)
+        newest_first = tokens[arrays.expand(positions - 1, sizes, step=-1)].astype(int)
+        return pa.table({"history": arrays.lists_of(arrays.offsets_of(sizes), newest_first)})
 
-    def gather(shard: int, messages: pa.Table) -> pa.Table:
-        levels = [_summed(route.receive(messages, _EVENT)[0])]
-        while len(shortened := levels[-1][levels[-1]["node"] != _ROOT]):
-            shortened["node"] = contexts.parents[shortened["node"]]
-            levels.append(shortened)
-        events = _summed(np.concatenate(levels))
-        return post(events, np.full(len(events), shard), 0)
+    histories = at_each(blocks.stored.frame, "tokens", sample, "history array<long>")
+    contexts = histories.selectExpr("explode(transform(history, (_, at) -> slice(history, 1, at + 1))) AS context")
+    hot = contexts.groupBy("context").count().where(F.col("count") >= share * rate * blocks.tokens).toArrow()["context"]
+    for length in range(1, max_length + 1):
+        yield pc.list_flatten(hot.filter(pc.equal(pc.list_value_length(hot), length))).to_numpy().reshape(-1, length)
 
-    return materialize(at_shards(route.carry(rows.mapInArrow(count, MESSAGES), _EVENT), gather)).frame
 
+def _grow(blocks: DataFrame, stems: Stems, min_count: int) -> DataFrame:
+    """Each shard's counts after stems, its frequent branches, and what those must ask to find out if they diverge."""
 
-def _grow(rows: DataFrame, contexts: _Contexts, min_count: int, block_bytes: int) -> DataFrame:
-    """The stored ``Branches`` of all contexts that occur ``min_count`` times and aren't hot."""
-    route, history = Route.among(rows.sparkSession, contexts.shards), history_type(contexts.max_length)
-
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches, block_bytes):
-            histories, shards = contexts.histories(_Tokens.of(batch, contexts.common))
-            yield from route.post(histories, shards, TaskContext.get().partitionId()).to_batches()
+    def send(block: int, own: pa.Table) -> pa.Table:
+        tokens = tokens_in(own, stems.width)
+        nodes = stems.longest(tokens)
+        events, shards, event_at = stems.events(tokens, nodes)
+        counts = np.rec.fromarrays([events["token"], events["node"], np.bincount(event_at)], stems.count_type)
+        histories = post(*stems.histories(tokens, nodes), block, "histories")
+        return pa.concat_tables([post(counts, shards, block, "counts"), histories])
 
     def gather(shard: int, messages: pa.Table) -> pa.Table:
-        return Branches.grow(route.receive(messages, history)[0], min_count).stored(shard)
-
-    return at_shards(route.carry(rows.mapInArrow(send, MESSAGES), history), gather)
-
+        counts = keep(stems.credited(receive(messages, stems.count_type, "counts")[0]), shard, "counts")
+        branches = Branches.grow(stems, receive(messages, stems.history_type, "histories")[0], min_count)
+        events, shards, _ = stems.events(*branches.questions())
+        return pa.concat_tables([counts, *branches.stored(shard), post(events, shards, shard, "events")])
 
-def _prune(grown: DataFrame, tree: _Tree, counts: DataFrame, min_divergence: float) -> DataFrame:
-    """The stored ``Branches`` that diverge. They learn their stems' probabilities from the shards of ``counts``."""
-    route = Route.among(grown.sparkSession, tree.contexts.shards)
+    return at_receivers(at_each(blocks, "tokens", send), gather)
 
-    def events_of(branches: Branches) -> tuple[np.ndarray, ...]:
-        tokens, stems = branches.questions()
-        ids, vocabulary = pd.factorize(tokens)
-        return tree.contexts.events(vocabulary, ids, stems)
 
-    def ask(shard: int, stored: pa.Table) -> pa.Table:
-        events, shards, _ = events_of(Branches.load(stored))
-        return route.post(events, shards, shard)
+def _prune(grown: DataFrame, sizes: StemSizes, min_divergence: float) -> DataFrame:
+    """The shards with only the branches that diverge."""
+    stems = sizes.stems
 
-    def predict(number: tuple, messages: pa.Table, stored: pa.Table) -> pa.Table:
-        asked, senders = route.receive(messages, _EVENT)
-        shard, tokens = _Shard(tree, receive(stored, _EVENT)[0]), np.ascontiguousarray(asked["token"])
-        chances = shard.probabilities(tokens, asked["node"].astype(int), 1)
-        return route.post(np.rec.fromarrays([chances], _CHANCE), senders, number[0].as_py())
+    def predict(shard: int, messages: pa.Table) -> pa.Table:
+        events, senders = receive(messages, stems.event_type, "events")
+        known = StemShard(sizes, receive(messages, stems.count_type, "counts")[0])
+        return post(known.probabilities(events["token"], events["node"], 1).view(_CHANCE), senders, shard)
 
-    def cut(number: tuple, stored: pa.Table, messages: pa.Table) -> pa.Table:
-        branches, (answers, _) = Branches.load(stored), route.receive(messages, _CHANCE)
-        _, _, event_at = events_of(branches)
-        return branches.pruned(answers["chance"][event_at], min_divergence).stored(number[0].as_py())
+    def cut(shard: int, messages: pa.Table) -> pa.Table:
+        branches, (answers, _) = Branches.load(stems, messages), receive(messages, _CHANCE)
+        _, _, event_at = stems.events(*branches.questions())
+        return pa.concat_tables(branches.pruned(answers["chance"][event_at], min_divergence).stored(shard))
 
-    predicted = _by_receiver(route.carry(at_shards(grown, ask), _EVENT), counts, predict)
-    return _by_receiver(grown, route.carry(predicted, _CHANCE), cut)
+    answers = at_receivers(of_kinds(grown, "events", "counts"), predict)
+    return at_receivers(answers.union(of_kinds(grown, "contexts", "followers")), cut).union(of_kinds(grown, "counts"))
 
 
-def _branch_sizes(branches: DataFrame) -> list[np.ndarray]:
+def _branch_sizes(stems: Stems, shards: DataFrame) -> list[np.ndarray]:
     """The stems and depths at which there are contexts, and how many."""
 
-    def listed(stored: pa.Table) -> pa.Table:
-        shard = Branches.load(stored)
-        places = pa.table({"stem": shard.stems(), "depth": shard.contexts["depth"].astype(int)})
+    def listed(_shard: int, stored: pa.Table) -> pa.Table:
+        branches = Branches.load(stems, stored)
+        places = pa.table({"stem": branches.stem_numbers(), "depth": branches.contexts["depth"].astype(int)})
         return places.group_by(["stem", "depth"], use_threads=False).aggregate([([], "count_all")])
 
-    sizes = grouped(branches, "receiver").applyInArrow(listed, "stem long, depth long, count_all long")
+    sizes = at_each(shards, "contexts", listed, "stem long, depth long, count_all long")
     return [column.to_numpy() for column in sizes.groupBy("stem", "depth").sum("count_all").toArrow().columns]
 
 
-def _unpruned_tree(contexts: _Contexts, counts: DataFrame) -> _Tree:
-    def sizes(events: np.ndarray) -> dict[str, np.ndarray]:
-        is_spread = (events["node"] == _ROOT) & (contexts.keys.get_indexer(np.ascontiguousarray(events["token"])) >= 0)
-        return {"total": events["count"], "variety": (~is_spread).astype(np.int64)}
+def _stem_sizes(stems: Stems, shards: DataFrame) -> StemSizes:
+    def sizes(counts: np.ndarray) -> dict[str, np.ndarray]:
+        is_spread = (counts["node"] == ROOT) & (stems.keys.get_indexer(counts["token"].astype(int)) >= 0)
+        return {"total": counts["count"], "variety": (~is_spread).astype(np.int64)}
 
-    totals, varieties = _sums_per_context(counts, contexts, sizes, "total long, variety long")
-    varieties[_ROOT] += np.count_nonzero(contexts.lengths == 1)
-    return _Tree(contexts, totals, varieties, np.arange(len(totals)))
+    totals, varieties = _sums_per_stem(stems, shards, sizes, "total long, variety long")
+    varieties[ROOT] += np.count_nonzero(stems.lengths == 1)
+    return StemSizes(stems, totals, varieties)
 
 
-def _sums_per_context(
-    counts: DataFrame, contexts: _Contexts, measure: Callable[[np.ndarray], dict[str, np.ndarray]], columns: str
-) -> list[np.ndarray]:
-    """Add up, per context and over all shards, the ``columns`` that ``measure`` gives for a shard's events."""
-    size = len(contexts.keys)
+def _stem_gains(sizes: StemSizes, shards: DataFrame) -> np.ndarray:
+    """Each stem's divergence from its suffix, times its occurrences."""
 
-    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            events, _ = receive(shard, _EVENT)
-            sums = {name: arrays.sums_by(events["node"], values, size) for name, values in measure(events).items()}
-            yield pa.record_batch({"node": np.arange(size), **sums}).take(np.unique(events["node"]))
+    def gains(counts: np.ndarray) -> dict[str, np.ndarray]:
+        shard, tokens, nodes = StemShard(sizes, counts), counts["token"], counts["node"]
+        ratios = shard.probabilities(tokens, nodes, 1) / shard.probabilities(tokens, sizes.stems.parents[nodes], 1)
+        return {"gain": counts["count"] * np.log(ratios)}
 
-    partial = counts.mapInArrow(partial_sums, f"node long, {columns}")
-    nodes, *sums = partial.groupBy("node").sum(*partial.columns[1:]).toArrow().columns
-    return [arrays.sums_by(nodes.to_numpy(), values.to_numpy(), size) for values in sums]
+    return _sums_per_stem(sizes.stems, shards, gains, "gain double")[0]
 
 
-def _summed(events: np.ndarray) -> np.ndarray:
-    """One event per token and node, with those of one token next to each other, where they compress best."""
-    tokens, _ = pd.factorize(np.ascontiguousarray(events["token"]))
-    firsts, ranks = arrays.dense_ranks(tokens * (int(events["node"].max()) + 1) + events["node"])
-    summed = events[firsts]
-    summed["count"] = arrays.sums_by(ranks, events["count"], len(firsts))
-    return summed
+def _sums_per_stem(
+    stems: Stems, shards: DataFrame, measure: Callable[[np.ndarray], dict[str, np.ndarray]], columns: str
+) -> list[np.ndarray]:
+    """Add up, per stem and over all shards, the ``columns`` that ``measure`` gives for a shard's counts."""
+
+    def partial_sums(_shard: int, stored: pa.Table) -> pa.Table:
+        counts, _ = receive(stored, stems.count_type, "counts")
+        firsts, ranks = arrays.dense_ranks(counts["node"])
+        sums = {name: arrays.sums_by(ranks, values, len(firsts)) for name, values in measure(counts).items()}
+        return pa.table({"node": counts["node"][firsts], **sums})
+
+    partial = at_each(shards, "counts", partial_sums, f"node int, {columns}")
+    nodes, *sums = partial.groupBy("node").sum(*partial.columns[1:]).toArrow().columns
+    return [arrays.sums_by(nodes.to_numpy(), values.to_numpy(), len(stems.keys)) for values in sums]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from civitally.llm import arrays
 from civitally.llm.difference_cover import suffix_array
-from civitally.llm.exchange import Route, post, receive
+from civitally.llm.exchange import post, receive
 from civitally.llm.storage import create_file, share
 from civitally.llm.texts import Words
 
@@ -56,24 +56,23 @@ def test_messages_carry_their_records_unchanged():
     assert received.tobytes() == records.tobytes() and senders.tolist() == [3, 3, 3]
 
 
-def test_relays_deliver_the_same_records_in_fewer_messages():
+def test_receivers_get_their_records_by_sender_from_messages_of_any_size():
     layout, draw, parts = np.dtype([("count", "i8"), ("text", "u1", (3,))]), np.random.default_rng(0), 60
     sent = [(np.frombuffer(draw.bytes(2200), layout), np.sort(draw.integers(parts, size=200))) for _ in range(parts)]
-    direct, relayed = Route(), Route(side=8)
-
-    def posted(route):
-        return pa.concat_tables(route.post(*own, sender) for sender, own in enumerate(sent))
+    posted = [post(*own, sender, kind) for sender, own in enumerate(sent) for kind in ("wanted", "other")]
+    messages = pa.concat_tables(reversed(posted))
+    for receiver in range(parts + 1):
+        records, senders = receive(messages.filter(pc.equal(messages["receiver"], receiver)), layout, "wanted")
+        expected = [own[receivers == receiver] for own, receivers in sent]
+        assert records.tobytes() == np.concatenate(expected).tobytes()
+        assert senders.tolist() == [sender for sender, own in enumerate(expected) for _ in own]
 
-    def sent_to(receiver, messages):
-        return messages.filter(pc.equal(messages["receiver"], receiver))
 
-    only_leg, first_leg = posted(direct), posted(relayed)
-    second_leg = pa.concat_tables(relayed.forward(relay, sent_to(relay, first_leg), layout) for relay in range(64))
-    assert len(first_leg) + len(second_leg) <= 2 * 8 * parts < len(only_leg) / 3
-    for receiver in range(parts + 1):
-        expected, expected_senders = direct.receive(sent_to(receiver, only_leg), layout)
-        records, senders = relayed.receive(sent_to(receiver, second_leg), layout)
-        assert records.tobytes() == expected.tobytes() and senders.tolist() == expected_senders.tolist()
+@thoroughly
+@given(st.sets(st.integers(0, 30) | st.integers(0, 2**63 - 1)), st.lists(st.integers(0, 30)))
+def test_keys_are_found_where_they_stand(keys, wanted):
+    places = arrays.places_in(np.array(sorted(keys), np.int64), np.array(wanted, np.int64))
+    assert places.tolist() == [sorted(keys).index(key) if key in keys else -1 for key in wanted]
 
 
 def test_a_file_appears_only_when_it_is_complete(tmp_path):

@@ -60,10 +60,10 @@ def test_dense_overlaps_in_a_tiny_alphabet(spark, size):
     assert found(documents(spark, rows), size, 1000, 20) == Counter(brute_force(rows, size))
 
 
-def test_relays_change_no_span(spark_with_relays):
+def test_passages_shared_between_many_blocks(spark):
     shared = [(n, f"{prose(100 + n, 20)} {prose(n % 7, 60)} {prose(n % 3, 40)}") for n in range(90)]
     rows = [*odd_rows(2000), *shared]
-    assert found(documents(spark_with_relays, rows), 50, 8000, 20) == Counter(brute_force(rows, 50))
+    assert found(documents(spark, rows), 50, 8000, 20) == Counter(brute_force(rows, 50))
 
 
 def test_boilerplate_in_ever_different_surroundings_spreads_over_the_shards():

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from civitally.llm.suffix_tree_model import fit_suffix_tree
+from civitally.llm.token_blocks import split_blocks, tokens_in
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 END = b""
@@ -83,12 +84,12 @@ def test_scores_are_those_of_the_plain_tree(spark, block_bytes):
     assert all(row.score > 0.7 * row.base_score for row in found if row.doc_id in range(100, 110))
 
 
-def test_a_small_model_scores_a_larger_corpus_through_relays(spark_with_relays):
+def test_a_small_model_scores_a_larger_corpus(spark):
     training, scored = [(n, phrases(n)) for n in range(40)], [*odd_rows(300), *((n, phrases(n)) for n in range(200))]
     settings = {"max_length": 3, "min_count": 5, "min_divergence": 0.05}
     plain = PlainTree([text for _, text in training], **settings)
-    model = fit_suffix_tree(documents(spark_with_relays, training), **settings, min_share=0.002, block_bytes=4000)
-    found = model.score(documents(spark_with_relays, scored)).collect()
+    model = fit_suffix_tree(documents(spark, training), **settings, min_share=0.002, block_bytes=4000)
+    found = model.score(documents(spark, scored)).collect()
     assert in_order(found) == pytest.approx(in_order((doc_id, *plain.score(text)) for doc_id, text in scored), rel=1e-6)
 
 
@@ -123,3 +124,12 @@ def test_an_empty_table_teaches_nothing_and_scores_nothing(spark):
     model = fit_suffix_tree(documents(spark, []))
     assert model.train_tokens == 0 and model.score(documents(spark, [])).collect() == []
     assert list(map(tuple, model.score(documents(spark, [(1, "two words")])).collect())) == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_no_shard_gets_much_more_than_its_share_of_a_frequent_phrase(spark):
+    rows = [(n, f"{prose(n, 20)} {'over and over ' * 5}") for n in range(600)]
+    model = fit_suffix_tree(documents(spark, rows), min_share=1, block_bytes=4000)
+    stems, blocks = model.sizes.stems, model.vocabulary.number(split_blocks(documents(spark, rows, 1), 1 << 20))
+    tokens = tokens_in(blocks.stored.frame.toArrow(), stems.width)
+    _, shards = stems.histories(tokens, stems.longest(tokens))
+    assert stems.shards >= 25 and max(Counter(shards).values()) < 3 * len(tokens) / stems.shards
