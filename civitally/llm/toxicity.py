@@ -1,4 +1,4 @@
-"""Scoring documents by their abusive clauses, with a lexicon and a scale learnt from labels.
+"""Scoring documents by their abusive clauses, with a lexicon, costs and a scale learnt from labels.
 
 A document's *evidence* is the summed weight of the clauses that ``toxicity_grammar`` matches. Its score is a logistic
 function of that evidence and of the evidence per hundred words, so the labels decide how far length excuses a clause.
@@ -9,26 +9,34 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
 from civitally.llm.texts import map_texts, original_rows, shingles, text_batches, text_rows
-from civitally.llm.toxicity_grammar import ENGLISH_ROLES, STEM_LENGTHS, Costs, Grammar, stems_of, words_of
+from civitally.llm.toxicity_grammar import STEM_LENGTHS, Costs, Grammar, portions_of, stems_of, words_of
+from civitally.llm.toxicity_words import ENGLISH_ROLES
 from civitally.operators.skew import sized_for
 from civitally.workspace import materialize
 
 _CLAUSES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string(), "weight": pa.float64()}))
 _COUNTING_BATCH_BYTES = 8 << 20
 _NEW_TERMS_PER_EXAMPLE = 50
-_FEATURES = ("1d", "log1p(evidence)", "log1p(100 * evidence / greatest(n_words, 25))")
+_FEATURES = ("1d", "log1p(evidence)", "log1p(evidence / hundreds)")
+# A shorter text counts as having so many words.
+_LEAST_WORDS = 25
+_MAX_FITTING_STEPS = 200
 
 # What holds before any label is seen: one plain insult aimed at someone makes a text toxic, the weights are sure to
 # within this spread, and a listed slur counts as met in so many toxic documents and no clean one.
 _PRIOR_WEIGHTS, _PRIOR_SPREAD, _PRIOR_SIGHTINGS = (-3.0, 6.0, 1.0), 3.0, 4
+# The given costs are sure to within about this share, so a mark that few examples have keeps its cost.
+_COST_SPREAD = 0.1
 
 
 @dataclass(frozen=True)
@@ -57,15 +65,13 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 50_000,
-    max_terms: int = 5_000,
     roles: Mapping[str, str] = ENGLISH_ROLES,
     costs: Costs = Costs(),
 ) -> ToxicityModel:
-    """Learn further slurs, in any language, and the scale of the score from ``labels`` (``doc_id``, ``toxic``).
+    """Learn further slurs, in any language, the ``costs`` and the scale from ``labels`` (``doc_id``, ``toxic``).
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their id, and at most ``max_terms`` words and
-    stems are learnt. Labels other than 0 and 1 are ignored, and an id is toxic if any of its labels says so. Without
-    labels, only the words in ``roles`` are known.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their id. Labels other than 0 and 1 are
+    ignored, and an id is toxic if any of its labels says so. Without labels, only the words in ``roles`` are known.
     """
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic").where("toxic IN (0, 1)").dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_rows)
@@ -75,25 +81,45 @@ def fit_toxicity(
     ):
         examples = sample.frame.join(F.broadcast(kept.frame), "doc_id", "left_semi")
         sightings = sized_for(_sightings(examples), kept.rows * _NEW_TERMS_PER_EXAMPLE)
-        grammar = Grammar(_learn_slurs(sightings, roles["slur"].split(), max_terms), roles, costs)
-        judged = _with_evidence(examples, grammar).selectExpr("doc_id", "toxic", *_FEATURES)
-        _, toxic, *features = judged.toArrow().sort_by("doc_id").columns
-    return ToxicityModel(grammar, _fit_weights(np.column_stack(features), toxic.to_numpy()))
+        learnt, doubted = _learn_slurs(sightings, roles["slur"].split())
+        read = _with_readings(examples, Grammar(learnt, roles, costs, doubted)).toArrow().sort_by("doc_id")
+    weights, costs = _fit_scale_and_costs(read, costs)
+    return ToxicityModel(Grammar(learnt, roles, costs, doubted), weights)
 
 
 def _decoded(batch: pa.RecordBatch) -> list[str]:
     return [text.decode(errors="replace") for text in batch["text"].to_pylist()]
 
 
+def _hundreds_of_words(text: str) -> float:
+    return max(sum(len(portion.split()) for portion in portions_of(text)), _LEAST_WORDS) / 100
+
+
 def _with_evidence(rows: DataFrame, grammar: Grammar) -> DataFrame:
     def measure(batch: pa.RecordBatch) -> list:
-        texts = _decoded(batch)
-        clauses = [list(grammar.matches(text)) for text in texts]
-        evidence = [math.fsum(clause["weight"] for clause in found) for found in clauses]
-        return [pa.array(clauses, _CLAUSES), evidence, [len(text.split()) for text in texts]]
+        texts, listed = _decoded(batch), itemgetter("start", "end", "kind", "weight")
+        clauses = [list(map(listed, grammar.matches(text))) for text in texts]
+        evidence = [math.fsum(weight for *_, weight in found) for found in clauses]
+        return [pa.array(clauses, _CLAUSES), evidence, list(map(_hundreds_of_words, texts))]
 
     clauses = "clauses array<struct<start: long, end: long, kind: string, weight: double>>"
-    return map_texts(rows, measure, f"{clauses}, evidence double, n_words long")
+    return map_texts(rows, measure, f"{clauses}, evidence double, hundreds double")
+
+
+def _with_readings(rows: DataFrame, grammar: Grammar) -> DataFrame:
+    """Each text's evidence, divided by the sets of ``marks`` that its readings have, with a bit for each cost."""
+
+    def by_marks(text: str) -> list[tuple[int, float]]:
+        weights = Counter()
+        for head, weight in (reading for clause in grammar.matches(text) for reading in clause["readings"].items()):
+            weights[sum(1 << Costs._fields.index(mark) for mark in head.marks)] += weight
+        return list(weights.items())
+
+    def measure(batch: pa.RecordBatch) -> list:
+        texts, kind = _decoded(batch), pa.list_(pa.struct({"marks": pa.int64(), "weight": pa.float64()}))
+        return [pa.array(map(by_marks, texts), kind), list(map(_hundreds_of_words, texts))]
+
+    return map_texts(rows, measure, "readings array<struct<marks: long, weight: double>>, hundreds double")
 
 
 def _unrelated(sample: DataFrame) -> DataFrame:
@@ -111,8 +137,8 @@ def _unrelated(sample: DataFrame) -> DataFrame:
     return firsts.groupBy("doc_id", "own").count().where("count >= own").select("doc_id")
 
 
-def _learn_slurs(sightings: DataFrame, listed: list[str], max_terms: int) -> dict[str, float]:
-    """The listed slurs and the terms that go with toxicity, each with the share of its sightings that are toxic.
+def _learn_slurs(sightings: DataFrame, listed: list[str]) -> tuple[dict[str, float], dict[str, float]]:
+    """The terms that go with toxicity, and the listed slurs, each with the share of its sightings that are toxic.
 
     A term is learnt if most of them are, with a likelihood ratio beyond what chance gives among all terms tried.
     """
@@ -122,12 +148,11 @@ def _learn_slurs(sightings: DataFrame, listed: list[str], max_terms: int) -> dic
         own = F.expr("(toxic + 0.5d) / (toxic + clean + 1)")
         ratio = F.col("toxic") * F.log(own / usual) + F.col("clean") * F.log((1 - own) / (1 - usual))
         telling = terms.frame.where("recurs AND toxic > clean").where(ratio > math.log(terms.rows + 1))
-        best = telling.orderBy(-ratio, "term").limit(max_terms).select("term", "toxic", "clean", own).collect()
+        best = telling.select("term", "toxic", "clean", own).collect()
         revised = F.expr(f"(toxic + {_PRIOR_SIGHTINGS}) / (toxic + clean + {_PRIOR_SIGHTINGS})")
         seen = dict(terms.frame.where(F.col("term").isin(listed)).select("term", revised).collect())
     too_wide = _too_wide_stems({term: toxic - clean for term, toxic, clean, _ in best})
-    learnt = {term: share for term, _, _, share in best if term not in too_wide}
-    return learnt | dict.fromkeys(listed, 1.0) | seen
+    return {term: share for term, _, _, share in best if term not in too_wide}, seen
 
 
 def _too_wide_stems(surplus: Mapping[str, int]) -> set[str]:
@@ -147,7 +172,7 @@ def _sightings(examples: DataFrame) -> DataFrame:
         for batch in text_batches(batches, _COUNTING_BATCH_BYTES):
             by_label = Counter(), Counter()
             for text, label in zip(_decoded(batch), batch["toxic"].to_pylist(), strict=True):
-                by_label[label].update(set(words_of(text)))
+                by_label[label].update(words_of(text))
             for label, words in enumerate(by_label):
                 counts = np.fromiter(words.values(), np.int64)
                 found = {"word": pa.array(list(words), pa.string())}
@@ -160,21 +185,39 @@ def _sightings(examples: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(*sums, (F.max("toxic") > 1).alias("recurs"))
 
 
-def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """The most probable weights, by Newton's method with halved steps. The loss is convex, so this converges."""
-    prior = np.array(_PRIOR_WEIGHTS)
+def _fit_scale_and_costs(examples: pa.Table, costs: Costs) -> tuple[tuple[float, ...], Costs]:
+    """The most probable weights and costs, by Gauss-Newton steps that are halved until they help.
 
-    def loss(weights: np.ndarray) -> float:
-        misfit = np.logaddexp(0, (1 - 2 * toxic) * (features @ weights)).sum()
-        return misfit + np.square((weights - prior) / _PRIOR_SPREAD).sum() / 2
-
-    weights, step = prior, np.ones_like(prior)
-    while np.abs(step).max() > 1e-6:
-        chances = (1 + np.tanh(features @ weights / 2)) / 2
-        slope = features.T @ (chances - toxic) + (weights - prior) / _PRIOR_SPREAD**2
-        curvature = (features.T * chances * (1 - chances)) @ features + np.eye(len(prior)) / _PRIOR_SPREAD**2
-        step = np.linalg.solve(curvature, slope)
-        while loss(weights - step) > loss(weights):
+    A cost is fitted as the logarithm of its ratio to the given one, so it stays positive.
+    """
+    toxic, hundreds = examples["toxic"].to_numpy(), examples["hundreds"].to_numpy()
+    listed, given, size = examples["readings"].combine_chunks(), np.array(costs), len(_PRIOR_WEIGHTS)
+    owners, (marks, weights) = pc.list_parent_indices(listed).to_numpy(), map(np.asarray, listed.flatten().flatten())
+    has_mark = marks[:, None] >> np.arange(len(given)) & 1
+    prior = np.append(_PRIOR_WEIGHTS, np.zeros(len(given)))
+    precision = np.append(np.full(size, _PRIOR_SPREAD), np.full(len(given), _COST_SPREAD)) ** -2.0
+
+    def log_odds(fitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each example, and their slopes in everything that is fitted."""
+        charged = given * np.exp(fitted[size:])
+        shares = weights * np.exp(has_mark @ (given - charged))
+        evidence, *by_mark = (np.bincount(owners, shares * part, len(toxic)) for part in (1, *(has_mark * charged).T))
+        features = np.column_stack([np.ones(len(toxic)), np.log1p(evidence), np.log1p(evidence / hundreds)])
+        per_evidence = fitted[1] / (1 + evidence) + fitted[2] / (hundreds + evidence)
+        return features @ fitted[:size], np.column_stack([features, *(-per_evidence * own for own in by_mark)])
+
+    def loss(fitted: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * toxic) * log_odds(fitted)[0]).sum() + precision @ np.square(fitted - prior) / 2
+
+    fitted = prior
+    for _ in range(_MAX_FITTING_STEPS):
+        odds, slopes = log_odds(fitted)
+        chances = (1 + np.tanh(odds / 2)) / 2
+        curvature = (slopes.T * chances * (1 - chances)) @ slopes + np.diag(precision)
+        step = np.linalg.solve(curvature, slopes.T @ (chances - toxic) + precision * (fitted - prior))
+        while loss(fitted - step) > loss(fitted):
             step /= 2
-        weights = weights - step
-    return tuple(weights.tolist())
+        fitted = fitted - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return tuple(fitted[:size].tolist()), Costs(*(given * np.exp(fitted[size:])).tolist())

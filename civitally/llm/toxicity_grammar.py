@@ -1,57 +1,73 @@
 """A weighted grammar of abusive clauses, composed of five transducers.
 
-A lexicon offers roles for each word. The first two transducers may read a word as the clause's *head*, an insult or
-a threat. The third demands exactly one head and looks for its target. The last two charge for a head that is negated
-or only reported. Each possible head weighs ``exp(-cost)`` of its cheapest reading, and a clause weighs their sum, so
-a tirade counts as much without full stops as with them.
+A lexicon gives each word a role. The first two transducers may read a word as the clause's *head*, an insult or a
+threat. The third demands exactly one head and binds it to its target. The last two find out whether it is negated or
+only reported. Whatever weakens a reading *marks* its head and is charged for. A clause weighs the sum of its readings,
+so a tirade counts as much without full stops as with them.
 """
 
-import math
 import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Hashable, Iterator, Mapping
 from functools import reduce
 from operator import itemgetter
+from typing import NamedTuple
 
+from civitally.llm.toxicity_words import ENGLISH_ROLES
 from civitally.llm.transducers import Arc, Transducer
 
-# English words for each role. An apostrophe ends a word, so "isn't" is negated by its "t".
-ENGLISH_ROLES = {
-    "slur": "idiot idiots idiotic moron morons imbecile cretin stupid dumb fool loser losers jerk bastard asshole "
-    "scum scumbag pathetic worthless disgusting ugly freak vermin",
-    "harm": "kill murder shoot stab strangle hurt beat punch burn destroy torture",
-    "intent": "will ll shall gonna going should must want wanna",
-    "predicate": "are re is am s such so total complete utter absolute",
-    "target": "you your yours yourself yourselves u he she him her they them",
-    "negation": "not t no never nobody neither nor hardly cannot",
-    "saying": "said says wrote writes told tells called calls claimed shouted yelled quoted reported according",
-    "quote": '" “ ” « » „',
-    "pause": ", : but",
-}
-
-INSULT, THREAT = HEADS = ("insult", "threat")
+INSULT, THREAT = "insult", "threat"
 STEM_LENGTHS = (4, 5, 6)
 
-_SYMBOLS = ("word", *ENGLISH_ROLES, *HEADS)
+# An epithet is an adjective that labels have shown to be abusive by itself. A name is a capitalised word without
+# another role; at the start of a clause it may be any word, and is an opener.
+_ADJECTIVES = ("adjective", "epithet")
+_PEOPLE = ("addressee", "person", "name")
+# For each kind of head: the roles that may stand between it and a following target, and those that can be one.
+_PHRASES = {
+    INSULT: ((*_ADJECTIVES, "filler"), ("person", "name", "slur", "body")),
+    THREAT: ((*_ADJECTIVES, "filler", "determiner", "violence"), (*_PEOPLE, "slur", "body")),
+}
+# A negation reaches over so many words that have no role.
+_NEGATION_REACH = 3
+_PASSED = "passed"
+
 _WORD = re.compile(r"\w+")
 _TOKEN = re.compile(r'\w+|[,:"“”«»„]')
 _CLAUSE = re.compile(r'[^.!?;\s][^.!?;\n]*[.!?;]*["”»]?')
+_PORTION = re.compile(r".{1,65536}\S*", re.DOTALL)
 
 
-@dataclass(frozen=True)
-class Costs:
-    """What weakens a reading, in nats, and over how many words a negation, a predicate or a threat reaches."""
+class Costs(NamedTuple):
+    """What each mark costs, in nats."""
 
-    unpredicated: float = 0.3
     untargeted: float = 1.0
-    unintended: float = 1.5
+    impersonal: float = 4.0
+    unintended: float = 3.0
+    figurative: float = 4.0
     negated: float = 4.0
     reported: float = 3.0
-    reach: int = 4
 
 
-def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+class Head(NamedTuple):
+    """A word of some ``role`` read as an insult or a threat. ``said_of`` is whom or what the words before it name."""
+
+    kind: str
+    role: str
+    said_of: str | None = None
+    marks: tuple[str, ...] = ()
+
+
+def portions_of(text: str) -> Iterator[str]:
+    """The text cut at white space, so that no list of a long one's words has to be made."""
+    return map(itemgetter(0), _PORTION.finditer(text))
+
+
+def words_of(text: str) -> set[str]:
+    """The different words of a text, lower-cased."""
+    words = set()
+    for portion in portions_of(text):
+        words.update(map(str.lower, _WORD.findall(portion)))
+    return words
 
 
 def stems_of(word: str) -> list[str]:
@@ -59,106 +75,181 @@ def stems_of(word: str) -> list[str]:
 
 
 class Grammar:
-    """``slurs`` maps words, and stems such as ``idio*``, to a strength up to 1. ``roles`` lists all other words."""
-
-    def __init__(self, slurs: Mapping[str, float], roles: Mapping[str, str] = ENGLISH_ROLES, costs: Costs = Costs()):
-        self.slurs = dict(slurs)
-        self._roles: dict[str, dict[str, float]] = {}
-        for role, words in roles.items():
-            for word in words.split() if role != "slur" else []:
-                self._roles.setdefault(word, {})[role] = 0.0
-        heads = [*self.slurs, *roles.get("harm", "").split()]
-        self._head_beginnings = {term[: STEM_LENGTHS[0]] for term in heads}
-        stages = (_insults, _threats, _targets, _negations, _reported_speech)
-        self._transducer = reduce(Transducer.compose, (stage(costs) for stage in stages))
+    """``learnt`` maps words and stems such as ``idio*`` that are abusive by themselves to a strength up to 1.
+
+    ``roles`` lists all other words. Its slurs and adjectives have full strength, unless they are ``doubted``.
+    """
+
+    def __init__(
+        self,
+        learnt: Mapping[str, float],
+        roles: Mapping[str, str] = ENGLISH_ROLES,
+        costs: Costs = Costs(),
+        doubted: Mapping[str, float] | None = None,
+    ):
+        self.learnt, self.costs, self._doubted = dict(learnt), costs, dict(doubted or {})
+        self._roles = {word: role for role, words in roles.items() for word in words.split()}
+        listed = (word for word, role in self._roles.items() if role in ("slur", "adjective", "harm", "rough"))
+        self._head_beginnings = {term[: STEM_LENGTHS[0]] for term in (*self.learnt, *listed)}
+        self.stages = [stage(costs) for stage in (_insults, _threats, _targets, _negations, _reported_speech)]
+        self._transducer = reduce(Transducer.compose, self.stages)
 
     def matches(self, text: str) -> Iterator[dict]:
-        """A text's abusive clauses: ``start`` and ``end`` in characters, ``kind`` of the main head, ``weight``."""
+        """A text's abusive clauses: ``start`` and ``end`` in characters, ``weight``, the ``readings`` that add up to
+        it, and the ``kind`` of the heaviest."""
         for clause in _CLAUSE.finditer(text) if self._may_have_head(text) else []:
-            if self._may_have_head(clause[0]):
-                heads = self._transducer.best_costs(map(self._offers, _TOKEN.findall(clause[0].lower())), HEADS)
-                if heads:
-                    _, kind = min(heads, key=heads.get)
-                    weight = math.fsum(math.exp(-cost) for cost in heads.values())
-                    yield {"start": clause.start(), "end": clause.end(), "kind": kind, "weight": weight}
+            if self._may_have_head(clause[0]) and (readings := self._transducer.weights(self.symbols(clause[0]))):
+                found = {"start": clause.start(), "end": clause.end(), "kind": max(readings, key=readings.get).kind}
+                yield found | {"weight": sum(readings.values()), "readings": readings}
+
+    def symbols(self, clause: str) -> Iterator[tuple[str, float]]:
+        """Each token's role, and its strength as a head."""
+        for number, token in enumerate(map(itemgetter(0), _TOKEN.finditer(clause))):
+            word = token.lower()
+            role, may_be_head = self._roles.get(word), word[: STEM_LENGTHS[0]] in self._head_beginnings
+            if may_be_head and role in (None, "slur", "adjective"):
+                if strength := max(self.learnt.get(term, 0.0) for term in (word, *stems_of(word))):
+                    yield "epithet" if role == "adjective" else "slur", strength
+                    continue
+            if role is None and token.istitle():
+                role = "name" if number else "opener"
+            yield role or ("filler" if word.endswith("ly") else "word"), self._doubted.get(word, 1.0)
 
     def _may_have_head(self, text: str) -> bool:
         beginnings = map(itemgetter(slice(STEM_LENGTHS[0])), words_of(text))
         return not self._head_beginnings.isdisjoint(beginnings)
 
-    def _offers(self, token: str) -> dict[str, float]:
-        offers = self._roles.get(token, {"word": 0.0})
-        strength = max(self.slurs.get(term, 0.0) for term in (token, *stems_of(token)))
-        return offers | {"slur": -math.log(strength)} if strength else offers
 
+def _marked(head: Head, mark: str | None, costs: Costs, target: Hashable = _PASSED) -> Arc:
+    if mark is None:
+        return Arc(head, 0.0, target)
+    return Arc(head._replace(marks=(*head.marks, mark)), getattr(costs, mark), target)
 
-def _counting_down(words_left: int, symbol: str, trigger: str, reach: int) -> int:
-    """How many more words a ``trigger`` governs after this symbol. A pause ends its reach."""
-    if symbol == trigger:
-        return reach
-    return 0 if symbol == "pause" else max(words_left - 1, 0)
 
+def _insults(_costs: Costs) -> Transducer:
+    """An insulting word is said of the subject that a copula links it to, or of the one who was just addressed."""
 
-def _insults(costs: Costs) -> Transducer:
-    """A slur is an insult, and most clearly so where something is said to be it."""
+    def following(topic: str | None, role: str) -> str | None:
+        is_predicate = topic in ("of person", "of thing", "of other")
+        if role in (*_ADJECTIVES, "slur", "filler", "negation", "limiter", "intent"):
+            return topic
+        if role in ("copula", "determiner") and is_predicate:
+            return topic
+        if role == "copula":
+            return {"addressed": "of person", "person": "of person", "thing": "of thing"}.get(topic, "of other")
+        if role in (*_PEOPLE, "opener"):
+            return "addressed" if (role, topic) == ("addressee", "start") else "person"
+        if role in ("determiner", "thing", "speaker"):
+            return "thing"
+        return "start" if role in ("pause", "quote") else None
 
-    def step(predicated: int, symbol: str) -> Iterator[Arc]:
-        following = _counting_down(predicated, symbol, "predicate", costs.reach)
-        if symbol == "slur":
-            yield Arc(INSULT, 0.0 if predicated else costs.unpredicated, following)
-        else:
-            yield Arc(symbol, 0.0, following)
-
-    return Transducer.build(_SYMBOLS, 0, step)
+    def said_of(topic: str | None, role: str) -> str | None:
+        if topic in ("of person", "addressed") or (topic, role) == ("of other", "slur"):
+            return "person"
+        return "thing" if topic == "of thing" or (topic in ("of other", "thing") and role != "slur") else None
 
+    def step(topic: str | None, role: str) -> Iterator[Arc]:
+        yield Arc(role, 0.0, topic if topic == _PASSED else following(topic, role))
+        if topic != _PASSED and role in (*_ADJECTIVES, "slur"):
+            yield Arc(Head(INSULT, role, said_of(topic, role)), 0.0, _PASSED)
 
-def _threats(costs: Costs) -> Transducer:
-    """A verb of harm may be a threat, and most clearly so after a word of intent."""
+    return Transducer("start", step)
 
-    def step(intended: bool, symbol: str) -> Iterator[Arc]:
-        yield Arc(symbol, 0.0, intended or symbol == "intent")
-        if symbol == "harm":
-            yield Arc(THREAT, 0.0 if intended else costs.unintended, intended)
 
-    return Transducer.build(_SYMBOLS, False, step)
+def _threats(costs: Costs) -> Transducer:
+    """A verb of harm is a threat if someone intends or commands it, and if the clause doesn't show it to be sport.
+
+    That depends on words that may come later, so each reading is tried, and the end of the clause accepts one.
+    """
+
+    def following(will: str | None, role: str) -> str | None:
+        if role in ("speaker", *_PEOPLE):
+            return "intended" if will == "intended" else "agent"
+        if role in ("intent", "reluctance"):
+            return will and "intended"
+        if role in ("pause", "quote"):
+            return "start"
+        return None if will == "start" else will
+
+    def step(state: tuple, symbol: Hashable) -> Iterator[Arc]:
+        will, signs, verb, is_figurative = state
+        signs |= {symbol} & {"contest", "addressee", "body", "violence"}
+        yield Arc(symbol, 0.0, (None if verb else following(will, symbol), signs, verb, is_figurative))
+        if verb is None and symbol in ("harm", "rough"):
+            is_meant = will in ("intended", "start")
+            head, cost, _ = _marked(Head(THREAT, symbol), None if is_meant else "unintended", costs)
+            for mark in (None, "figurative"):
+                arc = _marked(head, mark, costs, (None, signs & {"contest"}, symbol, bool(mark)))
+                yield arc._replace(cost=cost + arc.cost)
+
+    def accepts(state: tuple) -> bool:
+        _, signs, verb, is_figurative = state
+        reasons = (verb == "rough") + ("contest" in signs) - ("addressee" in signs)
+        return verb is None or is_figurative == (reasons > 0 and signs.isdisjoint(["body", "violence"]))
+
+    return Transducer(("start", frozenset(), None, False), step, accepts)
 
 
 def _targets(costs: Costs) -> Transducer:
-    """A reading has one head. An insult's target may stand anywhere, or be missing; a threat's has to follow it."""
+    """A reading has one head. A threat's object must be a person, and so must the noun that an adjective describes."""
 
-    def step(state: tuple[str | None, bool, int], symbol: str) -> Iterator[Arc]:
-        head, aimed, words_left = state
-        if symbol not in HEADS:
-            aims = symbol == "target" and (head != THREAT or words_left > 0)
-            yield Arc(symbol, 0.0, (head, aimed or aims, _counting_down(words_left, symbol, THREAT, costs.reach)))
-        elif head is None:
-            yield Arc(symbol, 0.0, (INSULT, aimed, 0) if symbol == INSULT else (THREAT, False, costs.reach))
+    def readings(head: Head) -> Iterator[Arc]:
+        is_impersonal = head.said_of == "thing" or head.role == "adjective"
+        without_target = "impersonal" if is_impersonal else "untargeted"
+        if head.said_of == "person" or head.role == "slur":
+            yield _marked(head, None if head.said_of == "person" else without_target, costs)
+            return
+        yield Arc(head, 0.0, (head.kind, True))
+        if head.kind == INSULT:
+            yield _marked(head, without_target, costs, (INSULT, False))
 
-    def final_cost(state: tuple[str | None, bool, int]) -> float:
-        head, aimed, _ = state
-        if head and aimed:
-            return 0.0
-        return costs.untargeted if head == INSULT else math.inf
+    def step(state: Hashable, symbol: Hashable) -> Iterator[Arc]:
+        if isinstance(symbol, Head):
+            yield from readings(symbol) if state is None else []
+        elif state in (None, _PASSED) or symbol in _PHRASES[state[0]][0]:
+            yield Arc(symbol, 0.0, state)
+        elif (symbol in _PHRASES[state[0]][1]) == state[1]:
+            yield Arc(symbol, 0.0, _PASSED)
 
-    return Transducer.build(_SYMBOLS, (None, False, 0), step, final_cost)
+    return Transducer(None, step, lambda state: state in (_PASSED, (INSULT, False)))
 
 
 def _negations(costs: Costs) -> Transducer:
-    """A head shortly after a negation is denied."""
-
-    def step(negated: int, symbol: str) -> Iterator[Arc]:
-        cost = costs.negated if negated and symbol in HEADS else 0.0
-        yield Arc(symbol, cost, _counting_down(negated, symbol, "negation", costs.reach))
+    """A head shortly after a negation is denied. Reluctance is a negation too, and so a second one cancels it."""
+
+    def following(words_left: int, role: str) -> int:
+        if role == "negation" or (role == "reluctance" and not words_left):
+            return _NEGATION_REACH
+        if role in ("reluctance", "limiter", "pause", "speaker"):
+            return 0
+        return max(words_left - (role in ("word", "slur", "harm")), 0)
+
+    def step(state: Hashable, symbol: Hashable) -> Iterator[Arc]:
+        if isinstance(symbol, Head):
+            yield _marked(symbol, "negated" if state else None, costs)
+        else:
+            yield Arc(symbol, 0.0, state if state == _PASSED else following(state, symbol))
 
-    return Transducer.build(_SYMBOLS, 0, step)
+    return Transducer(0, step)
 
 
 def _reported_speech(costs: Costs) -> Transducer:
-    """A head within quotation marks, or after a verb of saying, is someone else's."""
-
-    def step(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
-        said, quoted = state
-        cost = costs.reported if (said or quoted) and symbol in HEADS else 0.0
-        yield Arc(symbol, cost, (said or symbol == "saying", quoted != (symbol == "quote")))
+    """A head after a verb of saying, or within quotation marks, is someone else's, unless the speaker said it."""
+
+    def following(subject: str | None, voice: str | None, is_quoted: bool, role: str) -> tuple:
+        if role == "saying":
+            return subject, "other" if "other" in (voice, subject) else "own", is_quoted
+        if role == "speaker":
+            subject = "speaker"
+        elif subject is None or role in (*_PEOPLE, "determiner"):
+            subject = "other"
+        return subject, voice, is_quoted != (role == "quote")
+
+    def step(state: Hashable, symbol: Hashable) -> Iterator[Arc]:
+        if isinstance(symbol, Head):
+            _, voice, is_quoted = state
+            yield _marked(symbol, "reported" if voice == "other" or (is_quoted and not voice) else None, costs)
+        else:
+            yield Arc(symbol, 0.0, state if state == _PASSED else following(*state, symbol))
 
-    return Transducer.build(_SYMBOLS, (False, False), step)
+    return Transducer((None, None, False), step)

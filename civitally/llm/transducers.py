@@ -1,83 +1,65 @@
-"""Weighted finite-state transducers that write one symbol for each that they read. Costs add up; the least wins."""
+"""Weighted finite-state transducers that write one symbol for each that they read.
+
+Costs add up along a path, which weighs ``exp(-cost)``, and the weights of different paths add up.
+"""
 
 import math
-from collections.abc import Callable, Container, Hashable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 
 class Arc(NamedTuple):
-    output: str
+    output: Hashable
     cost: float
     target: Hashable
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """States are numbered from the start state 0. ``final_costs`` is infinite for one in which no path may end."""
-
-    arcs: list[dict[str, list[Arc]]]
-    final_costs: list[float]
+    """``step`` gives the arcs of a state for a symbol. They are tabulated as they are first needed."""
 
-    @classmethod
-    def build(
-        cls,
-        alphabet: Sequence[str],
-        start: Hashable,
-        step: Callable[[Hashable, str], Iterable[Arc]],
-        final_cost: Callable[[Hashable], float] = lambda _: 0.0,
-    ) -> "Transducer":
-        """Tabulate every state that ``step`` can reach from ``start``."""
-        states, numbers, arcs = [start], {start: 0}, []
+    start: Hashable
+    step: Callable[[Hashable, Hashable], Iterable[Arc]]
+    accepts: Callable[[Hashable], bool] = lambda _: True
+    _table: dict = field(default_factory=dict, repr=False)
 
-        def numbered(arc: Arc) -> Arc:
-            if arc.target not in numbers:
-                numbers[arc.target] = len(states)
-                states.append(arc.target)
-            return arc._replace(target=numbers[arc.target])
-
-        while len(arcs) < len(states):
-            arcs.append({symbol: list(map(numbered, step(states[len(arcs)], symbol))) for symbol in alphabet})
-        return cls(arcs, list(map(final_cost, states)))
+    def arcs(self, state: Hashable, symbol: Hashable) -> list[Arc]:
+        if (arcs := self._table.get((state, symbol))) is None:
+            arcs = self._table[state, symbol] = list(self.step(state, symbol))
+        return arcs
 
     def compose(self, other: "Transducer") -> "Transducer":
         """The transducer that does in one pass what ``other`` would do to this one's output."""
 
-        def step(state: tuple[int, int], symbol: str) -> Iterator[Arc]:
-            for first in self.arcs[state[0]][symbol]:
-                for second in other.arcs[state[1]][first.output]:
+        def step(state: tuple, symbol: Hashable) -> Iterator[Arc]:
+            for first in self.arcs(state[0], symbol):
+                for second in other.arcs(state[1], first.output):
                     yield Arc(second.output, first.cost + second.cost, (first.target, second.target))
 
-        def final_cost(state: tuple[int, int]) -> float:
-            return self.final_costs[state[0]] + other.final_costs[state[1]]
+        def accepts(state: tuple) -> bool:
+            return self.accepts(state[0]) and other.accepts(state[1])
 
-        return Transducer.build(list(self.arcs[0]), (0, 0), step, final_cost)
+        return Transducer((self.start, other.start), step, accepts)
 
-    def best_costs(
-        self, lattice: Iterable[Mapping[str, float]], wanted: Container[str]
-    ) -> dict[tuple[int, str], float]:
-        """For each position and ``wanted`` output, the cost of the cheapest accepted path that writes it there.
+    def weights(self, symbols: Iterable[tuple[Hashable, float]]) -> dict[Hashable, float]:
+        """The summed weight of all accepted paths, by what each last wrote in place of a symbol; None if nothing.
 
-        Each position of the input offers symbols, each at a cost. One pass finds the cheapest way to every state,
-        and one back the cheapest way on from it, so the time is linear however many outputs there are.
+        Each symbol comes with a factor for the paths that rewrite it. Paths are merged as soon as they agree in state
+        and output, so memory doesn't grow with the input.
         """
-        reached, steps = {0: 0.0}, []
-        for offers in lattice:
-            steps.append((reached, offers))
-            previous, reached = reached, {}
-            for state, before in previous.items():
-                for symbol, price in offers.items():
-                    for _, toll, target in self.arcs[state][symbol]:
-                        reached[target] = min(before + price + toll, reached.get(target, math.inf))
-
-        best, to_end = {}, {state: self.final_costs[state] for state in reached}
-        while steps:
-            (reached, offers), following, to_end = steps.pop(), to_end, {}
-            for state, before in reached.items():
-                for symbol, price in offers.items():
-                    for output, toll, target in self.arcs[state][symbol]:
-                        rest = price + toll + following.get(target, math.inf)
-                        to_end[state] = min(rest, to_end.get(state, math.inf))
-                        if output in wanted and before + rest < best.get((len(steps), output), math.inf):
-                            best[len(steps), output] = before + rest
-        return best
+        reached = {(self.start, None): 1.0}
+        for symbol, factor in symbols:
+            previous, reached = reached, defaultdict(float)
+            for (state, written), weight in previous.items():
+                for output, cost, target in self.arcs(state, symbol):
+                    if output == symbol:
+                        reached[target, written] += weight * math.exp(-cost)
+                    else:
+                        reached[target, output] += weight * math.exp(-cost) * factor
+        totals = defaultdict(float)
+        for (state, written), weight in reached.items():
+            if self.accepts(state):
+                totals[written] += weight
+        return totals

@@ -2,14 +2,18 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 
 import pytest
 
+from civitally.llm import queries
 from civitally.llm.toxicity import fit_toxicity
-from civitally.llm.toxicity_grammar import Grammar
+from civitally.llm.toxicity_grammar import Costs, Grammar, Head
+from civitally.llm.toxicity_words import ENGLISH_ROLES
 from civitally.llm.transducers import Arc, Transducer
+from civitally.sources.catalog import read_table
 from tests.frames import frame
 from tests.llm.corpus import documents, odd_rows, prose, surviving_rows, with_clashing_columns
 
@@ -17,11 +21,56 @@ LABELS = "doc_id long, toxic int"
 GRAMMAR = Grammar({"idiot": 1.0, "zorg*": 0.5})
 
 
-def paths(machine, symbols, state=0):
-    if not symbols:
-        yield machine.final_costs[state], ""
-    for arc in machine.arcs[state][symbols[0]] if symbols else []:
-        yield from ((arc.cost + cost, arc.output + rest) for cost, rest in paths(machine, symbols[1:], arc.target))
+ABUSIVE = [
+    "I told you I will kill you.",
+    "Like I said, you are a moron.",
+    'I already warned you: "I\'ll break your legs".',
+    "I will kill John.",
+    "We are going to strangle Maria tonight.",
+    "Someone should shoot that stupid woman.",
+    "I will not hesitate to kill you.",
+    "I am not afraid to hurt your family.",
+    "If you don't pay I will stab you.",
+    "I'm gonna beat him up.",
+    "Kill yourself.",
+    "They are so ugly.",
+    "Peter is a complete idiot.",
+    "You are not only useless but dumb.",
+]
+HARMLESS = [
+    "They found the ugly sweater.",
+    "She is wearing ugly shoes.",
+    "He fixed a stupid bug for you.",
+    "You know the soup was disgusting.",
+    "I am such an idiot.",
+    "We will beat them in the final.",
+    "I will beat you at chess.",
+    "Our team will kill them on Sunday.",
+    "We must crush Arsenal.",
+    "I will kill the process for you.",
+    "Smoking will kill you.",
+    "I don't think you are an idiot.",
+    "I refuse to hurt her.",
+    "Police said the suspect threatened to kill John.",
+]
+
+
+def paths(machine, symbols, state):
+    if not symbols and machine.accepts(state):
+        yield 0.0, ()
+    for output, toll, target in machine.arcs(state, symbols[0]) if symbols else []:
+        yield from ((toll + cost, (output, *rest)) for cost, rest in paths(machine, symbols[1:], target))
+
+
+def enumerated_weights(stages, symbols, factors):
+    """Every path of each stage on every output of the one before."""
+    chained, weights = [(0.0, symbols)], Counter()
+    for stage in stages:
+        chained = [(a + b, output) for a, read in chained for b, output in paths(stage, read, stage.start)]
+    for cost, output in chained:
+        rewritten = [(new, factor) for old, new, factor in zip(symbols, output, factors, strict=True) if new != old]
+        weights[rewritten[-1][0] if rewritten else None] += math.exp(-cost) * math.prod(f for _, f in rewritten)
+    return weights
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -31,27 +80,41 @@ def test_a_composition_is_one_transducer_after_the_other(seed):
     def step(_state, _symbol):
         return [Arc(draw.choice("ab"), draw.random(), draw.randrange(3)) for _ in range(draw.choice([0, 1, 2, 2]))]
 
-    first, second = (Transducer.build("ab", 0, step, lambda _: draw.choice([0, 1, math.inf])) for _ in range(2))
+    (first, second), factors = (Transducer(0, step, draw.randrange(3).__ne__) for _ in range(2)), [1, 0.5, 0.25, 1]
     for symbols in product("ab", repeat=4):
-        chained = [(a + b, output) for a, middle in paths(first, symbols) for b, output in paths(second, middle)]
-        expected = {written: cost for cost, output in sorted(chained, reverse=True) for written in enumerate(output)}
-        best = first.compose(second).best_costs([{symbol: 0.0} for symbol in symbols], "ab")
-        assert best == pytest.approx({written: cost for written, cost in expected.items() if cost < math.inf})
+        weights = first.compose(second).weights(zip(symbols, factors, strict=True))
+        assert weights == pytest.approx(enumerated_weights([first, second], symbols, factors))
+
+
+def test_the_grammar_and_its_prefilter_find_every_path_of_its_stages():
+    draw, matched = random.Random(0), 0
+    words = [*(own.split() for own in ENGLISH_ROLES.values()), ["zorgling", "İdiot", "John", "table", "really"]]
+    for _ in range(3000):
+        clause = " ".join(draw.choice(own) for own in draw.choices(words, k=draw.randint(1, 9)))
+        symbols, factors = zip(*GRAMMAR.symbols(clause), strict=True)
+        expected = enumerated_weights(GRAMMAR.stages, symbols, factors)
+        assert next(GRAMMAR.matches(clause), {"readings": {}})["readings"] == pytest.approx(expected), clause
+        assert all(isinstance(head, Head) for head in expected)
+        matched += bool(expected)
+    assert matched > 1000
 
 
 @pytest.mark.parametrize(
     ("text", "readings"),
     [
         ("You are an IDIOT", [("insult", 0)]),
-        ("Idiot, you", [("insult", 0.3)]),
-        ("an idiot wind", [("insult", 1.3)]),
+        ("Go away, you idiot", [("insult", 0)]),
+        ("an idiot wind", [("insult", 1)]),
+        ("an ugly wind", [("insult", 4)]),
+        ("an ugly little man", [("insult", 0)]),
         ("you are a zorgling", [("insult", math.log(2))]),
         ("You are not an idiot", [("insult", 4)]),
         ("You're no genius, you're an idiot", [("insult", 0)]),
         ("They said you are an idiot", [("insult", 3)]),
         ('The note read "you are an idiot." You are an idiot!', [("insult", 3), ("insult", 0)]),
         ("I will kill you", [("threat", 0)]),
-        ("these shoes hurt you", [("threat", 1.5)]),
+        ("these shoes hurt you", [("threat", 3)]),
+        ("I will beat them", [("threat", 4)]),
         ("I will never hurt you", [("threat", 4)]),
         ("A witness wrote: I'll kill you", [("threat", 3)]),
         ("You should kill the process", []),
@@ -67,10 +130,10 @@ def test_clauses_are_read_as_a_whole(text, readings):
 @pytest.mark.parametrize(
     ("text", "kind", "costs"),
     [
-        ("idiot after idiot after idiot", "insult", [1.3, 1.3, 1.3]),
-        ("I will kill you, idiot", "threat", [0, 0.3]),
-        ("You are not an idiot, nor a zorgling", "insult", [4, 4.3 + math.log(2)]),
-        ('You idiot, he only said "idiot"', "insult", [0.3, 3.3]),
+        ("idiot after idiot after idiot", "insult", [1, 1, 1]),
+        ("I will kill you, idiot", "threat", [0, 1]),
+        ("You are not an idiot, nor a zorgling", "insult", [4, 5 + math.log(2)]),
+        ('You idiot, he only said "idiot"', "insult", [0, 4]),
     ],
 )
 def test_every_head_of_a_clause_adds_its_own_weight(text, kind, costs):
@@ -78,6 +141,19 @@ def test_every_head_of_a_clause_adds_its_own_weight(text, kind, costs):
     assert (clause["kind"], clause["weight"]) == (kind, pytest.approx(sum(math.exp(-cost) for cost in costs)))
 
 
+def test_a_long_clause_takes_no_more_memory_than_a_short_one():
+    def peak_bytes(repeats):
+        text = "we will see if you are an idiot or not " * repeats
+        tracemalloc.start()
+        try:
+            assert next(GRAMMAR.matches(text))["weight"] == pytest.approx(repeats)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(8000) < 1.3 * peak_bytes(2000)
+
+
 def test_leaving_out_the_full_stops_hides_nothing():
     weights = [sum(clause["weight"] for clause in GRAMMAR.matches(f"you are an idiot{end}" * 500)) for end in ". "]
     assert weights == [500, 500]
@@ -107,7 +183,7 @@ def test_slurs_of_an_unknown_language_are_learnt_but_not_the_words_of_a_much_cop
     model = fit_toxicity(docs, with_clashing_columns(frame(spark, LABELS, *labels)))
     held_out = model.score(docs.where("doc_id BETWEEN 400 AND 499")).collect()
     assert {row.doc_id for row in held_out if row.score >= 0.5} == set(range(400, 500, 8))
-    assert {term[:4] for term, strength in model.grammar.slurs.items() if strength < 1} == {"grox", "vurd"}
+    assert {term[:4] for term in model.grammar.learnt} == {"grox", "vurd"}
 
 
 def test_a_slur_does_not_taint_words_that_only_begin_like_it(spark):
@@ -117,6 +193,22 @@ def test_a_slur_does_not_taint_words_that_only_begin_like_it(spark):
     assert not list(model.grammar.matches("You are worthy of this path, and your pathology course is worth it"))
 
 
+@pytest.mark.parametrize("with_labels", [False, True])
+def test_plain_sentences_fall_on_their_side(spark, data_root, with_labels):
+    folder, sentences = str(data_root / "sf0.1"), [*ABUSIVE, *HARMLESS]
+    model = queries.toxicity_model(spark, read_table(spark, folder, "documents").where(str(with_labels)), folder)
+    flagged = model.score(documents(spark, enumerate(sentences))).where("score >= 0.5").collect()
+    assert {sentences[row.doc_id] for row in flagged} == set(ABUSIVE)
+
+
+def test_labels_move_the_costs_that_they_bear_on(spark):
+    kinds = [("You are an idiot", 1), ("He said you are an idiot", 1), ("Fine weather", 0), ("Good day", 0)]
+    examples = [(n, f"{prose(n, 30)}. {kinds[n % 4][0]} {prose(-n - 9999, 30)}", kinds[n % 4][1]) for n in range(800)]
+    labels = frame(spark, LABELS, *((n, toxic) for n, _, toxic in examples))
+    costs = fit_toxicity(documents(spark, [row[:2] for row in examples]), labels).grammar.costs
+    assert costs.reported < 0.7 * Costs().reported and costs.negated == Costs().negated
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert fit_toxicity(docs, frame(spark, LABELS, (1, 1))).score(docs).collect() == []
