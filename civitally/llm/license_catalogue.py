@@ -6,39 +6,53 @@ from typing import NamedTuple
 CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
 
 # A sentence without any of these says nothing about licensing. Every known sentence holds one.
-CUES = "licen[cs]|copyright|permission|distribut|warrant|liable|rights|domain|under|advertis|misrepresent|evil"
+CUES = (
+    "licen[cs]|copyright|permission|distribut|warrant|liable|rights|domain|under|advertis|misrepresent|evil|terms|cc0"
+    "|attribution"
+)
 
-UNKNOWN = "UNKNOWN"
+UNKNOWN, GAP = "UNKNOWN", "..."
 
 
 class Rule(NamedTuple):
-    """``sequence`` is a regular expression over sentence identifiers, each followed by a space."""
+    """``sequence`` lists consecutive sentence identifiers, among which ``GAP`` stands for as few others as possible.
+
+    A rule that holds ``only_beside`` certain sentences doesn't match a text that has any further ones.
+    """
 
     license: str
     category: str
     sequence: str
+    only_beside: str | None = None
 
 
+# Tags such as "License:" read as "licensed under" once normalised.
 _GRANT = (
-    r"(?:(?<!not )(?<!never )(?<!longer )\b(?:licensed|released|distributed|available|published|provided|modify it)"
-    r" under|spdx license identifier|^license)(?: .{1,60}? (?:or|and))?"
-    r"(?: the terms of| either)?(?: the| an?)?"
+    r"\b(?=[lrdapmgsb])(?<!\b(?:not|never|longer) (?:\w{1,12} )?)"
+    r"(?:(?:licensed|released|distributed|available|published|provided|modify it|licenses .{1,60}?) under"
+    r"|governed by|subject to|bound by)(?: .{1,60}? (?:or|and))?"
+    r"(?: the terms(?: and conditions)? of| either)?(?: the| an?| this)?"
 )
-_COMMONS = r"(?:cc by|creative commons attribution)"
+_COMMONS = rf"(?:{_GRANT} (?:cc by|creative commons attribution)|^attribution(?=.{{0,30}} 3\.0 unported))"
 _NONCOMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
-_GNU = r"\b(?:[al]?gpl|general public license)\b.{0,80}?"
+_GNU = r"\b(?:[al]?gpl|general public license)\b\D{0,80}?"
 
 # The wording of licence notices, as it reads once normalised. Each pattern may match anywhere in a sentence.
 SENTENCES = {
-    "MIT_NOTICE": rf"{_GRANT} mit\b",
+    "MIT_NOTICE": rf"{_GRANT} mit\b(?! 0\b)",
+    "MIT0_NOTICE": rf"{_GRANT} mit 0\b",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_CONDITION": "the above copyright notice and this permission notice.{0,40} shall be included",
     "JSON_CONDITION": "the software shall be used for good not evil",
+    "JSON_NOTICE": rf"{_GRANT} json(?: license|$)",
     "ISC_NOTICE": rf"{_GRANT} isc\b",
     "ISC_GRANT": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
     "ISC_CONDITION": "provided that the above copyright notice and this permission notice appear in all copies",
     "BSD2_NOTICE": rf"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "BSD3_NOTICE": rf"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd)",
+    "BSD4_NOTICE": rf"{_GRANT} (?:bsd 4 clause|4 clause bsd|original bsd)",
+    "BSD0_NOTICE": rf"{_GRANT} (?:0bsd|bsd zero clause)",
+    "BSD_NOTICE": rf"{_GRANT} bsd\b(?! (?:[234]|zero) clause)",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification are permitted",
     "BSD_SOURCE": "redistributions of source code must retain the above copyright notice",
     "BSD_BINARY": "redistributions in binary form must reproduce the above copyright notice",
@@ -50,30 +64,43 @@ SENTENCES = {
     "ZLIB_ALTERED": "altered source versions must be plainly marked as such and must not be misrepresented",
     "ZLIB_KEEP": "this notice may not be removed or altered from any source distribution",
     "BOOST_NOTICE": rf"{_GRANT} (?:boost software license|bsl 1\.0)",
+    "BOOST_TITLE": r"boost software license version 1\.0 august 17th 2003",
+    "APACHE2_TITLE": r"apache license version 2\.0 january 2004",
     "APACHE2_NOTICE": rf"{_GRANT} apache (?:software )?(?:license )?(?:version )?2\b",
     "APACHE_COPY": "you may obtain a copy of the license at",
     "APACHE_TERMS": "see the license for the specific language governing permissions",
-    "MPL2_NOTICE": rf"(?:{_GRANT}|subject to the terms of the) (?:mozilla public license|mpl) (?:version )?2\b",
-    "EPL1_NOTICE": rf"{_GRANT} (?:eclipse public license|epl) (?:version )?1\b",
-    "EPL2_NOTICE": rf"{_GRANT} (?:eclipse public license|epl) (?:version )?2\b",
+    "MPL11_NOTICE": rf"(?:{_GRANT} |^(?=.*\d$))(?:mozilla public license|mpl) (?:version )?1\.1\b",
+    "MPL2_NOTICE": rf"(?:{_GRANT} |^(?=.*\d$))(?:mozilla public license|mpl) (?:version )?2\b",
+    "EPL1_NOTICE": rf"(?:{_GRANT} |^(?=.*\d$))(?:eclipse public license|epl) (?:version )?1\b",
+    "EPL2_NOTICE": rf"(?:{_GRANT} |^(?=.*\d$))(?:eclipse public license|epl) (?:version )?2\b",
+    "AGPL_V3_TITLE": "gnu affero general public license version 3 19 november 2007",
+    "LGPL_V2_TITLE": "gnu library general public license version 2 june 1991",
+    "LGPL_V21_TITLE": r"gnu lesser general public license version 2\.1 february 1999",
+    "LGPL_V3_TITLE": "gnu lesser general public license version 3 29 june 2007",
+    "GPL_V1_TITLE": "gnu general public license version 1 february 1989",
+    "GPL_V2_TITLE": "gnu general public license version 2 june 1991",
+    "GPL_V3_TITLE": "gnu general public license version 3 29 june 2007",
+    "TERMS_END": "end of terms and conditions|permanent authorization for you to choose that version for the library",
+    "GNU_HOW_TO": "how to apply these terms to your new",
     "AGPL_NOTICE": rf"{_GRANT} (?:gnu )?(?:agpl|affero general public license)",
     "LGPL_NOTICE": rf"{_GRANT} (?:gnu )?(?:lgpl|(?:lesser|library) general public license)",
     "GPL_NOTICE": rf"{_GRANT} (?:gnu )?(?:gpl|general public license)",
+    "GNU_V1": rf"{_GNU} 1(?:\.0)?(?![\w.])",
     "GNU_V2": rf"{_GNU} 2(?:\.0)?(?![\w.])",
     "GNU_V21": rf"{_GNU} 2\.1\b",
     "GNU_V3": rf"{_GNU} 3(?:\.0)?(?![\w.])",
-    "GNU_LATER": rf"{_GNU}\d(?:\+|.{{0,40}} (?:any|or) later\b)",
+    "GNU_LATER": rf"{_GNU}\d[\d.]*(?:\+|.{{0,40}} (?:any|or) later\b)",
     "GNU_COPY": "you should have received a copy of the gnu .{0,30}license",
-    "CC_BY_NC_SA": rf"{_GRANT} {_COMMONS} {_NONCOMMERCIAL} {_SHARE_ALIKE}\b",
-    "CC_BY_NC_ND": rf"{_GRANT} {_COMMONS} {_NONCOMMERCIAL} {_NO_DERIVATIVES}\b",
-    "CC_BY_NC": rf"{_GRANT} {_COMMONS} {_NONCOMMERCIAL}\b(?! (?:{_SHARE_ALIKE}|{_NO_DERIVATIVES})\b)",
-    "CC_BY_SA": rf"{_GRANT} {_COMMONS} {_SHARE_ALIKE}\b",
-    "CC_BY_ND": rf"{_GRANT} {_COMMONS} {_NO_DERIVATIVES}\b",
-    "CC_BY": rf"{_GRANT} {_COMMONS}\b(?! (?:{_NONCOMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES})\b)",
+    "CC_BY_NC_SA": rf"{_COMMONS} {_NONCOMMERCIAL} {_SHARE_ALIKE}\b",
+    "CC_BY_NC_ND": rf"{_COMMONS} {_NONCOMMERCIAL} {_NO_DERIVATIVES}\b",
+    "CC_BY_NC": rf"{_COMMONS} {_NONCOMMERCIAL}\b(?! (?:{_SHARE_ALIKE}|{_NO_DERIVATIVES})\b)",
+    "CC_BY_SA": rf"{_COMMONS} {_SHARE_ALIKE}\b",
+    "CC_BY_ND": rf"{_COMMONS} {_NO_DERIVATIVES}\b",
+    "CC_BY": rf"{_COMMONS}\b(?! (?:{_NONCOMMERCIAL}|{_SHARE_ALIKE}|{_NO_DERIVATIVES})\b)",
     "CC_V3": rf"{_COMMONS}.{{0,40}} 3\.0",
     "CC_V4": rf"{_COMMONS}.{{0,40}} 4\.0",
-    "CC0_NOTICE": rf"{_GRANT} (?:cc0|creative commons zero)",
-    "UNLICENSE": "this is free and unencumbered software released into the public domain",
+    "CC0_NOTICE": rf"{_GRANT} (?:cc0|creative commons zero)|^cc0 1\.0 universal$",
+    "UNLICENSE": rf"this is free and unencumbered software released into the public domain|{_GRANT} unlicense\b",
     "NO_SELLING": "the license does not grant to you the right to sell the software",
     "NO_WARRANTY": "as is.{0,40} (?:without|express or implied) warrant|without any warranty|disclaims all warranties",
     "NO_LIABILITY": "in no event shall .{1,80} be liable",
@@ -85,55 +112,73 @@ SENTENCES = {
 LICENSE_TALK = r"\blicens(?:e|es|ed|ing)\b|\bredistribut|permission is (?:hereby )?granted"
 
 
-def _gnu_rules(family: str, category: str, versions: dict[str, str]) -> list[Rule]:
-    rules = []
-    for version, sentence in versions.items():
-        rules.append(Rule(f"{family}-{version}-or-later", category, f"{family}_NOTICE {sentence} GNU_LATER "))
-        rules.append(Rule(f"{family}-{version}-only", category, f"{family}_NOTICE {sentence} "))
-    return [*rules, Rule(family, category, f"{family}_NOTICE ")]
+# The GNU licences' categories and versions.
+_GNU_FAMILIES = {
+    "AGPL": ("copyleft", {"3.0": "V3"}),
+    "LGPL": ("weak-copyleft", {"2.0": "V2", "2.1": "V21", "3.0": "V3"}),
+    "GPL": ("copyleft", {"1.0": "V1", "2.0": "V2", "3.0": "V3"}),
+}
+
+
+def _gnu_rules() -> list[Rule]:
+    """Whole texts come first, since they use up their appendix's sample notice and their talk of other licences."""
+    texts, notices = [], []
+    for family, (category, versions) in _GNU_FAMILIES.items():
+        for version, code in versions.items():
+            only, terms = f"{family}-{version}-only", f"{family}_{code}_TITLE ... TERMS_END"
+            texts += [Rule(only, category, whole) for whole in (f"{terms} GNU_HOW_TO ... GNU_COPY", terms)]
+            notices.append(Rule(f"{family}-{version}-or-later", category, f"{family}_NOTICE GNU_{code} GNU_LATER"))
+            notices.append(Rule(only, category, f"{family}_NOTICE GNU_{code}"))
+            notices.append(Rule(only, category, f"{family}_{code}_TITLE"))
+        notices.append(Rule(family, category, f"{family}_NOTICE"))
+    return texts + notices
 
 
 def _commons_rules(name: str, category: str) -> list[Rule]:
     sentence = name.replace("-", "_")
-    versioned = [Rule(f"{name}-{version}.0", category, f"{sentence} CC_V{version} ") for version in (3, 4)]
-    return [*versioned, Rule(name, category, f"{sentence} ")]
+    versioned = [Rule(f"{name}-{version}.0", category, f"{sentence} CC_V{version}") for version in (3, 4)]
+    return [*versioned, Rule(name, category, f"{sentence}")]
 
 
 # Licences by their SPDX names. A rule uses up the sentences that it matches, so the more demanding rules come first.
 RULES = [
-    Rule("JSON", "restricted", "MIT_GRANT MIT_CONDITION JSON_CONDITION "),
-    Rule("MIT", "permissive", "MIT_GRANT MIT_CONDITION "),
-    Rule("MIT", "permissive", "MIT_NOTICE "),
-    Rule("MIT-0", "permissive", "MIT_GRANT NO_WARRANTY "),
-    Rule("ISC", "permissive", "ISC_GRANT ISC_CONDITION "),
-    Rule("ISC", "permissive", "ISC_NOTICE "),
-    Rule("0BSD", "permissive", "ISC_GRANT NO_WARRANTY "),
-    Rule("BSD-4-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT "),
-    Rule("BSD-3-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT "),
-    Rule("BSD-3-Clause", "permissive", "BSD3_NOTICE "),
-    Rule("BSD-2-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY "),
-    Rule("BSD-2-Clause", "permissive", "BSD2_NOTICE "),
-    Rule("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED ZLIB_KEEP "),
-    Rule("Zlib", "permissive", "ZLIB_NOTICE "),
-    Rule("BSL-1.0", "permissive", "BOOST_NOTICE "),
-    Rule("Apache-2.0", "permissive", "APACHE2_NOTICE "),
-    Rule("MPL-2.0", "weak-copyleft", "MPL2_NOTICE "),
-    Rule("EPL-1.0", "weak-copyleft", "EPL1_NOTICE "),
-    Rule("EPL-2.0", "weak-copyleft", "EPL2_NOTICE "),
-    *_gnu_rules("AGPL", "copyleft", {"3.0": "GNU_V3"}),
-    *_gnu_rules("LGPL", "weak-copyleft", {"2.0": "GNU_V2", "2.1": "GNU_V21", "3.0": "GNU_V3"}),
-    *_gnu_rules("GPL", "copyleft", {"2.0": "GNU_V2", "3.0": "GNU_V3"}),
+    *_gnu_rules(),
+    Rule("JSON", "restricted", "MIT_GRANT MIT_CONDITION JSON_CONDITION"),
+    Rule("JSON", "restricted", "JSON_NOTICE"),
+    Rule("MIT", "permissive", "MIT_GRANT MIT_CONDITION"),
+    Rule("MIT", "permissive", "MIT_NOTICE"),
+    Rule("MIT-0", "permissive", "MIT_GRANT NO_WARRANTY"),
+    Rule("MIT-0", "permissive", "MIT0_NOTICE"),
+    Rule("ISC", "permissive", "ISC_GRANT ISC_CONDITION"),
+    Rule("ISC", "permissive", "ISC_NOTICE"),
+    Rule("0BSD", "permissive", "ISC_GRANT NO_WARRANTY"),
+    Rule("0BSD", "permissive", "BSD0_NOTICE"),
+    Rule("BSD-4-Clause", "permissive", "BSD4_NOTICE"),
+    Rule("BSD-4-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT"),
+    Rule("BSD-3-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT"),
+    Rule("BSD-3-Clause", "permissive", "BSD3_NOTICE"),
+    Rule("BSD-2-Clause", "permissive", "BSD_GRANT BSD_SOURCE BSD_BINARY"),
+    Rule("BSD-2-Clause", "permissive", "BSD2_NOTICE"),
+    Rule("BSD", "permissive", "BSD_NOTICE"),
+    Rule("Zlib", "permissive", "ZLIB_GRANT ZLIB_ORIGIN ZLIB_ALTERED ZLIB_KEEP"),
+    Rule("Zlib", "permissive", "ZLIB_NOTICE"),
+    Rule("BSL-1.0", "permissive", "BOOST_NOTICE"),
+    Rule("BSL-1.0", "permissive", "BOOST_TITLE"),
+    Rule("Apache-2.0", "permissive", "APACHE2_NOTICE"),
+    Rule("Apache-2.0", "permissive", "APACHE2_TITLE"),
+    Rule("MPL-1.1", "weak-copyleft", "MPL11_NOTICE"),
+    Rule("MPL-2.0", "weak-copyleft", "MPL2_NOTICE"),
+    Rule("EPL-1.0", "weak-copyleft", "EPL1_NOTICE"),
+    Rule("EPL-2.0", "weak-copyleft", "EPL2_NOTICE"),
     *_commons_rules("CC-BY-NC-SA", "restricted"),
     *_commons_rules("CC-BY-NC-ND", "restricted"),
     *_commons_rules("CC-BY-NC", "restricted"),
     *_commons_rules("CC-BY-ND", "restricted"),
     *_commons_rules("CC-BY-SA", "copyleft"),
     *_commons_rules("CC-BY", "permissive"),
-    Rule("CC0-1.0", "public-domain", "CC0_NOTICE "),
-    Rule("Unlicense", "public-domain", "UNLICENSE "),
-    Rule("Commons-Clause", "restricted", "NO_SELLING "),
-    Rule("All-Rights-Reserved", "proprietary", "RIGHTS_RESERVED "),
+    Rule("CC0-1.0", "public-domain", "CC0_NOTICE"),
+    Rule("Unlicense", "public-domain", "UNLICENSE"),
+    Rule("Commons-Clause", "restricted", "NO_SELLING"),
+    # Many open notices reserve all rights before or after they grant some, so this alone proves little.
+    Rule("All-Rights-Reserved", "proprietary", "RIGHTS_RESERVED", only_beside="COPYRIGHT NO_WARRANTY NO_LIABILITY"),
 ]
-
-# Many notices open with this before they grant their rights, so every rule may use it up too.
-PREAMBLE = "(?:RIGHTS_RESERVED )?"

@@ -18,8 +18,10 @@ _SENTENCE_END = r"[.!?](?<!\b[vV]\.)\s|\n[^\n\p{L}\p{N}]{0,8}\n"
 
 # Applied in order to a lower-cased sentence.
 _NORMALISATION = (
-    (r"[^a-z0-9.+]+|(?<!\d)[.+]|\.(?!\d)", " "),
     ("licenc", "licens"),
+    (r"n['’]t\b|(?<=\bcan)not\b", " not"),
+    (r"\bspdx-license-identifier\b|\blicense[\"']?\s*[:=]|@license\b", " licensed under "),
+    (r"[^a-z0-9.+]+|(?<!\d)[.+]|\.(?!\d)", " "),
     (r"(?:\b|(?<=gpl))v *(?=\d)", " version "),
     (" +", " "),
 )
@@ -90,6 +92,15 @@ def _rule_struct(rule: catalogue.Rule) -> Column:
     fields = {
         "license": rule.license,
         "strictness": catalogue.CATEGORIES.index(rule.category),
-        "pattern": rf"(?<!\S){catalogue.PREAMBLE}(?:{rule.sequence})",
+        "pattern": _pattern(rule),
     }
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def _pattern(rule: catalogue.Rule) -> str:
+    """A regular expression over sentence identifiers, each followed by a space."""
+    sequence = "".join(r".*?(?<= )" if name == catalogue.GAP else f"{name} " for name in rule.sequence.split())
+    if rule.only_beside is None:
+        return rf"(?<!\S){sequence}"
+    allowed = "|".join(f"{rule.sequence} {rule.only_beside}".split())
+    return rf"^(?!.*(?<!\S)(?!(?:{allowed}) )\S).*?(?<!\S){sequence}"

@@ -1,7 +1,11 @@
 """Licence notices as they are found in the wild. Their copyright holders are made up."""
 
+import random
+from pathlib import Path
+
 import pytest
 
+from civitally.llm.license_catalogue import CATEGORIES, GAP, RULES
 from civitally.llm.licenses import scan_licenses
 from tests.frames import assert_rows, frame, plan_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
@@ -36,12 +40,40 @@ ZLIB = """Permission is granted to anyone to use this software for any purpose,
   2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original.
   3. This notice may not be removed or altered from any source distribution."""
 NO_SELLING = "The grant will not include, and the License does not grant to you, the right to Sell the Software."
+RESERVED = "Copyright 2009 The Example Authors. All rights reserved."
+COMMONS = "Creative Commons Attribution-ShareAlike 4.0 International Public"
+
+# Sentences that are put together at random, each with its identifiers.
+SAMPLES = {
+    MIT_GRANT: "MIT_GRANT",
+    MIT_CONDITION: "MIT_CONDITION",
+    NO_WARRANTY: "NO_WARRANTY",
+    RESERVED: "COPYRIGHT RIGHTS_RESERVED",
+    GPL: "GPL_NOTICE GNU_V2 GNU_LATER",
+    f"{ISC_GRANT}hereby granted.": "ISC_GRANT",
+    "The Software shall be used for Good, not Evil.": "JSON_CONDITION",
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n": "GPL_V3_TITLE GNU_V3",
+    "END OF TERMS AND CONDITIONS\n\n": "TERMS_END",
+    "END OF TERMS AND CONDITIONS\n\nHow to Apply These Terms to Your New Programs\n\n": "TERMS_END GNU_HOW_TO",
+    "You should have received a copy of the GNU General Public License.": "GNU_COPY",
+    "Ask us about licensing.": "UNKNOWN",
+    "It rained all day.": "",
+}
+
+# The whole texts that Debian and its relatives keep in this folder.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    "LGPL-2.1": "LGPL-2.1-only",
+    "BSD": "BSD-3-Clause",
+}
 
 NOTICES = [
     (BSD.format(inserted="", third=ENDORSEMENT), ["BSD-3-Clause"], "permissive"),
     (BSD.format(inserted="", third=ADVERTISING + ENDORSEMENT), ["BSD-4-Clause"], "permissive"),
     (BSD.format(inserted="", third=""), ["BSD-2-Clause"], "permissive"),
-    (BSD.format(inserted="Armies may not redistribute it.", third=""), ["All-Rights-Reserved"], "proprietary"),
+    (BSD.format(inserted="Armies may not redistribute it.", third=""), [], "unknown"),
     (MIT_GRANT + MIT_CONDITION + NO_WARRANTY, ["MIT"], "permissive"),
     (MIT_GRANT + NO_WARRANTY, ["MIT-0"], "permissive"),
     (MIT_CONDITION + MIT_GRANT, [], "unknown"),
@@ -67,6 +99,22 @@ NOTICES = [
     (f"{prose(0, 30_000)}\nALL RIGHTS\nRESERVED", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Licensed under the Example Corporate License.", [], "unknown"),
+    ("Licensed under the MIT License. Copyright 2020 Example. All rights reserved.", ["MIT"], "permissive"),
+    (f"{RESERVED}\n// Use of this source code is governed by a BSD-style\n// license.", ["BSD"], "permissive"),
+    (f"{RESERVED} {NO_WARRANTY}", ["All-Rights-Reserved"], "proprietary"),
+    ("This project isn't licensed under the MIT License.", [], "unknown"),
+    ("It can’t be distributed under the GPL, and is not currently available under the ISC licence.", [], "unknown"),
+    ("The Trust licenses this file\n * to You under the Apache License, Version 2.0", ["Apache-2.0"], "permissive"),
+    ("# SPDX-License-Identifier: Unlicense", ["Unlicense"], "public-domain"),
+    ("/* SPDX-License-Identifier: (GPL-2.0+ OR BSD-3-Clause) */", ["BSD-3-Clause", "GPL-2.0-or-later"], "copyleft"),
+    ("Name: example\nLicense: MIT\nAuthor: Somebody", ["MIT"], "permissive"),
+    ('{"name": "example", "license": "ISC"}', ["ISC"], "permissive"),
+    ("Eclipse Public License - v 1.0\n\nTHE ACCOMPANYING PROGRAM IS PROVIDED", ["EPL-1.0"], "weak-copyleft"),
+    ("Boost Software License - Version 1.0 - August 17th, 2003\n\nPermission is", ["BSL-1.0"], "permissive"),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007", ["AGPL-3.0-only"], "copyleft"),
+    ("Creative Commons Legal Code\n\nAttribution-NoDerivs 3.0 Unported\n\n", ["CC-BY-ND-3.0"], "restricted"),
+    (f"You agree to be bound by the terms and conditions of this {COMMONS} License.", ["CC-BY-SA-4.0"], "copyleft"),
+    ("Mozilla Public License 2.0 is one that we considered.", [], "unknown"),
     ("Er kam mit dem Apache unter die Brücke.", [], "none"),
 ]
 
@@ -87,6 +135,52 @@ def test_sentences_are_identified_in_order(scanned):
     assert scanned[0].sentence_ids == expected.split()
 
 
+def scan(spark, texts):
+    return scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+
+
+@pytest.mark.skipif(not all((SYSTEM_LICENSES / name).exists() for name in WHOLE_TEXTS), reason="no licence texts here")
+def test_whole_licence_texts(spark):
+    found = scan(spark, [(SYSTEM_LICENSES / name).read_text(encoding="utf-8") for name in WHOLE_TEXTS])
+    assert [row.licenses for row in found] == [[name] for name in WHOLE_TEXTS.values()]
+
+
+def test_every_licence_is_known_by_its_tag(spark):
+    names = sorted({rule.license for rule in RULES} - {"All-Rights-Reserved", "Commons-Clause"})
+    found = scan(spark, [f"#!/bin/sh\n# SPDX-License-Identifier: {name}\n" for name in names])
+    assert [row.licenses for row in found] == [[name] for name in names]
+
+
+def match_end(wanted, ids, start):
+    """Where the first way to find the wanted identifiers from ``start`` on ends, or None."""
+    if not wanted:
+        return start
+    if wanted[0] == GAP:
+        return next(filter(None, (match_end(wanted[1:], ids, at) for at in range(start, len(ids)))), None)
+    return match_end(wanted[1:], ids, start + 1) if ids[start : start + 1] == wanted[:1] else None
+
+
+def plain_rules(ids):
+    left = list(ids)
+    for rule in RULES:
+        wanted = rule.sequence.split()
+        if rule.only_beside is None or set(left) <= {*wanted, *rule.only_beside.split()}:
+            for start in range(len(left)):
+                if end := match_end(wanted, left, start):
+                    left[start:end] = [None] * (end - start)
+                    yield rule
+
+
+def test_random_sequences_of_sentences_match_as_a_plain_search_says(spark):
+    draw = random.Random(0)
+    sequences = [draw.choices(draw.sample(list(SAMPLES), 5), k=draw.randrange(9)) for _ in range(1000)]
+    for sentences, row in zip(sequences, scan(spark, map(" ".join, sequences)), strict=True):
+        ids = " ".join(map(SAMPLES.get, sentences)).split()
+        rules = list(plain_rules(ids))
+        category = max((rule.category for rule in rules), key=CATEGORIES.index, default="unknown" if ids else "none")
+        assert row[1:] == (ids, sorted({rule.license for rule in rules}), category)
+
+
 def test_odd_rows_have_no_licence(spark):
     found = scan_licenses(with_clashing_columns(documents(spark, odd_rows())))
     summary = found.selectExpr("doc_id", "size(sentence_ids) + size(licenses)", "category")
