@@ -8,11 +8,14 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civitally.llm.arc import ArchiveError, open_archive, read_declared
+from civitally.operators.skew import join_parents
+from civitally.workspace import materialize
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 
@@ -120,6 +123,22 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     return scan_archives(list_archives(spark, folder, "warc"), describe, _RECORD_COLUMNS)
 
 
+def read_captures(spark: SparkSession, folder: str, name: Column | str = "record_id") -> DataFrame:
+    """One row per response or revisit, with each revisit traced to the response that holds its payload.
+
+    ``name`` is an expression over the columns of ``read_warc`` that identifies a capture. The result has that ``name``,
+    the whole payload's ``payload_bytes`` and ``payload_sha1``, the ``record_type``, and for a revisit the name that it
+    ``refers_to``. A revisit whose response isn't in the folder has neither that name nor a size.
+    """
+    records = read_warc(spark, folder, payloads=False).where("record_type IN ('response', 'revisit')")
+    named, holder = F.col(name) if isinstance(name, str) else name, F.coalesce("refers_to", "record_id").alias("holder")
+    listed = materialize(records.select(named.alias("name"), "record_type", "payload_sha1", "payload_bytes", holder))
+    responses = listed.frame.where("record_type = 'response'").selectExpr("holder", "name AS original", "payload_bytes")
+    return join_parents(listed.frame.drop("payload_bytes"), responses, "holder", rows=listed.rows).selectExpr(
+        "name", "payload_bytes", "payload_sha1", "record_type", "if(record_type = 'revisit', original, NULL) refers_to"
+    )
+
+
 def _sha1_hex(labelled: str | None) -> str | None:
     """A SHA-1 digest that was given in base 32 or 16; None for any other kind."""
     algorithm, _, value = (labelled or "").partition(":")

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from civitally.llm.arc import ArchiveError, read_arc
 from civitally.llm.arc_conversion import convert_arc
-from civitally.llm.warc import compressed_record, parse_records, read_warc
+from civitally.llm.warc import compressed_record, parse_records, read_captures, read_warc
+from tests.frames import assert_rows
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 LARGE, SMALL = b"<p>" + "é".encode() * 498 + b"!", b"x" * 999
@@ -81,6 +83,22 @@ def test_both_versions_become_equivalent_records(spark, legacy, tmp_path):
     assert revisits == {(original.record_id, hashlib.sha1(LARGE).hexdigest(), HEAD.decode())}
 
 
+def test_random_crawls_are_deduplicated_as_comparing_all_payloads_says(spark, tmp_path):
+    draw, choices = random.Random(0), [b"", SMALL, TRICKY, LARGE, LARGE, *(LARGE + b"%d" % n for n in range(40))]
+    payloads = {f"http://a.example/{number:03}": draw.choice(choices) for number in range(200)}
+    for number, (opening, record) in enumerate([(OPENING, version_1), (SECOND[0], version_2)] * 2):
+        own = (record(url.encode(), b"20000101000000", HEAD + payloads[url]) for url in list(payloads)[number::4])
+        (tmp_path / f"{number}.arc").write_bytes(opening + b"".join(own))
+    convert_arc(spark, str(tmp_path), str(tmp_path / "new"), keep_least="url")
+
+    def expected(url, payload):
+        original = min(other for other in payloads if payloads[other] == payload) if len(payload) >= 1000 else url
+        reference = ("response", None) if original == url else ("revisit", original)
+        return url, len(payload), hashlib.sha1(payload).hexdigest(), *reference
+
+    assert_rows(read_captures(spark, str(tmp_path / "new"), "target_uri"), map(expected, payloads, payloads.values()))
+
+
 def test_a_second_run_writes_the_same_bytes_and_the_original_can_be_chosen(spark_at_scale, legacy, tmp_path):
     for name in ("one", "two"):
         convert_arc(spark_at_scale, legacy, str(tmp_path / name), keep_least=F.when(F.col("url").endswith("late"), 0))
