@@ -13,7 +13,7 @@ added up, and no rule links them beyond ``MAX_SLIPS``. That keeps apart siblings
 
 All who agree under a rule are compared with one anchor among them, and those pairs judge the rule. The ones that the
 anchor rejects get an anchor of their own, and so on until no two are left, so a busier relative or namesake hides
-nobody. That work is quadratic in the different people who agree. Some rules ask for a like id as well.
+nobody. They meet only through keys that any two who fit must share. Some rules ask for a like id as well.
 """
 
 import logging
@@ -30,6 +30,7 @@ from civitally.operators.dedup import keep_last
 from civitally.operators.graph import follow_links
 from civitally.operators.skew import Side, join_parents, join_spread
 from civitally.plans.citizens.registers import credible_birth_date, register_records
+from civitally.plans.citizens.slips import MAX_SLIPS, MIN_ID_DIGITS, candidate_pairs, slips
 from civitally.plans.citizens.spelling import learn_alphabet, plain_spelling, with_letters_replaced
 from civitally.sources.catalog import ParquetTables, Tables
 from civitally.workspace import Materialized, materialize
@@ -43,12 +44,9 @@ RULES = [*combinations(FIELDS, 2), ("name", "father", "dob"), *(("like_id", f) f
 # What exports put in a field that they have no value for.
 PLACEHOLDERS = ("NULL", r"\N")
 
-MAX_SLIPS = 2
 MIN_PRECISION = 0.8
 # A rule is credited in advance with this many links at MIN_PRECISION, so that a few judged links can't swing it.
 PRIOR_LINKS = 2
-# An id that was cut short says something about its owner if it has at least this many digits.
-MIN_ID_DIGITS = 8
 
 _SIGN_BIT = -(2**63)
 
@@ -190,7 +188,7 @@ def _link() -> list[Column]:
         lesser["identity"].alias("identity"),
         greater["identity"].alias("linked_to"),
         (known_digits >= NATIONAL_ID_DIGITS - 1).alias("is_judged"),
-        (_slips(F.col("of_anchor"), F.col("of_identity")) <= MAX_SLIPS).alias("is_plausible"),
+        (slips(F.col("of_anchor"), F.col("of_identity")) <= MAX_SLIPS).alias("is_plausible"),
     ]
 
 
@@ -221,26 +219,16 @@ def _fitting_pairs(compared: DataFrame) -> Materialized:
     members = compared.where("rejected IS NOT NULL").selectExpr("block", "rule", "rejected AS member")
     alike = members.groupBy("block", "member.of.digits", "member.of.name", "member.of.dob")
     with materialize(alike.agg(F.max("member").alias("anchor")).select("block", "anchor")) as anchors:
-        pairs = join_spread("block", Side(members), Side(anchors.frame, rows=anchors.rows))
-        fits = _slips(F.col("anchor.of"), F.col("member.of")) <= MAX_SLIPS
-        return materialize(pairs.where((F.col("member") < F.col("anchor")) & fits))
-
-
-def _slips(one: Column, other: Column) -> Column:
-    """How many typing slips would make one identity of the other. What either lacks needs none."""
-
-    def edits(a: Column, b: Column) -> Column:
-        distance = F.levenshtein(a, b, MAX_SLIPS)
-        return F.zeroifnull(F.when(distance < 0, MAX_SLIPS + 1).otherwise(distance))
-
-    is_cut = one["digits"].startswith(other["digits"]) | other["digits"].startswith(one["digits"])
-    in_id = F.when(is_cut, 0).otherwise(edits(one["digits"], other["digits"]))
-    # Clerks put 1 January for a day that isn't known. A wrong year is never just one slip, since siblings differ so.
-    same_year = F.year(one["dob"]) == F.year(other["dob"])
-    is_heaped = F.dayofyear(F.least(one["dob"], other["dob"])) == 1
-    in_dob = edits(one["dob"].cast("string"), other["dob"].cast("string"))
-    in_dob = F.when(same_year & is_heaped, 0).when(~same_year, in_dob + 1).otherwise(in_dob)
-    return in_id + edits(one["name"], other["name"]) + in_dob
+        ends = {"member": members, "anchor": anchors.frame}
+        pairs = materialize(candidate_pairs(*(rows.select("block", f"{end}.of.*") for end, rows in ends.items())))
+        described = pairs.frame
+        for end, rows in ends.items():
+            keyed = rows.withColumn("_key", F.struct("block", f"{end}.of.identity")).drop("block")
+            described = described.withColumn("_key", F.struct("block", F.col(end).alias("identity"))).drop(end)
+            described = join_parents(described, keyed, "_key", "inner", pairs.rows).drop("_key")
+        with pairs:
+            fits = slips(F.col("anchor.of"), F.col("member.of")) <= MAX_SLIPS
+            return materialize(described.where((F.col("member") < F.col("anchor")) & fits))
 
 
 def _best_links(proposed: DataFrame, later: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""The substring join and the overtaking counts against testing every pair. All names here are made up."""
+"""Joins that form few pairs or none, against testing every pair. All names and ids here are made up."""
 
 import random
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from civitally.operators.inversions import count_overtakings
 from civitally.operators.substring_join import candidate_pairs, join_containing
+from civitally.plans.citizens import slips
 from civitally.plans.citizens.watchlist import search_names
-from tests.frames import assert_rows, frame
+from tests.frames import assert_rows, frame, rows_of
 from tests.sample_sources import sources
 
 SYLLABLES = "ka lo mi ne su tra ban dil gul zar ah med vé 語 😀".split()
@@ -47,3 +49,28 @@ def test_overtakings_are_those_of_all_pairs(either_spark):
     queue = frame(either_spark, "id int, desk int, came int, went int", *rows)
     assert_rows(count_overtakings(queue, ["desk"], ["came"], ["went"], "id"), expected)
     assert count_overtakings(queue.where(F.lit(False)), ["desk"], ["came"], ["went"], "id").isEmpty()
+
+
+def test_no_two_people_within_few_slips_are_missed(spark):
+    draw = random.Random(0)
+
+    def person(number):
+        digits = "".join(draw.choices("01", [3, 1], k=draw.choice([8, 9, 11, 12, 13, 13, 13])))
+        born = date(draw.choice([1980, 1981, 1990, 2001]), draw.choice([1, 1, 11]), draw.choice([1, 1, 2, 21]))
+        return int(number < 30), number, draw.choice([digits, digits, None]), "a", draw.choice([born, born, None])
+
+    people = frame(spark, "block int, identity int, digits string, name string, dob date", *map(person, range(300)))
+    members, anchors = (people.select("block", F.struct("*").alias(end)) for end in ("a", "b"))
+    fitting = members.join(anchors, "block").where(slips.slips(F.col("a"), F.col("b")) <= slips.MAX_SLIPS)
+    expected = rows_of(fitting.where("a != b").select("block", "a.identity", "b.identity"))
+    assert len(expected) > 10_000 and expected <= rows_of(slips.candidate_pairs(people, people))
+
+
+def test_twice_the_namesakes_make_about_twice_the_comparisons(spark):
+    def comparisons(size):
+        """Every second person has their neighbour's id with a slip in its last digit."""
+        digits = "lpad(pmod(xxhash64(id div 2), 1000000000000), 12, '0') || id % 2 AS digits"
+        people = spark.range(size).selectExpr("0 AS block", "id AS identity", digits, "date'1990-01-01' AS dob")
+        return slips.candidate_pairs(people, people).count()
+
+    assert 5000 <= comparisons(5000) < 5050 and 10_000 <= comparisons(10_000) < 10_100
