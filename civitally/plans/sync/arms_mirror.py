@@ -83,9 +83,8 @@ def sync_mirror(
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {', '.join(MODES)}, not {mode!r}")
-    source = as_source(source)
-    offered, stored = _marks(source, destination, key)
-    pending = offered if stored.max_id is None else source.marks(key, above=stored.max_id)
+    source, stored = as_source(source), destination.marks(key)
+    offered, pending = source.marks_and_pending(key, stored.max_id)
     plan = plan_sync(offered, stored, pending, batch_size)
     log.info("%s holds %d rows and its source %d", destination.name, plan.target_rows, plan.source_rows)
 
@@ -96,8 +95,10 @@ def sync_mirror(
     elif mode == Mode.INCREMENTAL and pending.max_id is not None:
         for chunk in source.chunks(key, pending.min_id, pending.max_id, chunk_size):
             loaded += destination.upsert(one_row_per_id(source.between(key, *chunk), key, version), [key]).total
-    has_written = mode == Mode.FULL or loaded
-    check = _compared(destination, *(_marks(source, destination, key) if has_written else (offered, stored)))
+    if mode == Mode.FULL or loaded:
+        check = _compared(destination, source.marks(key) if source.is_live else offered, destination.marks(key))
+    else:
+        check = _compared(destination, offered, stored)
 
     run = RunReport(
         mode=Mode(mode),
@@ -152,15 +153,12 @@ def remove_deleted(
         before = destination.count()
         with materialize(rows_missing_from(destination.read().select(key), source.rows, [key])) as obsolete:
             removed = destination.swap(obsolete.frame).removed if obsolete.rows and not dry_run else 0
-        check = _compared(destination, *_marks(source, destination, key))
+        marks = run_together(destination.spark, lambda: source.marks(key), lambda: destination.marks(key))
+        check = _compared(destination, *marks)
         run = RunReport(Mode.DRY_RUN if dry_run else Mode.DELETE, before, check.target_rows, extracted=0)
         return DeletionReport(finish_run(destination, run), obsolete.rows, removed, check)
 
 
-def _marks(source: Source, destination: Destination, key: str) -> list[Marks]:
-    return run_together(destination.spark, lambda: source.marks(key), lambda: destination.marks(key))
-
-
 def _compared(destination: Destination, offered: Marks, stored: Marks) -> Reconciliation:
     check = reconcile(offered, stored)
     level = logging.INFO if check.verdict == IN_SYNC else logging.WARNING

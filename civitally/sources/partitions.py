@@ -34,7 +34,10 @@ def write_partitions(rows: DataFrame, under: Folder, by: Mapping[str, Column], o
     """
     folder = under.fresh("batch")
     if by:
-        rows = rows.withColumns(dict(by)).hint("rebalance", *by)
+        rows = rows.withColumns(dict(by))
+        # The hint does nothing without adaptive execution, which a stream's batches may lack.
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        rows = rows.hint("rebalance", *by) if is_adaptive else rows.repartition(*by)
     observed, observation = counted(rows)
     if by:
         observed = observed.sortWithinPartitions(*by, *order)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civitally.operators.incremental import Marks, delta_by_id, high_water_marks, numeric_id, require_width
 from civitally.sources.catalog import Tables
@@ -12,6 +13,9 @@ from civitally.sources.database import Database
 class Source:
     """Any frame. Spark works out its marks, and pushes ranges down to its files."""
 
+    # Whether rows may arrive while a job runs. A frame's files are listed once, when it is opened.
+    is_live = False
+
     def __init__(self, rows: DataFrame):
         self.rows = rows
 
@@ -19,6 +23,13 @@ class Source:
         """Of all rows, or of those whose id is ``above`` a mark."""
         return high_water_marks(delta_by_id(self.rows, key, above), key)
 
+    def marks_and_pending(self, key: str, mark: int | None) -> tuple[Marks, Marks]:
+        """The marks of all rows and of those above a mark, from one pass."""
+        chosen, ids = (F.lit(True), F.lit(True) if mark is None else numeric_id(key) > mark), numeric_id(key)
+        figures = (F.struct(F.count_if(rows), F.min(F.when(rows, ids)), F.max(F.when(rows, ids))) for rows in chosen)
+        whole, pending = self.rows.agg(*figures).first()
+        return Marks(*whole, None), Marks(*pending, None)
+
     def above(self, key: str, mark: int | None) -> DataFrame:
         return delta_by_id(self.rows, key, mark)
 
@@ -44,6 +55,8 @@ class Source:
 class DatabaseSource(Source):
     """A table whose database counts its rows itself, and hands over a range of ids on all connections at once."""
 
+    is_live = True
+
     def __init__(self, database: Database, name: str):
         super().__init__(database[name])
         self._database, self._name = database, name
@@ -51,6 +64,10 @@ class DatabaseSource(Source):
     def marks(self, key: str, above: int | None = None) -> Marks:
         return self._database.marks(self._name, key, above=above)
 
+    def marks_and_pending(self, key: str, mark: int | None) -> tuple[Marks, Marks]:
+        whole = self.marks(key)
+        return whole, whole if mark is None else self.marks(key, above=mark)
+
     def above(self, key: str, mark: int | None) -> DataFrame:
         if mark is None or not self._is_integer(key):
             return super().above(key, mark)
