@@ -2,7 +2,9 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder that holds the ``labels`` and the
 ``benchmark``. All but the last return the columns that they were given. Odd rows are treated as each stage's operator
-describes, so null and empty texts are copies of each other, and one of them reaches the end, with no tokens.
+describes, so null and empty texts are copies of each other, and one of them reaches the end, with no tokens. Of copies
+and repeated rows one stays, that with the least id. Texts of any length pass every stage whole, further columns travel
+along unchanged whatever their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
