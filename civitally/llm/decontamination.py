@@ -3,7 +3,8 @@
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A to Z lower-cased. Each shard of the
 documents gets a suffix array of its words where it is read, so the corpus is never shuffled. Every suffix of every
 benchmark item is then binary-searched in every shard, one word further at a time, for as long as anything matches.
-The benchmark is read in blocks, so it may be of any size.
+Suffixes that begin alike are searched for once. The benchmark is cut into words once, and stored and read in blocks, so
+it may be of any size.
 
 A *window* is ``window`` consecutive words of an item, or all the words of a shorter one. A document word is *hit* if
 it lies in an occurrence of a window.
@@ -26,6 +27,7 @@ from civitally.llm.texts import Words, map_texts, original_rows, text_batches, t
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _ITEMS_PER_BLOCK = 10_000
+_SHARD_BYTES = 8 << 20
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -53,7 +55,7 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks = _shared_items(benchmark)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _SHARD_BYTES):
             batch = batch.sort_by("doc_id")
             shard = _Shard(batch)
             for items in map(_Items, blocks):
@@ -76,8 +78,18 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _shared_items(benchmark: DataFrame) -> SharedBlocks:
-    items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "binary(string(text)) AS text")
-    return share(items.where("text IS NOT NULL"), _ITEMS_PER_BLOCK)
+    """One stored row for each block of items, with their ids and their ``Words``."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, _SHARD_BYTES):
+            words = _words_of(batch)
+            columns = {"item_ids": batch["item_id"], **vars(words), "vocabulary": words.vocabulary.cast(pa.binary())}
+            yield pa.record_batch({name: arrays.lists_of([0, len(own)], own) for name, own in columns.items()})
+
+    items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "binary(string(text)) AS text").dropna()
+    blocks = items.repartition(items.count() // _ITEMS_PER_BLOCK + 1)
+    columns = "item_ids array<string>, vocabulary array<binary>, ids array<long>, offsets array<long>"
+    return share(blocks.mapInArrow(cut, columns), block_rows=1)
 
 
 def _judged(rows: DataFrame, benchmark: DataFrame, window: int, min_percent: float) -> DataFrame:
@@ -96,22 +108,25 @@ def _judged(rows: DataFrame, benchmark: DataFrame, window: int, min_percent: flo
         "longest_match long, longest_match_at long"
     )
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
-    return map_texts(rows, measure, columns).withColumn("contaminated", contaminated)
+    return map_texts(rows, measure, columns, _SHARD_BYTES).withColumn("contaminated", contaminated)
+
+
+def _words_of(rows: pa.RecordBatch) -> Words:
+    return Words.split(rows["text"].to_pylist(), _SEPARATORS).terminated()
 
 
 class _Texts:
     """The words of some rows, each text followed by an end, and the row that owns each position."""
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch):
-        self.words = Words.split(rows["text"].to_pylist(), _SEPARATORS).terminated()
-        self.sizes = self.words.counts - 1
-        self.owners = np.repeat(np.arange(len(rows)), self.words.counts)
+    def __init__(self, words: Words):
+        self.words, self.sizes = words, words.counts - 1
+        self.owners = np.repeat(np.arange(len(self.sizes)), words.counts)
 
 
 class _Items(_Texts):
     def __init__(self, block: pa.Table):
-        super().__init__(block)
-        self.ids = block["item_id"].combine_chunks()
+        self.ids, vocabulary, ids, offsets = (column[0].values for column in block.columns)
+        super().__init__(Words(vocabulary.cast(pa.large_binary()), ids.to_numpy(), offsets.to_numpy()))
 
 
 @dataclass(frozen=True)
@@ -129,9 +144,13 @@ class _Match:
 
 class _Shard(_Texts):
     def __init__(self, batch: pa.RecordBatch):
-        super().__init__(batch)
-        self._symbols = self.words.ids + 1
+        super().__init__(_words_of(batch))
+        self._symbols, self._alphabet = self.words.ids + 1, len(self.words.vocabulary) + 1
         self._suffixes = suffix_array(self._symbols)
+        # As many first words of each suffix as fit in one number. Most searches end within these.
+        self._head_words, self._heads = min(3, 63 // self._alphabet.bit_length()), 0
+        for depth in range(self._head_words):
+            self._heads = self._heads * self._alphabet + np.append(self._symbols, [0, 0])[self._suffixes + depth]
 
     def matches(self, items: _Items) -> Iterator[_Match]:
         """The matches of 1, 2, 3 ... words. Each length's ranks are searched for within those of the one before."""
@@ -141,7 +160,8 @@ class _Shard(_Texts):
         match = _Match(0, starts, np.zeros_like(starts), np.full_like(starts, len(self._suffixes)))
         for length in count(1):
             wanted = symbols[match.suffixes + match.length]
-            low, high = self._bisect(match, wanted), self._bisect(match, wanted + 1)
+            distinct, copies = arrays.dense_ranks(match.low * self._alphabet + wanted)
+            low, high = (self._bisect(match.only(distinct), wanted[distinct] + step)[copies] for step in (0, 1))
             match = _Match(length, match.suffixes, low, high).only(low < high)
             if not len(match.suffixes):
                 return
@@ -158,6 +178,10 @@ class _Shard(_Texts):
 
     def _bisect(self, match: _Match, wanted: np.ndarray) -> np.ndarray:
         """Within each range, the first suffix whose next word is at least the ``wanted`` one."""
+        if match.length < self._head_words:
+            unit = self._alphabet ** (self._head_words - match.length - 1)
+            matched = self._heads[match.low] // (unit * self._alphabet)
+            return np.searchsorted(self._heads, (matched * self._alphabet + wanted) * unit)
         low, high = match.low.copy(), match.high.copy()
         while len(pending := np.flatnonzero(low < high)):
             middle = (low[pending] + high[pending]) >> 1

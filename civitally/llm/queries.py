@@ -61,7 +61,7 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document lie in 13 consecutive words of a benchmark item, and of which items."""
+    """How many words of every document lie in 13 consecutive ones of which benchmark items, and its longest quote."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).selectExpr(
         "doc_id",
@@ -70,6 +70,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
+        "longest_match",
+        "longest_match_at",
     )
 
 
