@@ -81,7 +81,7 @@ def fit_toxicity(
     ):
         examples = sample.frame.join(F.broadcast(kept.frame), "doc_id", "left_semi")
         sightings = sized_for(_sightings(examples), kept.rows * _NEW_TERMS_PER_EXAMPLE)
-        learnt, doubted = _learn_slurs(sightings, roles["slur"].split())
+        learnt, doubted = _learn_slurs(sightings, roles)
         read = _with_readings(examples, Grammar(learnt, roles, costs, doubted)).toArrow().sort_by("doc_id")
     weights, costs = _fit_scale_and_costs(read, costs)
     return ToxicityModel(Grammar(learnt, roles, costs, doubted), weights)
@@ -137,17 +137,20 @@ def _unrelated(sample: DataFrame) -> DataFrame:
     return firsts.groupBy("doc_id", "own").count().where("count >= own").select("doc_id")
 
 
-def _learn_slurs(sightings: DataFrame, listed: list[str]) -> tuple[dict[str, float], dict[str, float]]:
+def _learn_slurs(sightings: DataFrame, roles: Mapping[str, str]) -> tuple[dict[str, float], dict[str, float]]:
     """The terms that go with toxicity, and the listed slurs, each with the share of its sightings that are toxic.
 
-    A term is learnt if most of them are, with a likelihood ratio beyond what chance gives among all terms tried.
+    A term is learnt if most of them are, with a likelihood ratio beyond what chance gives among all terms tried. A
+    listed adjective wasn't found by trying, and needs no such ratio.
     """
+    listed, adjectives = (roles.get(role, "").split() for role in ("slur", "adjective"))
     totals = {"toxic": F.sum("toxic"), "all": F.expr("sum(toxic + clean)")}
     with materialize(sightings.where("toxic + clean > 1"), **totals) as terms:
         usual = ((terms.measures["toxic"] or 0) + 1) / ((terms.measures["all"] or 0) + 2)
         own = F.expr("(toxic + 0.5d) / (toxic + clean + 1)")
         ratio = F.col("toxic") * F.log(own / usual) + F.col("clean") * F.log((1 - own) / (1 - usual))
-        telling = terms.frame.where("recurs AND toxic > clean").where(ratio > math.log(terms.rows + 1))
+        is_no_accident = (ratio > math.log(terms.rows + 1)) | F.col("term").isin(adjectives)
+        telling = terms.frame.where("recurs AND toxic > clean").where(is_no_accident)
         best = telling.select("term", "toxic", "clean", own).collect()
         revised = F.expr(f"(toxic + {_PRIOR_SIGHTINGS}) / (toxic + clean + {_PRIOR_SIGHTINGS})")
         seen = dict(terms.frame.where(F.col("term").isin(listed)).select("term", revised).collect())
