@@ -26,12 +26,14 @@ class Rule(NamedTuple):
     only_beside: str | None = None
 
 
-# Tags such as "License:" read as "licensed under" once normalised.
+# Tags such as "License: MIT" and phrases such as "MIT licensed" read as "licensed under mit" once normalised.
+_GRANTING = (
+    r"(?:licensed|released|distributed|available|published|provided|modify it|licenses .{1,60}?) under"
+    r"|under(?= the terms)|(?:governed by|covered by|subject to|bound by)(?=.{0,120}(?:licens|gpl))"
+)
 _GRANT = (
-    r"\b(?=[lrdapmgsb])(?<!\b(?:not|never|longer) (?:\w{1,12} )?)"
-    r"(?:(?:licensed|released|distributed|available|published|provided|modify it|licenses .{1,60}?) under"
-    r"|governed by|subject to|bound by)(?: .{1,60}? (?:or|and))?"
-    r"(?: the terms(?: and conditions)? of| either)?(?: the| an?| this)?"
+    rf"\b(?={_GRANTING})(?<!\b(?:not|never|longer) (?:\w{{1,12}} )?(?:\w{{1,12}} )?)(?:{_GRANTING})"
+    r"(?: .{1,60}? (?:or|and))?(?: the terms(?: and conditions)? of| either| osi approved)?(?: the| an?| this)?"
 )
 _COMMONS = rf"(?:{_GRANT} (?:cc by|creative commons attribution)|^attribution(?=.{{0,30}} 3\.0 unported))"
 _NONCOMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
@@ -40,6 +42,7 @@ _GNU = r"\b(?:[al]?gpl|general public license)\b\D{0,80}?"
 # The wording of licence notices, as it reads once normalised. Each pattern may match anywhere in a sentence.
 SENTENCES = {
     "MIT_NOTICE": rf"{_GRANT} mit\b(?! 0\b)",
+    "MIT_TITLE": "^(?:the )?mit license(?: mit)?(?:$| copyright)",
     "MIT0_NOTICE": rf"{_GRANT} mit 0\b",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_CONDITION": "the above copyright notice and this permission notice.{0,40} shall be included",
@@ -101,6 +104,7 @@ SENTENCES = {
     "CC_V4": rf"{_COMMONS}.{{0,40}} 4\.0",
     "CC0_NOTICE": rf"{_GRANT} (?:cc0|creative commons zero)|^cc0 1\.0 universal$",
     "UNLICENSE": rf"this is free and unencumbered software released into the public domain|{_GRANT} unlicense\b",
+    "PUBLIC_DOMAIN": r"(?<!\bnot )\b(?:dedicated to|placed in(?:to)?|is released into) the public domain",
     "NO_SELLING": "the license does not grant to you the right to sell the software",
     "NO_WARRANTY": "as is.{0,40} (?:without|express or implied) warrant|without any warranty|disclaims all warranties",
     "NO_LIABILITY": "in no event shall .{1,80} be liable",
@@ -178,7 +182,10 @@ RULES = [
     *_commons_rules("CC-BY", "permissive"),
     Rule("CC0-1.0", "public-domain", "CC0_NOTICE"),
     Rule("Unlicense", "public-domain", "UNLICENSE"),
+    Rule("Public-Domain", "public-domain", "PUBLIC_DOMAIN"),
     Rule("Commons-Clause", "restricted", "NO_SELLING"),
+    # Variants of the MIT licence keep its title, so that counts only without a text.
+    Rule("MIT", "permissive", "MIT_TITLE", only_beside="COPYRIGHT RIGHTS_RESERVED"),
     # Many open notices reserve all rights before or after they grant some, so this alone proves little.
     Rule("All-Rights-Reserved", "proprietary", "RIGHTS_RESERVED", only_beside="COPYRIGHT NO_WARRANTY NO_LIABILITY"),
 ]

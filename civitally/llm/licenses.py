@@ -21,6 +21,7 @@ _NORMALISATION = (
     ("licenc", "licens"),
     (r"n['’]t\b|(?<=\bcan)not\b", " not"),
     (r"\bspdx-license-identifier\b|\blicense[\"']?\s*[:=]|@license\b", " licensed under "),
+    (r"\b((?:mit|isc|zlib|bsd|[al]?gpl|mpl|apache)(?:[- ]?v?\d[\w.+-]{0,9})?)[- ]licensed\b", "licensed under $1"),
     (r"[^a-z0-9.+]+|(?<!\d)[.+]|\.(?!\d)", " "),
     (r"(?:\b|(?<=gpl))v *(?=\d)", " version "),
     (" +", " "),

@@ -114,6 +114,13 @@ NOTICES = [
     ("GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007", ["AGPL-3.0-only"], "copyleft"),
     ("Creative Commons Legal Code\n\nAttribution-NoDerivs 3.0 Unported\n\n", ["CC-BY-ND-3.0"], "restricted"),
     (f"You agree to be bound by the terms and conditions of this {COMMONS} License.", ["CC-BY-SA-4.0"], "copyleft"),
+    ("The core is MIT-licensed, the plug-ins are GPLv2 licensed.", ["GPL-2.0-only", "MIT"], "copyleft"),
+    ("It is no longer MIT licensed.", [], "unknown"),
+    ("You may use and modify this code under the terms of the zlib license.", ["Zlib"], "permissive"),
+    ("Classifier: License :: OSI Approved :: MIT License", ["MIT"], "permissive"),
+    (f"The MIT License (MIT)\n\n{RESERVED}", ["MIT"], "permissive"),
+    ("This file is placed in the public domain.", ["Public-Domain"], "public-domain"),
+    ("The terms are subject to MIT approval.", [], "none"),
     ("Mozilla Public License 2.0 is one that we considered.", [], "unknown"),
     ("Er kam mit dem Apache unter die Brücke.", [], "none"),
 ]
@@ -146,7 +153,7 @@ def test_whole_licence_texts(spark):
 
 
 def test_every_licence_is_known_by_its_tag(spark):
-    names = sorted({rule.license for rule in RULES} - {"All-Rights-Reserved", "Commons-Clause"})
+    names = sorted({rule.license for rule in RULES} - {"All-Rights-Reserved", "Commons-Clause", "Public-Domain"})
     found = scan(spark, [f"#!/bin/sh\n# SPDX-License-Identifier: {name}\n" for name in names])
     assert [row.licenses for row in found] == [[name] for name in names]
 
