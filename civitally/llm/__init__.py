@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: filtering, deduplication, scoring and token output.
+"""Preparing text corpora for training language models: filtering, deduplication, scoring, mixing and token output.
 
 Operators take a frame of documents with an integer ``doc_id`` and a ``text``. Those that measure return ``doc_id``
 and their own columns. Those that filter or edit return the caller's columns, whatever they are called.

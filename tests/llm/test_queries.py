@@ -14,10 +14,24 @@ from civitally.llm import queries
 from civitally.llm.__main__ import main
 from civitally.llm.merge_dropout import decode_pieces
 from civitally.sources.catalog import read_table, table_path
+from tests.bare_executors import run_without_the_package
 from tests.comparison import assert_matches_sql
 from tests.frames import assert_rows, frame
 from tests.llm.corpus import documents, prose
 
+ALL_QUERIES = """
+import inspect
+
+import corpus_pipeline
+from civitally.llm import queries
+from civitally.session import run_together
+
+functions = [function for _, function in inspect.getmembers(queries, inspect.isfunction)]
+runs = [run for run in functions if list(inspect.signature(run).parameters) == ["spark", "data_dir"]]
+runs.append(corpus_pipeline.run)
+assert len(runs) == 13 and all(run_together(spark, *(lambda run=run: run(spark, data_dir).collect() for run in runs)))
+"""
+
 
 @pytest.mark.parametrize(
     "query", [queries.repeated_bytes, queries.benchmark_overlap, queries.nearest_embeddings, queries.source_divergences]
@@ -50,6 +64,10 @@ def test_the_command_line_writes_a_querys_result(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "licenses")).count() == read_table(spark, small_dir, "documents").count()
 
 
+def test_the_executors_need_not_have_the_package(small_dir, tmp_path):
+    run_without_the_package(ALL_QUERIES, small_dir, tmp_path)
+
+
 def decoded_pipeline(spark, folder, rows, benchmark):
     extras = {"n_chars": F.length("text").cast("long"), "score": F.lit(None).cast("int"), "row": F.lit("clash")}
     tables = {
@@ -63,7 +81,7 @@ def decoded_pipeline(spark, folder, rows, benchmark):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    original, passage, question, unnamed = prose(1, 2000), prose(2, 60), prose(3, 30), prose(4, 50)
+    original, passage, question, unnamed = prose(1, 400_000), prose(2, 60), prose(3, 30), prose(4, 50)
     rows = [
         # The insult is made up for the test.
         (1, f"You are an idiot. {passage}"),
