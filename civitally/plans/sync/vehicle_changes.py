@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from civitally.operators.bloom import KeyFilter
 from civitally.operators.changes import Changes
 from civitally.operators.checksums import differing_groups
+from civitally.operators.incremental import Marks
 from civitally.operators.shaping import as_struct, union_all
 from civitally.plans.sync.reloading import ReloadReport, only_applications
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
@@ -61,7 +62,7 @@ def sync_vehicle_changes(
     destination.require_columns(as_struct(LAYOUT).fieldNames())
     with destination.exclusive():
         rows_before = destination.count()
-        touched = materialize(touched_applications(tables, changes), first=F.min(KEY), last=F.max(KEY))
+        touched = materialize(touched_applications(tables, changes), min_id=F.min(KEY), max_id=F.max(KEY))
         reloaded, swapped = touched, SwapCounts(0, 0)
         if touched.rows:
             reloaded, swapped = _reload(tables, touched, destination, as_of)
@@ -73,7 +74,7 @@ def sync_vehicle_changes(
 def _reload(
     tables: Tables, touched: Materialized, destination: Destination, as_of: date
 ) -> tuple[Materialized, SwapCounts]:
-    nearby = destination.between(KEY, touched.measures["first"], touched.measures["last"])
+    nearby = destination.near(touched.frame, KEY, Marks(touched.rows, **touched.measures, max_day=None))
     wanted = KeyFilter(touched.frame, touched.rows)
     with materialize(vehicle_facts(only_applications(tables, VEHICLE, touched), as_of)) as present:
         # The stored facts are summed before they are cut exactly, so that none of them is shuffled.

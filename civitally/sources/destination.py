@@ -99,6 +99,10 @@ class Destination(ABC):
         """The rows in a closed range of ids."""
         return self.read().where(numeric_id(key).between(first, last))
 
+    def near(self, rows: DataFrame, key: str, span: Marks) -> DataFrame:
+        """The stored rows that share an id with ``rows``, whose marks are ``span``, and some of their neighbours."""
+        return self.between(key, span.min_id or 0, span.max_id or 0)
+
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], within: tuple[int, int] | None = None) -> int:
         """Append those of ``rows`` (one per key) whose key isn't stored yet, and count them.
 

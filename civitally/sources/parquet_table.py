@@ -98,6 +98,15 @@ class ParquetTable(Destination):
         nearby = self._read(version, [UNRANGED, *map(str, ranges.numbers_between(first, last))])
         return nearby.where(F.col(key).between(first, last))
 
+    def near(self, rows: DataFrame, key: str, span: Marks) -> DataFrame:
+        """Only the ranges that hold one of the ids are opened, so a few late ids don't bring in all between."""
+        version, first, last = self._current(), span.min_id or 0, span.max_id or 0
+        ranges = _fitting(_ranges_of(version), rows.select(key))
+        if ranges is None or len(ranges.numbers_between(first, last)) <= 2:
+            return self.between(key, first, last)
+        (reached,) = rows.agg(F.collect_set(ranges.number().cast("string"))).first()
+        return self._read(version, [UNRANGED, *reached]).where(F.col(key).between(first, last))
+
     def replace(self, rows: DataFrame, note: Note | None = None) -> int:
         """The table also takes on the columns of ``rows``."""
         base, layout = self._latest(), frame_schema(rows.schema)

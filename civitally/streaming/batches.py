@@ -22,13 +22,12 @@ class Batch:
         self.size = self.span.row_count
 
     def related(self, table: DataFrame | Destination) -> DataFrame:
-        """The part of a table that can match the batch. Of a destination, only the span's folders are listed."""
-        first, last = self.span.min_id or 0, self.span.max_id or 0
+        """The part of a table that can match the batch. Other files are skipped, and other rows not shuffled."""
         if isinstance(table, Destination):
-            in_range = table.between(self.key, first, last)
+            nearby = table.near(self.rows, self.key, self.span)
         else:
-            in_range = table.where(F.col(self.key).between(first, last))
-        return narrowed_to(in_range, self.rows, self.key, self.size)
+            nearby = table.where(F.col(self.key).between(self.span.min_id, self.span.max_id))
+        return narrowed_to(nearby, self.rows, self.key, self.size)
 
     def unseen_in(self, table: DataFrame | Destination, *more_keys: str) -> DataFrame:
         """The rows whose key, together with any ``more_keys``, the table lacks; each of them once."""

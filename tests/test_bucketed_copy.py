@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitally.operators.skew import MIN_SLICE_ROWS_SETTING
-from civitally.plans.sync.hunting_history import paid_history
-from civitally.plans.sync.hunting_snapshot import snapshot_rows
+from civitally.plans.sync.hunting_history import hunting_history_full_load, paid_history
+from civitally.plans.sync.hunting_snapshot import hunting_snapshot_full_load, snapshot_rows
 from civitally.plans.sync.hunting_tables import copy_hunting_sources, hunting_rows
 from civitally.plans.systems import REPORT_DATE
 from civitally.sources.bucketed import BucketedCopy
@@ -35,7 +35,8 @@ def test_no_build_shuffles_even_after_rows_were_added(session, small_dir, tmp_pa
     for rows, direct in zip(built, (paid_history(tables, REPORT_DATE), snapshot_rows(tables)), strict=True):
         assert plan_of(rows).count(") SortMergeJoin") == 2 and ") Exchange" not in plan_of(rows)
         assert shuffled_rows(rows) == 0 < shuffled_rows(direct)
-        assert rows_of(rows) == rows_of(direct)
+    loaded = hunting_history_full_load(session, small_dir), hunting_snapshot_full_load(session, small_dir)
+    assert list(map(rows_of, built)) == list(map(rows_of, loaded))
 
 
 def test_crowded_keys_are_kept_out_of_the_buckets(session, tmp_path):

@@ -133,12 +133,13 @@ def test_a_change_neither_names_files_nor_looks_into_other_ranges(spark, tmp_pat
     session.conf.set("spark.sql.files.maxRecordsPerFile", "20")
     table = ParquetTable(session, str(tmp_path))
     table.append(valued(session.range(800), "old"), ["id"])
-    files, nearby = table.read().inputFiles(), table.between("id", 5, 9).inputFiles()
-    assert len(files) >= 40 >= 5 * len(nearby) and ".parquet" not in str(table.versions.latest())
+    files = table.read().inputFiles()
+    nearby = [file for number in (5, 795) for file in table.between("id", number, number).inputFiles()]
+    assert len(files) >= 40 >= 3 * len(nearby) and ".parquet" not in str(table.versions.latest())
     # The other ranges' files are ruined for the test, so that opening any of them would fail.
     for file in set(files) - set(nearby):
         Path(unquote(file.removeprefix("file://"))).write_bytes(b"ruined")
-    arrived = valued(session.range(5, 10), "recent")
+    arrived = valued(session.range(5, 800, 790), "recent")
     Batch(arrived, "id").merge_latest(table, arrived, ["id"], ["value"])
     assert_rows(table.between("id", 4, 5), [(4, "old"), (5, "recent")])
 
