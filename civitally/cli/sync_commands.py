@@ -102,6 +102,7 @@ def add_to(commands) -> None:
     parser.add_argument("--force-full", action="store_true", help="copy the sources anew, with edits and deletions")
 
     parser = add_job(commands, "vehicle-facts", vehicle, *both_ends)
+    parser.add_argument("--limit", type=positive, help="for a trial, load only the first so many applications")
     parser.add_argument("--as-of", **_AS_OF)
     parser.add_argument("--force-full", **_FORCE_FULL)
     parser.add_argument("--dry-run", **_DRY_RUN)
@@ -237,7 +238,7 @@ def vehicle(run: Run) -> dict:
     options = run.options
     if options.create and not options.dry_run:
         run.destination.create(vehicle_facts.LAYOUT)
-    flags = (options.force_full, options.dry_run)
+    flags = (options.force_full, options.dry_run, options.limit)
     return vehicle_facts.sync_vehicle_facts(run.source, run.destination, options.as_of, *flags).as_dict()
 
 

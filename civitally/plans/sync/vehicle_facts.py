@@ -18,6 +18,7 @@ from civitally.functions.identity import decode_gender, resolve_party
 from civitally.operators.joins import join_lookup, narrowed_to
 from civitally.operators.shaping import as_struct, conform, union_systems
 from civitally.operators.skew import Side, SpreadJoin, join_parents, join_spread
+from civitally.plans.sync.reloading import only_applications
 from civitally.plans.sync.runs import Mode, RunReport, finish_run
 from civitally.plans.systems import REPORT_DATE, VEHICLE, code_list, current_owners, of_system, paid_vouchers
 from civitally.session import run_together
@@ -25,6 +26,7 @@ from civitally.sources.catalog import ParquetTables, Tables
 from civitally.sources.destination import Destination
 from civitally.sources.parquet_table import ParquetTable
 from civitally.sources.source import source_of
+from civitally.workspace import materialize
 
 KEY = "application_id"
 
@@ -150,19 +152,34 @@ def count_vehicle_facts(tables: Tables, after_id: int | None = None) -> int:
     return sizes.selectExpr("zeroifnull(sum(parties * payments * notes * coalesce(steps, 1)))").first()[0]
 
 
+def _first_with_facts(tables: Tables, after_id: int | None, limit: int) -> DataFrame:
+    inputs = _inputs(tables, after_id)
+    paid = inputs.applications.select(KEY).join(inputs.payments.select(KEY).distinct(), KEY)
+    return paid.join(inputs.notes.select(KEY).distinct(), KEY).orderBy(KEY).limit(limit)
+
+
 def sync_vehicle_facts(
-    tables: Tables, destination: Destination, as_of: date, force_full: bool = False, dry_run: bool = False
+    tables: Tables,
+    destination: Destination,
+    as_of: date,
+    force_full: bool = False,
+    dry_run: bool = False,
+    limit: int | None = None,
 ) -> RunReport:
     """Append the facts of the applications above the destination's greatest id, all in one commit.
 
     Rows above a mark are counted first, which is all that a dry run does. Later payments and history of lower ids
     load with ``vehicle_backfill``, or with ``force_full``, which rebuilds the table. Facts are stored in application
     order, so that mending a few applications rewrites only their neighbours.
+
+    A trial run takes only the first ``limit`` paid applications. It takes them whole, so the next run can carry on.
     """
     destination.require_columns(as_struct(LAYOUT).fieldNames())
     with nullcontext() if dry_run else destination.exclusive():
         marks = destination.marks(KEY)
         after_id, found, loaded = None if force_full else marks.max_id, None, 0
+        if limit is not None:
+            tables = only_applications(tables, VEHICLE, materialize(_first_with_facts(tables, after_id, limit)))
         if dry_run or after_id is not None:
             found = count_vehicle_facts(tables, after_id)
         if found != 0 and not dry_run:

@@ -125,6 +125,15 @@ def test_backfilling_neighbouring_applications_rewrites_few_ranges(spark, data_r
     assert len(before) >= 8 and len({file.split("/")[-2] for file in before ^ after}) <= 2
 
 
+def test_a_trial_loads_whole_applications_and_the_next_run_carries_on(spark, tmp_path):
+    (tables, _), destination = states(spark), ParquetTable(spark, str(tmp_path))
+    destination.create(LAYOUT)
+    sync_vehicle_facts(tables, destination, REPORT_DATE, limit=2)
+    assert_rows(destination.read().select("application_id"), zip([0, 2, 2]))
+    sync_vehicle_facts(tables, destination, REPORT_DATE)
+    assert rows_of(destination.read()) == rows_of(vehicle_facts(tables, REPORT_DATE))
+
+
 def test_the_snapshot_follows_changes_to_posts_and_vouchers_alone(spark, tmp_path):
     applications = [{"id": number, "updated_at": january(1)} for number in range(5)]
     earlier = sources(spark, hunting_applications=applications, vouchers=[payment(1, 1), payment(2, 2)])
