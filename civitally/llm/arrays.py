@@ -1,5 +1,7 @@
 """NumPy idioms that the operators share inside their tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,6 +9,20 @@ import pyarrow as pa
 
 SPANS = "array<struct<start: long, end: long>>"
 
+_STRETCH = 4096
+# The GNU C library's M_MMAP_THRESHOLD and M_TRIM_THRESHOLD, and the bytes to set them to.
+_ALLOCATOR_LIMITS = {-3: 32 << 20, -1: 256 << 20}
+
+
+def reuse_freed_memory() -> None:
+    """Have this process keep the pages of freed arrays for the next block, which needs just as many.
+
+    By default they go back to the system, and on a virtual machine fetching them again can take a third of the time.
+    """
+    if sys.platform == "linux" and (mallopt := getattr(ctypes.CDLL(None), "mallopt", None)):
+        for parameter, size in _ALLOCATOR_LIMITS.items():
+            mallopt(parameter, size)
+
 
 def mix(values: np.ndarray | int) -> np.ndarray | int:
     """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64. Zero stays zero."""
@@ -46,8 +62,11 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     part_bits = 63 - index_bits
     order = index
     for shift in range(0, int(keys.max(initial=0)).bit_length(), part_bits):
-        part = (keys[order] >> shift if shift else keys) & ((1 << part_bits) - 1)
-        moved = np.sort(part << index_bits | index) & ((1 << index_bits) - 1)
+        moved = (keys[order] >> shift if shift else keys) & ((1 << part_bits) - 1)
+        moved <<= index_bits
+        moved |= index
+        moved.sort()
+        moved &= (1 << index_bits) - 1
         order = order[moved] if shift else moved
     return order
 
@@ -57,16 +76,22 @@ def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = sort_order(keys)
     is_first = differs_from_previous(keys[order])
     ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(is_first) - 1
-    return order[is_first], ranks
+    ranks[order] = np.cumsum(is_first)
+    ranks -= 1
+    return order.compress(is_first), ranks
 
 
 def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each ``wanted`` key stands among ascending ``keys``, or -1. Searching in order spares the cache."""
+    """Where each ``wanted`` key stands among ascending ``keys``, or -1."""
     order, places = sort_order(wanted), np.empty(len(wanted), np.int64)
     wanted = wanted[order]
-    found = np.searchsorted(keys, wanted)
-    places[order] = np.where(keys.take(found, mode="clip") == wanted, found, -1) if len(keys) else -1
+    # Each stretch of the wanted keys is searched for only among the keys that it spans.
+    for start in range(0, len(wanted), _STRETCH):
+        some = wanted[start : start + _STRETCH]
+        low, high = np.searchsorted(keys, some[[0, -1]])
+        found = np.searchsorted(keys[low:high], some) + low
+        is_there = keys.take(found, mode="clip") == some if len(keys) else False
+        places[order[start : start + _STRETCH]] = (found + 1) * is_there - 1
     return places
 
 

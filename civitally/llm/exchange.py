@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civitally.llm.arrays import differs_from_previous, offsets_of, sort_order
+from civitally.llm.arrays import differs_from_previous, offsets_of, reuse_freed_memory, sort_order
 from civitally.llm.texts import total_bytes
 from civitally.operators.shaping import no_rows
 from civitally.operators.skew import task_count
@@ -30,7 +30,15 @@ from civitally.workspace import Materialized, materialize, new_folder
 MESSAGES = "sender int, receiver int, kind string, payload binary"
 
 _SMALLEST_USEFUL_PART_BYTES = 128 << 10
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Starting a Python task costs about as much as a light step on one block.
+_GROUPS_PER_TASK = 12
+_STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Messages are compressed already.
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    # Arrow pools small buffers, but allocates each large one anew.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 
 Step = Callable[[int, pa.Table], pa.Table]
 
@@ -40,12 +48,16 @@ def part_count(spark: SparkSession, size: int, part_bytes: int) -> int:
     return max(1, math.ceil(size / part_bytes), min(task_count(spark), size // _SMALLEST_USEFUL_PART_BYTES))
 
 
-def grouped(df: DataFrame, number: str) -> GroupedData:
-    """Deal numbered groups to the tasks in turn.
+def grouped(df: DataFrame, number: str, groups: int | None = None) -> GroupedData:
+    """Deal numbered groups to the tasks in turn. If it is known how many ``groups`` there are, each task gets several.
 
     Hashing would give some tasks several times their share, and adaptive execution takes few bytes for little work.
     """
-    return df.repartitionById(task_count(df.sparkSession), number).groupBy(number)
+    spark, tasks = df.sparkSession, task_count(df.sparkSession)
+    if groups is not None:
+        cores = spark.sparkContext.defaultParallelism
+        tasks = min(tasks, cores * math.ceil(max(groups, 1) / (cores * _GROUPS_PER_TASK)))
+    return df.repartitionById(tasks, number).groupBy(number)
 
 
 @dataclass(frozen=True)
@@ -79,19 +91,21 @@ def _in_block_order(block: pa.Table) -> pa.Table:
     return block.drop_columns("block").sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def at_receivers(messages: DataFrame, step: Step, columns: str = MESSAGES) -> DataFrame:
+def at_receivers(messages: DataFrame, step: Step, count: int | None = None, columns: str = MESSAGES) -> DataFrame:
     """The ``columns`` that ``step`` makes of each receiver's number and all its messages. Notes pass by."""
 
     def answer(key: tuple, received: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         return step(number, received) if (number := key[0].as_py()) >= 0 else received
 
-    return grouped(messages, "receiver").applyInArrow(answer, columns)
+    return grouped(messages, "receiver", count).applyInArrow(answer, columns)
 
 
 def at_each(messages: DataFrame, kind: str, step: Step, columns: str = MESSAGES) -> DataFrame:
     """The same without a shuffle, for a ``kind`` of which every receiver has one message."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for message in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             yield from step(message["receiver"][0].as_py(), pa.table(message)).to_batches()
 
@@ -114,7 +128,7 @@ def store(df: DataFrame, **measures: Column) -> Materialized:
     Spark has only a session's setting for that, so the query runs in a copy of its session, and no other is affected.
     """
     spark, twin = df.sparkSession, df.sparkSession.newSession()
-    for setting, value in (spark.conf.getAll | {_SHUFFLE_CLEANUP_SETTING: "true"}).items():
+    for setting, value in (spark.conf.getAll | _STORING_SETTINGS).items():
         if twin.conf.isModifiable(setting):
             twin.conf.set(setting, value)
     stored = materialize(no_rows(twin, df.schema).union(df), new_folder(spark, "step"), **measures)

@@ -14,7 +14,7 @@ from civitally.llm.repeated_spans import find_repeated_spans
 from civitally.llm.simhash import near_duplicate_groups
 from civitally.llm.source_divergence import audit_sources
 from civitally.llm.source_mixing import cyclic_weights, plan_mix
-from civitally.llm.suffix_tree_model import fit_suffix_tree
+from civitally.llm.suffix_tree_model import fit_and_score
 from civitally.llm.token_store import read_token_store, write_token_store
 from civitally.llm.toxicity import ToxicityModel, fit_toxicity
 from civitally.sources.catalog import read_table
@@ -53,9 +53,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a suffix tree that was learnt from six sevenths of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 7)
-    model = fit_suffix_tree(docs.where(~held_out))
+    model, scores = fit_and_score(docs, train_on=~held_out)
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

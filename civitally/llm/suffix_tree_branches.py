@@ -8,6 +8,7 @@ from elsewhere is the probability of a token after a stem.
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from civitally.llm import arrays
@@ -40,13 +41,14 @@ class Branches:
             oldest = older[rows]
             members, ranks = arrays.dense_ranks((nodes + len(stems.keys)) * stems.width + oldest)
             is_frequent = (np.bincount(ranks) >= min_count) & (oldest[members] != UNKNOWN)
-            members, numbers = members[is_frequent], sum(map(len, contexts)) + np.cumsum(is_frequent) - 1
+            members, numbers = members.compress(is_frequent), sum(map(len, contexts)) + np.cumsum(is_frequent) - 1
             depths = np.full(len(members), depth)
             contexts.append(np.rec.fromarrays([oldest[members], nodes[members], depths], _CONTEXT))
             growing = np.flatnonzero(is_frequent[ranks])
             rows, nodes = rows[growing], numbers[ranks[growing]]
             pairs, counts = np.unique(nodes * stems.width + histories["token"][rows], return_counts=True)
-            followers.append(np.rec.fromarrays([*np.divmod(pairs, stems.width)[::-1], counts], stems.count_type))
+            holders = pairs // stems.width
+            followers.append(np.rec.fromarrays([pairs - holders * stems.width, holders, counts], stems.count_type))
         return cls(stems, np.concatenate(contexts), np.concatenate(followers))
 
     @classmethod
@@ -84,22 +86,21 @@ class Branches:
 
     def refinements(self, histories: np.ndarray) -> np.ndarray:
         """The ``REFINEMENT`` that the longest context of each history makes. Without any, it changes nothing."""
-        contexts = self._keys(self.contexts["parent"], self.contexts["oldest"])
+        contexts = pd.Index(self._keys(self.contexts["parent"], self.contexts["oldest"]))
         followers = self._keys(self.followers["node"], self.followers["token"])
         counts, (totals, varieties) = np.append(self.followers["count"], 0), self._sizes()
         own, weight = np.zeros(len(histories)), np.ones(len(histories))
         rows, nodes = np.arange(len(histories)), histories["stem"] - len(self.stems.keys)
         for older in histories["older"].T:
-            found = arrays.places_in(contexts, self._keys(nodes, older[rows]))
+            found = contexts.get_indexer(self._keys(nodes, older[rows]))
             known = np.flatnonzero(found >= 0)
             rows, nodes = rows[known], found[known]
             seen = counts[arrays.places_in(followers, self._keys(nodes, histories["token"][rows]))]
             variety, mass = varieties[nodes], (totals + varieties)[nodes]
             own[rows] = (seen + variety * own[rows]) / mass
             weight[rows] *= variety / mass
-        logs = np.full(len(own), -np.inf)
-        logs[own > 0] = np.log(own[own > 0])
-        return np.rec.fromarrays([logs, np.log(weight)], REFINEMENT)
+        with np.errstate(divide="ignore"):
+            return np.rec.fromarrays([np.log(own), np.log(weight)], REFINEMENT)
 
     def _keys(self, nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return (nodes.astype(int) + len(self.stems.keys)) * self.stems.width + tokens

@@ -13,18 +13,27 @@ stay in shards. So do all other contexts, however many, as ``Branches``, where e
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.llm import arrays
 from civitally.llm.exchange import at_each, at_receivers, copied, keep, of_kinds, post, receive, store
 from civitally.llm.suffix_tree_branches import REFINEMENT, Branches
 from civitally.llm.suffix_tree_stems import ROOT, Stems, StemShard, StemSizes, reach_of
-from civitally.llm.token_blocks import END, TokenBlocks, Vocabulary, doc_ids_in, split_blocks, tokens_in
+from civitally.llm.token_blocks import (
+    TokenBlocks,
+    Vocabulary,
+    chosen_tokens_in,
+    doc_ids_in,
+    split_blocks,
+    text_sizes,
+    tokens_in,
+)
 from civitally.operators.shaping import union_all
 
 # At most about so many contexts of each length are hot.
@@ -33,7 +42,33 @@ MAX_STEMS = 2_000_000
 _PREDICTION = np.dtype([("log", "f4"), ("count", "i8")])
 _CHANCE = np.dtype([("chance", "f8")])
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_SAMPLES_PER_STEM = 32
+_SAMPLES_PER_STEM = 16
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """Which contexts a tree retains, and how its work is cut up.
+
+    A context of up to ``max_length`` tokens is retained, with its suffixes, if it precedes at least ``min_count``
+    tokens and diverges from its suffix by at least ``min_divergence`` nats. That Kullback-Leibler divergence is
+    estimated leaving one out, since among many rare words the plain estimate takes sampling noise for divergence.
+
+    The rest affects neither model nor scores. ``block_bytes`` is the text that makes one block or shard. A context is
+    hot if it has ``min_share`` of all tokens or a shard's worth of them, so no branch outweighs a shard until there are
+    more shards than ``MAX_STEMS``. Questions take several times the room of their texts, so the blocks that are scored
+    ask them in so many ``waves``, each of which stores its scores and frees its shuffles.
+    """
+
+    max_length: int = 4
+    min_count: int = 5
+    min_divergence: float = 0.05
+    min_share: float = 1e-4
+    block_bytes: int = 6 << 20
+    waves: int = 3
+
+    def __post_init__(self):
+        if not 0 < self.min_share <= 1 or self.waves < 1:
+            raise ValueError("min_share must be above 0 and at most 1, and there must be at least one wave")
 
 
 @dataclass(frozen=True)
@@ -45,28 +80,32 @@ class SuffixTreeModel:
     states: np.ndarray
     shards: DataFrame
     contexts_by_length: list[int]
-    block_bytes: int
+    settings: TreeSettings
 
     @property
     def train_tokens(self) -> int:
         return int(self.sizes.totals[ROOT])
 
-    def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
+    def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
         Both scores are log10 probabilities of the whole text: from the empty context alone, and from the tree.
         A null or empty text is just its end. Every row is scored, whatever its length or ``doc_id``, and other
         columns are ignored. A corpus many times the size of the training texts asks as many copies of each shard.
-
-        The scores are stored at this call. Questions take several times the room of their texts, so the blocks ask
-        them in so many ``waves``, each of which frees its shuffles. That doesn't affect the result.
+        The scores are stored at this call.
         """
-        blocks = self.vocabulary.number(split_blocks(docs, self.block_bytes))
-        copies, wave = max(1, blocks.parts // self.vocabulary.shards), F.col("receiver") % waves
-        with blocks.stored as stored:
-            return union_all([store(self._scores(stored.frame.where(wave == n), copies)).frame for n in range(waves)])
-
-    def _scores(self, blocks: DataFrame, copies: int) -> DataFrame:
+        blocks = self.vocabulary.number(split_blocks(docs, self.settings.block_bytes))
+        with blocks.stored:
+            return self.score_blocks(blocks)
+
+    def score_blocks(self, blocks: TokenBlocks) -> DataFrame:
+        """The same for blocks that this model's vocabulary has numbered."""
+        copies, waves = max(1, blocks.parts // self.vocabulary.shards), self.settings.waves
+        stored, in_wave = blocks.stored.frame.drop("chosen"), F.expr(f"int(receiver div {waves})")
+        in_turn = (stored.where(F.col("receiver") % waves == n).withColumn("receiver", in_wave) for n in range(waves))
+        return union_all([store(self._scores(some, blocks.parts // waves, copies)).frame for some in in_turn])
+
+    def _scores(self, blocks: DataFrame, count: int, copies: int) -> DataFrame:
         sizes, stems, states = self.sizes, self.sizes.stems, self.states
 
         def ask(block: int, own: pa.Table) -> pa.Table:
@@ -89,7 +128,7 @@ class SuffixTreeModel:
 
         def add_up(_block: int, messages: pa.Table) -> pa.Table:
             tokens = tokens_in(messages, stems.width)
-            nodes, sizes_of_texts = stems.longest(tokens), np.diff(np.flatnonzero(tokens == END), prepend=-1)
+            nodes, sizes_of_texts = stems.longest(tokens), text_sizes(tokens)
             (_, _, event_at), (refined, _, _) = stems.events(tokens, states[nodes]), stems.branching(tokens, nodes)
             predictions, _ = receive(messages, _PREDICTION, "events")
             refinements, _ = receive(messages, REFINEMENT, "histories")
@@ -104,38 +143,35 @@ class SuffixTreeModel:
             sums = {name: np.add.reduceat(term, arrays.offsets_of(sizes_of_texts)[:-1]) for name, term in terms.items()}
             return pa.table({"doc_id": doc_ids_in(messages), "n_tokens": sizes_of_texts, **sums})
 
-        answers = at_receivers(at_each(blocks, "tokens", ask).union(copied(self.shards, copies)), answer)
-        return at_receivers(answers.union(blocks), add_up, _SCORES)
-
+        asked = at_each(blocks, "tokens", ask).union(copied(self.shards, copies))
+        return at_receivers(at_receivers(asked, answer, stems.shards * copies).union(blocks), add_up, count, _SCORES)
 
-def fit_suffix_tree(
-    docs: DataFrame,
-    max_length: int = 4,
-    min_share: float = 1e-4,
-    min_count: int = 5,
-    min_divergence: float = 0.05,
-    block_bytes: int = 6 << 20,
-) -> SuffixTreeModel:
-    """Learn from every token of every row, repeated rows included. Without rows, every text has probability 1.
 
-    A context of up to ``max_length`` tokens is retained, with its suffixes, if it precedes at least ``min_count``
-    tokens and diverges from its suffix by at least ``min_divergence`` nats. That Kullback-Leibler divergence is
-    estimated leaving one out, since among many rare words the plain estimate takes sampling noise for divergence.
+def fit_suffix_tree(docs: DataFrame, **settings: Any) -> SuffixTreeModel:
+    """Learn, with any ``TreeSettings``, from every token of every row, repeated rows included.
 
-    ``min_share`` and ``block_bytes`` don't affect the model. ``block_bytes`` is the text that makes one block or shard.
-    A context is hot if it has ``min_share`` of all tokens or a shard's worth of them, so no branch outweighs a shard
-    until there are more shards than ``MAX_STEMS``.
+    Without rows, every text has probability 1.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError("min_share must be above 0 and at most 1")
-    split = split_blocks(docs, block_bytes)
-    vocabulary = Vocabulary.learn(split)
-    blocks, width = vocabulary.number(split), vocabulary.width
+    chosen = TreeSettings(**settings)
+    vocabulary, blocks = Vocabulary.learn(split_blocks(docs, chosen.block_bytes))
     with blocks.stored:
-        share = max(min(min_share, 1 / blocks.parts), 1 / MAX_STEMS)
-        stems = Stems.of(_hot_contexts(blocks, width, max_length, share), width, blocks.parts, max_length)
-        grown = store(_grow(blocks.stored.frame, stems, min_count))
-    with grown:
+        return _fit(vocabulary, blocks, chosen)
+
+
+def fit_and_score(docs: DataFrame, train_on: Column, **settings: Any) -> tuple[SuffixTreeModel, DataFrame]:
+    """Learn from the rows that meet a condition, and ``score`` all rows. Each text is read only once for both."""
+    chosen = TreeSettings(**settings)
+    vocabulary, blocks = Vocabulary.learn(split_blocks(docs, chosen.block_bytes, train_on))
+    with blocks.stored:
+        model = _fit(vocabulary, blocks, chosen)
+        return model, model.score_blocks(blocks)
+
+
+def _fit(vocabulary: Vocabulary, blocks: TokenBlocks, settings: TreeSettings) -> SuffixTreeModel:
+    max_length, min_count, min_divergence = settings.max_length, settings.min_count, settings.min_divergence
+    share, width = max(min(settings.min_share, 1 / blocks.parts), 1 / MAX_STEMS), vocabulary.width
+    stems = Stems.of(_hot_contexts(blocks, width, max_length, share), width, blocks.parts, max_length)
+    with store(_grow(blocks.stored.frame, stems, min_count)) as grown:
         sizes = _stem_sizes(stems, grown.frame)
         shards = store(_prune(grown.frame, sizes, min_divergence)).frame
 
@@ -145,7 +181,7 @@ def fit_suffix_tree(
     states = np.where(np.isin(stems.suffixes, stems.suffixes[:, is_kept]), stems.suffixes, ROOT).max(axis=0).astype(int)
     by_length = np.bincount(stems.lengths[np.unique(states)], minlength=max_length + 1)
     by_length += arrays.sums_by(stems.lengths[forked] + depths + 1, branch_contexts, len(by_length))
-    return SuffixTreeModel(vocabulary, sizes, states, shards, np.trim_zeros(by_length).tolist(), block_bytes)
+    return SuffixTreeModel(vocabulary, sizes, states, shards, np.trim_zeros(by_length).tolist(), settings)
 
 
 def _hot_contexts(blocks: TokenBlocks, width: int, max_length: int, share: float) -> Iterator[np.ndarray]:
@@ -158,7 +194,7 @@ def _hot_contexts(blocks: TokenBlocks, width: int, max_length: int, share: float
     def sample(block: int, own: pa.Table) -> pa.Table:
         tokens = tokens_in(own, width)
         positions = np.flatnonzero(np.random.default_rng(block).random(len(tokens)) < rate)
-        sizes = np.minimum(reach_of(tokens)[positions], max_length)
+        sizes = reach_of(tokens, max_length)[positions]
         newest_first = tokens[arrays.expand(positions - 1, sizes, step=-1)].astype(int)
         return pa.table({"history": arrays.lists_of(arrays.offsets_of(sizes), newest_first)})
 
@@ -173,7 +209,7 @@ def _grow(blocks: DataFrame, stems: Stems, min_count: int) -> DataFrame:
     """Each shard's counts after stems, its frequent branches, and what those must ask to find out if they diverge."""
 
     def send(block: int, own: pa.Table) -> pa.Table:
-        tokens = tokens_in(own, stems.width)
+        tokens = chosen_tokens_in(own, stems.width)
         nodes = stems.longest(tokens)
         events, shards, event_at = stems.events(tokens, nodes)
         counts = np.rec.fromarrays([events["token"], events["node"], np.bincount(event_at)], stems.count_type)
@@ -186,7 +222,7 @@ def _grow(blocks: DataFrame, stems: Stems, min_count: int) -> DataFrame:
         events, shards, _ = stems.events(*branches.questions())
         return pa.concat_tables([counts, *branches.stored(shard), post(events, shards, shard, "events")])
 
-    return at_receivers(at_each(blocks, "tokens", send), gather)
+    return at_receivers(at_each(blocks, "tokens", send), gather, stems.shards)
 
 
 def _prune(grown: DataFrame, sizes: StemSizes, min_divergence: float) -> DataFrame:
@@ -203,8 +239,9 @@ def _prune(grown: DataFrame, sizes: StemSizes, min_divergence: float) -> DataFra
         _, _, event_at = stems.events(*branches.questions())
         return pa.concat_tables(branches.pruned(answers["chance"][event_at], min_divergence).stored(shard))
 
-    answers = at_receivers(of_kinds(grown, "events", "counts"), predict)
-    return at_receivers(answers.union(of_kinds(grown, "contexts", "followers")), cut).union(of_kinds(grown, "counts"))
+    answers = at_receivers(of_kinds(grown, "events", "counts"), predict, stems.shards)
+    pruned = at_receivers(answers.union(of_kinds(grown, "contexts", "followers")), cut, stems.shards)
+    return pruned.union(of_kinds(grown, "counts"))
 
 
 def _branch_sizes(stems: Stems, shards: DataFrame) -> list[np.ndarray]:
@@ -225,7 +262,7 @@ def _stem_sizes(stems: Stems, shards: DataFrame) -> StemSizes:
         return {"total": counts["count"], "variety": (~is_spread).astype(np.int64)}
 
     totals, varieties = _sums_per_stem(stems, shards, sizes, "total long, variety long")
-    varieties[ROOT] += np.count_nonzero(stems.lengths == 1)
+    varieties[ROOT] += np.count_nonzero(totals[stems.lengths == 1])
     return StemSizes(stems, totals, varieties)
 
 

@@ -11,15 +11,20 @@ import numpy as np
 import pandas as pd
 
 from civitally.llm import arrays
-from civitally.llm.token_blocks import END, UNKNOWN, number_type
+from civitally.llm.token_blocks import number_type, text_sizes
 
 ROOT = 0
 
+# Records are filled for so many positions at a time, which keeps them in the processor's cache.
+_STRIDE = 1 << 14
 
-def reach_of(tokens: np.ndarray) -> np.ndarray:
-    """How many tokens each position's history has. Before a text's first token stands an end."""
-    sizes = np.diff(np.flatnonzero(tokens == END), prepend=-1)
-    return arrays.expand(np.ones(len(sizes), int), sizes)
+
+def reach_of(tokens: np.ndarray, limit: int) -> np.ndarray:
+    """How many tokens each position's history has, up to a limit. Before a text's first token stands an end."""
+    sizes, reach = text_sizes(tokens), np.full(len(tokens), limit, np.int32)
+    starts, short = arrays.offsets_of(sizes)[:-1], np.minimum(sizes, limit)
+    reach[arrays.expand(starts, short)] = arrays.expand(np.ones_like(starts), short)
+    return reach
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,7 @@ class Stems:
         for _ in suffixes:
             suffixes[lengths[ancestors], nodes] = ancestors
             ancestors = parents[ancestors]
-        return cls(pd.Index(keys), parents, lengths, suffixes, width, shards, max_length)
+        return cls(pd.Index(keys), parents, lengths.astype(np.int32), suffixes, width, shards, max_length)
 
     @property
     def event_type(self) -> np.dtype:
@@ -81,35 +86,39 @@ class Stems:
 
     def events(self, tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct (token, node), their shards in ascending order, and which of them each given pair is."""
-        firsts, ranks = arrays.dense_ranks(tokens.astype(int) * len(self.keys) + nodes)
-        tokens, nodes = tokens[firsts].astype(int), nodes[firsts]
-        is_hot = self.keys.get_indexer(tokens) >= 0
-        shards = (tokens + self.suffixes[1][nodes] * is_hot) % self.shards
-        order, places = arrays.sort_order(shards), np.empty(len(shards), int)
-        places[order] = np.arange(len(order))
-        return np.rec.fromarrays([tokens[order], nodes[order]], self.event_type), shards[order], places[ranks]
+        spread = (self.suffixes[1] + 1)[nodes] * (self.keys.get_indexer(tokens.astype(int)) >= 0)
+        shards, keys = self._addresses(tokens.astype(int) + spread, nodes)
+        keys *= 2
+        keys += spread > 0
+        firsts, ranks = arrays.dense_ranks(keys)
+        return np.rec.fromarrays([tokens[firsts], nodes[firsts]], self.event_type), shards[firsts], ranks
 
     def branching(self, tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions whose history is longer than their node, by how much, and their shards in ascending order."""
+        """The positions whose history is longer than their node, and their shards in ascending order.
+
+        The third array says for every position by how much it is.
+        """
         lengths = self.lengths[nodes]
-        beyond = np.minimum(reach_of(tokens), self.max_length) - lengths
-        positions = np.flatnonzero(beyond)
-        branches = nodes[positions] * self.width + tokens[positions - lengths[positions] - 1]
-        by_branch = arrays.sort_order(branches)
-        shards = (arrays.mix(branches[by_branch].view(np.uint64)) % self.shards).view(np.int64)
-        by_shard = arrays.sort_order(shards)
-        positions = positions[by_branch[by_shard]]
-        return positions, beyond[positions], shards[by_shard]
+        beyond = reach_of(tokens, self.max_length) - lengths
+        oldest = tokens.take(np.arange(-1, len(tokens) - 1) - lengths, mode="wrap")
+        shards, keys = self._addresses(oldest + nodes.astype(int, copy=False), nodes)
+        keys += 1
+        keys *= beyond > 0
+        order = arrays.sort_order(keys)
+        positions = order[len(order) - np.count_nonzero(beyond) :]
+        return positions, shards[positions], beyond
 
     def histories(self, tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The histories of the ``branching`` positions, and their shards."""
-        positions, beyond, shards = self.branching(tokens, nodes)
-        histories, stems = np.empty(len(positions), self.history_type), nodes[positions]
-        histories["token"], histories["stem"] = tokens[positions], stems
-        newest = positions - self.lengths[stems] - 1
-        for depth in range(self.max_length):
-            histories["older"][:, depth] = np.where(depth < beyond, tokens.take(newest - depth, mode="wrap"), UNKNOWN)
-        return histories, shards
+        positions, shards, beyond = self.branching(tokens, nodes)
+        histories = np.empty(len(tokens), self.history_type)
+        for start in range(0, len(tokens), _STRIDE):
+            own, near = histories[start : start + _STRIDE], slice(start, start + _STRIDE)
+            own["token"], own["stem"] = tokens[near], nodes[near]
+            newest = np.arange(start - 1, start - 1 + len(own)) - self.lengths[nodes[near]]
+            for depth in range(self.max_length):
+                own["older"][:, depth] = tokens.take(newest - depth, mode="wrap") * (depth < beyond[near])
+        return histories.take(positions), shards
 
     def credited(self, counts: np.ndarray) -> np.ndarray:
         """Sum the counts of tokens after their longest contexts, and count them for those contexts' suffixes too."""
@@ -119,6 +128,16 @@ class Stems:
             levels.append(shortened)
         return self._summed(np.concatenate(levels))
 
+    def _addresses(self, numbers: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each number, and a key for number and node that sorts by shard but needs no more bits."""
+        places, per_shard = numbers // self.shards, (self.width + len(self.keys)) // self.shards + 1
+        shards = numbers - places * self.shards
+        keys = shards * len(self.keys)
+        keys += nodes
+        keys *= per_shard
+        keys += places
+        return shards.astype(np.int32), keys
+
     def _summed(self, counts: np.ndarray) -> np.ndarray:
         firsts, ranks = arrays.dense_ranks(counts["token"].astype(int) * len(self.keys) + counts["node"])
         summed = counts.take(firsts)

@@ -7,7 +7,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,8 @@ BATCH_BYTES = 2 << 20
 WHITESPACE = b" \t\n\v\f\r"
 
 
-def text_rows(docs: DataFrame, carry: bool = False) -> DataFrame:
-    """``doc_id`` and the ``text`` as bytes, with null as empty.
+def text_rows(docs: DataFrame, carry: bool = False, **further: Column) -> DataFrame:
+    """``doc_id`` and the ``text`` as bytes, with null as empty, and any ``further`` expressions over the documents.
 
     With ``carry``, all of the caller's columns travel along in the struct ``row``, where no name can clash. Its
     copy of the text only tells null from not null, so that no text is moved twice.
@@ -29,7 +29,7 @@ def text_rows(docs: DataFrame, carry: bool = False) -> DataFrame:
     if carry:
         fields = [f"{name} IS NOT NULL AS {name}" if name == text else name for name in names]
         columns.append(f"struct({', '.join(fields)}) AS row")
-    return docs.toDF(*names).selectExpr(*columns)
+    return docs.select("*", *further.values()).toDF(*names, *further).selectExpr(*columns, *further)
 
 
 def original_rows(carried: DataFrame, docs: DataFrame) -> DataFrame:

@@ -7,26 +7,30 @@ interleaved, so frequent words get small ones. A text is cut into words once, wh
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import count
+from math import isqrt
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from civitally.llm import exchange
+from civitally.llm.arrays import reuse_freed_memory
 from civitally.llm.exchange import MESSAGES, at_each, at_receivers, copied, keep, of_kinds, post, receive, store
 from civitally.llm.texts import Words, text_rows, text_shards
-from civitally.workspace import Materialized
+from civitally.workspace import Materialized, materialize
 
 UNKNOWN, END = 0, 1
 
 _FIRST_WORD = 2
-_DOCUMENT = np.dtype([("doc_id", "i8"), ("is_null", "?")])
+_DOCUMENT = np.dtype([("doc_id", "i8"), ("is_null", "?"), ("is_chosen", "?")])
 _WORD = np.dtype([("hash", "u8"), ("count", "i4")])
 _HASH = np.dtype([("hash", "u8")])
 _PLACE = np.dtype([("number", "i4")])
+_NUMBER = np.dtype([("number", "i8")])
 
 
 def number_type(width: int) -> str:
@@ -39,6 +43,16 @@ def tokens_in(block: pa.Table, width: int) -> np.ndarray:
     return receive(block, np.dtype([("number", number_type(width))]), "tokens")[0]["number"]
 
 
+def chosen_tokens_in(block: pa.Table, width: int) -> np.ndarray:
+    """The same for only the texts that were ``chosen``."""
+    tokens = tokens_in(block, width)
+    return tokens[np.repeat(block["chosen"][0].values.to_numpy(zero_copy_only=False), text_sizes(tokens))]
+
+
+def text_sizes(tokens: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(tokens == END), prepend=-1)
+
+
 def doc_ids_in(block: pa.Table) -> pa.Array:
     documents, _ = receive(block, _DOCUMENT, "documents")
     return pa.array(documents["doc_id"].copy(), mask=documents["is_null"].copy())
@@ -53,17 +67,22 @@ class TokenBlocks:
     tokens: int
 
 
-def split_blocks(docs: DataFrame, block_bytes: int) -> TokenBlocks:
-    """Until a vocabulary numbers them, a block's tokens are places in its own 'words', which are in order of hash."""
+def split_blocks(docs: DataFrame, block_bytes: int, chosen: Column | None = None) -> TokenBlocks:
+    """Until a vocabulary numbers them, a block's tokens are places in its own 'words', which are in order of hash.
+
+    The blocks remember which documents meet the condition ``chosen``; by default, all do.
+    """
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for index, rows in enumerate(text_shards(batches, block_bytes)):
             words, ids = Words.split(rows["text"].to_pylist()), rows["doc_id"]
             hashes = np.fromiter(map(xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
             order, places = np.argsort(hashes), np.empty(len(hashes), np.int32)
             places[order] = np.arange(len(order))
+            described = (ids.fill_null(0), ids.is_null(), rows["chosen"].fill_null(False))
             parts = {
-                "documents": np.rec.fromarrays([ids.fill_null(0).to_numpy(), ids.is_null().to_numpy()], _DOCUMENT),
+                "documents": np.rec.fromarrays([column.to_numpy() for column in described], _DOCUMENT),
                 "words": np.rec.fromarrays([hashes[order], np.bincount(words.ids)[order]], _WORD),
                 "tokens": np.insert(places[words.ids], words.offsets[1:], len(order)).view(_PLACE),
             }
@@ -72,10 +91,13 @@ def split_blocks(docs: DataFrame, block_bytes: int) -> TokenBlocks:
                 block = block.append_column(name, pa.array([size, 0, 0][: len(block)]))
             yield from block.to_batches()
 
-    split_rows = text_rows(docs).mapInArrow(split, f"{MESSAGES}, bytes long, tokens long")
+    texts = text_rows(docs, chosen=F.lit(True) if chosen is None else chosen)
+    split_rows = texts.mapInArrow(split, f"{MESSAGES}, bytes long, tokens long")
     totals = {name: F.zeroifnull(F.sum(name)) for name in ("bytes", "tokens")}
     stored = store(split_rows.withColumn("task", F.spark_partition_id()), **totals, tasks=F.max("task") + 1)
-    number = F.col("receiver") * (stored.measures["tasks"] or 0) + F.col("task")
+    # Blocks are dealt out by the remainders of their numbers, which a prime step keeps apart for any one task's.
+    step = next(n for n in count((stored.measures["tasks"] or 0) + 10) if all(n % d for d in range(2, isqrt(n) + 1)))
+    number = F.col("receiver") * step + F.col("task")
     messages = stored.frame.withColumn("receiver", number).drop("bytes", "tokens", "task")
     parts = exchange.part_count(docs.sparkSession, stored.measures["bytes"], block_bytes)
     return TokenBlocks(replace(stored, frame=messages), parts, stored.measures["tokens"])
@@ -90,7 +112,8 @@ class Vocabulary:
     width: int
 
     @classmethod
-    def learn(cls, blocks: TokenBlocks) -> "Vocabulary":
+    def learn(cls, blocks: TokenBlocks) -> tuple["Vocabulary", TokenBlocks]:
+        """The vocabulary of some split blocks, and those blocks as it would ``number`` them."""
         shards = blocks.parts
 
         def report(block: int, own: pa.Table) -> pa.Table:
@@ -98,19 +121,22 @@ class Vocabulary:
             return post(words, _shard_of(words["hash"], shards), block)
 
         def rank(shard: int, messages: pa.Table) -> pa.Table:
-            words, _ = receive(messages, _WORD)
+            words, senders = receive(messages, _WORD)
             copies, hashes = pd.factorize(np.ascontiguousarray(words["hash"]))
-            ranked = hashes[np.argsort(-np.bincount(copies, words["count"]), kind="stable")]
-            return keep(ranked.view(_HASH), shard, "vocabulary").append_column("size", [[len(ranked)]])
+            commonest = np.argsort(-np.bincount(copies, words["count"]), kind="stable")
+            numbers = (_FIRST_WORD + np.argsort(commonest) * shards + shard)[copies]
+            both = keep(hashes[commonest].view(_HASH), shard, "vocabulary"), post(numbers.view(_NUMBER), senders, shard)
+            return pa.concat_tables(part.append_column("size", pa.repeat(len(hashes), len(part))) for part in both)
 
-        ranked = at_receivers(at_each(blocks.stored.frame, "words", report), rank, f"{MESSAGES}, size long")
-        stored = store(ranked, largest=F.zeroifnull(F.max("size")))
-        return cls(stored.frame.drop("size"), shards, _FIRST_WORD + stored.measures["largest"] * shards)
+        ranked = at_receivers(at_each(blocks.stored.frame, "words", report), rank, shards, f"{MESSAGES}, size long")
+        with store(ranked, largest=F.zeroifnull(F.max("size"))) as stored:
+            messages, width = stored.frame.drop("size"), _FIRST_WORD + stored.measures["largest"] * shards
+            vocabulary = cls(materialize(of_kinds(messages, "vocabulary")).frame, shards, width)
+            return vocabulary, _renumbered(blocks, of_kinds(messages, ""), width)
 
     def number(self, blocks: TokenBlocks) -> TokenBlocks:
         """Store split blocks anew with each word's number, or ``UNKNOWN``, and remove the split ones."""
         shards, copies = self.shards, max(1, blocks.parts // self.shards)
-        numbers_type = np.dtype([("number", number_type(self.width))])
 
         def ask(block: int, own: pa.Table) -> pa.Table:
             hashes = receive(own, _WORD, "words")[0]["hash"].copy()
@@ -120,18 +146,24 @@ class Vocabulary:
             (asked, senders), (known, _) = receive(messages, _HASH), receive(messages, _HASH, "vocabulary")
             ranks = pd.Index(known["hash"]).get_indexer(asked["hash"])
             numbers = np.where(ranks < 0, UNKNOWN, _FIRST_WORD + ranks * shards + copy // copies)
-            return post(np.rec.fromarrays([numbers], numbers_type), senders, copy)
-
-        def renumber(block: int, messages: pa.Table) -> pa.Table:
-            numbers = np.append(receive(messages, numbers_type)[0], np.array([END], numbers_type))
-            tokens = numbers.take(receive(messages, _PLACE, "tokens")[0]["number"])
-            documents, _ = receive(messages, _DOCUMENT, "documents")
-            return pa.concat_tables([keep(documents, block, "documents"), keep(tokens, block, "tokens")])
-
-        with blocks.stored as split:
-            answers = at_receivers(at_each(split.frame, "words", ask).union(copied(self.stored, copies)), look_up)
-            numbered = at_receivers(answers.union(of_kinds(split.frame, "documents", "tokens")), renumber)
-            return replace(blocks, stored=store(numbered))
+            return post(numbers.view(_NUMBER), senders, copy)
+
+        asked = at_each(blocks.stored.frame, "words", ask).union(copied(self.stored, copies))
+        return _renumbered(blocks, at_receivers(asked, look_up, shards * copies), self.width)
+
+
+def _renumbered(blocks: TokenBlocks, answers: DataFrame, width: int) -> TokenBlocks:
+    def renumber(block: int, messages: pa.Table) -> pa.Table:
+        numbers = np.append(receive(messages, _NUMBER)[0]["number"], END).astype([("number", number_type(width))])
+        tokens = keep(numbers.take(receive(messages, _PLACE, "tokens")[0]["number"]), block, "tokens")
+        documents, _ = receive(messages, _DOCUMENT, "documents")
+        chosen = pa.array([None, documents["is_chosen"].copy()], pa.list_(pa.bool_()))
+        return pa.concat_tables([keep(documents, block, "documents"), tokens]).append_column("chosen", chosen)
+
+    with blocks.stored as split:
+        messages = answers.union(of_kinds(split.frame, "documents", "tokens"))
+        numbered = at_receivers(messages, renumber, blocks.parts, f"{MESSAGES}, chosen array<boolean>")
+        return replace(blocks, stored=store(numbered))
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:

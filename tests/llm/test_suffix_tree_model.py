@@ -5,8 +5,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from civitally.llm.suffix_tree_model import fit_suffix_tree
+from civitally.llm.suffix_tree_model import fit_and_score, fit_suffix_tree
 from civitally.llm.token_blocks import split_blocks, tokens_in
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
@@ -111,9 +112,10 @@ def test_a_context_is_retained_however_small_its_share(spark, hot):
 
 def test_scoring_in_waves_keeps_every_row_and_the_sessions_settings(spark):
     rows = [*odd_rows(300), *((n % 50, phrases(n % 70)) for n in range(120))]
-    plain = PlainTree([text for _, text in rows], max_length=4, min_count=5, min_divergence=0.05)
-    settings = spark.conf.getAll
-    found = fit_suffix_tree(documents(spark, rows), min_share=0.02, block_bytes=1000).score(documents(spark, rows))
+    rows += [(7, "only in held-out texts " * 300)] * 3
+    training = [text for doc_id, text in rows if doc_id is not None and doc_id % 7]
+    plain, settings = PlainTree(training, max_length=4, min_count=5, min_divergence=0.05), spark.conf.getAll
+    _, found = fit_and_score(documents(spark, rows), F.expr("doc_id % 7 != 0"), min_share=0.02, block_bytes=1000)
     expected = in_order((doc_id, *plain.score(text)) for doc_id, text in rows)
     assert in_order(found.collect()) == pytest.approx(expected, rel=1e-6)
     assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 3
