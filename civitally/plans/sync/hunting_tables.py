@@ -36,14 +36,16 @@ _KEYS = {_APPLICATIONS: "id", "application_histories": ID, "vouchers": ID}
 
 def copy_hunting_sources(tables: Tables, copy: BucketedCopy, force_full: bool = False) -> None:
     """Add each table's rows above its greatest copied id. Edits and deletions are only seen with ``force_full``."""
-    is_full, rows = force_full or not copy.exists(), {}
-    for name in _KEYS:
-        new = source_of(tables, name).above("id", None if is_full else high_water_marks(copy.read(name), "id").max_id)
-        rows[name] = new if name == _APPLICATIONS else of_system(new, HUNTING)
-    if is_full:
-        copy.store(rows, _KEYS)
-    else:
-        copy.append(rows)
+
+    def rows_above(name: str, mark: int | None) -> DataFrame:
+        rows = source_of(tables, name).above("id", mark)
+        return rows if name == _APPLICATIONS else of_system(rows, HUNTING)
+
+    with copy.exclusive():
+        if force_full or not copy.exists():
+            copy.store({name: rows_above(name, None) for name in _KEYS}, _KEYS)
+        else:
+            copy.append({name: rows_above(name, high_water_marks(copy.read(name), "id").max_id) for name in _KEYS})
 
 
 def hunting_rows(copy: BucketedCopy, lookups: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:

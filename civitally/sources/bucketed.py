@@ -5,6 +5,7 @@ as plain Parquet, and a job runs once more on just their rows, where it shuffles
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import Any
 
@@ -20,7 +21,7 @@ from civitally.sources import metastore
 from civitally.sources.catalog import Tables
 from civitally.sources.destination import DestinationError
 from civitally.sources.files import Folder
-from civitally.sources.ledger import Ledger
+from civitally.sources.ledger import Ledger, lease
 from civitally.sources.partitions import read_partitions, write_partitions
 
 Version = dict[str, Any]
@@ -36,6 +37,10 @@ class BucketedCopy:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
+    def exclusive(self) -> AbstractContextManager[None]:
+        """Hold the copy for one run, so that two runs can't both append the same new rows."""
+        return lease(self.folder / "leases")
+
     def store(self, tables: Tables, keys: Mapping[str, str], buckets: int | None = None) -> None:
         """Replace the copy with the tables that ``keys`` names an integer key for, by default in a bucket per task."""
         buckets = buckets or task_count(self.spark)
@@ -104,4 +109,7 @@ class BucketedCopy:
             writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
             writer.saveAsTable(scratch, format="parquet", path=load.uri)
         self.spark.sql(f"DROP TABLE {scratch}")
-        return table | {"bucketed": [*table["bucketed"], load.name], "apart": [*table["apart"], *apart]}
+        bucketed = [load.name] if any(file.endswith(".parquet") for file in load.names()) else []
+        if not bucketed:
+            load.remove()
+        return table | {"bucketed": [*table["bucketed"], *bucketed], "apart": [*table["apart"], *apart]}
