@@ -38,9 +38,10 @@ _PORTION = re.compile(r".{1,65536}\S*", re.DOTALL)
 
 
 class Costs(NamedTuple):
-    """What each mark costs, in nats."""
+    """What each mark costs, in nats. An epithet for a thing is still ``rude``, where another word is ``impersonal``."""
 
     untargeted: float = 1.0
+    rude: float = 2.5
     impersonal: float = 4.0
     unintended: float = 3.0
     figurative: float = 4.0
@@ -194,8 +195,9 @@ def _targets(costs: Costs) -> Transducer:
     """A reading has one head. A threat's object must be a person, and so must the noun that an adjective describes."""
 
     def readings(head: Head) -> Iterator[Arc]:
-        is_impersonal = head.said_of == "thing" or head.role == "adjective"
-        without_target = "impersonal" if is_impersonal else "untargeted"
+        without_target = "untargeted"
+        if head.said_of == "thing" or head.role == "adjective":
+            without_target = "rude" if head.role == "epithet" else "impersonal"
         if head.said_of == "person" or head.role == "slur":
             yield _marked(head, None if head.said_of == "person" else without_target, costs)
             return
