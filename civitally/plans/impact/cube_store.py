@@ -46,6 +46,7 @@ class StoredCube:
         self.name = path
         self._data = Folder(spark, path) / "data"
         self._versions = Ledger(Folder(spark, path) / "versions")
+        self._last_read: tuple[list[str], DataFrame] | None = None
 
     @classmethod
     def in_workspace(cls, spark: SparkSession) -> "StoredCube":
@@ -96,11 +97,16 @@ class StoredCube:
         return version
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        return read_partitions(folders, self._data, as_struct(LAYOUT))
+        """A written folder never changes, so the same ones needn't be listed again."""
+        folders = list(folders)
+        if self._last_read is None or self._last_read[0] != folders:
+            self._last_read = folders, read_partitions(folders, self._data, as_struct(LAYOUT))
+        return self._last_read[1]
 
     def _write(self, cells: DataFrame, restated: bool) -> Written:
         by = {"system": _folder_name("system_name"), "month": _folder_name("ym")}
-        return write_partitions(conform(cells, LAYOUT, {"restated": F.lit(restated)}), self._data, by, ["district"])
+        stored = conform(cells, LAYOUT, {"restated": F.lit(restated)})
+        return write_partitions(stored, self._data, by, ["district"], are_small=True)
 
 
 def _folder_name(label: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from civitally.functions.columns import quoted
 from civitally.operators.incremental import Marks
 from civitally.operators.shaping import no_rows
+from civitally.operators.skew import task_count
 from civitally.sources.files import Folder, OwnFolder
 from civitally.workspace import counted
 
@@ -27,17 +28,20 @@ class Written:
     parts: dict[str, str]
 
 
-def write_partitions(rows: DataFrame, under: Folder, by: Mapping[str, Column], order: Sequence[str] = ()) -> Written:
+def write_partitions(
+    rows: DataFrame, under: Folder, by: Mapping[str, Column], order: Sequence[str] = (), are_small: bool = False
+) -> Written:
     """Write to a new subfolder, partitioned ``by`` values that are fit to name folders. Without any, one part is ''.
 
     Each partition's rows are brought together, so it gets few files; Spark splits those that are too large for a task.
+    It would also leave many that ``are_small`` to one task, so those are dealt to all tasks instead.
     """
     folder = under.fresh("batch")
     if by:
         rows = rows.withColumns(dict(by))
         # The hint does nothing without adaptive execution, which a stream's batches may lack.
-        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        rows = rows.hint("rebalance", *by) if is_adaptive else rows.repartition(*by)
+        adapts = not are_small and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        rows = rows.hint("rebalance", *by) if adapts else rows.repartition(task_count(rows.sparkSession), *by)
     observed, observation = counted(rows)
     if by:
         observed = observed.sortWithinPartitions(*by, *order)
