@@ -11,7 +11,7 @@ in upper case, and one that has to go is ``REMOVED``.
 import heapq
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 START, REMOVED = "^", "-"
 STATES, FINAL_STATES = f"{START}sua", f"{START}a"
@@ -47,6 +47,7 @@ class Lattice:
     entry: str = START
     exits: str = FINAL_STATES
     is_end: bool = True
+    _ways_in: dict = field(default_factory=dict, repr=False, compare=False)
 
     def cheapest(self) -> tuple[int, str] | None:
         """The least cost and, of all paths with that cost, the least audit; None if there is no path.
@@ -96,9 +97,19 @@ class Lattice:
             if initial != due:
                 yield (read + 1, due), costs.rerole + surcharge, "R"
 
-    def _edges_to(self, node: Node) -> Iterator[Edge]:
-        for origin in ((read, state) for read in range(max(node[0] - 1, 0), node[0] + 1) for state in STATES):
-            yield from ((origin, cost, edit) for target, cost, edit in self._edges_from(origin) if target == node)
+    def _edges_to(self, node: Node) -> list[Edge]:
+        """Nodes of one state after alike turns are entered alike, so each such kind is worked out once."""
+        read, state = node
+        kind = self.turns[read - 1 : read], state, max(read - len(self.turns), -1)
+        if kind not in self._ways_in:
+            self._ways_in[kind] = [
+                (back, origin, cost, edit)
+                for back in range(min(read, 1) + 1)
+                for origin in STATES
+                for target, cost, edit in self._edges_from((read - back, origin))
+                if target == node
+            ]
+        return [((read - back, origin), cost, edit) for back, origin, cost, edit in self._ways_in[kind]]
 
 
 class _Search:
