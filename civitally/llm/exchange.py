@@ -95,7 +95,6 @@ def at_receivers(messages: DataFrame, step: Step, count: int | None = None, colu
     """The ``columns`` that ``step`` makes of each receiver's number and all its messages. Notes pass by."""
 
     def answer(key: tuple, received: pa.Table) -> pa.Table:
-        reuse_freed_memory()
         return step(number, received) if (number := key[0].as_py()) >= 0 else received
 
     return grouped(messages, "receiver", count).applyInArrow(answer, columns)
