@@ -27,7 +27,7 @@ from civitally.llm.texts import Words, map_texts, original_rows, text_batches, t
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _ITEMS_PER_BLOCK = 10_000
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 4 << 20
 _PAIRS_AT_ONCE = 1 << 20
 
 
