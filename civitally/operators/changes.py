@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.functions.columns import named
 from civitally.operators.bloom import KeyFilter
 from civitally.operators.checksums import differing_groups
 from civitally.workspace import materialize
@@ -32,9 +33,15 @@ class Changes:
     @classmethod
     def between(cls, old: DataFrame, new: DataFrame, key: str = "id") -> "Changes":
         """From two whole copies of a table that keeps no feed. Only the digests of unchanged rows are shuffled."""
-        keys = materialize(differing_groups(old, new, key).select(key))
-        changed = KeyFilter(keys.frame, keys.rows)
-        return cls(changed.matches(old, key), changed.matches(new, key))
+        sides = {"_in_old": F.col("source_rows") > 0, "_in_new": F.col("target_rows") > 0}
+        changed = materialize(
+            differing_groups(old, new, key).select(key, *named(sides)), **{side: F.count_if(side) for side in sides}
+        )
+
+        def changed_rows(copy: DataFrame, side: str) -> DataFrame:
+            return KeyFilter(changed.frame.where(side).select(key), changed.measures[side]).matches(copy, key)
+
+        return cls(changed_rows(old, "_in_old"), changed_rows(new, "_in_new"))
 
     def through(self, view: Callable[[DataFrame], DataFrame]) -> "Changes":
         """The changes to a view that filters and projects row by row."""

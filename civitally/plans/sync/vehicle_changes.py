@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from civitally.operators.bloom import KeyFilter
 from civitally.operators.changes import Changes
-from civitally.operators.checksums import differing_groups
 from civitally.operators.incremental import Marks
 from civitally.operators.shaping import as_struct, union_all
 from civitally.plans.sync.reloading import ReloadReport, only_applications
@@ -26,7 +25,7 @@ from civitally.plans.sync.vehicle_facts import INPUT_VIEWS, KEY, LAYOUT, vehicle
 from civitally.plans.systems import VEHICLE
 from civitally.sources.catalog import Tables
 from civitally.sources.destination import Destination, SwapCounts
-from civitally.workspace import Materialized, materialize
+from civitally.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -57,7 +56,7 @@ def sync_vehicle_changes(
 ) -> ChangeReport:
     """Apply, in one commit, the ``changes`` that led from the state that the destination describes to ``tables``.
 
-    Applying them again writes nothing. Ages are taken at ``as_of`` in reloaded applications, and stay in the others.
+    Applying them again changes nothing. Ages are taken at ``as_of`` in reloaded applications, and stay in the others.
     """
     destination.require_columns(as_struct(LAYOUT).fieldNames())
     with destination.exclusive():
@@ -65,22 +64,9 @@ def sync_vehicle_changes(
         touched = materialize(touched_applications(tables, changes), min_id=F.min(KEY), max_id=F.max(KEY))
         reloaded, swapped = touched, SwapCounts(0, 0)
         if touched.rows:
-            reloaded, swapped = _reload(tables, touched, destination, as_of)
+            present = vehicle_facts(only_applications(tables, VEHICLE, touched), as_of)
+            span = Marks(touched.rows, **touched.measures, max_day=None)
+            reloaded, swapped = destination.swap_differing(touched.frame, span, present)
         run = RunReport(Mode.CHANGES, rows_before, destination.count(), extracted=swapped.added, loaded=swapped.added)
         finish_run(destination, run)
-        return ChangeReport(run, reloaded.rows, swapped.added, swapped, reloaded.frame, touched.rows)
-
-
-def _reload(
-    tables: Tables, touched: Materialized, destination: Destination, as_of: date
-) -> tuple[Materialized, SwapCounts]:
-    nearby = destination.near(touched.frame, KEY, Marks(touched.rows, **touched.measures, max_day=None))
-    wanted = KeyFilter(touched.frame, touched.rows)
-    with materialize(vehicle_facts(only_applications(tables, VEHICLE, touched), as_of)) as present:
-        # The stored facts are summed before they are cut exactly, so that none of them is shuffled.
-        compared = differing_groups(present.frame, wanted.candidates(nearby, KEY), KEY)
-        differing = materialize(compared.select(KEY).join(touched.frame, KEY))
-        if not differing.rows:
-            return differing, SwapCounts(0, 0)
-        asserted = KeyFilter(differing.frame, differing.rows).matches(present.frame, KEY)
-        return differing, destination.swap(differing.frame, asserted)
+        return ChangeReport(run, reloaded.rows, swapped.added, swapped, reloaded.frame.select(KEY), touched.rows)

@@ -20,7 +20,7 @@ from civitally.plans.systems import REPORT_DATE
 from civitally.sources.catalog import ParquetTables
 from civitally.sources.destination import DestinationError, SwapCounts
 from civitally.sources.parquet_table import ParquetTable
-from tests.frames import FAILURE, assert_rows, failing, rows_of
+from tests.frames import FAILURE, assert_rows, failing, plan_of, rows_of
 from tests.sample_sources import january, payment, post, source_table, sources
 
 
@@ -97,6 +97,23 @@ def test_changes_give_a_rebuilds_facts_and_no_other_application_is_joined(either
     assert destination.version() == version
 
 
+def test_many_changes_write_each_fact_once_and_sort_no_stored_fact_for_a_join(spark_at_scale, tmp_path):
+    (earlier, later), destination = states(spark_at_scale), ParquetTable(spark_at_scale, str(tmp_path))
+    destination.append(vehicle_facts(earlier, REPORT_DATE), ["application_id"])
+    changes, stored = {name: Changes(earlier[name], later[name]) for name in CHANGES}, destination.read()
+    write, plans = type(stored).write.fget, []
+
+    def watched(df):
+        if set(stored.columns) <= set(df.columns):
+            plans.append(plan_of(df))
+        return write(df)
+
+    with mock.patch.object(type(stored), "write", property(watched)):
+        sync_vehicle_changes(later, changes, destination, REPORT_DATE)
+    # The touched applications' facts, and then their neighbours'.
+    assert len(plans) == 2 and "SortMergeJoin" not in plans[1]
+
+
 def test_a_feed_may_change_a_row_several_times(spark):
     tables = sources(spark, **UNCHANGED)
     marked = {

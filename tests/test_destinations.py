@@ -10,7 +10,9 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from civitally.operators.incremental import NO_MARKS, Marks
+from civitally.operators.bloom import MAX_FILTER_BYTES_SETTING
+from civitally.operators.incremental import NO_MARKS, Marks, high_water_marks
+from civitally.operators.joins import MAX_BROADCAST_ROWS_SETTING
 from civitally.operators.shaping import as_struct
 from civitally.operators.skew import task_count
 from civitally.sources.database import private_database
@@ -155,6 +157,36 @@ def test_ranges_and_their_folders_stay_few_however_the_ids_grow(spark, table):
     assert_rows(table.between("id", -(2**63), 1), zip([-(2**63), 0, 1]))
 
 
+def test_only_the_ids_whose_rows_differ_count_as_swapped(spark, destination):
+    destination.append(frame(spark, LAYOUT, *START, (3, "three", 30), (5, "five", 50)), ["id"])
+    ids, present = spark.range(1, 5), [*START, START[1], (4, None, 40)]
+    for expected in (([2, 3, 4], SwapCounts(removed=2, added=3)), ([], SwapCounts(0, 0))):
+        found, swapped = destination.swap_differing(ids, high_water_marks(ids, "id"), frame(spark, LAYOUT, *present))
+        assert (sorted(row.id for row in found.frame.collect()), swapped) == expected
+        assert_rows(destination.read(), [*present, (5, "five", 50)])
+
+
+def test_a_range_in_which_no_id_differs_keeps_its_folder(spark, table):
+    table.append(spark.range(1000), ["id"])
+    before, ids = table.versions.latest()["parts"], frame(spark, "id bigint", (1,), (2,), (900,))
+    _, swapped = table.swap_differing(ids, high_water_marks(ids, "id"), ids.where("id != 1"))
+    after = table.versions.latest()
+    assert (swapped, after["inserted"]) == (SwapCounts(removed=1, added=0), -1)
+    assert [part for part in before if before[part] != after["parts"][part]] == ["0"]
+    assert_rows(table.read(), zip(set(range(1000)) - {1}))
+
+
+def test_swapping_many_keys_loses_no_row_of_a_range_that_is_only_added_to(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, 900)
+    session.conf.set(MAX_FILTER_BYTES_SETTING, 640)
+    table, last = ParquetTable(session, str(tmp_path)), session.range(7999, 8000)
+    for rows in [session.range(8000), *[last] * (MAX_FOLDERS_PER_RANGE - 1)]:
+        table.append(rows, ["id"])
+    assert table.swap(session.range(1000), last) == SwapCounts(removed=1000, added=1)
+    assert_rows(table.read(), zip([*range(1000, 8000), *[7999] * MAX_FOLDERS_PER_RANGE]))
+
+
 def test_an_empty_delta_publishes_no_version(spark, table):
     table.append(frame(spark, LAYOUT, *START))
     version = table.version()

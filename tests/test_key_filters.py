@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from civitally.operators.bloom import MAX_FILTER_BYTES_SETTING, KeyFilter
 from civitally.operators.checksums import Level, differing_groups, reconcile_ranges
-from civitally.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, narrowed_to
+from civitally.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS_SETTING, narrowed_to
+from civitally.operators.key_sets import key_set_for
 from civitally.operators.reconcile import differing_keys
 from tests.frames import assert_rows, frame, plan_of, rows_of, shuffled_rows
 
@@ -39,6 +40,20 @@ def test_a_filter_that_is_held_small_lets_more_through(spark, max_bytes, least,
     assert wanted.matches(rows, "id").count() == 1000
 
 
+@pytest.mark.parametrize(("max_bytes", "nulls", "is_joined"), [(640, 0, False), (1 << 20, 2, False), (64, 1, True)])
+def test_a_key_set_is_exact_however_often_its_filter_errs(spark, max_bytes, nulls, is_joined):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_BROADCAST_ROWS_SETTING, 900)
+    session.conf.set(MAX_FILTER_BYTES_SETTING, max_bytes)
+    listed, stored = [*range(1000), *[None] * nulls], [*range(500, 3000), None] * 2
+    keys, rows = (frame(session, "id bigint", *zip(ids)) for ids in (listed, stored))
+    with key_set_for(rows, keys, len(listed)) as key_set:
+        assert_rows(key_set.inside(rows), [(number,) for number in stored if number in listed])
+        assert_rows(key_set.outside(rows), [(number,) for number in stored if number not in listed])
+        assert ("SortMergeJoin" in plan_of(key_set.outside(rows))) == is_joined
+
+
 def test_ranges_narrow_down_to_the_differing_ids_and_look_nowhere_else(either_spark):
     source = either_spark.range(-50_000, 50_000).selectExpr("id", "string(id % 7) AS a", "string(id % 11) AS b")
     target = source.where("id NOT IN (-50000, -1)").selectExpr(
